@@ -1,0 +1,302 @@
+"""Runs playlake's jobs from a shell or a scheduler."""
+
+import argparse
+import inspect
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playlake.jobs import archive, edge, maintenance, replay, reporting, totals
+from playlake.operators.traffic import DRAIN_SECONDS
+from playlake.plans.catalog import all_queries
+from playlake.schema import ARCHIVE_LINE_SCHEMA, REQUEST_SCHEMA
+from playlake.session import build_session
+from playlake.sources.files import read_files, stream_files
+from playlake.sources.lake import read_lake
+from playlake.sources.log import Log, open_log
+from playlake.sources.table import Table
+from playlake.streaming import aggregates, ingest, players, routes
+from playlake.streaming.archive import start_archive_loader, start_drain, stream_buffer
+from playlake.streaming.delivery import start_delivery_match
+from playlake.streaming.metrics import recording_batches
+from playlake.streaming.runner import Stage, catch_up, every, run_until_stopped, stop_on_signal
+from playlake.streaming.sessions import start_player_sessions
+from playlake.streaming.zone_activity import start_zone_activity
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], None]
+
+
+def _offsets(text: str) -> dict[int, int]:
+    return {int(partition): int(offset) for partition, offset in json.loads(text).items()}
+
+
+# Every option of every command. One without a default is required.
+_OPTIONS = {
+    "accepted": {"help": "table for the accepted requests"},
+    "archive": {"help": "NDJSON archive folder"},
+    "buffer": {"help": "folder of queued events"},
+    "checkpoint": {"help": "checkpoint folder, on storage that all executors share"},
+    "data": {"help": "dataset folder"},
+    "date": {"help": "only this UTC day, as YYYY-MM-DD", "type": date.fromisoformat, "default": None},
+    "end": {"help": "offset to stop before in each partition, as JSON", "type": _offsets, "default": None},
+    "format": {"help": "format of the lake, such as delta", "default": "parquet"},
+    "interval": {"help": "seconds from one batch to the next", "type": float, "default": 0},
+    "lake": {"help": "lake table"},
+    "lines": {"help": "Parquet table of archive lines (line_id, line_text)"},
+    "log": {"help": "log folder, or kafka://servers/topic"},
+    "log-options": {"help": "options for the log's Spark connector, as JSON", "type": json.loads, "default": None},
+    "metrics": {"help": "table for the figures of each batch of the lake writer", "default": None},
+    "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "NAME"},
+    "once": {"help": "process what has arrived, then exit", "action": "store_true", "default": False},
+    "out": {"help": "write the result to this Parquet folder instead of showing its first rows", "default": None},
+    "quarantine": {"help": "table for what is set aside"},
+    "requests": {"help": "Parquet folder of requests (request_id, received_at, body)"},
+    "start": {"help": 'offset to start at in each partition, as in {"0": 120}', "type": _offsets, "default": None},
+    "state": {"help": "table for the job's own state"},
+    "table": {"help": "table to write or work on"},
+    "target-mib": {"help": "target file size", "type": float, "default": maintenance.TARGET_FILE_BYTES / 2**20},
+}
+_LAKE = ("lake", "format")
+_LOG = ("log", "log-options")
+_STREAM = ("checkpoint", "interval", "once")
+
+_parser = argparse.ArgumentParser(prog="playlake", description=__doc__)
+_commands = _parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+
+def _command(name: str, *options: str, **defaults: object) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        parser = _commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
+        for option in options:
+            parser.add_argument(f"--{option}", required="default" not in _OPTIONS[option], **_OPTIONS[option])
+        parser.set_defaults(run=run, **defaults)
+        return run
+
+    return register
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s", stream=sys.stderr)
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    args.run(build_session(f"playlake {args.command}", delta=vars(args).get("format") == "delta"), args)
+
+
+def _log(spark: SparkSession, args: Arguments) -> Log:
+    return open_log(spark, args.log, args.log_options)
+
+
+def _lake(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_lake(spark, args.lake, args.format)
+
+
+def _request_stream(spark: SparkSession, args: Arguments) -> DataFrame:
+    return stream_files(spark, args.requests, REQUEST_SCHEMA)
+
+
+def _run(spark: SparkSession, args: Arguments, *stages: Stage) -> None:
+    metrics = vars(args).get("metrics")
+    with recording_batches(spark, Table(spark, metrics) if metrics else None):
+        if args.once:
+            catch_up(*stages)
+        else:
+            with stop_on_signal() as stop:
+                run_until_stopped(stages, every(args.interval), stop)
+
+
+@_command("ingest", *_LOG, *_LAKE, *_STREAM, "start", "metrics")
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Stream the log into the lake."""
+    log, options = _log(spark, args), {"start": args.start, "table_format": args.format}
+    _run(spark, args, partial(ingest.start_lake_writer, log, args.lake, args.checkpoint, **options))
+
+
+@_command("ingest-dead-letters", *_LOG, "lake", "quarantine", *_STREAM)
+def _ingest_dead_letters(spark: SparkSession, args: Arguments) -> None:
+    """Stream the log into the lake, keeping dropped and damaged records."""
+    log = _log(spark, args)
+    _run(spark, args, partial(ingest.start_with_dead_letters, log, args.lake, args.quarantine, args.checkpoint))
+
+
+@_command("ingest-timely", *_LOG, "lake", "quarantine", *_STREAM)
+def _ingest_timely(spark: SparkSession, args: Arguments) -> None:
+    """Stream the log into the lake, setting late, future and timeless events aside."""
+    log = _log(spark, args)
+    _run(spark, args, partial(ingest.start_with_late_events, log, args.lake, args.quarantine, args.checkpoint))
+
+
+@_command("ingest-distinct", *_LOG, "lake", *_STREAM)
+def _ingest_distinct(spark: SparkSession, args: Arguments) -> None:
+    """Stream the log into the lake, dropping copies of an event."""
+    _run(spark, args, partial(ingest.start_without_copies, _log(spark, args), args.lake, args.checkpoint))
+
+
+@_command("log-route", "requests", *_LOG, "lake", *_STREAM, "metrics")
+def _log_route(spark: SparkSession, args: Arguments) -> None:
+    """Stream requests through the log into the lake."""
+    _run(spark, args, *routes.log_route(_request_stream(spark, args), _log(spark, args), args.lake, args.checkpoint))
+
+
+@_command("buffer-route", "requests", "buffer", "archive", *_STREAM, interval=DRAIN_SECONDS)
+def _buffer_route(spark: SparkSession, args: Arguments) -> None:
+    """Stream requests through the buffer into the archive."""
+    _run(spark, args, *routes.buffer_route(_request_stream(spark, args), args.buffer, args.archive, args.checkpoint))
+
+
+@_command("drain", "buffer", "archive", *_STREAM, interval=DRAIN_SECONDS)
+def _drain(spark: SparkSession, args: Arguments) -> None:
+    """Drain the buffer to the archive every ten seconds, and once more on shutdown."""
+    _run(spark, args, partial(start_drain, stream_buffer(spark, args.buffer), args.archive, args.checkpoint))
+
+
+@_command("load-archive", "archive", "lake", *_STREAM)
+def _load_archive(spark: SparkSession, args: Arguments) -> None:
+    """Load new archive files into the lake."""
+    _run(spark, args, partial(start_archive_loader, spark, args.archive, args.lake, args.checkpoint))
+
+
+def _live_table(name: str, start: Callable, *paths: str) -> None:
+    """Register a stream job that takes the log, then ``paths``, then its checkpoint."""
+
+    def run(spark: SparkSession, args: Arguments) -> None:
+        _run(spark, args, partial(start, _log(spark, args), *(vars(args)[path] for path in paths), args.checkpoint))
+
+    run.__doc__ = inspect.getdoc(start).splitlines()[0]
+    _command(name, *_LOG, *paths, *_STREAM)(run)
+
+
+_live_table("copy-log", ingest.start_raw_copy, "table")
+_live_table("live-report", aggregates.start_live_report, "table")
+_live_table("live-windows", aggregates.start_player_windows, "table")
+_live_table("live-sessions", start_player_sessions, "table")
+_live_table("live-players", players.start_player_state, "table")
+_live_table("live-zones", start_zone_activity, "table", "state")
+_live_table("live-alerts", players.start_score_alerts, "table", "state")
+
+
+@_command("live-traffic", "requests", "table", *_STREAM)
+def _live_traffic(spark: SparkSession, args: Arguments) -> None:
+    """Keep the requests, acceptances and rejections of every two seconds current."""
+    _run(spark, args, partial(aggregates.start_ingest_rounds, _request_stream(spark, args), args.table, args.checkpoint))
+
+
+@_command("live-delivery", "requests", *_LOG, "table", "state", *_STREAM)
+def _live_delivery(spark: SparkSession, args: Arguments) -> None:
+    """Keep a verdict for each accepted request on whether it was logged in time."""
+    sources = (_request_stream(spark, args), _log(spark, args))
+    _run(spark, args, partial(start_delivery_match, *sources, args.table, args.state, args.checkpoint))
+
+
+@_command("publish", "requests", *_LOG)
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Validate requests and publish the accepted ones to the log."""
+    edge.publish_requests(read_files(spark, args.requests, REQUEST_SCHEMA), _log(spark, args))
+
+
+@_command("enqueue", "requests", "buffer")
+def _enqueue(spark: SparkSession, args: Arguments) -> None:
+    """Validate requests and queue the accepted ones in the buffer."""
+    verdicts = edge.enqueue_requests(read_files(spark, args.requests, REQUEST_SCHEMA), args.buffer)
+    verdicts.groupBy("status_code").count().show()
+
+
+@_command("quarantine", "requests", "accepted", "quarantine")
+def _quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Split requests into accepted ones and rejected ones with their reasons."""
+    edge.quarantine_requests(read_files(spark, args.requests, REQUEST_SCHEMA), args.accepted, args.quarantine)
+
+
+@_command("report", *_LAKE)
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Print the five-section report over the whole lake."""
+    reporting.run_report(spark, args.lake, args.format)
+
+
+@_command("daily-report", *_LAKE, "table", "date")
+def _daily_report(spark: SparkSession, args: Arguments) -> None:
+    """Store the report of every event day, or redo one day."""
+    reporting.store_daily_reports(_lake(spark, args), args.table, args.date)
+
+
+@_command("compact", "table", "target-mib")
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a table's small files into large ones."""
+    done = maintenance.compact(Table(spark, args.table), round(args.target_mib * 2**20))
+    print(f"{done.files_before} files of {done.bytes_before:,} bytes before, {done.files_after} after")
+
+
+@_command("files", "table")
+def _files(spark: SparkSession, args: Arguments) -> None:
+    """Print, as JSON, a table's current folders and those it no longer needs."""
+    table = Table(spark, args.table)
+    print(json.dumps({"current": table.paths(), "retired": table.retired_paths()}, indent=2))
+
+
+@_command("dedup", *_LAKE, "table")
+def _dedup(spark: SparkSession, args: Arguments) -> None:
+    """Write the lake's distinct events to a new table."""
+    maintenance.deduplicate(_lake(spark, args), args.table)
+
+
+@_command("publish-by-day", *_LAKE, "table")
+def _publish_by_day(spark: SparkSession, args: Arguments) -> None:
+    """Publish the lake divided by event day."""
+    maintenance.publish_by_day(_lake(spark, args), args.table)
+
+
+@_command("export", *_LAKE, "archive")
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Append the lake's events to an NDJSON archive."""
+    archive.export_lake(_lake(spark, args), args.archive)
+
+
+@_command("migrate-archive", "lines", *_LOG)
+def _migrate_archive(spark: SparkSession, args: Arguments) -> None:
+    """Move an old archive onto the log, in each player's true order."""
+    archive.migrate_archive(read_files(spark, args.lines, ARCHIVE_LINE_SCHEMA), _log(spark, args))
+
+
+@_command("replay", *_LOG, "table", "start", "end")
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Replay an offset range of the log into a new table."""
+    replay.replay_range(_log(spark, args), args.start, args.end, args.table)
+
+
+@_command("replay-wide", *_LOG, "table")
+def _replay_wide(spark: SparkSession, args: Arguments) -> None:
+    """Replay the log into a new table that keeps large counters and unknown fields."""
+    replay.replay_with_wider_schema(_log(spark, args), args.table)
+
+
+@_command("backfill", *_LOG, "lake", "start", "end")
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Insert the log's events that the lake lacks."""
+    replay.backfill(_log(spark, args).read(args.start, args.end), Table(spark, args.lake))
+
+
+@_command("seed-players", *_LAKE, "table")
+def _seed_players(spark: SparkSession, args: Arguments) -> None:
+    """Start the table of live-players from the lake."""
+    players.seed_player_state(_lake(spark, args), args.table)
+
+
+@_command("refresh-totals", *_LAKE, *_LOG, "table", "start")
+def _refresh_totals(spark: SparkSession, args: Arguments) -> None:
+    """Add new log records to the player totals; the first run reads the lake, which ends at --start."""
+    totals.refresh_totals(_log(spark, args), totals.store_totals(_lake(spark, args), args.start or {}, args.table))
+
+
+@_command("query", "name", "data", "out")
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query over a dataset folder."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(truncate=False)

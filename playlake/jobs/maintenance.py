@@ -77,7 +77,7 @@ def publish_by_day(events: DataFrame, table_path: str) -> Table:
 
     A later run rewrites only the days whose rows have changed.
     """
-    dated = with_event_date(events)
+    dated = with_event_date(events.select(*LAKE_COLUMNS))
     table = Table(events.sparkSession, table_path).create(dated.schema.toNullable(), partition_by="event_date")
     if not table.head().folders:
         table.replace(dated)

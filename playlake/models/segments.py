@@ -17,6 +17,8 @@ _RINGS_PER_SKILL_POINT = 25
 # Players this close in every feature are trained on as one weighted point.
 _CELL_WIDTH = 0.05
 
+_CELLS_PER_TASK = 100_000
+
 
 def player_features(events: DataFrame) -> DataFrame:
     """Each player's ``activity`` and ``reach``, the logarithms of their events and zones, and ``skill``."""
@@ -44,10 +46,12 @@ def segment_players(events: DataFrame, segments: int = 4, attempts: int = 3) ->
         .select(vector.alias("features"), "weight")
     )
     with cached(cells):
-        if cells.count() == 0:
+        cell_count = cells.count()
+        if cell_count < 2:
             return players.selectExpr("*", "0 AS segment")
-        kmeans = KMeans(k=segments, maxIter=100, tol=1e-3, weightCol="weight", predictionCol="segment")
-        best = min((kmeans.setSeed(seed).fit(cells) for seed in range(attempts)), key=_squared_error)
+        points = cells.coalesce(1 + cell_count // _CELLS_PER_TASK)
+        kmeans = KMeans(k=min(segments, cell_count), maxIter=100, tol=1e-3, weightCol="weight", predictionCol="segment")
+        best = min((kmeans.setSeed(seed).fit(points) for seed in range(attempts)), key=_squared_error)
     return best.transform(players.withColumn("features", vector)).drop("features")
 
 

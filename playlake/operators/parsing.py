@@ -15,8 +15,8 @@ from playlake.functions import clock, json_text
 from playlake.operators import payloads
 from playlake.schema import COUNTERS, EVENT_TYPE, FIELDS, PLAYER_ID, REQUIRED_IN_LAKE, Field
 
-# How Spark respells a number with a fraction or an exponent that it reads as text.
-_RESPELLED_NUMBER = r"\A-?\d++\.\d"
+# What Spark makes of numbers such as 1.50, -0 and 1e400 when it reads them as text.
+_RESPELLED_NUMBER = r'\A(?:-?\d++\.\d|0\z|"-?Infinity)'
 
 
 def parse_events(records: DataFrame, column: str = "msg_value", keep: Sequence[str] = ()) -> DataFrame:

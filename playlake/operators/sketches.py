@@ -69,6 +69,8 @@ def heavy_players(events: DataFrame, share: float = 0.002) -> DataFrame:
         events.selectExpr("player_id", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group")
         .groupBy("merge_group")
         .agg(*named(sketch=f"approx_top_k_accumulate(player_id, {counters})", events="count(*)"))
+        # Grouping by a constant yields no row where there are no sketches, which Spark cannot combine.
+        .groupBy(*named(everything="true"))
         .agg(*named(sketch=f"approx_top_k_combine(sketch, {counters})", total_events="sum(events)"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_events")
         .toDF("player_id", "estimated_events", "total_events")

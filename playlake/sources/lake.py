@@ -12,15 +12,10 @@ def lake_table(spark: SparkSession, path: str) -> Table:
 
 
 def read_lake(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
-    """The lake columns of one of our tables, of plain Parquet files, or of a format such as ``delta``.
+    """The events in one of our tables, in plain Parquet files, or in a format such as ``delta``.
 
     A table from elsewhere may name its columns like the JSON fields.
     """
     table = Table(spark, path)
     rows = table.read() if table.exists() else spark.read.load(path, table_format)
-    return rows.selectExpr(
-        *(
-            field.column if field.column in rows.columns else f"`{field.json_name}` AS {field.column}"
-            for field in FIELDS
-        )
-    )
+    return rows.withColumnsRenamed({field.json_name: field.column for field in FIELDS})

@@ -1,9 +1,12 @@
 """What each micro-batch of a stream job moved, counted while it runs at no extra pass."""
 
 import logging
-from collections.abc import Iterable
+import threading
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
+from uuid import UUID
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.listener import (
@@ -24,6 +27,7 @@ THROUGHPUT_SCHEMA = """batch_id BIGINT, started_at TIMESTAMP, input_rows BIGINT,
 
 _EVENTS = "events"
 _LINES = "lines"
+_LAST_REPORT_SECONDS = 30
 
 
 class Throughput(NamedTuple):
@@ -69,14 +73,25 @@ def throughput_report(spark: SparkSession, reports: Iterable[StreamingQueryProgr
     return literal_rows(spark, [batch for batch in map(throughput_of, reports) if batch], THROUGHPUT_SCHEMA)
 
 
-class BatchRecorder(StreamingQueryListener):
-    """Logs each batch of the lake writer and the drain, and keeps the lake writer's in a table if given one."""
+@contextmanager
+def recording_batches(spark: SparkSession, table: Table | None = None) -> Iterator[None]:
+    """Log each batch of the streams that start and end in the block, and keep the lake writer's in ``table``."""
+    recorder = _BatchRecorder(table.create(THROUGHPUT_SCHEMA) if table else None)
+    spark.streams.addListener(recorder)
+    try:
+        yield
+    finally:
+        recorder.wait_for_last_reports()
+        spark.streams.removeListener(recorder)
 
-    def __init__(self, table: Table | None = None) -> None:
-        self._table = table.create(THROUGHPUT_SCHEMA) if table else None
+
+class _BatchRecorder(StreamingQueryListener):
+    def __init__(self, table: Table | None) -> None:
+        self._table = table
+        self._ended: dict[UUID, threading.Event] = {}
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        logger.info("stream %s started", event.id)
+        self._ended[event.runId] = threading.Event()
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
@@ -89,4 +104,9 @@ class BatchRecorder(StreamingQueryListener):
                 self._table.append(throughput_report(self._table.spark, [progress]), mark)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        logger.info("stream %s %s", event.id, "failed" if event.exception else "ended")
+        self._ended.setdefault(event.runId, threading.Event()).set()
+
+    def wait_for_last_reports(self) -> None:
+        """Spark delivers reports in the background, and a stream's end comes after its last one."""
+        for ended in list(self._ended.values()):
+            ended.wait(_LAST_REPORT_SECONDS)

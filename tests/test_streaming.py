@@ -1,0 +1,250 @@
+"""Running, stopping and resuming the stream jobs and the two routes."""
+
+import threading
+import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from playlake.jobs.maintenance import compact
+from playlake.plans.edge import queries as edge_queries
+from playlake.plans.live import queries as live_queries
+from playlake.schema import REQUEST_SCHEMA
+from playlake.sources.files import read_lines, stream_files
+from playlake.sources.lake import lake_table, read_lake
+from playlake.sources.log import FileLog
+from playlake.sources.table import Table
+from playlake.streaming import ingest, lookback, routes
+from playlake.streaming.archive import start_archive_loader, start_drain, stream_buffer
+from playlake.streaming.metrics import recording_batches
+from playlake.streaming.runner import NONSTOP, catch_up, every, run_until_stopped, start_batches
+from playlake.streaming.sessions import start_player_sessions
+from tests.support import rules
+from tests.support.build import at, deliver, frame, lake_row, log_record, payload, rows_of
+from tests.support.compare import bag
+
+HOURLY = every(3_600)
+
+
+class Site:
+    """The folders of one deployment."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.next_offset = spark, folder, 0
+        (folder / "log").mkdir()
+        self.log = FileLog(spark, self / "log")
+
+    def __truediv__(self, name: str) -> str:
+        return str(self.folder / name)
+
+    def append(self, *values: str | None) -> None:
+        records = [log_record(self.next_offset + index, value) for index, value in enumerate(values)]
+        deliver(self.folder / "log", "event_log", records)
+        self.next_offset += len(values)
+
+    def receive(self, *bodies: str | None):
+        requests = [(self.next_offset + index, at(0), body) for index, body in enumerate(bodies)]
+        self.next_offset += len(bodies)
+        return stream_files(self.spark, deliver(self.folder / "requests", "edge_requests", requests), REQUEST_SCHEMA)
+
+    def players_in(self, name: str) -> list[str]:
+        return sorted(row.player_id for row in Table(self.spark, self / name).read().collect())
+
+
+@pytest.fixture
+def site(spark, tmp_path):
+    return Site(spark, tmp_path)
+
+
+def wait_until(condition: Callable[[], bool]) -> None:
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
+def test_the_writer_runs_on_while_the_lake_is_compacted(spark, site):
+    writer = ingest.start_lake_writer(site.log, site / "lake", site / "checkpoint")
+    try:
+        for player in "abc":
+            site.append(payload(player), "not json")
+            wait_until(lambda: player in site.players_in("lake"))
+            compact(Table(spark, site / "lake"))
+    finally:
+        writer.stop()
+    assert site.players_in("lake") == ["a", "b", "c"]
+
+
+def test_another_table_format_goes_through_its_own_sink(spark, site):
+    for player in "ab":
+        site.append(payload(player))
+        catch_up(partial(ingest.start_lake_writer, site.log, site / "lake", site / "checkpoint", table_format="orc"))
+    assert bag(read_lake(spark, site / "lake", "orc")) == bag([lake_row("a"), lake_row("b")])
+
+
+def test_a_takeover_appends_without_rewriting(spark, site):
+    old = lake_table(spark, site / "lake").append(frame(spark, "lake_events", [lake_row("a")]))
+    site.append(payload("a"), payload("b"))
+    for _ in range(2):
+        catch_up(partial(ingest.start_lake_writer, site.log, site / "lake", site / "checkpoint", start={0: 1}))
+    assert site.players_in("lake") == ["a", "b"]
+    assert Table(spark, site / "lake").head().folders[:1] == old.folders
+
+
+def test_a_fresh_checkpoint_is_a_new_writer(site):
+    site.append(payload("a"))
+    catch_up(partial(ingest.start_lake_writer, site.log, site / "lake", site / "lost"))
+    site.append(payload("b"))
+    catch_up(partial(ingest.start_lake_writer, site.log, site / "lake", site / "fresh", start={0: 1}))
+    assert site.players_in("lake") == ["a", "b"]
+
+
+def test_one_consumer_can_lag_without_the_other(spark, site):
+    lake = partial(ingest.start_lake_writer, site.log, site / "lake", site / "lake checkpoint")
+    raw = partial(ingest.start_raw_copy, site.log, site / "raw", site / "raw checkpoint")
+    site.append(payload("a"), None)
+    catch_up(lake, raw)
+    site.append(payload("b"))
+    catch_up(lake)
+    assert (site.players_in("lake"), Table(spark, site / "raw").read().count()) == (["a", "b"], 2)
+    catch_up(raw)
+    assert bag(Table(spark, site / "raw").read()) == bag(site.log.read())
+
+
+def test_copies_are_dropped_with_bounded_state(site):
+    for players in ("aab", "bc"):
+        site.append(*map(payload, players))
+        catch_up(partial(ingest.start_without_copies, site.log, site / "lake", site / "checkpoint", forget_after="1 day"))
+    assert site.players_in("lake") == ["a", "b", "c"]
+
+
+def test_a_late_event_connects_two_sessions_across_midnight(spark, site):
+    midnight = 12 * 3_600
+    for times in ([midnight - 1_800, midnight + 1_800], [midnight], [midnight + 3_600], [midnight - 3_600.001]):
+        site.append(*(payload(time=time) for time in times))
+        catch_up(partial(start_player_sessions, site.log, site / "sessions", site / "checkpoint"))
+    assert bag(Table(spark, site / "sessions").read().select("started_at", "ended_at", "event_count")) == bag(
+        [(at(midnight - 3_600.001), at(midnight - 3_600.001), 1), (at(midnight - 1_800), at(midnight + 3_600), 4)]
+    )
+
+
+def test_a_look_back_covers_every_instant_in_few_ranges(spark):
+    times = spark.range(-100, 100).selectExpr("timestamp_seconds(id * id * id * 50) AS time")
+    ranges = lookback.touched_ranges(times, "time", 600)
+    assert len(ranges) == 32
+    assert all(any(low <= n**3 * 50 - 600 and n**3 * 50 + 600 <= high for low, high in ranges) for n in range(-100, 100))
+
+
+def test_each_batch_is_recorded(spark, site):
+    with recording_batches(spark, Table(spark, site / "metrics")):
+        for values in ([payload(), "", payload()], [None]):
+            site.append(*values)
+            catch_up(partial(ingest.start_lake_writer, site.log, site / "lake", site / "checkpoint"))
+    batches = Table(spark, site / "metrics").read()
+    assert bag(batches.select("batch_id", "input_rows", "written_rows", "dropped_rows")) == bag([(0, 3, 2, 1), (1, 1, 0, 1)])
+    assert all(row.events_per_second == 1_000 * row.written_rows / row.duration_ms for row in batches.collect())
+
+
+def test_the_drain_keeps_every_byte_but_line_breaks(spark, awkward_dir):
+    entries = [row["entry_text"] for row in rows_of(awkward_dir, "buffer_entries")]
+    archive = edge_queries.buffer_drain_to_archive(spark, awkward_dir)
+    assert bag(archive) == bag((entry.replace("\r", " ").replace("\n", " "),) for entry in entries)
+
+
+def test_the_drain_takes_the_backlog_at_start_and_the_rest_on_shutdown(spark, site):
+    buffer, stop = site.folder / "buffer", threading.Event()
+    buffer.mkdir()
+    (buffer / "backlog").write_text("é\né\n", encoding="utf-8")
+    drain = partial(start_drain, stream_buffer(spark, str(buffer)), site / "new/archive", site / "checkpoint")
+
+    def archived() -> bytes:
+        return b"".join(path.read_bytes() for path in sorted(site.folder.glob("new/archive/commit=*/part-*")))
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(run_until_stopped, [drain], HOURLY, stop)
+        try:
+            wait_until(archived)
+            (buffer / "last").write_text("z\n")
+        finally:
+            stop.set()
+        running.result()
+    assert archived() == "é\né\nz\n".encode()
+
+    drained = Table(spark, site / "new/archive").head()
+    catch_up(drain)
+    assert Table(spark, site / "new/archive").head() == drained
+
+
+def test_a_failing_stage_stops_the_others(spark, site):
+    site.append(payload())
+    healthy = partial(ingest.start_raw_copy, site.log, site / "raw", site / "raw checkpoint")
+    failing = partial(start_batches, site.log.stream(), lambda *_: 1 / 0, site / "checkpoint")
+    with pytest.raises(StreamingQueryException, match="division by zero"):
+        run_until_stopped([healthy, failing], NONSTOP, threading.Event())
+    assert spark.streams.active == []
+
+
+def test_the_loader_reads_only_new_archive_files(spark, site):
+    archive = site.folder / "archive"
+    archive.mkdir()
+    # Made-up damage: a cut-off line, an empty one, and two events that ran together.
+    for name, text in [("one", f"{payload('a')}\n{payload('x')[:40]}\n\n"), ("two", f"{payload('b')}{payload('y')}")]:
+        (archive / name).write_text(text)
+        start_archive_loader(spark, str(archive), site / "lake", site / "checkpoint").awaitTermination()
+    assert site.players_in("lake") == ["a", "b"]
+
+
+def test_the_log_route_runs_side_by_side_and_resumes(spark, site):
+    requests, stop = site.receive(payload("a", ringsCollected=1.0), payload("x", ringsCollected=-1)), threading.Event()
+    stages = routes.log_route(requests, site.log, site / "lake", site / "checkpoints")
+    lake_table(spark, site / "lake")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(run_until_stopped, stages, every(0.2), stop)
+        try:
+            wait_until(lambda: site.players_in("lake"))
+            site.receive(payload("b"))
+        finally:
+            stop.set()
+        running.result()
+    assert site.players_in("lake") == ["a", "b"]
+    site.receive(payload("a"))
+    catch_up(*stages)
+    assert bag(read_lake(spark, site / "lake")) == bag(map(lake_row, "aab"))
+
+
+def test_the_buffer_route_resumes(spark, site):
+    for player in "ab":
+        requests = site.receive(payload(player), None)
+        catch_up(*routes.buffer_route(requests, site / "buffer", site / "archive", site / "checkpoints"))
+    assert bag(read_lines(spark, site / "archive")) == bag([(payload("a"),), (payload("b"),)])
+
+
+def test_each_accepted_request_reaches_the_archive(spark, awkward_dir):
+    def summary(text: str) -> tuple:
+        event = rules.only_object(text)
+        counters = (event.get("ringsCollected"), event.get("currentScore"))
+        return (event["playerId"], event["timestamp"], event["eventType"], len(event), *counters)
+
+    bodies = [row["body"] for row in rows_of(awkward_dir, "edge_requests")]
+    lines = edge_queries.requests_to_archive(spark, awkward_dir).collect()
+    assert all(line[:4] == summary(line.line_text)[:4] for line in lines)
+    assert bag(summary(line.line_text) for line in lines) == bag(
+        summary(body) for body in bodies if not rules.rejection_reasons(body)
+    )
+
+
+def test_a_report_during_ingest_describes_one_state(spark, small_dir):
+    lines = live_queries.report_during_ingest(spark, small_dir).collect()
+    rows_at_commit = {
+        1: len(rows_of(small_dir, "lake_events")),
+        2: live_queries.stream_resume_from_offsets(spark, small_dir).count(),
+    }
+    for phase in ("during", "after"):
+        (commit,) = {line.commit_number for line in lines if line.phase == phase}
+        for section in ("total_events", "events_by_type", "events_per_zone"):
+            amounts = [line.amount for line in lines if (line.phase, line.report_section) == (phase, section)]
+            assert sum(amounts) == rows_at_commit[commit]
+    assert commit == 2
