@@ -12,6 +12,9 @@ from playlake.sources.scratch import materialize
 # A longer pause between two events is a break and says nothing about pace.
 _LONGEST_STEP_MS = 60_000
 
+# Every player is credited with this many normal events, so that one glitch does not make an anomaly.
+_PRIOR_EVENTS = 5
+
 # What each event shows. Logarithms keep one absurd value from outweighing everything else.
 _SIGNALS = {
     "pace": f"IF(gap_ms <= {_LONGEST_STEP_MS}, log1p(gap_ms), NULL)",
@@ -74,4 +77,5 @@ def _norm(signal: str) -> str:
 
 def _deviation(signal: str, mean: float, within: float, between: float) -> str:
     standard_error = f"sqrt({between}D + try_divide({within}D, {signal}_count))"
-    return f"coalesce(try_divide(round({signal}_mean - {mean}D, 9), {standard_error}), 0)"
+    trust = f"{signal}_count / ({signal}_count + {_PRIOR_EVENTS})"
+    return f"coalesce({trust} * try_divide(round({signal}_mean - {mean}D, 9), {standard_error}), 0)"

@@ -1,5 +1,8 @@
 """Groups players by how much they play, how far they roam and how well they collect."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -50,10 +53,12 @@ def segment_players(events: DataFrame, segments: int = 4, attempts: int = 3) ->
         if cell_count < 2:
             return players.selectExpr("*", "0 AS segment")
         points = cells.coalesce(1 + cell_count // _CELLS_PER_TASK)
-        kmeans = KMeans(k=min(segments, cell_count), maxIter=100, tol=1e-3, weightCol="weight", predictionCol="segment")
-        best = min((kmeans.setSeed(seed).fit(points) for seed in range(attempts)), key=_squared_error)
+        with ThreadPoolExecutor(attempts) as pool:
+            models = list(pool.map(partial(_fit, points, min(segments, cell_count)), range(attempts)))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(players.withColumn("features", vector)).drop("features")
 
 
-def _squared_error(model: KMeansModel) -> float:
-    return model.summary.trainingCost
+def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=_CELL_WIDTH / 10, weightCol="weight", predictionCol="segment")
+    return kmeans.fit(points)
