@@ -1 +1 @@
-"""Builders of Spark SQL expressions, for ``selectExpr``, ``where`` and ``agg``."""
+"""Column expressions and small DataFrame helpers that know nothing about the game."""

@@ -1,38 +1,41 @@
 """Device times and UTC calendar arithmetic, independent of the session's time zone."""
 
-SECOND = 1
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
-_INSTANT_FORM = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{3})?(?:Z|[+-]\d\d:\d\d)\z"
+_MICROS_PER_SECOND = 1_000_000
+_INSTANT_FORM = r"\A(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d\d\d)?(?:Z|[+-]\d\d:\d\d)\z"
 
 
-def parse_instant(text: str) -> str:
+def parse_instant(text: Column) -> Column:
     """The instant written as ``YYYY-MM-DDThh:mm:ss[.fff](Z|±hh:mm)``; null for any other text.
 
     The pattern rules out the looser forms that a cast would guess at, and the cast rules out
     dates that do not exist, such as 30 February.
     """
-    return f"IF({text} RLIKE r'{_INSTANT_FORM}', try_cast({text} AS TIMESTAMP), NULL)"
+    return F.when(text.rlike(_INSTANT_FORM), text.try_cast("timestamp"))
 
 
-def period_start(instant: str, seconds: int) -> str:
+def period_start(instant: Column | str, seconds: int) -> Column:
     """The start of the period that holds ``instant``; periods are aligned to the Unix epoch."""
-    micros = f"unix_micros({instant})"
-    return f"timestamp_micros({micros} - pmod({micros}, {seconds * 1_000_000}L))"
+    micros = F.unix_micros(instant)
+    return F.timestamp_micros(micros - F.pmod(micros, seconds * _MICROS_PER_SECOND))
 
 
-def utc_date(instant: str) -> str:
+def utc_date(instant: Column | str) -> Column:
     """The UTC calendar day of ``instant``."""
-    return f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / {DAY}) AS INT))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
 
 
-def plus_seconds(instant: str, seconds: int) -> str:
+def plus_seconds(instant: Column | str, seconds: int) -> Column:
     """``instant`` moved by elapsed time, which daylight saving does not stretch."""
-    return f"timestamp_micros(unix_micros({instant}) + {seconds * 1_000_000}L)"
+    return F.timestamp_micros(F.unix_micros(instant) + seconds * _MICROS_PER_SECOND)
 
 
-def millis_between(earlier: str, later: str) -> str:
+def millis_between(earlier: Column | str, later: Column | str) -> Column:
     """``later`` minus ``earlier``, both floored to milliseconds."""
-    return f"(unix_millis({later}) - unix_millis({earlier}))"
+    return F.unix_millis(later) - F.unix_millis(earlier)

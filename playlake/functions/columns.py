@@ -1,20 +1,23 @@
-"""Shorthands for handing SQL expressions and small values to the DataFrame API."""
+"""Shorthands for combining columns."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
-def named(**expressions: str) -> list[Column]:
-    """One column per keyword, as in ``rows.groupBy("zone_name").agg(*named(event_count="count(*)"))``."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether one of the conditions holds; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few rows as a DataFrame. Going through Arrow spares the Python workers that a list would start."""
-    struct = StructType.fromDDL(schema)
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
-    return spark.createDataFrame(pa.table(columns), struct)
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether all the conditions hold; true if there are none."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def first_at_peak(instant: str, height: str) -> Column:
+    """An aggregate: the least value of the numeric column ``instant`` at which ``height`` is greatest."""
+    return F.max_by(instant, F.struct(height, -F.col(instant)))

@@ -3,13 +3,19 @@
 ``from_json`` alone cannot validate: read as text, ``7`` and ``"7"`` look alike, and so do a null
 and a missing field; read as typed, a repeated name keeps its last *convertible* value. So an
 object is read in two views. Its *values* are the decoded members. Its *tokens* say how each member
-was written: ``''`` for a string, the exact spelling for a number, ``true``, ``false`` or ``null``,
-text that starts with ``{`` or ``[`` for a container, and SQL null for a missing member.
+was written: the empty text for a string, the exact spelling for a number, ``true``, ``false`` or
+``null``, text that starts with ``{`` or ``[`` for a container, and SQL null for a missing member.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
-MEMBER_MAP = "MAP<STRING, STRING>"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The shape that reads every member of an object.
+ALL_MEMBERS = "MAP<STRING, STRING>"
+
+STRING_TOKEN = ""
 
 _ERROR = "_error"
 _BLANK = r" \t\r\n"
@@ -19,125 +25,127 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _CLOSE = r"\x7d"
 
 # Standard JSON only, with no limit on the length of a number or a string.
-_OPTIONS = f"""map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'maxNumLen', '{2**31 - 1}',
-    'maxStringLen', '{2**31 - 1}',
-    'columnNameOfCorruptRecord', '{_ERROR}')"""
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": _ERROR,
+}
 
 
-def member_struct(types: Mapping[str, str]) -> str:
-    """The type that reads the named members as the given SQL types; the last repeat of a name wins."""
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in {**types, _ERROR: "STRING"}.items())
+def named_members(names: Iterable[str]) -> str:
+    """The shape that reads the named members, whatever their JSON types; the last repeat of a name wins."""
+    return ", ".join(f"`{name}` STRING" for name in (*names, _ERROR))
 
 
-def read_values(text: str, shape: str) -> str:
+def read_values(text: Column, shape: str) -> Column:
     """The members of the first JSON value: strings decoded, anything else as compact JSON."""
-    return f"from_json({text}, '{shape}', {_OPTIONS})"
+    return F.from_json(text, shape, _OPTIONS)
 
 
-def read_tokens(text: str, shape: str) -> str:
+def read_tokens(text: Column, shape: str) -> Column:
     """The tokens of the first JSON value, got by emptying its strings and quoting its other scalars."""
     name_string_or_scalar = rf'"(?:({_STRING_BODY})"(?=[{_BLANK}]*+:)|{_STRING_BODY}"?)|([-+.\w]++)'
-    return read_values(f"""regexp_replace({text}, r'{name_string_or_scalar}', '"$1$2"')""", shape)
-
-
-def failed(values: str) -> str:
-    """Whether reading a ``member_struct`` met broken JSON or a member that does not fit its type."""
-    return f"({values}.{_ERROR} IS NOT NULL)"
+    return read_values(F.regexp_replace(text, name_string_or_scalar, '"$1$2"'), shape)
 
 
-def opens_object(text: str) -> str:
-    """Whether the first visible character is an opening brace; false for null."""
-    return rf"(({text} RLIKE r'\A[{_BLANK}]*+\{{') IS TRUE)"
+def starts_with_object(text: Column, values: Column) -> Column:
+    """Whether the first JSON value of ``text`` is a complete object, given its ``named_members``."""
+    return text.isNotNull() & text.rlike(rf"\A[{_BLANK}]*+\{{") & values[_ERROR].isNull()
 
 
-def ends_with_first_object(text: str) -> str:
+def ends_with_first_object(text: Column) -> Column:
     """For text that starts with a complete object, whether only white space follows it.
 
     That is so exactly if the object is no longer complete without the last visible character. Text
     whose only closing brace comes last needs no parser to tell.
     """
-    closes_once = rf"{text} RLIKE r'\A[^{_CLOSE}]*+{_CLOSE}[{_BLANK}]*+\z'"
-    shortened = rf"regexp_replace({text}, r'[^{_BLANK}][{_BLANK}]*+\z', '')"
-    return f"({closes_once} OR json_object_keys({shortened}) IS NULL)"
+    closes_once = text.rlike(rf"\A[^{_CLOSE}]*+{_CLOSE}[{_BLANK}]*+\z")
+    shortened = F.regexp_replace(text, rf"[^{_BLANK}][{_BLANK}]*+\z", "")
+    return closes_once | F.json_object_keys(shortened).isNull()
 
 
-def without_blanks(text: str) -> str:
+def without_blanks(text: Column) -> Column:
     """Valid JSON on one line: the white space between tokens is gone and nothing else changes."""
-    return f"""regexp_replace({text}, r'("{_STRING_BODY}")|[{_BLANK}]++', '$1')"""
+    return F.regexp_replace(text, f'("{_STRING_BODY}")|[{_BLANK}]++', "$1")
 
 
-def type_of(token: str) -> str:
+def type_of(token: Column) -> Column:
     """The JSON type of a token; null for a missing member."""
-    return f"""CASE
-        WHEN {token} = '' THEN 'string'
-        WHEN {token} = 'null' THEN 'null'
-        WHEN {token} IN ('true', 'false') THEN 'boolean'
-        WHEN startswith({token}, '[') THEN 'array'
-        WHEN startswith({token}, '{{') THEN 'object'
-        WHEN {token} IS NOT NULL THEN 'number' END"""
+    return (
+        F.when(token == STRING_TOKEN, "string")
+        .when(token == "null", "null")
+        .when(token.isin("true", "false"), "boolean")
+        .when(token.startswith("["), "array")
+        .when(token.startswith("{"), "object")
+        .when(token.isNotNull(), "number")
+    )
 
 
-def is_container(token: str) -> str:
+def is_container(token: Column) -> Column:
     """Whether a token is an array or an object."""
-    return f"(startswith({token}, '[') OR startswith({token}, '{{'))"
+    return token.startswith("[") | token.startswith("{")
 
 
-def is_number(token: str) -> str:
+def is_number(token: Column) -> Column:
     """Whether a token is a number."""
-    return rf"({token} RLIKE r'\A-?\d')"
+    return token.rlike(r"\A-?\d")
 
 
-def is_whole_number(token: str) -> str:
+def is_whole_number(token: Column) -> Column:
     """Whether a token is a number without a fraction, such as 5, 5.0 or 1.5e300.
 
     This is decided on the digits, as no numeric type holds every JSON number exactly.
     """
-    significant = rf"length(TRIM(TRAILING '0' FROM regexp_replace({token}, r'[-.]|[eE].*', '')))"
-    before_point = rf"length(regexp_extract({token}, r'\d+', 0))"
-    exponent = rf"coalesce(try_cast(regexp_extract({token}, r'[eE](.*)', 1) AS DOUBLE), 0)"
-    return f"({is_number(token)} AND ({_is_zero(token)} OR {significant} - {before_point} <= {exponent}))"
+    significant = F.length(F.rtrim(F.regexp_replace(token, "[-.]|[eE].*", ""), F.lit("0")))
+    before_point = F.length(F.regexp_extract(token, r"\d+", 0))
+    exponent = F.zeroifnull(F.regexp_extract(token, "[eE](.*)", 1).try_cast("double"))
+    return is_number(token) & (_is_zero(token) | (significant - before_point <= exponent))
 
 
-def is_negative(token: str) -> str:
+def is_negative(token: Column) -> Column:
     """Whether a number token is below zero; ``-0`` is not."""
-    return rf"({token} RLIKE r'\A-[0.]*+[1-9]')"
+    return token.rlike(r"\A-[0.]*+[1-9]")
 
 
-def whole_number(token: str) -> str:
-    """The value of a whole number token; null beyond 38 digits."""
-    return f"try_cast(IF({_is_zero(token)}, '0', {token}) AS DECIMAL(38, 0))"
+def integer_text(token: Column) -> Column:
+    """A whole number token in plain digits; null beyond 38 of them."""
+    return F.when(_is_zero(token), "0").otherwise(token.try_cast("decimal(38, 0)").cast("string"))
 
 
-def _is_zero(token: str) -> str:
-    return rf"{token} RLIKE r'\A-?[0.]++(?![1-9])'"
+def members(values: Column, tokens: Column) -> Column:
+    """An array of ``(name, value, token)`` from two ``ALL_MEMBERS`` views; the last repeat of a name wins."""
+    names = F.map_keys(values)
+    every = F.arrays_zip(
+        names.alias("name"), F.map_values(values).alias("value"), F.map_values(tokens).alias("token")
+    )
 
+    def is_last_of_name(member: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(values)), member["name"])
 
-def members(values: str, tokens: str) -> str:
-    """An array of ``(name, value, token)`` from two ``MEMBER_MAP`` views; the last repeat of a name wins."""
-    names = f"map_keys({values})"
-    every = f"""zip_with(map_entries({values}), map_values({tokens}),
-        (entry, token) -> named_struct('name', entry.key, 'value', entry.value, 'token', token))"""
-    repeated_later = f"array_contains(slice({names}, place + 2, size({values})), member.name)"
-    return f"IF({has_repeats(names)}, filter({every}, (member, place) -> NOT {repeated_later}), {every})"
+    return F.when(has_repeats(names), F.filter(every, is_last_of_name)).otherwise(every)
 
 
-def has_repeats(names: str) -> str:
+def has_repeats(names: Column) -> Column:
     """Whether an array holds a name twice."""
-    return f"(size(array_distinct({names})) < size({names}))"
+    return F.size(F.array_distinct(names)) < F.size(names)
 
 
-def write_object(member_array: str) -> str:
+def write_object(member_array: Column) -> Column:
     """Compact JSON for an array of ``members``."""
-    value = f"""CASE
-        WHEN part.token = '' THEN {_quote("part.value")}
-        WHEN {is_container("part.token")} THEN part.value
-        ELSE part.token END"""
-    pairs = f"""transform({member_array}, part -> concat({_quote("part.name")}, ':', {value}))"""
-    return f"concat('{{', array_join({pairs}, ','), '}}')"
+
+    def write_member(member: Column) -> Column:
+        value, token = member["value"], member["token"]
+        text = F.when(token == STRING_TOKEN, _quoted(value)).when(is_container(token), value).otherwise(token)
+        return F.concat_ws(":", _quoted(member["name"]), text)
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(member_array, write_member), ","), F.lit("}"))
+
+
+def _is_zero(token: Column) -> Column:
+    return token.rlike(r"\A-?[0.]++(?![1-9])")
 
 
-def _quote(text: str) -> str:
-    return f"TRIM(BOTH '[]' FROM to_json(array({text})))"
+def _quoted(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

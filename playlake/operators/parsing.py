@@ -8,106 +8,107 @@ Everything here works row by row, on batches and streams alike.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playlake.functions import clock, json_text
+from playlake.functions import json_text
+from playlake.functions.columns import any_of
+from playlake.functions.frames import computed_once
 from playlake.operators import payloads
-from playlake.schema import COUNTERS, EVENT_TYPE, FIELDS, PLAYER_ID, REQUIRED_IN_LAKE, Field
-
-# What Spark makes of numbers such as 1.50, -0 and 1e400 when it reads them as text.
-_RESPELLED_NUMBER = r'\A(?:-?\d++\.\d|0\z|"-?Infinity)'
+from playlake.schema import (
+    COUNTERS,
+    EVENT_TYPE,
+    FIELDS,
+    JSON_NAMES,
+    LAKE_COLUMNS,
+    PLAYER_ID,
+    REQUIRED_IN_LAKE,
+    Field,
+)
 
 
 def parse_events(records: DataFrame, column: str = "msg_value", keep: Sequence[str] = ()) -> DataFrame:
-    """One row per event in ``column`` (text or UTF-8 bytes): its record's ``keep`` columns, then the lake's."""
-    return _read(records, column, "INT").where("_dropped_for IS NULL").selectExpr(*keep, *_lake_columns("INT"))
+    """One row per event in ``column`` (text or UTF-8 bytes): its ``keep`` columns, then the lake's."""
+    parsed = computed_once(payloads.opened(records, column), {"is_event": _is_event(), **_fields("int")})
+    return parsed.where("is_event").select(*keep, *LAKE_COLUMNS)
 
 
 def parse_with_faults(records: DataFrame, column: str = "msg_value") -> DataFrame:
     """Every record with ``is_event``, the ``reason`` why it is dropped or damaged, and the lake columns."""
-    loses_counter = " OR ".join(
-        f"({_token(field)} != 'null' AND try_cast({_token(field)} AS INT) IS NULL)" for field in COUNTERS
-    )
-    return _read(records, column, "INT").selectExpr(
-        *records.columns,
-        "_dropped_for IS NULL AS is_event",
-        f"coalesce(_dropped_for, IF({loses_counter}, 'bad_counter', NULL)) AS reason",
-        *_lake_columns("INT"),
-    )
+    added = {**faults(), **_fields("int")}
+    return computed_once(payloads.opened(records, column), added).select(*records.columns, *added)
 
 
 def parse_wide_events(records: DataFrame, column: str = "msg_value", keep: Sequence[str] = ()) -> DataFrame:
     """Like ``parse_events``, but with 64-bit counters and the unknown fields as one JSON object."""
-    events = _read(records, column, "BIGINT").where("_dropped_for IS NULL")
-    opened = payloads.with_members(events, "_text", where=f"NOT {payloads.is_plain('_text')}")
-    unknown = f"filter({payloads.MEMBERS}, member -> NOT {payloads.is_known('member.name')})"
-    return opened.selectExpr("*", f"{unknown} AS _unknown").selectExpr(
-        *keep,
-        *_lake_columns("BIGINT"),
-        "coalesce(array_size(_unknown), 0) AS extra_count",
-        f"IF(array_size(_unknown) > 0, {json_text.write_object('_unknown')}, NULL) AS extra_json",
+    opened = payloads.with_members(payloads.opened(records, column), where=_is_event()).withColumn(
+        "_unknown", F.filter(payloads.MEMBERS, lambda member: ~member["name"].isin(*JSON_NAMES))
+    )
+    extra_count = F.zeroifnull(F.array_size("_unknown"))
+    added = {
+        **_fields("bigint"),
+        "extra_count": extra_count,
+        "extra_json": F.when(extra_count > 0, json_text.write_object(F.col("_unknown"))),
+    }
+    return computed_once(opened, {"is_event": _is_event(), **added}).where("is_event").select(*keep, *added)
+
+
+def with_event_fields(lines: DataFrame, column: str, fields: Sequence[Field]) -> DataFrame:
+    """Add some lake columns to lines of event JSON, and ``field_count``, the distinct names of each."""
+    names = F.array_distinct(F.json_object_keys(payloads.ODD_TEXT))
+    return payloads.opened(lines, column).select(
+        *(_fields("int")[field.column].alias(field.column) for field in fields),
+        F.when(F.col(payloads.IS_PLAIN), len(FIELDS)).otherwise(F.array_size(names)).alias("field_count"),
+        *lines.columns,
     )
 
 
 def to_json_lines(events: DataFrame) -> DataFrame:
     """Each lake row as compact event JSON in ``line_text``; null columns are left out."""
-    fields = ", ".join(f"'{field.json_name}', {field.column}" for field in FIELDS)
-    return events.selectExpr(f"to_json(named_struct({fields}), map('ignoreNullFields', 'true')) AS line_text")
-
-
-def with_event_time(events: DataFrame) -> DataFrame:
-    """Add ``event_time``, the device's clock as an instant, or null where it is unreadable."""
-    return payloads.computed_once(events, event_time=clock.parse_instant("timestamp_text"))
-
-
-def with_event_date(events: DataFrame) -> DataFrame:
-    """Add ``event_time`` and ``event_date``, its UTC day."""
-    return with_event_time(events).selectExpr("*", f"{clock.utc_date('event_time')} AS event_date")
-
-
-def timed_events(events: DataFrame) -> DataFrame:
-    """The events that have a readable time, with ``event_time`` and ``event_date``."""
-    return with_event_date(events).where("event_time IS NOT NULL")
-
-
-def _read(records: DataFrame, column: str, counter_type: str) -> DataFrame:
-    """Parse each payload once against the event schema, and look again only where that is not exact.
-
-    A failed parse may be broken JSON or just a counter of the wrong type. Only then, or where a text
-    field may have been a respelled number, are ``_tokens`` read.
-    """
-    shape = json_text.member_struct({field.json_name: counter_type if field.is_counter else "STRING" for field in FIELDS})
-    text = f"CAST(`{column}` AS STRING)"
-    failed = json_text.failed("_typed")
-    broken = f"{failed} AND {json_text.failed(json_text.read_values('_text', payloads.UNTYPED_FIELDS))}"
-    respelled = " OR ".join(f"{_typed(field)} RLIKE r'{_RESPELLED_NUMBER}'" for field in FIELDS if not field.is_counter)
-    return payloads.computed_once(
-        records.selectExpr("*", f"{text} AS _text", f"{json_text.read_values(text, shape)} AS _typed"),
-        _dropped_for=f"""CASE
-            WHEN _text IS NULL THEN 'no_value'
-            WHEN {broken} THEN 'not_object'
-            WHEN {_typed(PLAYER_ID)} IS NULL THEN IF({json_text.opens_object("_text")}, 'no_player_id', 'not_object')
-            WHEN {_typed(EVENT_TYPE)} IS NULL THEN 'no_event_type' END""",
-        _tokens=f"IF({failed} OR {respelled}, {json_text.read_tokens('_text', payloads.UNTYPED_FIELDS)}, NULL)",
+    event = F.struct(*(F.col(field.column).alias(field.json_name) for field in FIELDS))
+    return events.select(F.to_json(event, {"ignoreNullFields": "true"}).alias("line_text"))
+
+
+@cache
+def faults() -> dict[str, Column]:
+    """For an opened payload, ``is_event`` and the first ``reason`` why the parse drops or damages it."""
+    counters = map(payloads.token, COUNTERS)
+    loses_counter = any_of((token != "null") & token.try_cast("int").isNull() for token in counters)
+    reason = (
+        F.when(F.col(payloads.IS_PLAIN), None)
+        .when(F.isnull(payloads.ODD_TEXT), "no_value")
+        .when(~payloads.is_object(), "not_object")
+        .when(payloads.value(PLAYER_ID).isNull(), "no_player_id")
+        .when(payloads.value(EVENT_TYPE).isNull(), "no_event_type")
+        .when(loses_counter, "bad_counter")
     )
+    return {"is_event": _is_event(), "reason": reason}
+
 
+@cache
+def _is_event() -> Column:
+    lacks_field = any_of(payloads.value(field).isNull() for field in REQUIRED_IN_LAKE)
+    return F.col(payloads.IS_PLAIN) | (payloads.is_object() & ~lacks_field)
 
-def _lake_columns(counter_type: str) -> list[str]:
-    def column(field: Field) -> str:
-        typed, token = _typed(field), _token(field)
-        if field.is_counter:
-            return f"IF(_tokens IS NULL, {typed}, try_cast({token} AS {counter_type}))"
-        text = f"IF({json_text.is_number(token)}, {token}, {typed})"
-        # An event never lacks a required field; saying so in the type spares a table its null check.
-        return f"coalesce({text}, '')" if field in REQUIRED_IN_LAKE else text
 
-    return [f"{column(field)} AS {field.column}" for field in FIELDS]
+@cache
+def _fields(counter_type: str) -> dict[str, Column]:
+    return {
+        field.column: _counter(field).try_cast(counter_type) if field.is_counter else _text(field)
+        for field in FIELDS
+    }
 
 
-def _typed(field: Field) -> str:
-    return f"_typed.`{field.json_name}`"
+def _counter(field: Field) -> Column:
+    return payloads.plain_or(field, payloads.token(field))
 
 
-def _token(field: Field) -> str:
-    return f"_tokens.`{field.json_name}`"
+def _text(field: Field) -> Column:
+    """A number keeps the spelling of its token, where the decoded value would turn 1.50 into 1.5."""
+    token = payloads.token(field)
+    as_sent = F.when(json_text.is_number(token), token).otherwise(payloads.value(field))
+    text = payloads.plain_or(field, as_sent)
+    # An event never lacks a required field; saying so in the type spares a table its null check.
+    return F.coalesce(text, F.lit("")) if field in REQUIRED_IN_LAKE else text

@@ -1,54 +1,105 @@
-"""What the edge's validation and the lake's parse share in reading event JSON."""
+"""Reads the fields of event JSON, for the edge's validation and the lake's parse alike.
 
-from pyspark.sql import DataFrame
+Nearly every payload is *plain*: the eight fields in order, compact, without escapes and with small
+counters. One pattern match proves it valid under every rule, and splitting it at its quotes gives its
+fields. Only the few *odd* payloads go through the two JSON views of :mod:`playlake.functions.json_text`.
+
+The expressions here refer to working columns with fixed names, so each is built once per process.
+"""
+
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playlake.functions import json_text
 from playlake.schema import FIELDS, JSON_NAMES, Field
 
+# Working columns that ``opened`` and ``with_members`` add.
+IS_PLAIN = "_is_plain"
+ODD_TEXT = "_odd_text"
 MEMBERS = "_members"
+_PIECES = "_pieces"
+_VALUES = "_values"
+_TOKENS = "_tokens"
+
+# Java matches a list of single characters much faster than a range of them.
+_CONTROL_CHARACTERS = "".join(rf"\x{code:02x}" for code in range(0x20))
+
+
+def _plain_members(string: str, counter: str) -> str:
+    return ",".join(f'"{field.json_name}":{counter if field.is_counter else string}' for field in FIELDS)
+
+
+_PLAIN_STRING = rf'"[^"\\{_CONTROL_CHARACTERS}]*+"'
+_PLAIN_COUNTER = "(?:0|[1-9][0-9]{0,8}+)"
+_PLAIN_FORM = rf"\A\{{{_plain_members(_PLAIN_STRING, _PLAIN_COUNTER)}\}}\z"
+
+# How every plain payload splits at its quotes.
+_PLAIN_PIECES = _plain_members('""', "0").split('"')
+
+
+def opened(rows: DataFrame, column: str) -> DataFrame:
+    """Add the working columns for the payloads in ``column``, which holds text or UTF-8 bytes."""
+    text, is_plain = F.col(column).cast("string"), F.col(IS_PLAIN)
+    return (
+        rows.withColumn(IS_PLAIN, text.rlike(_PLAIN_FORM).eqNullSafe(True))
+        .withColumn(ODD_TEXT, F.when(~is_plain, text))
+        .withColumns(_json_views())
+        .withColumn(_PIECES, F.when(is_plain, F.split(text, '"')))
+    )
 
-# Reads the event's fields whatever their JSON types, so that only broken JSON fails.
-UNTYPED_FIELDS = json_text.member_struct(dict.fromkeys(JSON_NAMES, "STRING"))
 
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_COUNTER = r"(?:0|[1-9][0-9]{0,8})"
+@cache
+def is_object() -> Column:
+    """Whether the payload's first JSON value is a complete object."""
+    return F.col(IS_PLAIN) | json_text.starts_with_object(F.col(ODD_TEXT), F.col(_VALUES))
 
 
-def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add costly columns that later filters can use without evaluating them a second time.
+@cache
+def is_only_object() -> Column:
+    """Whether the payload is one JSON object and nothing else."""
+    return F.col(IS_PLAIN) | (is_object() & json_text.ends_with_first_object(F.col(ODD_TEXT)))
 
-    Spark pushes a filter below a projection by copying the projected expressions into it, but never
-    below the generator that makes its input.
-    """
-    fields = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
+@cache
+def token(field: Field) -> Column:
+    """How an odd payload writes the field."""
+    return F.col(_TOKENS)[field.json_name]
 
-def is_plain(text: str) -> str:
-    """Whether a payload is just the eight fields in order, compact, with no escape and small counters.
 
-    Nearly all are, and this one match proves them valid under every rule without a JSON parser.
-    """
-    members = (f'"{field.json_name}":{_PLAIN_COUNTER if field.is_counter else _PLAIN_STRING}' for field in FIELDS)
-    return rf"(({text} RLIKE r'\A\{{{','.join(members)}\}}\z') IS TRUE)"
+@cache
+def value(field: Field) -> Column:
+    """The decoded field of an odd payload."""
+    return F.col(_VALUES)[field.json_name]
 
 
-def plain_value(text: str, field: Field) -> str:
-    """A field of a plain payload, as text. With no escapes in it, a quoted name can only be that name."""
-    opener, closer = (f'"{field.json_name}":', ",") if field.is_counter else (f'"{field.json_name}":"', '"')
-    return f"substring_index(substr({text}, instr({text}, '{opener}') + {len(opener)}), '{closer}', 1)"
+def plain_or(field: Field, if_odd: Column) -> Column:
+    """The field's text in a plain payload, and ``if_odd`` in any other."""
+    pieces, name_at = F.col(_PIECES), _PLAIN_PIECES.index(field.json_name)
+    if field.is_counter:
+        colon_digits_comma = pieces[name_at + 1]
+        plain = F.substring(colon_digits_comma, 2, F.octet_length(colon_digits_comma) - 2)
+    else:
+        plain = pieces[name_at + 2]
+    return F.when(F.col(IS_PLAIN), plain).otherwise(if_odd)
 
 
-def with_members(rows: DataFrame, text: str, where: str) -> DataFrame:
-    """Add ``MEMBERS``, all top-level members of the object in ``text``; null unless ``where`` holds."""
-    wanted = rows.selectExpr("*", f"IF({where}, {text}, NULL) AS _wanted")
-    return computed_once(
-        wanted,
-        _value_map=json_text.read_values("_wanted", json_text.MEMBER_MAP),
-        _token_map=json_text.read_tokens("_wanted", json_text.MEMBER_MAP),
-    ).selectExpr("*", f"{json_text.members('_value_map', '_token_map')} AS {MEMBERS}")
+def with_members(rows: DataFrame, where: Column) -> DataFrame:
+    """Add ``MEMBERS``: all top-level members of the odd payloads for which ``where`` holds, else null."""
+    wanted = F.col("_wanted")
+    views = {
+        "_all_values": json_text.read_values(wanted, json_text.ALL_MEMBERS),
+        "_all_tokens": json_text.read_tokens(wanted, json_text.ALL_MEMBERS),
+    }
+    return (
+        rows.withColumn("_wanted", F.when(~F.col(IS_PLAIN) & where, F.col(ODD_TEXT)))
+        .withColumns(views)
+        .withColumn(MEMBERS, json_text.members(*map(F.col, views)))
+    )
 
 
-def is_known(name: str) -> str:
-    """Whether a member name is one of the event's fields."""
-    return f"({name} IN {JSON_NAMES})"
+@cache
+def _json_views() -> dict[str, Column]:
+    text, shape = F.col(ODD_TEXT), json_text.named_members(JSON_NAMES)
+    return {_VALUES: json_text.read_values(text, shape), _TOKENS: json_text.read_tokens(text, shape)}

@@ -8,58 +8,58 @@ Everything here works row by row, on batches and streams alike.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playlake.functions import json_text
+from playlake.functions.columns import any_of
+from playlake.functions.frames import computed_once
+from playlake.functions.json_text import STRING_TOKEN
 from playlake.operators import payloads
 from playlake.schema import COUNTERS, FIELDS, PLAYER_ID, REQUIRED_AT_EDGE, Field
 
 STATUS_ACCEPTED = 202
 STATUS_REJECTED = 400
 
-NOT_OBJECT = "not_object"
-
 
 def judge_requests(requests: DataFrame) -> DataFrame:
-    """Every request with ``accepted`` and, if it is not, all ``reasons``, as in ``timestamp:missing,zone:type``."""
-    return _judged(requests).selectExpr(*requests.columns, "accepted", "nullif(reasons, '') AS reasons")
+    """Every request with ``accepted`` and, if not, all ``reasons``, as in ``timestamp:missing,zone:type``."""
+    return with_verdicts(payloads.opened(requests, "body")).select(*requests.columns, "accepted", "reasons")
+
+
+def with_verdicts(opened: DataFrame, token_of: Callable[[Field], Column] = payloads.token) -> DataFrame:
+    """Add ``reasons`` and ``accepted`` to opened bodies, judging each field by ``token_of``."""
+    return computed_once(opened, {"reasons": _reasons(token_of)}).withColumn("accepted", F.isnull("reasons"))
 
 
 def accepted_fields(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The accepted requests, with the given text fields as lake columns in place of the body."""
-    columns = [f"{_field(field, _value(field))} AS {field.column}" for field in fields]
-    return _judged(requests).where("accepted").selectExpr(*requests.columns, *columns).drop("body")
+    accepted = with_verdicts(payloads.opened(requests, "body")).where("accepted")
+    return accepted.select("request_id", "received_at", *(_text(field).alias(field.column) for field in fields))
 
 
 def with_entries(requests: DataFrame) -> DataFrame:
-    """Every request with its ``status_code`` and, if accepted, its ``player_id`` and the ``entry_text`` to pass on.
+    """Every request with its ``status_code`` and, if accepted, its ``player_id`` and ``entry_text``.
 
     An entry is the body on one line, unknown fields included. Readers further down must see the very
     values that were validated, so overridden repeats of a name go, and a counter such as ``5.0`` is
     written ``5``. All other bodies only lose the white space between their tokens.
     """
-    repeats_name = json_text.has_repeats("json_object_keys(body)")
-    odd_counter = " OR ".join(rf"{_token(field)} RLIKE r'\D'" for field in COUNTERS)
-    must_rewrite = f"accepted AND NOT _is_plain AND ({repeats_name} OR {odd_counter})"
-    is_counter = f"member.name IN {tuple(field.json_name for field in COUNTERS)}"
-    as_integer = f"coalesce(CAST({json_text.whole_number('member.token')} AS STRING), member.token)"
-    respelled = f"""transform({payloads.MEMBERS}, member -> named_struct(
-        'name', member.name, 'value', member.value, 'token', IF({is_counter}, {as_integer}, member.token)))"""
-    return payloads.with_members(_judged(requests), "body", where=must_rewrite).selectExpr(
+    accepted = F.col("accepted")
+    judged = with_verdicts(payloads.opened(requests, "body"))
+    return payloads.with_members(judged, where=accepted & _needs_rewriting()).select(
         *requests.columns,
-        f"IF(accepted, {STATUS_ACCEPTED}, {STATUS_REJECTED}) AS status_code",
-        f"IF(accepted, {_field(PLAYER_ID, _value(PLAYER_ID))}, NULL) AS player_id",
-        f"""CASE
-            WHEN _is_plain THEN body
-            WHEN {payloads.MEMBERS} IS NOT NULL THEN {json_text.write_object(respelled)}
-            WHEN accepted THEN {json_text.without_blanks("body")} END AS entry_text""",
+        F.when(accepted, STATUS_ACCEPTED).otherwise(STATUS_REJECTED).alias("status_code"),
+        F.when(accepted, _text(PLAYER_ID)).alias("player_id"),
+        F.when(accepted, _entry_text()).alias("entry_text"),
     )
 
 
 def accepted_entries(requests: DataFrame) -> DataFrame:
     """The accepted requests, with ``player_id`` and ``entry_text`` in place of the body."""
-    return with_entries(requests).where(f"status_code = {STATUS_ACCEPTED}").drop("body", "status_code")
+    return with_entries(requests).where(F.col("status_code") == STATUS_ACCEPTED).drop("body", "status_code")
 
 
 def coerce_requests(requests: DataFrame) -> DataFrame:
@@ -69,72 +69,77 @@ def coerce_requests(requests: DataFrame) -> DataFrame:
     null and false become 0, true becomes 1, and a string of digits that number. Counters are 64 bits
     wide and null beyond that.
     """
+    opened = payloads.opened(requests, "body").withColumns(
+        {f"_coerced_{field.column}": _coerce_counter(field) for field in COUNTERS}
+    )
+    accepted = with_verdicts(opened, _coerced_token).where("accepted")
+    return accepted.select("request_id", *(_coerced_value(field).alias(field.column) for field in FIELDS))
+
 
-    def column(field: Field) -> str:
-        if field.is_counter:
-            number = f"CAST({json_text.whole_number(_token(field))} AS STRING)"
-            return f"try_cast({_field(field, number)} AS BIGINT)"
-        sent = _sent_token(field)
-        return _field(field, f"CASE {sent} WHEN '' THEN {_value(field)} WHEN 'null' THEN '' ELSE {sent} END")
+@cache
+def _reasons(token_of: Callable[[Field], Column]) -> Column:
+    faults = F.concat_ws(",", *(_fault(field, token_of(field)) for field in FIELDS))
+    return (
+        F.when(F.col(payloads.IS_PLAIN), None)
+        .when(~payloads.is_only_object(), "not_object")
+        .otherwise(F.nullif(faults, F.lit("")))
+    )
 
-    accepted = _judged(requests, convert=_coerced_token).where("accepted")
-    return accepted.selectExpr("request_id", *(f"{column(field)} AS {field.column}" for field in FIELDS))
 
+def _fault(field: Field, token: Column) -> Column:
+    name = field.json_name
+    absent = F.when(token.isNull(), f"{name}:missing" if field in REQUIRED_AT_EDGE else None)
+    if not field.is_counter:
+        return absent.when(token != STRING_TOKEN, f"{name}:type")
+    mistyped = absent.when(~json_text.is_whole_number(token), f"{name}:type")
+    return mistyped.when(json_text.is_negative(token), f"{name}:negative")
 
-def _value(field: Field) -> str:
-    return f"_values.`{field.json_name}`"
 
+@cache
+def _text(field: Field) -> Column:
+    return payloads.plain_or(field, payloads.value(field))
 
-def _sent_token(field: Field) -> str:
-    return f"_tokens.`{field.json_name}`"
 
+@cache
+def _needs_rewriting() -> Column:
+    respells_counter = any_of(payloads.token(field).rlike(r"\D") for field in COUNTERS)
+    return respells_counter | json_text.has_repeats(F.json_object_keys(payloads.ODD_TEXT))
 
-def _token(field: Field) -> str:
-    """The token that the rules were applied to."""
-    return f"_token_of_{field.column}"
 
+@cache
+def _entry_text() -> Column:
+    def respelled(member: Column) -> Column:
+        is_counter = member["name"].isin(*(field.json_name for field in COUNTERS))
+        digits = F.when(is_counter, json_text.integer_text(member["token"]))
+        return member.withField("token", F.coalesce(digits, member["token"]))
 
-def _field(field: Field, unless_plain: str) -> str:
-    return f"IF(_is_plain, {payloads.plain_value('body', field)}, {unless_plain})"
+    return (
+        F.when(F.col(payloads.IS_PLAIN), F.col("body"))
+        .when(F.isnull(payloads.MEMBERS), json_text.without_blanks(F.col("body")))
+        .otherwise(json_text.write_object(F.transform(payloads.MEMBERS, respelled)))
+    )
 
 
-def _judged(requests: DataFrame, convert: Callable[[Field], str] = _sent_token) -> DataFrame:
-    """Add ``reasons``, ``accepted`` and the working columns. A plain body never meets a JSON parser."""
-    parsed = (
-        requests.selectExpr("*", f"{payloads.is_plain('body')} AS _is_plain")
-        .selectExpr("*", "IF(_is_plain, NULL, body) AS _odd_body")
-        .selectExpr(
-            "*",
-            f"{json_text.read_values('_odd_body', payloads.UNTYPED_FIELDS)} AS _values",
-            f"{json_text.read_tokens('_odd_body', payloads.UNTYPED_FIELDS)} AS _tokens",
-        )
-        .selectExpr("*", *(f"{convert(field)} AS {_token(field)}" for field in FIELDS))
+def _coerce_counter(field: Field) -> Column:
+    token, value = payloads.token(field), payloads.value(field)
+    return (
+        F.when(token.isin("null", "false"), "0")
+        .when(token == "true", "1")
+        .when((token == STRING_TOKEN) & value.rlike(r"\A[0-9]++\z"), value)
+        .otherwise(token)
     )
-    reasons = f"""CASE
-        WHEN _is_plain THEN ''
-        WHEN {json_text.failed("_values")} OR NOT {json_text.opens_object("body")} THEN '{NOT_OBJECT}'
-        WHEN NOT {json_text.ends_with_first_object("body")} THEN '{NOT_OBJECT}'
-        ELSE concat_ws(',', {", ".join(map(_fault, FIELDS))}) END"""
-    return payloads.computed_once(parsed, reasons=reasons).selectExpr("*", "reasons = '' AS accepted")
 
 
-def _fault(field: Field) -> str:
-    name, token = field.json_name, _token(field)
-    missing = f"'{name}:missing'" if field in REQUIRED_AT_EDGE else "NULL"
-    if not field.is_counter:
-        return f"CASE WHEN {token} IS NULL THEN {missing} WHEN {token} != '' THEN '{name}:type' END"
-    return f"""CASE
-        WHEN {token} IS NULL THEN {missing}
-        WHEN NOT {json_text.is_whole_number(token)} THEN '{name}:type'
-        WHEN {json_text.is_negative(token)} THEN '{name}:negative' END"""
+def _coerced_token(field: Field) -> Column:
+    if field.is_counter:
+        return F.col(f"_coerced_{field.column}")
+    token = payloads.token(field)
+    return F.when(~json_text.is_container(token), STRING_TOKEN).otherwise(token)
 
 
-def _coerced_token(field: Field) -> str:
-    token, value = _sent_token(field), _value(field)
-    if not field.is_counter:
-        return f"IF(NOT {json_text.is_container(token)}, '', {token})"
-    return rf"""CASE
-        WHEN {token} IN ('null', 'false') THEN '0'
-        WHEN {token} = 'true' THEN '1'
-        WHEN {token} = '' AND {value} RLIKE r'\A[0-9]++\z' THEN {value}
-        ELSE {token} END"""
+def _coerced_value(field: Field) -> Column:
+    if field.is_counter:
+        return payloads.plain_or(field, json_text.integer_text(_coerced_token(field))).try_cast("bigint")
+    token = payloads.token(field)
+    text = F.when(token == STRING_TOKEN, payloads.value(field)).when(token == "null", "").otherwise(token)
+    return payloads.plain_or(field, text)
