@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.jobs import archive, edge, maintenance, replay, reporting, totals
+from playlake.jobs import archive, compaction, edge, maintenance, replay, reporting, totals
 from playlake.operators.traffic import DRAIN_SECONDS
 from playlake.plans.catalog import all_queries
 from playlake.schema import ARCHIVE_LINE_SCHEMA, REQUEST_SCHEMA
@@ -60,7 +60,7 @@ _OPTIONS = {
     "start": {"help": 'offset to start at in each partition, as in {"0": 120}', "type": _offsets, "default": None},
     "state": {"help": "table for the job's own state"},
     "table": {"help": "table to write or work on"},
-    "target-mib": {"help": "target file size", "type": float, "default": maintenance.TARGET_FILE_BYTES / 2**20},
+    "target-mib": {"help": "target file size", "type": float, "default": compaction.TARGET_FILE_BYTES / 2**20},
 }
 _LAKE = ("lake", "format")
 _LOG = ("log", "log-options")
@@ -227,7 +227,7 @@ def _daily_report(spark: SparkSession, args: Arguments) -> None:
 @_command("compact", "table", "target-mib")
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a table's small files into large ones."""
-    done = maintenance.compact(Table(spark, args.table), round(args.target_mib * 2**20))
+    done = compaction.compact(Table(spark, args.table), round(args.target_mib * 2**20))
     print(f"{done.files_before} files of {done.bytes_before:,} bytes before, {done.files_after} after")
 
 

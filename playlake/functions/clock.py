@@ -31,7 +31,7 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
 
 
-def plus_seconds(instant: Column | str, seconds: int) -> Column:
+def plus_seconds(instant: Column | str, seconds: Column | int) -> Column:
     """``instant`` moved by elapsed time, which daylight saving does not stretch."""
     return F.timestamp_micros(F.unix_micros(instant) + seconds * _MICROS_PER_SECOND)
 

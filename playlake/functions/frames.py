@@ -1,12 +1,19 @@
 """Helpers that shape a DataFrame's plan."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The transform that does nothing."""
+    return rows
+
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns that later filters can use without evaluating them a second time.

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from playlake.operators.parsing import parse_events, to_json_lines, with_event_time
+from playlake.operators.event_time import with_event_time
+from playlake.operators.parsing import parse_events, to_json_lines
 from playlake.sources.files import line_table
 from playlake.sources.log import Log
 from playlake.sources.table import BatchMark, Table

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 
 from playlake.operators.validation import accepted_entries, judge_requests, with_entries
-from playlake.schema import REQUEST_SCHEMA
 from playlake.sources.files import line_table
 from playlake.sources.log import Log
 from playlake.sources.scratch import cached, materialize
-from playlake.sources.table import BatchMark, Table
+from playlake.sources.table import BatchMark, table_for
 
 
 def publish_requests(requests: DataFrame, log: Log, mark: BatchMark | None = None) -> None:
     """Publish the accepted events keyed by player, each player's in order of arrival."""
     messages = accepted_entries(requests).selectExpr(
-        "player_id AS msg_key", "entry_text AS msg_value", "received_at AS logged_at", "request_id AS source_id"
+        "player_id AS msg_key",
+        "entry_text AS msg_value",
+        "received_at AS logged_at",
+        "request_id AS source_id",
     )
     log.publish(messages, order=["logged_at", "source_id"], mark=mark)
 
@@ -33,9 +35,8 @@ def quarantine_requests(
 
     Give a ``mark`` to make a retry safe: the table that already has the batch then skips it.
     """
-    spark = requests.sparkSession
     with cached(judge_requests(requests)) as judged:
         accepted = judged.where("accepted").select(*requests.columns)
         rejected = judged.where("NOT accepted").drop("accepted")
-        Table(spark, accepted_path).create(REQUEST_SCHEMA).append(accepted, mark)
-        Table(spark, quarantine_path).create(rejected.schema.toNullable()).append(rejected, mark)
+        table_for(accepted, accepted_path).append(accepted, mark)
+        table_for(rejected, quarantine_path).append(rejected, mark)

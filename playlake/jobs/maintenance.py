@@ -1,70 +1,14 @@
-"""Upkeep of the lake: compaction, removal of copies, and a published copy that is divided by day."""
+"""Tidy copies of the lake: one without repeated events, and one that is divided by day."""
 
-import math
-from collections.abc import Iterable
-from typing import NamedTuple
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.columns import named
-from playlake.operators.parsing import with_event_date
+from playlake.operators.event_time import with_event_time
 from playlake.operators.quality import distinct_events
 from playlake.schema import LAKE_COLUMNS
-from playlake.sources.table import Commit, Table, write_new_table
-
-TARGET_FILE_BYTES = 128 * 2**20
-
-
-class Compaction(NamedTuple):
-    """What a compaction found and left."""
-
-    files_before: int
-    files_after: int
-    bytes_before: int
-
-
-class FolderSize(NamedTuple):
-    files: int
-    bytes: int
-
-
-def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Rewrite the table's small files into files of about the target size, with the same rows.
-
-    Folders whose files average half the target are left alone, so the cost follows what was added since
-    the last run. The new files replace the old in one commit, and streams may go on appending meanwhile.
-    A keyed table is rewritten whole, as its superseded rows can be anywhere.
-    """
-    before = table.head()
-    sizes = folder_sizes(table, before)
-    large = {folder for folder, size in sizes.items() if size.bytes >= size.files * target_file_bytes / 2}
-    chosen = [folder for folder in before.folders if before.keys or folder not in large]
-    small = _sum_of(sizes[folder] for folder in chosen if folder in sizes)
-    file_count = max(1, math.ceil(small.bytes / target_file_bytes))
-    whole = _sum_of(sizes.values())
-    if small.files <= file_count:
-        return Compaction(whole.files, whole.files, whole.bytes)
-    rows = table.stored_rows(before, chosen)
-    if before.partition_by:
-        packed = rows.repartitionByRange(file_count, before.partition_by, F.xxhash64(*rows.columns))
-    else:
-        packed = rows.coalesce(file_count)
-    after = table.rewrite(chosen, packed)
-    return Compaction(whole.files, _sum_of(folder_sizes(table, after).values()).files, whole.bytes)
-
-
-def folder_sizes(table: Table, commit: Commit) -> dict[str, FolderSize]:
-    """The number and size of the data files in each folder that has any. Spark lists them without opening one."""
-    if not commit.folders:
-        return {}
-    depth = 2 if commit.partition_by else 1
-    folders = (
-        table.spark.read.load(table.paths(commit.folders), "binaryFile")
-        .groupBy(*named(folder=f"substring_index(substring_index(path, '/', {-depth - 1}), '/', {depth})"))
-        .agg(*named(files="count(*)", bytes="sum(length)"))
-    )
-    return {folder: FolderSize(files, size) for folder, files, size in folders.collect()}
+from playlake.sources.table import Table, table_for, write_new_table
 
 
 def deduplicate(events: DataFrame, table_path: str) -> Table:
@@ -77,26 +21,24 @@ def publish_by_day(events: DataFrame, table_path: str) -> Table:
 
     A later run rewrites only the days whose rows have changed.
     """
-    dated = with_event_date(events.select(*LAKE_COLUMNS))
-    table = Table(events.sparkSession, table_path).create(dated.schema.toNullable(), partition_by="event_date")
+    dated = with_event_time(events.select(*LAKE_COLUMNS))
+    table = table_for(dated, table_path, partition_by="event_date")
     if not table.head().folders:
         table.replace(dated)
-        return table
-    wanted, published = _day_checksums(dated), _day_checksums(table.read())
-    stale = [day for day in wanted.keys() | published.keys() if wanted.get(day) != published.get(day)]
-    if stale:
-        is_stale = F.col("event_date").isin(stale) | (F.col("event_date").isNull() & F.lit(None in stale))
+    elif stale := _differing_days(dated, table.read()):
+        day = F.col("event_date")
+        is_stale = F.when(day.isNull(), None in stale).otherwise(day.isin(stale))
         table.replace_partitions(dated.where(is_stale), emptied=stale)
     return table
 
 
-def _day_checksums(dated: DataFrame) -> dict:
-    """Each day's row count and a sum of row hashes, which does not depend on the order of the rows."""
-    row_hash = f"CAST(xxhash64(to_json(struct({', '.join(LAKE_COLUMNS)}))) AS DECIMAL(28, 0))"
-    days = dated.groupBy("event_date").agg(*named(row_count="count(*)", checksum=f"sum({row_hash})"))
-    return {day: (row_count, checksum) for day, row_count, checksum in days.collect()}
-
-
-def _sum_of(sizes: Iterable[FolderSize]) -> FolderSize:
-    sizes = list(sizes)
-    return FolderSize(sum(size.files for size in sizes), sum(size.bytes for size in sizes))
+def _differing_days(wanted: DataFrame, published: DataFrame) -> list[date | None]:
+    """Compares each day's row count and sum of row hashes, which do not depend on the order of the rows."""
+    signed = wanted.withColumn("sign", F.lit(1)).unionByName(published.withColumn("sign", F.lit(-1)))
+    row_hash = F.xxhash64(F.to_json(F.struct(*LAKE_COLUMNS))).cast("decimal(20, 0)")
+    days = (
+        signed.groupBy("event_date")
+        .agg(F.sum("sign").alias("count_gap"), F.sum(F.col("sign") * row_hash).alias("hash_gap"))
+        .where("count_gap != 0 OR hash_gap != 0")
+    )
+    return [day.event_date for day in days.collect()]

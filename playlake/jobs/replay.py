@@ -9,8 +9,8 @@ from playlake.sources.log import Log, Offsets
 from playlake.sources.table import Commit, Table, write_new_table
 
 
-def replay_range(log: Log, start: Offsets, end: Offsets, table_path: str) -> Table:
-    """Parse the records from ``start`` up to ``end`` as the stream job does, into a new table with positions."""
+def replay_range(log: Log, start: Offsets | None, end: Offsets | None, table_path: str) -> Table:
+    """Parse the records from ``start`` up to ``end`` as the stream job does, into a new table."""
     return write_new_table(parse_events(log.read(start, end), keep=POSITION), table_path)
 
 

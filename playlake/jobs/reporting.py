@@ -5,16 +5,19 @@ import sys
 from datetime import date
 from typing import TextIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from playlake.operators import reports, sketches
-from playlake.operators.parsing import with_event_date
+from playlake.operators.event_time import with_event_time
 from playlake.sources.lake import read_lake
 from playlake.sources.scratch import materialize
-from playlake.sources.table import Table
+from playlake.sources.table import Table, table_for
 
 
-def run_report(spark: SparkSession, lake_path: str, table_format: str = "parquet", out: TextIO | None = None) -> DataFrame:
+def run_report(
+    spark: SparkSession, lake_path: str, table_format: str = "parquet", out: TextIO | None = None
+) -> DataFrame:
     """Print the standard report over the whole lake, and return its lines."""
     report = reports.standard_report(read_lake(spark, lake_path, table_format))
     print_report(report, out or sys.stdout)
@@ -26,16 +29,15 @@ def print_report(report: DataFrame, out: TextIO) -> None:
 
     The lines are fetched a partition at a time, so a long report need not fit in memory.
     """
-    names = [section.name for section in reports.SECTIONS]
-    in_order = report.selectExpr("*", f"array_position(array{tuple(names)}, report_section) AS section_no")
-    lines = in_order.orderBy("section_no", "place").toLocalIterator(prefetchPartitions=True)
+    names = F.lit([section.name for section in reports.SECTIONS])
+    in_order = report.orderBy(F.array_position(names, F.col("report_section")), "place")
+    lines = in_order.toLocalIterator(prefetchPartitions=True)
     print(f"{reports.TOTAL.title}: {next(lines).amount:,}", file=out)
     line = next(lines, None)
     for section in reports.SECTIONS[1:]:
         print(f"\n{section.title}\n{'place':>6}  {section.amount_label:>20}  {section.group}", file=out)
         while line and line.report_section == section.name:
-            amount = "null" if line.amount is None else f"{line.amount:,}"
-            print(f"{line.place:>6}  {amount:>20}  {json.dumps(line.group_name, ensure_ascii=False)}", file=out)
+            print(_format_line(line), file=out)
             line = next(lines, None)
 
 
@@ -45,12 +47,12 @@ def store_daily_reports(events: DataFrame, reports_path: str, day: date | None =
     Events without a readable time form one null day. If ``events`` come from a table that is divided by
     ``event_date``, redoing a day reads only that day's files.
     """
-    dated = events if "event_date" in events.columns else with_event_date(events)
+    dated = events if "event_date" in events.columns else with_event_time(events)
     if day:
-        dated = dated.where(f"event_date = DATE '{day}'")
+        dated = dated.where(F.col("event_date") == day)
     per_day = ["event_date"]
     lines = reports.rank_report(materialize(reports.report_amounts(dated, per_day)), per_day)
-    table = Table(events.sparkSession, reports_path).create(lines.schema.toNullable(), partition_by="event_date")
+    table = table_for(lines, reports_path, partition_by="event_date")
     table.replace_partitions(lines, emptied=[day] if day else [])
     return table
 
@@ -61,6 +63,12 @@ def store_player_sketches(events: DataFrame, sketches_path: str) -> Table:
     Sketches of a day combine by union, so late events can be added later and adding any twice is harmless.
     """
     daily = sketches.daily_player_sketches(events)
-    table = Table(events.sparkSession, sketches_path).create(daily.schema.toNullable())
+    table = table_for(daily, sketches_path)
     table.append(daily)
     return table
+
+
+def _format_line(line: Row) -> str:
+    """Names are quoted, so that null, the empty text and outer blanks can be told apart."""
+    amount = "null" if line.amount is None else f"{line.amount:,}"
+    return f"{line.place:>6}  {amount:>20}  {json.dumps(line.group_name, ensure_ascii=False)}"

@@ -1,8 +1,9 @@
 """Leaderboard totals that are stored once from the lake and then kept up from the log."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playlake.functions.columns import named
+from playlake.operators.leaderboards import player_totals
 from playlake.operators.parsing import parse_events
 from playlake.schema import POSITION
 from playlake.sources.log import Log, Offsets
@@ -10,7 +11,6 @@ from playlake.sources.scratch import brief_copy
 from playlake.sources.table import Table
 
 _NEXT_OFFSETS = "next_offsets"
-_MEASURES = {"event_count": "count(*)", "total_rings": "sum(rings_collected)", "total_score": "sum(current_score)"}
 _SCHEMA = "player_id STRING, event_count BIGINT, new_events BIGINT, total_rings BIGINT, total_score BIGINT"
 
 
@@ -21,7 +21,7 @@ def store_totals(events: DataFrame, covered_until: Offsets, table_path: str) ->
     """
     table = Table(events.sparkSession, table_path).create(_SCHEMA, keys=["player_id"])
     if _NEXT_OFFSETS not in table.head().notes:
-        totals = events.groupBy("player_id").agg(*named(**_MEASURES, new_events="0L"))
+        totals = events.groupBy("player_id").agg(*player_totals(), F.lit(0).cast("bigint").alias("new_events"))
         table.append(totals, notes={_NEXT_OFFSETS: sorted(covered_until.items())})
     return table
 
@@ -34,15 +34,19 @@ def refresh_totals(log: Log, table: Table) -> None:
     """
     head = table.head()
     start = dict(head.notes[_NEXT_OFFSETS])
-    events = parse_events(log.read(start), keep=POSITION)
-    per_partition = events.groupBy("player_id", "log_partition").agg(
-        *named(**_MEASURES, new_events="count(*)", next_offset="max(log_offset) + 1")
+    per_partition = (
+        parse_events(log.read(start), keep=POSITION)
+        .groupBy("player_id", "log_partition")
+        .agg(*player_totals(), F.count("*").alias("new_events"), F.max("log_offset").alias("last_offset"))
     )
     with brief_copy(per_partition) as news:
-        reached = dict(news.groupBy("log_partition").max("next_offset").collect())
+        reached = dict(news.groupBy("log_partition").agg(F.max("last_offset") + 1).collect())
         if not reached:
             return
         stored = table.read(head, narrow=lambda rows: rows.join(news, "player_id", "left_semi"))
-        sums = named(**{name: f"sum({name})" for name in (*_MEASURES, "new_events")})
-        totals = stored.unionByName(news.select(*stored.columns)).groupBy("player_id").agg(*sums)
+        totals = (
+            stored.unionByName(news.select(*stored.columns))
+            .groupBy("player_id")
+            .agg(*(F.sum(name).alias(name) for name in stored.columns if name != "player_id"))
+        )
         table.append(totals, notes={_NEXT_OFFSETS: sorted((start | reached).items())})

@@ -1,26 +1,31 @@
 """Ranks players by how far their pace, rings and score changes lie from those of normal play."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playlake.functions import clock
-from playlake.functions.columns import named
 from playlake.operators.ordering import latest, ranked
+from playlake.operators.scores import points
 from playlake.operators.timelines import player_timelines
-from playlake.schema import POINTS_PER_RING
 from playlake.sources.scratch import materialize
 
+SIGNALS = ("pace", "rings", "score")
+
 # A longer pause between two events is a break and says nothing about pace.
 _LONGEST_STEP_MS = 60_000
 
 # Every player is credited with this many normal events, so that one glitch does not make an anomaly.
 _PRIOR_EVENTS = 5
 
-# What each event shows. Logarithms keep one absurd value from outweighing everything else.
-_SIGNALS = {
-    "pace": f"IF(gap_ms <= {_LONGEST_STEP_MS}, log1p(gap_ms), NULL)",
-    "rings": "signum(rings_collected) * log1p(abs(CAST(rings_collected AS DOUBLE)) / 100)",
-    "score": f"log1p(abs(current_score - (previous_score + {POINTS_PER_RING}L * rings_collected)))",
-}
+
+class _Norm(NamedTuple):
+    """A signal's usual mean, its variance within a player, and that between players beyond chance."""
+
+    mean: float
+    within: float
+    between: float
 
 
 def anomaly_scores(events: DataFrame) -> DataFrame:
@@ -30,52 +35,61 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
     same so that a shared id or a script cannot make itself the norm. A deviation is the player's mean in
     standard errors, which allows for differences between players and for having few events.
     """
-    players = materialize(_player_signals(events))
-    norms = players.selectExpr(*(f"struct({_norm(signal)}) AS {signal}" for signal in _SIGNALS)).first()
-    deviations = [f"{signal}_deviation" for signal in _SIGNALS]
-    strongest = ", ".join(f"struct(abs({signal}_deviation) AS size, '{signal}' AS signal)" for signal in _SIGNALS)
-    scored = players.selectExpr(
+    players = materialize(_player_moments(_event_signals(events)))
+    norms = players.select(*map(_learn_norm, SIGNALS)).first()
+    deviations = {signal: _deviation(F.col(signal), _Norm(*norms[signal])) for signal in SIGNALS}
+    sizes = [F.struct(F.abs(deviations[name]), F.lit(name).alias("signal")) for name in SIGNALS]
+    scored = players.select(
         "player_id",
         "event_count",
-        *(f"{_deviation(signal, *norms[signal])} AS {signal}_deviation" for signal in _SIGNALS),
-    ).selectExpr(
-        "*",
-        f"greatest({strongest}).signal AS main_signal",
-        f"sqrt({' + '.join(f'pow({name}, 2)' for name in deviations)}) AS anomaly_score",
+        *(deviation.alias(f"{signal}_deviation") for signal, deviation in deviations.items()),
+        F.greatest(*sizes)["signal"].alias("main_signal"),
+        F.sqrt(sum(deviation**2 for deviation in deviations.values())).alias("anomaly_score"),
     )
     return ranked(scored, "anomaly_score", unique="player_id", name="anomaly_rank")
 
 
-def _player_signals(events: DataFrame) -> DataFrame:
-    """Count, mean and variance of each signal per player. Retries are no behaviour, so copies count once."""
+def _event_signals(events: DataFrame) -> DataFrame:
+    """What each event shows. Logarithms keep one absurd value from outweighing everything else.
+
+    Retries are no behaviour, so copies count once.
+    """
     timelines = player_timelines(events, ["rings_collected"])
-    event = f"struct({', '.join(timelines.order)})"
-    moments = {
-        f"{signal}_{moment}": f"{moment}({value})"
-        for signal, value in _SIGNALS.items()
-        for moment in ("count", "mean", "variance")
-    }
+    event, rings = F.struct(*timelines.order), F.col("rings_collected").cast("double")
+    step_ms = clock.millis_between("previous.event_time", "event_time")
+    unearned = F.col("current_score") - (F.col("previous.current_score") + points())
     return (
         timelines.before(previous=latest(event))
-        .rows.where(f"previous IS DISTINCT FROM {event}")
-        .selectExpr(
-            "*",
-            "previous.current_score AS previous_score",
-            f"{clock.millis_between('previous.event_time', 'event_time')} AS gap_ms",
+        .rows.where(~event.eqNullSafe(F.col("previous")))
+        .select(
+            "player_id",
+            F.when(step_ms <= _LONGEST_STEP_MS, F.log1p(step_ms)).alias("pace"),
+            (F.signum(rings) * F.log1p(F.abs(rings) / 100)).alias("rings"),
+            F.log1p(F.abs(unearned)).alias("score"),
         )
-        .groupBy("player_id")
-        .agg(*named(event_count="count(*)", **moments))
     )
 
 
-def _norm(signal: str) -> str:
-    """The usual mean, the variance within a player, and the variance between players beyond chance."""
-    within = f"coalesce(avg({signal}_variance), 0)"
-    by_chance = f"{within} * avg(try_divide(1, {signal}_count))"
-    return f"coalesce(avg({signal}_mean), 0), {within}, greatest(var_pop({signal}_mean) - {by_chance}, 0)"
+def _player_moments(signals: DataFrame) -> DataFrame:
+    def moments(signal: str) -> Column:
+        count, mean, variance = F.count(signal), F.mean(signal), F.variance(signal)
+        return F.struct(count.alias("count"), mean.alias("mean"), variance.alias("variance")).alias(signal)
+
+    return signals.groupBy("player_id").agg(F.count("*").alias("event_count"), *map(moments, SIGNALS))
+
+
+def _learn_norm(signal: str) -> Column:
+    """An aggregate over all players' moments with the fields of ``_Norm``."""
+    moments = F.col(signal)
+    within = F.zeroifnull(F.avg(moments["variance"]))
+    by_chance = within * F.avg(F.try_divide(F.lit(1), moments["count"]))
+    between = F.greatest(F.var_pop(moments["mean"]) - by_chance, F.lit(0.0))
+    return F.struct(F.zeroifnull(F.avg(moments["mean"])), within, between).alias(signal)
 
 
-def _deviation(signal: str, mean: float, within: float, between: float) -> str:
-    standard_error = f"sqrt({between}D + try_divide({within}D, {signal}_count))"
-    trust = f"{signal}_count / ({signal}_count + {_PRIOR_EVENTS})"
-    return f"coalesce({trust} * try_divide(round({signal}_mean - {mean}D, 9), {standard_error}), 0)"
+def _deviation(moments: Column, norm: _Norm) -> Column:
+    standard_error = F.sqrt(norm.between + F.try_divide(F.lit(norm.within), moments["count"]))
+    trust = moments["count"] / (moments["count"] + _PRIOR_EVENTS)
+    # Where all players are alike, floating-point noise would otherwise be divided by floating-point noise.
+    difference = F.round(moments["mean"] - norm.mean, 9)
+    return F.zeroifnull(trust * F.try_divide(difference, standard_error))

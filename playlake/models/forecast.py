@@ -1,40 +1,52 @@
 """Forecasts a day's hourly request volume from the days before it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from playlake.functions import clock
-from playlake.functions.columns import named
 
 # A day counts half as much as one this many days later, so that the forecast follows growth.
 HALF_LIFE_DAYS = 14
 
+_HOURS_PER_DAY = 24
+
 
 def forecast_last_day(requests: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """The 24 hours of the newest UTC day, with their actual requests and a forecast that never saw them.
 
     Traffic follows the time of day, so each hour is forecast as the recency-weighted mean of the same
-    hour on all earlier days with traffic. Requests are reduced to one row per day first.
+    hour on all earlier days with traffic.
     """
-    hour_no = f"floor(unix_seconds(received_at) / {clock.HOUR})"
+    age = F.col("age")
+    weight = F.when(age > 0, F.pow(0.5, age / half_life_days))
+    weighted_mean = F.sum(weight * F.col("requests")) / F.sum(weight)
+    newest_first = Window.partitionBy("hour_of_day").orderBy(F.desc("hour_start"))
     return (
-        requests.groupBy(*named(hour_no=hour_no))
-        .agg(*named(requests="count(*)"))
-        .groupBy(*named(day_no="floor(hour_no / 24)"))
-        .agg(*named(by_hour="map_from_entries(collect_list(struct(pmod(hour_no, 24), requests)))"))
-        .selectExpr("*", "explode(sequence(0L, 23L)) AS hour_of_day")
-        .selectExpr(
-            "*",
-            "coalesce(by_hour[hour_of_day], 0) AS requests",
-            "row_number() OVER (PARTITION BY hour_of_day ORDER BY day_no DESC) - 1 AS age",
-        )
-        .selectExpr("*", f"IF(age = 0, 0, pow(0.5, age / {half_life_days})) AS weight")
+        _hourly_requests(requests)
+        .withColumn("age", F.row_number().over(newest_first) - 1)
         .groupBy("hour_of_day")
         .agg(
-            *named(
-                hour_start=f"timestamp_seconds(max(day_no) * {clock.DAY} + hour_of_day * {clock.HOUR})",
-                actual_requests="min_by(requests, age)",
-                predicted_requests="coalesce(try_divide(sum(weight * requests), sum(weight)), 0)",
-            )
+            F.max("hour_start").alias("hour_start"),
+            F.min_by("requests", age).alias("actual_requests"),
+            F.zeroifnull(weighted_mean).alias("predicted_requests"),
         )
         .drop("hour_of_day")
     )
+
+
+def _hourly_requests(requests: DataFrame) -> DataFrame:
+    """All 24 hours of each UTC day with traffic, the quiet ones with a count of 0."""
+    hour_of_day = F.col("hour_of_day")
+    hour_start = clock.plus_seconds("day_start", hour_of_day.cast("bigint") * clock.HOUR)
+    return (
+        requests.groupBy(clock.period_start("received_at", clock.HOUR).alias("hour_start"))
+        .count()
+        .groupBy(clock.period_start("hour_start", clock.DAY).alias("day_start"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour_start", "count"))).alias("by_hour"))
+        .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_DAY - 1))))
+        .select(
+            hour_of_day,
+            hour_start.alias("hour_start"),
+            F.zeroifnull(F.try_element_at("by_hour", hour_start)).alias("requests"),
+        )
+    )

@@ -7,8 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.columns import named
-from playlake.operators.parsing import timed_events
+from playlake.operators.engagement import player_days
 from playlake.sources.scratch import cached, materialize
 
 HORIZON_DAYS = 7
@@ -20,15 +19,8 @@ _TRAINING_LAGS = (7, 8, 9, 10, 14, 21)
 # A player who has been away for longer is as good as gone.
 _LONGEST_ABSENCE = 28
 
-# A player's history as small whole numbers, so that the distinct histories stay few. ``age`` is the
-# number of days from an active day to the day from which the player is looked at.
-_HISTORY = {
-    "days_away": f"least(min(age) FILTER (WHERE age > 0), {_LONGEST_ABSENCE})",
-    "days_last_week": "count_if(age BETWEEN 1 AND 7)",
-    "days_week_before": "count_if(age BETWEEN 8 AND 14)",
-    "event_doublings": "floor(log2(sum(event_count) FILTER (WHERE age > 0)))",
-}
-_FEATURES = "array(ln(days_away), log1p(days_last_week), log1p(days_last_week + days_week_before), event_doublings)"
+# A player's history as small whole numbers, so that the distinct histories stay few.
+_HISTORY = ("days_away", "days_last_week", "days_last_fortnight", "event_doublings")
 
 
 def predict_returns(events: DataFrame, cutoff: date) -> DataFrame:
@@ -38,44 +30,51 @@ def predict_returns(events: DataFrame, cutoff: date) -> DataFrame:
     from the cutoff on are never looked at.
     """
     histories = materialize(_histories(events, cutoff))
-    features = array_to_vector(F.expr(_FEATURES))
-    players = histories.where("lag = 0").withColumn("features", features)
-    # There are at most 29 × 8 × 8 × 64 histories. In one sorted partition they give the same model each time.
+    players = histories.where("lag = 0")
+    # However many players there are, they have at most 28 × 8 × 8 × 64 distinct histories, each of which
+    # becomes one weighted example. In one sorted partition those give the same model every time.
     examples = (
         histories.where("lag > 0")
         .groupBy(*_HISTORY, "label")
-        .agg(*named(weight="count(*)"))
+        .agg(F.count("*").alias("weight"))
         .repartition(1)
         .sortWithinPartitions(*_HISTORY, "label")
-        .withColumn("features", features)
+        .transform(_with_features)
     )
     with cached(examples):
         outcomes = dict(examples.groupBy("label").sum("weight").collect())
-        if len(outcomes) < 2:
-            smoothed_rate = (outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2)
-            return players.select("player_id", "events_before", F.lit(smoothed_rate).alias("return_probability"))
-        model = LogisticRegression(weightCol="weight", regParam=0.001).fit(examples)
-    return model.transform(players).select(
-        "player_id", "events_before", vector_to_array("probability")[1].alias("return_probability")
-    )
+        if len(outcomes) == 2:
+            model = LogisticRegression(weightCol="weight", regParam=0.001).fit(examples)
+            players, chance = model.transform(_with_features(players)), vector_to_array("probability")[1]
+        else:
+            # Without both outcomes there is nothing to tell apart, so everyone gets the smoothed rate.
+            chance = F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
+    return players.select("player_id", "events_before", chance.alias("return_probability"))
 
 
 def _histories(events: DataFrame, cutoff: date) -> DataFrame:
     """Each player as they stood at the cutoff (``lag`` 0) and at each training lag, with what followed."""
+    days_ago = F.date_diff(F.lit(cutoff), "event_date") - F.col("lag")
+    events_before = F.sum(F.when(days_ago > 0, F.col("event_count")))
     return (
-        timed_events(events)
-        .where(f"event_date < DATE '{cutoff}'")
-        .groupBy("player_id", "event_date")
-        .agg(*named(event_count="count(*)"))
-        .selectExpr("*", f"explode(array{(0, *_TRAINING_LAGS)}) AS lag")
-        .selectExpr("*", f"date_diff(DATE '{cutoff}', event_date) - lag AS age")
+        player_days(events)
+        .where(F.col("event_date") < cutoff)
+        .withColumn("lag", F.explode(F.lit([0, *_TRAINING_LAGS])))
         .groupBy("player_id", "lag")
         .agg(
-            *named(
-                **_HISTORY,
-                events_before="sum(event_count) FILTER (WHERE age > 0)",
-                label=f"CAST(bool_or(age BETWEEN {1 - HORIZON_DAYS} AND 0) AS DOUBLE)",
-            )
+            events_before.alias("events_before"),
+            F.least(F.min(F.when(days_ago > 0, days_ago)), F.lit(_LONGEST_ABSENCE)).alias("days_away"),
+            F.count_if(days_ago.between(1, 7)).alias("days_last_week"),
+            F.count_if(days_ago.between(1, 14)).alias("days_last_fortnight"),
+            F.floor(F.log2(events_before)).alias("event_doublings"),
+            F.bool_or(days_ago.between(1 - HORIZON_DAYS, 0)).cast("double").alias("label"),
         )
         .where("events_before > 0")
     )
+
+
+def _with_features(histories: DataFrame) -> DataFrame:
+    features = F.array(
+        F.ln("days_away"), F.log1p("days_last_week"), F.log1p("days_last_fortnight"), "event_doublings"
+    )
+    return histories.withColumn("features", array_to_vector(features))

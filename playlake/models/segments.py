@@ -8,7 +8,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.columns import named
 from playlake.schema import MAX_RINGS_PER_EVENT
 from playlake.sources.scratch import cached, materialize
 
@@ -25,13 +24,12 @@ _CELLS_PER_TASK = 100_000
 
 def player_features(events: DataFrame) -> DataFrame:
     """Each player's ``activity`` and ``reach``, the logarithms of their events and zones, and ``skill``."""
-    fair_rings = f"IF(rings_collected BETWEEN 0 AND {MAX_RINGS_PER_EVENT}, rings_collected, NULL)"
+    rings = F.col("rings_collected")
+    mean_fair_rings = F.avg(F.when(rings.between(0, MAX_RINGS_PER_EVENT), rings))
     return events.groupBy("player_id").agg(
-        *named(
-            activity="ln(count(*))",
-            reach="ln(1 + count(DISTINCT zone_name))",
-            skill=f"coalesce(avg({fair_rings}) / {_RINGS_PER_SKILL_POINT}, 0)",
-        )
+        F.ln(F.count("*")).alias("activity"),
+        F.ln(1 + F.count_distinct("zone_name")).alias("reach"),
+        F.zeroifnull(mean_fair_rings / _RINGS_PER_SKILL_POINT).alias("skill"),
     )
 
 
@@ -42,23 +40,22 @@ def segment_players(events: DataFrame, segments: int = 4, attempts: int = 3) ->
     bounded, so the cells are too, and an iteration costs the same for any number of players.
     """
     players = materialize(player_features(events))
-    vector = array_to_vector(F.array(*FEATURES))
-    cells = (
-        players.groupBy(*named(**{f"{name}_cell": f"floor({name} / {_CELL_WIDTH})" for name in FEATURES}))
-        .agg(*named(weight="count(*)", **{name: f"avg({name})" for name in FEATURES}))
-        .select(vector.alias("features"), "weight")
+    cells = players.groupBy(*(F.floor(F.col(name) / _CELL_WIDTH) for name in FEATURES)).agg(
+        array_to_vector(F.array(*map(F.avg, FEATURES))).alias("features"), F.count("*").alias("weight")
     )
     with cached(cells):
         cell_count = cells.count()
         if cell_count < 2:
-            return players.selectExpr("*", "0 AS segment")
+            return players.withColumn("segment", F.lit(0))
         points = cells.coalesce(1 + cell_count // _CELLS_PER_TASK)
         with ThreadPoolExecutor(attempts) as pool:
             models = list(pool.map(partial(_fit, points, min(segments, cell_count)), range(attempts)))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(players.withColumn("features", vector)).drop("features")
+    return best.transform(players.withColumn("features", array_to_vector(F.array(*FEATURES)))).drop("features")
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=_CELL_WIDTH / 10, weightCol="weight", predictionCol="segment")
+    kmeans = KMeans(
+        k=segments, seed=seed, maxIter=100, tol=_CELL_WIDTH / 10, weightCol="weight", predictionCol="segment"
+    )
     return kmeans.fit(points)

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playlake.functions.columns import named
 from playlake.operators.zones import zone_entries
 from playlake.sources.scratch import materialize
 
@@ -21,7 +21,10 @@ _BYTES_PER_EDGE = 32
 
 
 def zone_steady_state(
-    events: DataFrame, damping: float = DAMPING, tolerance: float = 1e-12, in_memory_bytes: int = IN_MEMORY_BYTES
+    events: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = 1e-12,
+    in_memory_bytes: int = IN_MEMORY_BYTES,
 ) -> DataFrame:
     """Each zone's ``moves_out`` and ``visit_share``; the shares are off by at most ``tolerance`` in total.
 
@@ -30,10 +33,11 @@ def zone_steady_state(
     summed step by step until the walks still under way no longer matter.
     """
     # An edge from no zone is a player's first entry. It carries no walker, but it names the zone.
-    edges = materialize(zone_entries(events).groupBy("from_zone", "to_zone").agg(*named(moves="count(*)")))
-    size = edges.selectExpr(f"sum(octet_length(concat_ws('', from_zone, to_zone)) + {_BYTES_PER_EDGE})").first()[0]
+    edges = materialize(zone_entries(events).groupBy("from_zone", "to_zone").agg(F.count("*").alias("moves")))
+    edge_bytes = F.octet_length(F.concat_ws("", "from_zone", "to_zone")) + _BYTES_PER_EDGE
+    size = edges.agg(F.zeroifnull(F.sum(edge_bytes))).first()[0]
     steps = math.ceil(math.log(tolerance * (1 - damping) / 2, damping))
-    solve = _solve_in_memory if (size or 0) <= in_memory_bytes else _solve_with_joins
+    solve = _solve_in_memory if size <= in_memory_bytes else _solve_with_joins
     return solve(edges, damping, steps)
 
 
@@ -53,14 +57,22 @@ def _solve_in_memory(edges: DataFrame, damping: float, steps: int) -> DataFrame:
 
 
 def _solve_with_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    ends = edges.selectExpr("stack(2, from_zone, moves, to_zone, 0L) AS (zone_name, moves)").where("zone_name IS NOT NULL")
-    starts = materialize(ends.groupBy("zone_name").agg(*named(moves_out="sum(moves)", visits="1D")))
+    starts = materialize(
+        edges.selectExpr("stack(2, from_zone, moves, to_zone, 0L) AS (zone_name, moves)")
+        .where(F.isnotnull("zone_name"))
+        .groupBy("zone_name")
+        .agg(F.sum("moves").alias("moves_out"), F.lit(1.0).alias("visits"))
+    )
+    passed_on = F.col("visits") * damping * F.col("moves") / F.col("moves_out")
     zones = starts
     for _ in range(steps):
-        arrivals = edges.join(zones.withColumnRenamed("zone_name", "from_zone"), "from_zone").selectExpr(
-            "to_zone AS zone_name", "0L AS moves_out", f"visits * {damping}D * moves / moves_out AS visits"
+        arrivals = edges.join(zones.withColumnRenamed("zone_name", "from_zone"), "from_zone").select(
+            F.col("to_zone").alias("zone_name"), passed_on.alias("visits")
         )
-        totals = named(moves_out="sum(moves_out)", visits="sum(visits)")
-        zones = materialize(starts.unionByName(arrivals).groupBy("zone_name").agg(*totals))
-    all_visits = zones.selectExpr("sum(visits)").first()[0]
-    return zones.selectExpr("zone_name", "moves_out", f"visits / {all_visits}D AS visit_share")
+        zones = materialize(
+            starts.unionByName(arrivals, allowMissingColumns=True)
+            .groupBy("zone_name")
+            .agg(F.sum("moves_out").alias("moves_out"), F.sum("visits").alias("visits"))
+        )
+    all_visits = zones.agg(F.sum("visits")).first()[0]
+    return zones.select("zone_name", "moves_out", (F.col("visits") / all_visits).alias("visit_share"))

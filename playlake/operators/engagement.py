@@ -1,55 +1,44 @@
-"""Who plays when: active players, retention, the funnel and peaks. Days are UTC days of event time."""
+"""Who plays on which day: active players, retention and the funnel. Days are UTC days of event time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from playlake.functions import clock
-from playlake.functions.columns import named
-from playlake.operators.parsing import timed_events
+from playlake.operators.event_time import timed_events
 from playlake.schema import BOSS_BATTLE, EVENT_TYPES, GAME_OVER, GAME_START, RING_COLLECTION
 
-_MINUTE_MS = clock.MINUTE * 1_000
-_HOUR_MS = clock.HOUR * 1_000
-
 
 def player_days(events: DataFrame) -> DataFrame:
-    """One row per player and day with its ``event_count`` and the player's ``first_date``."""
-    return (
-        timed_events(events)
-        .groupBy("player_id", "event_date")
-        .agg(*named(event_count="count(*)"))
-        .selectExpr("*", "min(event_date) OVER (PARTITION BY player_id) AS first_date")
-    )
+    """One row per player and day with its ``event_count``."""
+    return timed_events(events).groupBy("player_id", "event_date").agg(F.count("*").alias("event_count"))
 
 
 def daily_active_players(events: DataFrame) -> DataFrame:
     """Events, active players and newly seen players per day."""
     return (
-        player_days(events)
+        _with_first_date(player_days(events))
         .groupBy("event_date")
         .agg(
-            *named(
-                event_count="sum(event_count)",
-                active_players="count(*)",
-                new_players="count_if(event_date = first_date)",
-            )
+            F.sum("event_count").alias("event_count"),
+            F.count("*").alias("active_players"),
+            F.count_if(F.col("event_date") == F.col("first_date")).alias("new_players"),
         )
     )
 
 
 def retention_cohorts(events: DataFrame) -> DataFrame:
     """The share of each day's new players that is active on each later day."""
+    # Every member is active on the first day, so the greatest count is the size of the cohort.
+    cohort_size = F.max("active_players").over(Window.partitionBy("cohort_date"))
     return (
-        player_days(events)
-        .groupBy(*named(cohort_date="first_date", day_offset="date_diff(event_date, first_date)"))
-        .agg(*named(active_players="count(*)"))
-        # Every member is active on the first day, so the greatest count is the size of the cohort.
-        .selectExpr(
-            "cohort_date",
-            "day_offset",
-            "max(active_players) OVER (PARTITION BY cohort_date) AS cohort_size",
-            "active_players",
+        _with_first_date(player_days(events))
+        .groupBy(
+            F.col("first_date").alias("cohort_date"),
+            F.date_diff("event_date", "first_date").alias("day_offset"),
         )
-        .selectExpr("*", "active_players / cohort_size AS retention")
+        .agg(F.count("*").alias("active_players"))
+        .select("cohort_date", "day_offset", cohort_size.alias("cohort_size"), "active_players")
+        .withColumn("retention", F.col("active_players") / F.col("cohort_size"))
     )
 
 
@@ -59,110 +48,48 @@ def gameplay_funnel(events: DataFrame) -> DataFrame:
     The funnel is closed from both ends. The day's first start and last game over fix the earliest
     usable ring collection and the latest usable battle, and comparing those two decides the rest.
     """
+    time, first_ring = F.col("event_time"), F.col("first_ring")
 
-    def time_of(pick: str, event_type: str, condition: str = "true") -> str:
-        return f"{pick}(event_time) FILTER (WHERE event_type = '{event_type}' AND {condition})"
+    def time_of(event_type: str) -> Column:
+        return F.when(F.col("event_type") == event_type, time)
 
     # Joining by the hour, on distinct instants, keeps a player with a huge day out of a single task.
     player_hour = ["player_id", "event_date", "hour_start"]
     steps = (
-        timed_events(events.where(f"event_type IN {EVENT_TYPES}"))
-        .selectExpr("*", f"{clock.period_start('event_time', clock.HOUR)} AS hour_start")
-        .select(*player_hour, "event_type", "event_time")
+        timed_events(events.where(F.col("event_type").isin(*EVENT_TYPES)))
+        .withColumn("hour_start", clock.period_start(time, clock.HOUR))
+        .select(*player_hour, "event_type", time)
     )
-    whole_day = "OVER (PARTITION BY player_id, event_date)"
+    whole_day = Window.partitionBy("player_id", "event_date")
     ends = (
         steps.groupBy(*player_hour)
-        .agg(*named(first_start=time_of("min", GAME_START), last_over=time_of("max", GAME_OVER)))
-        .selectExpr(*player_hour, f"min(first_start) {whole_day} AS first_start", f"max(last_over) {whole_day} AS last_over")
-        .where("first_start IS NOT NULL")
+        .agg(F.min(time_of(GAME_START)).alias("start"), F.max(time_of(GAME_OVER)).alias("over"))
+        .select(
+            *player_hour,
+            F.min("start").over(whole_day).alias("first_start"),
+            F.max("over").over(whole_day).alias("last_over"),
+        )
+        .where(F.isnotnull("first_start"))
     )
-    middle = steps.where(f"event_type IN {RING_COLLECTION, BOSS_BATTLE}").distinct()
+    middle = steps.where(F.col("event_type").isin(RING_COLLECTION, BOSS_BATTLE)).distinct()
     return (
         ends.join(middle, player_hour, "left")
         .groupBy("player_id", "event_date")
         .agg(
-            *named(
-                first_ring=time_of("min", RING_COLLECTION, "event_time > first_start"),
-                last_battle=time_of("max", BOSS_BATTLE),
-                last_ended_battle=time_of("max", BOSS_BATTLE, "event_time < last_over"),
-            )
+            F.min(F.when(time > F.col("first_start"), time_of(RING_COLLECTION))).alias("first_ring"),
+            F.max(time_of(BOSS_BATTLE)).alias("last_battle"),
+            F.max(F.when(time < F.col("last_over"), time_of(BOSS_BATTLE))).alias("last_ended_battle"),
         )
         .groupBy("event_date")
         .agg(
-            *named(
-                started="count(*)",
-                collected="count(first_ring)",
-                battled="count_if(first_ring < last_battle)",
-                finished="count_if(first_ring < last_ended_battle)",
-            )
+            F.count("*").alias("started"),
+            F.count(first_ring).alias("collected"),
+            F.count_if(first_ring < F.col("last_battle")).alias("battled"),
+            F.count_if(first_ring < F.col("last_ended_battle")).alias("finished"),
         )
     )
 
 
-def concurrent_players(events: DataFrame) -> DataFrame:
-    """Each day's peak of players with an event in the trailing minute, and the event time that first reaches it.
-
-    Within a clock minute a player is online until their last event of the minute before runs out, and
-    again from their first event on. So each minute is swept on its own, over at most 60,000 instants.
-    """
-    minutes = (
-        timed_events(events)
-        .selectExpr("player_id", "unix_millis(event_time) AS ms")
-        .selectExpr("*", f"ms - pmod(ms, {_MINUTE_MS}) AS minute_ms")
-        .selectExpr(
-            "player_id",
-            f"""stack(2,
-                minute_ms, ms, NULL,
-                minute_ms + {_MINUTE_MS}, NULL, ms + {_MINUTE_MS}) AS (minute_ms, seen_ms, expiry_ms)""",
-        )
-        .groupBy("player_id", "minute_ms")
-        .agg(*named(first_ms="min(seen_ms)", expiry_ms="max(expiry_ms)"))
-    )
-    changes = minutes.selectExpr(
-        "minute_ms",
-        """stack(3,
-            IF(expiry_ms IS NULL, NULL, minute_ms), 1, false,
-            IF(expiry_ms IS NULL, NULL, least(expiry_ms, first_ms)), -1, false,
-            first_ms, 1, true) AS (ms, change, is_event)""",
-    ).where("ms IS NOT NULL")
-    online = (
-        changes.groupBy("minute_ms", "ms")
-        .agg(*named(change="sum(change)", is_event="bool_or(is_event)"))
-        .selectExpr("*", "sum(change) OVER (PARTITION BY minute_ms ORDER BY ms) AS players")
-        .where("is_event")
-    )
-    return online.groupBy(*named(event_date=clock.utc_date("timestamp_millis(ms)"))).agg(
-        *named(peak_players="max(players)", peak_time="timestamp_millis(max_by(ms, struct(players, -ms)))")
-    )
-
-
-def player_peak_activity(events: DataFrame) -> DataFrame:
-    """Each player's most events and most rings in a trailing minute, to spot clients that outrun play.
-
-    Events are summed per millisecond and windowed by the hour, with the last minute of each hour lent
-    to the next, so no window holds more than 3.7 million rows. A trailing sum is the difference of two
-    running sums, which takes linear time where a sliding frame would not.
-    """
-
-    def trailing(value: str) -> str:
-        running = f"sum({value}) OVER (PARTITION BY player_id, hour_no ORDER BY ms RANGE BETWEEN UNBOUNDED PRECEDING AND"
-        return f"{running} CURRENT ROW) - coalesce({running} {_MINUTE_MS} PRECEDING), 0)"
-
-    own_hour = f"floor(ms / {_HOUR_MS})"
-    return (
-        timed_events(events)
-        .groupBy("player_id", *named(ms="unix_millis(event_time)"))
-        .agg(*named(events="count(*)", rings="coalesce(sum(rings_collected), 0)"))
-        .selectExpr("*", f"explode(sequence({own_hour}, floor((ms + {_MINUTE_MS}) / {_HOUR_MS}))) AS hour_no")
-        .selectExpr("*", f"{trailing('events')} AS minute_events", f"{trailing('rings')} AS minute_rings")
-        .where(f"hour_no = {own_hour}")
-        .groupBy("player_id")
-        .agg(
-            *named(
-                peak_events="max(minute_events)",
-                peak_time="timestamp_millis(max_by(ms, struct(minute_events, -ms)))",
-                peak_rings="max(minute_rings)",
-            )
-        )
-    )
+def _with_first_date(days: DataFrame) -> DataFrame:
+    """A player has one row per calendar day, so even the busiest makes a small window."""
+    return days.withColumn("first_date", F.min("event_date").over(Window.partitionBy("player_id")))

@@ -2,12 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from playlake.functions import clock
-from playlake.functions.columns import named
+from playlake.operators.event_time import with_event_time
 from playlake.operators.ordering import Ordered, highest, latest
-from playlake.operators.parsing import parse_events, with_event_time
+from playlake.operators.parsing import parse_events
 from playlake.schema import POSITION
 from playlake.sources.scratch import materialize
 
@@ -17,17 +16,18 @@ DELAY_TOLERANCE_SECONDS = 10 * clock.MINUTE
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two records of a partition."""
+    offset, offset_before = F.col("log_offset"), F.col("offset_before")
     ordered = Ordered.by(records.select(*POSITION, "logged_at"), ["log_partition"], ["log_offset"])
     return (
-        ordered.before(offset_before=highest("log_offset"), logged_before=latest("logged_at"))
-        .rows.where("log_offset - 1 > offset_before")
-        .selectExpr(
+        ordered.before(offset_before=highest(offset), logged_before=latest(F.col("logged_at")))
+        .rows.where(offset - 1 > offset_before)
+        .select(
             "log_partition",
-            "offset_before + 1 AS first_missing",
-            "log_offset - 1 AS last_missing",
-            "log_offset - offset_before - 1 AS missing_count",
+            (offset_before + 1).alias("first_missing"),
+            (offset - 1).alias("last_missing"),
+            (offset - offset_before - 1).alias("missing_count"),
             "logged_before",
-            "logged_at AS logged_after",
+            F.col("logged_at").alias("logged_after"),
         )
     )
 
@@ -38,103 +38,92 @@ def consumer_lag(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
     The committed offsets cut each partition into a few stretches. The log is summed per stretch in one
     pass, however many consumers there are, and each consumer adds up the stretches ahead of it.
     """
+    committed = F.col("committed_offset")
     positions = checkpoints.groupBy("consumer_name", "log_partition").agg(
-        *named(committed="max(next_offset) FILTER (WHERE committed_at IS NOT NULL)")
+        F.max(F.when(F.isnotnull("committed_at"), F.col("next_offset"))).alias("committed_offset")
     )
-    consumers = _as_constant(
-        positions.groupBy("consumer_name").agg(
-            *named(offsets="map_from_entries(collect_list(struct(CAST(log_partition AS STRING), committed)))")
-        )
-    )
-    here = "CAST(log_partition AS STRING)"
-    marks_passed = f"filter(transform(consumers, each -> each.offsets[{here}]), mark -> mark <= log_offset)"
-    stretches = (
-        records.withColumn("consumers", consumers)
-        .groupBy("log_partition", *named(stretch=f"size({marks_passed})"))
-        .agg(
-            *named(
-                first_offset="min(log_offset)",
-                records="count(*)",
-                bytes="sum(octet_length(msg_value))",
-                oldest="min(logged_at)",
-            )
-        )
-    )
-    pending = "FILTER (WHERE (first_offset >= committed_offset) IS NOT FALSE)"
+    consumers = checkpoints.select(F.collect_set("consumer_name")).scalar()
+
+    def pending(name: str) -> Column:
+        return F.when(committed.isNull() | (F.col("first_offset") >= committed), F.col(name))
+
     return (
-        stretches.select("*", F.inline(consumers))
-        .selectExpr("*", f"offsets[{here}] AS committed_offset")
-        .groupBy("consumer_name", "log_partition", "committed_offset")
+        _stretches(records, positions)
+        .withColumn("consumers", consumers)
+        .withColumn("consumer_name", F.explode("consumers"))
+        .join(positions, ["consumer_name", "log_partition"], "left")
+        .groupBy("consumer_name", "log_partition", committed)
         .agg(
-            *named(
-                pending_records=f"coalesce(sum(records) {pending}, 0)",
-                pending_bytes=f"coalesce(sum(bytes) {pending}, 0)",
-                oldest_pending_at=f"min(oldest) {pending}",
-                expired_offsets="greatest(min(first_offset) - committed_offset, 0)",
-            )
+            F.zeroifnull(F.sum(pending("records"))).alias("pending_records"),
+            F.zeroifnull(F.sum(pending("bytes"))).alias("pending_bytes"),
+            F.min(pending("oldest")).alias("oldest_pending_at"),
+            F.greatest(F.min("first_offset") - committed, F.lit(0)).alias("expired_offsets"),
         )
     )
 
 
 def partition_load(records: DataFrame) -> DataFrame:
     """The records, bytes and keys of each partition per hour, and the key that dominates it."""
-    keyed = "FILTER (WHERE msg_key IS NOT NULL)"
+    has_key = F.isnotnull("msg_key")
     return (
-        records.groupBy("log_partition", *named(hour_start=clock.period_start("logged_at", clock.HOUR)), "msg_key")
-        .agg(*named(records="count(*)", bytes="sum(octet_length(msg_value))"))
+        records.withColumn("hour_start", clock.period_start("logged_at", clock.HOUR))
+        .groupBy("log_partition", "hour_start", "msg_key")
+        .agg(F.count("*").alias("records"), F.sum(F.octet_length("msg_value")).alias("bytes"))
         .groupBy("log_partition", "hour_start")
         .agg(
-            *named(
-                record_count="sum(records)",
-                value_bytes="coalesce(sum(bytes), 0)",
-                key_count="count(msg_key)",
-                top_key=f"min_by(msg_key, struct(-records, msg_key)) {keyed}",
-                top_key_records=f"coalesce(max(records) {keyed}, 0)",
-            )
+            F.sum("records").alias("record_count"),
+            F.zeroifnull(F.sum("bytes")).alias("value_bytes"),
+            F.count("msg_key").alias("key_count"),
+            F.min_by("msg_key", F.when(has_key, F.struct(F.negative("records"), "msg_key"))).alias("top_key"),
+            F.zeroifnull(F.max(F.when(has_key, F.col("records")))).alias("top_key_records"),
         )
     )
 
 
 def key_order_audit(records: DataFrame) -> DataFrame:
     """Per player, how far the log keeps its promise of one partition, the right key and time order."""
-    events = with_event_time(parse_events(records, keep=[*POSITION, "msg_key"])).selectExpr(
-        "player_id", *POSITION, "event_time", "msg_key IS DISTINCT FROM CAST(player_id AS BINARY) AS wrong_key"
+    wrong_key = ~F.col("msg_key").eqNullSafe(F.col("player_id").cast("binary"))
+    events = with_event_time(parse_events(records, keep=[*POSITION, "msg_key"])).select(
+        "player_id", *POSITION, "event_time", wrong_key.alias("wrong_key")
     )
     ordered = Ordered.by(materialize(events), ["player_id", "log_partition"], ["log_offset"])
     return (
-        ordered.before(newest_time=highest("event_time"))
+        ordered.before(newest_time=highest(F.col("event_time")))
         .rows.groupBy("player_id")
         .agg(
-            *named(
-                event_count="count(*)",
-                partition_count="count(DISTINCT log_partition)",
-                wrong_key_count="count_if(wrong_key)",
-                out_of_order_count="count_if(event_time < newest_time)",
-            )
+            F.count("*").alias("event_count"),
+            F.count_distinct("log_partition").alias("partition_count"),
+            F.count_if("wrong_key").alias("wrong_key_count"),
+            F.count_if(F.col("event_time") < F.col("newest_time")).alias("out_of_order_count"),
         )
     )
 
 
 def with_delay(events: DataFrame) -> DataFrame:
     """Add ``delay_ms``, from the device's clock to ``logged_at``; null without a readable time."""
-    return with_event_time(events).selectExpr(
-        *events.columns, f"{clock.millis_between('event_time', 'logged_at')} AS delay_ms"
-    )
+    delay = clock.millis_between("event_time", "logged_at")
+    return with_event_time(events).select(*events.columns, delay.alias("delay_ms"))
 
 
 def with_timeliness(events: DataFrame, tolerance_seconds: int = DELAY_TOLERANCE_SECONDS) -> DataFrame:
     """Add ``delay_ms`` and the ``reason`` why an event is not timely: ``no_time``, ``late`` or ``future``."""
-    limit = tolerance_seconds * 1_000
-    return with_delay(events).selectExpr(
-        "*",
-        f"""CASE
-            WHEN delay_ms IS NULL THEN 'no_time'
-            WHEN delay_ms > {limit} THEN 'late'
-            WHEN delay_ms < -{limit} THEN 'future' END AS reason""",
-    )
+    delay, limit = F.col("delay_ms"), tolerance_seconds * 1_000
+    reason = F.when(delay.isNull(), "no_time").when(delay > limit, "late").when(delay < -limit, "future")
+    return with_delay(events).withColumn("reason", reason)
 
 
-def _as_constant(consumers: DataFrame) -> Column:
-    """One row per consumer as a constant array. Their number does not grow with the log."""
-    rows = [row[0] for row in consumers.selectExpr("to_json(struct(*))").collect()]
-    return F.from_json(F.lit(f"[{','.join(rows)}]"), ArrayType(consumers.schema))
+def _stretches(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The log summed between each two neighbouring offsets at which a consumer stands."""
+    marks = positions.groupBy("log_partition").agg(F.collect_set("committed_offset").alias("marks"))
+    last_mark = F.array_max(F.filter("marks", lambda mark: mark <= F.col("log_offset")))
+    return (
+        records.select(*POSITION, "logged_at", F.octet_length("msg_value").alias("bytes"))
+        .join(marks, "log_partition", "left")
+        .groupBy("log_partition", last_mark.alias("last_mark"))
+        .agg(
+            F.min("log_offset").alias("first_offset"),
+            F.count("*").alias("records"),
+            F.sum("bytes").alias("bytes"),
+            F.min("logged_at").alias("oldest"),
+        )
+    )

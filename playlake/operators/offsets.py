@@ -4,27 +4,36 @@ A batch that was planned but never committed counts for nothing. The results are
 partition, returned as plain values so that they can become filters on the log's files.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.columns import named
-
 # The consumer that fills the lake table.
 LAKE_WRITER = "lake_writer"
 
 
-def committed_range(checkpoints: DataFrame, consumer: str = LAKE_WRITER) -> tuple[dict[int, int], dict[int, int]]:
+class OffsetRange(NamedTuple):
+    """For each partition, the first offset of a range and the first one after it."""
+
+    start: dict[int, int]
+    end: dict[int, int]
+
+
+def committed_range(checkpoints: DataFrame, consumer: str = LAKE_WRITER) -> OffsetRange:
     """The consumer's first and last committed offset in each partition in which it has one."""
     ranges = (
-        checkpoints.where(F.col("consumer_name") == consumer)
-        .where("committed_at IS NOT NULL")
+        checkpoints.where((F.col("consumer_name") == consumer) & F.isnotnull("committed_at"))
         .groupBy("log_partition")
-        .agg(*named(first="min(next_offset)", last="max(next_offset)"))
+        .agg(F.min("next_offset"), F.max("next_offset"))
         .collect()
     )
-    return {row.log_partition: row.first for row in ranges}, {row.log_partition: row.last for row in ranges}
+    return OffsetRange(
+        start={partition: first for partition, first, _ in ranges},
+        end={partition: last for partition, _, last in ranges},
+    )
 
 
 def committed_offsets(checkpoints: DataFrame, consumer: str = LAKE_WRITER) -> dict[int, int]:
     """The offset at which the consumer resumes in each partition in which it has committed."""
-    return committed_range(checkpoints, consumer)[1]
+    return committed_range(checkpoints, consumer).end

@@ -1,62 +1,63 @@
 """Running aggregates over each key's rows in order, however many rows one key has.
 
 A plain window sends all rows of a key to one task, but a shared player id or one of three log
-partitions can hold a third of a table. Here such a hot key is cut into consecutive *slices*. Windows
-run inside each slice, and what a slice needs to know of the earlier ones reaches it through a summary
-of one row per slice.
-
-The cut points are quantiles of a sample, as in Spark's own sort. They decide which task handles a row
-and never change a result. Without a hot key, the plan is the plain window.
+partitions can hold a third of a table. Here such a hot key is cut into consecutive slices; see
+:mod:`playlake.operators.slicing`. Windows run inside each slice, and what a slice needs to know of the
+earlier ones reaches it through a summary of one row per slice. Without a hot key, the plan is the
+plain window.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playlake.functions.columns import all_of
+from playlake.functions.frames import Transform, unchanged
+from playlake.operators.slicing import MIN_SLICE_ROWS, find_slices
 from playlake.session import parallelism
 
-# The number of rows to aim at per slice. By default every task gets about two slices.
-SLICE_ROWS_SETTING = "spark.playlake.sliceRows"
-
 # How many input rows a row stands for; see ``Ordered.by``.
 COPIES = "copies"
 
-MAX_SLICES = 50_000
-_MIN_SLICE_ROWS = 25_000
-_SAMPLES_PER_SLICE = 20
-_SLICE = "_slice"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_THROUGH = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_CUT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+SLICE = "_slice"
 
 
 class Running(NamedTuple):
     """An aggregate of ``value`` that can be computed per slice and then combined."""
 
-    value: str
-    over_frame: str
-    over_slice: str
-    combine: str
+    value: Column
+    over_window: Callable[[Column], Column]
+    over_slice: Callable[[Sequence[str]], Column]
+    combine: Callable[[Column, Column], Column]
 
 
-def total(value: str) -> Running:
+def total(value: Column) -> Running:
     """The sum of ``value``; 0 if there is none."""
-    return Running(value, "sum({value})", "sum({value})", "coalesce({near}, 0) + coalesce({far}, 0)")
+    return Running(
+        value,
+        over_window=F.sum,
+        over_slice=lambda _order: F.sum(value),
+        combine=lambda own, earlier: F.zeroifnull(own) + F.zeroifnull(earlier),
+    )
 
 
-def highest(value: str) -> Running:
+def highest(value: Column) -> Running:
     """The greatest ``value``; null if there is none."""
-    return Running(value, "max({value})", "max({value})", "greatest({near}, {far})")
+    return Running(value, over_window=F.max, over_slice=lambda _order: F.max(value), combine=F.greatest)
 
 
-def latest(value: str) -> Running:
+def latest(value: Column) -> Running:
     """The last ``value`` that is not null. Rows that tie in the order must agree on it."""
-    over_slice = "max_by({value}, struct({order})) FILTER (WHERE ({value}) IS NOT NULL)"
-    return Running(value, "last({value}, true)", over_slice, "coalesce({near}, {far})")
+    return Running(
+        value,
+        over_window=partial(F.last, ignorenulls=True),
+        over_slice=lambda order: F.max_by(value, F.when(value.isNotNull(), F.struct(*order))),
+        combine=F.coalesce,
+    )
 
 
 @dataclass(frozen=True)
@@ -66,89 +67,92 @@ class Ordered:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_hot: str | None = None
+    is_hot: Column | None = None
     folded: bool = False
 
     @classmethod
-    def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Self:
-        """Find the hot keys of ``rows`` and slice them. ``row_count`` saves a count; it may be too high.
-
-        No cut can pass between equal rows. If those fill a slice on their own, all equal rows are folded
-        into one, so callers weigh each row by ``COPIES`` or call ``unfolded``.
-
-        ``rows`` are read more than once: materialize them first if they are costly.
+    def by(
+        cls,
+        source: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        prepare: Transform = unchanged,
+        row_count: int | None = None,
+    ) -> Self:
+        """Find the hot keys of ``prepare(source)`` and slice them; the arguments are those of ``find_slices``.
+
+        No cut can pass between equal rows. If those fill a slice on their own, they are folded into
+        one, so callers weigh each row by ``COPIES`` or call ``unfolded``.
+
+        ``source`` is read more than once: materialize it first if it is costly.
         """
-        cuts = _cut_points(rows, keys, order, rows.count() if row_count is None else row_count)
-        if not cuts:
-            return cls(rows.selectExpr("*", f"1L AS {COPIES}"), keys, order)
-        folded = len(set(cuts)) < len(cuts)
-        if folded:
-            weighted = rows.groupBy(*rows.columns).agg(F.expr(f"count(*) AS {COPIES}"))
-        else:
-            weighted = rows.selectExpr("*", f"1L AS {COPIES}")
-        hashes = ", ".join(f"{key_hash}L" for key_hash in sorted({cut.key_hash for cut in cuts}))
-        is_hot = f"{_key_hash(keys)} IN ({hashes})"
-        slice_number = _cuts_passed(rows.select(*keys, *order), [cut.json for cut in cuts])
-        sliced = weighted.withColumn(_SLICE, F.when(F.expr(is_hot), slice_number).otherwise(0))
-        return cls(sliced, keys, order, is_hot, folded)
+        slices = find_slices(source, keys, order, prepare, row_count)
+        rows = prepare(source)
+        weighted = rows.withColumn(COPIES, F.lit(1).cast("bigint"))
+        if slices is None:
+            return cls(weighted, keys, order)
+        if slices.has_large_tie:
+            hot = rows.where(slices.is_hot).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+            weighted = weighted.where(~slices.is_hot).unionByName(hot)
+        return cls(weighted.withColumn(SLICE, slices.number), keys, order, slices.is_hot, slices.has_large_tie)
 
     def before(self, **aggregates: Running) -> Self:
         """Add a column for each aggregate, taken over all rows of the key that come before the row."""
-        return self._scan(aggregates, _BEFORE)
+        return self._scan(aggregates, _rows_before)
 
     def through(self, **aggregates: Running) -> Self:
         """Like ``before``, but including the row itself and all rows that tie with it."""
-        return self._scan(aggregates, _THROUGH)
+        return self._scan(aggregates, _rows_through)
 
     def unfolded(self) -> DataFrame:
         """One row per input row again; ``copy_no`` counts from 1 among rows that were folded together."""
+        one = F.lit(1).cast("bigint")
         if not self.folded:
-            return self.rows.selectExpr("*", "1L AS copy_no")
+            return self.rows.withColumn("copy_no", one)
+        first = F.col("_first_copy")
         return (
-            self.rows.selectExpr("*", f"explode(sequence(1L, {COPIES}, {_MIN_SLICE_ROWS}L)) AS _first_copy")
-            .repartition(parallelism(self.rows.sparkSession), *self.keys, *self.order, "_first_copy")
-            .selectExpr(
-                "*", f"explode(sequence(_first_copy, least({COPIES}, _first_copy + {_MIN_SLICE_ROWS - 1}))) AS copy_no"
-            )
+            self.rows.withColumn("_first_copy", F.explode(F.sequence(one, COPIES, F.lit(MIN_SLICE_ROWS))))
+            .repartition(parallelism(self.rows.sparkSession), *self.keys, *self.order, first)
+            .withColumn("copy_no", F.explode(F.sequence(first, F.least(COPIES, first + MIN_SLICE_ROWS - 1))))
         )
 
-    def _scan(self, aggregates: dict[str, Running], frame: str) -> Self:
-        group, rows = list(self.keys), self.rows
-        if self.is_hot:
-            group.append(_SLICE)
-            same_slice = F.expr(" AND ".join(f"{column} <=> _far_{column}" for column in group))
-            # One row per slice of a hot key, and there are about MAX_SLICES cuts at most.
-            rows = rows.join(F.broadcast(self._earlier_slices(aggregates)), same_slice, "left")
-        columns = []
-        for name, running in aggregates.items():
-            near = f"{running.over_frame.format(value=running.value)} {_over(group, self.order, frame)}"
-            columns.append(f"{running.combine.format(near=near, far=f'_far_{name}' if self.is_hot else 'NULL')} AS {name}")
-        return replace(self, rows=rows.selectExpr(*self.rows.columns, *columns))
-
-    def _earlier_slices(self, aggregates: dict[str, Running]) -> DataFrame:
-        """For each slice of a hot key, the aggregates over the slices before it."""
-        order, frame = ", ".join(self.order), _over(self.keys, [_SLICE], _BEFORE)
-        per_slice = [
-            F.expr(f"{running.over_slice.format(value=running.value, order=order)} AS {name}")
+    def _scan(self, aggregates: Mapping[str, Running], frame: Callable[[WindowSpec], WindowSpec]) -> Self:
+        if self.is_hot is None:
+            group, rows = self.keys, self.rows
+            earlier = dict.fromkeys(aggregates, F.lit(None))
+        else:
+            group = [*self.keys, SLICE]
+            same_slice = all_of(F.col(name).eqNullSafe(F.col(_summary(name))) for name in group)
+            # One row per slice of a hot key, and ``find_slices`` bounds their number.
+            rows = self.rows.join(F.broadcast(self._earlier_slices(aggregates)), same_slice, "left")
+            earlier = {name: F.col(_summary(name)) for name in aggregates}
+        window = frame(Window.partitionBy(*group).orderBy(*self.order))
+        added = [
+            running.combine(running.over_window(running.value).over(window), earlier[name]).alias(name)
             for name, running in aggregates.items()
         ]
-        return (
+        return replace(self, rows=rows.select(*self.rows.columns, *added))
+
+    def _earlier_slices(self, aggregates: Mapping[str, Running]) -> DataFrame:
+        """For each slice of a hot key, the aggregates over the slices before it."""
+        window = _rows_before(Window.partitionBy(*self.keys).orderBy(SLICE))
+        summaries = (
             self.rows.where(self.is_hot)
-            .groupBy(*self.keys, _SLICE)
-            .agg(*per_slice)
-            .selectExpr(
-                *(f"{column} AS _far_{column}" for column in (*self.keys, _SLICE)),
-                *(f"{each.over_frame.format(value=name)} {frame} AS _far_{name}" for name, each in aggregates.items()),
+            .groupBy(*self.keys, SLICE)
+            .agg(*(running.over_slice(self.order).alias(name) for name, running in aggregates.items()))
+            .withColumns(
+                {name: running.over_window(F.col(name)).over(window) for name, running in aggregates.items()}
             )
         )
+        return summaries.toDF(*map(_summary, summaries.columns))
 
 
-def numbered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, row_count: int | None = None
-) -> DataFrame:
-    """``rows`` with a column that counts each key's rows from 1: ``row_number`` for keys of any size."""
-    counted = Ordered.by(rows, keys, order, row_count).before(_earlier=total(COPIES))
-    return counted.unfolded().selectExpr(*rows.columns, f"_earlier + copy_no AS {name}")
+def numbered(ordered: Ordered, name: str) -> DataFrame:
+    """The rows with a column that counts each key's rows from 1: ``row_number`` for keys of any size."""
+    own_columns = ordered.rows.drop(COPIES, SLICE).columns
+    counted = ordered.before(_earlier=total(F.col(COPIES))).unfolded()
+    return counted.select(*own_columns, F.expr("_earlier + copy_no").alias(name))
 
 
 def ranked(rows: DataFrame, score: str, unique: str, name: str) -> DataFrame:
@@ -156,52 +160,20 @@ def ranked(rows: DataFrame, score: str, unique: str, name: str) -> DataFrame:
 
     The ``unique`` column lets a cut pass through a large group of equal scores.
     """
-    standing = f"struct({score} IS NULL AS unscored, -{score} AS negated) AS _standing"
-    ordered = Ordered.by(rows.selectExpr("*", standing), [], ["_standing", unique])
-    placed = ordered.before(_ahead=total("1L"), _previous=latest("_standing"))
-    first_place_of_tie = highest("IF(_standing <=> _previous, NULL, _ahead + 1)")
-    return placed.through(**{name: first_place_of_tie}).rows.selectExpr(*rows.columns, name)
-
-
-class _Cut(NamedTuple):
-    key_hash: int
-    json: str
-
-
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> list[_Cut]:
-    """Every n-th sampled row of each key. A key with fewer rows than a slice is unlikely to get one."""
-    spark = rows.sparkSession
-    balanced = max(_MIN_SLICE_ROWS, row_count / (2 * parallelism(spark)))
-    slice_rows = max(float(spark.conf.get(SLICE_ROWS_SETTING, None) or balanced), row_count / MAX_SLICES)
-    if row_count <= slice_rows:
-        return []
-    step = min(_SAMPLES_PER_SLICE, math.floor(slice_rows))
-    cuts = (
-        rows.sample(step / slice_rows, seed=0)
-        .selectExpr(*keys, *order, f"row_number() {_over(keys, order)} AS _place")
-        .where(f"_place % {step} = 0")
-        .select(F.expr(_key_hash(keys)), F.to_json(F.struct(*keys, *order), _CUT_OPTIONS))
-    )
-    return [_Cut(*cut) for cut in cuts.collect()]
-
-
-def _cuts_passed(sort_columns: DataFrame, cuts_json: list[str]) -> Column:
-    """How many cuts lie at or before a row, by binary search in a constant array."""
-    array_type = f"ARRAY<{sort_columns.schema.simpleString()}>"
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts_json)}]"), array_type, _CUT_OPTIONS))
-    row = F.struct(*sort_columns.columns)
-    strides = F.expr(f"array({', '.join(str(2**power) for power in reversed(range(len(cuts_json).bit_length())))})")
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) <= row, passed + stride).otherwise(passed),
-    )
+    standing = F.struct(F.isnull(score).alias("unscored"), F.negative(score).alias("negated"))
+    ordered = Ordered.by(rows.withColumn("_standing", standing), [], ["_standing", unique])
+    placed = ordered.before(_ahead=total(F.lit(1)), _previous=highest(F.col("_standing")))
+    first_place_of_tie = highest(F.expr("IF(_standing <=> _previous, NULL, _ahead + 1)"))
+    return placed.through(**{name: first_place_of_tie}).rows.select(*rows.columns, name)
+
+
+def _rows_before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})" if keys else "0L"
+def _rows_through(window: WindowSpec) -> WindowSpec:
+    return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _over(group: Sequence[str], order: Sequence[str], frame: str = "") -> str:
-    partition = f"PARTITION BY {', '.join(group)}" if group else ""
-    return f"OVER ({partition} ORDER BY {', '.join(order)} {frame})"
+def _summary(name: str) -> str:
+    return f"_summary_{name}"

@@ -1,13 +1,11 @@
-"""What clients really send and what the lake really holds."""
+"""What the lake really holds: copies, the profile of its columns, and players who break the rules."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playlake.functions import json_text
-from playlake.functions.columns import named
-from playlake.operators import payloads
-from playlake.operators.parsing import parse_with_faults, with_event_time
-from playlake.operators.validation import NOT_OBJECT, judge_requests
-from playlake.schema import EVENT_TYPES, FIELDS, LAKE_COLUMNS, MAX_RINGS_PER_EVENT
+from playlake.functions.frames import literal_rows
+from playlake.operators.event_time import with_event_time
+from playlake.schema import EVENT_TYPES, FIELDS, LAKE_COLUMNS, MAX_RINGS_PER_EVENT, Field
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -15,35 +13,31 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
     Events have no id, so two that are truly equal in all eight columns also count as copies.
     """
-    return events.groupBy(*LAKE_COLUMNS).agg(*named(copies="count(*)"))
+    return events.groupBy(*LAKE_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 def column_profile(events: DataFrame) -> DataFrame:
-    """Nulls, empty text, distinct values and range of each lake column; the range of text is in characters."""
-    cells = ", ".join(
-        f"'{field.column}', NULL, {field.column}" if field.is_counter else f"'{field.column}', {field.column}, NULL"
-        for field in FIELDS
-    )
+    """Nulls, empty text, distinct values and range of each lake column; text ranges over its length."""
+    occurrences, magnitude = F.col("occurrences"), F.coalesce("number", F.length("text")).cast("bigint")
     values = (
-        events.selectExpr(f"stack({len(FIELDS)}, {cells}) AS (column_name, text, number)")
+        events.select(F.inline(F.array(*map(_cell, FIELDS))))
         .groupBy("column_name", "text", "number")
-        .agg(*named(occurrences="count(*)"))
-        .selectExpr("*", "CAST(coalesce(number, char_length(text)) AS BIGINT) AS magnitude")
+        .agg(F.count("*").alias("occurrences"))
     )
     # A row of no weight for each column keeps it in the profile of an empty table.
-    every_column = events.sparkSession.sql(f"SELECT explode(array{LAKE_COLUMNS}) AS column_name, 0L AS occurrences")
+    every_column = literal_rows(
+        events.sparkSession, [(name, 0) for name in LAKE_COLUMNS], "column_name STRING, occurrences BIGINT"
+    )
     return (
         values.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
-            *named(
-                row_count="sum(occurrences)",
-                null_count="sum(IF(magnitude IS NULL, occurrences, 0))",
-                empty_count="sum(IF(text = '', occurrences, 0))",
-                distinct_count="count(magnitude)",
-                lowest="min(magnitude)",
-                highest="max(magnitude)",
-            )
+            F.sum(occurrences).alias("row_count"),
+            F.sum(F.when(magnitude.isNull(), occurrences).otherwise(0)).alias("null_count"),
+            F.sum(F.when(F.col("text") == "", occurrences).otherwise(0)).alias("empty_count"),
+            F.count(magnitude).alias("distinct_count"),
+            F.min(magnitude).alias("lowest"),
+            F.max(magnitude).alias("highest"),
         )
     )
 
@@ -54,47 +48,21 @@ def rule_breakers(events: DataFrame) -> DataFrame:
         with_event_time(events)
         .groupBy("player_id")
         .agg(
-            *named(
-                event_count="count(*)",
-                bad_rings=f"count_if(rings_collected NOT BETWEEN 0 AND {MAX_RINGS_PER_EVENT})",
-                bad_types=f"count_if(event_type NOT IN {EVENT_TYPES})",
-                bad_times="count_if(event_time IS NULL)",
-                character_count="count(DISTINCT character_name)",
-            )
+            F.count("*").alias("event_count"),
+            F.count_if(~F.col("rings_collected").between(0, MAX_RINGS_PER_EVENT)).alias("bad_rings"),
+            F.count_if(~F.col("event_type").isin(*EVENT_TYPES)).alias("bad_types"),
+            F.count_if(F.isnull("event_time")).alias("bad_times"),
+            F.count_distinct("character_name").alias("character_count"),
         )
         .where("bad_rings > 0 OR bad_types > 0 OR bad_times > 0 OR character_count > 1")
     )
 
 
-def field_census(requests: DataFrame) -> DataFrame:
-    """Every top-level name and JSON type in the bodies that are one JSON object, valid as an event or not."""
-    objects = judge_requests(requests).where(f"reasons IS DISTINCT FROM '{NOT_OBJECT}'")
-    plain = ", ".join(
-        f"struct('{field.json_name}' AS field_name, '{'number' if field.is_counter else 'string'}' AS json_type)"
-        for field in FIELDS
-    )
-    sent = f"""transform({payloads.MEMBERS}, member ->
-        struct(member.name AS field_name, {json_text.type_of("member.token")} AS json_type))"""
-    return (
-        payloads.with_members(objects, "body", where=f"NOT {payloads.is_plain('body')}")
-        .selectExpr("received_at", f"inline(coalesce({sent}, array({plain})))")
-        .groupBy("field_name", "json_type")
-        .agg(
-            *named(
-                in_schema=payloads.is_known("field_name"),
-                request_count="count(*)",
-                first_seen="min(received_at)",
-                last_seen="max(received_at)",
-            )
-        )
-    )
-
-
-def verdict_comparison(requests: DataFrame) -> DataFrame:
-    """How often the edge's validation and the lake's parse agree or disagree on the same bodies."""
-    lake_verdict = "CASE WHEN NOT is_event THEN 'dropped' WHEN reason IS NOT NULL THEN 'nulled' ELSE 'kept' END"
-    return (
-        parse_with_faults(judge_requests(requests), "body")
-        .groupBy(*named(edge_accepted="accepted", lake_verdict=lake_verdict))
-        .agg(*named(request_count="count(*)", first_request_id="min(request_id)"))
+def _cell(field: Field) -> Column:
+    value, nothing = F.col(field.column), F.lit(None)
+    text, number = (nothing, value) if field.is_counter else (value, nothing)
+    return F.struct(
+        F.lit(field.column).alias("column_name"),
+        text.cast("string").alias("text"),
+        number.cast("bigint").alias("number"),
     )

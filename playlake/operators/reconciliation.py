@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import clock
-from playlake.functions.columns import named
-from playlake.operators.ordering import Ordered, latest
-from playlake.operators.parsing import parse_events, with_event_date
+from playlake.operators.event_time import with_event_time
+from playlake.operators.ordering import Ordered, highest
+from playlake.operators.parsing import parse_events
 from playlake.operators.validation import accepted_fields
 from playlake.schema import DELIVERY_KEY, LAKE_COLUMNS, REQUIRED_AT_EDGE
 from playlake.sources.scratch import materialize
@@ -22,17 +22,15 @@ DELIVERY_SECONDS = clock.MINUTE
 
 
 def edge_against_log(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """The events that were accepted but ``lost``, ``repeated`` in the log, or logged having ``bypassed`` the edge."""
+    """The events that were accepted but ``lost``, ``repeated`` in the log, or that ``bypassed`` the edge."""
+    accepted, logged = F.col("accepted_count"), F.col("logged_count")
     counts = _count_sides(
-        DELIVERY_KEY, accepted_count=accepted_fields(requests, REQUIRED_AT_EDGE), logged_count=parse_events(records)
-    )
-    return counts.where("accepted_count != logged_count").selectExpr(
-        "*",
-        """CASE
-            WHEN accepted_count = 0 THEN 'bypassed'
-            WHEN logged_count < accepted_count THEN 'lost'
-            ELSE 'repeated' END AS finding""",
+        DELIVERY_KEY,
+        accepted_count=accepted_fields(requests, REQUIRED_AT_EDGE),
+        logged_count=parse_events(records),
     )
+    finding = F.when(accepted == 0, "bypassed").when(logged < accepted, "lost").otherwise("repeated")
+    return counts.where(accepted != logged).withColumn("finding", finding)
 
 
 def log_against_lake(records: DataFrame, lake: DataFrame) -> DataFrame:
@@ -40,18 +38,18 @@ def log_against_lake(records: DataFrame, lake: DataFrame) -> DataFrame:
 
     The lake reaches much further back than the log, so only its rows of the log's days are shuffled.
     """
-    logged = materialize(with_event_date(parse_events(records)))
+    logged = materialize(with_event_time(parse_events(records)).drop("event_time"))
     # The calendar bounds this broadcast: there are fewer than four million four-digit dates.
-    log_days = F.broadcast(logged.selectExpr("event_date AS log_date").distinct())
-    stored = with_event_date(lake).join(log_days, F.expr("event_date <=> log_date"), "left_semi")
+    log_days = F.broadcast(logged.select(F.col("event_date").alias("log_date")).distinct())
+    stored = with_event_time(lake).join(log_days, F.expr("event_date <=> log_date"), "left_semi")
     return _count_sides(LAKE_COLUMNS, log_count=logged, lake_count=stored).where("log_count > 0")
 
 
 def sightings(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """When each event was seen at the edge and, with a null ``request_id``, in the log. Works on streams too."""
-    accepted = accepted_fields(requests, REQUIRED_AT_EDGE).selectExpr(*DELIVERY_KEY, "received_at AS seen_at", "request_id")
-    logged = parse_events(records, keep=["logged_at"]).selectExpr(*DELIVERY_KEY, "logged_at AS seen_at")
-    return accepted.unionByName(logged, allowMissingColumns=True)
+    """When each event was seen at the edge and, with a null ``request_id``, in the log; also on streams."""
+    accepted = accepted_fields(requests, REQUIRED_AT_EDGE).withColumnRenamed("received_at", "seen_at")
+    logged = parse_events(records, keep=["logged_at"]).withColumnRenamed("logged_at", "seen_at")
+    return accepted.unionByName(logged.select(*DELIVERY_KEY, "seen_at"), allowMissingColumns=True)
 
 
 def delivery_verdicts(seen: DataFrame, within_seconds: int = DELIVERY_SECONDS) -> DataFrame:
@@ -60,20 +58,23 @@ def delivery_verdicts(seen: DataFrame, within_seconds: int = DELIVERY_SECONDS) -
     Walking back in time, the log record met last is the next one after the request. So requests and
     records are never paired up, however often an event was sent.
     """
-    backwards = seen.selectExpr("*", "-unix_micros(seen_at) AS countdown")
+    backwards = seen.select(*DELIVERY_KEY, F.negative(F.unix_micros("seen_at")).alias("countdown"), "request_id")
     ordered = Ordered.by(backwards, DELIVERY_KEY, ["countdown", "request_id"])
-    in_time = f"next_logged_at <= {clock.plus_seconds('seen_at', within_seconds)}"
+    received_at, logged_at = (F.timestamp_micros(F.negative(name)) for name in ("countdown", "next_logged"))
+    first_logged_at = F.when(logged_at <= clock.plus_seconds(received_at, within_seconds), logged_at)
     return (
-        ordered.before(next_logged_at=latest("IF(request_id IS NULL, seen_at, NULL)"))
-        .rows.where("request_id IS NOT NULL")
-        .selectExpr(
-            "request_id", f"({in_time}) IS TRUE AS delivered", f"IF({in_time}, next_logged_at, NULL) AS first_logged_at"
+        ordered.before(next_logged=highest(F.when(F.isnull("request_id"), F.col("countdown"))))
+        .rows.where(F.isnotnull("request_id"))
+        .select(
+            "request_id",
+            first_logged_at.isNotNull().alias("delivered"),
+            first_logged_at.alias("first_logged_at"),
         )
     )
 
 
 def _count_sides(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
     """The rows of each key in each of two sides, in columns named after the sides."""
-    left, right = (rows.selectExpr(*keys, f"{number} AS side") for number, rows in enumerate(sides.values()))
-    counts = {name: f"count_if(side = {number})" for number, name in enumerate(sides)}
-    return left.unionByName(right).groupBy(*keys).agg(*named(**counts))
+    left, right = (rows.select(*keys, F.lit(side).alias("side")) for side, rows in enumerate(sides.values()))
+    counts = [F.count_if(F.col("side") == side).alias(name) for side, name in enumerate(sides)]
+    return left.unionByName(right).groupBy(*keys).agg(*counts)

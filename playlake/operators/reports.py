@@ -1,4 +1,4 @@
-"""The standard report over lake events, its single sections, and wider leaderboards.
+"""The standard report over lake events, its single sections, and its measures in finer groups.
 
 In all of them null is a group of its own, and a sum without values is null.
 """
@@ -6,68 +6,61 @@ In all of them null is a group of its own, and a sum without values is null.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.columns import named
-from playlake.operators.ordering import numbered, ranked
+from playlake.operators.ordering import Ordered, numbered
 from playlake.sources.scratch import materialize
 
 TOP_PLACES = 10
 
+REPORT_SCHEMA = "report_section STRING, place INT, group_name STRING, amount BIGINT"
+
 
 class Section(NamedTuple):
-    """A section of the report: the sum of ``value`` for each ``group``."""
+    """A section of the report: for each ``group`` the sum of a column, or else the number of events."""
 
     name: str
     title: str
-    group: str
-    value: str
     amount_label: str
-
-
-TOTAL = Section("total_events", "Total events", "CAST(NULL AS STRING)", "1", "total_events")
-BY_TYPE = Section("events_by_type", "Events by type", "event_type", "1", "event_count")
-TOP_PLAYERS = Section("top_players", "Top players by cumulative score", "player_id", "current_score", "total_score")
-PER_ZONE = Section("events_per_zone", "Events per zone", "zone_name", "1", "event_count")
-BY_CHARACTER = Section("rings_by_character", "Rings by character", "character_name", "rings_collected", "total_rings")
+    group: str | None = None
+    summed: str | None = None
+
+    def share(self) -> Column:
+        """What one event adds to the amount of its group."""
+        return (F.col(self.summed) if self.summed else F.lit(1)).cast("bigint")
+
+
+TOTAL = Section("total_events", "Total events", "total_events")
+BY_TYPE = Section("events_by_type", "Events by type", "event_count", "event_type")
+TOP_PLAYERS = Section(
+    "top_players", "Top players by cumulative score", "total_score", "player_id", "current_score"
+)
+PER_ZONE = Section("events_per_zone", "Events per zone", "event_count", "zone_name")
+BY_CHARACTER = Section(
+    "rings_by_character", "Rings by character", "total_rings", "character_name", "rings_collected"
+)
 SECTIONS = (TOTAL, BY_TYPE, TOP_PLAYERS, PER_ZONE, BY_CHARACTER)
 
-REPORT_COLUMNS = "report_section STRING, place INT, group_name STRING, amount BIGINT"
-
 
 def total_events(events: DataFrame) -> DataFrame:
     """One row with the number of events."""
-    return events.selectExpr("count(*) AS total_events")
+    return events.agg(F.count("*").alias(TOTAL.amount_label))
 
 
 def section_table(events: DataFrame, section: Section) -> DataFrame:
     """All groups of one section, highest amount first; the group breaks ties, so a retry gives the same."""
-    amounts = events.groupBy(section.group).agg(*named(**{section.amount_label: f"sum({section.value})"}))
+    amounts = events.groupBy(section.group).agg(F.sum(section.share()).alias(section.amount_label))
     return amounts.orderBy(F.desc_nulls_last(section.amount_label), F.asc_nulls_last(section.group))
 
 
-def top_players_by_score(events: DataFrame, places: int = TOP_PLACES) -> DataFrame:
-    """The players with the highest sum of reported scores.
-
-    A reported score is a running total already, so this rewards long play as much as good play.
-    """
-    return section_table(events, TOP_PLAYERS).limit(places)
-
-
-def top_players_by_final_score(events: DataFrame, places: int = TOP_PLACES) -> DataFrame:
-    """The players with the highest score ever reached."""
-    best = events.groupBy("player_id").agg(*named(final_score="max(current_score)"))
-    return best.orderBy(F.desc_nulls_last("final_score"), "player_id").limit(places)
-
-
 def report_amounts(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The amount of every group of every section, from one scan and one shuffle. Works on streams too."""
-    shares = ", ".join(f"'{section.name}', {section.group}, CAST({section.value} AS BIGINT)" for section in SECTIONS)
+    shares = [_line(section, section.share()) for section in SECTIONS]
     return (
-        events.selectExpr(*per, f"stack({len(SECTIONS)}, {shares}) AS (report_section, group_name, amount)")
+        events.select(*per, F.inline(F.array(*shares)))
         .groupBy(*per, "report_section", "group_name")
-        .agg(*named(amount="sum(amount)"))
+        .agg(F.sum("amount").alias("amount"))
     )
 
 
@@ -78,29 +71,27 @@ def rank_report(amounts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     group, and their names are free text, so they are numbered without assuming that they are few.
     """
     keys = [*per, "report_section"]
-    standing = """struct(
-        amount IS NULL AS no_amount, -amount AS negated, group_name IS NULL AS no_name, group_name) AS standing"""
-    lines = amounts.selectExpr("*", standing)
-    is_player = f"report_section = '{TOP_PLAYERS.name}'"
+    standing = F.struct(
+        F.isnull("amount").alias("no_amount"),
+        F.negative("amount").alias("negated"),
+        F.isnull("group_name").alias("no_name"),
+        "group_name",
+    )
+    lines, is_player = amounts.withColumn("standing", standing), F.col("report_section") == TOP_PLAYERS.name
     players = (
         lines.where(is_player)
         .withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("standing")))
-        .where(f"place <= {TOP_PLACES}")
+        .where(F.col("place") <= TOP_PLACES)
     )
-    others = numbered(lines.where(f"NOT {is_player}"), keys, ["standing"], "place")
-    return players.unionByName(others).selectExpr(*keys, "CAST(place AS INT) AS place", "group_name", "amount")
+    others = numbered(Ordered.by(lines.where(~is_player), keys, ["standing"]), "place")
+    return players.unionByName(others).select(*keys, F.col("place").cast("int"), "group_name", "amount")
 
 
 def whole_report(amounts: DataFrame) -> DataFrame:
     """The report lines for stored ``report_amounts`` of one table, with a total of 0 if it has no events."""
-    is_total = f"report_section = '{TOTAL.name}'"
-    total = amounts.where(is_total).selectExpr(
-        f"'{TOTAL.name}' AS report_section",
-        "1 AS place",
-        f"{TOTAL.group} AS group_name",
-        "coalesce(sum(amount), 0) AS amount",
-    )
-    return total.unionByName(rank_report(amounts.where(f"NOT {is_total}")))
+    is_total = F.col("report_section") == TOTAL.name
+    total = amounts.where(is_total).select(_line(TOTAL, F.zeroifnull(F.sum("amount"))).alias("line"))
+    return rank_report(amounts.where(~is_total)).unionByName(total.select("line.*", F.lit(1).alias("place")))
 
 
 def standard_report(events: DataFrame) -> DataFrame:
@@ -115,38 +106,27 @@ def drilldown(events: DataFrame) -> DataFrame:
     to one row per player and combination before the cube multiplies them by eight.
     """
     dimensions = ("event_type", "zone_name", "character_name")
-    per_player = events.groupBy(*dimensions, "player_id").agg(
-        *named(events="count(*)", rings="sum(rings_collected)", score="sum(current_score)")
-    )
-    measures = {
-        "event_count": "sum(events)",
-        "player_count": "count(DISTINCT player_id)",
-        "total_rings": "sum(rings)",
-        "total_score": "sum(score)",
-    }
-    cube = per_player.cube(*dimensions).agg(*named(rolled_up="CAST(grouping_id() AS INT)", **measures))
-    return cube.select("rolled_up", *dimensions, *measures)
-
-
-def zone_leaderboards(events: DataFrame, places: int = TOP_PLACES) -> DataFrame:
-    """The top players by cumulative score in each zone. Each task cuts its share before the shuffle."""
-    standing = Window.partitionBy("zone_name").orderBy(F.desc_nulls_last("total_score"), "player_id")
     return (
-        events.groupBy("zone_name", "player_id")
-        .agg(*named(total_score="sum(current_score)", event_count="count(*)"))
-        .select("zone_name", F.row_number().over(standing).alias("place"), "player_id", "total_score", "event_count")
-        .where(f"place <= {places}")
+        events.groupBy(*dimensions, "player_id")
+        .agg(
+            F.count("*").alias("events"),
+            F.sum("rings_collected").alias("rings"),
+            F.sum("current_score").alias("score"),
+        )
+        .cube(*dimensions)
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.sum("events").alias("event_count"),
+            F.count_distinct("player_id").alias("player_count"),
+            F.sum("rings").alias("total_rings"),
+            F.sum("score").alias("total_score"),
+        )
+        .select("rolled_up", *dimensions, "event_count", "player_count", "total_rings", "total_score")
     )
 
 
-def player_rankings(events: DataFrame) -> DataFrame:
-    """Every player's totals and rank by cumulative score; ties share a rank and leave a gap."""
-    totals = events.groupBy("player_id").agg(
-        *named(
-            event_count="count(*)",
-            total_rings="sum(rings_collected)",
-            total_score="sum(current_score)",
-            final_score="max(current_score)",
-        )
+def _line(section: Section, amount: Column) -> Column:
+    group = F.col(section.group) if section.group else F.lit(None).cast("string")
+    return F.struct(
+        F.lit(section.name).alias("report_section"), group.alias("group_name"), amount.alias("amount")
     )
-    return ranked(materialize(totals), "total_score", unique="player_id", name="score_rank")

@@ -1,36 +1,42 @@
 """Recomputes scores from rings, and checks reported scores against them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playlake.functions.columns import named
 from playlake.operators.ordering import COPIES, Ordered, latest, total
 from playlake.operators.timelines import player_timelines
 from playlake.schema import POINTS_PER_RING, POSITION
 
-_POINTS = f"{POINTS_PER_RING}L * coalesce(rings_collected, 0)"
+
+def points() -> Column:
+    """What an event's rings add to the score, in 64 bits; null without rings."""
+    return F.col("rings_collected").cast("bigint") * POINTS_PER_RING
 
 
 def running_scores(events: DataFrame) -> DataFrame:
     """Every event that has a time, with the score that the player's rings add up to by then."""
-    timelines = player_timelines(events, ["rings_collected"]).before(earlier=total(f"{_POINTS} * {COPIES}"))
-    return timelines.unfolded().selectExpr(
-        "player_id", "event_time", "rings_collected", "current_score", f"earlier + {_POINTS} * copy_no AS running_score"
+    gain = F.zeroifnull(points())
+    timelines = player_timelines(events, ["rings_collected"]).before(earlier=total(gain * F.col(COPIES)))
+    return timelines.unfolded().select(
+        "player_id",
+        "event_time",
+        "rings_collected",
+        "current_score",
+        (F.col("earlier") + gain * F.col("copy_no")).alias("running_score"),
     )
 
 
 def score_mismatches(events: DataFrame) -> DataFrame:
-    """The players whose reported score ever differs from the running one: lost events, repeats or cheating."""
+    """The players whose reported score ever differs from the running one: lost events, repeats or cheats."""
+    difference = F.abs(F.col("current_score") - F.col("running_score"))
     return (
         running_scores(events)
-        .selectExpr("player_id", "event_time", "abs(current_score - running_score) AS difference")
         .groupBy("player_id")
         .agg(
-            *named(
-                event_count="count(*)",
-                mismatch_count="count_if(difference > 0)",
-                first_mismatch_time="min(event_time) FILTER (WHERE difference > 0)",
-                largest_difference="max(difference)",
-            )
+            F.count("*").alias("event_count"),
+            F.count_if(difference > 0).alias("mismatch_count"),
+            F.min(F.when(difference > 0, F.col("event_time"))).alias("first_mismatch_time"),
+            F.max(difference).alias("largest_difference"),
         )
         .where("mismatch_count > 0")
     )
@@ -39,11 +45,12 @@ def score_mismatches(events: DataFrame) -> DataFrame:
 def score_jumps(events: DataFrame) -> DataFrame:
     """The log events whose score does not follow from the player's previous one in the same partition.
 
-    ``events`` have a log position and a score.
+    ``events`` have a log position and a score. One without rings is only a predecessor.
     """
     ordered = Ordered.by(events, ["player_id", "log_partition"], ["log_offset"])
+    expected = F.col("previous_score") + points()
     return (
-        ordered.before(previous_score=latest("current_score"))
-        .rows.selectExpr(*POSITION, "player_id", "current_score", f"previous_score + {_POINTS} AS expected_score")
+        ordered.before(previous_score=latest(F.col("current_score")))
+        .rows.select(*POSITION, "player_id", "current_score", expected.alias("expected_score"))
         .where("current_score != expected_score")
     )

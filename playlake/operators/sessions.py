@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playlake.functions import clock
-from playlake.functions.columns import named
+from playlake.operators.event_time import timed_events
 from playlake.operators.ordering import Ordered, highest, latest, total
-from playlake.operators.parsing import timed_events
 from playlake.operators.timelines import player_timelines
 from playlake.schema import BOSS_BATTLE, GAME_OVER, GAME_START
 from playlake.sources.scratch import materialize
@@ -15,28 +15,18 @@ from playlake.sources.scratch import materialize
 # The longest pause that does not end a session.
 SESSION_GAP_SECONDS = 30 * clock.MINUTE
 
-# How spans of one session combine.
-SESSION_TOTALS = {
-    "started_at": "min(started_at)",
-    "ended_at": "max(ended_at)",
-    "event_count": "sum(event_count)",
-    "total_rings": "sum(total_rings)",
-}
-
 
 def activity_spans(events: DataFrame, gap_seconds: int, per: Sequence[str] = ()) -> DataFrame:
     """Reduce events to one span per player and period of ``gap_seconds``, in which no session can end."""
     return (
         timed_events(events)
-        .groupBy("player_id", *per, *named(period=clock.period_start("event_time", gap_seconds)))
+        .groupBy("player_id", *per, clock.period_start("event_time", gap_seconds).alias("period"))
         .agg(
-            *named(
-                started_at="min(event_time)",
-                ended_at="max(event_time)",
-                event_count="count(*)",
-                total_rings="sum(rings_collected)",
-                best_score="max(current_score)",
-            )
+            F.min("event_time").alias("started_at"),
+            F.max("event_time").alias("ended_at"),
+            F.count("*").alias("event_count"),
+            F.sum("rings_collected").alias("total_rings"),
+            F.max("current_score").alias("best_score"),
         )
         .drop("period")
     )
@@ -44,21 +34,38 @@ def activity_spans(events: DataFrame, gap_seconds: int, per: Sequence[str] = ())
 
 def number_sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
     """Give stored spans, which may overlap, the ``session_no`` of the player's session that holds them."""
-    opens = f"CAST((started_at > {clock.plus_seconds('active_until', gap_seconds)}) IS NOT FALSE AS BIGINT)"
-    ordered = Ordered.by(spans, ["player_id"], ["started_at"]).before(active_until=highest("ended_at"))
-    return ordered.through(session_no=total(opens)).unfolded().selectExpr(*spans.columns, "session_no")
+    continues = F.col("started_at") <= clock.plus_seconds("active_until", gap_seconds)
+    return (
+        Ordered.by(spans, ["player_id"], ["started_at"])
+        .before(active_until=highest(F.col("ended_at")))
+        .through(session_no=total(F.when(continues, 0).otherwise(1)))
+        .unfolded()
+        .select(*spans.columns, "session_no")
+    )
+
+
+def session_totals() -> list[Column]:
+    """The aggregates that combine the spans of one session."""
+    return [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("event_count").alias("event_count"),
+        F.sum("total_rings").alias("total_rings"),
+    ]
 
 
 def player_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per longest run of a player's events without a pause of more than ``gap_seconds``."""
-    spans = materialize(activity_spans(events, gap_seconds, per=["zone_name"]))
+    spans, key = materialize(activity_spans(events, gap_seconds, ["zone_name"])), ("player_id", "session_no")
     return (
         number_sessions(spans, gap_seconds)
-        .groupBy("player_id", "session_no")
-        .agg(*named(**SESSION_TOTALS, zone_count="count(DISTINCT zone_name)", best_score="max(best_score)"))
-        .select(
-            "player_id", "session_no", "started_at", "ended_at", "event_count", "zone_count", "total_rings", "best_score"
+        .groupBy(*key)
+        .agg(
+            *session_totals(),
+            F.count_distinct("zone_name").alias("zone_count"),
+            F.max("best_score").alias("best_score"),
         )
+        .select(*key, "started_at", "ended_at", "event_count", "zone_count", "total_rings", "best_score")
     )
 
 
@@ -70,24 +77,20 @@ def game_runs(events: DataFrame) -> DataFrame:
     timelines = player_timelines(
         events, ["event_type", "rings_collected", "timestamp_text", "game_title", "character_name", "zone_name"]
     )
-    event = f"struct({', '.join(timelines.order)})"
-    is_original, is_start = f"previous_event IS DISTINCT FROM {event}", f"event_type = '{GAME_START}'"
-    marked = timelines.before(
-        previous_event=latest(event),
-        last_boundary=latest(f"IF(event_type IN ('{GAME_START}', '{GAME_OVER}'), event_type, NULL)"),
-    )
+    event, event_type = F.struct(*timelines.order), F.col("event_type")
+    is_original, is_start = ~F.col("previous_event").eqNullSafe(event), event_type == GAME_START
+    boundary = F.when(event_type.isin(GAME_START, GAME_OVER), is_start)
     return (
-        marked.through(run_no=total(f"CAST({is_start} AND {is_original} AS BIGINT)"))
-        .rows.where(f"{is_original} AND ({is_start} OR last_boundary = '{GAME_START}')")
+        timelines.before(previous_event=latest(event), game_is_open=latest(boundary))
+        .through(run_no=total((is_start & is_original).cast("bigint")))
+        .rows.where(is_original & (is_start | F.col("game_is_open")))
         .groupBy("player_id", "run_no")
         .agg(
-            *named(
-                started_at="min(event_time)",
-                ended_at="max(event_time)",
-                finished=f"bool_or(event_type = '{GAME_OVER}')",
-                event_count="count(*)",
-                boss_battles=f"count_if(event_type = '{BOSS_BATTLE}')",
-                total_rings="sum(rings_collected)",
-            )
+            F.min("event_time").alias("started_at"),
+            F.max("event_time").alias("ended_at"),
+            F.bool_or(event_type == GAME_OVER).alias("finished"),
+            F.count("*").alias("event_count"),
+            F.count_if(event_type == BOSS_BATTLE).alias("boss_battles"),
+            F.sum("rings_collected").alias("total_rings"),
         )
     )

@@ -1,11 +1,12 @@
 """Estimates from mergeable summaries of bounded size, so that no event is shuffled."""
 
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from playlake.functions import clock
-from playlake.functions.columns import named
+from playlake.operators.event_time import timed_events
 from playlake.operators.log_health import with_delay
-from playlake.operators.parsing import parse_events, timed_events
+from playlake.operators.parsing import parse_events
 
 # 2 ** 14 registers give a standard error of 0.8% in 16 KiB.
 _HLL_BITS = 14
@@ -19,25 +20,21 @@ _MERGE_GROUPS = 256
 
 def daily_player_sketches(events: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the players of each day. Ids are hashed, as the sketch skips empty text."""
-    return (
-        timed_events(events)
-        .groupBy("event_date")
-        .agg(*named(players=f"hll_sketch_agg(xxhash64(player_id), {_HLL_BITS})"))
-    )
+    players = F.hll_sketch_agg(F.xxhash64("player_id"), _HLL_BITS)
+    return timed_events(events).groupBy("event_date").agg(players.alias("players"))
 
 
 def rolling_players(sketches: DataFrame, days: int = 7) -> DataFrame:
     """The players of each day, and of the ``days`` that end with it. A day may have several sketches."""
+    is_own_day = F.col("age") == 0
+    own_players = F.when(is_own_day, F.col("players"))
     return (
-        sketches.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
-        .selectExpr("date_add(event_date, age) AS event_date", "age", "players")
-        .groupBy("event_date")
+        sketches.withColumn("age", F.explode(F.lit(list(range(days)))))
+        .groupBy(F.date_add("event_date", "age").alias("event_date"))
         .agg(
-            *named(
-                has_events="bool_or(age = 0)",
-                daily_players="hll_sketch_estimate(hll_union_agg(players) FILTER (WHERE age = 0))",
-                weekly_players="hll_sketch_estimate(hll_union_agg(players))",
-            )
+            F.bool_or(is_own_day).alias("has_events"),
+            F.hll_sketch_estimate(F.hll_union_agg(own_players)).alias("daily_players"),
+            F.hll_sketch_estimate(F.hll_union_agg("players")).alias("weekly_players"),
         )
         .where("has_events")
         .drop("has_events")
@@ -46,14 +43,17 @@ def rolling_players(sketches: DataFrame, days: int = 7) -> DataFrame:
 
 def score_quantiles(events: DataFrame) -> DataFrame:
     """The median and upper percentiles of reported scores in each zone."""
-    zones = events.where("current_score IS NOT NULL").groupBy("zone_name")
+    zones = events.where(F.isnotnull("current_score")).groupBy("zone_name")
     return _quantiles(zones, "current_score", "score_count", p50=0.5, p90=0.9, p99=0.99)
 
 
 def delay_quantiles(records: DataFrame) -> DataFrame:
     """How long events take from device to log, per partition and day: what a watermark has to allow for."""
-    delays = with_delay(parse_events(records, keep=["log_partition", "logged_at"])).where("delay_ms IS NOT NULL")
-    days = delays.groupBy("log_partition", *named(logged_date=clock.utc_date("logged_at")))
+    days = (
+        with_delay(parse_events(records, keep=["log_partition", "logged_at"]))
+        .where(F.isnotnull("delay_ms"))
+        .groupBy("log_partition", clock.utc_date("logged_at").alias("logged_date"))
+    )
     return _quantiles(days, "delay_ms", "event_count", p50_ms=0.5, p95_ms=0.95, p99_ms=0.99)
 
 
@@ -63,26 +63,30 @@ def heavy_players(events: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch of ``n`` counters is off by at most 3.5 / n of all events. That is kept below a
     quarter of ``share``, and the line is drawn midway between the two limits.
     """
-    counters = round(16 / share)
-    most_reported = round(2 / share)
+    counters, most_reported = F.lit(round(16 / share)), F.lit(round(2 / share))
     return (
-        events.selectExpr("player_id", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group")
+        events.select("player_id", F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(*named(sketch=f"approx_top_k_accumulate(player_id, {counters})", events="count(*)"))
+        .agg(
+            F.call_function("approx_top_k_accumulate", "player_id", counters).alias("sketch"),
+            F.count("*").alias("events"),
+        )
         # Grouping by a constant yields no row where there are no sketches, which Spark cannot combine.
-        .groupBy(*named(everything="true"))
-        .agg(*named(sketch=f"approx_top_k_combine(sketch, {counters})", total_events="sum(events)"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_events")
+        .groupBy(F.lit(True))
+        .agg(
+            F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
+            F.sum("events").alias("total_events"),
+        )
+        .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", most_reported)), "total_events")
         .toDF("player_id", "estimated_events", "total_events")
-        .where(f"estimated_events >= {0.75 * share} * total_events")
+        .where(F.col("estimated_events") >= 0.75 * share * F.col("total_events"))
     )
 
 
 def _quantiles(groups: GroupedData, value: str, count_name: str, **quantiles: float) -> DataFrame:
-    fractions = ", ".join(map(str, quantiles.values()))
-    estimates = f"percentile_approx({value}, array({fractions}), {_QUANTILE_ACCURACY})"
+    estimates = F.percentile_approx(value, list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
-        groups.agg(*named(**{count_name: "count(*)"}, estimates=estimates))
-        .selectExpr("*", *(f"estimates[{index}] AS {name}" for index, name in enumerate(quantiles)))
+        groups.agg(F.count("*").alias(count_name), estimates.alias("estimates"))
+        .withColumns({name: F.col("estimates")[index] for index, name in enumerate(quantiles)})
         .drop("estimates")
     )

@@ -1,0 +1,85 @@
+"""Finds hot keys, and cuts each into consecutive slices that many tasks can share.
+
+The cuts are quantiles of a sample, so they follow the data: an evening peak or a clock that stands
+still gets as many slices as it needs. They decide which task handles a row and never change a result.
+They enter the plan as a constant, so a task that is run again makes the same slices.
+"""
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from playlake.functions.frames import Transform, unchanged
+from playlake.session import parallelism
+
+# The number of rows to aim at per slice. By default every task gets several, which evens out their load.
+SLICE_ROWS_SETTING = "spark.playlake.sliceRows"
+MIN_SLICE_ROWS = 25_000
+_SLICES_PER_TASK = 8
+
+# Slices grow with the table rather than pass this number, which bounds the sample and the list of cuts.
+MAX_SLICES = 50_000
+_SAMPLES_PER_SLICE = 20
+
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+
+class Slices(NamedTuple):
+    """Whether a row's key is hot, the row's slice, and whether rows that tie in the order fill a slice."""
+
+    is_hot: Column
+    number: Column
+    has_large_tie: bool
+
+
+def find_slices(
+    source: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    prepare: Transform = unchanged,
+    row_count: int | None = None,
+) -> Slices | None:
+    """How to slice ``prepare(source)``; none if no key is large enough to need it.
+
+    ``prepare`` works row by row and is applied to the sample only. ``row_count`` saves a count of
+    ``source``; it may be too high.
+    """
+    row_count = source.count() if row_count is None else row_count
+    slice_rows = _rows_per_slice(source.sparkSession, row_count)
+    if row_count <= slice_rows:
+        return None
+    step = min(_SAMPLES_PER_SLICE, math.floor(slice_rows))
+    sample = prepare(source.sample(step / slice_rows, seed=0)).select(*keys, *order)
+    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+    cuts = (
+        sample.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(F.col("_place") % step == 0)
+        .select(key_hash.alias("key_hash"), F.to_json(F.struct(*sample.columns), _EXACT_JSON).alias("row"))
+        .collect()
+    )
+    if not cuts:
+        return None
+    is_hot = key_hash.isin(sorted({cut.key_hash for cut in cuts}))
+    number = F.when(is_hot, _cuts_passed([cut.row for cut in cuts], sample.schema)).otherwise(0)
+    return Slices(is_hot, number, has_large_tie=len(set(cuts)) < len(cuts))
+
+
+def _rows_per_slice(spark: SparkSession, row_count: int) -> float:
+    balanced = max(MIN_SLICE_ROWS, row_count / (_SLICES_PER_TASK * parallelism(spark)))
+    return max(float(spark.conf.get(SLICE_ROWS_SETTING, None) or balanced), row_count / MAX_SLICES)
+
+
+def _cuts_passed(cut_rows: Sequence[str], schema: StructType) -> Column:
+    """How many cuts lie at or before a row, by binary search."""
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut_rows)}]"), ArrayType(schema), _EXACT_JSON))
+    row = F.struct(*schema.names)
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= row, passed + stride).otherwise(passed)
+
+    strides = [2**power for power in reversed(range(len(cut_rows).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

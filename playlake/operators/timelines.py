@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from playlake.operators.event_time import timed_events
 from playlake.operators.ordering import Ordered
-from playlake.operators.parsing import timed_events
 
 
 def player_timelines(events: DataFrame, then_by: Sequence[str], carry: Sequence[str] = ()) -> Ordered:
@@ -15,5 +15,8 @@ def player_timelines(events: DataFrame, then_by: Sequence[str], carry: Sequence[
     event, so it orders those of one millisecond.
     """
     order = ["event_time", "current_score", *then_by]
-    rows = timed_events(events).selectExpr("player_id", *order, *carry)
-    return Ordered.by(rows, ["player_id"], order, row_count=events.count())
+
+    def timed(rows: DataFrame) -> DataFrame:
+        return timed_events(rows).select("player_id", *order, *carry)
+
+    return Ordered.by(events, ["player_id"], order, prepare=timed)

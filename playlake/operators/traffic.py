@@ -1,29 +1,30 @@
 """The load on the ingest service and its buffer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions import clock
-from playlake.functions.columns import named
+from playlake.functions.columns import first_at_peak
 from playlake.operators.validation import judge_requests
 
 # Clients send an event every two seconds, and the buffer is drained every ten.
-ROUND_SECONDS = 2
+SEND_SECONDS = 2
 DRAIN_SECONDS = 10
 
 
-def ingest_rounds(requests: DataFrame, round_seconds: int = ROUND_SECONDS) -> DataFrame:
-    """Requests, acceptances, rejections and rate for each sending round. Works on streams too."""
+def ingest_rounds(requests: DataFrame, seconds: int = SEND_SECONDS) -> DataFrame:
+    """Requests, acceptances, rejections and rate for each sending interval. Works on streams too."""
+    request_count = F.col("request_count")
     return (
         judge_requests(requests)
-        .groupBy(F.window("received_at", f"{round_seconds} seconds"))
-        .agg(*named(request_count="count(*)", accepted_count="count_if(accepted)"))
-        .selectExpr(
-            "window.start AS round_start",
-            "request_count",
+        .groupBy(F.window("received_at", f"{seconds} seconds"))
+        .agg(F.count("*").alias("request_count"), F.count_if("accepted").alias("accepted_count"))
+        .select(
+            F.col("window.start").alias("round_start"),
+            request_count,
             "accepted_count",
-            "request_count - accepted_count AS rejected_count",
-            f"request_count / {round_seconds} AS requests_per_second",
+            (request_count - F.col("accepted_count")).alias("rejected_count"),
+            (request_count / seconds).alias("requests_per_second"),
         )
     )
 
@@ -34,32 +35,31 @@ def peak_rates(requests: DataFrame, sustained_seconds: int = clock.MINUTE) -> Da
     Requests are counted per second first, and a day borrows the first seconds of the next, so no
     window holds much more than a day's seconds.
     """
-    day_of_second = clock.utc_date("timestamp_seconds(second_no)")
-    earliest_day = clock.utc_date(f"timestamp_seconds(second_no - {sustained_seconds - 1})")
-    stretch = f"""OVER (PARTITION BY received_date ORDER BY second_no
-        RANGE BETWEEN CURRENT ROW AND {sustained_seconds - 1} FOLLOWING)"""
+    reach = sustained_seconds - 1
+    own_day = clock.utc_date(F.timestamp_seconds("second_no"))
+    earliest_day = clock.utc_date(F.timestamp_seconds(F.col("second_no") - reach))
+    stretch = Window.partitionBy("received_date").orderBy("second_no").rangeBetween(Window.currentRow, reach)
     return (
-        requests.groupBy(*named(second_no="unix_seconds(received_at)"))
-        .agg(*named(requests="count(*)"))
-        .selectExpr("*", f"explode(sequence({earliest_day}, {day_of_second})) AS received_date")
-        .selectExpr("*", f"sum(requests) {stretch} AS stretch_requests")
-        .where(f"received_date = {day_of_second}")
+        requests.groupBy(F.unix_seconds("received_at").alias("second_no"))
+        .agg(F.count("*").alias("requests"))
+        .withColumn("received_date", F.explode(F.sequence(earliest_day, own_day)))
+        .withColumn("load", F.sum("requests").over(stretch))
+        .where(F.col("received_date") == own_day)
         .groupBy("received_date")
         .agg(
-            *named(
-                request_count="sum(requests)",
-                peak_start="timestamp_seconds(max_by(second_no, struct(stretch_requests, -second_no)))",
-                peak_requests="max(stretch_requests)",
-                peak_per_second=f"max(stretch_requests) / {sustained_seconds}",
-            )
+            F.sum("requests").alias("request_count"),
+            F.timestamp_seconds(first_at_peak("second_no", "load")).alias("peak_start"),
+            F.max("load").alias("peak_requests"),
+            (F.max("load") / sustained_seconds).alias("peak_per_second"),
         )
     )
 
 
 def drain_cycles(entries: DataFrame, cycle_seconds: int = DRAIN_SECONDS) -> DataFrame:
     """The events and bytes, line ends included, that each drain cycle moves to the archive."""
+    line_bytes = F.octet_length("entry_text").cast("bigint") + 1
     return (
-        entries.groupBy(*named(cycle_start=clock.period_start("pushed_at", cycle_seconds)))
-        .agg(*named(event_count="count(*)", byte_count="sum(octet_length(entry_text) + 1L)"))
-        .selectExpr("*", "CAST(CAST(byte_count AS DECIMAL(20, 0)) / 1024 AS DECIMAL(18, 1)) AS kilobytes")
+        entries.groupBy(clock.period_start("pushed_at", cycle_seconds).alias("cycle_start"))
+        .agg(F.count("*").alias("event_count"), F.sum(line_bytes).alias("byte_count"))
+        .withColumn("kilobytes", (F.col("byte_count").cast("decimal(20, 0)") / 1024).cast("decimal(18, 1)"))
     )

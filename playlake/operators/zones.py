@@ -2,23 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playlake.functions.columns import named
 from playlake.operators.ordering import COPIES, Ordered, latest, total
 from playlake.operators.timelines import player_timelines
 from playlake.sources.scratch import materialize
 
-_IS_MOVE = "previous_zone != zone_name"
-
 
 def zone_transitions(events: DataFrame) -> DataFrame:
     """How often each player changes zone, and in what share of their steps from one event to the next."""
     return (
         _with_previous_zone(events)
         .rows.groupBy("player_id")
-        .agg(*named(event_count=f"sum({COPIES})", transition_count=f"count_if({_IS_MOVE})"))
-        .selectExpr("*", "try_divide(transition_count, event_count - 1) AS transition_rate")
+        .agg(F.sum(COPIES).alias("event_count"), F.count_if(_is_move()).alias("transition_count"))
+        .withColumn("transition_rate", F.try_divide("transition_count", F.col("event_count") - 1))
     )
 
 
@@ -26,42 +24,55 @@ def zone_entries(events: DataFrame) -> DataFrame:
     """One row each time a player enters a zone; ``from_zone`` is null for the player's first."""
     return (
         _with_previous_zone(events)
-        .rows.where("previous_zone IS DISTINCT FROM zone_name")
-        .selectExpr("player_id", "previous_zone AS from_zone", "zone_name AS to_zone")
+        .rows.where(_is_entry())
+        .select("player_id", F.col("previous_zone").alias("from_zone"), F.col("zone_name").alias("to_zone"))
     )
 
 
 def transition_matrix(events: DataFrame) -> DataFrame:
     """The moves from each zone to each other one, their players, and their share of all moves out."""
-    moves = zone_entries(events).where("from_zone IS NOT NULL")
     cells = materialize(
-        moves.groupBy("from_zone", "to_zone").agg(*named(move_count="count(*)", player_count="count(DISTINCT player_id)"))
+        zone_entries(events)
+        .where(F.isnotnull("from_zone"))
+        .groupBy("from_zone", "to_zone")
+        .agg(F.count("*").alias("move_count"), F.count_distinct("player_id").alias("player_count"))
     )
-    moves_out = cells.groupBy("from_zone").agg(*named(moves_out="sum(move_count)"))
-    return cells.join(moves_out, "from_zone").selectExpr(*cells.columns, "move_count / moves_out AS move_share")
+    moves_out = cells.groupBy("from_zone").agg(F.sum("move_count").alias("moves_out"))
+    share = F.col("move_count") / F.col("moves_out")
+    return cells.join(moves_out, "from_zone").select(*cells.columns, share.alias("move_share"))
 
 
 def zone_stays(events: DataFrame) -> DataFrame:
     """Each player's history of unbroken stays in a zone; a stay is current until the next one begins."""
-    enters = "CAST(previous_zone IS DISTINCT FROM zone_name AS BIGINT)"
-    rows = _with_previous_zone(events, ["rings_collected"]).through(own_stay=total(enters)).rows
+    steps = _with_previous_zone(events, ["rings_collected"]).through(stay=total(_is_entry().cast("bigint")))
+    is_own, stay, copies = F.col("is_own"), F.col("stay"), F.col(COPIES)
     # The row of a move also goes to the stay that it ends, which spares a join of stays with themselves.
-    shared = rows.selectExpr("*", f"explode(IF({_IS_MOVE}, array(true, false), array(true))) AS is_own")
+    own_or_ended = F.when(_is_move(), F.lit([True, False])).otherwise(F.lit([True]))
     return (
-        shared.selectExpr("*", "IF(is_own, own_stay, own_stay - 1) AS stay_no")
-        .groupBy("player_id", "stay_no", *named(stay_zone="IF(is_own, zone_name, previous_zone)"))
+        steps.rows.withColumn("is_own", F.explode(own_or_ended))
+        .groupBy(
+            "player_id",
+            F.when(is_own, stay).otherwise(stay - 1).alias("stay_no"),
+            F.when(is_own, F.col("zone_name")).otherwise(F.col("previous_zone")).alias("zone_name"),
+        )
         .agg(
-            *named(
-                entered_at="min(event_time)",
-                left_at="min(event_time) FILTER (WHERE NOT is_own)",
-                event_count=f"sum({COPIES}) FILTER (WHERE is_own)",
-                total_rings=f"sum(rings_collected * {COPIES}) FILTER (WHERE is_own)",
-            )
+            F.min("event_time").alias("entered_at"),
+            F.min(F.when(~is_own, F.col("event_time"))).alias("left_at"),
+            F.sum(F.when(is_own, copies)).alias("event_count"),
+            F.sum(F.when(is_own, copies * F.col("rings_collected"))).alias("total_rings"),
         )
-        .withColumnRenamed("stay_zone", "zone_name")
     )
 
 
 def _with_previous_zone(events: DataFrame, carry: Sequence[str] = ()) -> Ordered:
-    timelines = player_timelines(events.where("zone_name IS NOT NULL"), ["zone_name"], carry)
-    return timelines.before(previous_zone=latest("zone_name"))
+    timelines = player_timelines(events.where(F.isnotnull("zone_name")), ["zone_name"], carry)
+    return timelines.before(previous_zone=latest(F.col("zone_name")))
+
+
+def _is_move() -> Column:
+    return F.col("previous_zone") != F.col("zone_name")
+
+
+def _is_entry() -> Column:
+    """Whether an event is a move or the player's first."""
+    return ~F.col("previous_zone").eqNullSafe(F.col("zone_name"))

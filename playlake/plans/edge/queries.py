@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.jobs import edge
 from playlake.jobs.archive import migrate_archive
-from playlake.operators import quality, traffic, validation
-from playlake.operators.ordering import numbered
-from playlake.operators.parsing import parse_events
+from playlake.operators import drift, traffic, validation
+from playlake.operators.ordering import Ordered, numbered
+from playlake.operators.parsing import with_event_fields
 from playlake.operators.reports import standard_report
-from playlake.schema import DELIVERY_KEY, POSITION
+from playlake.schema import POSITION, REQUIRED_AT_EDGE
 from playlake.sources.dataset import Dataset
 from playlake.sources.files import read_lines
 from playlake.sources.log import FileLog
@@ -47,12 +47,12 @@ def edge_validation_coerced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_vs_lake_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the edge's validation and the lake's parse disagree."""
-    return quality.verdict_comparison(Dataset(spark, data_dir).requests)
+    return drift.verdict_comparison(Dataset(spark, data_dir).requests)
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that clients really send."""
-    return quality.field_census(Dataset(spark, data_dir).requests)
+    return drift.field_census(Dataset(spark, data_dir).requests)
 
 
 def ingest_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +79,11 @@ def buffer_drain_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_to_log_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the archive onto a keyed log, and return its records with each one's place among its player's."""
+    """Move the archive onto a keyed log, and return its records, numbered for each player."""
     log = FileLog(spark, workspace(spark))
     migrate_archive(Dataset(spark, data_dir).read("archive_lines"), log)
     records = log.read_traced().selectExpr("source_id AS line_id", *_MESSAGE_AS_TEXT, *POSITION)
-    return numbered(records, ["msg_key"], ["log_offset"], "key_place").select(
+    return numbered(Ordered.by(records, ["msg_key"], ["log_offset"]), "key_place").select(
         "line_id", "msg_key", "msg_value", "key_place", *POSITION
     )
 
@@ -97,10 +97,8 @@ def requests_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole buffer route, from requests through the buffer into a new archive, and return its lines."""
+    """Run the whole buffer route, from requests through the buffer into a new archive; return its lines."""
     work = workspace(spark)
     requests = Dataset(spark, data_dir).stream("edge_requests")
     catch_up(*buffer_route(requests, f"{work}/buffer", f"{work}/archive", f"{work}/checkpoints"))
-    return parse_events(read_lines(spark, f"{work}/archive"), "line_text", keep=["line_text"]).selectExpr(
-        *DELIVERY_KEY, "size(array_distinct(json_object_keys(line_text))) AS field_count", "line_text"
-    )
+    return with_event_fields(read_lines(spark, f"{work}/archive"), "line_text", REQUIRED_AT_EDGE)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.operators import engagement, scores, sessions, zones
+from playlake.operators import engagement, peaks, scores, sessions, zones
 from playlake.sources.dataset import Dataset
 
 
@@ -33,7 +33,7 @@ def zone_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_peak_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's busiest trailing minute."""
-    return engagement.player_peak_activity(Dataset(spark, data_dir).lake)
+    return peaks.player_peak_activity(Dataset(spark, data_dir).lake)
 
 
 def player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +63,4 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concurrent_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's peak of players who are online together."""
-    return engagement.concurrent_players(Dataset(spark, data_dir).lake)
+    return peaks.concurrent_players(Dataset(spark, data_dir).lake)

@@ -1,9 +1,9 @@
 """Stream jobs over the dataset. Each runs until it has caught up, and returns what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.functions.columns import named
 from playlake.operators.offsets import committed_offsets
 from playlake.operators.reports import standard_report
 from playlake.schema import POSITION
@@ -55,8 +55,8 @@ def report_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     def report(phase: str) -> DataFrame:
         lake = Table(spark, run.table)
         snapshot = lake.head()
-        return standard_report(lake.read(snapshot)).selectExpr(
-            f"'{phase}' AS phase", f"{snapshot.number}L AS commit_number", "*"
+        return standard_report(lake.read(snapshot)).select(
+            F.lit(phase).alias("phase"), F.lit(snapshot.number).cast("bigint").alias("commit_number"), "*"
         )
 
     writer = _resume_lake_copy(run)
@@ -89,7 +89,7 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_two_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the lake and a raw copy from one log at the same time, and return what each holds per partition."""
+    """Feed the lake and a raw copy from one log at once, and return what each holds per partition."""
     run = _Run(spark, data_dir)
     consumers = [
         ingest.start_lake_writer(run.log, run.table, f"{run.checkpoint}/lake", CATCH_UP, keep_position=True),
@@ -102,7 +102,11 @@ def stream_two_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("'lake' AS consumer_name", *POSITION)
         .union(run.read(run.side).selectExpr("'raw'", *POSITION))
         .groupBy("consumer_name", "log_partition")
-        .agg(*named(record_count="count(*)", first_offset="min(log_offset)", last_offset="max(log_offset)"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.min("log_offset").alias("first_offset"),
+            F.max("log_offset").alias("last_offset"),
+        )
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.jobs import reporting
-from playlake.operators import reports
+from playlake.operators import leaderboards, reports
 from playlake.sources.dataset import Dataset
 from playlake.sources.scratch import workspace
 
@@ -30,7 +30,7 @@ def events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_players_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players with the highest sum of reported scores."""
-    return reports.top_players_by_score(Dataset(spark, data_dir).lake)
+    return leaderboards.top_players_by_score(Dataset(spark, data_dir).lake)
 
 
 def events_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def rings_by_character(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_players_final_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players with the highest score really reached."""
-    return reports.top_players_by_final_score(Dataset(spark, data_dir).lake)
+    return leaderboards.top_players_by_final_score(Dataset(spark, data_dir).lake)
 
 
 def report_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +55,9 @@ def report_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best players of each zone."""
-    return reports.zone_leaderboards(Dataset(spark, data_dir).lake)
+    return leaderboards.zone_leaderboards(Dataset(spark, data_dir).lake)
 
 
 def player_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's totals and rank."""
-    return reports.player_rankings(Dataset(spark, data_dir).lake)
+    return leaderboards.player_rankings(Dataset(spark, data_dir).lake)

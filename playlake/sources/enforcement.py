@@ -1,36 +1,38 @@
 """Schema enforcement: a batch fits its table as it is, or it is refused whole."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playlake.functions.columns import any_of
+
 
 class SchemaMismatch(ValueError):
     """A batch does not fit its table; the message names the column."""
 
 
-def conform(rows: DataFrame, schema: StructType, added: Mapping[str, str]) -> DataFrame:
-    """``rows`` in the column order of ``schema``, followed by the ``added`` expressions.
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` in the column order of ``schema``.
 
     Columns match by name, and an absent optional column is filled with null. Nothing is cast and
     nothing is dropped, which is why this does not use ``DataFrame.to``.
     """
     offered, expected = dict(rows.dtypes), {field.name: field.dataType.simpleString() for field in schema}
     for name, offered_type in offered.items():
-        if name in added:
-            continue
         if name not in expected:
             raise SchemaMismatch(f"column {name} is not in the table")
         if offered_type != expected[name]:
             raise SchemaMismatch(f"column {name} is {offered_type}, but the table holds {expected[name]}")
-    for field in schema:
-        if field.name not in offered and not field.nullable:
+    if rows.columns == schema.names:
+        return rows
+    absent = [field for field in schema if field.name not in offered]
+    for field in absent:
+        if not field.nullable:
             raise SchemaMismatch(f"required column {field.name} is absent")
-    return rows.selectExpr(
-        *(f"`{name}`" if name in offered else f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in expected.items()),
-        *(f"{expression} AS {name}" for name, expression in added.items()),
-    )
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+    return rows.withColumns(nulls).select(*schema.names)
 
 
 def unproven_columns(rows: DataFrame, schema: StructType) -> list[str]:
@@ -40,7 +42,6 @@ def unproven_columns(rows: DataFrame, schema: StructType) -> list[str]:
 
 def refuse_nulls(written: DataFrame, required: Sequence[str]) -> None:
     """Raise if a required column of freshly written files has a null. Parquet tells from its statistics."""
-    first_null = f"CASE {' '.join(f'WHEN `{name}` IS NULL THEN {name!r}' for name in required)} END"
-    any_null = " OR ".join(f"`{name}` IS NULL" for name in required)
-    if found := written.where(any_null).selectExpr(f"min({first_null})").first()[0]:
+    null_column = F.coalesce(*(F.when(F.isnull(name), name) for name in required))
+    if found := written.where(any_of(map(F.isnull, required))).agg(F.min(null_column)).first()[0]:
         raise SchemaMismatch(f"required column {found} holds a null")

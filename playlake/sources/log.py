@@ -9,10 +9,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playlake.operators.ordering import numbered
+from playlake.functions.columns import all_of, any_of
+from playlake.operators.ordering import Ordered, numbered
 from playlake.schema import LOG_SCHEMA
 from playlake.session import parallelism
 from playlake.sources.files import read_files, stream_files
@@ -85,17 +87,18 @@ class FileLog:
         if head.holds(mark):
             return
         starts = head.notes.get("next_offsets", [0] * self.partitions)
-        partition = f"pmod(xxhash64(msg_key), {len(starts)}) AS log_partition"
-        with brief_copy(messages.selectExpr("*", partition)) as placed:
+        partition = F.pmod(F.xxhash64("msg_key"), len(starts))
+        with brief_copy(messages.withColumn("log_partition", partition)) as placed:
             sizes = dict(placed.groupBy("log_partition").count().collect())
-            start = f"array({', '.join(f'{offset}L' for offset in starts)})[CAST(log_partition AS INT)]"
-            records = numbered(placed, ["log_partition"], order, "place", sum(sizes.values())).selectExpr(
-                f"{start} + place - 1 AS log_offset",
+            ordered = Ordered.by(placed, ["log_partition"], order, row_count=sum(sizes.values()))
+            start = F.get(F.lit(starts), F.col("log_partition").cast("int"))
+            records = numbered(ordered, "place").select(
+                (start + F.col("place") - 1).alias("log_offset"),
                 "log_partition",
-                f"'{DEFAULT_TOPIC}' AS topic",
+                F.lit(DEFAULT_TOPIC).alias("topic"),
                 "logged_at",
-                "CAST(msg_key AS BINARY) AS msg_key",
-                "CAST(msg_value AS BINARY) AS msg_value",
+                F.col("msg_key").cast("binary"),
+                F.col("msg_value").cast("binary"),
                 "source_id",
             )
             ends = [offset + sizes.get(number, 0) for number, offset in enumerate(starts)]
@@ -183,10 +186,10 @@ def to_kafka_columns(messages: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _between(start: Offsets | None, end: Offsets | None) -> str:
+def _between(start: Offsets | None, end: Offsets | None) -> Column:
     """A filter of plain comparisons, which Parquet can answer from its statistics."""
-    bounds = [f"(log_partition != {int(part)} OR log_offset >= {int(at)})" for part, at in (start or {}).items()]
-    if end is not None:
-        below = [f"(log_partition = {int(part)} AND log_offset < {int(at)})" for part, at in end.items()]
-        bounds.append(f"({' OR '.join(below) or 'false'})")
-    return " AND ".join(bounds) or "true"
+    partition, offset = F.col("log_partition"), F.col("log_offset")
+    started = all_of((partition != number) | (offset >= at) for number, at in (start or {}).items())
+    if end is None:
+        return started
+    return started & any_of((partition == number) & (offset < at) for number, at in end.items())

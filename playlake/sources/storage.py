@@ -1,7 +1,7 @@
 """The few file operations that tables need, on any file system that Spark can reach."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,38 +11,24 @@ class Storage:
     """The Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._path = self._java("org.apache.hadoop.fs.Path")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names of a folder's children; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        children = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path(folder)))
-        if not len(children):
-            return []
-        # One string of the form {path,path} crosses into Python far faster than one object per child.
-        joined = self._java("org.apache.commons.lang3.ArrayUtils").toString(children)
-        parent = children[0].toString().rpartition("/")[0]
-        return sorted(f",{joined[1:-1]}".split(f",{parent}/")[1:])
+    def names_descending(self, folder: str, pattern: str) -> Iterator[str]:
+        """The names of a folder's children that match a glob pattern; none if it does not exist."""
+        children = self._files.globStatus(self._path(f"{folder}/{pattern}")) or []
+        return (child.getPath().getName() for child in reversed(children))
 
     def read_text(self, path: str) -> str:
-        stream = self._files.open(self._path(path))
-        try:
+        with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        stream = self._files.create(self._path(path))
-        try:
+        with closing(self._files.create(self._path(path))) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def move_unless_taken(self, folder: str, target: str) -> bool:
         """Rename ``folder`` to ``target`` in one step; return false if someone else got there first."""
@@ -79,6 +65,3 @@ class Storage:
     def _rename(self, source: str, target: str) -> None:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
-
-    def _java(self, class_name: str):
-        return getattr(self._jvm, class_name)

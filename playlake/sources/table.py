@@ -9,7 +9,7 @@ Nothing that was published is ever deleted, so a running query keeps its files.
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any, NamedTuple, Self
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playlake.functions.frames import Transform, unchanged
 from playlake.session import default_settings
 from playlake.sources.enforcement import conform, refuse_nulls, unproven_columns
 from playlake.sources.storage import Storage
@@ -33,6 +34,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Unlike Spark's default encoding, this one has statistics to skip by and is read alike by all engines.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+Notes = Mapping[str, Any]
+
+# Given the table's folders and the newly written ones, which of the former stay.
+_Keep = Callable[[list[str], list[str]], list[str]]
+
 
 class BatchMark(NamedTuple):
     """Names one batch of one writer. A table takes each batch once, however often it is offered."""
@@ -54,14 +60,14 @@ class Commit:
     last_batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    @property
-    def name(self) -> str:
-        return f"{_COMMIT_PREFIX}{self.number:010d}"
-
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.schema_json)
 
+    @property
+    def stored_schema(self) -> StructType:
+        return self.schema.add(DELETED, "boolean").add(_VERSION, "long") if self.keys else self.schema
+
     def holds(self, mark: BatchMark | None) -> bool:
         return mark is not None and self.last_batches.get(mark.writer, -1) >= mark.batch_id
 
@@ -75,7 +81,7 @@ class Table:
         self._storage = Storage(spark, path)
 
     def exists(self) -> bool:
-        return bool(self._commit_names())
+        return any(self._commits_newest_first())
 
     def create(
         self,
@@ -90,25 +96,24 @@ class Table:
         In a table with ``keys`` a row supersedes all earlier rows of its key. ``partition_by`` names a
         date column; each write then has one folder per day.
         """
-        names = [name for name in self._storage.names_in(self.path) if not name.startswith(("_", "."))]
-        if any(name.startswith(_COMMIT_PREFIX) for name in names):
+        visible = next(self._storage.names_descending(self.path, "[!_.]*"), None)
+        if self.exists():
             return self
-        if names:
-            raise FileExistsError(f"{self.path} holds files that a new table would hide, such as {names[0]}")
+        if visible:
+            raise FileExistsError(f"{self.path} holds files that a new table would hide, such as {visible}")
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        first = Commit(schema.jsonValue(), file_format, list(keys), partition_by)
         with self._storage.folder_for_block(self.path, "_staged") as staged:
-            self._publish(staged, first)
+            self._publish(staged, Commit(schema.jsonValue(), file_format, list(keys), partition_by))
         return self
 
     def head(self) -> Commit:
         """The newest commit."""
-        names = self._commit_names()
-        if not names:
+        newest = next(self._commits_newest_first(), None)
+        if newest is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return Commit(**json.loads(self._storage.read_text(f"{self.path}/{names[-1]}/{_COMMIT_FILE}")))
+        return Commit(**json.loads(self._storage.read_text(f"{self.path}/{newest}/{_COMMIT_FILE}")))
 
-    def read(self, commit: Commit | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, commit: Commit | None = None, narrow: Transform = unchanged) -> DataFrame:
         """The rows as of ``commit``, by default the newest. Later writes do not change the result.
 
         ``narrow`` filters the stored rows before a keyed table picks the newest of each key, which keeps
@@ -116,23 +121,19 @@ class Table:
         """
         commit = commit or self.head()
         rows = self.stored_rows(commit, commit.folders, narrow)
-        return (rows.where(f"NOT {DELETED}") if commit.keys else rows).selectExpr(*commit.schema.names)
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, _VERSION) if commit.keys else rows
 
-    def stored_rows(
-        self, commit: Commit, folders: Sequence[str], narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def stored_rows(self, commit: Commit, folders: Sequence[str], narrow: Transform = unchanged) -> DataFrame:
         """What ``folders`` hold, fit for ``rewrite``: in a keyed table the newest row or removal per key."""
-        schema = commit.schema.add(DELETED, "boolean").add(_VERSION, "long") if commit.keys else commit.schema
-        reader = self.spark.read.format(commit.file_format).schema(schema).options(basePath=self.path, lineSep="\n")
-        rows = reader.load(self.paths(folders)).selectExpr(*schema.names)
+        schema, options = commit.stored_schema, {"basePath": self.path, "lineSep": "\n"}
+        files = self.spark.read.load(self.paths(folders), commit.file_format, schema, **options)
+        rows = files.selectExpr(*schema.names)
         if not folders:
-            return rows.where("false")
-        if narrow:
-            rows = narrow(rows)
-        if commit.keys and len(set(map(_commit_of, folders))) > 1:
-            age = F.row_number().over(Window.partitionBy(*commit.keys).orderBy(F.desc(_VERSION)))
-            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
-        return rows
+            return rows.limit(0)
+        if not commit.keys or len(set(map(_commit_of, folders))) == 1:
+            return narrow(rows)
+        age = F.row_number().over(Window.partitionBy(*commit.keys).orderBy(F.desc(_VERSION)))
+        return narrow(rows).withColumn("_age", age).where("_age = 1").drop("_age")
 
     def paths(self, folders: Sequence[str] | None = None) -> list[str]:
         """The full paths of ``folders``, by default the current ones: what another engine should read."""
@@ -141,76 +142,68 @@ class Table:
     def retired_paths(self) -> list[str]:
         """Commit folders that the table no longer needs; delete them once no old query is running."""
         head = self.head()
-        needed = set(map(_commit_of, head.folders))
-        return self.paths([name for name in self._commit_names() if name < head.name and name not in needed])
+        older = {name for name in self._commits_newest_first() if name < _commit_name(head.number)}
+        return self.paths(sorted(older.difference(map(_commit_of, head.folders))))
 
-    def append(
-        self, rows: DataFrame, mark: BatchMark | None = None, notes: Mapping[str, Any] | None = None
-    ) -> Commit:
-        """Add ``rows`` and ``notes`` in one commit. In a keyed table this is an upsert, of one row per key."""
-        return self._write(rows, lambda old, new: old + new, mark, notes)
+    def append(self, rows: DataFrame, mark: BatchMark | None = None, notes: Notes | None = None) -> Commit:
+        """Add ``rows`` and ``notes`` in one commit. In a keyed table this upserts one row per key."""
+        return self._write(rows, lambda old, _new: old, mark, notes)
 
     def replace(self, rows: DataFrame, mark: BatchMark | None = None) -> Commit:
         """Make ``rows`` the whole content of the table."""
-        return self._write(rows, lambda _old, new: new, mark)
+        return self._write(rows, lambda _old, _new: [], mark)
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[date | None] = ()) -> Commit:
         """Replace the days that ``rows`` fall into, drop the ``emptied`` ones, and keep all others."""
-        column = self.head().partition_by
-        dropped = {f"{column}={day or _NULL_PARTITION}" for day in emptied}
 
-        def combine(old: list[str], new: list[str]) -> list[str]:
-            replaced = {*dropped, *map(_partition_of, new)}
-            return [folder for folder in old if _partition_of(folder) not in replaced] + new
+        def other_days(old: list[str], new: list[str]) -> list[str]:
+            replaced = {*map(_day_of, new), *(str(day or _NULL_PARTITION) for day in emptied)}
+            return [folder for folder in old if _day_of(folder) not in replaced]
 
-        return self._write(rows, combine)
+        return self._write(rows, other_days)
 
     def rewrite(self, folders: Collection[str], stored_rows: DataFrame) -> Commit:
         """Swap ``folders`` for new files with their ``stored_rows``, keeping what was appended meanwhile."""
         swapped = set(folders)
 
-        def combine(old: list[str], new: list[str]) -> list[str]:
+        def other_folders(old: list[str], _new: list[str]) -> list[str]:
             if not swapped.issubset(old):
                 raise RuntimeError(f"another job has replaced the same files of {self.path}")
-            return [folder for folder in old if folder not in swapped] + new
+            return [folder for folder in old if folder not in swapped]
 
-        return self._commit(self.head(), stored_rows, combine)
+        return self._commit(self.head(), stored_rows, other_folders)
 
     def _write(
-        self,
-        rows: DataFrame,
-        combine: Callable[[list[str], list[str]], list[str]],
-        mark: BatchMark | None = None,
-        notes: Mapping[str, Any] | None = None,
+        self, rows: DataFrame, keep: _Keep, mark: BatchMark | None = None, notes: Notes | None = None
     ) -> Commit:
         head = self.head()
         if head.holds(mark):
             return head
+        if head.keys:
+            rows = rows.withColumn(_VERSION, F.lit(head.number + 1).cast("bigint"))
+        rows = conform(rows, head.stored_schema)
         if head.partition_by:
             # Gives a small day one file and splits a large one among many tasks.
             rows = rows.hint("rebalance", F.col(head.partition_by))
-        bookkeeping = {}
-        if head.keys:
-            deleted = f"{DELETED} IS TRUE" if DELETED in rows.columns else "false"
-            bookkeeping = {DELETED: deleted, _VERSION: f"{head.number + 1}L"}
-        return self._commit(head, conform(rows, head.schema, bookkeeping), combine, mark, notes)
+        return self._commit(head, rows, keep, mark, notes)
 
     def _commit(
         self,
         head: Commit,
         rows: DataFrame,
-        combine: Callable[[list[str], list[str]], list[str]],
+        keep: _Keep,
         mark: BatchMark | None = None,
-        notes: Mapping[str, Any] | None = None,
+        notes: Notes | None = None,
     ) -> Commit:
         """Stage ``rows``, then publish them on top of whichever commit is newest by then."""
         with self._storage.folder_for_block(self.path, "_staged") as staged:
-            partitions = self._stage(head, rows, staged)
+            parts = self._stage(head, rows, staged)
             while not (head := self.head()).holds(mark):
-                commit = replace(head, number=head.number + 1)
+                new = [_commit_name(head.number + 1) + part for part in parts]
                 commit = replace(
-                    commit,
-                    folders=combine(head.folders, [commit.name + partition for partition in partitions]),
+                    head,
+                    number=head.number + 1,
+                    folders=keep(head.folders, new) + new,
                     last_batches=head.last_batches | dict([mark] if mark else []),
                     notes=head.notes | dict(notes or {}),
                 )
@@ -220,35 +213,43 @@ class Table:
 
     def _stage(self, head: Commit, rows: DataFrame, staged: str) -> list[str]:
         """Write the files, and return the data folders as suffixes of the staged folder's path."""
-        partition_by = [head.partition_by] if head.partition_by else []
         with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-            rows.write.save(staged, head.file_format, mode="append", partitionBy=partition_by)
+            rows.write.save(staged, head.file_format, mode="append", partitionBy=head.partition_by)
         if required := unproven_columns(rows, head.schema):
             refuse_nulls(self.spark.read.load(staged, head.file_format, head.schema), required)
-        if not partition_by:
+        if not head.partition_by:
             return [""]
-        return [f"/{name}" for name in self._storage.names_in(staged) if "=" in name]
+        return sorted(f"/{name}" for name in self._storage.names_descending(staged, "*=*"))
 
     def _publish(self, staged: str, commit: Commit) -> bool:
         self._storage.write_text(f"{staged}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
-        return self._storage.move_unless_taken(staged, f"{self.path}/{commit.name}")
+        return self._storage.move_unless_taken(staged, f"{self.path}/{_commit_name(commit.number)}")
 
-    def _commit_names(self) -> list[str]:
-        return [name for name in self._storage.names_in(self.path) if name.startswith(_COMMIT_PREFIX)]
+    def _commits_newest_first(self) -> Iterator[str]:
+        return self._storage.names_descending(self.path, f"{_COMMIT_PREFIX}*")
+
+
+def table_for(rows: DataFrame, path: str, keys: Sequence[str] = (), partition_by: str | None = None) -> Table:
+    """The table at ``path``, made with the columns of a batch or stream if it is missing."""
+    return Table(rows.sparkSession, path).create(rows.schema.toNullable(), keys=keys, partition_by=partition_by)
 
 
 def write_new_table(rows: DataFrame, path: str) -> Table:
     """Store ``rows`` as a table of their own. A path that already has rows is refused, not added to."""
-    table = Table(rows.sparkSession, path).create(rows.schema.toNullable())
+    table = table_for(rows, path)
     if table.head().folders:
         raise FileExistsError(f"there is a table at {path} already")
     table.append(rows)
     return table
 
 
+def _commit_name(number: int) -> str:
+    return f"{_COMMIT_PREFIX}{number:010d}"
+
+
 def _commit_of(folder: str) -> str:
     return folder.partition("/")[0]
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+def _day_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -1,30 +1,30 @@
 """Live tables whose rows are streaming aggregations in Spark's state store.
 
-Devices send late and their clocks can be years off, so by default no watermark closes a window: every
-event counts, whenever it is read.
+Devices send late and their clocks can be years off, so no watermark closes a window: every event
+counts, whenever it is read.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.functions.columns import named
 from playlake.operators import reports, traffic
-from playlake.operators.parsing import parse_events, timed_events
+from playlake.operators.event_time import timed_events
+from playlake.operators.parsing import parse_events
 from playlake.sources.log import Log
 from playlake.sources.scratch import cached
-from playlake.sources.table import BatchMark, Table
+from playlake.sources.table import BatchMark, Table, table_for
 from playlake.streaming.runner import NONSTOP, Trigger, start_stateful
 
 
-def start_live_report(log: Log, report_path: str, checkpoint: str, trigger: Trigger = NONSTOP) -> StreamingQuery:
+def start_live_report(log: Log, table_path: str, checkpoint: str, trigger: Trigger = NONSTOP) -> StreamingQuery:
     """Keep the standard report current straight from the log.
 
     A negative score can let any player back into the top places, so each batch ranks all the sums in
     the state. No event is read twice.
     """
     amounts = reports.report_amounts(parse_events(log.stream()))
-    report = Table(amounts.sparkSession, report_path).create(reports.REPORT_COLUMNS)
+    report = Table(amounts.sparkSession, table_path).create(reports.REPORT_SCHEMA)
 
     def publish(table: Table, all_amounts: DataFrame, mark: BatchMark) -> None:
         with cached(all_amounts):
@@ -36,19 +36,26 @@ def start_live_report(log: Log, report_path: str, checkpoint: str, trigger: Trig
 def start_ingest_rounds(
     requests: DataFrame, table_path: str, checkpoint: str, trigger: Trigger = NONSTOP
 ) -> StreamingQuery:
-    """Keep the requests, acceptances and rejections of each sending round current. A day adds 43,200 state rows."""
-    rounds = traffic.ingest_rounds(requests)
-    table = Table(requests.sparkSession, table_path).create(rounds.schema.toNullable(), keys=["round_start"])
-    return start_stateful(rounds, table, checkpoint, trigger)
+    """Keep the requests, acceptances and rejections of every two seconds current.
+
+    A day adds 43,200 rows to the state, however many requests it has.
+    """
+    rates = traffic.ingest_rounds(requests)
+    return start_stateful(rates, table_for(rates, table_path, keys=["round_start"]), checkpoint, trigger)
 
 
-def start_player_windows(log: Log, table_path: str, checkpoint: str, trigger: Trigger = NONSTOP) -> StreamingQuery:
+def start_player_windows(
+    log: Log, table_path: str, checkpoint: str, trigger: Trigger = NONSTOP
+) -> StreamingQuery:
     """Keep each player's events, rings and best score per minute of event time current."""
     windows = (
         timed_events(parse_events(log.stream()))
-        .groupBy("player_id", F.window("event_time", "1 minute"))
-        .agg(*named(event_count="count(*)", total_rings="sum(rings_collected)", best_score="max(current_score)"))
-        .selectExpr("player_id", "window.start AS window_start", "event_count", "total_rings", "best_score")
+        .groupBy("player_id", F.window("event_time", "1 minute").start.alias("window_start"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.sum("rings_collected").alias("total_rings"),
+            F.max("current_score").alias("best_score"),
+        )
     )
-    table = Table(windows.sparkSession, table_path).create(windows.schema.toNullable(), keys=["player_id", "window_start"])
+    table = table_for(windows, table_path, keys=["player_id", "window_start"])
     return start_stateful(windows, table, checkpoint, trigger)

@@ -1,6 +1,7 @@
 """The buffer route's stream jobs: drain the buffer to an NDJSON archive, and load that into the lake."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.operators.parsing import parse_events
@@ -18,14 +19,17 @@ def stream_buffer(spark: SparkSession, buffer_path: str) -> DataFrame:
     return stream_lines(spark, buffer_path).withColumnRenamed("line_text", "entry_text")
 
 
-def start_drain(buffer: DataFrame, archive_path: str, checkpoint: str, trigger: Trigger = DRAIN_CYCLE) -> StreamingQuery:
+def start_drain(
+    buffer: DataFrame, archive_path: str, checkpoint: str, trigger: Trigger = DRAIN_CYCLE
+) -> StreamingQuery:
     """Append each ``entry_text`` of the buffer stream to the archive as one line, starting with the backlog.
 
     An entry counts as drained only once its line is committed, so a failed cycle loses nothing. Entries
     are not parsed; only a raw line break, which would split the line, becomes a space.
     """
     archive = line_table(buffer.sparkSession, archive_path)
-    lines = buffer.selectExpr(r"replace(replace(entry_text, '\r', ' '), '\n', ' ') AS line_text")
+    one_line = F.replace(F.replace("entry_text", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    lines = buffer.select(one_line.alias("line_text"))
     return start_appending(count_lines(lines), archive, checkpoint, trigger)
 
 

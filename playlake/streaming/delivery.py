@@ -1,6 +1,7 @@
 """Matches the request stream with the log stream to find accepted events that were not logged in time."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.functions import clock
@@ -8,8 +9,8 @@ from playlake.operators.reconciliation import DELIVERY_SECONDS, delivery_verdict
 from playlake.schema import DELIVERY_KEY
 from playlake.sources.log import Log
 from playlake.sources.scratch import cached
-from playlake.sources.table import BatchMark, Table
-from playlake.streaming import lookback
+from playlake.sources.table import BatchMark, Table, table_for
+from playlake.streaming.lookback import TimeRange, touched_ranges, within
 from playlake.streaming.runner import NONSTOP, Trigger, start_batches, upsert
 
 _VERDICT_SCHEMA = "request_id BIGINT, delivered BOOLEAN, first_logged_at TIMESTAMP"
@@ -18,7 +19,7 @@ _VERDICT_SCHEMA = "request_id BIGINT, delivered BOOLEAN, first_logged_at TIMESTA
 def start_delivery_match(
     requests: DataFrame,
     log: Log,
-    verdicts_path: str,
+    table_path: str,
     state_path: str,
     checkpoint: str,
     trigger: Trigger = NONSTOP,
@@ -31,25 +32,28 @@ def start_delivery_match(
     every copy of an event with every other. Here both sides are recorded in the table at ``state_path``,
     and a batch judges again only the requests with its own events and hours.
     """
-    seen = sightings(requests, log.stream()).selectExpr("*", f"{clock.utc_date('seen_at')} AS seen_date")
-    spark = seen.sparkSession
-    verdicts = Table(spark, verdicts_path).create(_VERDICT_SCHEMA, keys=["request_id"])
-    history = Table(spark, state_path).create(seen.schema.toNullable(), partition_by="seen_date")
+    seen = sightings(requests, log.stream()).withColumn("seen_date", clock.utc_date("seen_at"))
+    verdicts = Table(seen.sparkSession, table_path).create(_VERDICT_SCHEMA, keys=["request_id"])
+    history = table_for(seen, state_path, partition_by="seen_date")
 
     def write(batch: DataFrame, mark: BatchMark) -> None:
         with cached(batch):
-            ranges = lookback.touched_ranges(batch, "seen_at", within_seconds)
-            # A request at the edge of a range may match a record up to the limit beyond it.
-            wider = [(low, high + within_seconds) for low, high in ranges]
-            stored = (
-                history.read()
-                .where(lookback.within(wider, "seen_at", "seen_date"))
-                .where(f"request_id IS NULL OR {lookback.within(ranges, 'seen_at', 'seen_date')}")
-                .join(batch.select(*DELIVERY_KEY).distinct(), list(DELIVERY_KEY), "left_semi")
-            )
-            with cached(batch.unionByName(stored)) as relevant:
+            stored = history.read(narrow=lambda rows: _affected(rows, batch, within_seconds))
+            with cached(stored):
                 # The verdicts are written first, so a repeated batch never finds itself in the state.
-                upsert(verdicts, delivery_verdicts(relevant, within_seconds), mark)
+                upsert(verdicts, delivery_verdicts(batch.unionByName(stored), within_seconds), mark)
             history.append(batch, mark)
 
     return start_batches(seen, write, checkpoint, trigger)
+
+
+def _affected(stored: DataFrame, batch: DataFrame, within_seconds: int) -> DataFrame:
+    """The stored requests whose verdict the batch can change, and the records that any verdict needs."""
+    for_requests = touched_ranges(batch, "seen_at", within_seconds)
+    # A request at the end of a range may match a record up to the limit beyond it.
+    for_records = [TimeRange(low, high + within_seconds) for low, high in for_requests]
+    return (
+        stored.where(within(for_records, "seen_at", "seen_date"))
+        .where(F.isnull("request_id") | within(for_requests, "seen_at", "seen_date"))
+        .join(batch.select(*DELIVERY_KEY).distinct(), list(DELIVERY_KEY), "left_semi")
+    )

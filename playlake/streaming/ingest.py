@@ -4,18 +4,16 @@ Each job starts at the earliest offsets, goes on past lost ones, and keeps a che
 restart neither repeats nor skips a record.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.functions.columns import named
 from playlake.operators.log_health import DELAY_TOLERANCE_SECONDS, with_timeliness
 from playlake.operators.parsing import parse_events, parse_with_faults
-from playlake.schema import LAKE_COLUMNS, LAKE_SCHEMA, LOG_SCHEMA, POSITION, POSITIONED_LAKE_SCHEMA
+from playlake.schema import LAKE_SCHEMA, POSITION, POSITIONED_LAKE_SCHEMA
 from playlake.sources.lake import lake_table
 from playlake.sources.log import Log, Offsets
-from playlake.sources.table import Table
+from playlake.sources.table import Table, table_for
 from playlake.streaming.metrics import count_events
 from playlake.streaming.runner import NONSTOP, Trigger, start_appending, start_splitting, start_stateful
 
@@ -39,29 +37,32 @@ def start_lake_writer(
     """
     events = count_events(parse_events(log.stream(start), keep=POSITION if keep_position else ()))
     if table_format != "parquet":
-        return events.writeStream.trigger(**trigger).start(lake_path, table_format, checkpointLocation=checkpoint)
-    lake = Table(events.sparkSession, lake_path).create(POSITIONED_LAKE_SCHEMA if keep_position else LAKE_SCHEMA)
-    return start_appending(events, lake, checkpoint, trigger)
+        writer = events.writeStream.trigger(**trigger)
+        return writer.start(lake_path, table_format, checkpointLocation=checkpoint)
+    schema = POSITIONED_LAKE_SCHEMA if keep_position else LAKE_SCHEMA
+    return start_appending(events, Table(events.sparkSession, lake_path).create(schema), checkpoint, trigger)
 
 
 def start_raw_copy(log: Log, table_path: str, checkpoint: str, trigger: Trigger = NONSTOP) -> StreamingQuery:
-    """An independent consumer that keeps every record unchanged, beyond the log's retention."""
+    """Keep every record unchanged beyond the log's retention, as a consumer of its own."""
     records = log.stream()
-    return start_appending(records, Table(records.sparkSession, table_path).create(LOG_SCHEMA), checkpoint, trigger)
+    return start_appending(records, table_for(records, table_path), checkpoint, trigger)
 
 
 def start_with_dead_letters(
     log: Log, lake_path: str, quarantine_path: str, checkpoint: str, trigger: Trigger = NONSTOP
 ) -> StreamingQuery:
     """Fill the lake, and keep each record that the parse drops or damages with its bytes and a reason."""
-    records = parse_with_faults(log.stream().select(*POSITION, "msg_value"))
+    is_faulty = F.isnotnull("reason")
+    records = parse_with_faults(log.stream().select(*POSITION, "msg_value")).withColumn(
+        "msg_value", F.when(is_faulty, F.col("msg_value"))
+    )
     spark = records.sparkSession
     outputs = {
-        lake_table(spark, lake_path): "is_event",
-        Table(spark, quarantine_path).create(_QUARANTINE_SCHEMA): "reason IS NOT NULL",
+        lake_table(spark, lake_path): F.col("is_event"),
+        Table(spark, quarantine_path).create(_QUARANTINE_SCHEMA): is_faulty,
     }
-    slim = records.selectExpr("* EXCEPT (msg_value)", "IF(reason IS NULL, NULL, msg_value) AS msg_value")
-    return start_splitting(slim, outputs, checkpoint, trigger)
+    return start_splitting(records, outputs, checkpoint, trigger)
 
 
 def start_with_late_events(
@@ -79,10 +80,9 @@ def start_with_late_events(
     when or with what else the record is read.
     """
     events = with_timeliness(parse_events(log.stream(), keep=[*POSITION, "logged_at"]), tolerance_seconds)
-    spark = events.sparkSession
     outputs = {
-        lake_table(spark, lake_path): "reason IS NULL",
-        Table(spark, side_path).create(events.schema.toNullable()): "reason IS NOT NULL",
+        lake_table(events.sparkSession, lake_path): F.isnull("reason"),
+        table_for(events, side_path): F.isnotnull("reason"),
     }
     return start_splitting(events, outputs, checkpoint, trigger)
 
@@ -97,24 +97,12 @@ def start_without_copies(
     """
     events = parse_events(log.stream())
     lake = lake_table(events.sparkSession, lake_path)
-    if forget_after is None:
-        return start_stateful(_first_copies(events, LAKE_COLUMNS), lake, checkpoint, trigger)
-    # The clock is the time of reading, so that no record is ever late and dropped for it.
-    recent = events.selectExpr("*", "current_timestamp() AS read_at").withWatermark("read_at", forget_after)
-    firsts = recent.dropDuplicatesWithinWatermark(list(LAKE_COLUMNS)).select(*LAKE_COLUMNS)
-    return start_stateful(firsts, lake, checkpoint, trigger, "append")
-
-
-def _first_copies(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``dropDuplicates`` for update mode that combines copies before the shuffle.
-
-    Spark's own sends all copies of a row to one task. Here a row is new exactly if all its copies so far
-    were read at the same batch time.
-    """
-    return (
-        stream.selectExpr(*columns, "current_timestamp() AS read_at")
-        .groupBy(*columns)
-        .agg(*named(is_new="min(read_at) = max(read_at)"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    # The clock is the batch's time of reading, so that no record is ever late and dropped for it.
+    read = events.withColumn("read_at", F.current_timestamp())
+    if forget_after:
+        firsts = read.withWatermark("read_at", forget_after).dropDuplicatesWithinWatermark(events.columns)
+        return start_stateful(firsts.drop("read_at"), lake, checkpoint, trigger, "append")
+    # Unlike ``dropDuplicates``, an aggregation combines the copies of an event before the shuffle.
+    all_in_this_batch = F.min("read_at") == F.max("read_at")
+    firsts = read.groupBy(*events.columns).agg(all_in_this_batch.alias("is_new")).where("is_new")
+    return start_stateful(firsts.drop("is_new"), lake, checkpoint, trigger)

@@ -1,52 +1,65 @@
 """Finds the stored rows that a micro-batch can affect.
 
 Some live tables must take in events of any lateness, and are too large to be mirrored in Spark's state
-store for ever. They are their own state instead: each batch reads back only the days and hours it touches.
+store for ever. They are their own state instead: a batch reads back only the days and hours it touches.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from datetime import UTC, datetime
 from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playlake.functions import clock
+from playlake.functions.columns import any_of
 
-# A filter has at most this many time ranges. Beyond that the closest are joined, which reads more, never less.
+# Beyond these limits ranges are joined, which reads more stored rows and never fewer.
 _MAX_RANGES = 32
+_MAX_HOURS = 10_000
 
+_BEFORE_ALL_TIMES = int(datetime.min.replace(tzinfo=UTC).timestamp()) - clock.DAY
 
-def touched_ranges(rows: DataFrame, instant: str, margin_seconds: int) -> list[tuple[int, int]]:
-    """A few ranges of epoch seconds that cover every ``instant`` in ``rows``, with a margin on both sides."""
-    hours = rows.selectExpr(f"unix_seconds({clock.period_start(instant, clock.HOUR)})").distinct()
-    starts = sorted(start for (start,) in hours.collect())
+
+class TimeRange(NamedTuple):
+    """From one epoch second to another, both inclusive."""
+
+    low: int
+    high: int
+
+
+def touched_ranges(rows: DataFrame, instant: str, margin_seconds: int) -> list[TimeRange]:
+    """A few ranges that cover every ``instant`` in ``rows``, with a margin on both sides."""
+    hours = rows.select(F.unix_seconds(clock.period_start(instant, clock.HOUR)).alias("start")).distinct()
+    starts = sorted(hour.start for hour in hours.orderBy(F.desc("start")).take(_MAX_HOURS))
     if not starts:
         return []
-    gaps = sorted(((later - earlier, earlier, later) for earlier, later in pairwise(starts)), reverse=True)
-    breaks = sorted(gap[1:] for gap in gaps[: _MAX_RANGES - 1] if gap[0] > clock.HOUR + 2 * margin_seconds)
-    firsts = [starts[0], *(later for _, later in breaks)]
-    lasts = [*(earlier for earlier, _ in breaks), starts[-1]]
-    return [(first - margin_seconds, last + clock.HOUR + margin_seconds) for first, last in zip(firsts, lasts, strict=True)]
+    gaps = [(one, other) for one, other in pairwise(starts) if other - one > clock.HOUR + 2 * margin_seconds]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
+    firsts = [starts[0] if len(starts) < _MAX_HOURS else _BEFORE_ALL_TIMES, *(after for _, after in widest)]
+    lasts = [*(before for before, _ in widest), starts[-1]]
+    return [
+        TimeRange(first - margin_seconds, last + clock.HOUR + margin_seconds)
+        for first, last in zip(firsts, lasts, strict=True)
+    ]
 
 
-def within(ranges: list[tuple[int, int]], instant: str, day: str) -> str:
-    """Whether ``instant`` lies in one of the ranges. Naming its ``day`` column lets Spark skip whole folders."""
-    return _any_of(
-        f"{instant} BETWEEN {low} AND {high} AND {day} BETWEEN {clock.utc_date(low)} AND {clock.utc_date(high)}"
+def within(ranges: Sequence[TimeRange], instant: str, day: str) -> Column:
+    """Whether ``instant`` lies in one of the ranges. Its ``day`` column lets Spark skip whole folders."""
+    return any_of(
+        F.col(instant).between(low, high) & F.col(day).between(clock.utc_date(low), clock.utc_date(high))
         for low, high in _as_instants(ranges)
     )
 
 
-def overlapping(ranges: list[tuple[int, int]], start: str, end: str, end_day: str) -> str:
+def overlapping(ranges: Sequence[TimeRange], start: str, end: str, end_day: str) -> Column:
     """Whether the span from ``start`` to ``end`` meets one of the ranges."""
-    return _any_of(
-        f"{start} <= {high} AND {end} >= {low} AND {end_day} >= {clock.utc_date(low)}"
+    return any_of(
+        (F.col(start) <= high) & (F.col(end) >= low) & (F.col(end_day) >= clock.utc_date(low))
         for low, high in _as_instants(ranges)
     )
 
 
-def _as_instants(ranges: list[tuple[int, int]]) -> list[tuple[str, str]]:
-    return [(f"timestamp_seconds({low})", f"timestamp_seconds({high})") for low, high in ranges]
-
-
-def _any_of(conditions: Iterable[str]) -> str:
-    return " OR ".join(f"({condition})" for condition in conditions) or "false"
+def _as_instants(ranges: Sequence[TimeRange]) -> list[tuple[Column, Column]]:
+    return [(F.timestamp_seconds(F.lit(low)), F.timestamp_seconds(F.lit(high))) for low, high in ranges]

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from uuid import UUID
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
     QueryStartedEvent,
@@ -17,7 +18,7 @@ from pyspark.sql.streaming.listener import (
     StreamingQueryProgress,
 )
 
-from playlake.functions.columns import literal_rows, named
+from playlake.functions.frames import literal_rows
 from playlake.sources.table import BatchMark, Table
 
 logger = logging.getLogger(__name__)
@@ -44,19 +45,21 @@ class Throughput(NamedTuple):
 
 def count_events(events: DataFrame) -> DataFrame:
     """Have each batch's progress report say how many events passed."""
-    return events.observe(_EVENTS, *named(events="count(*)"))
+    return events.observe(_EVENTS, F.count("*").alias("events"))
 
 
 def count_lines(lines: DataFrame) -> DataFrame:
     """Have each batch's progress report say how many lines and bytes passed."""
-    return lines.observe(_LINES, *named(lines="count(*)", bytes="sum(octet_length(line_text) + 1L)"))
+    line_bytes = F.octet_length("line_text").cast("bigint") + 1
+    return lines.observe(_LINES, F.count("*").alias("lines"), F.sum(line_bytes).alias("bytes"))
 
 
 def throughput_of(progress: StreamingQueryProgress) -> Throughput | None:
     """The figures in a progress report of the lake writer; none if it was idle or is another job."""
     if _EVENTS not in progress.observedMetrics:
         return None
-    written, duration_ms = progress.observedMetrics[_EVENTS]["events"], progress.durationMs["triggerExecution"]
+    written = progress.observedMetrics[_EVENTS]["events"]
+    duration_ms = progress.durationMs["triggerExecution"]
     return Throughput(
         batch_id=progress.batchId,
         started_at=datetime.fromisoformat(progress.timestamp),
@@ -75,7 +78,7 @@ def throughput_report(spark: SparkSession, reports: Iterable[StreamingQueryProgr
 
 @contextmanager
 def recording_batches(spark: SparkSession, table: Table | None = None) -> Iterator[None]:
-    """Log each batch of the streams that start and end in the block, and keep the lake writer's in ``table``."""
+    """Log each batch of the streams that run within the block, and keep the lake writer's in ``table``."""
     recorder = _BatchRecorder(table.create(THROUGHPUT_SCHEMA) if table else None)
     spark.streams.addListener(recorder)
     try:
@@ -98,7 +101,7 @@ class _BatchRecorder(StreamingQueryListener):
         if drained := progress.observedMetrics.get(_LINES):
             logger.info("drained %d events, %.1f KB", drained["lines"], (drained["bytes"] or 0) / 1024)
         if batch := throughput_of(progress):
-            logger.info("batch %d: %d written, %d dropped", batch.batch_id, batch.written_rows, batch.dropped_rows)
+            logger.info("wrote %d events, dropped %d records", batch.written_rows, batch.dropped_rows)
             if self._table:
                 mark = BatchMark(str(progress.id), batch.batch_id)
                 self._table.append(throughput_report(self._table.spark, [progress]), mark)

@@ -1,10 +1,11 @@
 """Streams that remember one row per player: the latest state, and the last score for alerts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.functions.columns import named
-from playlake.operators.parsing import parse_events, timed_events
+from playlake.operators.event_time import timed_events
+from playlake.operators.parsing import parse_events
 from playlake.operators.scores import score_jumps
 from playlake.schema import POSITION
 from playlake.sources.log import Log
@@ -12,38 +13,45 @@ from playlake.sources.scratch import cached
 from playlake.sources.table import BatchMark, Table
 from playlake.streaming.runner import NONSTOP, Trigger, start_batches, upsert
 
-_STATE = "struct(last_time, current_score, zone_name)"
+# Of two states of a player, the one that is greater by these columns is the later.
+_STATE_ORDER = ("last_time", "current_score", "zone_name")
 _STATE_SCHEMA = "player_id STRING, last_time TIMESTAMP, current_score INT, zone_name STRING, outcome STRING"
 
 _SCORE_KEY = ["player_id", "log_partition"]
 _LAST_SCORE_SCHEMA = "player_id STRING, log_partition BIGINT, log_offset BIGINT, current_score INT"
-_ALERT_SCHEMA = "log_partition BIGINT, log_offset BIGINT, player_id STRING, current_score INT, expected_score BIGINT"
+_ALERT_SCHEMA = (
+    "log_partition BIGINT, log_offset BIGINT, player_id STRING, current_score INT, expected_score BIGINT"
+)
 
 
 def seed_player_state(events: DataFrame, table_path: str) -> Table:
     """Start the state table from lake events. Seeding it again does nothing."""
     table = _state_table(events, table_path)
-    seeds = _latest_states(events).selectExpr("player_id", "state.*", "'unchanged' AS outcome")
+    seeds = _latest_states(events).select("player_id", "state.*", F.lit("unchanged").alias("outcome"))
     table.append(seeds, BatchMark("seed", 0))
     return table
 
 
-def start_player_state(log: Log, table_path: str, checkpoint: str, trigger: Trigger = NONSTOP) -> StreamingQuery:
+def start_player_state(
+    log: Log, table_path: str, checkpoint: str, trigger: Trigger = NONSTOP
+) -> StreamingQuery:
     """Upsert each player's latest time, score and zone. A late event never overwrites newer state.
 
     ``outcome`` tells whether the log has ``inserted`` the player, ``updated`` the seeded state or left it
     ``unchanged``.
     """
-    events = parse_events(log.stream())
+    events = parse_events(log.stream()).select("player_id", "timestamp_text", "current_score", "zone_name")
     table = _state_table(events, table_path)
+    outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
 
     def write(batch: DataFrame, mark: BatchMark) -> None:
         with cached(_latest_states(batch)) as news:
-            stored = table.read(narrow=lambda rows: rows.join(news, "player_id", "left_semi"))
             changes = (
-                news.join(stored.selectExpr("player_id", f"{_STATE} AS old_state", "outcome"), "player_id", "left")
+                table.read(narrow=lambda rows: rows.join(news, "player_id", "left_semi"))
+                .select("player_id", F.struct(*_STATE_ORDER).alias("old_state"), "outcome")
+                .join(news, "player_id", "right")
                 .where("old_state IS NULL OR state > old_state")
-                .selectExpr("player_id", "state.*", "IF(outcome != 'inserted', 'updated', 'inserted') AS outcome")
+                .select("player_id", "state.*", outcome.alias("outcome"))
             )
             upsert(table, changes, mark)
 
@@ -51,7 +59,7 @@ def start_player_state(log: Log, table_path: str, checkpoint: str, trigger: Trig
 
 
 def start_score_alerts(
-    log: Log, alerts_path: str, state_path: str, checkpoint: str, trigger: Trigger = NONSTOP
+    log: Log, table_path: str, state_path: str, checkpoint: str, trigger: Trigger = NONSTOP
 ) -> StreamingQuery:
     """Append an alert for each event whose score does not follow from the previous one and its rings.
 
@@ -63,17 +71,15 @@ def start_score_alerts(
         .where("rings_collected IS NOT NULL AND current_score IS NOT NULL")
         .select("player_id", *POSITION, "current_score", "rings_collected")
     )
-    spark = events.sparkSession
-    alerts = Table(spark, alerts_path).create(_ALERT_SCHEMA)
-    last_scores = Table(spark, state_path).create(_LAST_SCORE_SCHEMA, keys=_SCORE_KEY)
-    newest = named(log_offset="max(log_offset)", current_score="max_by(current_score, log_offset)")
+    alerts = Table(events.sparkSession, table_path).create(_ALERT_SCHEMA)
+    last_scores = Table(events.sparkSession, state_path).create(_LAST_SCORE_SCHEMA, keys=_SCORE_KEY)
 
     def write(batch: DataFrame, mark: BatchMark) -> None:
-        with cached(batch), cached(batch.groupBy(*_SCORE_KEY).agg(*newest)) as news:
+        with cached(batch), cached(_last_scores(batch)) as news:
             stored = last_scores.read(narrow=lambda rows: rows.join(news, _SCORE_KEY, "left_semi"))
-            with cached(batch.unionByName(stored, allowMissingColumns=True)) as chained:
+            with cached(stored):
                 # The alerts are written first, so a repeated batch never finds itself in the state.
-                alerts.append(score_jumps(chained), mark)
+                alerts.append(score_jumps(batch.unionByName(stored, allowMissingColumns=True)), mark)
             upsert(last_scores, news, mark)
 
     return start_batches(events, write, checkpoint, trigger)
@@ -85,4 +91,11 @@ def _state_table(events: DataFrame, path: str) -> Table:
 
 def _latest_states(events: DataFrame) -> DataFrame:
     timed = timed_events(events).withColumnRenamed("event_time", "last_time")
-    return timed.groupBy("player_id").agg(*named(state=f"max({_STATE})"))
+    return timed.groupBy("player_id").agg(F.max(F.struct(*_STATE_ORDER)).alias("state"))
+
+
+def _last_scores(events: DataFrame) -> DataFrame:
+    return events.groupBy(*_SCORE_KEY).agg(
+        F.max("log_offset").alias("log_offset"),
+        F.max_by("current_score", "log_offset").alias("current_score"),
+    )

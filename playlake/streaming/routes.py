@@ -12,16 +12,21 @@ from playlake.jobs.edge import publish_requests
 from playlake.operators.validation import accepted_entries
 from playlake.sources.files import line_table
 from playlake.sources.log import Log
+from playlake.sources.table import BatchMark
 from playlake.streaming.archive import start_drain, stream_buffer
 from playlake.streaming.ingest import start_lake_writer
 from playlake.streaming.runner import Stage, start_appending, start_batches
 
 
 def log_route(requests: DataFrame, log: Log, lake_path: str, checkpoints: str) -> list[Stage]:
-    """Validate a stream of requests, publish the accepted ones to the log, and stream the log into the lake."""
+    """Validate a stream of requests, publish the accepted ones to the log, and stream that into the lake."""
+
+    def publish(batch: DataFrame, mark: BatchMark) -> None:
+        publish_requests(batch, log, mark)
+
     log.create()
     return [
-        partial(start_batches, requests, lambda batch, mark: publish_requests(batch, log, mark), f"{checkpoints}/edge"),
+        partial(start_batches, requests, publish, f"{checkpoints}/edge"),
         partial(start_lake_writer, log, lake_path, f"{checkpoints}/lake"),
     ]
 

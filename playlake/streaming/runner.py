@@ -5,10 +5,10 @@ import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.jobs.maintenance import compact
+from playlake.jobs.compaction import compact
 from playlake.session import default_settings, parallelism
 from playlake.sources.scratch import cached
 from playlake.sources.table import BatchMark, Table
@@ -59,7 +59,8 @@ def start_batches(
         write(batch, BatchMark(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
 
     writer = stream.writeStream.foreachBatch(write_marked).outputMode(output_mode).trigger(**trigger)
-    with default_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}):
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+    with default_settings(spark, settings):
         return writer.start(checkpointLocation=checkpoint)
 
 
@@ -69,7 +70,7 @@ def start_appending(stream: DataFrame, table: Table, checkpoint: str, trigger: T
 
 
 def start_splitting(
-    stream: DataFrame, outputs: Mapping[Table, str], checkpoint: str, trigger: Trigger
+    stream: DataFrame, outputs: Mapping[Table, Column], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     """Append to each table its own columns of the rows that meet its condition.
 
@@ -140,8 +141,8 @@ def run_until_stopped(stages: Sequence[Stage], trigger: Trigger, stop: threading
 @contextmanager
 def stop_on_signal() -> Iterator[threading.Event]:
     """An event that SIGTERM and SIGINT set, for the length of the block, instead of ending the process."""
-    stop = threading.Event()
-    previous = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGTERM, signal.SIGINT)}
+    stop, signals = threading.Event(), (signal.SIGTERM, signal.SIGINT)
+    previous = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
     try:
         yield stop
     finally:

@@ -1,25 +1,32 @@
 """Live play sessions, which a late event can extend or connect at any time."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.functions import clock
-from playlake.functions.columns import named
 from playlake.operators.parsing import parse_events
-from playlake.operators.sessions import SESSION_GAP_SECONDS, SESSION_TOTALS, activity_spans, number_sessions
+from playlake.operators.sessions import SESSION_GAP_SECONDS, activity_spans, number_sessions, session_totals
 from playlake.sources.log import Log
 from playlake.sources.scratch import cached
 from playlake.sources.table import DELETED, BatchMark, Table
-from playlake.streaming import lookback
+from playlake.streaming.lookback import overlapping, touched_ranges
 from playlake.streaming.runner import NONSTOP, Trigger, start_batches, upsert
 
 _KEY = ("player_id", "started_at")
-_SCHEMA = """player_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, event_count BIGINT, total_rings BIGINT,
-    ended_date DATE"""
+_SCHEMA = """
+    player_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, event_count BIGINT, total_rings BIGINT,
+    ended_date DATE
+"""
 
 
 def start_player_sessions(
-    log: Log, table_path: str, checkpoint: str, trigger: Trigger = NONSTOP, *, gap_seconds: int = SESSION_GAP_SECONDS
+    log: Log,
+    table_path: str,
+    checkpoint: str,
+    trigger: Trigger = NONSTOP,
+    *,
+    gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> StreamingQuery:
     """Keep a table of all sessions current, open ones included.
 
@@ -27,48 +34,51 @@ def start_player_sessions(
     Here a batch is merged with the stored sessions of its own players and hours, and only those that
     change are written.
     """
-    events = parse_events(log.stream())
+    events = parse_events(log.stream()).select("player_id", "timestamp_text", "rings_collected", "current_score")
     sessions = Table(events.sparkSession, table_path).create(_SCHEMA, keys=_KEY, partition_by="ended_date")
 
     def write(batch: DataFrame, mark: BatchMark) -> None:
-        with cached(activity_spans(batch, gap_seconds).select("player_id", *SESSION_TOTALS)) as spans:
-            # A span is shorter than the gap, so twice the gap around its start covers all it can reach.
-            ranges = lookback.touched_ranges(spans, "started_at", 2 * gap_seconds)
-            nearby = lookback.overlapping(ranges, "started_at", "ended_at", "ended_date")
-            stored = sessions.read(narrow=lambda rows: rows.where(nearby).join(spans, "player_id", "left_semi"))
-            pieces = spans.selectExpr("*", "true AS is_new").unionByName(
-                stored.selectExpr(*spans.columns, "false AS is_new")
-            )
-            with cached(pieces):
+        with cached(activity_spans(batch, gap_seconds).drop("best_score")) as spans:
+            stored = sessions.read(narrow=lambda rows: _within_reach(rows, spans, gap_seconds))
+            with cached(stored):
+                pieces = spans.withColumn("is_new", F.lit(True)).unionByName(
+                    stored.select(*spans.columns, F.lit(False).alias("is_new"))
+                )
                 upsert(sessions, _changes(number_sessions(pieces, gap_seconds)), mark)
 
     return start_batches(events, write, checkpoint, trigger)
 
 
+def _within_reach(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """A span is shorter than the gap, so twice the gap around its start covers all it can reach."""
+    ranges = touched_ranges(spans, "started_at", 2 * gap_seconds)
+    nearby = stored.where(overlapping(ranges, "started_at", "ended_at", "ended_date"))
+    return nearby.join(spans, "player_id", "left_semi")
+
+
 def _changes(pieces: DataFrame) -> DataFrame:
     """The sessions that gained events, and a removal for each stored session that one of them swallowed.
 
     A session's stored pieces lie a gap apart, so their list is short. A removal takes the end of the
     merged session, so that any look-back that finds the old row finds its removal too.
     """
-    merged = (
+    start, key_start = F.col("started_at"), F.col("key_start")
+    return (
         pieces.groupBy("player_id", "session_no")
         .agg(
-            *named(
-                **SESSION_TOTALS,
-                changed="bool_or(is_new)",
-                stored_starts="collect_list(started_at) FILTER (WHERE NOT is_new)",
-            )
+            *session_totals(),
+            F.bool_or("is_new").alias("changed"),
+            F.collect_list(F.when(~F.col("is_new"), start)).alias("stored_starts"),
         )
         .where("changed")
-        .selectExpr("*", "explode(array_union(array(started_at), stored_starts)) AS key_start")
-    )
-    return merged.selectExpr(
-        "player_id",
-        "key_start AS started_at",
-        "ended_at",
-        "event_count",
-        "total_rings",
-        f"{clock.utc_date('ended_at')} AS ended_date",
-        f"key_start != started_at AS {DELETED}",
+        .withColumn("key_start", F.explode(F.array_union(F.array(start), "stored_starts")))
+        .select(
+            "player_id",
+            key_start.alias("started_at"),
+            "ended_at",
+            "event_count",
+            "total_rings",
+            clock.utc_date("ended_at").alias("ended_date"),
+            (key_start != start).alias(DELETED),
+        )
     )

@@ -5,59 +5,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.functions import clock
-from playlake.functions.columns import named
 from playlake.operators.parsing import parse_events
 from playlake.sources.log import Log
 from playlake.sources.scratch import cached
 from playlake.sources.table import BatchMark, Table
-from playlake.streaming import lookback
+from playlake.streaming.lookback import touched_ranges, within
 from playlake.streaming.runner import NONSTOP, Trigger, start_batches, upsert
 
 WINDOW_SECONDS = 10 * clock.MINUTE
 SLIDE_SECONDS = 5 * clock.MINUTE
 
 _ACTIVITY_SCHEMA = "window_start TIMESTAMP, zone_name STRING, event_count BIGINT, player_count BIGINT"
-_PRESENCE_SCHEMA = "slot_start TIMESTAMP, zone_name STRING, player_id STRING, event_count BIGINT, slot_date DATE"
+_PRESENCE_SCHEMA = "slot TIMESTAMP, zone_name STRING, player_id STRING, event_count BIGINT, slot_date DATE"
 
 
 def start_zone_activity(
     log: Log, table_path: str, state_path: str, checkpoint: str, trigger: Trigger = NONSTOP
 ) -> StreamingQuery:
-    """Keep the activity table current, however late a record is read.
+    """Keep each zone's events and players over sliding windows current, however late a record is read.
 
     Distinct players do not add up from batch to batch. So the table at ``state_path`` records who was
     where in each slide, and a batch counts again just the windows that it touches.
     """
-    events = parse_events(log.stream(), keep=["logged_at"])
+    events = parse_events(log.stream(), keep=["logged_at"]).select("logged_at", "zone_name", "player_id")
     spark = events.sparkSession
     activity = Table(spark, table_path).create(_ACTIVITY_SCHEMA, keys=["window_start", "zone_name"])
     presence = Table(spark, state_path).create(_PRESENCE_SCHEMA, partition_by="slot_date")
 
     def write(batch: DataFrame, mark: BatchMark) -> None:
         with cached(_presence_in(batch)) as news:
-            nearby = lookback.within(lookback.touched_ranges(news, "slot_start", WINDOW_SECONDS), "slot_start", "slot_date")
+            stored = presence.read(narrow=lambda rows: _sharing_a_window(rows, news))
             # The result is written first, so a repeated batch never finds itself in the state.
-            upsert(activity, _touched_windows(news, presence.read().where(nearby)), mark)
+            upsert(activity, _touched_windows(news, stored), mark)
             presence.append(news, mark)
 
-    return start_batches(events.select("logged_at", "zone_name", "player_id"), write, checkpoint, trigger)
+    return start_batches(events, write, checkpoint, trigger)
 
 
 def _presence_in(events: DataFrame) -> DataFrame:
     return (
-        events.groupBy(*named(slot_start=clock.period_start("logged_at", SLIDE_SECONDS)), "zone_name", "player_id")
-        .agg(*named(event_count="count(*)"))
-        .selectExpr("*", f"{clock.utc_date('slot_start')} AS slot_date")
+        events.groupBy(clock.period_start("logged_at", SLIDE_SECONDS).alias("slot"), "zone_name", "player_id")
+        .agg(F.count("*").alias("event_count"))
+        .withColumn("slot_date", clock.utc_date("slot"))
     )
 
 
+def _sharing_a_window(stored: DataFrame, news: DataFrame) -> DataFrame:
+    return stored.where(within(touched_ranges(news, "slot", WINDOW_SECONDS), "slot", "slot_date"))
+
+
 def _touched_windows(news: DataFrame, stored: DataFrame) -> DataFrame:
-    window = F.window("slot_start", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
+    window = F.window("slot", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
     return (
-        news.selectExpr("*", "true AS is_new")
-        .unionByName(stored.selectExpr("*", "false AS is_new"))
+        news.withColumn("is_new", F.lit(True))
+        .unionByName(stored.withColumn("is_new", F.lit(False)))
         .groupBy(window.start.alias("window_start"), "zone_name")
-        .agg(*named(event_count="sum(event_count)", player_count="count(DISTINCT player_id)", touched="bool_or(is_new)"))
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            F.count_distinct("player_id").alias("player_count"),
+            F.bool_or("is_new").alias("touched"),
+        )
         .where("touched")
         .drop("touched")
     )

@@ -15,7 +15,7 @@ from playlake.models.returns import predict_returns
 from playlake.models.segments import segment_players
 from playlake.models.steady_state import zone_steady_state
 from playlake.operators import sketches
-from playlake.operators.parsing import timed_events
+from playlake.operators.event_time import timed_events
 from playlake.plans.estimates import queries
 from playlake.plans.statements import with_shared_views
 from playlake.schema import LAKE_COLUMNS

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from playlake.jobs import edge, maintenance, replay, reporting, totals
+from playlake.jobs.compaction import compact
 from playlake.plans.edge import queries as edge_queries
 from playlake.plans.log import queries as log_queries
 from playlake.sources.dataset import Dataset
@@ -81,20 +82,20 @@ def scattered(spark, small_dir, tmp_path):
 
 def test_compaction_keeps_the_rows_and_then_has_nothing_to_do(scattered):
     rows = bag(scattered.read())
-    assert maintenance.compact(scattered)[:2] == (32, 1)
+    assert compact(scattered)[:2] == (32, 1)
     compacted = scattered.head()
-    assert maintenance.compact(scattered)[:2] == (1, 1)
+    assert compact(scattered)[:2] == (1, 1)
     assert scattered.head() == compacted
     assert bag(scattered.read()) == rows
 
 
 def test_compaction_aims_at_the_target_and_leaves_large_files_alone(spark, scattered):
-    done = maintenance.compact(scattered, target_file_bytes=50_000)
+    done = compact(scattered, target_file_bytes=50_000)
     assert done.files_after == -(-done.bytes_before // 50_000)
     large = scattered.head().folders
     for _ in range(2):
         scattered.append(frame(spark, "lake_events", THREE_DAYS))
-    maintenance.compact(scattered, target_file_bytes=20_000)
+    compact(scattered, target_file_bytes=20_000)
     assert scattered.head().folders[:-1] == large
 
 
@@ -103,7 +104,7 @@ def test_a_failed_compaction_leaves_the_table_intact(scattered, monkeypatch):
     poison = "IF(rings_collected = 42, raise_error('lost'), true)"
     monkeypatch.setattr(scattered, "stored_rows", lambda *args: stored_rows(*args).where(poison))
     with pytest.raises(PySparkException):
-        maintenance.compact(scattered)
+        compact(scattered)
     assert scattered.head() == before
 
 
@@ -111,7 +112,7 @@ def test_compaction_keeps_the_days_apart(spark, tmp_path):
     table = maintenance.publish_by_day(frame(spark, "lake_events", THREE_DAYS), str(tmp_path))
     table.append(table.read())
     rows = bag(table.read())
-    assert maintenance.compact(table)[:2] == (6, 3)
+    assert compact(table)[:2] == (6, 3)
     assert bag(table.read()) == rows
 
 

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from playlake.functions.columns import literal_rows
+from playlake.functions.frames import literal_rows
 from playlake.jobs.edge import publish_requests
 from playlake.plans.edge import queries
 from playlake.schema import LOG_SCHEMA

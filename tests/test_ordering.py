@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from playlake.functions.columns import literal_rows
+from playlake.functions.frames import literal_rows
 from playlake.operators import ordering
 from playlake.operators.ordering import SLICE_ROWS_SETTING, Ordered, highest, latest, total
 from playlake.session import default_settings
@@ -29,15 +30,17 @@ def test_aggregates_equal_plain_windows(spark, rows, slice_rows):
     ).selectExpr("*", "sum(a) OVER (PARTITION BY k ORDER BY coarse, fine) AS d")
     with default_settings(spark, {SLICE_ROWS_SETTING: str(slice_rows)}):
         ordered = Ordered.by(rows, ["k"], ["coarse", "fine"])
-    scanned = ordered.before(a=total("v"), b=highest("v"), c=latest("v")).through(d=total("a"))
+    value = F.col("v")
+    scanned = ordered.before(a=total(value), b=highest(value), c=latest(value)).through(d=total(F.col("a")))
     assert bag(scanned.rows.select(*expected.columns)) == bag(expected)
 
 
 def test_equal_rows_are_folded_and_numbered_one_by_one(rows, small_slices):
     repeated = rows.select("k", "coarse")
-    assert Ordered.by(repeated, ["k"], ["coarse"]).folded
+    ordered = Ordered.by(repeated, ["k"], ["coarse"])
+    assert ordered.folded
     expected = repeated.selectExpr("*", "row_number() OVER (PARTITION BY k ORDER BY coarse)")
-    assert bag(ordering.numbered(repeated, ["k"], ["coarse"], "place")) == bag(expected)
+    assert bag(ordering.numbered(ordered, "place")) == bag(expected)
 
 
 def test_ranks_with_large_ties(rows, small_slices):
@@ -62,5 +65,5 @@ def test_a_third_of_all_rows_as_copies_is_unfolded_by_many_tasks(spark):
 
 def test_without_a_hot_key_the_plan_is_one_window(spark):
     even = spark.range(200_000).selectExpr("id DIV 20 AS k", "id")
-    plan = plan_of(Ordered.by(even, ["k"], ["id"]).before(previous=latest("id")).rows)
+    plan = plan_of(Ordered.by(even, ["k"], ["id"]).before(previous=latest(F.col("id"))).rows)
     assert (plan.count("Exchange"), plan.count("Join")) == (1, 0)

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from playlake.operators import parsing, quality, validation
+from playlake.operators import drift, parsing, validation
 from playlake.schema import JSON_NAMES, LAKE_COLUMNS
 from tests.support import rules
 from tests.support.build import frame, lake_row, payload, requests_of
@@ -127,7 +127,7 @@ def test_coercion(requests, bodies):
 def test_field_census(requests, bodies):
     objects = filter(None, map(rules.only_object, bodies))
     expected = Counter((name, rules.json_type(value)) for members in objects for name, value in members.items())
-    assert {row[:2]: row.request_count for row in quality.field_census(requests).collect()} == expected
+    assert {row[:2]: row.request_count for row in drift.field_census(requests).collect()} == expected
 
 
 def test_huge_and_deep_payloads_are_read_whole(spark):

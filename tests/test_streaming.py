@@ -9,7 +9,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playlake.jobs.maintenance import compact
+from playlake.jobs.compaction import compact
 from playlake.plans.edge import queries as edge_queries
 from playlake.plans.live import queries as live_queries
 from playlake.schema import REQUEST_SCHEMA

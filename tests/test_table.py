@@ -7,8 +7,8 @@ import duckdb
 import pytest
 from pyspark.errors import PySparkException
 
-from playlake.functions.columns import literal_rows
-from playlake.jobs.maintenance import compact
+from playlake.functions.frames import literal_rows
+from playlake.jobs.compaction import compact
 from playlake.schema import JSON_NAMES
 from playlake.sources.enforcement import SchemaMismatch
 from playlake.sources.lake import lake_table, read_lake
