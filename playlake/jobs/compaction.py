@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from playlake.sources.table import Commit, Table
+from playlake.sources.table import Commit, Table, commit_of
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -29,15 +29,15 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compact
 
     Folders whose files average half the target are left alone, so the cost follows what was added since
     the last run. The new files replace the old in one commit, and streams may go on appending meanwhile.
-    A keyed table is rewritten whole, as its superseded rows can be anywhere.
     """
     before = table.head()
     sizes = _folder_sizes(table, before)
+    merges_keys = bool(before.keys) and _has_doubled(sizes)
     large = {folder for folder, size in sizes.items() if size.bytes >= size.files * target_file_bytes / 2}
-    chosen = [folder for folder in before.folders if before.keys or folder not in large]
-    whole, small = _sum_of(sizes.values()), _sum_of(sizes[folder] for folder in chosen if folder in sizes)
-    file_count = max(1, math.ceil(small.bytes / target_file_bytes))
-    if small.files <= file_count:
+    chosen = [folder for folder in before.folders if merges_keys or folder not in large]
+    whole, part = _sum_of(sizes.values()), _sum_of(sizes[folder] for folder in chosen if folder in sizes)
+    file_count = max(1, math.ceil(part.bytes / target_file_bytes))
+    if part.files <= file_count and not merges_keys:
         return Compaction(whole.files, whole.files, whole.bytes)
     rows = table.stored_rows(before, chosen)
     if before.partition_by:
@@ -59,6 +59,17 @@ def _folder_sizes(table: Table, commit: Commit) -> dict[str, _Size]:
     return {folder: _Size(files, size) for folder, files, size in folders.collect()}
 
 
+def _has_doubled(sizes: dict[str, _Size]) -> bool:
+    """Whether later commits hold as much as the oldest.
+
+    Only then is a keyed table merged whole, to shed the superseded rows in its large files too. That keeps
+    the work of all compactions together in proportion to what was written.
+    """
+    oldest = min(map(commit_of, sizes), default=None)
+    later = _sum_of(size for folder, size in sizes.items() if commit_of(folder) != oldest)
+    return later.files > 0 and 2 * later.bytes >= _sum_of(sizes.values()).bytes
+
+
 def _sum_of(sizes: Iterable[_Size]) -> _Size:
     sizes = list(sizes)
     return _Size(sum(size.files for size in sizes), sum(size.bytes for size in sizes))

@@ -1,4 +1,4 @@
-"""Tidy copies of the lake: one without repeated events, and one that is divided by day."""
+"""Copies of the lake: one to write to, one without repeated events, and one that is divided by day."""
 
 from datetime import date
 
@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from playlake.operators.event_time import with_event_time
 from playlake.operators.quality import distinct_events
 from playlake.schema import LAKE_COLUMNS
-from playlake.sources.table import Table, table_for, write_new_table
+from playlake.sources.lake import lake_table
+from playlake.sources.table import BatchMark, Table, table_for, write_new_table
+
+
+def adopt_lake(events: DataFrame, lake_path: str) -> Table:
+    """Start a lake that our jobs can write to from the events of another. Doing so again adds nothing."""
+    lake = lake_table(events.sparkSession, lake_path)
+    lake.append(events, BatchMark("adoption", 0))
+    return lake
 
 
 def deduplicate(events: DataFrame, table_path: str) -> Table:

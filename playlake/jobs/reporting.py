@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from playlake.operators import reports, sketches
 from playlake.operators.event_time import with_event_time
 from playlake.sources.lake import read_lake
-from playlake.sources.scratch import materialize
 from playlake.sources.table import Table, table_for
 
 
@@ -35,7 +34,7 @@ def print_report(report: DataFrame, out: TextIO) -> None:
     print(f"{reports.TOTAL.title}: {next(lines).amount:,}", file=out)
     line = next(lines, None)
     for section in reports.SECTIONS[1:]:
-        print(f"\n{section.title}\n{'place':>6}  {section.amount_label:>20}  {section.group}", file=out)
+        print(f"\n{section.title}\n{'place':>6}  {section.measure:>20}  {section.group}", file=out)
         while line and line.report_section == section.name:
             print(_format_line(line), file=out)
             line = next(lines, None)
@@ -50,8 +49,7 @@ def store_daily_reports(events: DataFrame, reports_path: str, day: date | None =
     dated = events if "event_date" in events.columns else with_event_time(events)
     if day:
         dated = dated.where(F.col("event_date") == day)
-    per_day = ["event_date"]
-    lines = reports.rank_report(materialize(reports.report_amounts(dated, per_day)), per_day)
+    lines = reports.standard_report(dated, per=["event_date"])
     table = table_for(lines, reports_path, partition_by="event_date")
     table.replace_partitions(lines, emptied=[day] if day else [])
     return table

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.leaderboards import player_totals
 from playlake.operators.parsing import parse_events
+from playlake.operators.reports import measures
 from playlake.schema import POSITION
 from playlake.sources.log import Log, Offsets
 from playlake.sources.scratch import brief_copy
@@ -21,7 +21,7 @@ def store_totals(events: DataFrame, covered_until: Offsets, table_path: str) ->
     """
     table = Table(events.sparkSession, table_path).create(_SCHEMA, keys=["player_id"])
     if _NEXT_OFFSETS not in table.head().notes:
-        totals = events.groupBy("player_id").agg(*player_totals(), F.lit(0).cast("bigint").alias("new_events"))
+        totals = events.groupBy("player_id").agg(*measures(), F.lit(0).cast("bigint").alias("new_events"))
         table.append(totals, notes={_NEXT_OFFSETS: sorted(covered_until.items())})
     return table
 
@@ -37,7 +37,7 @@ def refresh_totals(log: Log, table: Table) -> None:
     per_partition = (
         parse_events(log.read(start), keep=POSITION)
         .groupBy("player_id", "log_partition")
-        .agg(*player_totals(), F.count("*").alias("new_events"), F.max("log_offset").alias("last_offset"))
+        .agg(*measures(), F.count("*").alias("new_events"), F.max("log_offset").alias("last_offset"))
     )
     with brief_copy(per_partition) as news:
         reached = dict(news.groupBy("log_partition").agg(F.max("last_offset") + 1).collect())

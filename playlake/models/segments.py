@@ -51,7 +51,8 @@ def segment_players(events: DataFrame, segments: int = 4, attempts: int = 3) ->
         with ThreadPoolExecutor(attempts) as pool:
             models = list(pool.map(partial(_fit, points, min(segments, cell_count)), range(attempts)))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(players.withColumn("features", array_to_vector(F.array(*FEATURES)))).drop("features")
+    as_vectors = players.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    return best.transform(as_vectors).drop("features")
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:

@@ -16,7 +16,9 @@ def field_census(requests: DataFrame) -> DataFrame:
     """
     objects = payloads.with_members(payloads.opened(requests, "body"), where=payloads.is_only_object())
     sent = F.transform(payloads.MEMBERS, lambda each: _field(each["name"], json_text.type_of(each["token"])))
-    plain = [_field(F.lit(each.json_name), F.lit("number" if each.is_counter else "string")) for each in FIELDS]
+    plain = [
+        _field(F.lit(field.json_name), F.lit("number" if field.is_counter else "string")) for field in FIELDS
+    ]
     totals = [
         F.sum("request_count").alias("request_count"),
         F.min("first_seen").alias("first_seen"),

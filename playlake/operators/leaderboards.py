@@ -1,10 +1,10 @@
 """Ranks players. Players without a score come last, and the player id decides between equal ones."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.operators.ordering import ranked
-from playlake.operators.reports import TOP_PLACES, TOP_PLAYERS, section_table
+from playlake.operators.reports import TOP_PLACES, TOP_PLAYERS, measures, section_table
 from playlake.sources.scratch import materialize
 
 
@@ -27,23 +27,14 @@ def zone_leaderboards(events: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     standing = Window.partitionBy("zone_name").orderBy(F.desc_nulls_last("total_score"), "player_id")
     return (
         events.groupBy("zone_name", "player_id")
-        .agg(F.sum("current_score").alias("total_score"), F.count("*").alias("event_count"))
+        .agg(*measures())
         .withColumn("place", F.row_number().over(standing))
         .where(F.col("place") <= places)
         .select("zone_name", "place", "player_id", "total_score", "event_count")
     )
 
 
-def player_totals() -> list[Column]:
-    """The aggregates of a player's events that add up from one part of the events to the next."""
-    return [
-        F.count("*").alias("event_count"),
-        F.sum("rings_collected").alias("total_rings"),
-        F.sum("current_score").alias("total_score"),
-    ]
-
-
 def player_rankings(events: DataFrame) -> DataFrame:
     """Every player's totals and rank by cumulative score; here ties share a rank and leave a gap."""
-    totals = events.groupBy("player_id").agg(*player_totals(), F.max("current_score").alias("final_score"))
+    totals = events.groupBy("player_id").agg(*measures(), F.max("current_score").alias("final_score"))
     return ranked(materialize(totals), "total_score", unique="player_id", name="score_rank")

@@ -1,4 +1,4 @@
-"""Checks on the event log: gaps, consumer lag, partition load, key order and delays."""
+"""Checks on the event log: gaps, consumer lag, partition load and key order."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,6 @@ from playlake.operators.parsing import parse_events
 from playlake.schema import POSITION
 from playlake.sources.scratch import materialize
 
-# How far an event's time may lie from the moment it was logged.
-DELAY_TOLERANCE_SECONDS = 10 * clock.MINUTE
-
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two records of a partition."""
@@ -99,26 +96,21 @@ def key_order_audit(records: DataFrame) -> DataFrame:
     )
 
 
-def with_delay(events: DataFrame) -> DataFrame:
-    """Add ``delay_ms``, from the device's clock to ``logged_at``; null without a readable time."""
-    delay = clock.millis_between("event_time", "logged_at")
-    return with_event_time(events).select(*events.columns, delay.alias("delay_ms"))
-
-
-def with_timeliness(events: DataFrame, tolerance_seconds: int = DELAY_TOLERANCE_SECONDS) -> DataFrame:
-    """Add ``delay_ms`` and the ``reason`` why an event is not timely: ``no_time``, ``late`` or ``future``."""
-    delay, limit = F.col("delay_ms"), tolerance_seconds * 1_000
-    reason = F.when(delay.isNull(), "no_time").when(delay > limit, "late").when(delay < -limit, "future")
-    return with_delay(events).withColumn("reason", reason)
-
-
 def _stretches(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """The log summed between each two neighbouring offsets at which a consumer stands."""
-    marks = positions.groupBy("log_partition").agg(F.collect_set("committed_offset").alias("marks"))
+    """The log summed between each two neighbouring offsets at which a consumer stands.
+
+    There is one such offset per consumer and partition, however long the log is. They come as a single
+    value, because a join on the partition would shuffle the whole log into three tasks.
+    """
+    marks_by_partition = (
+        positions.groupBy("log_partition")
+        .agg(F.collect_set("committed_offset").alias("marks"))
+        .select(F.map_from_entries(F.collect_list(F.struct("log_partition", "marks"))))
+    )
     last_mark = F.array_max(F.filter("marks", lambda mark: mark <= F.col("log_offset")))
     return (
         records.select(*POSITION, "logged_at", F.octet_length("msg_value").alias("bytes"))
-        .join(marks, "log_partition", "left")
+        .withColumn("marks", F.try_element_at(marks_by_partition.scalar(), "log_partition"))
         .groupBy("log_partition", last_mark.alias("last_mark"))
         .agg(
             F.min("log_offset").alias("first_offset"),

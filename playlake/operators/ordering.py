@@ -80,7 +80,7 @@ class Ordered:
         prepare: Transform = unchanged,
         row_count: int | None = None,
     ) -> Self:
-        """Find the hot keys of ``prepare(source)`` and slice them; the arguments are those of ``find_slices``.
+        """Order ``prepare(source)`` and slice its hot keys; the arguments are those of ``find_slices``.
 
         No cut can pass between equal rows. If those fill a slice on their own, they are folded into
         one, so callers weigh each row by ``COPIES`` or call ``unfolded``.
@@ -95,7 +95,7 @@ class Ordered:
         if slices.has_large_tie:
             hot = rows.where(slices.is_hot).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
             weighted = weighted.where(~slices.is_hot).unionByName(hot)
-        return cls(weighted.withColumn(SLICE, slices.number), keys, order, slices.is_hot, slices.has_large_tie)
+        return cls(slices.assign(weighted, SLICE), keys, order, slices.is_hot, slices.has_large_tie)
 
     def before(self, **aggregates: Running) -> Self:
         """Add a column for each aggregate, taken over all rows of the key that come before the row."""

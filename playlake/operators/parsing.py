@@ -15,51 +15,39 @@ from pyspark.sql import functions as F
 
 from playlake.functions import json_text
 from playlake.functions.columns import any_of
-from playlake.functions.frames import computed_once
 from playlake.operators import payloads
-from playlake.schema import (
-    COUNTERS,
-    EVENT_TYPE,
-    FIELDS,
-    JSON_NAMES,
-    LAKE_COLUMNS,
-    PLAYER_ID,
-    REQUIRED_IN_LAKE,
-    Field,
-)
+from playlake.schema import COUNTERS, EVENT_TYPE, FIELDS, JSON_NAMES, PLAYER_ID, REQUIRED_IN_LAKE, Field
 
 
 def parse_events(records: DataFrame, column: str = "msg_value", keep: Sequence[str] = ()) -> DataFrame:
     """One row per event in ``column`` (text or UTF-8 bytes): its ``keep`` columns, then the lake's."""
-    parsed = computed_once(payloads.opened(records, column), {"is_event": _is_event(), **_fields("int")})
-    return parsed.where("is_event").select(*keep, *LAKE_COLUMNS)
+    return _opened_events(records, column).select(*keep, *_lake_columns("int"))
 
 
 def parse_with_faults(records: DataFrame, column: str = "msg_value") -> DataFrame:
     """Every record with ``is_event``, the ``reason`` why it is dropped or damaged, and the lake columns."""
-    added = {**faults(), **_fields("int")}
-    return computed_once(payloads.opened(records, column), added).select(*records.columns, *added)
+    judged = payloads.opened(records, column).withColumns(faults())
+    return judged.select(*records.columns, *faults(), *_lake_columns("int"))
 
 
 def parse_wide_events(records: DataFrame, column: str = "msg_value", keep: Sequence[str] = ()) -> DataFrame:
     """Like ``parse_events``, but with 64-bit counters and the unknown fields as one JSON object."""
-    opened = payloads.with_members(payloads.opened(records, column), where=_is_event()).withColumn(
-        "_unknown", F.filter(payloads.MEMBERS, lambda member: ~member["name"].isin(*JSON_NAMES))
-    )
+    unknown = F.filter(payloads.MEMBERS, lambda member: ~member["name"].isin(*JSON_NAMES))
+    events = payloads.with_members(_opened_events(records, column)).withColumn("_unknown", unknown)
     extra_count = F.zeroifnull(F.array_size("_unknown"))
-    added = {
-        **_fields("bigint"),
-        "extra_count": extra_count,
-        "extra_json": F.when(extra_count > 0, json_text.write_object(F.col("_unknown"))),
-    }
-    return computed_once(opened, {"is_event": _is_event(), **added}).where("is_event").select(*keep, *added)
+    return events.select(
+        *keep,
+        *_lake_columns("bigint"),
+        extra_count.alias("extra_count"),
+        F.when(extra_count > 0, json_text.write_object(F.col("_unknown"))).alias("extra_json"),
+    )
 
 
 def with_event_fields(lines: DataFrame, column: str, fields: Sequence[Field]) -> DataFrame:
     """Add some lake columns to lines of event JSON, and ``field_count``, the distinct names of each."""
     names = F.array_distinct(F.json_object_keys(payloads.ODD_TEXT))
     return payloads.opened(lines, column).select(
-        *(_fields("int")[field.column].alias(field.column) for field in fields),
+        *(_lake_column(field, "int") for field in fields),
         F.when(F.col(payloads.IS_PLAIN), len(FIELDS)).otherwise(F.array_size(names)).alias("field_count"),
         *lines.columns,
     )
@@ -94,11 +82,16 @@ def _is_event() -> Column:
 
 
 @cache
-def _fields(counter_type: str) -> dict[str, Column]:
-    return {
-        field.column: _counter(field).try_cast(counter_type) if field.is_counter else _text(field)
-        for field in FIELDS
-    }
+def _lake_column(field: Field, counter_type: str) -> Column:
+    return (_counter(field).try_cast(counter_type) if field.is_counter else _text(field)).alias(field.column)
+
+
+def _lake_columns(counter_type: str) -> list[Column]:
+    return [_lake_column(field, counter_type) for field in FIELDS]
+
+
+def _opened_events(records: DataFrame, column: str) -> DataFrame:
+    return payloads.opened(records, column).where(_is_event())
 
 
 def _counter(field: Field) -> Column:

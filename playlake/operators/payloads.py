@@ -1,7 +1,7 @@
 """Reads the fields of event JSON, for the edge's validation and the lake's parse alike.
 
 Nearly every payload is *plain*: the eight fields in order, compact, without escapes and with small
-counters. One pattern match proves it valid under every rule, and splitting it at its quotes gives its
+counters. One pattern match proves it valid under every rule, and counting its quotes finds each of its
 fields. Only the few *odd* payloads go through the two JSON views of :mod:`playlake.functions.json_text`.
 
 The expressions here refer to working columns with fixed names, so each is built once per process.
@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import json_text
+from playlake.functions.frames import computed_once
 from playlake.schema import FIELDS, JSON_NAMES, Field
 
 # Working columns that ``opened`` and ``with_members`` add.
 IS_PLAIN = "_is_plain"
 ODD_TEXT = "_odd_text"
 MEMBERS = "_members"
-_PIECES = "_pieces"
+_TEXT = "_text"
 _VALUES = "_values"
 _TOKENS = "_tokens"
 
@@ -41,13 +42,13 @@ _PLAIN_PIECES = _plain_members('""', "0").split('"')
 
 def opened(rows: DataFrame, column: str) -> DataFrame:
     """Add the working columns for the payloads in ``column``, which holds text or UTF-8 bytes."""
-    text, is_plain = F.col(column).cast("string"), F.col(IS_PLAIN)
-    return (
-        rows.withColumn(IS_PLAIN, text.rlike(_PLAIN_FORM).eqNullSafe(True))
-        .withColumn(ODD_TEXT, F.when(~is_plain, text))
-        .withColumns(_json_views())
-        .withColumn(_PIECES, F.when(is_plain, F.split(text, '"')))
+    text = F.col(_TEXT)
+    told_apart = (
+        rows.withColumn(_TEXT, F.col(column).cast("string"))
+        .withColumn(IS_PLAIN, text.rlike(_PLAIN_FORM).eqNullSafe(True))
+        .withColumn(ODD_TEXT, F.when(~F.col(IS_PLAIN), text))
     )
+    return computed_once(told_apart, {IS_PLAIN: F.col(IS_PLAIN), **_json_views()})
 
 
 @cache
@@ -76,16 +77,12 @@ def value(field: Field) -> Column:
 
 def plain_or(field: Field, if_odd: Column) -> Column:
     """The field's text in a plain payload, and ``if_odd`` in any other."""
-    pieces, name_at = F.col(_PIECES), _PLAIN_PIECES.index(field.json_name)
-    if field.is_counter:
-        colon_digits_comma = pieces[name_at + 1]
-        plain = F.substring(colon_digits_comma, 2, F.octet_length(colon_digits_comma) - 2)
-    else:
-        plain = pieces[name_at + 2]
+    name_at = _PLAIN_PIECES.index(field.json_name)
+    plain = F.btrim(_plain_piece(name_at + 1), F.lit(":,")) if field.is_counter else _plain_piece(name_at + 2)
     return F.when(F.col(IS_PLAIN), plain).otherwise(if_odd)
 
 
-def with_members(rows: DataFrame, where: Column) -> DataFrame:
+def with_members(rows: DataFrame, where: Column | bool = True) -> DataFrame:
     """Add ``MEMBERS``: all top-level members of the odd payloads for which ``where`` holds, else null."""
     wanted = F.col("_wanted")
     views = {
@@ -99,6 +96,14 @@ def with_members(rows: DataFrame, where: Column) -> DataFrame:
     )
 
 
+def _plain_piece(index: int) -> Column:
+    """One of the pieces between a plain payload's quotes, searched from the nearer end."""
+    from_end = len(_PLAIN_PIECES) - index
+    if index < from_end:
+        return F.substring_index(F.substring_index(_TEXT, '"', index + 1), '"', -1)
+    return F.substring_index(F.substring_index(_TEXT, '"', -from_end), '"', 1)
+
+
 @cache
 def _json_views() -> dict[str, Column]:
     text, shape = F.col(ODD_TEXT), json_text.named_members(JSON_NAMES)

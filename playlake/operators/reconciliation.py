@@ -58,7 +58,7 @@ def delivery_verdicts(seen: DataFrame, within_seconds: int = DELIVERY_SECONDS) -
     Walking back in time, the log record met last is the next one after the request. So requests and
     records are never paired up, however often an event was sent.
     """
-    backwards = seen.select(*DELIVERY_KEY, F.negative(F.unix_micros("seen_at")).alias("countdown"), "request_id")
+    backwards = seen.select(*DELIVERY_KEY, (-F.unix_micros("seen_at")).alias("countdown"), "request_id")
     ordered = Ordered.by(backwards, DELIVERY_KEY, ["countdown", "request_id"])
     received_at, logged_at = (F.timestamp_micros(F.negative(name)) for name in ("countdown", "next_logged"))
     first_logged_at = F.when(logged_at <= clock.plus_seconds(received_at, within_seconds), logged_at)

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake.functions.frames import literal_rows
 from playlake.operators.ordering import Ordered, numbered
 from playlake.sources.scratch import materialize
 
@@ -18,115 +19,123 @@ REPORT_SCHEMA = "report_section STRING, place INT, group_name STRING, amount BIG
 
 
 class Section(NamedTuple):
-    """A section of the report: for each ``group`` the sum of a column, or else the number of events."""
+    """A section of the report: one of the ``measures`` for each value of the ``group`` column."""
 
     name: str
     title: str
-    amount_label: str
-    group: str | None = None
-    summed: str | None = None
-
-    def share(self) -> Column:
-        """What one event adds to the amount of its group."""
-        return (F.col(self.summed) if self.summed else F.lit(1)).cast("bigint")
-
-
-TOTAL = Section("total_events", "Total events", "total_events")
-BY_TYPE = Section("events_by_type", "Events by type", "event_count", "event_type")
-TOP_PLAYERS = Section(
-    "top_players", "Top players by cumulative score", "total_score", "player_id", "current_score"
-)
-PER_ZONE = Section("events_per_zone", "Events per zone", "event_count", "zone_name")
-BY_CHARACTER = Section(
-    "rings_by_character", "Rings by character", "total_rings", "character_name", "rings_collected"
-)
+    group: str | None
+    measure: str
+
+
+TOTAL = Section("total_events", "Total events", None, "event_count")
+BY_TYPE = Section("events_by_type", "Events by type", "event_type", "event_count")
+TOP_PLAYERS = Section("top_players", "Top players by cumulative score", "player_id", "total_score")
+PER_ZONE = Section("events_per_zone", "Events per zone", "zone_name", "event_count")
+BY_CHARACTER = Section("rings_by_character", "Rings by character", "character_name", "total_rings")
 SECTIONS = (TOTAL, BY_TYPE, TOP_PLAYERS, PER_ZONE, BY_CHARACTER)
 
+_DIMENSIONS = (BY_TYPE.group, PER_ZONE.group, BY_CHARACTER.group)
+
+
+def measures() -> list[Column]:
+    """The aggregates of events that the report shows. They add up from one part of the events to the next."""
+    return [
+        F.count("*").alias("event_count"),
+        F.sum("rings_collected").alias("total_rings"),
+        F.sum("current_score").alias("total_score"),
+    ]
+
 
 def total_events(events: DataFrame) -> DataFrame:
     """One row with the number of events."""
-    return events.agg(F.count("*").alias(TOTAL.amount_label))
+    return events.agg(F.count("*").alias(TOTAL.name))
 
 
 def section_table(events: DataFrame, section: Section) -> DataFrame:
     """All groups of one section, highest amount first; the group breaks ties, so a retry gives the same."""
-    amounts = events.groupBy(section.group).agg(F.sum(section.share()).alias(section.amount_label))
-    return amounts.orderBy(F.desc_nulls_last(section.amount_label), F.asc_nulls_last(section.group))
+    amounts = events.groupBy(section.group).agg(*measures()).select(section.group, section.measure)
+    return amounts.orderBy(F.desc_nulls_last(section.measure), F.asc_nulls_last(section.group))
 
 
-def report_amounts(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The amount of every group of every section, from one scan and one shuffle. Works on streams too."""
-    shares = [_line(section, section.share()) for section in SECTIONS]
-    return (
-        events.select(*per, F.inline(F.array(*shares)))
-        .groupBy(*per, "report_section", "group_name")
-        .agg(F.sum("amount").alias("amount"))
+def standard_report(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The lines of all five sections, for the whole of ``events`` or ``per`` some of their columns.
+
+    The events are read once, so the sections describe one state of the table.
+    """
+    return report_lines(materialize(report_sums(events, per)), per)
+
+
+def report_sums(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The measures of each player and of each combination of type, zone and character; also on streams."""
+    sets = [[*per, *_DIMENSIONS], [*per, TOP_PLAYERS.group]]
+    return events.groupingSets(sets, *per, *_DIMENSIONS, TOP_PLAYERS.group).agg(
+        (F.grouping(TOP_PLAYERS.group) == 0).alias("is_player"), *measures()
     )
 
 
-def rank_report(amounts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Turn stored ``report_amounts`` into report lines.
+def report_lines(sums: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Turn stored ``report_sums`` into the lines of the report.
 
     Each task cuts its players to the top places before the shuffle. The other sections list every
     group, and their names are free text, so they are numbered without assuming that they are few.
     """
-    keys = [*per, "report_section"]
-    standing = F.struct(
-        F.isnull("amount").alias("no_amount"),
-        F.negative("amount").alias("negated"),
-        F.isnull("group_name").alias("no_name"),
-        "group_name",
-    )
-    lines, is_player = amounts.withColumn("standing", standing), F.col("report_section") == TOP_PLAYERS.name
+    keys, uncut = [*per, "report_section"], [section for section in SECTIONS if section != TOP_PLAYERS]
     players = (
-        lines.where(is_player)
+        _with_standing(_shares(sums.where("is_player"), [TOP_PLAYERS], per))
         .withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("standing")))
         .where(F.col("place") <= TOP_PLACES)
     )
-    others = numbered(Ordered.by(lines.where(~is_player), keys, ["standing"]), "place")
+    shares = _shares(sums.where("NOT is_player"), uncut, per)
+    if not per:
+        no_events = literal_rows(sums.sparkSession, [(TOTAL.name, 0)], "report_section STRING, amount BIGINT")
+        shares = shares.unionByName(no_events, allowMissingColumns=True)
+    amounts = shares.groupBy(*keys, "group_name").agg(F.sum("amount").alias("amount"))
+    ordered = Ordered.by(_with_standing(amounts), keys, ["standing"], row_count=shares.count())
+    others = numbered(ordered, "place")
     return players.unionByName(others).select(*keys, F.col("place").cast("int"), "group_name", "amount")
 
 
-def whole_report(amounts: DataFrame) -> DataFrame:
-    """The report lines for stored ``report_amounts`` of one table, with a total of 0 if it has no events."""
-    is_total = F.col("report_section") == TOTAL.name
-    total = amounts.where(is_total).select(_line(TOTAL, F.zeroifnull(F.sum("amount"))).alias("line"))
-    return rank_report(amounts.where(~is_total)).unionByName(total.select("line.*", F.lit(1).alias("place")))
-
-
-def standard_report(events: DataFrame) -> DataFrame:
-    """All five sections. The events are read once, so the sections describe one state of the table."""
-    return whole_report(materialize(report_amounts(events)))
-
-
 def drilldown(events: DataFrame) -> DataFrame:
     """The report's measures for every combination of event type, zone and character, with all subtotals.
 
     ``rolled_up`` adds 4, 2 and 1 for those three columns where they are summed over. Events are reduced
     to one row per player and combination before the cube multiplies them by eight.
     """
-    dimensions = ("event_type", "zone_name", "character_name")
     return (
-        events.groupBy(*dimensions, "player_id")
-        .agg(
-            F.count("*").alias("events"),
-            F.sum("rings_collected").alias("rings"),
-            F.sum("current_score").alias("score"),
-        )
-        .cube(*dimensions)
+        events.groupBy(*_DIMENSIONS, "player_id")
+        .agg(*measures())
+        .cube(*_DIMENSIONS)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("events").alias("event_count"),
+            F.sum("event_count").alias("event_count"),
             F.count_distinct("player_id").alias("player_count"),
-            F.sum("rings").alias("total_rings"),
-            F.sum("score").alias("total_score"),
+            F.sum("total_rings").alias("total_rings"),
+            F.sum("total_score").alias("total_score"),
         )
-        .select("rolled_up", *dimensions, "event_count", "player_count", "total_rings", "total_score")
+        .select("rolled_up", *_DIMENSIONS, "event_count", "player_count", "total_rings", "total_score")
     )
 
 
-def _line(section: Section, amount: Column) -> Column:
-    group = F.col(section.group) if section.group else F.lit(None).cast("string")
-    return F.struct(
-        F.lit(section.name).alias("report_section"), group.alias("group_name"), amount.alias("amount")
+def _shares(sums: DataFrame, sections: Sequence[Section], per: Sequence[str]) -> DataFrame:
+    """What each row of sums adds to its group in each of the sections."""
+
+    def share(section: Section) -> Column:
+        group = F.col(section.group) if section.group else F.lit(None).cast("string")
+        return F.struct(
+            F.lit(section.name).alias("report_section"),
+            group.alias("group_name"),
+            F.col(section.measure).alias("amount"),
+        )
+
+    return sums.select(*per, F.inline(F.array(*map(share, sections))))
+
+
+def _with_standing(amounts: DataFrame) -> DataFrame:
+    """Add a column that ascends as the amount falls and then as the name rises, nulls last in both."""
+    standing = F.struct(
+        F.isnull("amount").alias("no_amount"),
+        F.negative("amount").alias("negated"),
+        F.isnull("group_name").alias("no_name"),
+        "group_name",
     )
+    return amounts.withColumn("standing", standing)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from playlake.functions import clock
 from playlake.operators.event_time import timed_events
-from playlake.operators.ordering import Ordered, highest, latest, total
-from playlake.operators.timelines import player_timelines
-from playlake.schema import BOSS_BATTLE, GAME_OVER, GAME_START
+from playlake.operators.ordering import COPIES, Ordered, highest, latest, total
+from playlake.schema import BOSS_BATTLE, GAME_OVER, GAME_START, LAKE_COLUMNS
 from playlake.sources.scratch import materialize
 
 # The longest pause that does not end a session.
@@ -72,23 +71,28 @@ def player_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
 def game_runs(events: DataFrame) -> DataFrame:
     """One row per game, from its start event to its game over or, if it was abandoned, its last event.
 
-    Copies of an event count once: ordering by all columns puts each right after its original.
+    Copies of an event count once, and events outside a game not at all.
     """
-    timelines = player_timelines(
-        events, ["event_type", "rings_collected", "timestamp_text", "game_title", "character_name", "zone_name"]
-    )
-    event, event_type = F.struct(*timelines.order), F.col("event_type")
-    is_original, is_start = ~F.col("previous_event").eqNullSafe(event), event_type == GAME_START
-    boundary = F.when(event_type.isin(GAME_START, GAME_OVER), is_start)
+    order = ["event_time", "current_score", "event_type", "rings_collected"]
+    steps = materialize(timed_events(events.select(*LAKE_COLUMNS).distinct()).select("player_id", *order))
+    event_type, copy_no = F.col("event_type"), F.col("copy_no")
+    is_start, is_over = event_type == GAME_START, event_type == GAME_OVER
+    # Distinct events can make equal steps. Each such start opens a game, but only the first end closes one.
+    in_game = is_start | (F.col("game_is_open") & (~is_over | (copy_no == 1)))
+    run_no = F.col("earlier_starts") + F.when(is_start, copy_no).otherwise(0)
     return (
-        timelines.before(previous_event=latest(event), game_is_open=latest(boundary))
-        .through(run_no=total((is_start & is_original).cast("bigint")))
-        .rows.where(is_original & (is_start | F.col("game_is_open")))
-        .groupBy("player_id", "run_no")
+        Ordered.by(steps, ["player_id"], order)
+        .before(
+            earlier_starts=total(F.when(is_start, F.col(COPIES))),
+            game_is_open=latest(F.when(is_start | is_over, is_start)),
+        )
+        .unfolded()
+        .where(in_game)
+        .groupBy("player_id", run_no.alias("run_no"))
         .agg(
             F.min("event_time").alias("started_at"),
             F.max("event_time").alias("ended_at"),
-            F.bool_or(event_type == GAME_OVER).alias("finished"),
+            F.bool_or(is_over).alias("finished"),
             F.count("*").alias("event_count"),
             F.count_if(event_type == BOSS_BATTLE).alias("boss_battles"),
             F.sum("rings_collected").alias("total_rings"),

@@ -1,27 +1,31 @@
 """Estimates from mergeable summaries of bounded size, so that no event is shuffled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playlake.functions import clock
+from playlake.operators.delays import event_delays
 from playlake.operators.event_time import timed_events
-from playlake.operators.log_health import with_delay
-from playlake.operators.parsing import parse_events
 
 # 2 ** 14 registers give a standard error of 0.8% in 16 KiB.
 _HLL_BITS = 14
 
-# A quantile's rank is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size misses a quantile's rank by less than 0.04% in 99 cases out of 100.
+_KLL_SIZE = 8_192
 
-# The sketches of all tasks are first merged in this many groups, so that no one task reads them all.
 _MERGE_GROUPS = 256
 
 
 def daily_player_sketches(events: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the players of each day. Ids are hashed, as the sketch skips empty text."""
-    players = F.hll_sketch_agg(F.xxhash64("player_id"), _HLL_BITS)
-    return timed_events(events).groupBy("event_date").agg(players.alias("players"))
+    return (
+        _first_merge(timed_events(events), ["event_date"])
+        .agg(F.hll_sketch_agg(F.xxhash64("player_id"), _HLL_BITS).alias("players"))
+        .groupBy("event_date")
+        .agg(F.hll_union_agg("players").alias("players"))
+    )
 
 
 def rolling_players(sketches: DataFrame, days: int = 7) -> DataFrame:
@@ -43,18 +47,15 @@ def rolling_players(sketches: DataFrame, days: int = 7) -> DataFrame:
 
 def score_quantiles(events: DataFrame) -> DataFrame:
     """The median and upper percentiles of reported scores in each zone."""
-    zones = events.where(F.isnotnull("current_score")).groupBy("zone_name")
-    return _quantiles(zones, "current_score", "score_count", p50=0.5, p90=0.9, p99=0.99)
+    scored = events.where(F.isnotnull("current_score"))
+    return _quantiles(scored, ["zone_name"], "current_score", "score_count", p50=0.5, p90=0.9, p99=0.99)
 
 
 def delay_quantiles(records: DataFrame) -> DataFrame:
     """How long events take from device to log, per partition and day: what a watermark has to allow for."""
-    days = (
-        with_delay(parse_events(records, keep=["log_partition", "logged_at"]))
-        .where(F.isnotnull("delay_ms"))
-        .groupBy("log_partition", clock.utc_date("logged_at").alias("logged_date"))
-    )
-    return _quantiles(days, "delay_ms", "event_count", p50_ms=0.5, p95_ms=0.95, p99_ms=0.99)
+    delays = event_delays(records).withColumn("logged_date", clock.utc_date("logged_at"))
+    keys = ["log_partition", "logged_date"]
+    return _quantiles(delays, keys, "delay_ms", "event_count", p50_ms=0.5, p95_ms=0.95, p99_ms=0.99)
 
 
 def heavy_players(events: DataFrame, share: float = 0.002) -> DataFrame:
@@ -65,8 +66,7 @@ def heavy_players(events: DataFrame, share: float = 0.002) -> DataFrame:
     """
     counters, most_reported = F.lit(round(16 / share)), F.lit(round(2 / share))
     return (
-        events.select("player_id", F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("merge_group"))
-        .groupBy("merge_group")
+        _first_merge(events, [])
         .agg(
             F.call_function("approx_top_k_accumulate", "player_id", counters).alias("sketch"),
             F.count("*").alias("events"),
@@ -83,10 +83,20 @@ def heavy_players(events: DataFrame, share: float = 0.002) -> DataFrame:
     )
 
 
-def _quantiles(groups: GroupedData, value: str, count_name: str, **quantiles: float) -> DataFrame:
-    estimates = F.percentile_approx(value, list(quantiles.values()), _QUANTILE_ACCURACY)
+def _quantiles(rows: DataFrame, keys: Sequence[str], value: str, count: str, **ranks: float) -> DataFrame:
+    estimates = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), F.lit([*ranks.values()]))
+    value_type = rows.schema[value].dataType
     return (
-        groups.agg(F.count("*").alias(count_name), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[index] for index, name in enumerate(quantiles)})
+        _first_merge(rows, keys)
+        .agg(F.count("*").alias(count), F.kll_sketch_agg_bigint(value, _KLL_SIZE).alias("sketch"))
+        .groupBy(*keys)
+        .agg(F.sum(count).alias(count), estimates.alias("estimates"))
+        .withColumns({name: F.col("estimates")[index].cast(value_type) for index, name in enumerate(ranks)})
         .drop("estimates")
     )
+
+
+def _first_merge(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by ``keys`` and by a share of the tasks, so that no one task merges the sketches of them all."""
+    shared = rows.withColumn("_merge_group", F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
+    return shared.groupBy(*keys, "_merge_group")

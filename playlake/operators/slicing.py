@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from playlake.functions.frames import Transform, unchanged
 from playlake.session import parallelism
@@ -29,12 +29,27 @@ _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone":
 
 
 class Slices(NamedTuple):
-    """Whether a row's key is hot, the row's slice, and whether rows that tie in the order fill a slice."""
+    """The cuts through all hot keys, as rows of the keys and order columns in one ascending array."""
 
+    sort_columns: Sequence[str]
+    cuts: Column
+    cut_count: int
     is_hot: Column
-    number: Column
     has_large_tie: bool
 
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice: the number of cuts at or before it if its key is hot, and else 0.
+
+        This is a binary search with one projection per step, which unlike a loop stays in generated code.
+        """
+        passed, place = F.col(name), F.when(self.is_hot, F.struct(*self.sort_columns))
+        searched = rows.withColumns({name: F.lit(0), "_place": place, "_cuts": self.cuts})
+        for power in reversed(range(self.cut_count.bit_length())):
+            further = passed + 2**power
+            passes = F.try_element_at("_cuts", further) <= F.col("_place")
+            searched = searched.withColumn(name, F.when(passes, further).otherwise(passed))
+        return searched.drop("_place", "_cuts")
+
 
 def find_slices(
     source: DataFrame,
@@ -63,23 +78,16 @@ def find_slices(
     )
     if not cuts:
         return None
-    is_hot = key_hash.isin(sorted({cut.key_hash for cut in cuts}))
-    number = F.when(is_hot, _cuts_passed([cut.row for cut in cuts], sample.schema)).otherwise(0)
-    return Slices(is_hot, number, has_large_tie=len(set(cuts)) < len(cuts))
+    cuts_json = F.lit(f"[{','.join(cut.row for cut in cuts)}]")
+    return Slices(
+        sort_columns=sample.columns,
+        cuts=F.sort_array(F.from_json(cuts_json, ArrayType(sample.schema), _EXACT_JSON)),
+        cut_count=len(cuts),
+        is_hot=key_hash.isin(sorted({cut.key_hash for cut in cuts})),
+        has_large_tie=len(set(cuts)) < len(cuts),
+    )
 
 
 def _rows_per_slice(spark: SparkSession, row_count: int) -> float:
     balanced = max(MIN_SLICE_ROWS, row_count / (_SLICES_PER_TASK * parallelism(spark)))
     return max(float(spark.conf.get(SLICE_ROWS_SETTING, None) or balanced), row_count / MAX_SLICES)
-
-
-def _cuts_passed(cut_rows: Sequence[str], schema: StructType) -> Column:
-    """How many cuts lie at or before a row, by binary search."""
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut_rows)}]"), ArrayType(schema), _EXACT_JSON))
-    row = F.struct(*schema.names)
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= row, passed + stride).otherwise(passed)
-
-    strides = [2**power for power in reversed(range(len(cut_rows).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

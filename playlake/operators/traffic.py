@@ -1,6 +1,6 @@
 """The load on the ingest service and its buffer."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions import clock
@@ -55,11 +55,16 @@ def peak_rates(requests: DataFrame, sustained_seconds: int = clock.MINUTE) -> Da
     )
 
 
+def drain_volume() -> list[Column]:
+    """The aggregates of buffer entries: their number, and their bytes as lines of the archive."""
+    line_bytes = F.octet_length("entry_text").cast("bigint") + 1
+    return [F.count("*").alias("event_count"), F.sum(line_bytes).alias("byte_count")]
+
+
 def drain_cycles(entries: DataFrame, cycle_seconds: int = DRAIN_SECONDS) -> DataFrame:
     """The events and bytes, line ends included, that each drain cycle moves to the archive."""
-    line_bytes = F.octet_length("entry_text").cast("bigint") + 1
     return (
         entries.groupBy(clock.period_start("pushed_at", cycle_seconds).alias("cycle_start"))
-        .agg(F.count("*").alias("event_count"), F.sum(line_bytes).alias("byte_count"))
+        .agg(*drain_volume())
         .withColumn("kilobytes", (F.col("byte_count").cast("decimal(20, 0)") / 1024).cast("decimal(18, 1)"))
     )

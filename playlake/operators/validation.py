@@ -37,7 +37,8 @@ def with_verdicts(opened: DataFrame, token_of: Callable[[Field], Column] = paylo
 def accepted_fields(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The accepted requests, with the given text fields as lake columns in place of the body."""
     accepted = with_verdicts(payloads.opened(requests, "body")).where("accepted")
-    return accepted.select("request_id", "received_at", *(_text(field).alias(field.column) for field in fields))
+    texts = [_text(field).alias(field.column) for field in fields]
+    return accepted.select("request_id", "received_at", *texts)
 
 
 def with_entries(requests: DataFrame) -> DataFrame:

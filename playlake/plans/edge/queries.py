@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.jobs import edge
 from playlake.jobs.archive import migrate_archive
-from playlake.operators import drift, traffic, validation
+from playlake.operators import archive_health, drift, traffic, validation
 from playlake.operators.ordering import Ordered, numbered
 from playlake.operators.parsing import with_event_fields
 from playlake.operators.reports import standard_report
@@ -78,6 +78,16 @@ def buffer_drain_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, f"{work}/archive")
 
 
+def archive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive lines that the loader skips, damages or reads only in part, with the reason."""
+    return archive_health.faulty_lines(Dataset(spark, data_dir).read("archive_lines"))
+
+
+def archive_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole events that a broken append glued to the line before, where the loader misses them."""
+    return archive_health.salvaged_events(Dataset(spark, data_dir).read("archive_lines"))
+
+
 def archive_to_log_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the archive onto a keyed log, and return its records, numbered for each player."""
     log = FileLog(spark, workspace(spark))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlake.jobs.maintenance import adopt_lake
 from playlake.operators.offsets import committed_offsets
 from playlake.operators.reports import standard_report
 from playlake.schema import POSITION
 from playlake.sources.dataset import Dataset
-from playlake.sources.lake import lake_table
 from playlake.sources.scratch import workspace
 from playlake.sources.table import Table
 from playlake.streaming import aggregates, ingest, players
@@ -25,7 +25,7 @@ class _Run:
         self.data = Dataset(spark, data_dir)
         self.log = self.data.log
         work = workspace(spark)
-        self.table, self.side, self.checkpoint = (f"{work}/{name}" for name in ("table", "side", "checkpoint"))
+        self.table, self.side, self.checkpoint = f"{work}/table", f"{work}/side", f"{work}/checkpoint"
 
     def read(self, path: str) -> DataFrame:
         return Table(self.data.spark, path).read()
@@ -170,6 +170,6 @@ def player_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resume_lake_copy(run: _Run) -> StreamingQuery:
-    lake_table(run.data.spark, run.table).append(run.data.lake)
+    adopt_lake(run.data.lake, run.table)
     start = committed_offsets(run.data.read("consumer_offsets"))
     return ingest.start_lake_writer(run.log, run.table, run.checkpoint, CATCH_UP, start=start)

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.jobs import replay, totals
-from playlake.operators import log_health, reconciliation
+from playlake.jobs import maintenance, replay, totals
+from playlake.operators import delays, log_health, reconciliation
 from playlake.operators.offsets import committed_offsets, committed_range
 from playlake.sources.dataset import Dataset
-from playlake.sources.lake import lake_table
 from playlake.sources.scratch import workspace
 
 
@@ -31,6 +30,16 @@ def log_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.partition_load(Dataset(spark, data_dir).log.read())
 
 
+def log_copy_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon the copies of an event follow it, to choose how long a stream must remember events."""
+    return delays.copy_delays(Dataset(spark, data_dir).log.read())
+
+
+def device_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players whose device clock is ahead or behind, as opposed to those on a slow network."""
+    return delays.wrong_clocks(Dataset(spark, data_dir).log.read())
+
+
 def edge_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that were accepted and logged a different number of times."""
     data = Dataset(spark, data_dir)
@@ -59,8 +68,8 @@ def log_replay_wider_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a copy of the lake from the log, and return it with the inserted rows marked."""
     data = Dataset(spark, data_dir)
-    lake = lake_table(spark, workspace(spark))
-    before = lake.append(data.lake)
+    lake = maintenance.adopt_lake(data.lake, workspace(spark))
+    before = lake.head()
     after = replay.backfill(data.log.read(), lake)
     inserted = lake.stored_rows(after, [folder for folder in after.folders if folder not in before.folders])
     return lake.read(before).selectExpr("*", "false AS backfilled").union(inserted.selectExpr("*", "true"))

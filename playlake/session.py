@@ -8,6 +8,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A job has its session to itself and repeats the same plans batch after batch, so compiled code is kept
+# and shared between its streams.
+JOB_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 # What the Delta Lake connector needs in a session; its jar must be on the class path.
 DELTA_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
@@ -17,7 +24,8 @@ DELTA_SETTINGS = {
 
 def build_session(app_name: str = "playlake", *, delta: bool = False) -> SparkSession:
     """The session for a job. Master, memory and partition counts come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=DELTA_SETTINGS if delta else {}).getOrCreate()
+    settings = JOB_SETTINGS | (DELTA_SETTINGS if delta else {})
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playlake.session import parallelism
 from playlake.sources.table import Table
 
 LINE_SCHEMA = StructType().add("line_text", "string")
@@ -10,6 +11,8 @@ LINE_SCHEMA = StructType().add("line_text", "string")
 # Only a line feed ends an NDJSON line; a carriage return is part of it.
 _OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
+_BATCH_BYTES_PER_TASK = 256 * 2**20
+
 
 def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """The rows of the file at ``path``, or of all files below it."""
@@ -17,10 +20,21 @@ def read_files(spark: SparkSession, path: str, schema: StructType, file_format:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: str | int
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    file_format: str = "parquet",
+    **options: str | int | None,
 ) -> DataFrame:
-    """The same rows as a stream that picks up new files; ``options`` go to Spark's file source."""
-    return spark.readStream.load(path, file_format, schema, **_OPTIONS, **options)
+    """The same rows as a stream that picks up new files; ``options`` go to Spark's file source.
+
+    Unless they set another limit, or ``maxBytesPerTrigger=None``, a long backlog is taken in batches that
+    fit the cluster, so that a failure costs one batch and not the whole backlog.
+    """
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * parallelism(spark))
+    given = {name: value for name, value in options.items() if value is not None}
+    return spark.readStream.load(path, file_format, schema, **_OPTIONS, **given)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,11 +42,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path, LINE_SCHEMA, "text")
 
 
-def stream_lines(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of an NDJSON folder as a stream."""
-    return stream_files(spark, path, LINE_SCHEMA, "text", **options)
+    return stream_files(spark, path, LINE_SCHEMA, "text")
 
 
 def line_table(spark: SparkSession, path: str) -> Table:
     """A buffer or an archive to write to: a table of UTF-8 text files, made if it is missing."""
-    return Table(spark, path).create(LINE_SCHEMA, file_format="text")
+    return Table(spark, path).create(LINE_SCHEMA, file_format="text", append_only=True)

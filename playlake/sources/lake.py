@@ -19,3 +19,8 @@ def read_lake(spark: SparkSession, path: str, table_format: str = "parquet") ->
     table = Table(spark, path)
     rows = table.read() if table.exists() else spark.read.load(path, table_format)
     return rows.withColumnsRenamed({field.json_name: field.column for field in FIELDS})
+
+
+def with_json_names(events: DataFrame) -> DataFrame:
+    """The events with their columns named like the JSON fields."""
+    return events.withColumnsRenamed({field.column: field.json_name for field in FIELDS})

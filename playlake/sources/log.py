@@ -25,6 +25,7 @@ DEFAULT_PARTITIONS = 3
 DEFAULT_TOPIC = "game-events"
 
 Offsets = Mapping[int, int]
+Options = dict[str, str | int]
 
 # A file log also keeps the id of the request or archive line that a record came from.
 _TRACED_LOG_SCHEMA = StructType([*LOG_SCHEMA]).add("source_id", "long")
@@ -32,6 +33,8 @@ _TRACED_LOG_SCHEMA = StructType([*LOG_SCHEMA]).add("source_id", "long")
 # How Spark's Kafka source spells a partition's earliest offset.
 _KAFKA_EARLIEST = -2
 
+_KAFKA_BATCH_RECORDS_PER_TASK = 2_000_000
+
 
 class Log(Protocol):
     """What jobs need from a log. Offsets that it no longer holds are skipped, never an error."""
@@ -43,8 +46,11 @@ class Log(Protocol):
         partitions are read to their latest record; with it, only those it names are read.
         """
 
-    def stream(self, start: Offsets | None = None) -> DataFrame:
-        """The records from ``start`` on, as a stream."""
+    def stream(self, start: Offsets | None = None, *, in_order: bool = False) -> DataFrame:
+        """The records from ``start`` on, as a stream.
+
+        With ``in_order`` no record comes in an earlier batch than one below it in its partition.
+        """
 
     def create(self) -> None:
         """Make the log ready to be streamed before anything is published."""
@@ -59,18 +65,21 @@ class Log(Protocol):
 
 @dataclass(frozen=True)
 class FileLog:
-    """A log in a Parquet file or folder. ``options`` go to the stream source, as in ``maxFilesPerTrigger``."""
+    """A log in a Parquet file or folder. ``options``, such as ``maxFilesPerTrigger``, go to its streams."""
 
     spark: SparkSession
     path: str
     partitions: int = DEFAULT_PARTITIONS
-    options: Mapping[str, str | int] = field(default_factory=dict)
+    options: Options = field(default_factory=dict)
 
     def read(self, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
         return read_files(self.spark, self.path, LOG_SCHEMA).where(_between(start, end))
 
-    def stream(self, start: Offsets | None = None) -> DataFrame:
+    def stream(self, start: Offsets | None = None, *, in_order: bool = False) -> DataFrame:
+        """The files of one publication hold its offsets in no order, so ``in_order`` never parts them."""
         options = {"ignoreMissingFiles": "true", **self.options}
+        if in_order:
+            options.update(maxFilesPerTrigger=None, maxBytesPerTrigger=None)
         return stream_files(self.spark, self.path, LOG_SCHEMA, **options).where(_between(start, None))
 
     def read_traced(self) -> DataFrame:
@@ -81,7 +90,7 @@ class FileLog:
         self._table()
 
     def publish(self, messages: DataFrame, order: Sequence[str], mark: BatchMark | None = None) -> None:
-        """Offsets continue without gaps, which takes one publisher at a time. A marked batch is taken once."""
+        """Offsets go on without gaps, which takes one publisher at a time. A marked batch is taken once."""
         table = self._table()
         head = table.head()
         if head.holds(mark):
@@ -105,7 +114,7 @@ class FileLog:
             table.append(records, mark, notes={"next_offsets": ends})
 
     def _table(self) -> Table:
-        return Table(self.spark, self.path).create(_TRACED_LOG_SCHEMA)
+        return Table(self.spark, self.path).create(_TRACED_LOG_SCHEMA, append_only=True)
 
 
 @dataclass(frozen=True)
@@ -116,15 +125,18 @@ class KafkaLog:
     servers: str
     topic: str = DEFAULT_TOPIC
     partitions: int = DEFAULT_PARTITIONS
-    options: Mapping[str, str | int] = field(default_factory=dict)
+    options: Options = field(default_factory=dict)
 
     def read(self, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
         if end is not None and not end:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return from_kafka_columns(self.spark.read.load(format="kafka", **self.source_options(start, end)))
 
-    def stream(self, start: Offsets | None = None) -> DataFrame:
-        return from_kafka_columns(self.spark.readStream.load(format="kafka", **self.source_options(start)))
+    def stream(self, start: Offsets | None = None, *, in_order: bool = False) -> DataFrame:
+        """A topic is always read in order."""
+        limit = {"maxOffsetsPerTrigger": _KAFKA_BATCH_RECORDS_PER_TASK * parallelism(self.spark)}
+        options = limit | self.source_options(start)
+        return from_kafka_columns(self.spark.readStream.load(format="kafka", **options))
 
     def create(self) -> None:
         """The broker makes the topic."""
@@ -134,7 +146,7 @@ class KafkaLog:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
         to_kafka_columns(messages, order).write.save(format="kafka", **options)
 
-    def source_options(self, start: Offsets | None = None, end: Offsets | None = None) -> dict[str, str | int]:
+    def source_options(self, start: Offsets | None = None, end: Offsets | None = None) -> Options:
         """The connector options for a range. Many tasks share each of the topic's few partitions."""
         options = {
             "kafka.bootstrap.servers": self.servers,
@@ -151,10 +163,10 @@ class KafkaLog:
             partitions = sorted({*range(self.partitions), *start} if end is None else end)
             starts = {partition: start.get(partition, _KAFKA_EARLIEST) for partition in partitions}
             options["startingOffsets"] = json.dumps({self.topic: starts})
-        return options | dict(self.options)
+        return options | self.options
 
 
-def open_log(spark: SparkSession, location: str, options: Mapping[str, str | int] | None = None) -> Log:
+def open_log(spark: SparkSession, location: str, options: Options | None = None) -> Log:
     """The log at ``kafka://servers/topic`` or at a file path."""
     if location.startswith("kafka://"):
         servers, _, topic = location.removeprefix("kafka://").partition("/")

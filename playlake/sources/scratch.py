@@ -45,7 +45,7 @@ def brief_copy(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while the block uses them; what a lost executor held is computed again."""
+    """Keep ``rows`` on the executors for the block; what a lost executor held is computed again."""
     rows.persist()
     try:
         yield rows

@@ -55,6 +55,7 @@ class Commit:
     file_format: str
     keys: list[str]
     partition_by: str | None
+    append_only: bool
     number: int = 0
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
@@ -90,11 +91,13 @@ class Table:
         keys: Sequence[str] = (),
         partition_by: str | None = None,
         file_format: str = "parquet",
+        append_only: bool = False,
     ) -> Self:
         """Make the table, empty, unless it exists.
 
         In a table with ``keys`` a row supersedes all earlier rows of its key. ``partition_by`` names a
-        date column; each write then has one folder per day.
+        date column; each write then has one folder per day. A table that streams read file by file must
+        be ``append_only``, as they would take rewritten files for new ones.
         """
         visible = next(self._storage.names_descending(self.path, "[!_.]*"), None)
         if self.exists():
@@ -102,8 +105,9 @@ class Table:
         if visible:
             raise FileExistsError(f"{self.path} holds files that a new table would hide, such as {visible}")
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        first = Commit(schema.jsonValue(), file_format, list(keys), partition_by, append_only)
         with self._storage.folder_for_block(self.path, "_staged") as staged:
-            self._publish(staged, Commit(schema.jsonValue(), file_format, list(keys), partition_by))
+            self._publish(staged, first)
         return self
 
     def head(self) -> Commit:
@@ -130,7 +134,7 @@ class Table:
         rows = files.selectExpr(*schema.names)
         if not folders:
             return rows.limit(0)
-        if not commit.keys or len(set(map(_commit_of, folders))) == 1:
+        if not commit.keys or len(set(map(commit_of, folders))) == 1:
             return narrow(rows)
         age = F.row_number().over(Window.partitionBy(*commit.keys).orderBy(F.desc(_VERSION)))
         return narrow(rows).withColumn("_age", age).where("_age = 1").drop("_age")
@@ -143,11 +147,11 @@ class Table:
         """Commit folders that the table no longer needs; delete them once no old query is running."""
         head = self.head()
         older = {name for name in self._commits_newest_first() if name < _commit_name(head.number)}
-        return self.paths(sorted(older.difference(map(_commit_of, head.folders))))
+        return self.paths(sorted(older.difference(map(commit_of, head.folders))))
 
     def append(self, rows: DataFrame, mark: BatchMark | None = None, notes: Notes | None = None) -> Commit:
         """Add ``rows`` and ``notes`` in one commit. In a keyed table this upserts one row per key."""
-        return self._write(rows, lambda old, _new: old, mark, notes)
+        return self._write(rows, _keep_all, mark, notes)
 
     def replace(self, rows: DataFrame, mark: BatchMark | None = None) -> Commit:
         """Make ``rows`` the whole content of the table."""
@@ -196,6 +200,8 @@ class Table:
         notes: Notes | None = None,
     ) -> Commit:
         """Stage ``rows``, then publish them on top of whichever commit is newest by then."""
+        if head.append_only and keep is not _keep_all:
+            raise ValueError(f"{self.path} is read as a stream, so its files cannot be replaced")
         with self._storage.folder_for_block(self.path, "_staged") as staged:
             parts = self._stage(head, rows, staged)
             while not (head := self.head()).holds(mark):
@@ -231,7 +237,8 @@ class Table:
 
 def table_for(rows: DataFrame, path: str, keys: Sequence[str] = (), partition_by: str | None = None) -> Table:
     """The table at ``path``, made with the columns of a batch or stream if it is missing."""
-    return Table(rows.sparkSession, path).create(rows.schema.toNullable(), keys=keys, partition_by=partition_by)
+    schema = rows.schema.toNullable()
+    return Table(rows.sparkSession, path).create(schema, keys=keys, partition_by=partition_by)
 
 
 def write_new_table(rows: DataFrame, path: str) -> Table:
@@ -243,12 +250,17 @@ def write_new_table(rows: DataFrame, path: str) -> Table:
     return table
 
 
-def _commit_name(number: int) -> str:
-    return f"{_COMMIT_PREFIX}{number:010d}"
+def commit_of(folder: str) -> str:
+    """The name of the commit that wrote one of a table's folders; names sort by age."""
+    return folder.partition("/")[0]
 
 
-def _commit_of(folder: str) -> str:
-    return folder.partition("/")[0]
+def _keep_all(old: list[str], _new: list[str]) -> list[str]:
+    return old
+
+
+def _commit_name(number: int) -> str:
+    return f"{_COMMIT_PREFIX}{number:010d}"
 
 
 def _day_of(folder: str) -> str:

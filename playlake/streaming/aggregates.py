@@ -17,20 +17,22 @@ from playlake.sources.table import BatchMark, Table, table_for
 from playlake.streaming.runner import NONSTOP, Trigger, start_stateful
 
 
-def start_live_report(log: Log, table_path: str, checkpoint: str, trigger: Trigger = NONSTOP) -> StreamingQuery:
+def start_live_report(
+    log: Log, table_path: str, checkpoint: str, trigger: Trigger = NONSTOP
+) -> StreamingQuery:
     """Keep the standard report current straight from the log.
 
     A negative score can let any player back into the top places, so each batch ranks all the sums in
     the state. No event is read twice.
     """
-    amounts = reports.report_amounts(parse_events(log.stream()))
-    report = Table(amounts.sparkSession, table_path).create(reports.REPORT_SCHEMA)
+    sums = reports.report_sums(parse_events(log.stream()))
+    report = Table(sums.sparkSession, table_path).create(reports.REPORT_SCHEMA)
 
-    def publish(table: Table, all_amounts: DataFrame, mark: BatchMark) -> None:
-        with cached(all_amounts):
-            table.replace(reports.whole_report(all_amounts), mark)
+    def publish(table: Table, all_sums: DataFrame, mark: BatchMark) -> None:
+        with cached(all_sums):
+            table.replace(reports.report_lines(all_sums), mark)
 
-    return start_stateful(amounts, report, checkpoint, trigger, "complete", publish)
+    return start_stateful(sums, report, checkpoint, trigger, "complete", publish)
 
 
 def start_ingest_rounds(

@@ -1,15 +1,19 @@
 """The buffer route's stream jobs: drain the buffer to an NDJSON archive, and load that into the lake."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.operators.parsing import parse_events
-from playlake.operators.traffic import DRAIN_SECONDS
+from playlake.operators.traffic import DRAIN_SECONDS, drain_volume
 from playlake.sources.files import line_table, stream_lines
 from playlake.sources.lake import lake_table
-from playlake.streaming.metrics import count_lines
-from playlake.streaming.runner import CATCH_UP, Trigger, every, start_appending
+from playlake.sources.table import BatchMark
+from playlake.streaming.runner import CATCH_UP, Trigger, every, start_appending, start_batches
+
+logger = logging.getLogger(__name__)
 
 DRAIN_CYCLE = every(DRAIN_SECONDS)
 
@@ -29,8 +33,15 @@ def start_drain(
     """
     archive = line_table(buffer.sparkSession, archive_path)
     one_line = F.replace(F.replace("entry_text", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
-    lines = buffer.select(one_line.alias("line_text"))
-    return start_appending(count_lines(lines), archive, checkpoint, trigger)
+
+    def drain(entries: DataFrame, mark: BatchMark) -> None:
+        if archive.head().holds(mark) or entries.isEmpty():
+            return
+        moved = Observation()
+        archive.append(entries.observe(moved, *drain_volume()).select(one_line.alias("line_text")), mark)
+        logger.info("drained %d events, %.1f KB", moved.get["event_count"], moved.get["byte_count"] / 1024)
+
+    return start_batches(buffer.select("entry_text"), drain, checkpoint, trigger)
 
 
 def start_archive_loader(

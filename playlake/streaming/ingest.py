@@ -4,14 +4,13 @@ Each job starts at the earliest offsets, goes on past lost ones, and keeps a che
 restart neither repeats nor skips a record.
 """
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.operators.log_health import DELAY_TOLERANCE_SECONDS, with_timeliness
+from playlake.operators.delays import TOLERANCE_SECONDS, with_timeliness
 from playlake.operators.parsing import parse_events, parse_with_faults
 from playlake.schema import LAKE_SCHEMA, POSITION, POSITIONED_LAKE_SCHEMA
-from playlake.sources.lake import lake_table
+from playlake.sources.lake import lake_table, with_json_names
 from playlake.sources.log import Log, Offsets
 from playlake.sources.table import Table, table_for
 from playlake.streaming.metrics import count_events
@@ -29,15 +28,17 @@ def start_lake_writer(
     start: Offsets | None = None,
     keep_position: bool = False,
     table_format: str = "parquet",
+    json_names: bool = False,
 ) -> StreamingQuery:
     """The main job: parse each record, drop those that are no event, and append the rest to the lake.
 
     To take over from a writer whose checkpoint is gone, give its committed offsets as ``start``, on
-    every run. A ``table_format`` other than Parquet, such as ``delta``, is written by its own Spark sink.
+    every run. A ``table_format`` other than Parquet, such as ``delta``, is written by its own Spark sink;
+    give ``json_names`` if such a table exists already and names its columns like the JSON fields.
     """
     events = count_events(parse_events(log.stream(start), keep=POSITION if keep_position else ()))
     if table_format != "parquet":
-        writer = events.writeStream.trigger(**trigger)
+        writer = (with_json_names(events) if json_names else events).writeStream.trigger(**trigger)
         return writer.start(lake_path, table_format, checkpointLocation=checkpoint)
     schema = POSITIONED_LAKE_SCHEMA if keep_position else LAKE_SCHEMA
     return start_appending(events, Table(events.sparkSession, lake_path).create(schema), checkpoint, trigger)
@@ -72,7 +73,7 @@ def start_with_late_events(
     checkpoint: str,
     trigger: Trigger = NONSTOP,
     *,
-    tolerance_seconds: int = DELAY_TOLERANCE_SECONDS,
+    tolerance_seconds: int = TOLERANCE_SECONDS,
 ) -> StreamingQuery:
     """Append timely events to the lake, and late, future and timeless ones to a side table.
 

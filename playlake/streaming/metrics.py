@@ -1,4 +1,4 @@
-"""What each micro-batch of a stream job moved, counted while it runs at no extra pass."""
+"""What each micro-batch of the lake writer moved, counted while it runs at no extra pass."""
 
 import logging
 import threading
@@ -23,11 +23,12 @@ from playlake.sources.table import BatchMark, Table
 
 logger = logging.getLogger(__name__)
 
-THROUGHPUT_SCHEMA = """batch_id BIGINT, started_at TIMESTAMP, input_rows BIGINT, written_rows BIGINT,
-    dropped_rows BIGINT, duration_ms BIGINT, events_per_second DOUBLE"""
+THROUGHPUT_SCHEMA = """
+    batch_id BIGINT, started_at TIMESTAMP, input_rows BIGINT, written_rows BIGINT, dropped_rows BIGINT,
+    duration_ms BIGINT, events_per_second DOUBLE
+"""
 
 _EVENTS = "events"
-_LINES = "lines"
 _LAST_REPORT_SECONDS = 30
 
 
@@ -48,12 +49,6 @@ def count_events(events: DataFrame) -> DataFrame:
     return events.observe(_EVENTS, F.count("*").alias("events"))
 
 
-def count_lines(lines: DataFrame) -> DataFrame:
-    """Have each batch's progress report say how many lines and bytes passed."""
-    line_bytes = F.octet_length("line_text").cast("bigint") + 1
-    return lines.observe(_LINES, F.count("*").alias("lines"), F.sum(line_bytes).alias("bytes"))
-
-
 def throughput_of(progress: StreamingQueryProgress) -> Throughput | None:
     """The figures in a progress report of the lake writer; none if it was idle or is another job."""
     if _EVENTS not in progress.observedMetrics:
@@ -78,7 +73,7 @@ def throughput_report(spark: SparkSession, reports: Iterable[StreamingQueryProgr
 
 @contextmanager
 def recording_batches(spark: SparkSession, table: Table | None = None) -> Iterator[None]:
-    """Log each batch of the streams that run within the block, and keep the lake writer's in ``table``."""
+    """Log each batch of the lake writers that run within the block, and keep its figures in ``table``."""
     recorder = _BatchRecorder(table.create(THROUGHPUT_SCHEMA) if table else None)
     spark.streams.addListener(recorder)
     try:
@@ -98,8 +93,6 @@ class _BatchRecorder(StreamingQueryListener):
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
-        if drained := progress.observedMetrics.get(_LINES):
-            logger.info("drained %d events, %.1f KB", drained["lines"], (drained["bytes"] or 0) / 1024)
         if batch := throughput_of(progress):
             logger.info("wrote %d events, dropped %d records", batch.written_rows, batch.dropped_rows)
             if self._table:

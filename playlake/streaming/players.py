@@ -17,6 +17,7 @@ from playlake.streaming.runner import NONSTOP, Trigger, start_batches, upsert
 _STATE_ORDER = ("last_time", "current_score", "zone_name")
 _STATE_SCHEMA = "player_id STRING, last_time TIMESTAMP, current_score INT, zone_name STRING, outcome STRING"
 
+_LAST_OFFSETS = "last_offsets"
 _SCORE_KEY = ["player_id", "log_partition"]
 _LAST_SCORE_SCHEMA = "player_id STRING, log_partition BIGINT, log_offset BIGINT, current_score INT"
 _ALERT_SCHEMA = (
@@ -67,7 +68,7 @@ def start_score_alerts(
     row before the player's events, so even a player who fills the batch is checked by many tasks at once.
     """
     events = (
-        parse_events(log.stream(), keep=POSITION)
+        parse_events(log.stream(in_order=True), keep=POSITION)
         .where("rings_collected IS NOT NULL AND current_score IS NOT NULL")
         .select("player_id", *POSITION, "current_score", "rings_collected")
     )
@@ -75,12 +76,16 @@ def start_score_alerts(
     last_scores = Table(events.sparkSession, state_path).create(_LAST_SCORE_SCHEMA, keys=_SCORE_KEY)
 
     def write(batch: DataFrame, mark: BatchMark) -> None:
+        head = last_scores.head()
+        if head.holds(mark):
+            return
         with cached(batch), cached(_last_scores(batch)) as news:
-            stored = last_scores.read(narrow=lambda rows: rows.join(news, _SCORE_KEY, "left_semi"))
+            reached = _advance(dict(head.notes.get(_LAST_OFFSETS, [])), batch)
+            stored = last_scores.read(head, narrow=lambda rows: rows.join(news, _SCORE_KEY, "left_semi"))
             with cached(stored):
                 # The alerts are written first, so a repeated batch never finds itself in the state.
                 alerts.append(score_jumps(batch.unionByName(stored, allowMissingColumns=True)), mark)
-            upsert(last_scores, news, mark)
+            upsert(last_scores, news, mark, notes={_LAST_OFFSETS: sorted(reached.items())})
 
     return start_batches(events, write, checkpoint, trigger)
 
@@ -94,6 +99,15 @@ def _latest_states(events: DataFrame) -> DataFrame:
     return timed.groupBy("player_id").agg(F.max(F.struct(*_STATE_ORDER)).alias("state"))
 
 
+def _advance(last_offsets: dict[int, int], batch: DataFrame) -> dict[int, int]:
+    """The last offset of each partition after ``batch``. Going back would make wrong alerts, so it fails."""
+    spans = batch.groupBy("log_partition").agg(F.min("log_offset"), F.max("log_offset")).collect()
+    for partition, first, _ in spans:
+        if partition in last_offsets and first <= last_offsets[partition]:
+            raise ValueError(f"offset {first} of partition {partition} came after {last_offsets[partition]}")
+    return last_offsets | {partition: last for partition, _, last in spans}
+
+
 def _last_scores(events: DataFrame) -> DataFrame:
     return events.groupBy(*_SCORE_KEY).agg(
         F.max("log_offset").alias("log_offset"),

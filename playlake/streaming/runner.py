@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playlake.jobs.compaction import compact
 from playlake.session import default_settings, parallelism
 from playlake.sources.scratch import cached
-from playlake.sources.table import BatchMark, Table
+from playlake.sources.table import BatchMark, Notes, Table
 
 Trigger = Mapping[str, str | bool]
 
@@ -27,12 +27,14 @@ CATCH_UP: Trigger = {"availableNow": True}
 # A keyed table sheds its superseded rows after this many batches.
 COMPACT_EVERY = 50
 
-# Keep streaming state on disk rather than on the heap, and checkpoint only what changed.
+# Keep streaming state on disk rather than on the heap, checkpoint only what changed, and do not look
+# each key up a second time just to count the rows.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -105,9 +107,9 @@ def start_stateful(
     return start_batches(stream, write_changes, checkpoint, trigger, output_mode)
 
 
-def upsert(table: Table, rows: DataFrame, mark: BatchMark) -> None:
+def upsert(table: Table, rows: DataFrame, mark: BatchMark, notes: Notes | None = None) -> None:
     """Append a batch, and now and then compact a keyed table so that reading it stays cheap."""
-    commit = table.append(rows, mark)
+    commit = table.append(rows, mark, notes)
     if commit.keys and (mark.batch_id + 1) % COMPACT_EVERY == 0:
         compact(table)
 

@@ -34,7 +34,8 @@ def start_player_sessions(
     Here a batch is merged with the stored sessions of its own players and hours, and only those that
     change are written.
     """
-    events = parse_events(log.stream()).select("player_id", "timestamp_text", "rings_collected", "current_score")
+    used = ("player_id", "timestamp_text", "rings_collected", "current_score")
+    events = parse_events(log.stream()).select(*used)
     sessions = Table(events.sparkSession, table_path).create(_SCHEMA, keys=_KEY, partition_by="ended_date")
 
     def write(batch: DataFrame, mark: BatchMark) -> None:

@@ -4,8 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from playlake.operators.ordering import SLICE_ROWS_SETTING
-from playlake.session import default_settings
+from playlake.operators.slicing import SLICE_ROWS_SETTING
+from playlake.session import JOB_SETTINGS, default_settings
 from playlake.sources.scratch import SHARED_FOLDER_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.build import write_dataset
@@ -13,9 +13,14 @@ from tests.support.build import write_dataset
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a time zone with a half-hour offset and daylight saving, which no result may depend on."""
+    """A session in a time zone with a half-hour offset and daylight saving, which no result may depend on.
+
+    As on a cluster, a task that fails is run again.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
+        .config(map=JOB_SETTINGS)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")

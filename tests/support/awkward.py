@@ -9,7 +9,8 @@ import re
 from playlake.schema import EVENT_TYPES, JSON_NAMES
 from tests.support.build import at, lake_row, payload, stamp
 
-_PLAYERS = ["shared"] * 6 + ["ann", "Ann", "ann ", "", "é", "e\N{COMBINING ACUTE ACCENT}", "\U0001f388", "\N{HALFWIDTH WHITE CIRCLE}", *"abcdef"]
+_UNICODE_PLAYERS = ["é", "e\N{COMBINING ACUTE ACCENT}", "\N{BALLOON}", "\N{HALFWIDTH WHITE CIRCLE}"]
+_PLAYERS = ["shared"] * 6 + ["ann", "Ann", "ann ", "", *_UNICODE_PLAYERS, *"abcdef"]
 _ZONES = ["Hill"] * 4 + ["Cave", "Cave", "hill", "", "null", None, "霧"]
 _CHARACTERS = ["Fox"] * 3 + ["", "null", None]
 _KINDS = [*EVENT_TYPES * 3, "game_over", "PAUSE", ""]
@@ -79,7 +80,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             ("ahead", 1, 7, 5, at(0)),
             ("it's new", 1, 0, 1000, None),
         ],
-        "buffer_entries": [(index, at(time), text or "raw\r\nbreak\N{LINE SEPARATOR}") for index, (time, text) in enumerate(sent)],
+        "buffer_entries": [
+            (index, at(time), text or "raw\r\nbreak\N{LINE SEPARATOR}")
+            for index, (time, text) in enumerate(sent)
+        ],
         "archive_lines": [(2 * index, text or "") for index, (_, text) in enumerate(sent)],
     }
 
@@ -89,7 +93,10 @@ def _time(chance: random.Random) -> float:
 
 
 def _event(chance: random.Random, time: float | None = None) -> tuple:
-    text = chance.choice(_ODD_TIMES) if chance.random() < 0.1 else stamp(_time(chance) if time is None else time)
+    if chance.random() < 0.1:
+        text = chance.choice(_ODD_TIMES)
+    else:
+        text = stamp(_time(chance) if time is None else time)
     return lake_row(
         chance.choice(_PLAYERS),
         text,
@@ -115,5 +122,6 @@ def _log(chance: random.Random, logged: list[tuple[float, str | None]]) -> list[
         partition = chance.choice([0, 0, 1, 2])
         offsets[partition] += chance.choice([1] * 12 + [2, 9])
         key = chance.choice([b"shared", b"shared", b"ann", b"", b"\x80", None])
-        records.append((offsets[partition], partition, "game-events", at(time), key, None if text is None else text.encode()))
+        value = None if text is None else text.encode()
+        records.append((offsets[partition], partition, "game-events", at(time), key, value))
     return records

@@ -53,7 +53,8 @@ def payload(player: object = "ann", time: float = 0, **fields: object) -> str:
 
 
 def log_record(offset: int, value: str | bytes | None, *, partition: int = 0, time: float = 0) -> tuple:
-    return (offset, partition, "game-events", at(time), b"ann", value.encode() if isinstance(value, str) else value)
+    raw = value.encode() if isinstance(value, str) else value
+    return (offset, partition, "game-events", at(time), b"ann", raw)
 
 
 def arrow_table(name: str, rows: Sequence[tuple]) -> pa.Table:

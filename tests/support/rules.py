@@ -39,8 +39,8 @@ def only_object(text: str | None) -> dict | None:
 
 
 def json_type(value: object) -> str:
-    kinds = {str: "string", Number: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
-    return kinds[type(value)]
+    kinds = {str: "string", Number: "number", bool: "boolean", list: "array", dict: "object"}
+    return "null" if value is None else kinds[type(value)]
 
 
 def as_text(value: object) -> str | None:
@@ -74,11 +74,14 @@ def lake_row(text: str | None, bits: int = 32) -> tuple | None:
     if parse_fault(text) not in (None, "bad_counter"):
         return None
     values = ((field, first_object(text).get(field.json_name)) for field in FIELDS)
-    return tuple(integer_literal(value, bits) if field.is_counter else as_text(value) for field, value in values)
+    return tuple(
+        integer_literal(value, bits) if field.is_counter else as_text(value) for field, value in values
+    )
 
 
 def instant(text: str | None) -> datetime | None:
-    if not re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{3})?(Z|[+-]\d\d:[0-5]\d)", text or "", re.ASCII):
+    form = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{3})?(Z|[+-]\d\d:[0-5]\d)"
+    if not re.fullmatch(form, text or "", re.ASCII):
         return None
     try:
         return datetime.strptime(text, "%Y-%m-%dT%H:%M:%S.%f%z" if "." in text else "%Y-%m-%dT%H:%M:%S%z")
@@ -99,7 +102,8 @@ def coerced_row(body: str | None) -> tuple | None:
     event = only_object(body)
     if event is None:
         return None
-    known = {field.json_name: _coerce(event[field.json_name], field.is_counter) for field in FIELDS if field.json_name in event}
+    present = [field for field in FIELDS if field.json_name in event]
+    known = {field.json_name: _coerce(event[field.json_name], field.is_counter) for field in present}
     if _faults(known):
         return None
     values = (known.get(name) for name in JSON_NAMES)

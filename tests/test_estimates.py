@@ -40,7 +40,8 @@ def assert_quantiles(values: list[int], count: int, estimates: tuple, quantiles:
     assert count == len(values)
     assert list(estimates) == sorted(estimates)
     for estimate, quantile in zip(estimates, quantiles, strict=True):
-        first, last, slack = bisect_left(values, estimate) + 1, bisect_right(values, estimate), 0.002 * count + 1
+        first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+        slack = 0.002 * count + 1
         assert first <= last
         assert first - slack <= quantile * count <= last + slack
 
@@ -50,7 +51,7 @@ def test_rolling_players(spark, data_dir):
     rows = queries.approx_rolling_players(spark, data_dir).collect()
     assert sorted(row.event_date for row in rows) == sorted(days)
     for day, daily, weekly in rows:
-        week = {player for other, players in days.items() if 0 <= (day - other).days < 7 for player in players}
+        week = set().union(*(players for other, players in days.items() if 0 <= (day - other).days < 7))
         assert (daily, weekly) == pytest.approx((len(days[day]), len(week)), rel=0.03)
 
 
@@ -72,8 +73,17 @@ def test_score_quantiles(spark, data_dir):
         assert_quantiles(scores[zone], count, estimates, (0.5, 0.9, 0.99))
 
 
+def test_quantiles_of_far_more_scores_than_a_sketch_holds(spark):
+    count = 2_000_003
+    shuffled = f"CAST(id * 7919 % {count} AS INT) AS current_score"
+    events = spark.range(0, count, 1, 16).selectExpr("'Hill' AS zone_name", shuffled)
+    _, score_count, *estimates = sketches.score_quantiles(events).first()
+    assert_quantiles(list(range(count)), score_count, estimates, (0.5, 0.9, 0.99))
+
+
 def test_delay_quantiles(spark, data_dir):
-    sql = """SELECT log_partition, CAST(logged_at AS DATE), list(floor((epoch_us(logged_at) - epoch_us(event_time)) / 1000))
+    sql = """SELECT log_partition, CAST(logged_at AS DATE),
+        list(floor((epoch_us(logged_at) - epoch_us(event_time)) / 1000))
         FROM log_events WHERE event_time IS NOT NULL GROUP BY 1, 2"""
     delays = {(partition, day): values for partition, day, values in exact(data_dir, sql)}
     rows = queries.approx_delay_quantiles(spark, data_dir).collect()
@@ -96,7 +106,8 @@ def test_heavy_players(spark, data_dir):
 
 
 def test_heavy_players_among_far_more_players_than_counters(spark):
-    player = "CASE WHEN id % 500 = 0 THEN 'just' WHEN id % 1100 = 1 THEN 'short' WHEN id % 4 = 2 THEN '' ELSE string(id) END"
+    player = """CASE WHEN id % 500 = 0 THEN 'just' WHEN id % 1100 = 1 THEN 'short' WHEN id % 4 = 2 THEN ''
+        ELSE string(id) END"""
     events = spark.range(0, 1_100_000, 1, 16).selectExpr(f"{player} AS player_id")
     counts = Counter({"just": 2_200, "short": 1_000, "": 275_000})
     assert_heavy_players(sketches.heavy_players(events).collect(), counts, 1_100_000)
@@ -105,10 +116,12 @@ def test_heavy_players_among_far_more_players_than_counters(spark):
 def stationary_shares(data_dir: str, damping: float) -> dict[str, tuple[int, float]]:
     zones = [zone for (zone,) in exact(data_dir, "SELECT DISTINCT zone_name FROM zone_steps")]
     moves = np.zeros((len(zones), len(zones)))
-    for source, target in exact(data_dir, "SELECT previous_zone, zone_name FROM zone_steps WHERE previous_zone != zone_name"):
+    sql = "SELECT previous_zone, zone_name FROM zone_steps WHERE previous_zone != zone_name"
+    for source, target in exact(data_dir, sql):
         moves[zones.index(source), zones.index(target)] += 1
     out = moves.sum(axis=1, keepdims=True)
-    step = np.where(out > 0, damping * moves / np.maximum(out, 1) + (1 - damping) / len(zones), 1 / len(zones))
+    jump = 1 / len(zones)
+    step = np.where(out > 0, damping * moves / np.maximum(out, 1) + (1 - damping) * jump, jump)
     shares = np.linalg.matrix_power(step, 512)[0]
     return {zone: (out[index, 0], shares[index]) for index, zone in enumerate(zones)}
 
@@ -122,13 +135,15 @@ def test_steady_state(spark, data_dir):
 def test_steady_state_of_a_graph_too_large_for_memory(spark, small_dir):
     shares = zone_steady_state(Dataset(spark, small_dir).lake, damping=0.3, tolerance=1e-5, in_memory_bytes=0)
     found = {zone: values for zone, *values in shares.collect()}
-    assert found == {zone: pytest.approx(values, abs=1e-5) for zone, values in stationary_shares(small_dir, 0.3).items()}
+    expected = stationary_shares(small_dir, 0.3)
+    assert found == {zone: pytest.approx(values, abs=1e-5) for zone, values in expected.items()}
 
 
 def test_segments_are_tight(spark, medium_dir):
     rows = queries.player_segments(spark, medium_dir).collect()
     features = """SELECT player_id, ln(count(*)), ln(1 + count(DISTINCT zone_name)),
-        coalesce(avg(rings_collected) FILTER (rings_collected BETWEEN 0 AND 99) / 25, 0) FROM lake_events GROUP BY 1"""
+        coalesce(avg(rings_collected) FILTER (rings_collected BETWEEN 0 AND 99) / 25, 0)
+        FROM lake_events GROUP BY 1"""
     assert bag(row[:4] for row in rows) == bag(exact(medium_dir, features))
 
     points, segments = np.array([row[1:4] for row in rows]), np.array([row.segment for row in rows])
@@ -140,18 +155,21 @@ def test_segments_are_tight(spark, medium_dir):
 
 def test_fewer_kinds_of_player_than_segments(spark):
     rows = [lake_row("a"), lake_row("b"), lake_row("c", zone=None, rings=None)]
-    segment = {row.player_id: row.segment for row in segment_players(frame(spark, "lake_events", rows)).collect()}
+    players = segment_players(frame(spark, "lake_events", rows))
+    segment = dict(players.select("player_id", "segment").collect())
     assert segment["a"] == segment["b"] != segment["c"]
 
 
 def test_returns_are_predicted_on_a_held_out_week(spark, medium_dir):
     sql = """SELECT player_id, count(*) FILTER (event_date < '2026-03-19') AS events_before,
-        bool_or(event_date BETWEEN '2026-03-19' AND '2026-03-25') FROM timed_lake GROUP BY 1 HAVING events_before > 0"""
+        bool_or(event_date BETWEEN '2026-03-19' AND '2026-03-25')
+        FROM timed_lake GROUP BY 1 HAVING events_before > 0"""
     truth, rows = exact(medium_dir, sql), queries.player_return_prediction(spark, medium_dir).collect()
     assert bag(row[:2] for row in rows) == bag(row[:2] for row in truth)
 
     chance = {row.player_id: row.return_probability for row in rows}
-    back, gone = (np.array([chance[player] for player, _, came in truth if came is side]) for side in (True, False))
+    back = np.array([chance[player] for player, _, came in truth if came])
+    gone = np.array([chance[player] for player, _, came in truth if not came])
     assert all(0 <= value <= 1 for value in chance.values())
     assert (np.sign(back[:, None] - gone).mean() + 1) / 2 >= 0.85
 
@@ -181,7 +199,8 @@ def test_the_forecast_beats_a_flat_one(spark, medium_dir):
 
 @pytest.mark.parametrize(("earlier", "predicted"), [([], 0), ([-DAY, -DAY, -9 * DAY, -9 * DAY], 2)])
 def test_the_forecast_uses_earlier_days_only(spark, earlier, predicted):
-    requests = frame(spark, "edge_requests", [(n, at(time), None) for n, time in enumerate([0] * 5 + earlier)])
+    times = [0] * 5 + earlier
+    requests = frame(spark, "edge_requests", [(n, at(time), None) for n, time in enumerate(times)])
     expected = [(at(3_600 * hour), 0, 0) if hour else (at(0), 5, predicted) for hour in range(-12, 12)]
     assert bag(forecast_last_day(requests)) == bag(expected)
 
@@ -200,11 +219,14 @@ def test_planted_cheats_rank_first(spark):
     honest = [row for number in range(150) for row in play(f"honest {number}")]
     odd = [lake_row("once"), lake_row("mute", rings=None, score=None), *honest[:60]]
     cheats = play("pace", pause=0.05) + play("rings", fewest_rings=97) + play("score", bonus=5_000)
-    ranking = anomaly_scores(frame(spark, "lake_events", honest + odd + cheats)).orderBy("anomaly_rank").collect()
+    events = frame(spark, "lake_events", honest + odd + cheats)
+    ranking = anomaly_scores(events).orderBy("anomaly_rank").collect()
 
     assert len(ranking) == 155
-    assert sorted((row.player_id, row.main_signal) for row in ranking[:3]) == [(name, name) for name in ("pace", "rings", "score")]
-    assert [row.anomaly_score for row in ranking] == sorted((row.anomaly_score for row in ranking), reverse=True)
+    assert {row.player_id for row in ranking[:3]} == {"pace", "rings", "score"}
+    assert all(row.main_signal == row.player_id for row in ranking[:3])
+    scores = [row.anomaly_score for row in ranking]
+    assert scores == sorted(scores, reverse=True)
 
 
 def test_anomaly_scores_are_finite_on_awkward_data(spark, awkward_dir, small_slices):

@@ -46,7 +46,8 @@ def test_the_printed_report_is_complete_and_uncut(spark, tmp_path):
 
 def test_redoing_a_day_replaces_only_its_report(spark, tmp_path):
     reporting.store_daily_reports(frame(spark, "lake_events", THREE_DAYS), str(tmp_path))
-    table = reporting.store_daily_reports(frame(spark, "lake_events", THREE_DAYS * 5), str(tmp_path), date(2026, 3, 6))
+    grown = frame(spark, "lake_events", THREE_DAYS * 5)
+    table = reporting.store_daily_reports(grown, str(tmp_path), date(2026, 3, 6))
     day_totals = table.read().where("report_section = 'total_events'").select("event_date", "amount")
     assert bag(day_totals) == bag([(date(2026, 3, 5), 2), (date(2026, 3, 6), 5), (None, 1)])
 
@@ -134,7 +135,8 @@ def test_the_buffer_holds_exactly_the_accepted_entries(spark, awkward_dir, tmp_p
     assert {row.request_id: row.status_code for row in verdicts} == {
         request_id: 400 if rules.rejection_reasons(body) else 202 for request_id, body in bodies.items()
     }
-    assert bag(read_lines(spark, str(tmp_path))) == bag((row.entry_text,) for row in verdicts if row.status_code == 202)
+    entries = [(row.entry_text,) for row in verdicts if row.status_code == 202]
+    assert bag(read_lines(spark, str(tmp_path))) == bag(entries)
 
 
 def test_adjacent_replays_equal_the_replay_of_their_union(spark, awkward_dir, tmp_path):
@@ -158,7 +160,8 @@ def test_the_wider_replay_keeps_what_the_lake_drops(spark, medium_dir):
         (*position, *event) for position, text in texts.items() if (event := rules.lake_row(text, bits=64))
     )
     assert any(row.current_score and row.current_score >= 2**31 for row in rows)
-    assert all((rules.only_object(row.extra_json) or {}) == rules.unknown_fields(texts[row[:2]]) for row in rows)
+    for row in rows:
+        assert (rules.only_object(row.extra_json) or {}) == rules.unknown_fields(texts[row[:2]])
 
 
 def test_a_second_backfill_inserts_nothing(spark, tmp_path):
@@ -175,7 +178,8 @@ def test_totals_take_each_log_record_once(spark, tmp_path):
     log = FileLog(spark, deliver(tmp_path / "log", "event_log", [log_record(n, payload()) for n in range(3)]))
 
     def refreshed():
-        table = totals.store_totals(frame(spark, "lake_events", [lake_row()] * 2), {0: 2}, str(tmp_path / "totals"))
+        lake = frame(spark, "lake_events", [lake_row()] * 2)
+        table = totals.store_totals(lake, {0: 2}, str(tmp_path / "totals"))
         totals.refresh_totals(log, table)
         return bag(table.read())
 

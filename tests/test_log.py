@@ -35,7 +35,8 @@ def in_log_order(records: list) -> dict[str, list]:
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
 def test_accepted_requests_are_logged_in_order_of_arrival(spark, request, small_slices, data):
     data_dir = request.getfixturevalue(data)
-    accepted = {r["request_id"]: r for r in rows_of(data_dir, "edge_requests") if not rules.rejection_reasons(r["body"])}
+    requests = rows_of(data_dir, "edge_requests")
+    accepted = {row["request_id"]: row for row in requests if not rules.rejection_reasons(row["body"])}
     records = queries.edge_ingest_to_log(spark, data_dir).collect()
 
     assert sorted(record.request_id for record in records) == sorted(accepted)
@@ -90,11 +91,13 @@ def test_later_batches_continue_the_offsets_and_keys_spread_evenly(spark, tmp_pa
 )
 def test_offset_ranges(spark, tmp_path, start, end, expected):
     deliver(tmp_path, "event_log", [log_record(5, ""), log_record(9, ""), log_record(5, "", partition=1)])
-    assert bag(FileLog(spark, str(tmp_path)).read(start, end).select("log_partition", "log_offset")) == bag(expected)
+    records = FileLog(spark, str(tmp_path)).read(start, end)
+    assert bag(records.select("log_partition", "log_offset")) == bag(expected)
 
 
 def test_kafka_is_read_from_the_earliest_offsets_past_lost_ones(spark):
-    assert open_log(spark, "kafka://one:9092,two:9092/plays", {"maxOffsetsPerTrigger": 5}).source_options() == {
+    log = open_log(spark, "kafka://one:9092,two:9092/plays", {"maxOffsetsPerTrigger": 5})
+    assert log.source_options() == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "plays",
         "startingOffsets": "earliest",
@@ -108,11 +111,8 @@ def test_kafka_ranges_name_every_partition_that_is_read(spark):
     log = KafkaLog(spark, "broker:9092", "plays")
     assert json.loads(log.source_options({1: 7})["startingOffsets"]) == {"plays": {"0": -2, "1": 7, "2": -2}}
     bounded = log.source_options({0: 3, 1: 7}, {1: 9})
-    assert [json.loads(bounded[name])["plays"] for name in ("assign", "startingOffsets", "endingOffsets")] == [
-        [1],
-        {"1": 7},
-        {"1": 9},
-    ]
+    ranges = [json.loads(bounded[name])["plays"] for name in ("assign", "startingOffsets", "endingOffsets")]
+    assert ranges == [[1], {"1": 7}, {"1": 9}]
 
 
 def test_kafka_columns(spark):
@@ -120,5 +120,6 @@ def test_kafka_columns(spark):
     records = from_kafka_columns(literal_rows(spark, [(b"ann", b"{}", "game-events", 0, 5, at(0))], source))
     assert (records.schema, bag(records)) == (LOG_SCHEMA, bag([log_record(5, "{}")]))
 
-    messages = literal_rows(spark, [("ann", "late", 2), ("ann", "early", 1)], "msg_key STRING, msg_value STRING, n INT")
-    assert [tuple(row) for row in to_kafka_columns(messages, ["n"]).collect()] == [("ann", "early"), ("ann", "late")]
+    columns = "msg_key STRING, msg_value STRING, n INT"
+    messages = literal_rows(spark, [("ann", "late", 2), ("ann", "early", 1)], columns)
+    assert to_kafka_columns(messages, ["n"]).collect() == [("ann", "early"), ("ann", "late")]

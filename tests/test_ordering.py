@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from playlake.functions.frames import literal_rows
 from playlake.operators import ordering
-from playlake.operators.ordering import SLICE_ROWS_SETTING, Ordered, highest, latest, total
+from playlake.operators.ordering import Ordered, highest, latest, total
+from playlake.operators.slicing import SLICE_ROWS_SETTING
 from playlake.session import default_settings
 from tests.support.compare import bag, plan_of
 
@@ -16,7 +17,12 @@ from tests.support.compare import bag, plan_of
 def rows(spark):
     chance = random.Random(3)
     values = [
-        (chance.choice(["hot"] * 5 + ["", "b", None]), chance.choice([None, *range(9)]), f"é{row}", chance.choice([None, None, -4, 1, 9]))
+        (
+            chance.choice(["hot"] * 5 + ["", "b", None]),
+            chance.choice([None, *range(9)]),
+            f"é{row}",
+            chance.choice([None, None, -4, 1, 9]),
+        )
         for row in range(400)
     ]
     return literal_rows(spark, values, "k STRING, coarse INT, fine STRING, v BIGINT")
@@ -48,7 +54,7 @@ def test_ranks_with_large_ties(rows, small_slices):
     assert bag(ordering.ranked(rows, "v", unique="fine", name="place")) == bag(expected)
 
 
-@pytest.mark.parametrize("time", ["timestamp_micros(id)", "timestamp_micros(123456)"], ids=["running", "stuck"])
+@pytest.mark.parametrize("time", ["timestamp_micros(id)", "timestamp_micros(123456)"])
 def test_a_key_with_a_third_of_all_rows_is_spread(spark, time):
     skewed = spark.range(900_000).selectExpr("IF(id % 3 = 0, -1, id DIV 50) AS k", f"{time} AS time", "id")
     sizes = Ordered.by(skewed, ["k"], ["time", "id"]).rows.groupBy("k", "_slice").count()
@@ -56,9 +62,12 @@ def test_a_key_with_a_third_of_all_rows_is_spread(spark, time):
 
 
 def test_a_third_of_all_rows_as_copies_is_unfolded_by_many_tasks(spark):
-    skewed = spark.range(900_000).selectExpr("IF(id % 3 = 0, -1, id DIV 50) AS k", "IF(id % 3 = 0, 0, id) AS time")
-    copies = Ordered.by(skewed, ["k"], ["time"]).unfolded().selectExpr("*", "spark_partition_id() AS task").where("k = -1")
-    tasks, places, last = copies.selectExpr("count(DISTINCT task)", "count(DISTINCT copy_no)", "max(copy_no)").first()
+    skewed = spark.range(900_000).selectExpr(
+        "IF(id % 3 = 0, -1, id DIV 50) AS k", "IF(id % 3 = 0, 0, id) AS time"
+    )
+    unfolded = Ordered.by(skewed, ["k"], ["time"]).unfolded().withColumn("task", F.spark_partition_id())
+    figures = ("count(DISTINCT task)", "count(DISTINCT copy_no)", "max(copy_no)")
+    tasks, places, last = unfolded.where("k = -1").selectExpr(*figures).first()
     assert tasks >= 4
     assert places == last == 300_000
 

@@ -1,4 +1,7 @@
-"""The lake's parse and the edge's validation against plain Python. All payloads are made up, many broken on purpose."""
+"""The lake's parse and the edge's validation against plain Python.
+
+All payloads are made up for the tests, and many are broken on purpose.
+"""
 
 import json
 import random
@@ -17,23 +20,27 @@ VALID = payload()
 NUMBERS = """0 -0 7 -1 5.0 5.50 -0.0 -2.0 1e2 1.5E1 15e-1 100e-2 0e999 1e400 1e-400 2147483647 2147483648
     -2147483648 -2147483649 9007199254740993.0 9223372036854775807 9223372036854775808
     5.000000000000000000000000000000000000000001 123456789012345678901234567890123456789012345""".split()
-STRINGS = ['""', '"7"', '"007"', '"-1"', '"٣"', '" a "', '"null"', '"1.50"', '"{"', '"}"', '":"', '"[x]"', '"é🎈\N{LINE SEPARATOR}"']
+STRINGS = ['""', '"7"', '"007"', '"-1"', '"٣"', '" a "', '"null"', '"1.50"', '"{"', '"}"', '":"', '"[x]"']
+STRINGS += ['"é🎈\N{LINE SEPARATOR}"']
 ESCAPED = [r'"\"zone\":1"', r'"back\\"', r'"\u0037"', r'"\ud83c\udf88\n\/"']
 OTHERS = ["null", "true", "false", "[]", "{}", "[1,2]", '{"act":2}', '{"playerId":null,"b":[{"c":"]}"}]}']
-MALFORMED = ["NaN", "-Infinity", "01", "1.", ".5", "+1", "'a'", "tru", r'"\x"', r'"\u12"', '"a\tb"', "[1,]", ""]
-NAMES = [*(f'"{name}"' for name in JSON_NAMES), r'"z\u006fne"', '"Zone"', '"a.b"', '""', '"_error"', r'"q\"[]"']
-WHOLE_TEXTS = [None, "", " ", "null", "7", '"a"', "[]", "{}", "{", "ping", "{playerId:1}", "\N{ZERO WIDTH NO-BREAK SPACE}" + VALID, f"[{VALID}]"]
+MALFORMED = ["NaN", "-Infinity", "01", "1.", ".5", "+1", "'a'", "tru"]
+MALFORMED += [r'"\x"', r'"\u12"', '"a\tb"', "[1,]", ""]
+NAMES = [*map(json.dumps, JSON_NAMES), r'"z\u006fne"', '"Zone"', '"a.b"', '""', '"_error"', r'"q\"[]"']
+WHOLE_TEXTS = [None, "", " ", "null", "7", '"a"', "[]", "{}", "{", "ping", "{playerId:1}"]
+WHOLE_TEXTS += ["\N{ZERO WIDTH NO-BREAK SPACE}" + VALID, f"[{VALID}]"]
 TAILS = ["\n", " ok", ",", "}", "]", "{}", " }", VALID, "\N{NO-BREAK SPACE}", "\f"]
 
 
 def random_payload(chance: random.Random) -> str:
     values = NUMBERS + STRINGS + ESCAPED + OTHERS
-    members = [(json.dumps(name), json.dumps(value)) for name, value in json.loads(VALID).items() if chance.random() < 0.95]
+    members = [tuple(map(json.dumps, item)) for item in json.loads(VALID).items() if chance.random() < 0.95]
     for _ in range(chance.choice([0, 1, 1, 1, 2, 3])):
         value = chance.choice(MALFORMED if chance.random() < 0.05 else values)
         members.insert(chance.choice([0, len(members), len(members)]), (chance.choice(NAMES), value))
     blank = chance.choice(["", "", " ", "\r\n\t"])
-    text = blank + "{" + ",".join(f"{blank}{name}{blank}:{blank}{value}" for name, value in members) + blank + "}"
+    inside = ",".join(f"{blank}{name}{blank}:{blank}{value}" for name, value in members)
+    text = blank + "{" + inside + blank + "}"
     if chance.random() < 0.05:
         return text[: chance.randrange(len(text))]
     return text + chance.choice(TAILS) if chance.random() < 0.1 else text
@@ -76,12 +83,14 @@ def requests(spark, bodies):
     ],
 )
 def test_parse_examples(spark, text, expected):
-    assert bag(parsing.parse_events(requests_of(spark, [text]), "body")) == bag([expected] if expected else [])
+    events = parsing.parse_events(requests_of(spark, [text]), "body")
+    assert bag(events) == bag([expected] if expected else [])
     assert rules.lake_row(text) == expected
 
 
 def test_parse(requests, bodies):
-    parsed = {bodies[row[0]]: row[1:] for row in parsing.parse_events(requests, "body", ["request_id"]).collect()}
+    events = parsing.parse_events(requests, "body", ["request_id"])
+    parsed = {bodies[row[0]]: row[1:] for row in events.collect()}
     assert parsed == {body: rules.lake_row(body) for body in bodies if rules.lake_row(body)}
 
 
@@ -116,7 +125,8 @@ def test_an_entry_is_the_same_value_on_one_line(requests):
         assert not {"\r", "\n"} & set(row.entry_text)
         assert len(json.loads(row.entry_text, object_pairs_hook=list)) == len(event), row.body
         counters = (event.get("ringsCollected"), event.get("currentScore"))
-        assert rules.lake_row(row.entry_text)[5:7] == tuple(None if n is None or n >= 2**31 else n for n in counters)
+        in_lake = tuple(None if n is None or n >= 2**31 else n for n in counters)
+        assert rules.lake_row(row.entry_text)[5:7] == in_lake
 
 
 def test_coercion(requests, bodies):
@@ -126,22 +136,29 @@ def test_coercion(requests, bodies):
 
 def test_field_census(requests, bodies):
     objects = filter(None, map(rules.only_object, bodies))
-    expected = Counter((name, rules.json_type(value)) for members in objects for name, value in members.items())
+    expected = Counter((name, rules.json_type(value)) for each in objects for name, value in each.items())
     assert {row[:2]: row.request_count for row in drift.field_census(requests).collect()} == expected
 
 
 def test_huge_and_deep_payloads_are_read_whole(spark):
     trace = 'at "line"\n' * 50_000
     deep = '{"a":1,"a":' * 200 + "1" + "}" * 200
-    body = payload(zone="z" * 100_000, trace=trace)[:-1] + f', "deep": {deep}, "currentScore": {"9" * 3_000}}}'
-    whole, cut_off = validation.with_entries(requests_of(spark, [body, body[:300_000]])).orderBy("request_id").collect()
+    body = payload(zone="z" * 100_000, trace=trace)[:-1]
+    body += f', "deep": {deep}, "currentScore": {"9" * 3_000}}}'
+    verdicts = validation.with_entries(requests_of(spark, [body, body[:300_000]]))
+    whole, cut_off = verdicts.orderBy("request_id").collect()
     assert rules.only_object(whole.entry_text) == rules.only_object(body)
     assert cut_off.status_code == 400
-    assert bag(parsing.parse_events(requests_of(spark, [body]), "body")) == bag([lake_row(zone="z" * 100_000, score=None)])
+    events = parsing.parse_events(requests_of(spark, [body]), "body")
+    assert bag(events) == bag([lake_row(zone="z" * 100_000, score=None)])
 
 
 def test_exported_json_parses_back_to_the_same_rows(spark):
-    rows = [lake_row(), lake_row("", None, character=None, rings=None), lake_row('"\\\n\x00🎈\N{LINE SEPARATOR}', zone='{"act":2}')]
+    rows = [
+        lake_row(),
+        lake_row("", None, character=None, rings=None),
+        lake_row('"\\\n\x00🎈\N{LINE SEPARATOR}', zone='{"act":2}'),
+    ]
     lines = parsing.to_json_lines(frame(spark, "lake_events", rows))
     assert (VALID,) in bag(lines)
     assert bag(parsing.parse_events(lines, "line_text")) == bag(rows)
@@ -150,5 +167,5 @@ def test_exported_json_parses_back_to_the_same_rows(spark):
 def test_a_filter_on_parsed_columns_does_not_repeat_the_parse(spark, small_dir):
     events = parsing.parse_events(spark.read.parquet(f"{small_dir}/event_log.parquet"))
     filtered = events.where(" AND ".join(f"{column} IS NOT NULL" for column in LAKE_COLUMNS))
-    assert plan_of(filtered).count("from_json(") == plan_of(events).count("from_json(")
-    assert plan_of(filtered).count("StructField(ringsCollected,IntegerType") == 1
+    assert plan_of(filtered).count("from_json(") == plan_of(events).count("from_json(") == 2
+    assert plan_of(filtered).count(r'\A\{"playerId"') == 1

@@ -1,5 +1,6 @@
 """Running, stopping and resuming the stream jobs and the two routes."""
 
+import logging
 import threading
 import time
 from collections.abc import Callable
@@ -9,6 +10,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playlake.functions import clock
 from playlake.jobs.compaction import compact
 from playlake.plans.edge import queries as edge_queries
 from playlake.plans.live import queries as live_queries
@@ -20,6 +22,7 @@ from playlake.sources.table import Table
 from playlake.streaming import ingest, lookback, routes
 from playlake.streaming.archive import start_archive_loader, start_drain, stream_buffer
 from playlake.streaming.metrics import recording_batches
+from playlake.streaming.players import start_score_alerts
 from playlake.streaming.runner import NONSTOP, catch_up, every, run_until_stopped, start_batches
 from playlake.streaming.sessions import start_player_sessions
 from tests.support import rules
@@ -48,7 +51,12 @@ class Site:
     def receive(self, *bodies: str | None):
         requests = [(self.next_offset + index, at(0), body) for index, body in enumerate(bodies)]
         self.next_offset += len(bodies)
-        return stream_files(self.spark, deliver(self.folder / "requests", "edge_requests", requests), REQUEST_SCHEMA)
+        folder = deliver(self.folder / "requests", "edge_requests", requests)
+        return stream_files(self.spark, folder, REQUEST_SCHEMA)
+
+    def consume(self, job: Callable, *tables: str, **options: object) -> None:
+        """Let a job catch up with the log."""
+        catch_up(partial(job, self.log, *(self / name for name in tables), self / "checkpoint", **options))
 
     def players_in(self, name: str) -> list[str]:
         return sorted(row.player_id for row in Table(self.spark, self / name).read().collect())
@@ -78,10 +86,12 @@ def test_the_writer_runs_on_while_the_lake_is_compacted(spark, site):
     assert site.players_in("lake") == ["a", "b", "c"]
 
 
-def test_another_table_format_goes_through_its_own_sink(spark, site):
+@pytest.mark.parametrize("json_names", [False, True])
+def test_another_table_format_goes_through_its_own_sink(spark, site, json_names):
     for player in "ab":
         site.append(payload(player))
-        catch_up(partial(ingest.start_lake_writer, site.log, site / "lake", site / "checkpoint", table_format="orc"))
+        site.consume(ingest.start_lake_writer, "lake", table_format="orc", json_names=json_names)
+    assert ("playerId" in spark.read.orc(site / "lake").columns) == json_names
     assert bag(read_lake(spark, site / "lake", "orc")) == bag([lake_row("a"), lake_row("b")])
 
 
@@ -89,7 +99,7 @@ def test_a_takeover_appends_without_rewriting(spark, site):
     old = lake_table(spark, site / "lake").append(frame(spark, "lake_events", [lake_row("a")]))
     site.append(payload("a"), payload("b"))
     for _ in range(2):
-        catch_up(partial(ingest.start_lake_writer, site.log, site / "lake", site / "checkpoint", start={0: 1}))
+        site.consume(ingest.start_lake_writer, "lake", start={0: 1})
     assert site.players_in("lake") == ["a", "b"]
     assert Table(spark, site / "lake").head().folders[:1] == old.folders
 
@@ -117,25 +127,52 @@ def test_one_consumer_can_lag_without_the_other(spark, site):
 def test_copies_are_dropped_with_bounded_state(site):
     for players in ("aab", "bc"):
         site.append(*map(payload, players))
-        catch_up(partial(ingest.start_without_copies, site.log, site / "lake", site / "checkpoint", forget_after="1 day"))
+        site.consume(ingest.start_without_copies, "lake", forget_after="1 day")
     assert site.players_in("lake") == ["a", "b", "c"]
 
 
 def test_a_late_event_connects_two_sessions_across_midnight(spark, site):
     midnight = 12 * 3_600
-    for times in ([midnight - 1_800, midnight + 1_800], [midnight], [midnight + 3_600], [midnight - 3_600.001]):
-        site.append(*(payload(time=time) for time in times))
-        catch_up(partial(start_player_sessions, site.log, site / "sessions", site / "checkpoint"))
-    assert bag(Table(spark, site / "sessions").read().select("started_at", "ended_at", "event_count")) == bag(
-        [(at(midnight - 3_600.001), at(midnight - 3_600.001), 1), (at(midnight - 1_800), at(midnight + 3_600), 4)]
-    )
+    for times in ([-1_800, 1_800], [0], [3_600], [-3_600.001]):
+        site.append(*(payload(time=midnight + time) for time in times))
+        site.consume(start_player_sessions, "sessions")
+    sessions = Table(spark, site / "sessions").read().select("started_at", "ended_at", "event_count")
+    alone = at(midnight - 3_600.001)
+    assert bag(sessions) == bag([(alone, alone, 1), (at(midnight - 1_800), at(midnight + 3_600), 4)])
 
 
 def test_a_look_back_covers_every_instant_in_few_ranges(spark):
     times = spark.range(-100, 100).selectExpr("timestamp_seconds(id * id * id * 50) AS time")
     ranges = lookback.touched_ranges(times, "time", 600)
     assert len(ranges) == 32
-    assert all(any(low <= n**3 * 50 - 600 and n**3 * 50 + 600 <= high for low, high in ranges) for n in range(-100, 100))
+    for time in (n**3 * 50 for n in range(-100, 100)):
+        assert any(low <= time - 600 and time + 600 <= high for low, high in ranges)
+
+
+def test_a_look_back_covers_clocks_that_are_scattered_over_centuries(spark):
+    times = spark.range(-9_000, 9_000).selectExpr("timestamp_seconds(id * 999999) AS time")
+    dated = times.withColumn("day", clock.utc_date("time"))
+    ranges = lookback.touched_ranges(times, "time", 0)
+    assert len(ranges) <= 32
+    assert dated.where(lookback.within(ranges, "time", "day")).count() == 18_000
+
+
+def test_a_backlog_is_taken_in_bounded_batches_but_alerts_never_part_its_files(spark, site):
+    site.log = FileLog(spark, site / "log", options={"maxBytesPerTrigger": 1})
+    for offset, score in [(2, 99), (0, 10), (1, 20)]:
+        deliver(site.folder / "log", "event_log", [log_record(offset, payload(currentScore=score))])
+    catch_up(partial(ingest.start_lake_writer, site.log, site / "lake", site / "lake checkpoint"))
+    site.consume(start_score_alerts, "alerts", "scores")
+    assert Table(spark, site / "lake").head().number == 3
+    assert bag(Table(spark, site / "alerts").read()) == bag([(0, 2, "ann", 99, 30)])
+
+
+def test_alerts_refuse_a_record_from_before_what_they_have_judged(site):
+    deliver(site.folder / "log", "event_log", [log_record(5, payload())])
+    site.consume(start_score_alerts, "alerts", "scores")
+    deliver(site.folder / "log", "event_log", [log_record(4, payload())])
+    with pytest.raises(StreamingQueryException, match="offset 4 of partition 0 came after 5"):
+        site.consume(start_score_alerts, "alerts", "scores")
 
 
 def test_each_batch_is_recorded(spark, site):
@@ -144,8 +181,10 @@ def test_each_batch_is_recorded(spark, site):
             site.append(*values)
             catch_up(partial(ingest.start_lake_writer, site.log, site / "lake", site / "checkpoint"))
     batches = Table(spark, site / "metrics").read()
-    assert bag(batches.select("batch_id", "input_rows", "written_rows", "dropped_rows")) == bag([(0, 3, 2, 1), (1, 1, 0, 1)])
-    assert all(row.events_per_second == 1_000 * row.written_rows / row.duration_ms for row in batches.collect())
+    counts = batches.select("batch_id", "input_rows", "written_rows", "dropped_rows")
+    assert bag(counts) == bag([(0, 3, 2, 1), (1, 1, 0, 1)])
+    for batch in batches.collect():
+        assert batch.events_per_second == 1_000 * batch.written_rows / batch.duration_ms
 
 
 def test_the_drain_keeps_every_byte_but_line_breaks(spark, awkward_dir):
@@ -178,6 +217,30 @@ def test_the_drain_takes_the_backlog_at_start_and_the_rest_on_shutdown(spark, si
     assert Table(spark, site / "new/archive").head() == drained
 
 
+def test_the_drain_logs_what_it_moved_and_writes_nothing_for_an_empty_cycle(spark, site, caplog):
+    buffer = site.folder / "buffer"
+    buffer.mkdir()
+    drain = partial(start_drain, stream_buffer(spark, str(buffer)), site / "archive", site / "checkpoint")
+    with caplog.at_level(logging.INFO, "playlake"):
+        for name, text in [("full", "é\n" * 512), ("empty", "")]:
+            (buffer / name).write_text(text, encoding="utf-8")
+            catch_up(drain)
+    assert caplog.messages == ["drained 512 events, 1.5 KB"]
+    assert Table(spark, site / "archive").head().number == 1
+
+
+def test_a_failed_drain_cycle_loses_nothing(spark, site):
+    buffer = site.folder / "buffer"
+    buffer.mkdir()
+    (buffer / "entries").write_text("a\nb\n")
+    entries = stream_buffer(spark, str(buffer))
+    failing = entries.where("IF(entry_text = 'b', raise_error('disk full'), true)")
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        catch_up(partial(start_drain, failing, site / "archive", site / "checkpoint"))
+    catch_up(partial(start_drain, entries, site / "archive", site / "checkpoint"))
+    assert bag(read_lines(spark, site / "archive")) == bag([("a",), ("b",)])
+
+
 def test_a_failing_stage_stops_the_others(spark, site):
     site.append(payload())
     healthy = partial(ingest.start_raw_copy, site.log, site / "raw", site / "raw checkpoint")
@@ -191,14 +254,16 @@ def test_the_loader_reads_only_new_archive_files(spark, site):
     archive = site.folder / "archive"
     archive.mkdir()
     # Made-up damage: a cut-off line, an empty one, and two events that ran together.
-    for name, text in [("one", f"{payload('a')}\n{payload('x')[:40]}\n\n"), ("two", f"{payload('b')}{payload('y')}")]:
+    files = {"one": f"{payload('a')}\n{payload('x')[:40]}\n\n", "two": f"{payload('b')}{payload('y')}"}
+    for name, text in files.items():
         (archive / name).write_text(text)
         start_archive_loader(spark, str(archive), site / "lake", site / "checkpoint").awaitTermination()
     assert site.players_in("lake") == ["a", "b"]
 
 
 def test_the_log_route_runs_side_by_side_and_resumes(spark, site):
-    requests, stop = site.receive(payload("a", ringsCollected=1.0), payload("x", ringsCollected=-1)), threading.Event()
+    requests = site.receive(payload("a", ringsCollected=1.0), payload("x", ringsCollected=-1))
+    stop = threading.Event()
     stages = routes.log_route(requests, site.log, site / "lake", site / "checkpoints")
     lake_table(spark, site / "lake")
     with ThreadPoolExecutor() as pool:

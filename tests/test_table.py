@@ -5,12 +5,14 @@ from datetime import date
 
 import duckdb
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from playlake.functions.frames import literal_rows
 from playlake.jobs.compaction import compact
 from playlake.schema import JSON_NAMES
 from playlake.sources.enforcement import SchemaMismatch
+from playlake.sources.files import line_table
 from playlake.sources.lake import lake_table, read_lake
 from playlake.sources.table import DELETED, BatchMark, Table, write_new_table
 from tests.support.build import deliver, frame, lake_row
@@ -75,6 +77,41 @@ def test_a_failed_write_leaves_nothing(spark, tmp_path):
     assert list(tmp_path.glob("commit=*/*.parquet")) == []
 
 
+def test_tasks_that_die_halfway_and_run_again_double_nothing(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    table = Table(spark, str(tmp_path)).create("id BIGINT")
+    table.append(spark.range(0, 100_000, 1, 4).mapInArrow(die_on_first_attempt, "id BIGINT"))
+    assert table.read().selectExpr("count(*)", "count(DISTINCT id)").first() == (100_000, 100_000)
+
+
+def test_files_that_streams_read_are_never_rewritten(spark, tmp_path):
+    archive = line_table(spark, str(tmp_path))
+    before = archive.append(spark.range(0, 4, 1, 4).selectExpr("string(id) AS line_text"))
+    with pytest.raises(ValueError, match="read as a stream"):
+        compact(archive)
+    assert archive.head() == before
+
+
+def test_a_keyed_table_is_merged_whole_only_once_it_has_doubled(spark, tmp_path):
+    table = Table(spark, str(tmp_path)).create("id BIGINT, v INT", keys=["id"])
+
+    def upsert_and_compact(keys: int, value: int) -> list[str]:
+        table.append(spark.range(0, keys, 1, 1).selectExpr("id", f"{value} AS v"))
+        compact(table, target_file_bytes=50_000)
+        return table.head().folders
+
+    (base,) = upsert_and_compact(20_000, 1)
+    upsert_and_compact(10, 2)
+    assert upsert_and_compact(5, 3)[:-1] == [base]
+    assert bag(table.read().groupBy("v").count()) == bag([(1, 19_990), (2, 5), (3, 5)])
+    assert len(upsert_and_compact(30_000, 4)) == 1
+    assert bag(table.read().groupBy("v").count()) == bag([(4, 30_000)])
+
+
 def test_writers_that_race_all_get_their_commit(spark, tmp_path):
     def append(number: int) -> int:
         return Table(spark, str(tmp_path)).create("id BIGINT").append(spark.range(number, number + 1)).number
@@ -142,7 +179,8 @@ def test_another_engine_reads_the_current_paths(lake, events):
     lake.append(events)
     compact(lake)
     files = [f"{path}/*.parquet" for path in lake.paths()]
-    assert bag(duckdb.sql(f"FROM read_parquet({files}, hive_partitioning = false)").fetchall()) == bag(ROWS * 2)
+    outside = duckdb.sql(f"FROM read_parquet({files}, hive_partitioning = false)")
+    assert bag(outside.fetchall()) == bag(ROWS * 2)
     assert len(lake.retired_paths()) == 3
     assert not set(lake.retired_paths()) & set(lake.paths())
 
