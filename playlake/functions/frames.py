@@ -16,7 +16,7 @@ def unchanged(rows: DataFrame) -> DataFrame:
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns that later filters can use without evaluating them a second time.
+    """Add costly columns that later filters and joins can use without evaluating them a second time.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, but never
     below the generator that makes its input.

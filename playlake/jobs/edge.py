@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from playlake.operators.validation import accepted_entries, judge_requests, with_entries
 from playlake.sources.files import line_table
 from playlake.sources.log import Log
-from playlake.sources.scratch import cached, materialize
+from playlake.sources.scratch import materialize
 from playlake.sources.table import BatchMark, table_for
 
 
@@ -33,10 +33,11 @@ def quarantine_requests(
 ) -> None:
     """Write each request to one of two tables; a rejected one keeps its body and gains its reasons.
 
-    Give a ``mark`` to make a retry safe: the table that already has the batch then skips it.
+    Each table takes its own pass, as a batch of requests can be far too large to cache. Give a ``mark`` to
+    make a retry safe: the table that already has the batch then skips it.
     """
-    with cached(judge_requests(requests)) as judged:
-        accepted = judged.where("accepted").select(*requests.columns)
-        rejected = judged.where("NOT accepted").drop("accepted")
-        table_for(accepted, accepted_path).append(accepted, mark)
-        table_for(rejected, quarantine_path).append(rejected, mark)
+    judged = judge_requests(requests)
+    accepted = judged.where("accepted").select(*requests.columns)
+    rejected = judged.where("NOT accepted").drop("accepted")
+    table_for(accepted, accepted_path).append(accepted, mark)
+    table_for(rejected, quarantine_path).append(rejected, mark)

@@ -29,8 +29,8 @@ def store_totals(events: DataFrame, covered_until: Offsets, table_path: str) ->
 def refresh_totals(log: Log, table: Table) -> None:
     """Add the events that were logged since the last refresh; ``new_events`` counts all taken from the log.
 
-    Only the players with new events are written. The offsets reached go into the same commit, so neither
-    a rerun nor a crash counts an event twice.
+    Only the players with new events are written. The offsets reached go into the same commit, so no rerun,
+    crash or overlapping run counts an event twice.
     """
     head = table.head()
     start = dict(head.notes[_NEXT_OFFSETS])
@@ -49,4 +49,4 @@ def refresh_totals(log: Log, table: Table) -> None:
             .groupBy("player_id")
             .agg(*(F.sum(name).alias(name) for name in stored.columns if name != "player_id"))
         )
-        table.append(totals, notes={_NEXT_OFFSETS: sorted((start | reached).items())})
+        table.append(totals, notes={_NEXT_OFFSETS: sorted((start | reached).items())}, based_on=head)

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -48,8 +49,9 @@ def segment_players(events: DataFrame, segments: int = 4, attempts: int = 3) ->
         if cell_count < 2:
             return players.withColumn("segment", F.lit(0))
         points = cells.coalesce(1 + cell_count // _CELLS_PER_TASK)
+        fit = inheritable_thread_target(events.sparkSession)(_fit)
         with ThreadPoolExecutor(attempts) as pool:
-            models = list(pool.map(partial(_fit, points, min(segments, cell_count)), range(attempts)))
+            models = list(pool.map(partial(fit, points, min(segments, cell_count)), range(attempts)))
     best = min(models, key=lambda model: model.summary.trainingCost)
     as_vectors = players.withColumn("features", array_to_vector(F.array(*FEATURES)))
     return best.transform(as_vectors).drop("features")

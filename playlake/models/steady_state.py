@@ -1,6 +1,7 @@
 """Ranks zones by the long-run share of visits that players' moves imply (PageRank on the zone graph)."""
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,20 @@ IN_MEMORY_BYTES = 64 * 2**20
 _BYTES_PER_EDGE = 32
 
 
+class _Walk(NamedTuple):
+    """Each step shrinks the total error of the shares by at least the factor ``damping``."""
+
+    damping: float
+    tolerance: float
+
+    @property
+    def most_steps(self) -> int:
+        return math.ceil(math.log(self.tolerance / 2, self.damping))
+
+    def has_settled(self, last_change: float) -> bool:
+        return last_change * self.damping / (1 - self.damping) <= self.tolerance
+
+
 def zone_steady_state(
     events: DataFrame,
     damping: float = DAMPING,
@@ -28,51 +43,59 @@ def zone_steady_state(
 ) -> DataFrame:
     """Each zone's ``moves_out`` and ``visit_share``; the shares are off by at most ``tolerance`` in total.
 
-    Jumps land evenly, whether by chance or out of a dead end. So the shares are proportional to the
-    expected visits of walks that start once in every zone and end at their first jump, and those are
-    summed step by step until the walks still under way no longer matter.
+    Starting from even shares, each step passes them on along the moves. Whatever is not passed on, by
+    chance or out of a dead end, is spread evenly over all zones.
     """
     # An edge from no zone is a player's first entry. It carries no walker, but it names the zone.
     edges = materialize(zone_entries(events).groupBy("from_zone", "to_zone").agg(F.count("*").alias("moves")))
     edge_bytes = F.octet_length(F.concat_ws("", "from_zone", "to_zone")) + _BYTES_PER_EDGE
     size = edges.agg(F.zeroifnull(F.sum(edge_bytes))).first()[0]
-    steps = math.ceil(math.log(tolerance * (1 - damping) / 2, damping))
     solve = _solve_in_memory if size <= in_memory_bytes else _solve_with_joins
-    return solve(edges, damping, steps)
+    return solve(edges, _Walk(damping, tolerance))
 
 
-def _solve_in_memory(edges: DataFrame, damping: float, steps: int) -> DataFrame:
+def _solve_in_memory(edges: DataFrame, walk: _Walk) -> DataFrame:
     entries = edges.toArrow()
     zones, moves = pc.unique(entries["to_zone"]), entries.drop_null()
     source, target = (pc.index_in(moves[end], zones).to_numpy() for end in ("from_zone", "to_zone"))
     counts = moves["moves"].to_numpy()
     moves_out = np.zeros(len(zones), dtype=np.int64)
     np.add.at(moves_out, source, counts)
-    chance = damping * counts / moves_out[source]
-    visits = np.ones(len(zones))
-    for _ in range(steps):
-        visits = 1.0 + np.bincount(target, visits[source] * chance, len(zones))
-    shares = pa.table({"zone_name": zones, "moves_out": moves_out, "visit_share": visits / visits.sum()})
-    return edges.sparkSession.createDataFrame(shares)
+    chance = walk.damping * counts / moves_out[source]
+    shares = even = np.ones(len(zones)) / len(zones)
+    for _ in range(walk.most_steps):
+        arrived = np.bincount(target, shares[source] * chance, len(zones))
+        shares = arrived + (1 - arrived.sum()) * even
+    result = pa.table({"zone_name": zones, "moves_out": moves_out, "visit_share": shares})
+    return edges.sparkSession.createDataFrame(result)
 
 
-def _solve_with_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    starts = materialize(
+def _solve_with_joins(edges: DataFrame, walk: _Walk) -> DataFrame:
+    zones = materialize(
         edges.selectExpr("stack(2, from_zone, moves, to_zone, 0L) AS (zone_name, moves)")
         .where(F.isnotnull("zone_name"))
         .groupBy("zone_name")
-        .agg(F.sum("moves").alias("moves_out"), F.lit(1.0).alias("visits"))
+        .agg(F.sum("moves").alias("moves_out"))
+    )
+    even = 1 / zones.count()
+    shares = zones.withColumn("visit_share", F.lit(even))
+    for _ in range(walk.most_steps):
+        stepped = materialize(_with_arrivals(shares, edges, walk.damping))
+        share = F.col("arrived") + (1 - stepped.agg(F.sum("arrived")).first()[0]) * even
+        shares = stepped.select("zone_name", "moves_out", share.alias("visit_share"))
+        if walk.has_settled(stepped.agg(F.sum(F.abs(share - F.col("visit_share")))).first()[0]):
+            break
+    return shares
+
+
+def _with_arrivals(shares: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Add to each zone the share that has ``arrived`` along moves after one step."""
+    passed_on = F.col("visit_share") * damping * F.col("moves") / F.col("moves_out")
+    arrivals = edges.join(shares.withColumnRenamed("zone_name", "from_zone"), "from_zone").select(
+        F.col("to_zone").alias("zone_name"), passed_on.alias("arrived")
+    )
+    return (
+        shares.unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("zone_name")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("moves_out", "visit_share", "arrived")))
     )
-    passed_on = F.col("visits") * damping * F.col("moves") / F.col("moves_out")
-    zones = starts
-    for _ in range(steps):
-        arrivals = edges.join(zones.withColumnRenamed("zone_name", "from_zone"), "from_zone").select(
-            F.col("to_zone").alias("zone_name"), passed_on.alias("visits")
-        )
-        zones = materialize(
-            starts.unionByName(arrivals, allowMissingColumns=True)
-            .groupBy("zone_name")
-            .agg(F.sum("moves_out").alias("moves_out"), F.sum("visits").alias("visits"))
-        )
-    all_visits = zones.agg(F.sum("visits")).first()[0]
-    return zones.select("zone_name", "moves_out", (F.col("visits") / all_visits).alias("visit_share"))

@@ -41,10 +41,13 @@ _PLAIN_PIECES = _plain_members('""', "0").split('"')
 
 
 def opened(rows: DataFrame, column: str) -> DataFrame:
-    """Add the working columns for the payloads in ``column``, which holds text or UTF-8 bytes."""
+    """Add the working columns for the payloads in ``column``, which holds text or UTF-8 bytes.
+
+    Bytes that are no UTF-8 are read as replacement characters, so that none reach a text column.
+    """
     text = F.col(_TEXT)
     told_apart = (
-        rows.withColumn(_TEXT, F.col(column).cast("string"))
+        rows.withColumn(_TEXT, F.make_valid_utf8(F.col(column).cast("string")))
         .withColumn(IS_PLAIN, text.rlike(_PLAIN_FORM).eqNullSafe(True))
         .withColumn(ODD_TEXT, F.when(~F.col(IS_PLAIN), text))
     )

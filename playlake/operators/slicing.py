@@ -2,7 +2,7 @@
 
 The cuts are quantiles of a sample, so they follow the data: an evening peak or a clock that stands
 still gets as many slices as it needs. They decide which task handles a row and never change a result.
-They enter the plan as a constant, so a task that is run again makes the same slices.
+They are fixed before any row is assigned, so a task that is run again makes the same slices.
 """
 
 import math
@@ -11,9 +11,8 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from playlake.functions.frames import Transform, unchanged
+from playlake.functions.frames import Transform, computed_once, unchanged
 from playlake.session import parallelism
 
 # The number of rows to aim at per slice. By default every task gets several, which evens out their load.
@@ -25,8 +24,6 @@ _SLICES_PER_TASK = 8
 MAX_SLICES = 50_000
 _SAMPLES_PER_SLICE = 20
 
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 class Slices(NamedTuple):
     """The cuts through all hot keys, as rows of the keys and order columns in one ascending array."""
@@ -43,12 +40,13 @@ class Slices(NamedTuple):
         This is a binary search with one projection per step, which unlike a loop stays in generated code.
         """
         passed, place = F.col(name), F.when(self.is_hot, F.struct(*self.sort_columns))
-        searched = rows.withColumns({name: F.lit(0), "_place": place, "_cuts": self.cuts})
+        searched = rows.withColumns({name: F.lit(0), "_place": place})
         for power in reversed(range(self.cut_count.bit_length())):
             further = passed + 2**power
-            passes = F.try_element_at("_cuts", further) <= F.col("_place")
+            passes = F.col("_place") >= F.try_element_at(self.cuts, further)
             searched = searched.withColumn(name, F.when(passes, further).otherwise(passed))
-        return searched.drop("_place", "_cuts")
+        # Spark would trace a join on the slice back through the steps, tripling the expression at each.
+        return computed_once(searched.drop("_place"), {name: passed})
 
 
 def find_slices(
@@ -63,31 +61,51 @@ def find_slices(
     ``prepare`` works row by row and is applied to the sample only. ``row_count`` saves a count of
     ``source``; it may be too high.
     """
+    spark = source.sparkSession
     row_count = source.count() if row_count is None else row_count
-    slice_rows = _rows_per_slice(source.sparkSession, row_count)
+    slice_rows = _rows_per_slice(spark, row_count)
     if row_count <= slice_rows:
         return None
     step = min(_SAMPLES_PER_SLICE, math.floor(slice_rows))
-    sample = prepare(source.sample(step / slice_rows, seed=0)).select(*keys, *order)
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    cuts = (
-        sample.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_place") % step == 0)
-        .select(key_hash.alias("key_hash"), F.to_json(F.struct(*sample.columns), _EXACT_JSON).alias("row"))
-        .collect()
-    )
-    if not cuts:
+    search = _cuts_in(prepare(source.sample(step / slice_rows, seed=0)), keys, order, step)
+    found = search.toArrow()
+    (facts,) = found.drop_columns("cuts").to_pylist()
+    if not facts["cut_count"]:
         return None
-    cuts_json = F.lit(f"[{','.join(cut.row for cut in cuts)}]")
     return Slices(
-        sort_columns=sample.columns,
-        cuts=F.sort_array(F.from_json(cuts_json, ArrayType(sample.schema), _EXACT_JSON)),
-        cut_count=len(cuts),
-        is_hot=key_hash.isin(sorted({cut.key_hash for cut in cuts})),
-        has_large_tie=len(set(cuts)) < len(cuts),
+        sort_columns=[*keys, *order],
+        # As a literal, a long array would be spelled out many times over in every description of the plan.
+        cuts=spark.createDataFrame(found, search.schema).select("cuts").scalar(),
+        cut_count=facts["cut_count"],
+        is_hot=_key_hash(keys).isin(facts["hot_keys"]),
+        has_large_tie=facts["has_large_tie"],
     )
 
 
 def _rows_per_slice(spark: SparkSession, row_count: int) -> float:
     balanced = max(MIN_SLICE_ROWS, row_count / (_SLICES_PER_TASK * parallelism(spark)))
     return max(float(spark.conf.get(SLICE_ROWS_SETTING, None) or balanced), row_count / MAX_SLICES)
+
+
+def _cuts_in(sample: DataFrame, keys: Sequence[str], order: Sequence[str], step: int) -> DataFrame:
+    """One row that lists every ``step``-th sampled row of each key. A small key is unlikely to get any."""
+    in_order, row = Window.partitionBy(*keys).orderBy(*order), F.struct(*keys, *order)
+    return (
+        sample.select(
+            row.alias("row"),
+            _key_hash(keys).alias("key_hash"),
+            F.row_number().over(in_order).alias("place"),
+            F.lag(row, step).over(in_order).alias("cut_before"),
+        )
+        .where(F.col("place") % step == 0)
+        .agg(
+            F.sort_array(F.collect_list("row")).alias("cuts"),
+            F.count("*").alias("cut_count"),
+            F.collect_set("key_hash").alias("hot_keys"),
+            F.bool_or(F.col("row").eqNullSafe(F.col("cut_before"))).alias("has_large_tie"),
+        )
+    )
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0)

@@ -30,6 +30,8 @@ Options = dict[str, str | int]
 # A file log also keeps the id of the request or archive line that a record came from.
 _TRACED_LOG_SCHEMA = StructType([*LOG_SCHEMA]).add("source_id", "long")
 
+_NEXT_OFFSETS = "next_offsets"
+
 # How Spark's Kafka source spells a partition's earliest offset.
 _KAFKA_EARLIEST = -2
 
@@ -90,12 +92,12 @@ class FileLog:
         self._table()
 
     def publish(self, messages: DataFrame, order: Sequence[str], mark: BatchMark | None = None) -> None:
-        """Offsets go on without gaps, which takes one publisher at a time. A marked batch is taken once."""
+        """Offsets go on without gaps, so of two publishers at once one fails. A mark is taken once."""
         table = self._table()
         head = table.head()
         if head.holds(mark):
             return
-        starts = head.notes.get("next_offsets", [0] * self.partitions)
+        starts = head.notes.get(_NEXT_OFFSETS, [0] * self.partitions)
         partition = F.pmod(F.xxhash64("msg_key"), len(starts))
         with brief_copy(messages.withColumn("log_partition", partition)) as placed:
             sizes = dict(placed.groupBy("log_partition").count().collect())
@@ -111,7 +113,7 @@ class FileLog:
                 "source_id",
             )
             ends = [offset + sizes.get(number, 0) for number, offset in enumerate(starts)]
-            table.append(records, mark, notes={"next_offsets": ends})
+            table.append(records, mark, notes={_NEXT_OFFSETS: ends}, based_on=head)
 
     def _table(self) -> Table:
         return Table(self.spark, self.path).create(_TRACED_LOG_SCHEMA, append_only=True)

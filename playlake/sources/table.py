@@ -36,8 +36,9 @@ _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 Notes = Mapping[str, Any]
 
-# Given the table's folders and the newly written ones, which of the former stay.
-_Keep = Callable[[list[str], list[str]], list[str]]
+
+class WriteConflict(RuntimeError):
+    """Another job changed what a write builds on. Nothing was written, so the job can be run again."""
 
 
 class BatchMark(NamedTuple):
@@ -73,6 +74,10 @@ class Commit:
         return mark is not None and self.last_batches.get(mark.writer, -1) >= mark.batch_id
 
 
+# Given the newest commit and the folders just written, which of the commit's folders stay.
+_Keep = Callable[[Commit, list[str]], list[str]]
+
+
 class Table:
     """The table at ``path``."""
 
@@ -149,38 +154,63 @@ class Table:
         older = {name for name in self._commits_newest_first() if name < _commit_name(head.number)}
         return self.paths(sorted(older.difference(map(commit_of, head.folders))))
 
-    def append(self, rows: DataFrame, mark: BatchMark | None = None, notes: Notes | None = None) -> Commit:
-        """Add ``rows`` and ``notes`` in one commit. In a keyed table this upserts one row per key."""
-        return self._write(rows, _keep_all, mark, notes)
+    def append(
+        self,
+        rows: DataFrame,
+        mark: BatchMark | None = None,
+        notes: Notes | None = None,
+        based_on: Commit | None = None,
+    ) -> Commit:
+        """Add ``rows`` and ``notes`` in one commit. In a keyed table this upserts one row per key.
+
+        Rows that are ``based_on`` a commit are refused if another job has changed its notes since.
+        """
+
+        def everything(head: Commit, _new: list[str]) -> list[str]:
+            if based_on and head.notes != based_on.notes:
+                raise WriteConflict(f"another job has written to {self.path} meanwhile")
+            return head.folders
+
+        return self._write(self.head(), rows, everything, mark, notes)
 
     def replace(self, rows: DataFrame, mark: BatchMark | None = None) -> Commit:
         """Make ``rows`` the whole content of the table."""
-        return self._write(rows, lambda _old, _new: [], mark)
+        return self._write(self._replaceable_head(), rows, lambda _head, _new: [], mark)
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[date | None] = ()) -> Commit:
         """Replace the days that ``rows`` fall into, drop the ``emptied`` ones, and keep all others."""
 
-        def other_days(old: list[str], new: list[str]) -> list[str]:
+        def other_days(head: Commit, new: list[str]) -> list[str]:
             replaced = {*map(_day_of, new), *(str(day or _NULL_PARTITION) for day in emptied)}
-            return [folder for folder in old if _day_of(folder) not in replaced]
+            return [folder for folder in head.folders if _day_of(folder) not in replaced]
 
-        return self._write(rows, other_days)
+        return self._write(self._replaceable_head(), rows, other_days)
 
     def rewrite(self, folders: Collection[str], stored_rows: DataFrame) -> Commit:
         """Swap ``folders`` for new files with their ``stored_rows``, keeping what was appended meanwhile."""
         swapped = set(folders)
 
-        def other_folders(old: list[str], _new: list[str]) -> list[str]:
-            if not swapped.issubset(old):
-                raise RuntimeError(f"another job has replaced the same files of {self.path}")
-            return [folder for folder in old if folder not in swapped]
+        def other_folders(head: Commit, _new: list[str]) -> list[str]:
+            if not swapped.issubset(head.folders):
+                raise WriteConflict(f"another job has replaced the same files of {self.path}")
+            return [folder for folder in head.folders if folder not in swapped]
 
-        return self._commit(self.head(), stored_rows, other_folders)
+        return self._commit(self._replaceable_head(), stored_rows, other_folders)
+
+    def _replaceable_head(self) -> Commit:
+        head = self.head()
+        if head.append_only:
+            raise ValueError(f"{self.path} is read as a stream, so its files cannot be replaced")
+        return head
 
     def _write(
-        self, rows: DataFrame, keep: _Keep, mark: BatchMark | None = None, notes: Notes | None = None
+        self,
+        head: Commit,
+        rows: DataFrame,
+        keep: _Keep,
+        mark: BatchMark | None = None,
+        notes: Notes | None = None,
     ) -> Commit:
-        head = self.head()
         if head.holds(mark):
             return head
         if head.keys:
@@ -200,8 +230,6 @@ class Table:
         notes: Notes | None = None,
     ) -> Commit:
         """Stage ``rows``, then publish them on top of whichever commit is newest by then."""
-        if head.append_only and keep is not _keep_all:
-            raise ValueError(f"{self.path} is read as a stream, so its files cannot be replaced")
         with self._storage.folder_for_block(self.path, "_staged") as staged:
             parts = self._stage(head, rows, staged)
             while not (head := self.head()).holds(mark):
@@ -209,7 +237,7 @@ class Table:
                 commit = replace(
                     head,
                     number=head.number + 1,
-                    folders=keep(head.folders, new) + new,
+                    folders=keep(head, new) + new,
                     last_batches=head.last_batches | dict([mark] if mark else []),
                     notes=head.notes | dict(notes or {}),
                 )
@@ -255,10 +283,6 @@ def commit_of(folder: str) -> str:
     return folder.partition("/")[0]
 
 
-def _keep_all(old: list[str], _new: list[str]) -> list[str]:
-    return old
-
-
 def _commit_name(number: int) -> str:
     return f"{_COMMIT_PREFIX}{number:010d}"
 

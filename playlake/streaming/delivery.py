@@ -11,7 +11,7 @@ from playlake.sources.log import Log
 from playlake.sources.scratch import cached
 from playlake.sources.table import BatchMark, Table, table_for
 from playlake.streaming.lookback import TimeRange, touched_ranges, within
-from playlake.streaming.runner import NONSTOP, Trigger, start_batches, upsert
+from playlake.streaming.runner import NONSTOP, Trigger, append_compacting, start_batches
 
 _VERDICT_SCHEMA = "request_id BIGINT, delivered BOOLEAN, first_logged_at TIMESTAMP"
 
@@ -37,12 +37,15 @@ def start_delivery_match(
     history = table_for(seen, state_path, partition_by="seen_date")
 
     def write(batch: DataFrame, mark: BatchMark) -> None:
+        if history.head().holds(mark):
+            return
         with cached(batch):
             stored = history.read(narrow=lambda rows: _affected(rows, batch, within_seconds))
             with cached(stored):
-                # The verdicts are written first, so a repeated batch never finds itself in the state.
-                upsert(verdicts, delivery_verdicts(batch.unionByName(stored), within_seconds), mark)
-            history.append(batch, mark)
+                revised = delivery_verdicts(batch.unionByName(stored), within_seconds)
+                append_compacting(verdicts, revised, mark)
+            # The state is written last, so a repeated batch never finds itself in it.
+            append_compacting(history, batch, mark)
 
     return start_batches(seen, write, checkpoint, trigger)
 

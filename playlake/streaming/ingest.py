@@ -102,8 +102,8 @@ def start_without_copies(
     read = events.withColumn("read_at", F.current_timestamp())
     if forget_after:
         firsts = read.withWatermark("read_at", forget_after).dropDuplicatesWithinWatermark(events.columns)
-        return start_stateful(firsts.drop("read_at"), lake, checkpoint, trigger, "append")
+        return start_stateful(firsts.drop("read_at"), lake, checkpoint, trigger, "append", Table.append)
     # Unlike ``dropDuplicates``, an aggregation combines the copies of an event before the shuffle.
     all_in_this_batch = F.min("read_at") == F.max("read_at")
     firsts = read.groupBy(*events.columns).agg(all_in_this_batch.alias("is_new")).where("is_new")
-    return start_stateful(firsts.drop("is_new"), lake, checkpoint, trigger)
+    return start_stateful(firsts.drop("is_new"), lake, checkpoint, trigger, "update", Table.append)

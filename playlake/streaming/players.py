@@ -11,7 +11,7 @@ from playlake.schema import POSITION
 from playlake.sources.log import Log
 from playlake.sources.scratch import cached
 from playlake.sources.table import BatchMark, Table
-from playlake.streaming.runner import NONSTOP, Trigger, start_batches, upsert
+from playlake.streaming.runner import NONSTOP, Trigger, append_compacting, start_batches
 
 # Of two states of a player, the one that is greater by these columns is the later.
 _STATE_ORDER = ("last_time", "current_score", "zone_name")
@@ -54,7 +54,7 @@ def start_player_state(
                 .where("old_state IS NULL OR state > old_state")
                 .select("player_id", "state.*", outcome.alias("outcome"))
             )
-            upsert(table, changes, mark)
+            append_compacting(table, changes, mark)
 
     return start_batches(events, write, checkpoint, trigger)
 
@@ -83,9 +83,9 @@ def start_score_alerts(
             reached = _advance(dict(head.notes.get(_LAST_OFFSETS, [])), batch)
             stored = last_scores.read(head, narrow=lambda rows: rows.join(news, _SCORE_KEY, "left_semi"))
             with cached(stored):
-                # The alerts are written first, so a repeated batch never finds itself in the state.
                 alerts.append(score_jumps(batch.unionByName(stored, allowMissingColumns=True)), mark)
-            upsert(last_scores, news, mark, notes={_LAST_OFFSETS: sorted(reached.items())})
+            # The state is written last, so a repeated batch never finds itself in it.
+            append_compacting(last_scores, news, mark, notes={_LAST_OFFSETS: sorted(reached.items())})
 
     return start_batches(events, write, checkpoint, trigger)
 

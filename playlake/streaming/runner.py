@@ -24,7 +24,7 @@ NONSTOP: Trigger = {"processingTime": "0 seconds"}
 # Process all that has arrived, then stop.
 CATCH_UP: Trigger = {"availableNow": True}
 
-# A keyed table sheds its superseded rows after this many batches.
+# Live tables and state tables are compacted after this many batches.
 COMPACT_EVERY = 50
 
 # Keep streaming state on disk rather than on the heap, checkpoint only what changed, and do not look
@@ -87,33 +87,33 @@ def start_splitting(
     return start_batches(stream, write, checkpoint, trigger)
 
 
+def append_compacting(table: Table, rows: DataFrame, mark: BatchMark, notes: Notes | None = None) -> None:
+    """Append a batch, and now and then compact the table so that reading it stays cheap."""
+    table.append(rows, mark, notes)
+    if (mark.batch_id + 1) % COMPACT_EVERY == 0:
+        compact(table)
+
+
 def start_stateful(
     stream: DataFrame,
     table: Table,
     checkpoint: str,
     trigger: Trigger,
     output_mode: str = "update",
-    write: Callable[[Table, DataFrame, BatchMark], object] | None = None,
+    write: Callable[[Table, DataFrame, BatchMark], object] = append_compacting,
 ) -> StreamingQuery:
-    """Write the changes of a streaming aggregation to a table, by default with ``upsert``."""
+    """Write the changes of a stream that keeps state in Spark to a table."""
 
     def write_changes(batch: DataFrame, mark: BatchMark) -> None:
         if table.head().holds(mark):
             # The table has this batch, but Spark's state advances only if the batch is computed.
             batch.write.save(format="noop", mode="append")
         else:
-            (write or upsert)(table, batch, mark)
+            write(table, batch, mark)
 
     return start_batches(stream, write_changes, checkpoint, trigger, output_mode)
 
 
-def upsert(table: Table, rows: DataFrame, mark: BatchMark, notes: Notes | None = None) -> None:
-    """Append a batch, and now and then compact a keyed table so that reading it stays cheap."""
-    commit = table.append(rows, mark, notes)
-    if commit.keys and (mark.batch_id + 1) % COMPACT_EVERY == 0:
-        compact(table)
-
-
 def catch_up(*stages: Stage) -> None:
     """Let each stage in turn process all that has arrived."""
     for stage in stages:

@@ -11,7 +11,7 @@ from playlake.sources.log import Log
 from playlake.sources.scratch import cached
 from playlake.sources.table import DELETED, BatchMark, Table
 from playlake.streaming.lookback import overlapping, touched_ranges
-from playlake.streaming.runner import NONSTOP, Trigger, start_batches, upsert
+from playlake.streaming.runner import NONSTOP, Trigger, append_compacting, start_batches
 
 _KEY = ("player_id", "started_at")
 _SCHEMA = """
@@ -45,7 +45,7 @@ def start_player_sessions(
                 pieces = spans.withColumn("is_new", F.lit(True)).unionByName(
                     stored.select(*spans.columns, F.lit(False).alias("is_new"))
                 )
-                upsert(sessions, _changes(number_sessions(pieces, gap_seconds)), mark)
+                append_compacting(sessions, _changes(number_sessions(pieces, gap_seconds)), mark)
 
     return start_batches(events, write, checkpoint, trigger)
 

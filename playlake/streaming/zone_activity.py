@@ -10,7 +10,7 @@ from playlake.sources.log import Log
 from playlake.sources.scratch import cached
 from playlake.sources.table import BatchMark, Table
 from playlake.streaming.lookback import touched_ranges, within
-from playlake.streaming.runner import NONSTOP, Trigger, start_batches, upsert
+from playlake.streaming.runner import NONSTOP, Trigger, append_compacting, start_batches
 
 WINDOW_SECONDS = 10 * clock.MINUTE
 SLIDE_SECONDS = 5 * clock.MINUTE
@@ -33,11 +33,13 @@ def start_zone_activity(
     presence = Table(spark, state_path).create(_PRESENCE_SCHEMA, partition_by="slot_date")
 
     def write(batch: DataFrame, mark: BatchMark) -> None:
+        if presence.head().holds(mark):
+            return
         with cached(_presence_in(batch)) as news:
             stored = presence.read(narrow=lambda rows: _sharing_a_window(rows, news))
-            # The result is written first, so a repeated batch never finds itself in the state.
-            upsert(activity, _touched_windows(news, stored), mark)
-            presence.append(news, mark)
+            append_compacting(activity, _touched_windows(news, stored), mark)
+            # The state is written last, so a repeated batch never finds itself in it.
+            append_compacting(presence, news, mark)
 
     return start_batches(events, write, checkpoint, trigger)
 

@@ -57,7 +57,7 @@ def test_ranks_with_large_ties(rows, small_slices):
 @pytest.mark.parametrize("time", ["timestamp_micros(id)", "timestamp_micros(123456)"])
 def test_a_key_with_a_third_of_all_rows_is_spread(spark, time):
     skewed = spark.range(900_000).selectExpr("IF(id % 3 = 0, -1, id DIV 50) AS k", f"{time} AS time", "id")
-    sizes = Ordered.by(skewed, ["k"], ["time", "id"]).rows.groupBy("k", "_slice").count()
+    sizes = Ordered.by(skewed, ["k"], ["time", "id"]).rows.groupBy("k", ordering.SLICE).count()
     assert sizes.selectExpr("max(count)").first()[0] < 900_000 / 8
 
 
@@ -72,6 +72,16 @@ def test_a_third_of_all_rows_as_copies_is_unfolded_by_many_tasks(spark):
     assert places == last == 300_000
 
 
+def test_as_many_slices_as_a_large_cluster_needs_keep_the_plan_small(spark):
+    count = 400_000
+    with default_settings(spark, {SLICE_ROWS_SETTING: "10"}):
+        ordered = Ordered.by(spark.range(count).withColumn("k", F.col("id") % 2), ["k"], ["id"])
+    places = ordering.numbered(ordered, "place")
+    assert ordered.rows.select(ordering.SLICE).distinct().count() >= 40_000
+    assert len(plan_of(places)) < 100_000
+    assert places.where("place = id DIV 2 + 1").count() == count
+
+
 def test_without_a_hot_key_the_plan_is_one_window(spark):
     even = spark.range(200_000).selectExpr("id DIV 20 AS k", "id")
     plan = plan_of(Ordered.by(even, ["k"], ["id"]).before(previous=latest(F.col("id"))).rows)

@@ -12,7 +12,7 @@ import pytest
 from playlake.operators import drift, parsing, validation
 from playlake.schema import JSON_NAMES, LAKE_COLUMNS
 from tests.support import rules
-from tests.support.build import frame, lake_row, payload, requests_of
+from tests.support.build import frame, lake_row, log_record, payload, requests_of
 from tests.support.compare import bag, plan_of
 
 VALID = payload()
@@ -153,6 +153,13 @@ def test_huge_and_deep_payloads_are_read_whole(spark):
     assert bag(events) == bag([lake_row(zone="z" * 100_000, score=None)])
 
 
+def test_bytes_that_are_no_utf8_never_reach_the_lake(spark):
+    plain = payload(zone="H?ll").encode().replace(b"?", b"\xff")
+    values = [plain, b" " + plain, b"\x93\xff\x00"]
+    records = frame(spark, "event_log", [log_record(offset, value) for offset, value in enumerate(values)])
+    assert bag(parsing.parse_events(records)) == bag([lake_row(zone="H\N{REPLACEMENT CHARACTER}ll")] * 2)
+
+
 def test_exported_json_parses_back_to_the_same_rows(spark):
     rows = [
         lake_row(),

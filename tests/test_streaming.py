@@ -104,6 +104,16 @@ def test_a_takeover_appends_without_rewriting(spark, site):
     assert Table(spark, site / "lake").head().folders[:1] == old.folders
 
 
+def test_the_writer_goes_on_past_records_that_expired_while_it_was_down(site):
+    site.append(payload("expired"))
+    with pytest.raises(StreamingQueryException):
+        catch_up(partial(start_batches, site.log.stream(), lambda *_: 1 / 0, site / "checkpoint"))
+    next((site.folder / "log").iterdir()).unlink()
+    site.append(payload("a"))
+    site.consume(ingest.start_lake_writer, "lake")
+    assert site.players_in("lake") == ["a"]
+
+
 def test_a_fresh_checkpoint_is_a_new_writer(site):
     site.append(payload("a"))
     catch_up(partial(ingest.start_lake_writer, site.log, site / "lake", site / "lost"))

@@ -14,7 +14,7 @@ from playlake.schema import JSON_NAMES
 from playlake.sources.enforcement import SchemaMismatch
 from playlake.sources.files import line_table
 from playlake.sources.lake import lake_table, read_lake
-from playlake.sources.table import DELETED, BatchMark, Table, write_new_table
+from playlake.sources.table import DELETED, BatchMark, Table, WriteConflict, write_new_table
 from tests.support.build import deliver, frame, lake_row
 from tests.support.compare import bag
 
@@ -161,11 +161,19 @@ def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
 def test_two_rewrites_of_the_same_files_cannot_both_commit(lake, events):
     before = lake.append(events)
     lake.rewrite(before.folders, lake.stored_rows(before, before.folders))
-    with pytest.raises(RuntimeError, match="another job"):
+    with pytest.raises(WriteConflict, match="another job"):
         lake.rewrite(before.folders, lake.stored_rows(before, before.folders))
     assert bag(lake.read()) == bag(ROWS)
 
 
+def test_of_two_writes_that_build_on_the_same_notes_one_is_refused(lake, events):
+    before = lake.head()
+    lake.append(events, notes={"next": 3}, based_on=before)
+    with pytest.raises(WriteConflict):
+        lake.append(events, notes={"next": 3}, based_on=before)
+    assert bag(lake.read()) == bag(ROWS)
+
+
 def test_days_are_replaced_one_by_one(spark, tmp_path):
     monday, tuesday, schema = date(2026, 3, 2), date(2026, 3, 3), "day DATE, v INT"
     table = Table(spark, str(tmp_path)).create(schema, partition_by="day")
