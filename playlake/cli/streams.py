@@ -16,6 +16,7 @@ from playlake.streaming import aggregates, ingest, players, routes
 from playlake.streaming.archive import start_archive_loader, start_drain, stream_buffer
 from playlake.streaming.delivery import start_delivery_match
 from playlake.streaming.metrics import recording_batches
+from playlake.streaming.report import start_live_report
 from playlake.streaming.runner import Stage, catch_up, every, run_until_stopped, stop_on_signal
 from playlake.streaming.sessions import start_player_sessions
 from playlake.streaming.zone_activity import start_zone_activity
@@ -106,7 +107,7 @@ COMMANDS = (
     Command("buffer-route", _buffer_route, "requests", "buffer", "archive", *STREAM, interval=DRAIN_SECONDS),
     Command("drain", _drain, "buffer", "archive", *STREAM, interval=DRAIN_SECONDS),
     Command("load-archive", _load_archive, "archive", "lake", *STREAM),
-    _log_consumer("live-report", aggregates.start_live_report, "table"),
+    _log_consumer("live-report", start_live_report, "table", "state"),
     _log_consumer("live-windows", aggregates.start_player_windows, "table"),
     _log_consumer("live-sessions", start_player_sessions, "table"),
     _log_consumer("live-players", players.start_player_state, "table"),

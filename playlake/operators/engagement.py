@@ -5,7 +5,18 @@ from pyspark.sql import functions as F
 
 from playlake.functions import clock
 from playlake.operators.event_time import timed_events
-from playlake.schema import BOSS_BATTLE, EVENT_TYPES, GAME_OVER, GAME_START, RING_COLLECTION
+from playlake.schema import BOSS_BATTLE, GAME_OVER, GAME_START, RING_COLLECTION
+
+# The stages of the funnel in order, and the event type that passes each.
+FUNNEL_STAGES = {
+    "started": GAME_START,
+    "collected": RING_COLLECTION,
+    "battled": BOSS_BATTLE,
+    "finished": GAME_OVER,
+}
+
+# A day has 288 such periods, and each has 300,000 distinct event times at most, however busy a player is.
+_FUNNEL_PERIOD_SECONDS = 5 * clock.MINUTE
 
 
 def player_days(events: DataFrame) -> DataFrame:
@@ -45,48 +56,43 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
 def gameplay_funnel(events: DataFrame) -> DataFrame:
     """Per day, the players who get from start through rings and a boss to game over, at rising times.
 
-    The funnel is closed from both ends. The day's first start and last game over fix the earliest
-    usable ring collection and the latest usable battle, and comparing those two decides the rest.
+    Each short period of a player's day is reduced to where it takes the player from every possible stage.
+    Chaining the day's periods then gives the stage reached, so no task ever holds a whole day of events.
     """
-    time, first_ring = F.col("event_time"), F.col("first_ring")
+    periods = F.sort_array(F.collect_list(F.struct("period", "leads_to")))
+    stage = F.aggregate(periods, F.lit(0), lambda passed, period: period["leads_to"][passed])
+    return (
+        _funnel_periods(events)
+        .groupBy("player_id", clock.utc_date("period").alias("event_date"))
+        .agg(stage.alias("stage"))
+        .groupBy("event_date")
+        .agg(*(F.count_if(F.col("stage") > passed).alias(name) for passed, name in enumerate(FUNNEL_STAGES)))
+        .where("started > 0")
+    )
 
-    def time_of(event_type: str) -> Column:
-        return F.when(F.col("event_type") == event_type, time)
 
-    # Joining by the hour, on distinct instants, keeps a player with a huge day out of a single task.
-    player_hour = ["player_id", "event_date", "hour_start"]
-    steps = (
-        timed_events(events.where(F.col("event_type").isin(*EVENT_TYPES)))
-        .withColumn("hour_start", clock.period_start(time, clock.HOUR))
-        .select(*player_hour, "event_type", time)
-    )
-    whole_day = Window.partitionBy("player_id", "event_date")
-    ends = (
-        steps.groupBy(*player_hour)
-        .agg(F.min(time_of(GAME_START)).alias("start"), F.max(time_of(GAME_OVER)).alias("over"))
-        .select(
-            *player_hour,
-            F.min("start").over(whole_day).alias("first_start"),
-            F.max("over").over(whole_day).alias("last_over"),
-        )
-        .where(F.isnotnull("first_start"))
-    )
-    middle = steps.where(F.col("event_type").isin(RING_COLLECTION, BOSS_BATTLE)).distinct()
+def _funnel_periods(events: DataFrame) -> DataFrame:
+    """Per player and period, ``leads_to[n]``: the stages passed by its end, given ``n`` at its start."""
+
+    def first_after(stage: str, time: Column) -> Column:
+        # Binding the earlier time to a lambda variable finds it once, not once per element.
+        return F.transform(F.array(time), lambda low: F.array_min(F.filter(stage, lambda at: at > low)))[0]
+
+    def leads_to(passed: int) -> Column:
+        times = []
+        for stage in list(FUNNEL_STAGES)[passed:]:
+            times.append(first_after(stage, times[-1]) if times else F.array_min(stage))
+        return sum((time.isNotNull().cast("int") for time in times), F.lit(passed))
+
+    instants = [
+        F.collect_set(F.when(F.col("event_type") == event_type, F.col("event_time"))).alias(stage)
+        for stage, event_type in FUNNEL_STAGES.items()
+    ]
     return (
-        ends.join(middle, player_hour, "left")
-        .groupBy("player_id", "event_date")
-        .agg(
-            F.min(F.when(time > F.col("first_start"), time_of(RING_COLLECTION))).alias("first_ring"),
-            F.max(time_of(BOSS_BATTLE)).alias("last_battle"),
-            F.max(F.when(time < F.col("last_over"), time_of(BOSS_BATTLE))).alias("last_ended_battle"),
-        )
-        .groupBy("event_date")
-        .agg(
-            F.count("*").alias("started"),
-            F.count(first_ring).alias("collected"),
-            F.count_if(first_ring < F.col("last_battle")).alias("battled"),
-            F.count_if(first_ring < F.col("last_ended_battle")).alias("finished"),
-        )
+        timed_events(events)
+        .groupBy("player_id", clock.period_start("event_time", _FUNNEL_PERIOD_SECONDS).alias("period"))
+        .agg(*instants)
+        .withColumn("leads_to", F.array(*map(leads_to, range(len(FUNNEL_STAGES) + 1))))
     )
 
 

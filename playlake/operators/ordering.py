@@ -118,21 +118,22 @@ class Ordered:
         )
 
     def _scan(self, aggregates: Mapping[str, Running], frame: Callable[[WindowSpec], WindowSpec]) -> Self:
+        group = self.keys if self.is_hot is None else [*self.keys, SLICE]
+        window = frame(Window.partitionBy(*group).orderBy(*self.order))
+        rows = self.rows.withColumns(
+            {name: running.over_window(running.value).over(window) for name, running in aggregates.items()}
+        )
         if self.is_hot is None:
-            group, rows = self.keys, self.rows
-            earlier = dict.fromkeys(aggregates, F.lit(None))
+            rows = rows.withColumns({_summary(name): F.lit(None) for name in aggregates})
         else:
-            group = [*self.keys, SLICE]
             same_slice = all_of(F.col(name).eqNullSafe(F.col(_summary(name))) for name in group)
             # One row per slice of a hot key, and ``find_slices`` bounds their number.
-            rows = self.rows.join(F.broadcast(self._earlier_slices(aggregates)), same_slice, "left")
-            earlier = {name: F.col(_summary(name)) for name in aggregates}
-        window = frame(Window.partitionBy(*group).orderBy(*self.order))
-        added = [
-            running.combine(running.over_window(running.value).over(window), earlier[name]).alias(name)
+            rows = rows.join(F.broadcast(self._earlier_slices(aggregates)), same_slice, "left")
+        combined = [
+            running.combine(F.col(name), F.col(_summary(name))).alias(name)
             for name, running in aggregates.items()
         ]
-        return replace(self, rows=rows.select(*self.rows.columns, *added))
+        return replace(self, rows=rows.select(*self.rows.columns, *combined))
 
     def _earlier_slices(self, aggregates: Mapping[str, Running]) -> DataFrame:
         """For each slice of a hot key, the aggregates over the slices before it."""

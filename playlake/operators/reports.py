@@ -16,6 +16,7 @@ from playlake.sources.scratch import materialize
 TOP_PLACES = 10
 
 REPORT_SCHEMA = "report_section STRING, place INT, group_name STRING, amount BIGINT"
+LINE_KEY = ("report_section", "group_name")
 
 
 class Section(NamedTuple):
@@ -60,41 +61,65 @@ def section_table(events: DataFrame, section: Section) -> DataFrame:
 def standard_report(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The lines of all five sections, for the whole of ``events`` or ``per`` some of their columns.
 
-    The events are read once, so the sections describe one state of the table.
+    The events are read once, so the sections describe one state of the table. Without any
+    events the whole table still has its total of 0.
     """
-    return report_lines(materialize(report_sums(events, per)), per)
+    uncut = [section for section in SECTIONS if section != TOP_PLAYERS]
+    shares = report_sums(events, per).select(
+        *per, F.inline(F.when(F.col("is_player"), _shares([TOP_PLAYERS])).otherwise(_shares(uncut)))
+    )
+    if not per:
+        nothing = literal_rows(events.sparkSession, [(TOTAL.name, 0)], "report_section STRING, amount BIGINT")
+        shares = shares.unionByName(nothing, allowMissingColumns=True)
+    return report_lines(materialize(_summed(shares, per)), per)
 
 
 def report_sums(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The measures of each player and of each combination of type, zone and character; also on streams."""
+    """The measures of each player and of each combination of type, zone and character, in one pass."""
     sets = [[*per, *_DIMENSIONS], [*per, TOP_PLAYERS.group]]
     return events.groupingSets(sets, *per, *_DIMENSIONS, TOP_PLAYERS.group).agg(
         (F.grouping(TOP_PLAYERS.group) == 0).alias("is_player"), *measures()
     )
 
 
-def report_lines(sums: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Turn stored ``report_sums`` into the lines of the report.
+def running_amounts(events: DataFrame) -> DataFrame:
+    """The amount of every group of every section in a single aggregation, as a stream needs it."""
+    own_measures = {
+        "event_count": F.lit(1),
+        "total_rings": F.col("rings_collected"),
+        "total_score": F.col("current_score"),
+    }
+    return _summed(events.withColumns(own_measures).select(F.inline(_shares(SECTIONS))))
+
+
+def report_lines(amounts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Give the stored amounts of groups their places in the report.
 
     Each task cuts its players to the top places before the shuffle. The other sections list every
     group, and their names are free text, so they are numbered without assuming that they are few.
     """
-    keys, uncut = [*per, "report_section"], [section for section in SECTIONS if section != TOP_PLAYERS]
+    keys = [*per, "report_section"]
+    standing = F.struct(
+        F.isnull("amount").alias("no_amount"),
+        F.negative("amount").alias("negated"),
+        F.isnull("group_name").alias("no_name"),
+        "group_name",
+    )
+    lines = amounts.withColumn("standing", standing)
     players = (
-        _with_standing(_shares(sums.where("is_player"), [TOP_PLAYERS], per))
+        lines.where(is_player_line())
         .withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("standing")))
         .where(F.col("place") <= TOP_PLACES)
     )
-    shares = _shares(sums.where("NOT is_player"), uncut, per)
-    if not per:
-        no_events = literal_rows(sums.sparkSession, [(TOTAL.name, 0)], "report_section STRING, amount BIGINT")
-        shares = shares.unionByName(no_events, allowMissingColumns=True)
-    amounts = shares.groupBy(*keys, "group_name").agg(F.sum("amount").alias("amount"))
-    ordered = Ordered.by(_with_standing(amounts), keys, ["standing"], row_count=shares.count())
-    others = numbered(ordered, "place")
+    others = numbered(Ordered.by(lines.where(~is_player_line()), keys, ["standing"]), "place")
     return players.unionByName(others).select(*keys, F.col("place").cast("int"), "group_name", "amount")
 
 
+def is_player_line() -> Column:
+    """Whether a line or an amount belongs to the one section that is cut to its top places."""
+    return F.col("report_section") == TOP_PLAYERS.name
+
+
 def drilldown(events: DataFrame) -> DataFrame:
     """The report's measures for every combination of event type, zone and character, with all subtotals.
 
@@ -116,8 +141,8 @@ def drilldown(events: DataFrame) -> DataFrame:
     )
 
 
-def _shares(sums: DataFrame, sections: Sequence[Section], per: Sequence[str]) -> DataFrame:
-    """What each row of sums adds to its group in each of the sections."""
+def _shares(sections: Sequence[Section]) -> Column:
+    """An array of what a row with the measures adds to its group in each of the sections."""
 
     def share(section: Section) -> Column:
         group = F.col(section.group) if section.group else F.lit(None).cast("string")
@@ -127,15 +152,8 @@ def _shares(sums: DataFrame, sections: Sequence[Section], per: Sequence[str]) ->
             F.col(section.measure).alias("amount"),
         )
 
-    return sums.select(*per, F.inline(F.array(*map(share, sections))))
+    return F.array(*map(share, sections))
 
 
-def _with_standing(amounts: DataFrame) -> DataFrame:
-    """Add a column that ascends as the amount falls and then as the name rises, nulls last in both."""
-    standing = F.struct(
-        F.isnull("amount").alias("no_amount"),
-        F.negative("amount").alias("negated"),
-        F.isnull("group_name").alias("no_name"),
-        "group_name",
-    )
-    return amounts.withColumn("standing", standing)
+def _summed(shares: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    return shares.groupBy(*per, *LINE_KEY).agg(F.sum("amount").alias("amount"))

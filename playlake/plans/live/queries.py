@@ -13,6 +13,7 @@ from playlake.sources.scratch import workspace
 from playlake.sources.table import Table
 from playlake.streaming import aggregates, ingest, players
 from playlake.streaming.delivery import start_delivery_match
+from playlake.streaming.report import start_live_report
 from playlake.streaming.runner import CATCH_UP
 from playlake.streaming.sessions import start_player_sessions
 from playlake.streaming.zone_activity import start_zone_activity
@@ -113,7 +114,7 @@ def stream_two_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the five-section report current from the log."""
     run = _Run(spark, data_dir)
-    aggregates.start_live_report(run.log, run.table, run.checkpoint, CATCH_UP).awaitTermination()
+    start_live_report(run.log, run.table, run.side, run.checkpoint, CATCH_UP).awaitTermination()
     return run.read(run.table)
 
 

@@ -8,33 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.operators import reports, traffic
+from playlake.operators import traffic
 from playlake.operators.event_time import timed_events
 from playlake.operators.parsing import parse_events
 from playlake.sources.log import Log
-from playlake.sources.scratch import cached
-from playlake.sources.table import BatchMark, Table, table_for
+from playlake.sources.table import table_for
 from playlake.streaming.runner import NONSTOP, Trigger, start_stateful
 
 
-def start_live_report(
-    log: Log, table_path: str, checkpoint: str, trigger: Trigger = NONSTOP
-) -> StreamingQuery:
-    """Keep the standard report current straight from the log.
-
-    A negative score can let any player back into the top places, so each batch ranks all the sums in
-    the state. No event is read twice.
-    """
-    sums = reports.report_sums(parse_events(log.stream()))
-    report = Table(sums.sparkSession, table_path).create(reports.REPORT_SCHEMA)
-
-    def publish(table: Table, all_sums: DataFrame, mark: BatchMark) -> None:
-        with cached(all_sums):
-            table.replace(reports.report_lines(all_sums), mark)
-
-    return start_stateful(sums, report, checkpoint, trigger, "complete", publish)
-
-
 def start_ingest_rounds(
     requests: DataFrame, table_path: str, checkpoint: str, trigger: Trigger = NONSTOP
 ) -> StreamingQuery:

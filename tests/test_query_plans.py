@@ -18,6 +18,7 @@ from tests.support.compare import plan_of
         ("rings_by_character", "character_name:string,rings_collected:int"),
         ("top_players_by_score", "player_id:string,current_score:int"),
         ("daily_active_players", "player_id:string,timestamp_text:string"),
+        ("gameplay_funnel", "player_id:string,timestamp_text:string,event_type:string"),
         ("ingest_peak_rate", "received_at:timestamp"),
         ("log_offset_gaps", "log_offset:bigint,log_partition:bigint,logged_at:timestamp"),
     ],

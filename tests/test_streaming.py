@@ -23,6 +23,7 @@ from playlake.streaming import ingest, lookback, routes
 from playlake.streaming.archive import start_archive_loader, start_drain, stream_buffer
 from playlake.streaming.metrics import recording_batches
 from playlake.streaming.players import start_score_alerts
+from playlake.streaming.report import start_live_report
 from playlake.streaming.runner import NONSTOP, catch_up, every, run_until_stopped, start_batches
 from playlake.streaming.sessions import start_player_sessions
 from tests.support import rules
@@ -151,6 +152,18 @@ def test_a_late_event_connects_two_sessions_across_midnight(spark, site):
     assert bag(sessions) == bag([(alone, alone, 1), (at(midnight - 1_800), at(midnight + 3_600), 4)])
 
 
+def test_a_leader_who_falls_makes_room_for_a_player_without_new_events(spark, site):
+    def leaders_after(scores: dict[str, int]) -> str:
+        site.append(*(payload(player, currentScore=score) for player, score in scores.items()))
+        site.consume(start_live_report, "report", "amounts")
+        lines = Table(spark, site / "report").read().where("report_section = 'top_players'")
+        return "".join(line.group_name for line in lines.orderBy("place").collect())
+
+    assert leaders_after({player: 100 - place for place, player in enumerate("abcdefghijkl")}) == "abcdefghij"
+    assert leaders_after({"l": 50}) == "labcdefghi"
+    assert leaders_after({"a": -90, "b": -90}) == "lcdefghijk"
+
+
 def test_a_look_back_covers_every_instant_in_few_ranges(spark):
     times = spark.range(-100, 100).selectExpr("timestamp_seconds(id * id * id * 50) AS time")
     ranges = lookback.touched_ranges(times, "time", 600)
