@@ -1 +1 @@
-"""Column expressions and small DataFrame helpers that know nothing about the game."""
+"""Column expressions and DataFrame helpers that know nothing about the game."""

@@ -1,12 +1,27 @@
-"""Shorthands for combining columns."""
+"""Shorthands for building and combining columns."""
 
 import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable
+from functools import cache, reduce, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_Built = TypeVar("_Built")
+
+
+def built_once(build: Callable[..., _Built]) -> Callable[..., _Built]:
+    """Keep a large expression for the rest of the application, as each step of building it calls the JVM."""
+    remembered = cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def look_up(*arguments: Hashable) -> _Built:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return look_up
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether one of the conditions holds; false if there are none."""

@@ -2,7 +2,7 @@
 
 A plain window sends all rows of a key to one task, but a shared player id or one of three log
 partitions can hold a third of a table. Here such a hot key is cut into consecutive slices; see
-:mod:`playlake.operators.slicing`. Windows run inside each slice, and what a slice needs to know of the
+:mod:`playlake.functions.slicing`. Windows run inside each slice, and what a slice needs to know of the
 earlier ones reaches it through a summary of one row per slice. Without a hot key, the plan is the
 plain window.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.columns import all_of
 from playlake.functions.frames import Transform, unchanged
-from playlake.operators.slicing import MIN_SLICE_ROWS, find_slices
+from playlake.functions.slicing import MIN_SLICE_ROWS, find_slices
 from playlake.session import parallelism
 
 # How many input rows a row stands for; see ``Ordered.by``.

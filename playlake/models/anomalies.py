@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import clock
-from playlake.operators.ordering import latest, ranked
+from playlake.functions.ordering import latest, ranked
 from playlake.operators.scores import points
 from playlake.operators.timelines import player_timelines
 from playlake.sources.scratch import materialize

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.operators.ordering import ranked
+from playlake.functions.ordering import ranked
 from playlake.operators.reports import TOP_PLACES, TOP_PLAYERS, measures, section_table
 from playlake.sources.scratch import materialize
 

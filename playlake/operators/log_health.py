@@ -4,27 +4,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import clock
+from playlake.functions.ordering import Ordered, highest, latest
 from playlake.operators.event_time import with_event_time
-from playlake.operators.ordering import Ordered, highest, latest
 from playlake.operators.parsing import parse_events
 from playlake.schema import POSITION
 from playlake.sources.scratch import materialize
 
+# The search for gaps looks at blocks of 2 ** 12 offsets first.
+_BLOCK_BITS = 12
+
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two records of a partition."""
-    offset, offset_before = F.col("log_offset"), F.col("offset_before")
-    ordered = Ordered.by(records.select(*POSITION, "logged_at"), ["log_partition"], ["log_offset"])
+    after, before = F.col("first_offset"), F.col("offset_before")
     return (
-        ordered.before(offset_before=highest(offset), logged_before=latest(F.col("logged_at")))
-        .rows.where(offset - 1 > offset_before)
+        Ordered.by(materialize(_unbroken_runs(records)), ["log_partition"], ["first_offset"])
+        .before(offset_before=highest(F.col("last_offset")), logged_before=latest(F.col("last_at")))
+        .rows.where(after - 1 > before)
         .select(
             "log_partition",
-            (offset_before + 1).alias("first_missing"),
-            (offset - 1).alias("last_missing"),
-            (offset - offset_before - 1).alias("missing_count"),
+            (before + 1).alias("first_missing"),
+            (after - 1).alias("last_missing"),
+            (after - before - 1).alias("missing_count"),
             "logged_before",
-            F.col("logged_at").alias("logged_after"),
+            F.col("first_at").alias("logged_after"),
         )
     )
 
@@ -96,6 +99,29 @@ def key_order_audit(records: DataFrame) -> DataFrame:
     )
 
 
+def _unbroken_runs(records: DataFrame) -> DataFrame:
+    """Runs of consecutive offsets: a whole block, or a single record in a block that has a hole.
+
+    Holes are rare, so almost no record is shuffled. The list of broken blocks is stored, which lets Spark
+    see from its size whether to broadcast it.
+    """
+    offset, block = F.col("log_offset"), ["log_partition", "block_no"]
+    blocked = records.select(*POSITION, "logged_at", F.shiftright(offset, _BLOCK_BITS).alias("block_no"))
+    has_hole = F.count("*") <= F.max(offset) - F.min(offset)
+    broken = materialize(blocked.groupBy(*block).agg(has_hole.alias("has_hole")).where("has_hole"))
+    return (
+        blocked.join(broken, block, "left")
+        .groupBy(*block, F.when(F.col("has_hole"), offset).alias("lone_offset"))
+        .agg(
+            F.min(offset).alias("first_offset"),
+            F.max(offset).alias("last_offset"),
+            F.min_by("logged_at", offset).alias("first_at"),
+            F.max_by("logged_at", offset).alias("last_at"),
+        )
+        .drop("block_no", "lone_offset")
+    )
+
+
 def _stretches(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The log summed between each two neighbouring offsets at which a consumer stands.
 

@@ -8,13 +8,12 @@ Everything here works row by row, on batches and streams alike.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import json_text
-from playlake.functions.columns import any_of
+from playlake.functions.columns import any_of, built_once
 from playlake.operators import payloads
 from playlake.schema import COUNTERS, EVENT_TYPE, FIELDS, JSON_NAMES, PLAYER_ID, REQUIRED_IN_LAKE, Field
 
@@ -59,7 +58,7 @@ def to_json_lines(events: DataFrame) -> DataFrame:
     return events.select(F.to_json(event, {"ignoreNullFields": "true"}).alias("line_text"))
 
 
-@cache
+@built_once
 def faults() -> dict[str, Column]:
     """For an opened payload, ``is_event`` and the first ``reason`` why the parse drops or damages it."""
     counters = map(payloads.token, COUNTERS)
@@ -75,13 +74,13 @@ def faults() -> dict[str, Column]:
     return {"is_event": _is_event(), "reason": reason}
 
 
-@cache
+@built_once
 def _is_event() -> Column:
     lacks_field = any_of(payloads.value(field).isNull() for field in REQUIRED_IN_LAKE)
     return F.col(payloads.IS_PLAIN) | (payloads.is_object() & ~lacks_field)
 
 
-@cache
+@built_once
 def _lake_column(field: Field, counter_type: str) -> Column:
     return (_counter(field).try_cast(counter_type) if field.is_counter else _text(field)).alias(field.column)
 

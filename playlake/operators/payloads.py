@@ -4,15 +4,14 @@ Nearly every payload is *plain*: the eight fields in order, compact, without esc
 counters. One pattern match proves it valid under every rule, and counting its quotes finds each of its
 fields. Only the few *odd* payloads go through the two JSON views of :mod:`playlake.functions.json_text`.
 
-The expressions here refer to working columns with fixed names, so each is built once per process.
+The expressions here refer to working columns with fixed names, so each needs building only once.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import json_text
+from playlake.functions.columns import built_once
 from playlake.functions.frames import computed_once
 from playlake.schema import FIELDS, JSON_NAMES, Field
 
@@ -54,25 +53,25 @@ def opened(rows: DataFrame, column: str) -> DataFrame:
     return computed_once(told_apart, {IS_PLAIN: F.col(IS_PLAIN), **_json_views()})
 
 
-@cache
+@built_once
 def is_object() -> Column:
     """Whether the payload's first JSON value is a complete object."""
     return F.col(IS_PLAIN) | json_text.starts_with_object(F.col(ODD_TEXT), F.col(_VALUES))
 
 
-@cache
+@built_once
 def is_only_object() -> Column:
     """Whether the payload is one JSON object and nothing else."""
     return F.col(IS_PLAIN) | (is_object() & json_text.ends_with_first_object(F.col(ODD_TEXT)))
 
 
-@cache
+@built_once
 def token(field: Field) -> Column:
     """How an odd payload writes the field."""
     return F.col(_TOKENS)[field.json_name]
 
 
-@cache
+@built_once
 def value(field: Field) -> Column:
     """The decoded field of an odd payload."""
     return F.col(_VALUES)[field.json_name]
@@ -107,7 +106,7 @@ def _plain_piece(index: int) -> Column:
     return F.substring_index(F.substring_index(_TEXT, '"', -from_end), '"', 1)
 
 
-@cache
+@built_once
 def _json_views() -> dict[str, Column]:
     text, shape = F.col(ODD_TEXT), json_text.named_members(JSON_NAMES)
     return {_VALUES: json_text.read_values(text, shape), _TOKENS: json_text.read_tokens(text, shape)}

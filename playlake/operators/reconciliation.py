@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import clock
+from playlake.functions.ordering import Ordered, highest
 from playlake.operators.event_time import with_event_time
-from playlake.operators.ordering import Ordered, highest
 from playlake.operators.parsing import parse_events
 from playlake.operators.validation import accepted_fields
 from playlake.schema import DELIVERY_KEY, LAKE_COLUMNS, REQUIRED_AT_EDGE

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.frames import literal_rows
-from playlake.operators.ordering import Ordered, numbered
+from playlake.functions.ordering import Ordered, numbered
 from playlake.sources.scratch import materialize
 
 TOP_PLACES = 10

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.ordering import COPIES, Ordered, latest, total
+from playlake.functions.ordering import COPIES, Ordered, latest, total
 from playlake.operators.timelines import player_timelines
 from playlake.schema import POINTS_PER_RING, POSITION
 

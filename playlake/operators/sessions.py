@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import clock
+from playlake.functions.ordering import COPIES, Ordered, highest, latest, total
 from playlake.operators.event_time import timed_events
-from playlake.operators.ordering import COPIES, Ordered, highest, latest, total
 from playlake.schema import BOSS_BATTLE, GAME_OVER, GAME_START, LAKE_COLUMNS
 from playlake.sources.scratch import materialize
 

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from playlake.functions.ordering import Ordered
 from playlake.operators.event_time import timed_events
-from playlake.operators.ordering import Ordered
 
 
 def player_timelines(events: DataFrame, then_by: Sequence[str], carry: Sequence[str] = ()) -> Ordered:

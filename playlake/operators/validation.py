@@ -8,13 +8,12 @@ Everything here works row by row, on batches and streams alike.
 """
 
 from collections.abc import Callable, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import json_text
-from playlake.functions.columns import any_of
+from playlake.functions.columns import any_of, built_once
 from playlake.functions.frames import computed_once
 from playlake.functions.json_text import STRING_TOKEN
 from playlake.operators import payloads
@@ -77,7 +76,7 @@ def coerce_requests(requests: DataFrame) -> DataFrame:
     return accepted.select("request_id", *(_coerced_value(field).alias(field.column) for field in FIELDS))
 
 
-@cache
+@built_once
 def _reasons(token_of: Callable[[Field], Column]) -> Column:
     faults = F.concat_ws(",", *(_fault(field, token_of(field)) for field in FIELDS))
     return (
@@ -96,18 +95,18 @@ def _fault(field: Field, token: Column) -> Column:
     return mistyped.when(json_text.is_negative(token), f"{name}:negative")
 
 
-@cache
+@built_once
 def _text(field: Field) -> Column:
     return payloads.plain_or(field, payloads.value(field))
 
 
-@cache
+@built_once
 def _needs_rewriting() -> Column:
     respells_counter = any_of(payloads.token(field).rlike(r"\D") for field in COUNTERS)
     return respells_counter | json_text.has_repeats(F.json_object_keys(payloads.ODD_TEXT))
 
 
-@cache
+@built_once
 def _entry_text() -> Column:
     def respelled(member: Column) -> Column:
         is_counter = member["name"].isin(*(field.json_name for field in COUNTERS))

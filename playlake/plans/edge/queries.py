@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.functions.ordering import Ordered, numbered
 from playlake.jobs import edge
 from playlake.jobs.archive import migrate_archive
 from playlake.operators import archive_health, drift, traffic, validation
-from playlake.operators.ordering import Ordered, numbered
 from playlake.operators.parsing import with_event_fields
 from playlake.operators.reports import standard_report
 from playlake.schema import POSITION, REQUIRED_AT_EDGE

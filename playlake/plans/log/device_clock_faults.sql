@@ -4,10 +4,7 @@ SELECT
     count(*) AS event_count,
     min(delay_ms) AS least_delay_ms,
     max(delay_ms) AS greatest_delay_ms
-FROM (
-    SELECT player_id, CAST(floor((epoch_us(logged_at) - epoch_us(event_time)) / 1000) AS BIGINT) AS delay_ms
-    FROM log_events
-    WHERE event_time IS NOT NULL
-)
+FROM delayed_events
+WHERE delay_ms IS NOT NULL
 GROUP BY player_id
 HAVING finding IS NOT NULL

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlake.functions.columns import all_of, any_of
-from playlake.operators.ordering import Ordered, numbered
+from playlake.functions.ordering import Ordered, numbered
 from playlake.schema import LOG_SCHEMA
 from playlake.session import parallelism
 from playlake.sources.files import read_files, stream_files

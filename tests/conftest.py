@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from playlake.operators.slicing import SLICE_ROWS_SETTING
+from playlake.functions.slicing import SLICE_ROWS_SETTING
 from playlake.session import JOB_SETTINGS, default_settings
 from playlake.sources.scratch import SHARED_FOLDER_SETTING
 from tests.support.awkward import awkward_tables

@@ -82,9 +82,8 @@ def test_quantiles_of_far_more_scores_than_a_sketch_holds(spark):
 
 
 def test_delay_quantiles(spark, data_dir):
-    sql = """SELECT log_partition, CAST(logged_at AS DATE),
-        list(floor((epoch_us(logged_at) - epoch_us(event_time)) / 1000))
-        FROM log_events WHERE event_time IS NOT NULL GROUP BY 1, 2"""
+    sql = """SELECT log_partition, CAST(logged_at AS DATE), list(delay_ms)
+        FROM delayed_events WHERE delay_ms IS NOT NULL GROUP BY 1, 2"""
     delays = {(partition, day): values for partition, day, values in exact(data_dir, sql)}
     rows = queries.approx_delay_quantiles(spark, data_dir).collect()
     assert len(rows) == len(delays)

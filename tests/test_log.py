@@ -8,6 +8,7 @@ import pytest
 
 from playlake.functions.frames import literal_rows
 from playlake.jobs.edge import publish_requests
+from playlake.operators.log_health import offset_gaps
 from playlake.plans.edge import queries
 from playlake.schema import LOG_SCHEMA
 from playlake.sources.log import FileLog, KafkaLog, from_kafka_columns, open_log, to_kafka_columns
@@ -95,6 +96,20 @@ def test_offset_ranges(spark, tmp_path, start, end, expected):
     assert bag(records.select("log_partition", "log_offset")) == bag(expected)
 
 
+def test_gaps_are_found_within_between_and_across_blocks_of_offsets(spark):
+    gaps = [(-3, -2), (100, 100), (4_095, 4_096), (8_192, 12_287), (16_383, 16_383), (20_000, 40_000)]
+    lost = " OR ".join(f"id BETWEEN {first} AND {last}" for first, last in gaps)
+    records = (
+        spark.range(-10, 50_000)
+        .where(f"NOT ({lost})")
+        .selectExpr("0L AS log_partition", "id AS log_offset", "timestamp_seconds(-id) AS logged_at")
+    )
+    found = offset_gaps(records).selectExpr(
+        "first_missing", "last_missing", "-unix_seconds(logged_before)", "-unix_seconds(logged_after)"
+    )
+    assert bag(found) == bag((first, last, first - 1, last + 1) for first, last in gaps)
+
+
 def test_kafka_is_read_from_the_earliest_offsets_past_lost_ones(spark):
     log = open_log(spark, "kafka://one:9092,two:9092/plays", {"maxOffsetsPerTrigger": 5})
     assert log.source_options() == {

@@ -5,10 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from playlake.functions import ordering
 from playlake.functions.frames import literal_rows
-from playlake.operators import ordering
-from playlake.operators.ordering import Ordered, highest, latest, total
-from playlake.operators.slicing import SLICE_ROWS_SETTING
+from playlake.functions.ordering import Ordered, highest, latest, total
+from playlake.functions.slicing import SLICE_ROWS_SETTING
 from playlake.session import default_settings
 from tests.support.compare import bag, plan_of
 
