@@ -7,6 +7,11 @@ from collections.abc import Sequence
 
 from playlake.cli import batches, streams
 from playlake.session import build_session
+from playlake.sources.enforcement import SchemaMismatch
+from playlake.sources.table import WriteConflict
+
+# Refusals whose message says it all, so that a traceback would only bury it.
+_REFUSALS = (FileExistsError, FileNotFoundError, SchemaMismatch, WriteConflict)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -23,4 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s", stream=sys.stderr)
     logging.getLogger("playlake").setLevel(logging.INFO)
-    args.run(build_session(f"playlake {args.command}", delta=vars(args).get("format") == "delta"), args)
+    spark = build_session(f"playlake {args.command}", delta=vars(args).get("format") == "delta")
+    try:
+        args.run(spark, args)
+    except _REFUSALS as refusal:
+        sys.exit(f"playlake {args.command}: {refusal}")

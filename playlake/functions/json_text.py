@@ -98,7 +98,8 @@ def is_whole_number(token: Column) -> Column:
 
     This is decided on the digits, as no numeric type holds every JSON number exactly.
     """
-    significant = F.length(F.rtrim(F.regexp_replace(token, "[-.]|[eE].*", ""), F.lit("0")))
+    digits = F.regexp_replace(token, "[-.]|[eE].*", "")
+    significant = F.length(F.regexp_extract(digits, r"\A\d*[1-9]", 0))
     before_point = F.length(F.regexp_extract(token, r"\d+", 0))
     exponent = F.zeroifnull(F.regexp_extract(token, "[eE](.*)", 1).try_cast("double"))
     return is_number(token) & (_is_zero(token) | (significant - before_point <= exponent))

@@ -1,12 +1,12 @@
 """Rewrites the many small files that a stream leaves into few large ones."""
 
 import math
-from collections.abc import Iterable
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from playlake.sources.table import Commit, Table, commit_of
+from playlake.sources.table import Commit, Table, commit_of, day_of
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -19,9 +19,11 @@ class Compaction(NamedTuple):
     bytes_before: int
 
 
-class _Size(NamedTuple):
-    files: int
-    bytes: int
+class _Listing(NamedTuple):
+    """The number and size of the data files in each folder of a table."""
+
+    files: Counter[str]
+    bytes: Counter[str]
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
@@ -30,46 +32,49 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compact
     Folders whose files average half the target are left alone, so the cost follows what was added since
     the last run. The new files replace the old in one commit, and streams may go on appending meanwhile.
     """
-    before = table.head()
-    sizes = _folder_sizes(table, before)
-    merges_keys = bool(before.keys) and _has_doubled(sizes)
-    large = {folder for folder, size in sizes.items() if size.bytes >= size.files * target_file_bytes / 2}
-    chosen = [folder for folder in before.folders if merges_keys or folder not in large]
-    whole, part = _sum_of(sizes.values()), _sum_of(sizes[folder] for folder in chosen if folder in sizes)
-    file_count = max(1, math.ceil(part.bytes / target_file_bytes))
-    if part.files <= file_count and not merges_keys:
-        return Compaction(whole.files, whole.files, whole.bytes)
-    rows = table.stored_rows(before, chosen)
-    if before.partition_by:
-        packed = rows.repartitionByRange(file_count, before.partition_by, F.xxhash64(*rows.columns))
-    else:
-        packed = rows.coalesce(file_count)
-    after = table.rewrite(chosen, packed)
-    return Compaction(whole.files, _sum_of(_folder_sizes(table, after).values()).files, whole.bytes)
-
-
-def _folder_sizes(table: Table, commit: Commit) -> dict[str, _Size]:
-    """The data files of each folder that has any. Spark lists them without opening one."""
-    if not commit.folders:
-        return {}
-    depth = 2 if commit.partition_by else 1
-    folder_of_file = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth)
-    listing = table.spark.read.load(table.paths(commit.folders), "binaryFile")
-    folders = listing.groupBy(folder_of_file).agg(F.count("*"), F.sum("length"))
-    return {folder: _Size(files, size) for folder, files, size in folders.collect()}
-
-
-def _has_doubled(sizes: dict[str, _Size]) -> bool:
+    head = table.head()
+    before = after = _list_files(table, head)
+    merges_keys = head.keys and _has_doubled(before)
+    if chosen := head.folders if merges_keys else _scattered_folders(head, before, target_file_bytes):
+        file_count = max(1, math.ceil(sum(before.bytes[folder] for folder in chosen) / target_file_bytes))
+        rows = table.stored_rows(head, chosen)
+        if head.partition_by:
+            packed = rows.repartitionByRange(file_count, head.partition_by, F.xxhash64(*rows.columns))
+        else:
+            packed = rows.coalesce(file_count)
+        after = _list_files(table, table.rewrite(chosen, packed))
+    return Compaction(before.files.total(), after.files.total(), before.bytes.total())
+
+
+def _scattered_folders(commit: Commit, listing: _Listing, target_file_bytes: int) -> list[str]:
+    """The folders of small files, except where a day has only one such file and nothing to merge it with."""
+    half = target_file_bytes / 2
+    large = {folder for folder, files in listing.files.items() if listing.bytes[folder] >= files * half}
+    small = [folder for folder in commit.folders if folder not in large]
+    files_per_day = Counter()
+    for folder in small:
+        files_per_day[day_of(folder)] += listing.files[folder]
+    return [folder for folder in small if files_per_day[day_of(folder)] > 1]
+
+
+def _has_doubled(listing: _Listing) -> bool:
     """Whether later commits hold as much as the oldest.
 
     Only then is a keyed table merged whole, to shed the superseded rows in its large files too. That keeps
     the work of all compactions together in proportion to what was written.
     """
-    oldest = min(map(commit_of, sizes), default=None)
-    later = _sum_of(size for folder, size in sizes.items() if commit_of(folder) != oldest)
-    return later.files > 0 and 2 * later.bytes >= _sum_of(sizes.values()).bytes
-
-
-def _sum_of(sizes: Iterable[_Size]) -> _Size:
-    sizes = list(sizes)
-    return _Size(sum(size.files for size in sizes), sum(size.bytes for size in sizes))
+    oldest = min(map(commit_of, listing.bytes), default=None)
+    later = sum(size for folder, size in listing.bytes.items() if commit_of(folder) != oldest)
+    return later > 0 and 2 * later >= listing.bytes.total()
+
+
+def _list_files(table: Table, commit: Commit) -> _Listing:
+    """Spark lists the files without opening one."""
+    listing = _Listing(Counter(), Counter())
+    if commit.folders:
+        depth = 2 if commit.partition_by else 1
+        folder_of_file = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth)
+        files = table.spark.read.load(table.paths(commit.folders), "binaryFile")
+        for folder, count, size in files.groupBy(folder_of_file).agg(F.count("*"), F.sum("length")).collect():
+            listing.files[folder], listing.bytes[folder] = count, size
+    return listing

@@ -26,7 +26,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
 def salvaged_events(lines: DataFrame) -> DataFrame:
     """The whole events that begin in the middle of a broken line, as lake rows with their ``line_id``."""
-    pieces = F.split(F.ltrim("line_text", F.lit(" \t\r\n")), f"(?={_EVENT_START})")
+    pieces = F.split(F.btrim("line_text", F.lit(" \t\r\n")), f"(?={_EVENT_START})")
     glued_on = (
         payloads.opened(lines, "line_text")
         .where(~payloads.is_only_object())

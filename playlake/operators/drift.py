@@ -1,9 +1,9 @@
-"""What clients really send: fields beyond the schema, and bodies on which the edge and the lake disagree."""
+"""What clients really send: unknown fields, faults, and bodies on which the edge and the lake disagree."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions import json_text
+from playlake.functions import clock, json_text
 from playlake.operators import parsing, payloads, validation
 from playlake.schema import FIELDS, JSON_NAMES
 
@@ -36,6 +36,16 @@ def field_census(requests: DataFrame) -> DataFrame:
     )
 
 
+def rejection_counts(requests: DataFrame) -> DataFrame:
+    """The requests rejected for each reason on each UTC day, which shows when a faulty client appeared."""
+    return (
+        validation.judge_requests(requests)
+        .withColumn("reason", F.explode(F.split("reasons", ",")))
+        .groupBy(clock.utc_date("received_at").alias("received_date"), "reason")
+        .agg(F.count("*").alias("request_count"), F.min("request_id").alias("first_request_id"))
+    )
+
+
 def verdict_comparison(requests: DataFrame) -> DataFrame:
     """How often the edge's validation and the lake's parse agree or disagree on the same bodies."""
     judged = validation.with_verdicts(payloads.opened(requests, "body")).withColumns(parsing.faults())

@@ -34,8 +34,9 @@ def activity_spans(events: DataFrame, gap_seconds: int, per: Sequence[str] = ())
 def number_sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
     """Give stored spans, which may overlap, the ``session_no`` of the player's session that holds them."""
     continues = F.col("started_at") <= clock.plus_seconds("active_until", gap_seconds)
+    tie_breakers = spans.drop("player_id", "started_at").columns
     return (
-        Ordered.by(spans, ["player_id"], ["started_at"])
+        Ordered.by(spans, ["player_id"], ["started_at", *tie_breakers])
         .before(active_until=highest(F.col("ended_at")))
         .through(session_no=total(F.when(continues, 0).otherwise(1)))
         .unfolded()

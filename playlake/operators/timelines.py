@@ -8,15 +8,15 @@ from playlake.functions.ordering import Ordered
 from playlake.operators.event_time import timed_events
 
 
-def player_timelines(events: DataFrame, then_by: Sequence[str], carry: Sequence[str] = ()) -> Ordered:
+def player_timelines(events: DataFrame, then_by: Sequence[str]) -> Ordered:
     """The events that have a time, ordered per player by time, score and ``then_by``.
 
-    Only those columns and ``carry`` are kept. The score follows the time because it rises with every
-    event, so it orders those of one millisecond.
+    Only those columns are kept. The score follows the time because it rises with every event, so it orders
+    those of one millisecond.
     """
     order = ["event_time", "current_score", *then_by]
 
     def timed(rows: DataFrame) -> DataFrame:
-        return timed_events(rows).select("player_id", *order, *carry)
+        return timed_events(rows).select("player_id", *order)
 
     return Ordered.by(events, ["player_id"], order, prepare=timed)

@@ -64,8 +64,8 @@ def zone_stays(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous_zone(events: DataFrame, carry: Sequence[str] = ()) -> Ordered:
-    timelines = player_timelines(events.where(F.isnotnull("zone_name")), ["zone_name"], carry)
+def _with_previous_zone(events: DataFrame, keep: Sequence[str] = ()) -> Ordered:
+    timelines = player_timelines(events.where(F.isnotnull("zone_name")), ["zone_name", *keep])
     return timelines.before(previous_zone=latest(F.col("zone_name")))
 
 

@@ -40,6 +40,11 @@ def edge_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(spark, f"{work}/quarantine").read().select("request_id", "reasons", "body")
 
 
+def edge_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests each reason rejects per day; a request counts under all of its reasons."""
+    return drift.rejection_counts(Dataset(spark, data_dir).requests)
+
+
 def edge_validation_coerced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that pass once scalars are converted to the declared types, with the converted values."""
     return validation.coerce_requests(Dataset(spark, data_dir).requests)

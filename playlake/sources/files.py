@@ -11,6 +11,9 @@ LINE_SCHEMA = StructType().add("line_text", "string")
 # Only a line feed ends an NDJSON line; a carriage return is part of it.
 _OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
+# Spark would skip a file that arrives with a time stamp over a week old, as a restored archive file does.
+_STREAM_OPTIONS = {**_OPTIONS, "maxFileAge": "36500d"}
+
 _BATCH_BYTES_PER_TASK = 256 * 2**20
 
 
@@ -34,7 +37,7 @@ def stream_files(
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * parallelism(spark))
     given = {name: value for name, value in options.items() if value is not None}
-    return spark.readStream.load(path, file_format, schema, **_OPTIONS, **given)
+    return spark.readStream.load(path, file_format, schema, **(_STREAM_OPTIONS | given))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

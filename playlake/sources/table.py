@@ -181,8 +181,8 @@ class Table:
         """Replace the days that ``rows`` fall into, drop the ``emptied`` ones, and keep all others."""
 
         def other_days(head: Commit, new: list[str]) -> list[str]:
-            replaced = {*map(_day_of, new), *(str(day or _NULL_PARTITION) for day in emptied)}
-            return [folder for folder in head.folders if _day_of(folder) not in replaced]
+            replaced = {*map(day_of, new), *(str(day or _NULL_PARTITION) for day in emptied)}
+            return [folder for folder in head.folders if day_of(folder) not in replaced]
 
         return self._write(self._replaceable_head(), rows, other_days)
 
@@ -283,9 +283,10 @@ def commit_of(folder: str) -> str:
     return folder.partition("/")[0]
 
 
-def _commit_name(number: int) -> str:
-    return f"{_COMMIT_PREFIX}{number:010d}"
+def day_of(folder: str) -> str:
+    """The day that one of a table's folders holds; empty if the table is not divided by day."""
+    return folder.partition("/")[2].partition("=")[2]
 
 
-def _day_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _commit_name(number: int) -> str:
+    return f"{_COMMIT_PREFIX}{number:010d}"

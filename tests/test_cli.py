@@ -111,6 +111,11 @@ def test_a_command_without_its_options_says_which_it_needs(command, capsys):
     assert "the following arguments are required: --" in capsys.readouterr().err
 
 
+def test_a_refusal_ends_the_command_with_one_line(run):
+    with pytest.raises(SystemExit, match="playlake compact: there is no table at"):
+        run("compact --table @nowhere")
+
+
 def test_the_drain_runs_every_ten_seconds_by_default():
     assert build_parser().parse_args("drain --buffer a --archive b --checkpoint c".split()).interval == 10
 

@@ -1,6 +1,7 @@
 """Running, stopping and resuming the stream jobs and the two routes."""
 
 import logging
+import os
 import threading
 import time
 from collections.abc import Callable
@@ -284,6 +285,16 @@ def test_the_loader_reads_only_new_archive_files(spark, site):
     assert site.players_in("lake") == ["a", "b"]
 
 
+def test_the_loader_takes_a_restored_file_however_old_it_is(spark, site):
+    archive = site.folder / "archive"
+    archive.mkdir()
+    for player, age_days in [("new", 0), ("restored", 400)]:
+        (archive / player).write_text(payload(player))
+        os.utime(archive / player, (0, time.time() - age_days * clock.DAY))
+        start_archive_loader(spark, str(archive), site / "lake", site / "checkpoint").awaitTermination()
+    assert site.players_in("lake") == ["new", "restored"]
+
+
 def test_the_log_route_runs_side_by_side_and_resumes(spark, site):
     requests = site.receive(payload("a", ringsCollected=1.0), payload("x", ringsCollected=-1))
     stop = threading.Event()
