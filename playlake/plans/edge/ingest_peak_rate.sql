@@ -7,6 +7,8 @@ SELECT
 FROM (
     SELECT *, count(*) OVER (
         ORDER BY second_start RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING) AS requests
-    FROM (SELECT date_trunc('second', make_timestamp(epoch_us(received_at))) AS second_start FROM edge_requests)
+    FROM (
+        SELECT date_trunc('second', make_timestamp(epoch_us(received_at))) AS second_start FROM edge_requests
+    )
 )
 GROUP BY received_date

@@ -5,7 +5,8 @@ SELECT
         WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
         ELSE lower(type) END AS json_type,
     name IN (
-        'playerId', 'timestamp', 'gameTitle', 'character', 'zone', 'ringsCollected', 'currentScore', 'eventType'
+        'playerId', 'timestamp', 'gameTitle', 'character', 'zone', 'ringsCollected', 'currentScore',
+        'eventType'
     ) AS in_schema,
     count(*) AS request_count,
     make_timestamp(epoch_us(min(received_at))) AS first_seen,

@@ -6,6 +6,7 @@ FROM (
     UNION ALL SELECT 'events_by_type', event_type, count(*) FROM accepted_requests GROUP BY 2
     UNION ALL SELECT 'top_players', player_id, sum(current_score) FROM accepted_requests GROUP BY 2
     UNION ALL SELECT 'events_per_zone', zone_name, count(*) FROM accepted_requests GROUP BY 2
-    UNION ALL SELECT 'rings_by_character', character_name, sum(rings_collected) FROM accepted_requests GROUP BY 2
+    UNION ALL SELECT 'rings_by_character', character_name, sum(rings_collected)
+    FROM accepted_requests GROUP BY 2
 )
 QUALIFY report_section != 'top_players' OR place <= 10

@@ -4,7 +4,8 @@ WITH steps AS (
         ORDER BY event_time, current_score NULLS FIRST, event_type, rings_collected NULLS FIRST) AS step
     FROM (SELECT DISTINCT * FROM timed_lake)
 ), runs AS (
-    SELECT *, count(*) FILTER (event_type = 'GAME_START') OVER (PARTITION BY player_id ORDER BY step) AS run_no
+    SELECT *, count(*) FILTER (event_type = 'GAME_START')
+        OVER (PARTITION BY player_id ORDER BY step) AS run_no
     FROM steps
 ), ended AS (
     SELECT *, min(step) FILTER (event_type = 'GAME_OVER') OVER (PARTITION BY player_id, run_no) AS last_step

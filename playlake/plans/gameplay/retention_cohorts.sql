@@ -6,7 +6,8 @@ SELECT
     active_players / cohort_size AS retention
 FROM timed_lake
 JOIN (
-    SELECT player_id, min(event_date) AS cohort_date, count(*) OVER (PARTITION BY min(event_date)) AS cohort_size
+    SELECT player_id, min(event_date) AS cohort_date,
+        count(*) OVER (PARTITION BY min(event_date)) AS cohort_size
     FROM timed_lake
     GROUP BY player_id
 ) USING (player_id)

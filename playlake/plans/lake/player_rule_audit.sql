@@ -2,7 +2,8 @@ SELECT
     player_id,
     count(*) AS event_count,
     count(*) FILTER (rings_collected < 0 OR rings_collected > 99) AS bad_rings,
-    count(*) FILTER (event_type NOT IN ('GAME_START', 'RING_COLLECTION', 'BOSS_BATTLE', 'GAME_OVER')) AS bad_types,
+    count(*) FILTER (event_type NOT IN ('GAME_START', 'RING_COLLECTION', 'BOSS_BATTLE', 'GAME_OVER'))
+        AS bad_types,
     count(*) - count(event_time) AS bad_times,
     count(DISTINCT character_name) AS character_count
 FROM dated_lake

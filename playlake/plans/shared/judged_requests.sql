@@ -1,5 +1,7 @@
 -- Every request with the reasons for its rejection, which are empty if it is accepted.
-SELECT request_id, make_timestamp(epoch_us(received_at)) AS received_at, body, coalesce(faults, 'not_object') AS reasons
+SELECT
+    request_id, make_timestamp(epoch_us(received_at)) AS received_at, body,
+    coalesce(faults, 'not_object') AS reasons
 FROM edge_requests
 LEFT JOIN (
     SELECT request_id, coalesce(string_agg(name || ':' || CASE

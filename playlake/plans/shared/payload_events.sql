@@ -9,7 +9,8 @@ SELECT
     max(counter) FILTER (name = 'ringsCollected') AS rings_collected,
     max(counter) FILTER (name = 'currentScore') AS current_score,
     max(text) FILTER (name = 'eventType') AS event_type,
-    bool_or(name IN ('ringsCollected', 'currentScore') AND type != 'NULL' AND counter IS NULL) AS loses_counter
+    bool_or(name IN ('ringsCollected', 'currentScore') AND type != 'NULL' AND counter IS NULL)
+        AS loses_counter
 FROM (
     SELECT *, CASE WHEN type IN ('BIGINT', 'UBIGINT') THEN try_cast(text AS INTEGER) END AS counter
     FROM payload_members

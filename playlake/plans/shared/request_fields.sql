@@ -6,4 +6,5 @@ JOIN (VALUES
     (4, 'character', false, false), (5, 'zone', false, false), (6, 'ringsCollected', false, true),
     (7, 'currentScore', false, true), (8, 'eventType', true, false)
 ) AS field(place, name, is_required, is_counter) ON object.source = 'edge' AND object.is_alone
-LEFT JOIN payload_members AS member ON member.source = 'edge' AND member.id = object.id AND member.name = field.name
+LEFT JOIN payload_members AS member
+    ON member.source = 'edge' AND member.id = object.id AND member.name = field.name

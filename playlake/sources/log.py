@@ -128,17 +128,19 @@ class KafkaLog:
     topic: str = DEFAULT_TOPIC
     partitions: int = DEFAULT_PARTITIONS
     options: Options = field(default_factory=dict)
+    connector: str = "kafka"
 
     def read(self, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
         if end is not None and not end:
             return self.spark.createDataFrame([], LOG_SCHEMA)
-        return from_kafka_columns(self.spark.read.load(format="kafka", **self.source_options(start, end)))
+        options = self.source_options(start, end)
+        return _from_kafka_columns(self.spark.read.load(format=self.connector, **options))
 
     def stream(self, start: Offsets | None = None, *, in_order: bool = False) -> DataFrame:
         """A topic is always read in order."""
         limit = {"maxOffsetsPerTrigger": _KAFKA_BATCH_RECORDS_PER_TASK * parallelism(self.spark)}
         options = limit | self.source_options(start)
-        return from_kafka_columns(self.spark.readStream.load(format="kafka", **options))
+        return _from_kafka_columns(self.spark.readStream.load(format=self.connector, **options))
 
     def create(self) -> None:
         """The broker makes the topic."""
@@ -146,7 +148,7 @@ class KafkaLog:
     def publish(self, messages: DataFrame, order: Sequence[str], mark: BatchMark | None = None) -> None:
         """Spark's Kafka sink delivers at least once, so ``mark`` cannot hold back a repeated batch."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
-        to_kafka_columns(messages, order).write.save(format="kafka", **options)
+        to_kafka_columns(messages, order).write.save(format=self.connector, **options)
 
     def source_options(self, start: Offsets | None = None, end: Offsets | None = None) -> Options:
         """The connector options for a range. Many tasks share each of the topic's few partitions."""
@@ -176,18 +178,6 @@ def open_log(spark: SparkSession, location: str, options: Options | None = None)
     return FileLog(spark, location, options=options or {})
 
 
-def from_kafka_columns(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source in ``LOG_SCHEMA``."""
-    return records.selectExpr(
-        "`offset` AS log_offset",
-        "CAST(`partition` AS BIGINT) AS log_partition",
-        "topic",
-        "`timestamp` AS logged_at",
-        "`key` AS msg_key",
-        "`value` AS msg_value",
-    )
-
-
 def to_kafka_columns(messages: DataFrame, order: Sequence[str]) -> DataFrame:
     """Messages as rows for Spark's Kafka sink.
 
@@ -200,6 +190,18 @@ def to_kafka_columns(messages: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def _from_kafka_columns(records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source in ``LOG_SCHEMA``."""
+    return records.selectExpr(
+        "`offset` AS log_offset",
+        "CAST(`partition` AS BIGINT) AS log_partition",
+        "topic",
+        "`timestamp` AS logged_at",
+        "`key` AS msg_key",
+        "`value` AS msg_value",
+    )
+
+
 def _between(start: Offsets | None, end: Offsets | None) -> Column:
     """A filter of plain comparisons, which Parquet can answer from its statistics."""
     partition, offset = F.col("log_partition"), F.col("log_offset")

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,6 +10,7 @@ from playlake.session import JOB_SETTINGS, default_settings
 from playlake.sources.scratch import SHARED_FOLDER_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.build import write_dataset
+from tests.support.site import Site
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +56,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def site(spark: SparkSession, tmp_path: Path) -> Site:
+    return Site(spark, tmp_path)
+
+
 @pytest.fixture
 def small_slices(spark: SparkSession) -> Iterator[None]:
     """Makes a few dozen rows a hot key, so that small inputs take the path of huge ones."""
