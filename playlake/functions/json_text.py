@@ -116,16 +116,25 @@ def integer_text(token: Column) -> Column:
 
 
 def members(values: Column, tokens: Column) -> Column:
-    """An array of ``(name, value, token)`` from two ``ALL_MEMBERS`` views; the last repeat of a name wins."""
+    """An array of ``(name, place, value, token)`` from two ``ALL_MEMBERS`` views.
+
+    The last repeat of a name wins. Sorting finds it quickly even among very many members.
+    """
     names = F.map_keys(values)
     every = F.arrays_zip(
-        names.alias("name"), F.map_values(values).alias("value"), F.map_values(tokens).alias("token")
+        names.alias("name"),
+        F.transform(names, lambda _name, place: place).alias("place"),
+        F.map_values(values).alias("value"),
+        F.map_values(tokens).alias("token"),
     )
 
-    def is_last_of_name(member: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(values)), member["name"])
+    def unless_repeated(member: Column, next_name: Column) -> Column:
+        return F.when(~member["name"].eqNullSafe(next_name), member)
 
-    return F.when(has_repeats(names), F.filter(every, is_last_of_name)).otherwise(every)
+    next_names = F.slice(F.sort_array(names), 2, F.size(names))
+    winners = F.array_compact(F.zip_with(F.sort_array(every), next_names, unless_repeated))
+    as_sent = F.array_sort(winners, lambda one, other: one["place"] - other["place"])
+    return F.when(has_repeats(names), as_sent).otherwise(every)
 
 
 def has_repeats(names: Column) -> Column:

@@ -1,7 +1,5 @@
 """Copies of the lake: one to write to, one without repeated events, and one that is divided by day."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +33,16 @@ def publish_by_day(events: DataFrame, table_path: str) -> Table:
         table.replace(dated)
     elif stale := _differing_days(dated, table.read()):
         day = F.col("event_date")
-        is_stale = F.when(day.isNull(), None in stale).otherwise(day.isin(stale))
+        is_stale = F.when(day.isNull(), None in stale).otherwise(day.cast("string").isin(stale))
         table.replace_partitions(dated.where(is_stale), emptied=stale)
     return table
 
 
-def _differing_days(wanted: DataFrame, published: DataFrame) -> list[date | None]:
-    """Compares each day's row count and sum of row hashes, which do not depend on the order of the rows."""
+def _differing_days(wanted: DataFrame, published: DataFrame) -> list[str | None]:
+    """Compares each day's row count and sum of row hashes, which do not depend on the order of the rows.
+
+    The days come as text, because a wild clock can name one that Python's calendar lacks.
+    """
     signed = wanted.withColumn("sign", F.lit(1)).unionByName(published.withColumn("sign", F.lit(-1)))
     row_hash = F.xxhash64(F.to_json(F.struct(*LAKE_COLUMNS))).cast("decimal(20, 0)")
     days = (
@@ -49,4 +50,4 @@ def _differing_days(wanted: DataFrame, published: DataFrame) -> list[date | None
         .agg(F.sum("sign").alias("count_gap"), F.sum(F.col("sign") * row_hash).alias("hash_gap"))
         .where("count_gap != 0 OR hash_gap != 0")
     )
-    return [day.event_date for day in days.collect()]
+    return [day for (day,) in days.select(F.col("event_date").cast("string")).collect()]

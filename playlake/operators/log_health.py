@@ -18,7 +18,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two records of a partition."""
     after, before = F.col("first_offset"), F.col("offset_before")
     return (
-        Ordered.by(materialize(_unbroken_runs(records)), ["log_partition"], ["first_offset"])
+        Ordered.by(materialize(unbroken_runs(records)), ["log_partition"], ["first_offset"])
         .before(offset_before=highest(F.col("last_offset")), logged_before=latest(F.col("last_at")))
         .rows.where(after - 1 > before)
         .select(
@@ -32,6 +32,29 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def unbroken_runs(records: DataFrame) -> DataFrame:
+    """Runs of consecutive offsets: a whole block, or a single record in a block that has a hole.
+
+    Holes are rare, so almost no record is shuffled. The list of broken blocks is stored, which lets Spark
+    see from its size whether to broadcast it.
+    """
+    offset, block = F.col("log_offset"), ["log_partition", "block_no"]
+    blocked = records.select(*POSITION, "logged_at", F.shiftright(offset, _BLOCK_BITS).alias("block_no"))
+    has_hole = F.count("*") <= F.max(offset) - F.min(offset)
+    broken = materialize(blocked.groupBy(*block).agg(has_hole.alias("has_hole")).where("has_hole"))
+    return (
+        blocked.join(broken, block, "left")
+        .groupBy(*block, F.when(F.col("has_hole"), offset).alias("lone_offset"))
+        .agg(
+            F.min(offset).alias("first_offset"),
+            F.max(offset).alias("last_offset"),
+            F.min_by("logged_at", offset).alias("first_at"),
+            F.max_by("logged_at", offset).alias("last_at"),
+        )
+        .drop("block_no", "lone_offset")
+    )
+
+
 def consumer_lag(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """What each consumer has yet to read in each partition, and how many offsets expired unread.
 
@@ -99,29 +122,6 @@ def key_order_audit(records: DataFrame) -> DataFrame:
     )
 
 
-def _unbroken_runs(records: DataFrame) -> DataFrame:
-    """Runs of consecutive offsets: a whole block, or a single record in a block that has a hole.
-
-    Holes are rare, so almost no record is shuffled. The list of broken blocks is stored, which lets Spark
-    see from its size whether to broadcast it.
-    """
-    offset, block = F.col("log_offset"), ["log_partition", "block_no"]
-    blocked = records.select(*POSITION, "logged_at", F.shiftright(offset, _BLOCK_BITS).alias("block_no"))
-    has_hole = F.count("*") <= F.max(offset) - F.min(offset)
-    broken = materialize(blocked.groupBy(*block).agg(has_hole.alias("has_hole")).where("has_hole"))
-    return (
-        blocked.join(broken, block, "left")
-        .groupBy(*block, F.when(F.col("has_hole"), offset).alias("lone_offset"))
-        .agg(
-            F.min(offset).alias("first_offset"),
-            F.max(offset).alias("last_offset"),
-            F.min_by("logged_at", offset).alias("first_at"),
-            F.max_by("logged_at", offset).alias("last_at"),
-        )
-        .drop("block_no", "lone_offset")
-    )
-
-
 def _stretches(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The log summed between each two neighbouring offsets at which a consumer stands.
 

@@ -61,8 +61,8 @@ def section_table(events: DataFrame, section: Section) -> DataFrame:
 def standard_report(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The lines of all five sections, for the whole of ``events`` or ``per`` some of their columns.
 
-    The events are read once, so the sections describe one state of the table. Without any
-    events the whole table still has its total of 0.
+    The events are read once, so the sections describe one state of the table. A table without events
+    still has its total of 0.
     """
     uncut = [section for section in SECTIONS if section != TOP_PLAYERS]
     shares = report_sums(events, per).select(

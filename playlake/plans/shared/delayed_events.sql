@@ -1,3 +1,3 @@
 -- The events of the log with the milliseconds from their time to their log time; null without a time.
-SELECT *, CAST(floor((epoch_us(logged_at) - epoch_us(event_time)) / 1000) AS BIGINT) AS delay_ms
+SELECT *, (epoch_us(logged_at) - microsecond(logged_at) % 1000 - epoch_us(event_time)) // 1000 AS delay_ms
 FROM log_events

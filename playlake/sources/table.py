@@ -177,7 +177,7 @@ class Table:
         """Make ``rows`` the whole content of the table."""
         return self._write(self._replaceable_head(), rows, lambda _head, _new: [], mark)
 
-    def replace_partitions(self, rows: DataFrame, emptied: Collection[date | None] = ()) -> Commit:
+    def replace_partitions(self, rows: DataFrame, emptied: Collection[date | str | None] = ()) -> Commit:
         """Replace the days that ``rows`` fall into, drop the ``emptied`` ones, and keep all others."""
 
         def other_days(head: Commit, new: list[str]) -> list[str]:

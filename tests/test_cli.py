@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from playlake.cli import batches, build_parser, main, streams
+from playlake.plans.catalog import all_queries
 from playlake.sources.files import read_lines
 from playlake.sources.table import Table
 from playlake.streaming.runner import stop_on_signal
@@ -111,6 +112,12 @@ def test_a_command_without_its_options_says_which_it_needs(command, capsys):
     assert "the following arguments are required: --" in capsys.readouterr().err
 
 
+def test_the_readme_names_every_command_and_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    names = [*all_queries(), *(command.name for command in (*streams.COMMANDS, *batches.COMMANDS))]
+    assert [name for name in names if f"`{name}`" not in readme and f"`{name} " not in readme] == []
+
+
 def test_a_refusal_ends_the_command_with_one_line(run):
     with pytest.raises(SystemExit, match="playlake compact: there is no table at"):
         run("compact --table @nowhere")

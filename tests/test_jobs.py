@@ -73,6 +73,13 @@ def test_publishing_again_rewrites_only_changed_days(spark, tmp_path):
     assert [path.rpartition("=")[2] for path in set(before) & set(table.paths())] == ["2026-03-06"]
 
 
+def test_days_at_both_ends_of_the_calendar_are_published_and_replaced(spark, tmp_path):
+    first, last = lake_row(time="0001-01-01T00:00:00+01:00"), lake_row(time="9999-12-31T23:59:59-01:00")
+    for rows in ([first, last], [first, first]):
+        table = maintenance.publish_by_day(frame(spark, "lake_events", rows), str(tmp_path))
+        assert bag(table.read().where("event_date IS NOT NULL").drop("event_time", "event_date")) == bag(rows)
+
+
 @pytest.fixture
 def scattered(spark, small_dir, tmp_path):
     lake = lake_table(spark, str(tmp_path))

@@ -153,6 +153,12 @@ def test_huge_and_deep_payloads_are_read_whole(spark):
     assert bag(events) == bag([lake_row(zone="z" * 100_000, score=None)])
 
 
+def test_a_repeated_name_among_very_many_is_resolved_in_place(spark):
+    body = payload(**{f"field{number}": number for number in range(100_000)})[:-1] + ',"zone":"Cave"}'
+    entry = validation.with_entries(requests_of(spark, [body])).first().entry_text
+    assert entry == body.replace('"zone":"Hill",', "")
+
+
 def test_bytes_that_are_no_utf8_never_reach_the_lake(spark):
     plain = payload(zone="H?ll").encode().replace(b"?", b"\xff")
     values = [plain, b" " + plain, b"\x93\xff\x00"]

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from playlake.operators import reports
+from playlake.operators import log_health, reports
 from playlake.plans.catalog import all_queries, queries_of
 from playlake.sources.dataset import Dataset
 from tests.support.compare import plan_of
@@ -20,7 +20,6 @@ from tests.support.compare import plan_of
         ("daily_active_players", "player_id:string,timestamp_text:string"),
         ("gameplay_funnel", "player_id:string,timestamp_text:string,event_type:string"),
         ("ingest_peak_rate", "received_at:timestamp"),
-        ("log_offset_gaps", "log_offset:bigint,log_partition:bigint,logged_at:timestamp"),
     ],
 )
 def test_one_scan_reads_only_the_columns_that_are_needed(spark, small_dir, name, columns):
@@ -45,6 +44,15 @@ def test_leaderboards_are_cut_in_each_task(spark, small_dir, name, operator):
     assert re.search(operator, plan_of(all_queries()[name](spark, small_dir)))
 
 
+def test_the_search_for_gaps_reads_no_payload_and_orders_few_rows(spark, small_dir):
+    plan = plan_of(log_health.unbroken_runs(Dataset(spark, small_dir).log.read()))
+    assert "ReadSchema: struct<log_offset:bigint,log_partition:bigint,logged_at:timestamp>" in plan
+
+    offsets = spark.range(1_000_000).where("id != 77")
+    records = offsets.selectExpr("0L AS log_partition", "id AS log_offset", "now() AS logged_at")
+    assert log_health.unbroken_runs(records).count() < 5_000
+
+
 def test_an_offset_range_reaches_the_scan(spark, small_dir):
     plan = plan_of(Dataset(spark, small_dir).log.read(end={1: 50}))
     assert re.search(r"PushedFilters: \[.*EqualTo\(log_partition,1\), LessThan\(log_offset", plan)
