@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlake.functions import ordering
 from playlake.functions.frames import literal_rows
 from playlake.functions.ordering import Ordered, highest, latest, total
-from playlake.functions.slicing import SLICE_ROWS_SETTING
+from playlake.functions.slicing import SLICE_ROWS_SETTING, find_slices
 from playlake.session import default_settings
 from tests.support.compare import bag, plan_of
 
@@ -49,6 +49,11 @@ def test_equal_rows_are_folded_and_numbered_one_by_one(rows, small_slices):
     assert bag(ordering.numbered(ordered, "place")) == bag(expected)
 
 
+def test_a_row_gets_the_same_slice_in_whichever_task_it_is_read_again(rows, small_slices):
+    slices = find_slices(rows, ["k"], ["coarse", "fine"])
+    assert bag(slices.assign(rows, "slice")) == bag(slices.assign(rows.repartition(5), "slice"))
+
+
 def test_ranks_with_large_ties(rows, small_slices):
     expected = rows.selectExpr("*", "rank() OVER (ORDER BY v DESC NULLS LAST)")
     assert bag(ordering.ranked(rows, "v", unique="fine", name="place")) == bag(expected)
