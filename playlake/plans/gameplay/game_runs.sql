@@ -4,7 +4,7 @@ WITH steps AS (
         ORDER BY event_time, current_score NULLS FIRST, event_type, rings_collected NULLS FIRST) AS step
     FROM (SELECT DISTINCT * FROM timed_lake)
 ), runs AS (
-    SELECT *, count(*) FILTER (event_type = 'GAME_START')
+    SELECT *, count(CASE WHEN event_type = 'GAME_START' THEN 1 END)
         OVER (PARTITION BY player_id ORDER BY step) AS run_no
     FROM steps
 ), ended AS (

@@ -7,7 +7,7 @@ SELECT
     CAST(sum(rings_collected) AS BIGINT) AS total_rings,
     max(current_score) AS best_score
 FROM (
-    SELECT *, 1 + count(*) FILTER (pause_ms > 1800000)
+    SELECT *, 1 + count(CASE WHEN pause_ms > 1800000 THEN 1 END)
         OVER (PARTITION BY player_id ORDER BY event_time) AS session_no
     FROM (
         SELECT *, epoch_ms(event_time) - lag(epoch_ms(event_time)) OVER (

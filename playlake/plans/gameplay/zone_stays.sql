@@ -5,7 +5,7 @@ SELECT
     count(*) AS event_count,
     CAST(sum(rings_collected) AS BIGINT) AS total_rings
 FROM (
-    SELECT *, count(*) FILTER (previous_zone IS DISTINCT FROM zone_name)
+    SELECT *, count(CASE WHEN previous_zone IS DISTINCT FROM zone_name THEN 1 END)
         OVER (PARTITION BY player_id ORDER BY step) AS stay_no
     FROM zone_steps
 )

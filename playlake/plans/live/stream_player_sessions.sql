@@ -5,7 +5,7 @@ SELECT
     count(*) AS event_count,
     CAST(sum(rings_collected) AS BIGINT) AS total_rings
 FROM (
-    SELECT *, count(*) FILTER (pause_ms > 1800000)
+    SELECT *, count(CASE WHEN pause_ms > 1800000 THEN 1 END)
         OVER (PARTITION BY player_id ORDER BY event_time) AS session_no
     FROM (
         SELECT *, epoch_ms(event_time) - lag(epoch_ms(event_time)) OVER (
