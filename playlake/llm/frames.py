@@ -15,6 +15,8 @@ _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+_BROADCAST_VALUES = 2**22
+
 
 def keep(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor until the application ends."""
@@ -25,9 +27,20 @@ def keep(rows: DataFrame) -> DataFrame:
 class Steps(ExitStack):
     """Intermediate tables in the shared folder, which are removed at the end of the ``with`` block."""
 
+    def __init__(self) -> None:
+        super().__init__()
+        self._copies: dict[DataFrame, ExitStack] = {}
+
     def store(self, rows: DataFrame) -> DataFrame:
+        copy = self.enter_context(ExitStack())
         with default_settings(rows.sparkSession, _STEP_SETTINGS):
-            return self.enter_context(brief_copy(rows))
+            stored = copy.enter_context(brief_copy(rows))
+        self._copies[stored] = copy
+        return stored
+
+    def discard(self, rows: DataFrame) -> None:
+        """Remove a table early, if ``rows`` is one that ``store`` returned."""
+        self._copies.pop(rows, ExitStack()).close()
 
 
 def splittable(summary: DataFrame, *keys: str) -> DataFrame:
@@ -39,6 +52,15 @@ def splittable(summary: DataFrame, *keys: str) -> DataFrame:
     return computed_once(summary, {key: F.col(key) for key in keys})
 
 
+def broadcast_if_small(stored: DataFrame, further_values: Column | int = 0) -> DataFrame:
+    """A stored table of numbers, broadcast if it holds at most four million, and else left to be shuffled.
+
+    A row counts for one value per column, two for its own upkeep, and ``further_values`` in its arrays.
+    """
+    values = stored.agg(F.sum(F.lit(len(stored.columns) + 2) + further_values)).first()[0] or 0
+    return F.broadcast(stored) if values <= _BROADCAST_VALUES else stored
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     while name in map(str.lower, rows.columns):
@@ -73,6 +95,6 @@ class Keyed:
         return self._rows.drop(*added).join(results, self._key, how).drop(self._key)
 
     def without(self, unwanted: DataFrame) -> DataFrame:
-        """The rows, unchanged, whose ``row_id`` is not in ``unwanted``."""
+        """The rows, unchanged, whose ``row_id`` is not in the stored table ``unwanted``."""
         keys = unwanted.select(F.col("row_id").alias(self._key))
-        return self._rows.join(keys, self._key, "left_anti").drop(self._key)
+        return self._rows.join(broadcast_if_small(keys), self._key, "left_anti").drop(self._key)
