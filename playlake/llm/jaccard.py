@@ -16,6 +16,7 @@ its size, spread over as many tiles, but the result stays one row per document.
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.llm.arrays import equal_runs, list_array
+from playlake.llm.arrays import list_array, offsets_of
 from playlake.llm.components import component_roots
-from playlake.llm.frames import Keyed, Steps, keep, splittable
+from playlake.llm.frames import Keyed, Steps, broadcast_if_small, keep, splittable
 from playlake.llm.tiles import LINK_SCHEMA, link_tile
 from playlake.llm.words import Words, folded, shingle_sets, text_chunks
 from playlake.session import parallelism
@@ -39,7 +40,7 @@ _BLOCK_SHINGLES = 2**19
 _FINE_BLOCK_ROWS = 64
 _FINE_BLOCKS = 32
 
-_ROW_SCHEMA = "row_id long, doc_id long, size long, digest binary, shingles array<long>"
+_SET_SCHEMA = "row_id long, doc_id long, size long, digest binary, shingles array<long>"
 
 
 def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -68,10 +69,12 @@ def _groups(docs: Keyed, width: int, threshold: float) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(10**6)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     itself = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_id")
     with Steps() as steps:
-        rows = steps.store(_matrix_rows(docs.select(F.col("doc_id").cast("long"), "text"), width, exact, steps))
-        members = rows.where("digest IS NOT NULL")
+        sizes = _set_sizes(texts, width, exact, steps)
+        linkable = texts.join(broadcast_if_small(sizes.where("may_link").select("row_id")), "row_id", "left_semi")
+        members = steps.store(linkable.mapInArrow(partial(_set_chunks, width=width, share=1), _SET_SCHEMA))
         sets = steps.store(
             members.groupBy("digest").agg(
                 F.min("row_id").alias("row_id"), F.count("*").alias("copies"), F.min(itself).alias("leader")
@@ -80,21 +83,33 @@ def _groups(docs: Keyed, width: int, threshold: float) -> DataFrame:
         matrix = steps.store(members.drop("doc_id", "digest").join(sets.select("row_id", "copies"), "row_id"))
         links = steps.store(_multiply(matrix, _tile_plan(matrix, exact, steps), exact))
         grouped = members.join(steps.store(_group_sets(sets, links, steps)), "digest")
-        alone = rows.where("digest IS NULL").withColumns({"leader": itself, "n_links": F.lit(0)})
-        return keep(grouped.unionByName(alone).selectExpr("row_id", "size AS n_shingles", "leader", "n_links"))
+        alone = sizes.where("NOT may_link").withColumns({"leader": itself, "n_links": F.lit(0)})
+        columns = ["row_id", "size AS n_shingles", "leader", "n_links"]
+        return keep(grouped.selectExpr(*columns).union(alone.selectExpr(*columns)))
 
 
-def _matrix_rows(texts: DataFrame, width: int, threshold: Fraction, steps: Steps) -> DataFrame:
-    """Each document's set size, and its set with a digest unless too much of it is shared with nobody.
+def _set_sizes(texts: DataFrame, width: int, threshold: Fraction, steps: Steps) -> DataFrame:
+    """Each document's set ``size``, and whether enough of the set is shared with others that it ``may_link``.
 
     Counting unshared shingles in one part of the hash range gives a lower bound, so it never drops a link.
     """
-    probe = partial(_probe_chunks, width=width, share=1 - threshold + _PROBE_MARGIN)
-    probes = texts.select("row_id", "text").mapInArrow(probe, "row_id long, shingle long")
-    holders = probes.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("row_id").alias("row_id"))
-    unshared = steps.store(holders.where("holders = 1").groupBy("row_id").agg(F.count("*").alias("unshared")))
-    read_sets = partial(_set_chunks, width=width, threshold=threshold)
-    return texts.join(unshared, "row_id", "left").mapInArrow(read_sets, _ROW_SCHEMA)
+    probe = partial(_set_chunks, width=width, share=1 - threshold + _PROBE_MARGIN)
+    with Steps() as probing:
+        probes = probing.store(texts.mapInArrow(probe, _SET_SCHEMA).drop("digest"))
+        unshared = (
+            probes.select("row_id", F.explode("shingles").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.count("*").alias("holders"), F.min("row_id").alias("row_id"))
+            .where("holders = 1")
+            .groupBy("row_id")
+            .agg(F.count("*").alias("unshared"))
+        )
+        may_link = (F.col("size") > 0) & _reaches("shared_at_most", "size", threshold)
+        return steps.store(
+            probes.join(unshared, "row_id", "left")
+            .withColumn("shared_at_most", F.expr("size - coalesce(unshared, 0)"))
+            .select("row_id", "doc_id", "size", may_link.alias("may_link"))
+        )
 
 
 def _rare_entries(matrix: DataFrame, threshold: Fraction) -> DataFrame:
@@ -172,36 +187,19 @@ def _reaches(part: str, whole: str, threshold: Fraction) -> Column:
     return F.col(part).cast("long") * threshold.denominator >= F.col(whole) * threshold.numerator
 
 
-def _shingles(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(folded(chunk["text"]))
-    return shingle_sets(words.hashes(), words.counts, width)
-
-
-def _probe_chunks(batches: Iterator[pa.RecordBatch], *, width: int, share: float) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        owners, shingles = _shingles(chunk, width)
-        probed = (shingles & 0xFFFF) < share * 0x10000
-        yield pa.record_batch({"row_id": chunk["row_id"].take(owners[probed]), "shingle": shingles[probed]})
-
-
-def _set_chunks(
-    batches: Iterator[pa.RecordBatch], *, width: int, threshold: Fraction
-) -> Iterator[pa.RecordBatch]:
+def _set_chunks(batches: Iterator[pa.RecordBatch], *, width: int, share: float) -> Iterator[pa.RecordBatch]:
+    """Each text's set size, with the shingles in the first ``share`` of the hash range and their digest."""
     for chunk in text_chunks(batches):
-        owners, shingles = _shingles(chunk, width)
-        sizes = np.bincount(owners, minlength=len(chunk))
-        shared_at_most = sizes - chunk["unshared"].fill_null(0).to_numpy()
-        may_link = shared_at_most * threshold.denominator >= sizes * threshold.numerator
-        owners, shingles = owners[may_link[owners]], shingles[may_link[owners]]
-        digests = [None] * len(chunk)
-        for run in equal_runs(owners):
-            digests[owners[run.start]] = xxhash.xxh3_128_digest(shingles[run])
+        words = Words(folded(chunk["text"]))
+        owners, shingles = shingle_sets(words.hashes(), words.counts, width)
+        wanted = (shingles & 0xFFFF) < share * 0x10000
+        lengths, shingles = np.bincount(owners[wanted], minlength=len(chunk)), shingles[wanted]
         yield pa.record_batch(
             {
                 "row_id": chunk["row_id"],
                 "doc_id": chunk["doc_id"],
-                "size": sizes,
-                "digest": pa.array(digests, pa.binary()),
-                "shingles": list_array(sizes * may_link, shingles),
+                "size": np.bincount(owners, minlength=len(chunk)),
+                "digest": [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets_of(lengths))],
+                "shingles": list_array(lengths, shingles),
             }
         )
