@@ -94,12 +94,18 @@ def fit_language_model(docs: DataFrame, settings: PitmanYorSettings = PitmanYorS
         parents: list[_Parent] = []
         for sweep in range(settings.burn_in + settings.samples + 1):
             if parents:
-                repeated = steps.store(_seat_contexts(repeated, parents[-1], side, sweep, settings))
+                seated = steps.store(_seat_contexts(repeated, parents[-1], side, sweep, settings))
+                steps.discard(repeated)
+                repeated = seated
             tallies = _by_word(vocabulary.where("count > 1").unionByName(_tallies(repeated)))
             tables_before = parents[-1].tables if parents else size
             parents.append(_seat_parent(tallies, tables_before, size, seen_once, sweep, settings, steps))
+            if len(parents) > settings.samples:
+                steps.discard(parents.pop(0).words)
 
-        vocabulary, unknown = _with_samples(vocabulary, parents[-settings.samples :], size, settings)
+        vocabulary, unknown = _with_samples(vocabulary, parents, size, settings)
+        for parent in parents:
+            steps.discard(parent.words)
         numbers = F.when(F.col("is_context"), F.col("totals")).otherwise(F.col("unigram"))
         finish = partial(_finish_block, samples=settings.samples)
         both = whole.unionByName(repeated)
