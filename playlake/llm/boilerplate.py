@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.frames import Keyed, Steps, keep, splittable, unused_name
+from playlake.llm.frames import Keyed, Steps, broadcast_if_small, keep, splittable, unused_name
 
 _BLANKS = " \t\x0b\f\r"
 
@@ -48,6 +48,7 @@ def remove_boilerplate(
     dropped = F.col(name)
     text = F.when(dropped.isNull(), F.col("text")).otherwise(F.array_join(_without(lines, dropped), "\n"))
     count = {count_as: F.coalesce(F.array_size(dropped), F.lit(0)).cast("long")} if count_as else {}
+    places = broadcast_if_small(places, F.size(dropped))
     return keyed.attach(places).withColumns({"text": text} | count).drop(name)
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.llm.frames import Keyed, keep
+from playlake.llm.frames import Keyed, broadcast_if_small, keep
 from playlake.session import parallelism
 
 _BLANK, _WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]+"
@@ -95,7 +95,7 @@ class Mix:
         words = F.regexp_extract_all("text", F.lit(f"{_WORD}{_BLANK}*"), 0)
         part = F.slice(words, F.col("first_word").cast("int") + 1, F.col("n_words").cast("int"))
         text = F.when(F.col("n_words") == F.col("size"), F.col("text")).otherwise(F.array_join(part, ""))
-        return self._docs.attach(parts, "inner").withColumn("text", text)
+        return self._docs.attach(broadcast_if_small(keep(parts)), "inner").withColumn("text", text)
 
 
 def _targets(sizes: DataFrame, weight: Column, settings: MixSettings) -> DataFrame:
