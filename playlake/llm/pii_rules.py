@@ -29,6 +29,7 @@ _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _PHONE_CUES = "call|cell|fax|mobile|phone|tel|telefon|téléphone|teléfono"
 _MAIL_CUES = "contact|e-?mail|mailto|write"
 _CAPITALIZED = r"\p{Lu}\p{Ll}++"
+_NO_TITLE = rf"(?<!\b(?:{'|'.join(_TITLES)}))"
 
 
 def _one_of(words: list[str]) -> str:
@@ -126,7 +127,7 @@ FINDERS = (
     Finder(
         "name",
         hint=" ",
-        pattern=rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?<!\b{_one_of(_TITLES)})(?: {_CAPITALIZED})++",
+        pattern=rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++{_NO_TITLE}(?: {_CAPITALIZED}{_NO_TITLE})++",
         cues="|".join([*_TITLES, "name", "regards", "signed", "sincerely"]),
         listed=rf"\b{_one_of(GIVEN_NAMES)} ",
     ),
