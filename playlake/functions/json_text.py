@@ -4,54 +4,63 @@
 and a missing field; read as typed, a repeated name keeps its last *convertible* value. So an
 object is read in two views. Its *values* are the decoded members. Its *tokens* say how each member
 was written: the empty text for a string, the exact spelling for a number, ``true``, ``false`` or
-``null``, text that starts with ``{`` or ``[`` for a container, and SQL null for a missing member.
+``null``, compact JSON with every number as sent for a container, and SQL null for a missing member.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The shape that reads every member of an object.
-ALL_MEMBERS = "MAP<STRING, STRING>"
-
 STRING_TOKEN = ""
 
+_ALL_MEMBERS = "MAP<STRING, STRING>"
 _ERROR = "_error"
 _BLANK = r" \t\r\n"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})'
+_BARE_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+|true|false|null"
+
+# Limits of Spark's JSON library that no option lifts.
+_LONGEST_NAME = 50_000
+_DEEPEST_OUTPUT = 1_000
 
 # A closing brace. Spark cannot print generated code that holds an unpaired one.
 _CLOSE = r"\x7d"
 
-# Standard JSON only, with no limit on the length of a number or a string.
+# Standard JSON only, with no limit on nesting or on the length of a number or a string.
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
     "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": _ERROR,
 }
 
 
-def named_members(names: Iterable[str]) -> str:
-    """The shape that reads the named members, whatever their JSON types; the last repeat of a name wins."""
-    return ", ".join(f"`{name}` STRING" for name in (*names, _ERROR))
+def read_values(text: Column, names: Iterable[str]) -> Column:
+    """The named members of the first JSON value: strings decoded, anything else as JSON; the last repeat wins."""
+    return F.from_json(_with_short_names(text), _shape(names), _OPTIONS)
+
 
+def read_tokens(text: Column, names: Sequence[str]) -> Column:
+    """The tokens of the named members of the first JSON value."""
 
-def read_values(text: Column, shape: str) -> Column:
-    """The members of the first JSON value: strings decoded, anything else as compact JSON."""
-    return F.from_json(text, shape, _OPTIONS)
+    def tokens(marked: Column) -> Column:
+        return F.struct(*(token_of(_as_sent(marked[f":{name}"])).alias(name) for name in names))
 
+    shape = _shape(f":{name}" for name in names)
+    return _let(F.from_json(_marked(_with_short_names(text)), shape, _OPTIONS), tokens)
 
-def read_tokens(text: Column, shape: str) -> Column:
-    """The tokens of the first JSON value, got by emptying its strings and quoting its other scalars."""
-    name_string_or_scalar = rf'"(?:({_STRING_BODY})"(?=[{_BLANK}]*+:)|{_STRING_BODY}"?)|([-+.\w]++)'
-    return read_values(F.regexp_replace(text, name_string_or_scalar, '"$1$2"'), shape)
+
+def token_of(value_text: Column) -> Column:
+    """The token of a value, given as JSON."""
+    return F.regexp_replace(value_text, r'(?s)\A".*+', STRING_TOKEN)
 
 
 def starts_with_object(text: Column, values: Column) -> Column:
-    """Whether the first JSON value of ``text`` is a complete object, given its ``named_members``."""
+    """Whether the first JSON value of ``text`` is a complete object, given its ``read_values``."""
     return text.isNotNull() & text.rlike(rf"\A[{_BLANK}]*+\{{") & values[_ERROR].isNull()
 
 
@@ -63,7 +72,7 @@ def ends_with_first_object(text: Column) -> Column:
     """
     closes_once = text.rlike(rf"\A[^{_CLOSE}]*+{_CLOSE}[{_BLANK}]*+\z")
     shortened = F.regexp_replace(text, rf"[^{_BLANK}][{_BLANK}]*+\z", "")
-    return closes_once | F.json_object_keys(shortened).isNull()
+    return closes_once | ~starts_with_object(shortened, read_values(shortened, ["any"]))
 
 
 def without_blanks(text: Column) -> Column:
@@ -115,47 +124,120 @@ def integer_text(token: Column) -> Column:
     return F.when(_is_zero(token), "0").otherwise(token.try_cast("decimal(38, 0)").cast("string"))
 
 
-def members(values: Column, tokens: Column) -> Column:
-    """An array of ``(name, place, value, token)`` from two ``ALL_MEMBERS`` views.
+def members(text: Column) -> Column:
+    """An array of ``(name, place, text)`` for the object that ``text`` starts with, each value as compact JSON.
 
-    The last repeat of a name wins. Sorting finds it quickly even among very many members.
+    Numbers keep their spelling at any depth, and the last repeat of a name wins.
     """
-    names = F.map_keys(values)
-    every = F.arrays_zip(
-        names.alias("name"),
-        F.transform(names, lambda _name, place: place).alias("place"),
-        F.map_values(values).alias("value"),
-        F.map_values(tokens).alias("token"),
+
+    def unmarked(entry: Column, place: Column) -> Column:
+        return _member(F.substr(entry["key"], F.lit(2)), place, _as_sent(entry["value"]))
+
+    parsed = F.transform(F.map_entries(F.from_json(_marked(text), _ALL_MEMBERS, _OPTIONS)), unmarked)
+    return _let(F.when(_may_exceed_parser(text), _split_members(text)).otherwise(parsed), _last_repeats)
+
+
+def may_repeat_names(text: Column) -> Column:
+    """False only if the object that ``text`` starts with holds no name twice."""
+    return _may_exceed_parser(text) | _let(F.map_keys(F.from_json(text, _ALL_MEMBERS, _OPTIONS)), _has_repeats)
+
+
+def _may_exceed_parser(text: Column) -> Column:
+    """Whether ``text`` might hold a name too long for Spark to read, or a value too deep for it to write out."""
+    openers = F.length(F.regexp_replace(text, r"[^\[\x7b]++", ""))
+    return (F.length(text) > _DEEPEST_OUTPUT) & ((openers >= _DEEPEST_OUTPUT) | (_with_short_names(text) != text))
+
+
+def write_object(member_array: Column) -> Column:
+    """Compact JSON for an array of ``members``."""
+    written = F.transform(member_array, lambda member: F.concat_ws(":", quoted(member["name"]), member["text"]))
+    return F.concat(F.lit("{"), F.array_join(written, ","), F.lit("}"))
+
+
+def quoted(text: Column) -> Column:
+    """``text`` as a JSON string."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def _shape(names: Iterable[str]) -> str:
+    return ", ".join(f"`{name}` STRING" for name in (*names, _ERROR))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _with_short_names(text: Column) -> Column:
+    """Empties the valid names that are too long for the parser. No caller asks for such a member."""
+    long_name = rf'"{_STRING_CHARACTER}{{{_LONGEST_NAME // 4},}}+"(?=[{_BLANK}]*+:)'
+    shortened = F.regexp_replace(text, f'{long_name}|"({_STRING_BODY})"?', '"$1"')
+    return F.when(F.octet_length(text) >= _LONGEST_NAME, shortened).otherwise(text)
+
+
+def _marked(text: Column) -> Column:
+    """Turns the string ``"a"`` into ``":a"`` and the scalar ``1.50`` into ``"1.50:"``, which no parser respells."""
+    return F.regexp_replace(text, rf'"({_STRING_BODY})"?|({_BARE_SCALAR})(?![{_BLANK}]*+:)', '"$2:$1"')
+
+
+def _as_sent(marked: Column) -> Column:
+    """The JSON of a value that was read as text from ``_marked`` JSON."""
+    return (
+        F.when(marked.startswith(":"), quoted(F.substr(marked, F.lit(2))))
+        .when(is_container(marked), F.regexp_replace(marked, rf'"([-+.\w]++):"|("):({_STRING_BODY}")', "$1$2$3"))
+        .otherwise(F.substring_index(marked, ":", 1))
     )
 
+
+def _member(name: Column, place: Column, text: Column) -> Column:
+    return F.struct(name.alias("name"), place.alias("place"), text.alias("text"))
+
+
+def _split_members(text: Column) -> Column:
+    """The members of a valid object, cut apart by counting brackets. Slower than the parser, but unlimited."""
+
+    def walked(done: Column, piece: Column) -> Column:
+        depth = done["depth"] + F.when(piece.rlike(r"[\[\x7b]\z"), 1).when(piece.endswith(","), 0).otherwise(-1)
+        cuts = F.when((done["depth"] == 1) & (depth <= 1), F.array_append(done["cuts"], done["count"] + 1))
+        return F.when(done["depth"] == 0, done).otherwise(state(depth, done["count"] + 1, cuts.otherwise(done["cuts"])))
+
+    def state(depth: Column, count: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), count.alias("count"), cuts.alias("cuts"))
+
+    def parted(member: Column, place: Column) -> Column:
+        name, value = (F.regexp_extract(member, rf'(?s)\A("{_STRING_BODY}"):(.*).\z', group) for group in (1, 2))
+        return _member(F.from_json(F.concat(F.lit("["), name, F.lit("]")), "ARRAY<STRING>", _OPTIONS)[0], place, value)
+
+    def cut(pieces: Column) -> Column:
+        def between(cuts: Column) -> Column:
+            ends = F.slice(cuts, 2, F.size(cuts))
+            return F.transform(ends, lambda end, at: F.array_join(F.slice(pieces, cuts[at] + 1, end - cuts[at]), ""))
+
+        start = state(F.lit(1), F.lit(1), F.array(F.lit(1)))
+        return F.aggregate(F.slice(pieces, 2, F.size(pieces)), start, walked, lambda done: between(done["cuts"]))
+
+    # A piece runs up to the next bracket or comma that is not inside a string.
+    piece = rf'(?:"{_STRING_BODY}"|[^"\[\]\x7b{_CLOSE},]++)*+[\[\]\x7b{_CLOSE},]'
+    found = _let(F.regexp_extract_all(without_blanks(text), F.lit(rf"\G{piece}"), 0), cut)
+    return F.transform(F.filter(found, lambda member: member.startswith('"')), parted)
+
+
+def _last_repeats(every: Column) -> Column:
+    """Sorting finds the last member of each name quickly even among very many."""
+    names = every["name"]
+
     def unless_repeated(member: Column, next_name: Column) -> Column:
         return F.when(~member["name"].eqNullSafe(next_name), member)
 
     next_names = F.slice(F.sort_array(names), 2, F.size(names))
     winners = F.array_compact(F.zip_with(F.sort_array(every), next_names, unless_repeated))
     as_sent = F.array_sort(winners, lambda one, other: one["place"] - other["place"])
-    return F.when(has_repeats(names), as_sent).otherwise(every)
+    return F.when(_has_repeats(names), as_sent).otherwise(every)
 
 
-def has_repeats(names: Column) -> Column:
-    """Whether an array holds a name twice."""
+def _has_repeats(names: Column) -> Column:
     return F.size(F.array_distinct(names)) < F.size(names)
 
 
-def write_object(member_array: Column) -> Column:
-    """Compact JSON for an array of ``members``."""
-
-    def write_member(member: Column) -> Column:
-        value, token = member["value"], member["token"]
-        text = F.when(token == STRING_TOKEN, _quoted(value)).when(is_container(token), value).otherwise(token)
-        return F.concat_ws(":", _quoted(member["name"]), text)
-
-    return F.concat(F.lit("{"), F.array_join(F.transform(member_array, write_member), ","), F.lit("}"))
-
-
 def _is_zero(token: Column) -> Column:
     return token.rlike(r"\A-?[0.]++(?![1-9])")
-
-
-def _quoted(text: Column) -> Column:
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

@@ -15,7 +15,9 @@ def field_census(requests: DataFrame) -> DataFrame:
     spread over the eight afterwards.
     """
     objects = payloads.with_members(payloads.opened(requests, "body"), where=payloads.is_only_object())
-    sent = F.transform(payloads.MEMBERS, lambda each: _field(each["name"], json_text.type_of(each["token"])))
+    sent = F.transform(
+        payloads.MEMBERS, lambda each: _field(each["name"], json_text.type_of(json_text.token_of(each["text"])))
+    )
     plain = [
         _field(F.lit(field.json_name), F.lit("number" if field.is_counter else "string")) for field in FIELDS
     ]

@@ -44,10 +44,9 @@ def parse_wide_events(records: DataFrame, column: str = "msg_value", keep: Seque
 
 def with_event_fields(lines: DataFrame, column: str, fields: Sequence[Field]) -> DataFrame:
     """Add some lake columns to lines of event JSON, and ``field_count``, the distinct names of each."""
-    names = F.array_distinct(F.json_object_keys(payloads.ODD_TEXT))
-    return payloads.opened(lines, column).select(
+    return payloads.with_members(payloads.opened(lines, column), where=payloads.is_object()).select(
         *(_lake_column(field, "int") for field in fields),
-        F.when(F.col(payloads.IS_PLAIN), len(FIELDS)).otherwise(F.array_size(names)).alias("field_count"),
+        F.when(F.col(payloads.IS_PLAIN), len(FIELDS)).otherwise(F.array_size(payloads.MEMBERS)).alias("field_count"),
         *lines.columns,
     )
 
@@ -98,9 +97,9 @@ def _counter(field: Field) -> Column:
 
 
 def _text(field: Field) -> Column:
-    """A number keeps the spelling of its token, where the decoded value would turn 1.50 into 1.5."""
+    """Numbers, nested ones too, keep the spelling of the token, where the decoded value has 1.5 for 1.50."""
     token = payloads.token(field)
-    as_sent = F.when(json_text.is_number(token), token).otherwise(payloads.value(field))
+    as_sent = F.when(json_text.is_number(token) | json_text.is_container(token), token).otherwise(payloads.value(field))
     text = payloads.plain_or(field, as_sent)
     # An event never lacks a required field; saying so in the type spares a table its null check.
     return F.coalesce(text, F.lit("")) if field in REQUIRED_IN_LAKE else text

@@ -2,7 +2,8 @@
 
 Nearly every payload is *plain*: the eight fields in order, compact, without escapes and with small
 counters. One pattern match proves it valid under every rule, and counting its quotes finds each of its
-fields. Only the few *odd* payloads go through the two JSON views of :mod:`playlake.functions.json_text`.
+fields. Any other payload is *odd* and is parsed once. Only if one of the eight names is followed by an
+unusual value is it parsed again, for the token view of :mod:`playlake.functions.json_text`.
 
 The expressions here refer to working columns with fixed names, so each needs building only once.
 """
@@ -35,6 +36,14 @@ _PLAIN_STRING = rf'"[^"\\{_CONTROL_CHARACTERS}]*+"'
 _PLAIN_COUNTER = "(?:0|[1-9][0-9]{0,8}+)"
 _PLAIN_FORM = rf"\A\{{{_plain_members(_PLAIN_STRING, _PLAIN_COUNTER)}\}}\z"
 
+# Finds what may hide a field's type from its decoded value: an escape that could spell part of a name, or one of
+# the eight names before anything but a string or a small counter.
+_TEXT_NAMES, _COUNTER_NAMES = (
+    "|".join(field.json_name for field in FIELDS if field.is_counter == counters) for counters in (False, True)
+)
+_DOUBTFUL = rf'"(?:(?:{_TEXT_NAMES})"(?!: ?")|(?:{_COUNTER_NAMES})"(?!: ?{_PLAIN_COUNTER}[,\x7d]))'
+_LETTER_ESCAPE = r"\\u00[4-7]"
+
 # How every plain payload splits at its quotes.
 _PLAIN_PIECES = _plain_members('""', "0").split('"')
 
@@ -68,7 +77,8 @@ def is_only_object() -> Column:
 @built_once
 def token(field: Field) -> Column:
     """How an odd payload writes the field."""
-    return F.col(_TOKENS)[field.json_name]
+    usual = value(field) if field.is_counter else F.left(value(field), F.lit(0))
+    return F.coalesce(F.col(_TOKENS)[field.json_name], usual)
 
 
 @built_once
@@ -86,16 +96,7 @@ def plain_or(field: Field, if_odd: Column) -> Column:
 
 def with_members(rows: DataFrame, where: Column | bool = True) -> DataFrame:
     """Add ``MEMBERS``: all top-level members of the odd payloads for which ``where`` holds, else null."""
-    wanted = F.col("_wanted")
-    views = {
-        "_all_values": json_text.read_values(wanted, json_text.ALL_MEMBERS),
-        "_all_tokens": json_text.read_tokens(wanted, json_text.ALL_MEMBERS),
-    }
-    return (
-        rows.withColumn("_wanted", F.when(~F.col(IS_PLAIN) & where, F.col(ODD_TEXT)))
-        .withColumns(views)
-        .withColumn(MEMBERS, json_text.members(*map(F.col, views)))
-    )
+    return computed_once(rows, {MEMBERS: F.when(~F.col(IS_PLAIN) & where, _members())})
 
 
 def _plain_piece(index: int) -> Column:
@@ -108,5 +109,12 @@ def _plain_piece(index: int) -> Column:
 
 @built_once
 def _json_views() -> dict[str, Column]:
-    text, shape = F.col(ODD_TEXT), json_text.named_members(JSON_NAMES)
-    return {_VALUES: json_text.read_values(text, shape), _TOKENS: json_text.read_tokens(text, shape)}
+    text = F.col(ODD_TEXT)
+    is_doubtful = text.rlike(_DOUBTFUL) | (text.contains("\\") & text.rlike(_LETTER_ESCAPE))
+    tokens = F.when(is_doubtful, json_text.read_tokens(text, JSON_NAMES))
+    return {_VALUES: json_text.read_values(text, JSON_NAMES), _TOKENS: tokens}
+
+
+@built_once
+def _members() -> Column:
+    return json_text.members(F.col(ODD_TEXT))

@@ -40,26 +40,27 @@ def accepted_fields(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return accepted.select("request_id", "received_at", *texts)
 
 
-def with_entries(requests: DataFrame) -> DataFrame:
+def with_entries(requests: DataFrame, coerce: bool = False) -> DataFrame:
     """Every request with its ``status_code`` and, if accepted, its ``player_id`` and ``entry_text``.
 
     An entry is the body on one line, unknown fields included. Readers further down must see the very
     values that were validated, so overridden repeats of a name go, and a counter such as ``5.0`` is
-    written ``5``. All other bodies only lose the white space between their tokens.
+    written ``5``. All other bodies only lose the white space between their tokens. With ``coerce``
+    scalars are converted as in ``coerce_requests``, and the entry holds the converted values.
     """
     accepted = F.col("accepted")
-    judged = with_verdicts(payloads.opened(requests, "body"))
-    return payloads.with_members(judged, where=accepted & _needs_rewriting()).select(
+    judged = _leniently_judged(requests) if coerce else with_verdicts(payloads.opened(requests, "body"))
+    return payloads.with_members(judged, where=accepted & _needs_rewriting(coerce)).select(
         *requests.columns,
         F.when(accepted, STATUS_ACCEPTED).otherwise(STATUS_REJECTED).alias("status_code"),
-        F.when(accepted, _text(PLAYER_ID)).alias("player_id"),
-        F.when(accepted, _entry_text()).alias("entry_text"),
+        F.when(accepted, _coerced_value(PLAYER_ID) if coerce else _text(PLAYER_ID)).alias("player_id"),
+        F.when(accepted, _entry_text(coerce)).alias("entry_text"),
     )
 
 
-def accepted_entries(requests: DataFrame) -> DataFrame:
+def accepted_entries(requests: DataFrame, coerce: bool = False) -> DataFrame:
     """The accepted requests, with ``player_id`` and ``entry_text`` in place of the body."""
-    return with_entries(requests).where(F.col("status_code") == STATUS_ACCEPTED).drop("body", "status_code")
+    return with_entries(requests, coerce).where(F.col("status_code") == STATUS_ACCEPTED).drop("body", "status_code")
 
 
 def coerce_requests(requests: DataFrame) -> DataFrame:
@@ -69,13 +70,15 @@ def coerce_requests(requests: DataFrame) -> DataFrame:
     null and false become 0, true becomes 1, and a string of digits that number. Counters are 64 bits
     wide and null beyond that.
     """
-    opened = payloads.opened(requests, "body").withColumns(
-        {f"_coerced_{field.column}": _coerce_counter(field) for field in COUNTERS}
-    )
-    accepted = with_verdicts(opened, _coerced_token).where("accepted")
+    accepted = _leniently_judged(requests).where("accepted")
     return accepted.select("request_id", *(_coerced_value(field).alias(field.column) for field in FIELDS))
 
 
+def _leniently_judged(requests: DataFrame) -> DataFrame:
+    counters = {f"_coerced_{field.column}": _coerce_counter(field) for field in COUNTERS}
+    return with_verdicts(payloads.opened(requests, "body").withColumns(counters), _coerced_token)
+
+
 @built_once
 def _reasons(token_of: Callable[[Field], Column]) -> Column:
     faults = F.concat_ws(",", *(_fault(field, token_of(field)) for field in FIELDS))
@@ -101,17 +104,24 @@ def _text(field: Field) -> Column:
 
 
 @built_once
-def _needs_rewriting() -> Column:
-    respells_counter = any_of(payloads.token(field).rlike(r"\D") for field in COUNTERS)
-    return respells_counter | json_text.has_repeats(F.json_object_keys(payloads.ODD_TEXT))
+def _needs_rewriting(coerce: bool) -> Column:
+    respelled = [payloads.token(field).rlike(r"\D|\A\z") for field in COUNTERS]
+    converted = [payloads.token(field) != STRING_TOKEN for field in FIELDS if coerce and not field.is_counter]
+    return any_of(respelled + converted) | json_text.may_repeat_names(F.col(payloads.ODD_TEXT))
 
 
 @built_once
-def _entry_text() -> Column:
+def _entry_text(coerce: bool) -> Column:
+    def forwarded(field: Field) -> Column:
+        if not field.is_counter:
+            return json_text.quoted(_coerced_value(field))
+        token = _coerced_token(field) if coerce else payloads.token(field)
+        return F.coalesce(json_text.integer_text(token), F.regexp_replace(token, r"\A0+(?=\d)", ""))
+
     def respelled(member: Column) -> Column:
-        is_counter = member["name"].isin(*(field.json_name for field in COUNTERS))
-        digits = F.when(is_counter, json_text.integer_text(member["token"]))
-        return member.withField("token", F.coalesce(digits, member["token"]))
+        fields = FIELDS if coerce else COUNTERS
+        known = (F.when(member["name"] == field.json_name, forwarded(field)) for field in fields)
+        return member.withField("text", F.coalesce(*known, member["text"]))
 
     return (
         F.when(F.col(payloads.IS_PLAIN), F.col("body"))

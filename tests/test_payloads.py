@@ -134,6 +134,47 @@ def test_coercion(requests, bodies):
     assert coerced == {body: rules.coerced_row(body) for body in bodies if rules.coerced_row(body)}
 
 
+def test_a_lenient_entry_passes_strict_validation_with_the_converted_values(requests):
+    for row in validation.with_entries(requests, coerce=True).collect():
+        expected = rules.coerced_row(row.body)
+        assert row.status_code == (202 if expected else 400), row.body
+        if expected:
+            assert rules.rejection_reasons(row.entry_text) is None, row.body
+            assert (row.player_id, rules.coerced_row(row.entry_text)) == (expected[0], expected), row.body
+            assert rules.unknown_fields(row.entry_text) == rules.unknown_fields(row.body), row.body
+
+
+def test_unknown_fields_of_any_depth_length_and_precision_pass_unchanged(spark):
+    unknown = [
+        f'"deep":{"[" * 1_200}1{"]" * 1_200}',
+        '"deeper":' + '{"a":' * 20_000 + '"]"' + "}" * 20_000,
+        f'"{"n" * 60_000}":1',
+        f'"inner":{{"{"n" * 60_000}":[]}}',
+        '"exact":{"p":0.1234567890123456789012,"q":[1e400,-0.0,1.50,null,"1:"]}',
+        f'"long":{"9" * 1_500}',
+    ]
+    bodies = [f"{body[:-1]},{member}}}" for member in unknown for body in (VALID, payload(ringsCollected=1.0))]
+    requests = requests_of(spark, bodies)
+    entries = validation.accepted_entries(requests)
+    lines = parsing.with_event_fields(entries.select("entry_text"), "entry_text", [])
+    assert bag(lines) == bag([(9, f"{VALID[:-1]},{member}}}") for member in unknown] * 2)
+    assert bag(parsing.parse_events(requests, "body")) == bag([lake_row(), lake_row(rings=None)] * len(unknown))
+    wide = parsing.parse_wide_events(requests, "body").select("extra_json")
+    assert bag(wide) == bag([(f"{{{member}}}",) for member in unknown] * 2)
+
+
+def test_an_object_in_a_text_field_keeps_its_digits(spark):
+    zone = '{"p":0.1234567890123456789012,"q":1e400}'
+    events = parsing.parse_events(requests_of(spark, [VALID.replace('"Hill"', zone)]), "body")
+    assert bag(events) == bag([lake_row(zone=zone)])
+
+
+def test_text_after_the_object_is_found_behind_a_very_long_number(spark):
+    body = VALID.replace(":10,", f":{'9' * 1_500},")
+    verdicts = validation.judge_requests(requests_of(spark, [body, body + " junk", body + "}"]))
+    assert bag(verdicts.select("request_id", "reasons")) == bag([(0, None), (1, "not_object"), (2, "not_object")])
+
+
 def test_field_census(requests, bodies):
     objects = filter(None, map(rules.only_object, bodies))
     expected = Counter((name, rules.json_type(value)) for each in objects for name, value in each.items())
