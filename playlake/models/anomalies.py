@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions import clock
 from playlake.functions.ordering import latest, ranked
+from playlake.operators.event_time import with_event_time
 from playlake.operators.scores import points
 from playlake.operators.timelines import player_timelines
 from playlake.sources.scratch import materialize
@@ -29,7 +30,7 @@ class _Norm(NamedTuple):
 
 
 def anomaly_scores(events: DataFrame) -> DataFrame:
-    """Every player with a timed event, their deviation in each signal, its total and their rank.
+    """Every player, their deviation in each signal, its total and their rank.
 
     Normal play is the mean and spread of each signal over all events, with each player weighing the
     same so that a shared id or a script cannot make itself the norm. A deviation is the player's mean in
@@ -52,10 +53,12 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
 def _event_signals(events: DataFrame) -> DataFrame:
     """What each event shows. Logarithms keep one absurd value from outweighing everything else.
 
-    Retries are no behaviour, so copies count once.
+    Retries are no behaviour, so copies count once. An event without a readable time still shows its rings.
     """
     timelines = player_timelines(events, ["rings_collected"])
-    event, rings = F.struct(*timelines.order), F.col("rings_collected").cast("double")
+    event, collected = F.struct(*timelines.order), F.col("rings_collected").cast("double")
+    rings = (F.signum(collected) * F.log1p(F.abs(collected) / 100)).alias("rings")
+    untimed = with_event_time(events).where("event_time IS NULL").distinct().select("player_id", rings)
     step_ms = clock.millis_between("previous.event_time", "event_time")
     unearned = F.col("current_score") - (F.col("previous.current_score") + points())
     return (
@@ -64,9 +67,10 @@ def _event_signals(events: DataFrame) -> DataFrame:
         .select(
             "player_id",
             F.when(step_ms <= _LONGEST_STEP_MS, F.log1p(step_ms)).alias("pace"),
-            (F.signum(rings) * F.log1p(F.abs(rings) / 100)).alias("rings"),
+            rings,
             F.log1p(F.abs(unearned)).alias("score"),
         )
+        .unionByName(untimed, allowMissingColumns=True)
     )
 
 

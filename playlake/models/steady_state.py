@@ -1,11 +1,7 @@
 """Ranks zones by the long-run share of visits that players' moves imply (PageRank on the zone graph)."""
 
 import math
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,87 +11,57 @@ from playlake.sources.scratch import materialize
 # The chance that the walker follows an observed move rather than jumping to any zone.
 DAMPING = 0.85
 
-# Zone names are free text, so the graph has no fixed size. Up to this many bytes it is solved in memory.
-IN_MEMORY_BYTES = 64 * 2**20
+_STEPS_PER_JOB = 8
 
-_BYTES_PER_EDGE = 32
 
-
-class _Walk(NamedTuple):
-    """Each step shrinks the total error of the shares by at least the factor ``damping``."""
-
-    damping: float
-    tolerance: float
-
-    @property
-    def most_steps(self) -> int:
-        return math.ceil(math.log(self.tolerance / 2, self.damping))
-
-    def has_settled(self, last_change: float) -> bool:
-        return last_change * self.damping / (1 - self.damping) <= self.tolerance
-
-
-def zone_steady_state(
-    events: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = 1e-12,
-    in_memory_bytes: int = IN_MEMORY_BYTES,
-) -> DataFrame:
+def zone_steady_state(events: DataFrame, damping: float = DAMPING, tolerance: float = 1e-12) -> DataFrame:
     """Each zone's ``moves_out`` and ``visit_share``; the shares are off by at most ``tolerance`` in total.
 
-    Starting from even shares, each step passes them on along the moves. Whatever is not passed on, by
-    chance or out of a dead end, is spread evenly over all zones.
+    Starting from even shares, each step passes them on along the moves, and gives every zone an equal part of
+    what jumps, by chance or out of a dead end. That part only scales the outcome, so it is held fixed for
+    several steps, which then run as one job without any global sum between them.
     """
     # An edge from no zone is a player's first entry. It carries no walker, but it names the zone.
     edges = materialize(zone_entries(events).groupBy("from_zone", "to_zone").agg(F.count("*").alias("moves")))
-    edge_bytes = F.octet_length(F.concat_ws("", "from_zone", "to_zone")) + _BYTES_PER_EDGE
-    size = edges.agg(F.zeroifnull(F.sum(edge_bytes))).first()[0]
-    solve = _solve_in_memory if size <= in_memory_bytes else _solve_with_joins
-    return solve(edges, _Walk(damping, tolerance))
-
-
-def _solve_in_memory(edges: DataFrame, walk: _Walk) -> DataFrame:
-    entries = edges.toArrow()
-    zones, moves = pc.unique(entries["to_zone"]), entries.drop_null()
-    source, target = (pc.index_in(moves[end], zones).to_numpy() for end in ("from_zone", "to_zone"))
-    counts = moves["moves"].to_numpy()
-    moves_out = np.zeros(len(zones), dtype=np.int64)
-    np.add.at(moves_out, source, counts)
-    chance = walk.damping * counts / moves_out[source]
-    shares = even = np.ones(len(zones)) / len(zones)
-    for _ in range(walk.most_steps):
-        arrived = np.bincount(target, shares[source] * chance, len(zones))
-        shares = arrived + (1 - arrived.sum()) * even
-    result = pa.table({"zone_name": zones, "moves_out": moves_out, "visit_share": shares})
-    return edges.sparkSession.createDataFrame(result)
-
-
-def _solve_with_joins(edges: DataFrame, walk: _Walk) -> DataFrame:
     zones = materialize(
         edges.selectExpr("stack(2, from_zone, moves, to_zone, 0L) AS (zone_name, moves)")
         .where(F.isnotnull("zone_name"))
         .groupBy("zone_name")
         .agg(F.sum("moves").alias("moves_out"))
     )
-    even = 1 / zones.count()
-    shares = zones.withColumn("visit_share", F.lit(even))
-    for _ in range(walk.most_steps):
-        stepped = materialize(_with_arrivals(shares, edges, walk.damping))
-        share = F.col("arrived") + (1 - stepped.agg(F.sum("arrived")).first()[0]) * even
-        shares = stepped.select("zone_name", "moves_out", share.alias("visit_share"))
-        if walk.has_settled(stepped.agg(F.sum(F.abs(share - F.col("visit_share")))).first()[0]):
+    count = zones.count()
+    links = materialize(_links(edges, zones, damping))
+    shares, stuck = zones.withColumn("visit_share", F.lit(1 / max(count, 1))), 0.0
+    # Each step shrinks the error by the factor ``damping`` at least; the factor two allows for the rescaling.
+    for _ in range(2 * math.ceil(math.log(tolerance / 2, damping) / _STEPS_PER_JOB) if count else 0):
+        for _ in range(_STEPS_PER_JOB):
+            shares = _step(shares, links, jump=(1 - damping + damping * stuck) / count)
+        shares = materialize(shares)
+        sums = "visit_share", "if(moves_out = 0, visit_share, 0)", "abs(visit_share - share_before)"
+        total, in_dead_ends, change = shares.selectExpr(*(f"sum({each})" for each in sums)).first()
+        shares, stuck = shares.withColumn("visit_share", F.col("visit_share") / total), in_dead_ends / total
+        if 2 * change / total * damping / (1 - damping) <= tolerance:
             break
-    return shares
+    return shares.select("zone_name", "moves_out", "visit_share")
 
 
-def _with_arrivals(shares: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """Add to each zone the share that has ``arrived`` along moves after one step."""
-    passed_on = F.col("visit_share") * damping * F.col("moves") / F.col("moves_out")
-    arrivals = edges.join(shares.withColumnRenamed("zone_name", "from_zone"), "from_zone").select(
-        F.col("to_zone").alias("zone_name"), passed_on.alias("arrived")
+def _links(edges: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of each move, and an idle link from each zone to itself that carries the zone's own row."""
+    moves = edges.withColumnRenamed("from_zone", "zone_name").join(zones, "zone_name")
+    chance = damping * F.col("moves") / F.col("moves_out")
+    return moves.select("zone_name", "to_zone", chance.alias("chance")).union(
+        zones.select("zone_name", F.col("zone_name").alias("to_zone"), F.lit(0.0))
     )
+
+
+def _step(shares: DataFrame, links: DataFrame, jump: float) -> DataFrame:
     return (
-        shares.unionByName(arrivals, allowMissingColumns=True)
-        .groupBy("zone_name")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("moves_out", "visit_share", "arrived")))
+        shares.join(links, "zone_name")
+        .groupBy("to_zone")
+        .agg(
+            F.expr("max(if(zone_name = to_zone, moves_out, NULL)) AS moves_out"),
+            F.expr("max(if(zone_name = to_zone, visit_share, NULL)) AS share_before"),
+            (F.expr("sum(visit_share * chance)") + jump).alias("visit_share"),
+        )
+        .withColumnRenamed("to_zone", "zone_name")
     )

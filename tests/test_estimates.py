@@ -131,11 +131,10 @@ def test_steady_state(spark, data_dir):
     assert found == {zone: pytest.approx(values, abs=1e-11) for zone, values in expected.items()}
 
 
-def test_steady_state_of_a_graph_too_large_for_memory(spark, small_dir):
-    shares = zone_steady_state(Dataset(spark, small_dir).lake, damping=0.3, tolerance=1e-5, in_memory_bytes=0)
-    found = {zone: values for zone, *values in shares.collect()}
-    expected = stationary_shares(small_dir, 0.3)
-    assert found == {zone: pytest.approx(values, abs=1e-5) for zone, values in expected.items()}
+def test_steady_state_with_a_dead_end(spark):
+    events = frame(spark, "lake_events", [lake_row(time=0, zone="Hill"), lake_row(time=1, zone="Pit")])
+    shares = {zone: share for zone, _, share in zone_steady_state(events).collect()}
+    assert shares == pytest.approx({"Hill": 1 / 2.85, "Pit": 1.85 / 2.85}, abs=1e-12)
 
 
 def test_segments_are_tight(spark, medium_dir):
@@ -218,12 +217,13 @@ def test_planted_cheats_rank_first(spark):
     honest = [row for number in range(150) for row in play(f"honest {number}")]
     odd = [lake_row("once"), lake_row("mute", rings=None, score=None), *honest[:60]]
     cheats = play("pace", pause=0.05) + play("rings", fewest_rings=97) + play("score", bonus=5_000)
-    events = frame(spark, "lake_events", honest + odd + cheats)
+    hidden = [lake_row("untimed", "no clock", rings=99, score=990 * step) for step in range(60)]
+    events = frame(spark, "lake_events", honest + odd + cheats + hidden)
     ranking = anomaly_scores(events).orderBy("anomaly_rank").collect()
 
-    assert len(ranking) == 155
-    assert {row.player_id for row in ranking[:3]} == {"pace", "rings", "score"}
-    assert all(row.main_signal == row.player_id for row in ranking[:3])
+    assert len(ranking) == 156
+    signals = {row.player_id: row.main_signal for row in ranking[:4]}
+    assert signals == {"pace": "pace", "rings": "rings", "score": "score", "untimed": "rings"}
     scores = [row.anomaly_score for row in ranking]
     assert scores == sorted(scores, reverse=True)
 
