@@ -7,11 +7,12 @@ loader reads only a line's first object, so the event that was glued on is lost
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.columns import all_of
 from playlake.operators import parsing, payloads
-from playlake.schema import PLAYER_ID
+from playlake.schema import FIELDS
 
-# Clients send the player id first, so this is how an archived event begins.
-_EVENT_START = rf'\x7b"{PLAYER_ID.json_name}":'
+_BEFORE_OBJECT = r'(?=\x7b\s*+")'
+_BETWEEN_OBJECTS = r"(?<=\x7d)(?=\s*+\x7b)"
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
@@ -25,12 +26,27 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
 
 def salvaged_events(lines: DataFrame) -> DataFrame:
-    """The whole events that begin in the middle of a broken line, as lake rows with their ``line_id``."""
-    pieces = F.split(F.btrim("line_text", F.lit(" \t\r\n")), f"(?={_EVENT_START})")
-    glued_on = (
+    """The whole events that begin in the middle of a broken line, as lake rows with their ``line_id``.
+
+    Every opening brace is tried against the rest of its line. One that stands where the text before it expects
+    a value most likely begins a nested object. It counts only if all eight fields follow and nothing encloses
+    them, as when the append stopped right after a name.
+    """
+    pieces, place = F.col("pieces"), F.col("place")
+    # Brackets count from the first object on; an array around the whole line holds events, not members.
+    before = F.regexp_replace(F.array_join(F.slice(pieces, 1, place), ""), r"\A[^\x7b]*+", "")
+    in_array = F.regexp_count(before, F.lit(r"\[")) > F.regexp_count(before, F.lit(r"\]"))
+    expects_value = pieces[place - 1].rlike(r'"\s*+:\s*+\z') | (pieces[place - 1].rlike(r"[\[,]\s*+\z") & in_array)
+    rest = F.array_join(F.slice(pieces, place + 1, F.size(pieces)), "")
+    candidates = (
         payloads.opened(lines, "line_text")
         .where(~payloads.is_only_object())
-        .select("line_id", F.posexplode(pieces).alias("piece_no", "piece"))
-        .where("piece_no > 0")
+        .select("line_id", F.split(F.btrim("line_text", F.lit(" \t\r\n")), _BEFORE_OBJECT).alias("pieces"))
+        .select("*", F.explode(F.slice(F.sequence(F.lit(0), F.size(pieces) - 1), 2, F.size(pieces))).alias("place"))
+        .select("line_id", expects_value.alias("expects_value"), rest.alias("rest"))
+        .withColumn("first_part", F.split("rest", _BETWEEN_OBJECTS, 2)[0])
     )
-    return parsing.parse_events(glued_on, "piece", keep=["line_id"])
+    has_all_fields = F.col(payloads.IS_PLAIN) | all_of(payloads.token(field).isNotNull() for field in FIELDS)
+    stands_alone = has_all_fields & payloads.is_only_object()
+    glued_on = payloads.opened(candidates, "first_part").where(~F.col("expects_value") | stands_alone)
+    return parsing.parse_events(glued_on.select("line_id", "rest"), "rest", keep=["line_id"])

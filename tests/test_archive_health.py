@@ -1,5 +1,6 @@
 """Salvage from broken archive lines. The damaged lines here are made up for the tests."""
 
+import json
 import re
 
 import pytest
@@ -10,18 +11,26 @@ from tests.support import rules
 from tests.support.build import frame, lake_row, payload, rows_of
 from tests.support.compare import bag
 
+FRIEND = {"playerId": "c", "eventType": "GAME_OVER"}
+
 
 @pytest.mark.parametrize(
     ("line", "reason", "salvaged"),
     [
         (payload("a"), None, ""),
-        (payload("a", friend={"playerId": "b", "eventType": "GAME_OVER"}), None, ""),
+        (payload("a", friend=FRIEND), None, ""),
         ("", "not_object", ""),
         (payload("a")[:50], "not_object", ""),
         (payload("a")[:50] + payload("b"), "not_object", "b"),
         ("{" + payload("b"), "not_object", "b"),
         (payload("a") + payload("b") + payload("c"), "trailing_text", "bc"),
         (payload("a") + payload("b")[:50], "trailing_text", ""),
+        (payload("a")[:50] + json.dumps(dict(reversed(json.loads(payload("b")).items()))), "not_object", "b"),
+        (payload("a")[:50] + payload("b", friend=FRIEND), "not_object", "b"),
+        (payload("a", friend=FRIEND)[:-1], "not_object", ""),
+        (payload("a", friends=[FRIEND, json.loads(payload("b"))])[:-1], "not_object", ""),
+        (payload("a", friend=json.loads(payload("b")), more=1)[:-3], "not_object", ""),
+        ('{"playerId":' + payload("b") + payload("c"), "not_object", "bc"),
     ],
 )
 def test_only_events_that_the_loader_misses_are_salvaged(spark, line, reason, salvaged):
