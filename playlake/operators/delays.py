@@ -1,16 +1,20 @@
 """How long events take from the device to the log, and how far their copies trail behind them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions import clock
 from playlake.operators.event_time import with_event_time
 from playlake.operators.parsing import parse_events
+from playlake.operators.sessions import SESSION_GAP_SECONDS
 from playlake.schema import LAKE_COLUMNS
 
 # How far an event's time may lie from the moment it was logged.
 TOLERANCE_SECONDS = 10 * clock.MINUTE
 
+# Delays that differ by no more than this show the same clock offset.
+_STEADY_MS = 60_000
+
 # The spans for which ``copy_delays`` tells what remembering events that long would catch.
 MEMORY_SECONDS = (1, 10, clock.MINUTE, 10 * clock.MINUTE, clock.HOUR, clock.DAY, 7 * clock.DAY)
 
@@ -37,20 +41,31 @@ def event_delays(records: DataFrame) -> DataFrame:
 def wrong_clocks(records: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
     """The players none of whose events is timely, all in the same direction.
 
-    A slow network delays some of a player's events. When all are off, the device's clock is ``ahead`` or
-    ``behind``, and a longer wait in windowed jobs would not help.
+    No network brings an event early, so early ones prove a clock that is ``ahead``. But one late upload looks
+    like a clock that is ``behind``. That finding takes the same least delay again, in records logged more
+    than a session's gap apart; without such evidence it is ``undecided``.
     """
     limit = tolerance_seconds * 1_000
-    finding = F.when(F.min("delay_ms") > limit, "behind").when(F.max("delay_ms") < -limit, "ahead")
+    least = F.col("least_delay_ms")
+    steady_at = F.when(least <= F.min(least).over(Window.partitionBy("player_id")) + _STEADY_MS, F.col("minute"))
+    recurs = F.max("steady_at") > clock.plus_seconds(F.min("steady_at"), SESSION_GAP_SECONDS)
+    late = F.when(recurs, "behind").otherwise("undecided")
     return (
         event_delays(records)
-        .groupBy("player_id")
+        .groupBy("player_id", clock.period_start("logged_at", clock.MINUTE).alias("minute"))
         .agg(
-            finding.alias("finding"),
             F.count("*").alias("event_count"),
             F.min("delay_ms").alias("least_delay_ms"),
             F.max("delay_ms").alias("greatest_delay_ms"),
         )
+        .withColumn("steady_at", steady_at)
+        .groupBy("player_id")
+        .agg(
+            F.when(F.min(least) > limit, late).when(F.max("greatest_delay_ms") < -limit, "ahead").alias("finding"),
+            F.sum("event_count").alias("event_count"),
+            F.min(least).alias("least_delay_ms"),
+            F.max("greatest_delay_ms").alias("greatest_delay_ms"),
+        )
         .where(F.isnotnull("finding"))
     )
 
