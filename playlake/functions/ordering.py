@@ -15,7 +15,6 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playlake.functions.columns import all_of
 from playlake.functions.frames import Transform, unchanged
 from playlake.functions.slicing import MIN_SLICE_ROWS, find_slices
 from playlake.session import parallelism
@@ -95,7 +94,8 @@ class Ordered:
         if slices.has_large_tie:
             hot = rows.where(slices.is_hot).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
             weighted = weighted.where(~slices.is_hot).unionByName(hot)
-        return cls(slices.assign(weighted, SLICE), keys, order, slices.is_hot, slices.has_large_tie)
+        sliced = slices.assign(weighted, SLICE).withColumn(SLICE, F.struct(*keys, SLICE))
+        return cls(sliced, keys, order, slices.is_hot, slices.has_large_tie)
 
     def before(self, **aggregates: Running) -> Self:
         """Add a column for each aggregate, taken over all rows of the key that come before the row."""
@@ -118,7 +118,7 @@ class Ordered:
         )
 
     def _scan(self, aggregates: Mapping[str, Running], frame: Callable[[WindowSpec], WindowSpec]) -> Self:
-        group = self.keys if self.is_hot is None else [*self.keys, SLICE]
+        group = self.keys if self.is_hot is None else [SLICE]
         window = frame(Window.partitionBy(*group).orderBy(*self.order))
         rows = self.rows.withColumns(
             {name: running.over_window(running.value).over(window) for name, running in aggregates.items()}
@@ -126,9 +126,8 @@ class Ordered:
         if self.is_hot is None:
             rows = rows.withColumns({_summary(name): F.lit(None) for name in aggregates})
         else:
-            same_slice = all_of(F.col(name).eqNullSafe(F.col(_summary(name))) for name in group)
-            # One row per slice of a hot key, and ``find_slices`` bounds their number.
-            rows = rows.join(F.broadcast(self._earlier_slices(aggregates)), same_slice, "left")
+            # The window has dealt the rows by slice already, so this join moves only the summaries.
+            rows = rows.join(self._earlier_slices(aggregates), F.col(SLICE) == F.col(_summary(SLICE)), "left")
         combined = [
             running.combine(F.col(name), F.col(_summary(name))).alias(name)
             for name, running in aggregates.items()
