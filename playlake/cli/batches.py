@@ -1,12 +1,14 @@
 """The commands that run one batch job and exit."""
 
-import json
+import sys
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlake.cli.options import LAKE, LOG, Command, lake_of, log_of, mark_of
-from playlake.jobs import archive, compaction, edge, maintenance, replay, reporting, totals
+from playlake.jobs import archive, compaction, edge, maintenance, replay, reporting, retention, totals
+from playlake.jobs.catch_up import refresh_changed_days
 from playlake.plans.catalog import all_queries
 from playlake.schema import ARCHIVE_LINE_SCHEMA, REQUEST_SCHEMA
 from playlake.sources.files import read_files
@@ -26,12 +28,12 @@ def _daily_report(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Validate requests and publish the accepted ones to the log."""
-    edge.publish_requests(_requests(spark, args), log_of(spark, args), mark_of(args))
+    edge.publish_requests(_requests(spark, args), log_of(spark, args), mark_of(args), args.coerce)
 
 
 def _enqueue(spark: SparkSession, args: Namespace) -> None:
     """Validate requests and queue the accepted ones in the buffer."""
-    verdicts = edge.enqueue_requests(_requests(spark, args), args.buffer, mark_of(args))
+    verdicts = edge.enqueue_requests(_requests(spark, args), args.buffer, mark_of(args), args.coerce)
     verdicts.groupBy("status_code").count().show()
 
 
@@ -42,19 +44,24 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Copy a lake of plain files into a table that streams can append to."""
-    maintenance.adopt_lake(lake_of(spark, args), args.table)
+    maintenance.adopt_lake(lake_of(spark, args), args.table, args.by_day)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table's small files into large ones."""
+    """Rewrite the small files of a table or a plain Parquet folder into large ones."""
     done = compaction.compact(Table(spark, args.table), round(args.target_mib * 2**20))
     print(f"{done.files_before} files of {done.bytes_before:,} bytes before, {done.files_after} after")
 
 
-def _files(spark: SparkSession, args: Namespace) -> None:
-    """Print, as JSON, a table's current folders and those it no longer needs."""
-    table = Table(spark, args.table)
-    print(json.dumps({"current": table.paths(), "retired": table.retired_paths()}, indent=2))
+def _refresh_days(spark: SparkSession, args: Namespace) -> None:
+    """Add new log events to a lake that is divided by day, and redo the stored reports of their days."""
+    refresh_changed_days(log_of(spark, args), args.start or {}, args.lake, args.table)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Fold the events before a day into stored totals, drop them, and print the all-time report."""
+    retention.expire_events(spark, args.lake, args.table, args.cutoff)
+    reporting.print_report(retention.all_time_report(spark, args.lake, args.table), sys.stdout)
 
 
 def _dedup(spark: SparkSession, args: Namespace) -> None:
@@ -110,7 +117,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)
     else:
-        result.show(truncate=False)
+        for (line,) in result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+            print(line)
 
 
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -120,12 +128,13 @@ def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
 COMMANDS = (
     Command("report", _report, *LAKE),
     Command("daily-report", _daily_report, *LAKE, "table", "date"),
-    Command("publish", _publish, "requests", *LOG, "run-id"),
-    Command("enqueue", _enqueue, "requests", "buffer", "run-id"),
+    Command("publish", _publish, "requests", *LOG, "run-id", "coerce"),
+    Command("enqueue", _enqueue, "requests", "buffer", "run-id", "coerce"),
     Command("quarantine", _quarantine, "requests", "accepted", "quarantine", "run-id"),
-    Command("adopt", _adopt, *LAKE, "table"),
+    Command("adopt", _adopt, *LAKE, "table", "by-day"),
     Command("compact", _compact, "table", "target-mib"),
-    Command("files", _files, "table"),
+    Command("refresh-days", _refresh_days, *LOG, "lake", "table", "start"),
+    Command("expire", _expire, "lake", "table", "cutoff"),
     Command("dedup", _dedup, *LAKE, "table"),
     Command("publish-by-day", _publish_by_day, *LAKE, "table"),
     Command("export", _export, *LAKE, "archive", "run-id"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlake.jobs.compaction import TARGET_FILE_BYTES
 from playlake.plans.catalog import all_queries
 from playlake.sources.lake import read_lake
-from playlake.sources.log import Log, open_log
+from playlake.sources.log import DEFAULT_PARTITIONS, Log, open_log
 from playlake.sources.table import BatchMark
 
 
@@ -25,7 +25,11 @@ OPTIONS = {
     "accepted": {"help": "table for the accepted requests"},
     "archive": {"help": "NDJSON archive folder"},
     "buffer": {"help": "folder of queued events"},
+    "by-day": {"help": "give a new lake one folder per event day", "action": "store_true", "default": False},
     "checkpoint": {"help": "checkpoint folder, on storage that all executors share"},
+    "clear": {"help": "take drained files out of the buffer", "action": "store_true", "default": False},
+    "coerce": {"help": "convert scalars of the wrong type", "action": "store_true", "default": False},
+    "cutoff": {"help": "first UTC day to keep, as YYYY-MM-DD", "type": date.fromisoformat},
     "data": {"help": "dataset folder"},
     "date": {"help": "only this UTC day, as YYYY-MM-DD", "type": date.fromisoformat, "default": None},
     "end": {"help": "offset to stop before in each partition, as JSON", "type": offsets, "default": None},
@@ -40,7 +44,8 @@ OPTIONS = {
     "metrics": {"help": "table for the figures of each batch of the lake writer", "default": None},
     "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "NAME"},
     "once": {"help": "process what has arrived, then exit", "action": "store_true", "default": False},
-    "out": {"help": "Parquet folder for the result; else its first rows are shown", "default": None},
+    "out": {"help": "Parquet folder for the result; else all its rows are printed", "default": None},
+    "partitions": {"help": "number of partitions of the log", "type": int, "default": DEFAULT_PARTITIONS},
     "quarantine": {"help": "table for what is set aside"},
     "requests": {"help": "Parquet folder of requests (request_id, received_at, body)"},
     "run-id": {"help": "name of this run; a retry under the same name adds nothing twice", "default": None},
@@ -50,7 +55,7 @@ OPTIONS = {
     "target-mib": {"help": "target file size", "type": float, "default": TARGET_FILE_BYTES / 2**20},
 }
 LAKE = ("lake", "format")
-LOG = ("log", "log-options")
+LOG = ("log", "log-options", "partitions")
 
 
 class Command:
@@ -73,7 +78,7 @@ class Command:
 
 def log_of(spark: SparkSession, args: Namespace) -> Log:
     """The log that the ``LOG`` options name."""
-    return open_log(spark, args.log, args.log_options)
+    return open_log(spark, args.log, args.log_options, args.partitions)
 
 
 def lake_of(spark: SparkSession, args: Namespace) -> DataFrame:

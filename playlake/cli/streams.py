@@ -13,7 +13,7 @@ from playlake.schema import REQUEST_SCHEMA
 from playlake.sources.files import stream_files
 from playlake.sources.table import Table
 from playlake.streaming import aggregates, ingest, players, routes
-from playlake.streaming.archive import start_archive_loader, start_drain, stream_buffer
+from playlake.streaming.archive import clearing, start_archive_loader, start_drain, stream_buffer
 from playlake.streaming.delivery import start_delivery_match
 from playlake.streaming.metrics import recording_batches
 from playlake.streaming.report import start_live_report
@@ -22,11 +22,13 @@ from playlake.streaming.sessions import start_player_sessions
 from playlake.streaming.zone_activity import start_zone_activity
 
 STREAM = ("checkpoint", "interval", "once")
+DRAIN = ("buffer", "archive", "clear", *STREAM)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream the log into the lake."""
     options = {"start": args.start, "table_format": args.format, "json_names": args.json_names}
+    options |= {"by_day": args.by_day, "target_file_bytes": round(args.target_mib * 2**20)}
     writer = partial(ingest.start_lake_writer, log_of(spark, args), args.lake, args.checkpoint, **options)
     with recording_batches(spark, _metrics_table(spark, args)):
         _run(args, writer)
@@ -40,19 +42,22 @@ def _ingest_distinct(spark: SparkSession, args: Namespace) -> None:
 
 def _log_route(spark: SparkSession, args: Namespace) -> None:
     """Stream requests through the log into the lake."""
-    stages = routes.log_route(_requests(spark, args), log_of(spark, args), args.lake, args.checkpoint)
+    places = (_requests(spark, args), log_of(spark, args), args.lake, args.checkpoint)
+    stages = routes.log_route(*places, coerce=args.coerce, by_day=args.by_day)
     with recording_batches(spark, _metrics_table(spark, args)):
         _run(args, *stages)
 
 
 def _buffer_route(spark: SparkSession, args: Namespace) -> None:
     """Stream requests through the buffer into the archive."""
-    _run(args, *routes.buffer_route(_requests(spark, args), args.buffer, args.archive, args.checkpoint))
+    places = (_requests(spark, args), args.buffer, args.archive, args.checkpoint)
+    _run(args, *routes.buffer_route(*places, coerce=args.coerce, clear=args.clear))
 
 
 def _drain(spark: SparkSession, args: Namespace) -> None:
     """Drain the buffer to the archive every ten seconds, and once more on shutdown."""
-    _run(args, partial(start_drain, stream_buffer(spark, args.buffer), args.archive, args.checkpoint))
+    places = (stream_buffer(spark, args.buffer), args.archive, args.checkpoint)
+    _run(args, partial(start_drain, *places, clear=clearing(spark, args.buffer) if args.clear else None))
 
 
 def _load_archive(spark: SparkSession, args: Namespace) -> None:
@@ -98,14 +103,14 @@ def _run(args: Namespace, *stages: Stage) -> None:
 
 
 COMMANDS = (
-    Command("ingest", _ingest, *LOG, *LAKE, *STREAM, "json-names", "start", "metrics"),
+    Command("ingest", _ingest, *LOG, *LAKE, *STREAM, "json-names", "start", "metrics", "by-day", "target-mib"),
     Command("ingest-distinct", _ingest_distinct, *LOG, "lake", *STREAM, "forget-after"),
     _log_consumer("ingest-dead-letters", ingest.start_with_dead_letters, "lake", "quarantine"),
     _log_consumer("ingest-timely", ingest.start_with_late_events, "lake", "quarantine"),
     _log_consumer("copy-log", ingest.start_raw_copy, "table"),
-    Command("log-route", _log_route, "requests", *LOG, "lake", *STREAM, "metrics"),
-    Command("buffer-route", _buffer_route, "requests", "buffer", "archive", *STREAM, interval=DRAIN_SECONDS),
-    Command("drain", _drain, "buffer", "archive", *STREAM, interval=DRAIN_SECONDS),
+    Command("log-route", _log_route, "requests", *LOG, "lake", *STREAM, "metrics", "coerce", "by-day"),
+    Command("buffer-route", _buffer_route, "requests", *DRAIN, "coerce", interval=DRAIN_SECONDS),
+    Command("drain", _drain, *DRAIN, interval=DRAIN_SECONDS),
     Command("load-archive", _load_archive, "archive", "lake", *STREAM),
     _log_consumer("live-report", start_live_report, "table", "state"),
     _log_consumer("live-windows", aggregates.start_player_windows, "table"),

@@ -1,12 +1,15 @@
 """Rewrites the many small files that a stream leaves into few large ones."""
 
 import math
-from collections import Counter
+from itertools import accumulate
 from typing import NamedTuple
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.sources.table import Commit, Table, commit_of, day_of
+from playlake.operators.reports import measures
+from playlake.sources.lake import EVENT_DATE
+from playlake.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -19,62 +22,64 @@ class Compaction(NamedTuple):
     bytes_before: int
 
 
-class _Listing(NamedTuple):
-    """The number and size of the data files in each folder of a table."""
-
-    files: Counter[str]
-    bytes: Counter[str]
-
-
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Rewrite the table's small files into files of about the target size, with the same rows.
+    """Rewrite the small files of a table, or of a plain Parquet folder, into files of about the target size.
 
-    Folders whose files average half the target are left alone, so the cost follows what was added since
-    the last run. The new files replace the old in one commit, and streams may go on appending meanwhile.
-    """
-    head = table.head()
-    before = after = _list_files(table, head)
-    merges_keys = head.keys and _has_doubled(before)
-    if chosen := head.folders if merges_keys else _scattered_folders(head, before, target_file_bytes):
-        file_count = max(1, math.ceil(sum(before.bytes[folder] for folder in chosen) / target_file_bytes))
-        rows = table.stored_rows(head, chosen)
-        if head.partition_by:
-            packed = rows.repartitionByRange(file_count, head.partition_by, F.xxhash64(*rows.columns))
-        else:
-            packed = rows.coalesce(file_count)
-        after = _list_files(table, table.rewrite(chosen, packed))
-    return Compaction(before.files.total(), after.files.total(), before.bytes.total())
-
-
-def _scattered_folders(commit: Commit, listing: _Listing, target_file_bytes: int) -> list[str]:
-    """The folders of small files, except where a day has only one such file and nothing to merge it with."""
-    half = target_file_bytes / 2
-    large = {folder for folder, files in listing.files.items() if listing.bytes[folder] >= files * half}
-    small = [folder for folder in commit.folders if folder not in large]
-    files_per_day = Counter()
-    for folder in small:
-        files_per_day[day_of(folder)] += listing.files[folder]
-    return [folder for folder in small if files_per_day[day_of(folder)] > 1]
-
-
-def _has_doubled(listing: _Listing) -> bool:
-    """Whether later commits hold as much as the oldest.
-
-    Only then is a keyed table merged whole, to shed the superseded rows in its large files too. That keeps
-    the work of all compactions together in proportion to what was written.
+    Files of half the target are left alone, and so is a day with only one smaller file, so the cost follows
+    what was added since the last run. A folder never shows old and new files together; the old ones are
+    retired beside the table.
     """
-    oldest = min(map(commit_of, listing.bytes), default=None)
-    later = sum(size for folder, size in listing.bytes.items() if commit_of(folder) != oldest)
-    return later > 0 and 2 * later >= listing.bytes.total()
-
-
-def _list_files(table: Table, commit: Commit) -> _Listing:
-    """Spark lists the files without opening one."""
-    listing = _Listing(Counter(), Counter())
-    if commit.folders:
-        depth = 2 if commit.partition_by else 1
-        folder_of_file = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth)
-        files = table.spark.read.load(table.paths(commit.folders), "binaryFile")
-        for folder, count, size in files.groupBy(folder_of_file).agg(F.count("*"), F.sum("length")).collect():
-            listing.files[folder], listing.bytes[folder] = count, size
-    return listing
+    progress = table.take_over().resume()
+    is_small = F.col("length") < target_file_bytes / 2
+    parts = (
+        data_files(table)
+        .groupBy("part")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("length").alias("bytes"),
+            F.collect_list(F.when(is_small, F.col("name"))).alias("small"),
+            F.sum(F.when(is_small, F.col("length"))).alias("small_bytes"),
+        )
+        .collect()
+    )
+    files_before = files_after = sum(part.files for part in parts)
+    if scattered := [part for part in parts if len(part.small) > 1]:
+        replaced = {part.part: part.small if len(part.small) < part.files else None for part in scattered}
+        paths = [f"{table.path}/{part}/{name}" for part, names in replaced.items() for name in names or [""]]
+        wanted = {part.part: math.ceil(part.small_bytes / target_file_bytes) for part in scattered}
+        table.replace_files(replaced, _packed(table.read_paths(paths), wanted), progress)
+        files_after = data_files(table).count()
+    return Compaction(files_before, files_after, sum(part.bytes for part in parts))
+
+
+def data_files(table: Table) -> DataFrame:
+    """The ``part``, ``name`` and ``length`` of each data file, which Spark lists without opening one."""
+    files = table.spark.read.load(table.path, "binaryFile", recursiveFileLookup=True)
+    part = _folder_name(F.col("path")) if table.layout.partition_by else F.lit("")
+    return files.select(part.alias("part"), F.substring_index("path", "/", -1).alias("name"), "length")
+
+
+def day_summary(lake: Table) -> DataFrame:
+    """For each day of a lake that is divided by day: the report's measures, ``file_count`` and ``byte_count``."""
+    day = F.substring_index("part", "=", -1)
+    files = data_files(lake).groupBy(F.when(~day.startswith("_"), day).alias("day"))
+    files = files.agg(F.count("*").alias("file_count"), F.sum("length").alias("byte_count"))
+    days = lake.read().groupBy(EVENT_DATE).agg(*measures())
+    return days.join(files, F.col(EVENT_DATE).cast("string").eqNullSafe(F.col("day"))).drop("day")
+
+
+def _packed(rows: DataFrame, files_by_part: dict[str, int]) -> DataFrame:
+    """The rows with one task for each file to be written."""
+    total = sum(files_by_part.values())
+    if len(files_by_part) == 1:
+        return rows.coalesce(total)
+    part = _folder_name(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))))
+    place = F.array_position(F.lit(list(files_by_part)), part).cast("int")
+    counts = list(files_by_part.values())
+    first, count = (F.element_at(F.lit(values), place) for values in ([0, *accumulate(counts)], counts))
+    task = first + F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), count)
+    return rows.withColumn("_task", task).repartitionById(total, "_task").drop("_task")
+
+
+def _folder_name(file_path: Column) -> Column:
+    return F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)

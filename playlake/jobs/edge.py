@@ -1,4 +1,7 @@
-"""What the ingest service does with requests: validate them, and pass the accepted ones on."""
+"""What the ingest service does with requests: validate them, and pass the accepted ones on.
+
+With ``coerce``, scalars of the wrong type are converted and passed on instead of rejected.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -9,9 +12,9 @@ from playlake.sources.scratch import materialize
 from playlake.sources.table import BatchMark, table_for
 
 
-def publish_requests(requests: DataFrame, log: Log, mark: BatchMark | None = None) -> None:
+def publish_requests(requests: DataFrame, log: Log, mark: BatchMark | None = None, coerce: bool = False) -> None:
     """Publish the accepted events keyed by player, each player's in order of arrival."""
-    messages = accepted_entries(requests).selectExpr(
+    messages = accepted_entries(requests, coerce).selectExpr(
         "player_id AS msg_key",
         "entry_text AS msg_value",
         "received_at AS logged_at",
@@ -20,9 +23,11 @@ def publish_requests(requests: DataFrame, log: Log, mark: BatchMark | None = Non
     log.publish(messages, order=["logged_at", "source_id"], mark=mark)
 
 
-def enqueue_requests(requests: DataFrame, buffer_path: str, mark: BatchMark | None = None) -> DataFrame:
+def enqueue_requests(
+    requests: DataFrame, buffer_path: str, mark: BatchMark | None = None, coerce: bool = False
+) -> DataFrame:
     """Queue the accepted events for the drain job, and return each request's status code and entry."""
-    verdicts = materialize(with_entries(requests).select("request_id", "status_code", "entry_text"))
+    verdicts = materialize(with_entries(requests, coerce).select("request_id", "status_code", "entry_text"))
     entries = verdicts.where("entry_text IS NOT NULL").selectExpr("entry_text AS line_text")
     line_table(requests.sparkSession, buffer_path).append(entries, mark)
     return verdicts

@@ -6,17 +6,24 @@ from pyspark.sql import functions as F
 from playlake.operators.event_time import with_event_time
 from playlake.operators.quality import distinct_events
 from playlake.schema import LAKE_COLUMNS
-from playlake.sources.lake import lake_table
+from playlake.sources.lake import EVENT_DATE, lake_table
+from playlake.sources.scratch import brief_copy
 from playlake.sources.table import BatchMark, Table, table_for, write_new_table
 
 
-def adopt_lake(events: DataFrame, lake_path: str) -> Table:
+def adopt_lake(events: DataFrame, lake_path: str, by_day: bool = False) -> Table:
     """Start a lake that our jobs can write to from the events of another. Doing so again adds nothing."""
-    lake = lake_table(events.sparkSession, lake_path)
-    lake.append(events, BatchMark("adoption", 0))
+    lake = lake_table(events.sparkSession, lake_path, by_day)
+    lake.append(fit_for(lake, events), BatchMark("adoption", 0))
     return lake
 
 
+def fit_for(lake: Table, events: DataFrame) -> DataFrame:
+    """The events with those of ``event_time`` and ``event_date`` that the lake stores."""
+    unused = [name for name in ("event_time", EVENT_DATE) if name not in lake.layout.schema.names]
+    return (events if len(unused) == 2 else with_event_time(events)).drop(*unused)
+
+
 def deduplicate(events: DataFrame, table_path: str) -> Table:
     """Write each distinct event once, with its number of copies, to a new table."""
     return write_new_table(distinct_events(events), table_path)
@@ -28,26 +35,24 @@ def publish_by_day(events: DataFrame, table_path: str) -> Table:
     A later run rewrites only the days whose rows have changed.
     """
     dated = with_event_time(events.select(*LAKE_COLUMNS))
-    table = table_for(dated, table_path, partition_by="event_date")
-    if not table.head().folders:
+    table = table_for(dated, table_path, partition_by=EVENT_DATE)
+    if not table.resume().writes:
         table.replace(dated)
-    elif stale := _differing_days(dated, table.read()):
-        day = F.col("event_date")
-        is_stale = F.when(day.isNull(), None in stale).otherwise(day.cast("string").isin(stale))
-        table.replace_partitions(dated.where(is_stale), emptied=stale)
+        return table
+    with brief_copy(_differing_days(dated, table.read())) as days:
+        if stale := table.parts_of(days):
+            is_stale = F.col(EVENT_DATE).eqNullSafe(F.col("stale_date"))
+            table.replace_parts(dated.join(days.toDF("stale_date"), is_stale, "left_semi"), emptied=stale)
     return table
 
 
-def _differing_days(wanted: DataFrame, published: DataFrame) -> list[str | None]:
-    """Compares each day's row count and sum of row hashes, which do not depend on the order of the rows.
-
-    The days come as text, because a wild clock can name one that Python's calendar lacks.
-    """
+def _differing_days(wanted: DataFrame, published: DataFrame) -> DataFrame:
+    """Compares each day's row count and sum of row hashes, which do not depend on the order of the rows."""
     signed = wanted.withColumn("sign", F.lit(1)).unionByName(published.withColumn("sign", F.lit(-1)))
     row_hash = F.xxhash64(F.to_json(F.struct(*LAKE_COLUMNS))).cast("decimal(20, 0)")
-    days = (
-        signed.groupBy("event_date")
+    return (
+        signed.groupBy(EVENT_DATE)
         .agg(F.sum("sign").alias("count_gap"), F.sum(F.col("sign") * row_hash).alias("hash_gap"))
         .where("count_gap != 0 OR hash_gap != 0")
+        .select(EVENT_DATE)
     )
-    return [day for (day,) in days.select(F.col("event_date").cast("string")).collect()]

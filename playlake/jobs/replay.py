@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from playlake.jobs.maintenance import fit_for
 from playlake.operators.parsing import parse_events, parse_wide_events
 from playlake.operators.reconciliation import log_against_lake
 from playlake.schema import LAKE_COLUMNS, POSITION
 from playlake.sources.log import Log, Offsets
-from playlake.sources.table import Commit, Table, write_new_table
+from playlake.sources.table import Table, write_new_table
 
 
 def replay_range(log: Log, start: Offsets | None, end: Offsets | None, table_path: str) -> Table:
@@ -19,10 +20,11 @@ def replay_with_wider_schema(log: Log, table_path: str) -> Table:
     return write_new_table(parse_wide_events(log.read(), keep=POSITION), table_path)
 
 
-def backfill(records: DataFrame, lake: Table) -> Commit:
+def backfill(records: DataFrame, lake: Table) -> None:
     """Insert, once, each event of the log ``records`` that the lake lacks. A rerun finds none.
 
-    While the stream job runs, give only records that it has passed, or both will insert the rest.
+    Give only records that the stream job has passed, or it will insert the others again.
     """
+    progress = lake.resume()
     missing = log_against_lake(records, lake.read()).where("lake_count = 0")
-    return lake.append(missing.select(*LAKE_COLUMNS))
+    lake.append(fit_for(lake, missing.select(*LAKE_COLUMNS)), based_on=progress)

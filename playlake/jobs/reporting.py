@@ -2,6 +2,7 @@
 
 import json
 import sys
+from collections.abc import Collection
 from datetime import date
 from typing import TextIO
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators import reports, sketches
 from playlake.operators.event_time import with_event_time
-from playlake.sources.lake import read_lake
+from playlake.sources.lake import EVENT_DATE, read_lake
 from playlake.sources.table import Table, table_for
 
 
@@ -41,17 +42,29 @@ def print_report(report: DataFrame, out: TextIO) -> None:
 
 
 def store_daily_reports(events: DataFrame, reports_path: str, day: date | None = None) -> Table:
-    """Store the standard report of each UTC event day, or redo just that of ``day``.
+    """Store the standard report of each UTC event day in place of all earlier ones, or redo just ``day``.
 
     Events without a readable time form one null day. If ``events`` come from a table that is divided by
     ``event_date``, redoing a day reads only that day's files.
     """
-    dated = events if "event_date" in events.columns else with_event_time(events)
     if day:
-        dated = dated.where(F.col("event_date") == day)
-    lines = reports.standard_report(dated, per=["event_date"])
-    table = table_for(lines, reports_path, partition_by="event_date")
-    table.replace_partitions(lines, emptied=[day] if day else [])
+        return restate_days(events_of_day(events, day), reports_path, [f"{EVENT_DATE}={day}"])
+    lines = reports.standard_report(_dated(events), per=[EVENT_DATE])
+    table = table_for(lines, reports_path, partition_by=EVENT_DATE)
+    table.replace(lines)
+    return table
+
+
+def events_of_day(events: DataFrame, day: date) -> DataFrame:
+    """The events of one UTC day, with their ``event_date``."""
+    return _dated(events).where(F.col(EVENT_DATE) == day)
+
+
+def restate_days(events: DataFrame, reports_path: str, days: Collection[str]) -> Table:
+    """Replace the reports in the folders ``days`` by those of ``events``, which are all events of these days."""
+    lines = reports.standard_report(events, per=[EVENT_DATE])
+    table = table_for(lines, reports_path, partition_by=EVENT_DATE)
+    table.replace_parts(lines, emptied=days)
     return table
 
 
@@ -66,6 +79,10 @@ def store_player_sketches(events: DataFrame, sketches_path: str) -> Table:
     return table
 
 
+def _dated(events: DataFrame) -> DataFrame:
+    return events if EVENT_DATE in events.columns else with_event_time(events)
+
+
 def _format_line(line: Row) -> str:
     """Names are quoted, so that null, the empty text and outer blanks can be told apart."""
     amount = "null" if line.amount is None else f"{line.amount:,}"

@@ -9,9 +9,11 @@ from playlake.schema import POSITION
 from playlake.sources.log import Log, Offsets
 from playlake.sources.scratch import brief_copy
 from playlake.sources.table import Table
+from playlake.sources.upserts import BUCKET, player_table, with_bucket
 
 _NEXT_OFFSETS = "next_offsets"
-_SCHEMA = "player_id STRING, event_count BIGINT, new_events BIGINT, total_rings BIGINT, total_score BIGINT"
+_SUMS = ("event_count", "new_events", "total_rings", "total_score")
+_SCHEMA = ", ".join(["player_id STRING", *(f"{name} BIGINT" for name in _SUMS)])
 
 
 def store_totals(events: DataFrame, covered_until: Offsets, table_path: str) -> Table:
@@ -19,34 +21,31 @@ def store_totals(events: DataFrame, covered_until: Offsets, table_path: str) ->
 
     A table that has been started is left as it is.
     """
-    table = Table(events.sparkSession, table_path).create(_SCHEMA, keys=["player_id"])
-    if _NEXT_OFFSETS not in table.head().notes:
+    table = player_table(events.sparkSession, table_path, _SCHEMA)
+    if _NEXT_OFFSETS not in table.resume().notes:
         totals = events.groupBy("player_id").agg(*measures(), F.lit(0).cast("bigint").alias("new_events"))
-        table.append(totals, notes={_NEXT_OFFSETS: sorted(covered_until.items())})
+        table.append(with_bucket(totals, table), notes={_NEXT_OFFSETS: sorted(covered_until.items())})
     return table
 
 
 def refresh_totals(log: Log, table: Table) -> None:
     """Add the events that were logged since the last refresh; ``new_events`` counts all taken from the log.
 
-    Only the players with new events are written. The offsets reached go into the same commit, so no rerun,
-    crash or overlapping run counts an event twice.
+    Only the buckets with new events are rewritten. The offsets reached are part of the same write, so no
+    rerun or crash counts an event twice.
     """
-    head = table.head()
-    start = dict(head.notes[_NEXT_OFFSETS])
+    start = dict(table.resume().notes[_NEXT_OFFSETS])
     per_partition = (
         parse_events(log.read(start), keep=POSITION)
         .groupBy("player_id", "log_partition")
         .agg(*measures(), F.count("*").alias("new_events"), F.max("log_offset").alias("last_offset"))
     )
-    with brief_copy(per_partition) as news:
-        reached = dict(news.groupBy("log_partition").agg(F.max("last_offset") + 1).collect())
-        if not reached:
-            return
-        stored = table.read(head, narrow=lambda rows: rows.join(news, "player_id", "left_semi"))
-        totals = (
-            stored.unionByName(news.select(*stored.columns))
-            .groupBy("player_id")
-            .agg(*(F.sum(name).alias(name) for name in stored.columns if name != "player_id"))
-        )
-        table.append(totals, notes={_NEXT_OFFSETS: sorted((start | reached).items())}, based_on=head)
+    with brief_copy(with_bucket(per_partition, table)) as news:
+        if reached := dict(news.groupBy("log_partition").agg(F.max("last_offset") + 1).collect()):
+            stored = table.read(table.parts_of(news))
+            totals = (
+                stored.unionByName(news.select(*stored.columns))
+                .groupBy("player_id", BUCKET)
+                .agg(*(F.sum(name).alias(name) for name in _SUMS))
+            )
+            table.replace_parts(totals, notes={_NEXT_OFFSETS: sorted((start | reached).items())})

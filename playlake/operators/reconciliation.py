@@ -69,6 +69,7 @@ def delivery_verdicts(seen: DataFrame, within_seconds: int = DELIVERY_SECONDS) -
             "request_id",
             first_logged_at.isNotNull().alias("delivered"),
             first_logged_at.alias("first_logged_at"),
+            clock.utc_date(received_at).alias("received_date"),
         )
     )
 

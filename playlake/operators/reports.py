@@ -4,6 +4,7 @@ In all of them null is a group of its own, and a sum without values is null.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,14 +65,17 @@ def standard_report(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     The events are read once, so the sections describe one state of the table. A table without events
     still has its total of 0.
     """
-    uncut = [section for section in SECTIONS if section != TOP_PLAYERS]
-    shares = report_sums(events, per).select(
-        *per, F.inline(F.when(F.col("is_player"), _shares([TOP_PLAYERS])).otherwise(_shares(uncut)))
-    )
-    if not per:
-        nothing = literal_rows(events.sparkSession, [(TOTAL.name, 0)], "report_section STRING, amount BIGINT")
-        shares = shares.unionByName(nothing, allowMissingColumns=True)
-    return report_lines(materialize(_summed(shares, per)), per)
+    shares = report_sums(events, per).select(*per, _shares_of_sums())
+    return report_lines(materialize(_summed(shares if per else _with_total(shares), per)), per)
+
+
+def combined_report(**sums: DataFrame) -> DataFrame:
+    """The report over several ``report_sums`` together, and under each one's name its events in each line."""
+    tagged = (part.select(F.lit(name).alias("part"), "event_count", _shares_of_sums()) for name, part in sums.items())
+    counts = [F.sum(F.when(F.col("part") == name, F.col("event_count")).otherwise(0)).alias(name) for name in sums]
+    shares = _with_total(reduce(lambda one, other: one.unionByName(other), tagged))
+    amounts = materialize(shares.groupBy(*LINE_KEY).agg(F.sum("amount").alias("amount"), *counts))
+    return report_lines(amounts, keep=list(sums))
 
 
 def report_sums(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -92,8 +96,8 @@ def running_amounts(events: DataFrame) -> DataFrame:
     return _summed(events.withColumns(own_measures).select(F.inline(_shares(SECTIONS))))
 
 
-def report_lines(amounts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Give the stored amounts of groups their places in the report.
+def report_lines(amounts: DataFrame, per: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Give the stored amounts of groups their places in the report; ``keep`` names columns to carry along.
 
     Each task cuts its players to the top places before the shuffle. The other sections list every
     group, and their names are free text, so they are numbered without assuming that they are few.
@@ -112,7 +116,7 @@ def report_lines(amounts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         .where(F.col("place") <= TOP_PLACES)
     )
     others = numbered(Ordered.by(lines.where(~is_player_line()), keys, ["standing"]), "place")
-    return players.unionByName(others).select(*keys, F.col("place").cast("int"), "group_name", "amount")
+    return players.unionByName(others).select(*keys, F.col("place").cast("int"), "group_name", "amount", *keep)
 
 
 def is_player_line() -> Column:
@@ -155,5 +159,16 @@ def _shares(sections: Sequence[Section]) -> Column:
     return F.array(*map(share, sections))
 
 
+def _shares_of_sums() -> Column:
+    """Turns a row of ``report_sums`` into one row for each section that it adds to."""
+    uncut = [section for section in SECTIONS if section != TOP_PLAYERS]
+    return F.inline(F.when(F.col("is_player"), _shares([TOP_PLAYERS])).otherwise(_shares(uncut)))
+
+
+def _with_total(shares: DataFrame) -> DataFrame:
+    nothing = literal_rows(shares.sparkSession, [(TOTAL.name, 0)], "report_section STRING, amount BIGINT")
+    return shares.unionByName(nothing, allowMissingColumns=True)
+
+
 def _summed(shares: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return shares.groupBy(*per, *LINE_KEY).agg(F.sum("amount").alias("amount"))

@@ -6,13 +6,13 @@ from playlake.functions.ordering import Ordered, numbered
 from playlake.jobs import edge
 from playlake.jobs.archive import migrate_archive
 from playlake.operators import archive_health, drift, traffic, validation
-from playlake.operators.parsing import with_event_fields
+from playlake.operators.parsing import parse_wide_events, with_event_fields
 from playlake.operators.reports import standard_report
 from playlake.schema import POSITION, REQUIRED_AT_EDGE
 from playlake.sources.dataset import Dataset
 from playlake.sources.files import read_lines
 from playlake.sources.log import FileLog
-from playlake.sources.scratch import workspace
+from playlake.sources.scratch import scratch_table, workspace
 from playlake.sources.table import Table
 from playlake.streaming.archive import start_drain
 from playlake.streaming.routes import buffer_route, log_route
@@ -23,14 +23,14 @@ _MESSAGE_AS_TEXT = ("CAST(msg_key AS STRING) AS msg_key", "CAST(msg_value AS STR
 
 def edge_ingest_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the accepted requests to a three-partition log keyed by player, and return its records."""
-    log = FileLog(spark, workspace(spark))
+    log = FileLog(spark, scratch_table(spark))
     edge.publish_requests(Dataset(spark, data_dir).requests, log)
     return log.read_traced().selectExpr("source_id AS request_id", *_MESSAGE_AS_TEXT, *POSITION)
 
 
 def edge_ingest_to_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the accepted requests in a buffer, and return every request's verdict."""
-    return edge.enqueue_requests(Dataset(spark, data_dir).requests, workspace(spark))
+    return edge.enqueue_requests(Dataset(spark, data_dir).requests, scratch_table(spark))
 
 
 def edge_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def archive_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_to_log_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the archive onto a keyed log, and return its records, numbered for each player."""
-    log = FileLog(spark, workspace(spark))
+    log = FileLog(spark, scratch_table(spark))
     migrate_archive(Dataset(spark, data_dir).read("archive_lines"), log)
     records = log.read_traced().selectExpr("source_id AS line_id", *_MESSAGE_AS_TEXT, *POSITION)
     return numbered(Ordered.by(records, ["msg_key"], ["log_offset"]), "key_place").select(
@@ -117,3 +117,15 @@ def requests_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = Dataset(spark, data_dir).stream("edge_requests")
     catch_up(*buffer_route(requests, f"{work}/buffer", f"{work}/archive", f"{work}/checkpoints"))
     return with_event_fields(read_lines(spark, f"{work}/archive"), "line_text", REQUIRED_AT_EDGE)
+
+
+def lenient_ingest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both routes with lenient validation, and return the converted events of the lake and the archive."""
+    work, requests = workspace(spark), Dataset(spark, data_dir).stream("edge_requests")
+    catch_up(
+        *log_route(requests, FileLog(spark, f"{work}/log"), f"{work}/lake", f"{work}/log-marks", coerce=True),
+        *buffer_route(requests, f"{work}/buffer", f"{work}/archive", f"{work}/buffer-marks", coerce=True),
+    )
+    in_lake = Table(spark, f"{work}/lake").read().selectExpr("'lake' AS route", "*", "0 AS extra_count")
+    archived = parse_wide_events(read_lines(spark, f"{work}/archive"), "line_text").drop("extra_json")
+    return in_lake.unionByName(archived.selectExpr("'archive' AS route", "*"))

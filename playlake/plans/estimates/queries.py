@@ -8,14 +8,14 @@ from playlake.jobs.reporting import store_player_sketches
 from playlake.models import anomalies, forecast, returns, segments, steady_state
 from playlake.operators import sketches
 from playlake.sources.dataset import Dataset
-from playlake.sources.scratch import workspace
+from playlake.sources.scratch import scratch_table
 
 RETURN_CUTOFF = date(2026, 3, 19)
 
 
 def approx_rolling_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a player sketch per day, and estimate daily and seven-day players from the stored sketches."""
-    stored = store_player_sketches(Dataset(spark, data_dir).lake, workspace(spark))
+    stored = store_player_sketches(Dataset(spark, data_dir).lake, scratch_table(spark))
     return sketches.rolling_players(stored.read())
 
 

@@ -1,12 +1,14 @@
 """Quality and upkeep queries over the lake."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.jobs import maintenance
+from playlake.jobs import maintenance, retention
 from playlake.jobs.archive import export_lake
 from playlake.operators import quality
 from playlake.sources.dataset import Dataset
-from playlake.sources.scratch import workspace
+from playlake.sources.scratch import scratch_table
 
 
 def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,14 +23,22 @@ def player_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lake's distinct events to a new table, and return it."""
-    return maintenance.deduplicate(Dataset(spark, data_dir).lake, workspace(spark)).read()
+    return maintenance.deduplicate(Dataset(spark, data_dir).lake, scratch_table(spark)).read()
 
 
 def lake_partition_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lake divided by event day, and return the published table."""
-    return maintenance.publish_by_day(Dataset(spark, data_dir).lake, workspace(spark)).read()
+    return maintenance.publish_by_day(Dataset(spark, data_dir).lake, scratch_table(spark)).read()
 
 
 def lake_export_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the lake as an NDJSON archive, and return its lines."""
-    return export_lake(Dataset(spark, data_dir).lake, workspace(spark)).read()
+    return export_lake(Dataset(spark, data_dir).lake, scratch_table(spark)).read()
+
+
+def lake_retention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold a lake copy's events before 15 March 2026 into totals, and report from those and the rest."""
+    lake = maintenance.adopt_lake(Dataset(spark, data_dir).lake, scratch_table(spark), by_day=True)
+    totals_path = scratch_table(spark)
+    retention.expire_events(spark, lake.path, totals_path, date(2026, 3, 15))
+    return retention.all_time_report(spark, lake.path, totals_path)

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from playlake.jobs.maintenance import adopt_lake
 from playlake.operators.offsets import committed_offsets
-from playlake.operators.reports import standard_report
 from playlake.schema import POSITION
 from playlake.sources.dataset import Dataset
 from playlake.sources.scratch import workspace
@@ -29,7 +27,9 @@ class _Run:
         self.table, self.side, self.checkpoint = f"{work}/table", f"{work}/side", f"{work}/checkpoint"
 
     def read(self, path: str) -> DataFrame:
-        return Table(self.data.spark, path).read()
+        """A table without the column that only divides it into folders."""
+        table = Table(self.data.spark, path)
+        return table.read().drop(*filter(None, [table.layout.partition_by]))
 
 
 def stream_log_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,32 +42,12 @@ def stream_log_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a copy of the lake up to date, from the offsets at which its writer stopped."""
     run = _Run(spark, data_dir)
-    _resume_lake_copy(run).awaitTermination()
+    adopt_lake(run.data.lake, run.table)
+    start = committed_offsets(run.data.read("consumer_offsets"))
+    ingest.start_lake_writer(run.log, run.table, run.checkpoint, CATCH_UP, start=start).awaitTermination()
     return run.read(run.table)
 
 
-def report_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report on a copy of the lake while the resumed stream appends to it, and again once it has caught up.
-
-    ``commit_number`` names the one state of the table that all sections of a report describe.
-    """
-    run = _Run(spark, data_dir)
-
-    def report(phase: str) -> DataFrame:
-        lake = Table(spark, run.table)
-        snapshot = lake.head()
-        return standard_report(lake.read(snapshot)).select(
-            F.lit(phase).alias("phase"), F.lit(snapshot.number).cast("bigint").alias("commit_number"), "*"
-        )
-
-    writer = _resume_lake_copy(run)
-    try:
-        during = report("during")
-    finally:
-        writer.awaitTermination()
-    return during.unionByName(report("after"))
-
-
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into a lake, and return the records that the parse dropped or damaged."""
     run = _Run(spark, data_dir)
@@ -144,7 +124,7 @@ def stream_player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep all play sessions current, joining those that a late event connects."""
     run = _Run(spark, data_dir)
     start_player_sessions(run.log, run.table, run.checkpoint, CATCH_UP).awaitTermination()
-    return run.read(run.table).drop("ended_date")
+    return run.read(run.table)
 
 
 def stream_score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,9 +148,3 @@ def player_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     players.seed_player_state(run.data.lake, run.table)
     players.start_player_state(run.log, run.table, run.checkpoint, CATCH_UP).awaitTermination()
     return run.read(run.table)
-
-
-def _resume_lake_copy(run: _Run) -> StreamingQuery:
-    adopt_lake(run.data.lake, run.table)
-    start = committed_offsets(run.data.read("consumer_offsets"))
-    return ingest.start_lake_writer(run.log, run.table, run.checkpoint, CATCH_UP, start=start)

@@ -1,12 +1,19 @@
 """Batch queries over the event log."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playlake.jobs import maintenance, replay, totals
+from playlake.jobs import maintenance, replay, reporting, totals
+from playlake.jobs.catch_up import refresh_changed_days
+from playlake.jobs.compaction import data_files
 from playlake.operators import delays, log_health, reconciliation
 from playlake.operators.offsets import committed_offsets, committed_range
+from playlake.operators.reports import TOP_PLAYERS, TOTAL, Section
 from playlake.sources.dataset import Dataset
-from playlake.sources.scratch import workspace
+from playlake.sources.scratch import materialize, scratch_table
+from playlake.sources.upserts import BUCKET
 
 
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,27 +64,56 @@ def log_replay_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay what the lake writer read between its first and last checkpoint into a new table."""
     data = Dataset(spark, data_dir)
     start, end = committed_range(data.read("consumer_offsets"))
-    return replay.replay_range(data.log, start, end, workspace(spark)).read()
+    return replay.replay_range(data.log, start, end, scratch_table(spark)).read()
 
 
 def log_replay_wider_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the whole log into a new table that keeps large counters and unknown fields."""
-    return replay.replay_with_wider_schema(Dataset(spark, data_dir).log, workspace(spark)).read()
+    return replay.replay_with_wider_schema(Dataset(spark, data_dir).log, scratch_table(spark)).read()
 
 
 def log_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a copy of the lake from the log, and return it with the inserted rows marked."""
     data = Dataset(spark, data_dir)
-    lake = maintenance.adopt_lake(data.lake, workspace(spark))
-    before = lake.head()
-    after = replay.backfill(data.log.read(), lake)
-    inserted = lake.stored_rows(after, [folder for folder in after.folders if folder not in before.folders])
-    return lake.read(before).selectExpr("*", "false AS backfilled").union(inserted.selectExpr("*", "true"))
+    lake = maintenance.adopt_lake(data.lake, scratch_table(spark))
+    files_before = materialize(data_files(lake).select("name"))
+    replay.backfill(data.log.read(), lake)
+    new_files = data_files(lake).join(files_before, "name", "left_anti").selectExpr("name", "true AS backfilled")
+    marked = lake.read().selectExpr("*", "_metadata.file_name AS name").join(new_files, "name", "left")
+    return marked.drop("name").fillna(False, ["backfilled"])
+
+
+def lake_refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the lake and its reports by day, catch up from the log, and sum up each day as it then lies."""
+    data, reports_path = Dataset(spark, data_dir), scratch_table(spark)
+    lake = maintenance.adopt_lake(data.lake, scratch_table(spark), by_day=True)
+    published = materialize(lake.read().groupBy("event_date").count())
+    reports = reporting.store_daily_reports(lake.read(), reports_path)
+    refresh_changed_days(data.log, committed_offsets(data.read("consumer_offsets")), lake.path, reports_path)
+
+    def first_line(section: Section, *columns: str) -> DataFrame:
+        return reports.read().where(f"report_section = '{section.name}' AND place = 1").selectExpr(*columns)
+
+    figures = [
+        lake.read().selectExpr("event_date", "1 AS stored", "1 AS added"),
+        published.selectExpr("event_date", "-count AS added"),
+        first_line(TOTAL, "event_date", "amount AS reported_events"),
+        first_line(TOP_PLAYERS, "event_date", "group_name AS top_player", "amount AS top_score"),
+    ]
+    return (
+        reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), figures)
+        .groupBy("event_date")
+        .agg(
+            F.sum("stored").alias("event_count"),
+            F.sum("added").alias("new_events"),
+            *(F.max(name).alias(name) for name in ("reported_events", "top_player", "top_score")),
+        )
+    )
 
 
 def player_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each player's totals from the lake, add the log records that it lacks, and return the table."""
     data = Dataset(spark, data_dir)
-    table = totals.store_totals(data.lake, committed_offsets(data.read("consumer_offsets")), workspace(spark))
+    table = totals.store_totals(data.lake, committed_offsets(data.read("consumer_offsets")), scratch_table(spark))
     totals.refresh_totals(data.log, table)
-    return table.read()
+    return table.read().drop(BUCKET)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlake.jobs import reporting
 from playlake.operators import leaderboards, reports
 from playlake.sources.dataset import Dataset
-from playlake.sources.scratch import workspace
+from playlake.sources.scratch import scratch_table
 
 
 def batch_aggregation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def batch_aggregation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five-section report of each event day, and return the stored lines."""
-    return reporting.store_daily_reports(Dataset(spark, data_dir).lake, workspace(spark)).read()
+    return reporting.store_daily_reports(Dataset(spark, data_dir).lake, scratch_table(spark)).read()
 
 
 def total_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,6 @@ LINE_SCHEMA = StructType().add("line_text", "string")
 # Only a line feed ends an NDJSON line; a carriage return is part of it.
 _OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
-# Spark would skip a file that arrives with a time stamp over a week old, as a restored archive file does.
-_STREAM_OPTIONS = {**_OPTIONS, "maxFileAge": "36500d"}
-
 _BATCH_BYTES_PER_TASK = 256 * 2**20
 
 
@@ -32,12 +29,13 @@ def stream_files(
     """The same rows as a stream that picks up new files; ``options`` go to Spark's file source.
 
     Unless they set another limit, or ``maxBytesPerTrigger=None``, a long backlog is taken in batches that
-    fit the cluster, so that a failure costs one batch and not the whole backlog.
+    fit the cluster, so that a failure costs one batch and not the whole backlog. Spark remembers file names
+    for ``maxFileAge``, a week unless set, and takes a file stamped earlier than that for one it has read.
     """
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * parallelism(spark))
     given = {name: value for name, value in options.items() if value is not None}
-    return spark.readStream.load(path, file_format, schema, **(_STREAM_OPTIONS | given))
+    return spark.readStream.load(path, file_format, schema, **(_OPTIONS | given))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -45,9 +43,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path, LINE_SCHEMA, "text")
 
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The lines of an NDJSON folder as a stream."""
-    return stream_files(spark, path, LINE_SCHEMA, "text")
+    return stream_files(spark, path, LINE_SCHEMA, "text", **options)
 
 
 def line_table(spark: SparkSession, path: str) -> Table:

@@ -1,26 +1,45 @@
 """Opens the lake table, whichever format it is kept in."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from playlake.schema import FIELDS, LAKE_SCHEMA
 from playlake.sources.table import Table
 
+EVENT_DATE = "event_date"
+
+_PATIENCE_SECONDS = 120
+
 
-def lake_table(spark: SparkSession, path: str) -> Table:
-    """The lake to write to, made if it is missing."""
-    return Table(spark, path).create(LAKE_SCHEMA)
+def lake_table(spark: SparkSession, path: str, by_day: bool = False, schema: StructType = LAKE_SCHEMA) -> Table:
+    """The lake to write to, made if it is missing; ``by_day`` gives it one folder per ``event_date``."""
+    if by_day:
+        return Table(spark, path).create(StructType([*schema]).add(EVENT_DATE, "date"), partition_by=EVENT_DATE)
+    return Table(spark, path).create(schema)
 
 
 def read_lake(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
     """The events in one of our tables, in plain Parquet files, or in a format such as ``delta``.
 
-    A table from elsewhere may name its columns like the JSON fields.
+    Of a stream that is appending, only whole batches are seen. A table from elsewhere may name its columns
+    like the JSON fields.
     """
     table = Table(spark, path)
-    rows = table.read() if table.exists() else spark.read.load(path, table_format)
+    rows = _whole_batches(table) if table.exists() else spark.read.load(path, table_format)
     return rows.withColumnsRenamed({field.json_name: field.column for field in FIELDS})
 
 
 def with_json_names(events: DataFrame) -> DataFrame:
     """The events with their columns named like the JSON fields."""
     return events.withColumnsRenamed({field.column: field.json_name for field in FIELDS})
+
+
+def _whole_batches(table: Table) -> DataFrame:
+    deadline = time.monotonic() + _PATIENCE_SECONDS
+    while (rows := table.read_between_writes()) is None:
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"a write to {table.path} does not end; restarting its job finishes it")
+        time.sleep(0.1)
+    return rows

@@ -5,7 +5,7 @@
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -30,7 +30,8 @@ Options = dict[str, str | int]
 # A file log also keeps the id of the request or archive line that a record came from.
 _TRACED_LOG_SCHEMA = StructType([*LOG_SCHEMA]).add("source_id", "long")
 
-_NEXT_OFFSETS = "next_offsets"
+_PUBLICATION = "publication"
+_NEXT_OFFSET, _PARTITIONS = "next_offset", "partitions"
 
 # How Spark's Kafka source spells a partition's earliest offset.
 _KAFKA_EARLIEST = -2
@@ -41,6 +42,8 @@ _KAFKA_BATCH_RECORDS_PER_TASK = 2_000_000
 class Log(Protocol):
     """What jobs need from a log. Offsets that it no longer holds are skipped, never an error."""
 
+    spark: SparkSession
+
     def read(self, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
         """The records from ``start`` (inclusive) to ``end`` (exclusive).
 
@@ -78,7 +81,7 @@ class FileLog:
         return read_files(self.spark, self.path, LOG_SCHEMA).where(_between(start, end))
 
     def stream(self, start: Offsets | None = None, *, in_order: bool = False) -> DataFrame:
-        """The files of one publication hold its offsets in no order, so ``in_order`` never parts them."""
+        """Files can hold offsets in any order, so ``in_order`` takes all that are waiting as one batch."""
         options = {"ignoreMissingFiles": "true", **self.options}
         if in_order:
             options.update(maxFilesPerTrigger=None, maxBytesPerTrigger=None)
@@ -92,31 +95,33 @@ class FileLog:
         self._table()
 
     def publish(self, messages: DataFrame, order: Sequence[str], mark: BatchMark | None = None) -> None:
-        """Offsets go on without gaps, so of two publishers at once one fails. A mark is taken once."""
+        """One range sort puts the messages in order, whatever their keys, and their places become offsets.
+
+        So offsets rise but have gaps. Of two publishers at once one fails, and a mark is taken once.
+        """
         table = self._table()
-        head = table.head()
-        if head.holds(mark):
-            return
-        starts = head.notes.get(_NEXT_OFFSETS, [0] * self.partitions)
-        partition = F.pmod(F.xxhash64("msg_key"), len(starts))
-        with brief_copy(messages.withColumn("log_partition", partition)) as placed:
-            sizes = dict(placed.groupBy("log_partition").count().collect())
-            ordered = Ordered.by(placed, ["log_partition"], order, row_count=sum(sizes.values()))
-            start = F.get(F.lit(starts), F.col("log_partition").cast("int"))
-            records = numbered(ordered, "place").select(
-                (start + F.col("place") - 1).alias("log_offset"),
-                "log_partition",
-                F.lit(DEFAULT_TOPIC).alias("topic"),
-                "logged_at",
-                F.col("msg_key").cast("binary"),
-                F.col("msg_value").cast("binary"),
-                "source_id",
-            )
-            ends = [offset + sizes.get(number, 0) for number, offset in enumerate(starts)]
-            table.append(records, mark, notes={_NEXT_OFFSETS: ends}, based_on=head)
+        progress = table.resume()
+        base, partitions = progress.notes.get(_NEXT_OFFSET, 0), progress.notes.get(_PARTITIONS, self.partitions)
+        records = messages.orderBy(*order).select(
+            (F.monotonically_increasing_id() + base).alias("log_offset"),
+            F.pmod(F.xxhash64("msg_key"), partitions).alias("log_partition"),
+            F.lit(DEFAULT_TOPIC).alias("topic"),
+            "logged_at",
+            F.col("msg_key").cast("binary"),
+            F.col("msg_value").cast("binary"),
+            "source_id",
+            F.lit(progress.writes).cast("bigint").alias(_PUBLICATION),
+        )
+
+        def reached(written: DataFrame) -> dict[str, int]:
+            return {_NEXT_OFFSET: written.agg(F.max("log_offset") + 1).first()[0] or base, _PARTITIONS: partitions}
+
+        table.append(records, mark, reached, based_on=progress)
 
     def _table(self) -> Table:
-        return Table(self.spark, self.path).create(_TRACED_LOG_SCHEMA, append_only=True)
+        """Each publication is a folder of its own, so that streams see all of it or nothing."""
+        schema = StructType([*_TRACED_LOG_SCHEMA]).add(_PUBLICATION, "long")
+        return Table(self.spark, self.path).create(schema, partition_by=_PUBLICATION, append_only=True)
 
 
 @dataclass(frozen=True)
@@ -129,6 +134,7 @@ class KafkaLog:
     partitions: int = DEFAULT_PARTITIONS
     options: Options = field(default_factory=dict)
     connector: str = "kafka"
+    range_records: int = _KAFKA_BATCH_RECORDS_PER_TASK
 
     def read(self, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
         if end is not None and not end:
@@ -146,9 +152,13 @@ class KafkaLog:
         """The broker makes the topic."""
 
     def publish(self, messages: DataFrame, order: Sequence[str], mark: BatchMark | None = None) -> None:
-        """Spark's Kafka sink delivers at least once, so ``mark`` cannot hold back a repeated batch."""
+        """Messages go in consecutive ranges of ``range_records``, which bounds what a hot key puts on one task.
+
+        Spark's Kafka sink delivers at least once, so ``mark`` cannot hold back a repeated batch.
+        """
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
-        to_kafka_columns(messages, order).write.save(format=self.connector, **options)
+        for part in consecutive_ranges(messages, order, self.range_records):
+            to_kafka_columns(part, order).write.save(format=self.connector, mode="append", **options)
 
     def source_options(self, start: Offsets | None = None, end: Offsets | None = None) -> Options:
         """The connector options for a range. Many tasks share each of the topic's few partitions."""
@@ -170,12 +180,25 @@ class KafkaLog:
         return options | self.options
 
 
-def open_log(spark: SparkSession, location: str, options: Options | None = None) -> Log:
-    """The log at ``kafka://servers/topic`` or at a file path."""
+def open_log(
+    spark: SparkSession, location: str, options: Options | None = None, partitions: int = DEFAULT_PARTITIONS
+) -> Log:
+    """The log at ``kafka://servers/topic`` or at a file path, with so many ``partitions``."""
     if location.startswith("kafka://"):
         servers, _, topic = location.removeprefix("kafka://").partition("/")
-        return KafkaLog(spark, servers, topic or DEFAULT_TOPIC, options=options or {})
-    return FileLog(spark, location, options=options or {})
+        return KafkaLog(spark, servers, topic or DEFAULT_TOPIC, partitions, options or {})
+    return FileLog(spark, location, partitions, options or {})
+
+
+def consecutive_ranges(messages: DataFrame, order: Sequence[str], size: int) -> Iterator[DataFrame]:
+    """All messages in ranges of at most ``size``, each wholly before the next by ``order``."""
+    with brief_copy(messages.withColumn("_all", F.lit(0))) as stored:
+        if (count := stored.count()) <= size:
+            yield stored
+            return
+        with brief_copy(numbered(Ordered.by(stored, ["_all"], order, row_count=count), "_place")) as placed:
+            for first in range(1, count + 1, size):
+                yield placed.where(F.col("_place").between(first, first + size - 1))
 
 
 def to_kafka_columns(messages: DataFrame, order: Sequence[str]) -> DataFrame:

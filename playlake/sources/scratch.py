@@ -30,6 +30,11 @@ def workspace(spark: SparkSession) -> str:
     return Storage(spark, parent).folder_until_exit(parent, _PREFIX)
 
 
+def scratch_table(spark: SparkSession) -> str:
+    """The path for a new table that lasts until the application ends."""
+    return f"{workspace(spark)}/table"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet files, so that later passes read just the columns they need."""
     return _through_files(rows, workspace(rows.sparkSession))

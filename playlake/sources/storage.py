@@ -11,41 +11,52 @@ class Storage:
     """The Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop, self._gateway = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+        self._path = self._hadoop.Path
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def names_descending(self, folder: str, pattern: str) -> Iterator[str]:
-        """The names of a folder's children that match a glob pattern; none if it does not exist."""
-        children = self._files.globStatus(self._path(f"{folder}/{pattern}")) or []
-        return (child.getPath().getName() for child in reversed(children))
+    def visible_names(self, folder: str) -> list[str]:
+        """The names in a folder that readers do not skip as hidden; none if it does not exist."""
+        children = self._files.globStatus(self._path(f"{folder}/[!_.]*")) or []
+        return [child.getPath().getName() for child in children]
+
+    def is_empty_file(self, path: str) -> bool:
+        status = self._files.getFileStatus(self._path(path))
+        return status.isFile() and status.getLen() == 0
 
     def read_text(self, path: str) -> str:
         with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
-        with closing(self._files.create(self._path(path))) as stream:
+        """Set a small file's content in one step: a reader gets the old text or the new."""
+        # On a local disk, Hadoop would add a checksum file that cannot change in the same step.
+        files = self._files.getRawFileSystem() if self._files.getScheme() == "file" else self._files
+        draft, target = self._path(f"{path}.{uuid4().hex}"), self._path(path)
+        with closing(files.create(draft)) as stream:
             stream.write(text.encode())
+        if not files.rename(draft, target):
+            overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+            self._hadoop.FileUtil.rename(files, draft, target, overwrite)
 
-    def move_unless_taken(self, folder: str, target: str) -> bool:
-        """Rename ``folder`` to ``target`` in one step; return false if someone else got there first."""
-        if self.exists(target):
-            return False
-        self._rename(folder, target)
-        # Hadoop moves a folder *into* a target that appeared since the check above.
-        nested = f"{target}/{folder.rpartition('/')[2]}"
-        if self.exists(nested):
-            self._rename(nested, folder)
-            return False
-        return True
+    def make_folder(self, folder: str) -> None:
+        self._files.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a ``target`` that does not exist yet."""
+        destination = self._path(target)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._path(source), destination):
+            raise OSError(f"could not rename {source} to {target}")
 
     @contextmanager
     def folder_for_block(self, parent: str, prefix: str) -> Iterator[str]:
         """Make a folder with a fresh name in ``parent``, and delete that folder after the block."""
-        folder = self._make_folder(parent, prefix)
+        folder = self._fresh_folder(parent, prefix)
         try:
             yield folder
         finally:
@@ -53,15 +64,18 @@ class Storage:
 
     def folder_until_exit(self, parent: str, prefix: str) -> str:
         """Make a folder with a fresh name in ``parent``, which is deleted when the application ends."""
-        folder = self._make_folder(parent, prefix)
+        folder = self._fresh_folder(parent, prefix)
         self._files.deleteOnExit(self._path(folder))
         return folder
 
-    def _make_folder(self, parent: str, prefix: str) -> str:
+    @contextmanager
+    def folder_until_done(self, parent: str, prefix: str) -> Iterator[str]:
+        """Like ``folder_for_block``, but a block that fails leaves the folder for whoever takes over."""
+        folder = self._fresh_folder(parent, prefix)
+        yield folder
+        self._files.delete(self._path(folder), True)
+
+    def _fresh_folder(self, parent: str, prefix: str) -> str:
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-        self._files.mkdirs(self._path(folder))
+        self.make_folder(folder)
         return folder
-
-    def _rename(self, source: str, target: str) -> None:
-        if not self._files.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not rename {source} to {target}")

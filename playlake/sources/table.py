@@ -1,40 +1,34 @@
-"""Tables of plain files to which every write is added whole or not at all.
+"""Folders of plain files that any engine can read as they lie, written whole batch by whole batch.
 
-Spark writes each batch into a hidden folder, and one rename publishes it as ``commit=<n>``. A small
-``_commit.json`` inside says which folders make up the table from then on, and which stream batches it
-already holds. That is all it takes for streams, backfills and compaction to share one table, which
-Spark's own file sink does not allow. The file system must rename folders atomically, as HDFS does.
-
-Nothing that was published is ever deleted, so a running query keeps its files.
+A table's folder holds its current data files and nothing else. Beside it, in ``<path>.work``, Spark stages
+each write, replaced files are retired, and two small files keep the layout and the writer's progress. A write
+counts from the moment the progress names its staged files; if the job dies before all are in place, the next
+write finishes the move. One application writes to a table at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+import threading
+from collections.abc import Callable, Collection, Mapping
+from functools import cache, cached_property
 from typing import Any, NamedTuple, Self
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playlake.functions.frames import Transform, unchanged
 from playlake.session import default_settings
 from playlake.sources.enforcement import conform, refuse_nulls, unproven_columns
+from playlake.sources.publishing import Move, publish
 from playlake.sources.storage import Storage
 
-# In a write to a keyed table, an optional boolean column that removes the row's key.
-DELETED = "_deleted"
-
-_VERSION = "_version"
-_COMMIT_PREFIX = "commit="
-_COMMIT_FILE = "_commit.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Unlike Spark's default encoding, this one has statistics to skip by and is read alike by all engines.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-Notes = Mapping[str, Any]
+# What a job wants to remember together with a write, or how to work that out from the written rows.
+Notes = Mapping[str, Any] | Callable[[DataFrame], Mapping[str, Any]]
 
 
 class WriteConflict(RuntimeError):
@@ -48,245 +42,234 @@ class BatchMark(NamedTuple):
     batch_id: int
 
 
-@dataclass(frozen=True)
-class Commit:
-    """The state of a table after one write."""
+class Layout(NamedTuple):
+    """What never changes about a table."""
 
     schema_json: dict
-    file_format: str
-    keys: list[str]
-    partition_by: str | None
-    append_only: bool
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
+    file_format: str = "parquet"
+    partition_by: str | None = None
+    append_only: bool = False
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.schema_json)
 
-    @property
-    def stored_schema(self) -> StructType:
-        return self.schema.add(DELETED, "boolean").add(_VERSION, "long") if self.keys else self.schema
 
-    def holds(self, mark: BatchMark | None) -> bool:
-        return mark is not None and self.last_batches.get(mark.writer, -1) >= mark.batch_id
+class Progress(NamedTuple):
+    """How many writes a table has had, each writer's last batch, and the notes that jobs have left."""
 
+    writes: int
+    last_batches: dict[str, int]
+    notes: dict[str, Any]
 
-# Given the newest commit and the folders just written, which of the commit's folders stay.
-_Keep = Callable[[Commit, list[str]], list[str]]
+    def holds(self, mark: BatchMark | None) -> bool:
+        return mark is not None and self.last_batches.get(mark.writer, -1) >= mark.batch_id
 
 
 class Table:
-    """The table at ``path``."""
+    """The table at ``path``. A *part* is one of its subfolders, such as ``event_date=2026-03-05``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._work = f"{self.path}.work"
+        self.retired_path = f"{self._work}/retired"
         self._storage = Storage(spark, path)
 
     def exists(self) -> bool:
-        return any(self._commits_newest_first())
+        return self._storage.exists(f"{self._work}/layout.json")
 
     def create(
         self,
         schema: StructType | str,
         *,
-        keys: Sequence[str] = (),
         partition_by: str | None = None,
         file_format: str = "parquet",
         append_only: bool = False,
     ) -> Self:
         """Make the table, empty, unless it exists.
 
-        In a table with ``keys`` a row supersedes all earlier rows of its key. ``partition_by`` names a
-        date column; each write then has one folder per day. A table that streams read file by file must
-        be ``append_only``, as they would take rewritten files for new ones.
+        ``partition_by`` names a date or number column with one part per value. A table that streams read
+        file by file must be ``append_only``, as they would take rewritten files for new ones.
         """
-        visible = next(self._storage.names_descending(self.path, "[!_.]*"), None)
+        if not self.exists():
+            if names := self._storage.visible_names(self.path):
+                raise FileExistsError(f"{self.path} holds files already, such as {names[0]}")
+            schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self._begin(Layout(schema.jsonValue(), file_format, partition_by, append_only))
+        return self
+
+    def take_over(self) -> Self:
+        """Make a table of the Parquet files that lie at the path, unless they are one. No file is touched."""
         if self.exists():
             return self
-        if visible:
-            raise FileExistsError(f"{self.path} holds files that a new table would hide, such as {visible}")
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        first = Commit(schema.jsonValue(), file_format, list(keys), partition_by, append_only)
-        with self._storage.folder_for_block(self.path, "_staged") as staged:
-            self._publish(staged, first)
+        if not (names := self._storage.visible_names(self.path)):
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        column, divided, _ = names[0].partition("=")
+        nested = divided and "=" in "".join(self._storage.visible_names(f"{self.path}/{names[0]}"))
+        if nested or any(self._storage.exists(f"{self.path}/{log}") for log in ("_spark_metadata", "_delta_log")):
+            raise FileExistsError(f"{self.path} has its own list of files or several levels of folders")
+        # As text, the values of the dividing column lead back to the very same folder names.
+        with default_settings(self.spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+            schema = self.spark.read.parquet(self.path, mergeSchema=True).schema
+        self._begin(Layout(schema.jsonValue(), partition_by=column if divided else None))
         return self
 
-    def head(self) -> Commit:
-        """The newest commit."""
-        newest = next(self._commits_newest_first(), None)
-        if newest is None:
+    @cached_property
+    def layout(self) -> Layout:
+        if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return Commit(**json.loads(self._storage.read_text(f"{self.path}/{newest}/{_COMMIT_FILE}")))
-
-    def read(self, commit: Commit | None = None, narrow: Transform = unchanged) -> DataFrame:
-        """The rows as of ``commit``, by default the newest. Later writes do not change the result.
-
-        ``narrow`` filters the stored rows before a keyed table picks the newest of each key, which keeps
-        that shuffle small. If it keeps a row, it must keep all newer rows of the same key.
-        """
-        commit = commit or self.head()
-        rows = self.stored_rows(commit, commit.folders, narrow)
-        return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, _VERSION) if commit.keys else rows
-
-    def stored_rows(self, commit: Commit, folders: Sequence[str], narrow: Transform = unchanged) -> DataFrame:
-        """What ``folders`` hold, fit for ``rewrite``: in a keyed table the newest row or removal per key."""
-        schema, options = commit.stored_schema, {"basePath": self.path, "lineSep": "\n"}
-        files = self.spark.read.load(self.paths(folders), commit.file_format, schema, **options)
-        rows = files.selectExpr(*schema.names)
-        if not folders:
-            return rows.limit(0)
-        if not commit.keys or len(set(map(commit_of, folders))) == 1:
-            return narrow(rows)
-        age = F.row_number().over(Window.partitionBy(*commit.keys).orderBy(F.desc(_VERSION)))
-        return narrow(rows).withColumn("_age", age).where("_age = 1").drop("_age")
-
-    def paths(self, folders: Sequence[str] | None = None) -> list[str]:
-        """The full paths of ``folders``, by default the current ones: what another engine should read."""
-        return [f"{self.path}/{folder}" for folder in (self.head().folders if folders is None else folders)]
-
-    def retired_paths(self) -> list[str]:
-        """Commit folders that the table no longer needs; delete them once no old query is running."""
-        head = self.head()
-        older = {name for name in self._commits_newest_first() if name < _commit_name(head.number)}
-        return self.paths(sorted(older.difference(map(commit_of, head.folders))))
+        return Layout(**json.loads(self._storage.read_text(f"{self._work}/layout.json")))
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows in the files that are there now; with ``parts``, no other folder is even listed."""
+        if parts is None:
+            return self.read_paths([self.path])
+        return self.read_paths(list(filter(self._storage.exists, (f"{self.path}/{part}" for part in parts))))
+
+    def read_paths(self, paths: list[str], base: str | None = None) -> DataFrame:
+        """The rows in some of the table's files or folders."""
+        # Without an option to tell them apart, Spark takes two listings of a folder for the same rows.
+        options = {"basePath": base or self.path, "lineSep": "\n", "listing": uuid4().hex}
+        rows = self.spark.read.load(paths, self.layout.file_format, self.layout.schema, **options)
+        return rows.select(*(f"`{name}`" for name in self.layout.schema.names))
+
+    def read_between_writes(self) -> DataFrame | None:
+        """The rows after some whole write, or ``None`` if files were being moved meanwhile."""
+        before = self._saved()
+        rows = None if before[1] else self.read()
+        return rows if self._saved() == before else None
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` fall into."""
+        column = self.layout.partition_by
+        values = rows.select(F.col(column).cast("string")).distinct().collect()
+        return sorted(f"{column}={value or _NULL_PARTITION}" for (value,) in values)
+
+    def resume(self) -> Progress:
+        """For the writer: finish an interrupted write, and return the progress."""
+        with _lock_for(self.path):
+            progress, unfinished = self._saved()
+            if unfinished:
+                publish(self._storage, self.path, unfinished)
+                self._save(progress)
+            return progress
 
     def append(
         self,
         rows: DataFrame,
         mark: BatchMark | None = None,
         notes: Notes | None = None,
-        based_on: Commit | None = None,
-    ) -> Commit:
-        """Add ``rows`` and ``notes`` in one commit. In a keyed table this upserts one row per key.
-
-        Rows that are ``based_on`` a commit are refused if another job has changed its notes since.
-        """
-
-        def everything(head: Commit, _new: list[str]) -> list[str]:
-            if based_on and head.notes != based_on.notes:
-                raise WriteConflict(f"another job has written to {self.path} meanwhile")
-            return head.folders
-
-        return self._write(self.head(), rows, everything, mark, notes)
+        based_on: Progress | None = None,
+    ) -> None:
+        """Add ``rows`` and ``notes`` together, unless there was a write since what they are ``based_on``."""
+        self._write(self._arranged(rows), lambda _parts: {}, mark, notes, based_on)
 
-    def replace(self, rows: DataFrame, mark: BatchMark | None = None) -> Commit:
+    def replace(self, rows: DataFrame, mark: BatchMark | None = None, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        return self._write(self._replaceable_head(), rows, lambda _head, _new: [], mark)
+        self._write(self._arranged(rows), lambda _parts: {"": None}, mark, notes, self._before_replacing())
 
-    def replace_partitions(self, rows: DataFrame, emptied: Collection[date | str | None] = ()) -> Commit:
-        """Replace the days that ``rows`` fall into, drop the ``emptied`` ones, and keep all others."""
-
-        def other_days(head: Commit, new: list[str]) -> list[str]:
-            replaced = {*map(day_of, new), *(str(day or _NULL_PARTITION) for day in emptied)}
-            return [folder for folder in head.folders if day_of(folder) not in replaced]
+    def replace_parts(
+        self,
+        rows: DataFrame,
+        emptied: Collection[str] = (),
+        mark: BatchMark | None = None,
+        notes: Notes | None = None,
+    ) -> None:
+        """Replace the parts that ``rows`` fall into, drop the other ``emptied`` ones, and keep the rest."""
 
-        return self._write(self._replaceable_head(), rows, other_days)
+        def replaced(parts: list[str]) -> dict[str, None]:
+            return {part: None for part in (*parts, *emptied) if self._storage.exists(f"{self.path}/{part}")}
 
-    def rewrite(self, folders: Collection[str], stored_rows: DataFrame) -> Commit:
-        """Swap ``folders`` for new files with their ``stored_rows``, keeping what was appended meanwhile."""
-        swapped = set(folders)
+        self._write(self._arranged(rows), replaced, mark, notes, self._before_replacing())
 
-        def other_folders(head: Commit, _new: list[str]) -> list[str]:
-            if not swapped.issubset(head.folders):
-                raise WriteConflict(f"another job has replaced the same files of {self.path}")
-            return [folder for folder in head.folders if folder not in swapped]
+    def replace_files(self, files: dict[str, list[str] | None], rows: DataFrame, based_on: Progress) -> None:
+        """Swap the named ``files`` of each part, or all of a part without names, for ``rows`` as they come."""
+        self._before_replacing()
+        self._write(rows, lambda _parts: files, None, None, based_on)
 
-        return self._commit(self._replaceable_head(), stored_rows, other_folders)
+    def annotate(self, notes: Mapping[str, Any]) -> None:
+        """Change the notes alone."""
+        with _lock_for(self.path):
+            progress = self.resume()
+            self._save(progress._replace(notes=progress.notes | dict(notes)))
 
-    def _replaceable_head(self) -> Commit:
-        head = self.head()
-        if head.append_only:
+    def _before_replacing(self) -> Progress:
+        if self.layout.append_only:
             raise ValueError(f"{self.path} is read as a stream, so its files cannot be replaced")
-        return head
+        return self.resume()
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows = conform(rows, self.layout.schema)
+        if self.layout.partition_by and not self.layout.append_only:
+            # Gives a small part one file and splits a large one among many tasks.
+            return rows.hint("rebalance", F.col(self.layout.partition_by))
+        return rows
 
     def _write(
         self,
-        head: Commit,
-        rows: DataFrame,
-        keep: _Keep,
-        mark: BatchMark | None = None,
-        notes: Notes | None = None,
-    ) -> Commit:
-        if head.holds(mark):
-            return head
-        if head.keys:
-            rows = rows.withColumn(_VERSION, F.lit(head.number + 1).cast("bigint"))
-        rows = conform(rows, head.stored_schema)
-        if head.partition_by:
-            # Gives a small day one file and splits a large one among many tasks.
-            rows = rows.hint("rebalance", F.col(head.partition_by))
-        return self._commit(head, rows, keep, mark, notes)
-
-    def _commit(
-        self,
-        head: Commit,
         rows: DataFrame,
-        keep: _Keep,
-        mark: BatchMark | None = None,
-        notes: Notes | None = None,
-    ) -> Commit:
-        """Stage ``rows``, then publish them on top of whichever commit is newest by then."""
-        with self._storage.folder_for_block(self.path, "_staged") as staged:
-            parts = self._stage(head, rows, staged)
-            while not (head := self.head()).holds(mark):
-                new = [_commit_name(head.number + 1) + part for part in parts]
-                commit = replace(
-                    head,
-                    number=head.number + 1,
-                    folders=keep(head, new) + new,
-                    last_batches=head.last_batches | dict([mark] if mark else []),
-                    notes=head.notes | dict(notes or {}),
-                )
-                if self._publish(staged, commit):
-                    return commit
-            return head
-
-    def _stage(self, head: Commit, rows: DataFrame, staged: str) -> list[str]:
-        """Write the files, and return the data folders as suffixes of the staged folder's path."""
-        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-            rows.write.save(staged, head.file_format, mode="append", partitionBy=head.partition_by)
-        if required := unproven_columns(rows, head.schema):
-            refuse_nulls(self.spark.read.load(staged, head.file_format, head.schema), required)
-        if not head.partition_by:
-            return [""]
-        return sorted(f"/{name}" for name in self._storage.names_descending(staged, "*=*"))
-
-    def _publish(self, staged: str, commit: Commit) -> bool:
-        self._storage.write_text(f"{staged}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
-        return self._storage.move_unless_taken(staged, f"{self.path}/{_commit_name(commit.number)}")
-
-    def _commits_newest_first(self) -> Iterator[str]:
-        return self._storage.names_descending(self.path, f"{_COMMIT_PREFIX}*")
-
-
-def table_for(rows: DataFrame, path: str, keys: Sequence[str] = (), partition_by: str | None = None) -> Table:
+        replaced_by: Callable[[list[str]], dict],
+        mark: BatchMark | None,
+        notes: Notes | None,
+        based_on: Progress | None,
+    ) -> None:
+        if self.resume().holds(mark):
+            return
+        with self._storage.folder_for_block(self._work, "staged") as staged:
+            layout = self.layout
+            with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+                rows.write.save(staged, layout.file_format, mode="append", partitionBy=layout.partition_by)
+            if required := unproven_columns(rows, layout.schema):
+                refuse_nulls(self.read_paths([staged], staged), required)
+            notes = notes(self.read_paths([staged], staged)) if callable(notes) else notes
+            replaced = replaced_by(self._storage.visible_names(staged) if layout.partition_by else [])
+            with _lock_for(self.path):
+                before = self.resume()
+                if based_on and before.writes != based_on.writes:
+                    raise WriteConflict(f"another job has written to {self.path} meanwhile")
+                batches = before.last_batches | dict([mark] if mark else [])
+                self._commit(staged, replaced, Progress(before.writes + 1, batches, before.notes | (notes or {})))
+
+    def _commit(self, staged: str, replaced: dict, progress: Progress) -> None:
+        with self._storage.folder_until_done(self._work, "moving") as folder:
+            move = Move(f"{folder}/files", f"{self.retired_path}/{progress.writes:010d}", replaced)
+            self._storage.move(staged, move.staged)
+            self._save(progress, move)
+            publish(self._storage, self.path, move)
+            self._save(progress)
+
+    def _begin(self, layout: Layout) -> None:
+        self._storage.make_folder(self.path)
+        self._storage.write_text(f"{self._work}/layout.json", json.dumps(layout._asdict()))
+
+    def _saved(self) -> tuple[Progress, Move | None]:
+        if not self._storage.exists(path := f"{self._work}/progress.json"):
+            return Progress(0, {}, {}), None
+        saved = json.loads(self._storage.read_text(path))
+        unfinished = saved.pop("unfinished")
+        return Progress(**saved), unfinished and Move(**unfinished)
+
+    def _save(self, progress: Progress, unfinished: Move | None = None) -> None:
+        saved = progress._asdict() | {"unfinished": unfinished and unfinished._asdict()}
+        self._storage.write_text(f"{self._work}/progress.json", json.dumps(saved))
+
+
+def table_for(rows: DataFrame, path: str, partition_by: str | None = None) -> Table:
     """The table at ``path``, made with the columns of a batch or stream if it is missing."""
-    schema = rows.schema.toNullable()
-    return Table(rows.sparkSession, path).create(schema, keys=keys, partition_by=partition_by)
+    return Table(rows.sparkSession, path).create(rows.schema.toNullable(), partition_by=partition_by)
 
 
 def write_new_table(rows: DataFrame, path: str) -> Table:
     """Store ``rows`` as a table of their own. A path that already has rows is refused, not added to."""
     table = table_for(rows, path)
-    if table.head().folders:
+    if table.resume().writes:
         raise FileExistsError(f"there is a table at {path} already")
     table.append(rows)
     return table
 
 
-def commit_of(folder: str) -> str:
-    """The name of the commit that wrote one of a table's folders; names sort by age."""
-    return folder.partition("/")[0]
-
-
-def day_of(folder: str) -> str:
-    """The day that one of a table's folders holds; empty if the table is not divided by day."""
-    return folder.partition("/")[2].partition("=")[2]
-
-
-def _commit_name(number: int) -> str:
-    return f"{_COMMIT_PREFIX}{number:010d}"
+@cache
+def _lock_for(_path: str) -> threading.RLock:
+    """Lets the threads of one application, such as its streams, share a table."""
+    return threading.RLock()

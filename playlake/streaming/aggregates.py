@@ -1,18 +1,22 @@
 """Live tables whose rows are streaming aggregations in Spark's state store.
 
 Devices send late and their clocks can be years off, so no watermark closes a window: every event
-counts, whenever it is read.
+counts, whenever it is read. The tables are divided by ``window_date``, and a batch rewrites the days it changes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlake.functions import clock
 from playlake.operators import traffic
 from playlake.operators.event_time import timed_events
 from playlake.operators.parsing import parse_events
 from playlake.sources.log import Log
 from playlake.sources.table import table_for
+from playlake.sources.upserts import upsert
 from playlake.streaming.runner import NONSTOP, Trigger, start_stateful
 
 
@@ -23,8 +27,7 @@ def start_ingest_rounds(
 
     A day adds 43,200 rows to the state, however many requests it has.
     """
-    rates = traffic.ingest_rounds(requests)
-    return start_stateful(rates, table_for(rates, table_path, keys=["round_start"]), checkpoint, trigger)
+    return _keep_current(traffic.ingest_rounds(requests), ["round_start"], table_path, checkpoint, trigger)
 
 
 def start_player_windows(
@@ -40,5 +43,13 @@ def start_player_windows(
             F.max("current_score").alias("best_score"),
         )
     )
-    table = table_for(windows, table_path, keys=["player_id", "window_start"])
-    return start_stateful(windows, table, checkpoint, trigger)
+    return _keep_current(windows, ["window_start", "player_id"], table_path, checkpoint, trigger)
+
+
+def _keep_current(
+    windows: DataFrame, keys: list[str], table_path: str, checkpoint: str, trigger: Trigger
+) -> StreamingQuery:
+    """The first of ``keys`` is the window's start."""
+    dated = windows.withColumn("window_date", clock.utc_date(keys[0]))
+    table = table_for(dated, table_path, partition_by="window_date")
+    return start_stateful(dated, table, checkpoint, trigger, write=partial(upsert, keys=keys))

@@ -1,52 +1,91 @@
 """The buffer route's stream jobs: drain the buffer to an NDJSON archive, and load that into the lake."""
 
 import logging
+from collections.abc import Callable
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlake.jobs.maintenance import fit_for
 from playlake.operators.parsing import parse_events
 from playlake.operators.traffic import DRAIN_SECONDS, drain_volume
 from playlake.sources.files import line_table, stream_lines
 from playlake.sources.lake import lake_table
-from playlake.sources.table import BatchMark
+from playlake.sources.storage import Storage
+from playlake.sources.table import BatchMark, Table
 from playlake.streaming.runner import CATCH_UP, Trigger, every, start_appending, start_batches
 
 logger = logging.getLogger(__name__)
 
 DRAIN_CYCLE = every(DRAIN_SECONDS)
 
+# Removes the given files from a buffer.
+Clear = Callable[[list[str]], None]
+
+# Spark would skip a file that arrives with a time stamp over a week old, as a restored archive file does.
+_ANY_AGE = "36500d"
+
 
 def stream_buffer(spark: SparkSession, buffer_path: str) -> DataFrame:
-    """The entries that are queued in a buffer folder, as a stream of ``entry_text``."""
-    return stream_lines(spark, buffer_path).withColumnRenamed("line_text", "entry_text")
+    """The entries that are queued in a buffer folder, as a stream of ``entry_text`` and its ``file_path``."""
+    lines = stream_lines(spark, buffer_path, ignoreMissingFiles="true")
+    return lines.selectExpr("line_text AS entry_text", "_metadata.file_path")
+
+
+def clearing(spark: SparkSession, buffer_path: str) -> Clear:
+    """Takes drained files out of a buffer. They are kept among its retired files, beside the folder."""
+    storage, retired = Storage(spark, buffer_path), Table(spark, buffer_path).retired_path
+
+    def clear(files: list[str]) -> None:
+        folder = f"{retired}/drained-{uuid4().hex}"
+        for number, file in enumerate(map(unquote, files)):
+            storage.move(file, f"{folder}/{number}-{file.rpartition('/')[2]}")
+
+    return clear
 
 
 def start_drain(
-    buffer: DataFrame, archive_path: str, checkpoint: str, trigger: Trigger = DRAIN_CYCLE
+    buffer: DataFrame,
+    archive_path: str,
+    checkpoint: str,
+    trigger: Trigger = DRAIN_CYCLE,
+    *,
+    clear: Clear | None = None,
 ) -> StreamingQuery:
     """Append each ``entry_text`` of the buffer stream to the archive as one line, starting with the backlog.
 
-    An entry counts as drained only once its line is committed, so a failed cycle loses nothing. Entries
+    An entry counts as drained only once its line is written, so a failed cycle loses nothing. Entries
     are not parsed; only a raw line break, which would split the line, becomes a space.
+
+    ``clear``, as made by ``clearing``, gets exactly the files that a cycle has archived. Entries that were
+    pushed meanwhile stay, and a cycle that failed before clearing does only that when it runs again.
     """
     archive = line_table(buffer.sparkSession, archive_path)
-    one_line = F.replace(F.replace("entry_text", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
     def drain(entries: DataFrame, mark: BatchMark) -> None:
-        if archive.head().holds(mark) or entries.isEmpty():
-            return
-        moved = Observation()
-        archive.append(entries.observe(moved, *drain_volume()).select(one_line.alias("line_text")), mark)
-        logger.info("drained %d events, %.1f KB", moved.get["event_count"], moved.get["byte_count"] / 1024)
+        if not (archive.resume().holds(mark) or entries.isEmpty()):
+            moved = Observation()
+            archive.append(as_lines(entries.observe(moved, *drain_volume())), mark)
+            logger.info("drained %d events, %.1f KB", moved.get["event_count"], moved.get["byte_count"] / 1024)
+        if clear:
+            clear([file for (file,) in entries.select("file_path").distinct().collect()])
+
+    return start_batches(buffer if clear else buffer.select("entry_text"), drain, checkpoint, trigger)
 
-    return start_batches(buffer.select("entry_text"), drain, checkpoint, trigger)
+
+def as_lines(entries: DataFrame) -> DataFrame:
+    """Each ``entry_text`` as one ``line_text``."""
+    one_line = F.replace(F.replace("entry_text", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    return entries.select(one_line.alias("line_text"))
 
 
 def start_archive_loader(
     spark: SparkSession, archive_path: str, lake_path: str, checkpoint: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Append the events of all archive files that no earlier run has loaded. Broken lines are skipped."""
-    events = parse_events(stream_lines(spark, archive_path), "line_text")
-    return start_appending(events, lake_table(spark, lake_path), checkpoint, trigger)
+    events = parse_events(stream_lines(spark, archive_path, maxFileAge=_ANY_AGE), "line_text")
+    lake = lake_table(spark, lake_path)
+    return start_appending(fit_for(lake, events), lake, checkpoint, trigger)

@@ -10,10 +10,11 @@ from playlake.schema import DELIVERY_KEY
 from playlake.sources.log import Log
 from playlake.sources.scratch import cached
 from playlake.sources.table import BatchMark, Table, table_for
-from playlake.streaming.lookback import TimeRange, touched_ranges, within
+from playlake.sources.upserts import upsert
+from playlake.streaming.lookback import in_hours_near, stored_near
 from playlake.streaming.runner import NONSTOP, Trigger, append_compacting, start_batches
 
-_VERDICT_SCHEMA = "request_id BIGINT, delivered BOOLEAN, first_logged_at TIMESTAMP"
+_VERDICT_SCHEMA = "request_id BIGINT, delivered BOOLEAN, first_logged_at TIMESTAMP, received_date DATE"
 
 
 def start_delivery_match(
@@ -33,30 +34,26 @@ def start_delivery_match(
     and a batch judges again only the requests with its own events and hours.
     """
     seen = sightings(requests, log.stream()).withColumn("seen_date", clock.utc_date("seen_at"))
-    verdicts = Table(seen.sparkSession, table_path).create(_VERDICT_SCHEMA, keys=["request_id"])
+    verdicts = Table(seen.sparkSession, table_path).create(_VERDICT_SCHEMA, partition_by="received_date")
     history = table_for(seen, state_path, partition_by="seen_date")
 
     def write(batch: DataFrame, mark: BatchMark) -> None:
-        if history.head().holds(mark):
+        if history.resume().holds(mark):
             return
         with cached(batch):
-            stored = history.read(narrow=lambda rows: _affected(rows, batch, within_seconds))
-            with cached(stored):
+            with cached(_affected(history, batch, within_seconds)) as stored:
                 revised = delivery_verdicts(batch.unionByName(stored), within_seconds)
-                append_compacting(verdicts, revised, mark)
+                upsert(verdicts, revised, mark, keys=["request_id"])
             # The state is written last, so a repeated batch never finds itself in it.
             append_compacting(history, batch, mark)
 
     return start_batches(seen, write, checkpoint, trigger)
 
 
-def _affected(stored: DataFrame, batch: DataFrame, within_seconds: int) -> DataFrame:
+def _affected(history: Table, batch: DataFrame, within_seconds: int) -> DataFrame:
     """The stored requests whose verdict the batch can change, and the records that any verdict needs."""
-    for_requests = touched_ranges(batch, "seen_at", within_seconds)
-    # A request at the end of a range may match a record up to the limit beyond it.
-    for_records = [TimeRange(low, high + within_seconds) for low, high in for_requests]
-    return (
-        stored.where(within(for_records, "seen_at", "seen_date"))
-        .where(F.isnull("request_id") | within(for_requests, "seen_at", "seen_date"))
-        .join(batch.select(*DELIVERY_KEY).distinct(), list(DELIVERY_KEY), "left_semi")
-    )
+    # A request at the end of an hour may match a record up to the limit beyond it.
+    near = stored_near(history, batch, "seen_at", within_seconds, clock.HOUR + within_seconds)
+    requests = in_hours_near(near.where("request_id IS NOT NULL"), batch, "seen_at", within_seconds, 0)
+    both = requests.unionByName(near.where("request_id IS NULL"))
+    return both.join(batch.select(*DELIVERY_KEY).distinct(), list(DELIVERY_KEY), "left_semi")

@@ -4,20 +4,35 @@ Each job starts at the earliest offsets, goes on past lost ones, and keeps a che
 restart neither repeats nor skips a record.
 """
 
+from functools import partial
+
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlake.jobs.compaction import TARGET_FILE_BYTES
+from playlake.jobs.maintenance import fit_for
 from playlake.operators.delays import TOLERANCE_SECONDS, with_timeliness
 from playlake.operators.parsing import parse_events, parse_with_faults
-from playlake.schema import LAKE_SCHEMA, POSITION, POSITIONED_LAKE_SCHEMA
+from playlake.schema import LAKE_COLUMNS, LAKE_SCHEMA, POSITION, POSITIONED_LAKE_SCHEMA
 from playlake.sources.lake import lake_table, with_json_names
 from playlake.sources.log import Log, Offsets
 from playlake.sources.table import Table, table_for
 from playlake.streaming.metrics import count_events
-from playlake.streaming.runner import NONSTOP, Trigger, start_appending, start_splitting, start_stateful
+from playlake.streaming.runner import (
+    NONSTOP,
+    Trigger,
+    append_compacting,
+    start_appending,
+    start_batches,
+    start_splitting,
+    start_stateful,
+)
 
 _QUARANTINE_SCHEMA = "log_partition BIGINT, log_offset BIGINT, reason STRING, msg_value BINARY"
 
+# How many tasks share the copies of one event.
+_COPY_SPREAD = 64
+
 
 def start_lake_writer(
     log: Log,
@@ -27,11 +42,17 @@ def start_lake_writer(
     *,
     start: Offsets | None = None,
     keep_position: bool = False,
+    by_day: bool = False,
+    compact_every: int | None = None,
+    target_file_bytes: int = TARGET_FILE_BYTES,
     table_format: str = "parquet",
     json_names: bool = False,
 ) -> StreamingQuery:
     """The main job: parse each record, drop those that are no event, and append the rest to the lake.
 
+    With ``by_day`` a new lake gets one folder per event day. After every ``compact_every`` batches the job
+    merges the small files that it has left.
+
     To take over from a writer whose checkpoint is gone, give its committed offsets as ``start``, on
     every run. A ``table_format`` other than Parquet, such as ``delta``, is written by its own Spark sink;
     give ``json_names`` if such a table exists already and names its columns like the JSON fields.
@@ -40,8 +61,9 @@ def start_lake_writer(
     if table_format != "parquet":
         writer = (with_json_names(events) if json_names else events).writeStream.trigger(**trigger)
         return writer.start(lake_path, table_format, checkpointLocation=checkpoint)
-    schema = POSITIONED_LAKE_SCHEMA if keep_position else LAKE_SCHEMA
-    return start_appending(events, Table(events.sparkSession, lake_path).create(schema), checkpoint, trigger)
+    lake = lake_table(log.spark, lake_path, by_day, POSITIONED_LAKE_SCHEMA if keep_position else LAKE_SCHEMA)
+    write = partial(append_compacting, lake, compact_every=compact_every, target_file_bytes=target_file_bytes)
+    return start_batches(fit_for(lake, events), write, checkpoint, trigger)
 
 
 def start_raw_copy(log: Log, table_path: str, checkpoint: str, trigger: Trigger = NONSTOP) -> StreamingQuery:
@@ -96,14 +118,14 @@ def start_without_copies(
     That takes state for every event ever seen, which is kept on disk. Where copies are known to follow
     within, say, ``"3 days"``, ``forget_after`` bounds the state to that span.
     """
-    events = parse_events(log.stream())
-    lake = lake_table(events.sparkSession, lake_path)
-    # The clock is the batch's time of reading, so that no record is ever late and dropped for it.
-    read = events.withColumn("read_at", F.current_timestamp())
+    events = parse_events(log.stream(), keep=POSITION)
+    lake, columns = lake_table(events.sparkSession, lake_path), list(LAKE_COLUMNS)
     if forget_after:
-        firsts = read.withWatermark("read_at", forget_after).dropDuplicatesWithinWatermark(events.columns)
-        return start_stateful(firsts.drop("read_at"), lake, checkpoint, trigger, "append", Table.append)
-    # Unlike ``dropDuplicates``, an aggregation combines the copies of an event before the shuffle.
-    all_in_this_batch = F.min("read_at") == F.max("read_at")
-    firsts = read.groupBy(*events.columns).agg(all_in_this_batch.alias("is_new")).where("is_new")
-    return start_stateful(firsts.drop("is_new"), lake, checkpoint, trigger, "update", Table.append)
+        # Memory runs from the time of reading, so that no record is ever late and dropped for it.
+        read = events.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", forget_after)
+        firsts = read.dropDuplicatesWithinWatermark(columns)
+    else:
+        # A flood of copies is thinned out by many tasks before the one that knows the event decides.
+        spread = events.withColumn("salt", F.pmod(F.xxhash64(*POSITION), _COPY_SPREAD))
+        firsts = spread.dropDuplicates([*columns, "salt"]).dropDuplicates(columns)
+    return start_stateful(fit_for(lake, firsts.select(*columns)), lake, checkpoint, trigger, "append")

@@ -4,62 +4,32 @@ Some live tables must take in events of any lateness, and are too large to be mi
 store for ever. They are their own state instead: a batch reads back only the days and hours it touches.
 """
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
-from itertools import pairwise
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import clock
-from playlake.functions.columns import any_of
-
-# Beyond these limits ranges are joined, which reads more stored rows and never fewer.
-_MAX_RANGES = 32
-_MAX_HOURS = 10_000
-
-_BEFORE_ALL_TIMES = int(datetime.min.replace(tzinfo=UTC).timestamp()) - clock.DAY
-
-
-class TimeRange(NamedTuple):
-    """From one epoch second to another, both inclusive."""
-
-    low: int
-    high: int
+from playlake.sources.table import Table
 
 
-def touched_ranges(rows: DataFrame, instant: str, margin_seconds: int) -> list[TimeRange]:
-    """A few ranges that cover every ``instant`` in ``rows``, with a margin on both sides."""
-    hours = rows.select(F.unix_seconds(clock.period_start(instant, clock.HOUR)).alias("start")).distinct()
-    starts = sorted(hour.start for hour in hours.orderBy(F.desc("start")).take(_MAX_HOURS))
-    if not starts:
-        return []
-    gaps = [(one, other) for one, other in pairwise(starts) if other - one > clock.HOUR + 2 * margin_seconds]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
-    firsts = [starts[0] if len(starts) < _MAX_HOURS else _BEFORE_ALL_TIMES, *(after for _, after in widest)]
-    lasts = [*(before for before, _ in widest), starts[-1]]
-    return [
-        TimeRange(first - margin_seconds, last + clock.HOUR + margin_seconds)
-        for first, last in zip(firsts, lasts, strict=True)
-    ]
+def days_near(table: Table, rows: DataFrame, instant: str, before: int, after: int) -> list[str]:
+    """The table's days from ``before`` seconds ahead of any ``instant`` in ``rows`` to ``after`` seconds past it."""
+    days = _periods_near(rows, instant, before, after, clock.DAY)
+    return table.parts_of(days.select(clock.utc_date("period").alias(table.layout.partition_by)))
 
 
-def within(ranges: Sequence[TimeRange], instant: str, day: str) -> Column:
-    """Whether ``instant`` lies in one of the ranges. Its ``day`` column lets Spark skip whole folders."""
-    return any_of(
-        F.col(instant).between(low, high) & F.col(day).between(clock.utc_date(low), clock.utc_date(high))
-        for low, high in _as_instants(ranges)
-    )
+def stored_near(table: Table, rows: DataFrame, instant: str, before: int, after: int) -> DataFrame:
+    """The table's rows whose ``instant`` lies in an hour that is so near to one in ``rows``."""
+    stored = table.read(days_near(table, rows, instant, before, after))
+    return in_hours_near(stored, rows, instant, before, after)
 
 
-def overlapping(ranges: Sequence[TimeRange], start: str, end: str, end_day: str) -> Column:
-    """Whether the span from ``start`` to ``end`` meets one of the ranges."""
-    return any_of(
-        (F.col(start) <= high) & (F.col(end) >= low) & (F.col(end_day) >= clock.utc_date(low))
-        for low, high in _as_instants(ranges)
-    )
+def in_hours_near(stored: DataFrame, rows: DataFrame, instant: str, before: int, after: int) -> DataFrame:
+    """Those of ``stored`` whose ``instant`` lies in an hour that is so near to one in ``rows``."""
+    hours = _periods_near(rows, instant, before, after, clock.HOUR)
+    return stored.join(hours, clock.period_start(instant, clock.HOUR) == F.col("period"), "left_semi")
 
 
-def _as_instants(ranges: Sequence[TimeRange]) -> list[tuple[Column, Column]]:
-    return [(F.timestamp_seconds(F.lit(low)), F.timestamp_seconds(F.lit(high))) for low, high in ranges]
+def _periods_near(rows: DataFrame, instant: str, before: int, after: int, seconds: int) -> DataFrame:
+    first, last = (F.floor((F.unix_seconds(instant) + shift) / seconds) for shift in (-before, after))
+    numbers = rows.select(F.explode(F.sequence(first, last)).alias("number")).distinct()
+    return numbers.select(F.timestamp_seconds(F.col("number") * seconds).alias("period"))

@@ -20,6 +20,7 @@ from pyspark.sql.streaming.listener import (
 
 from playlake.functions.frames import literal_rows
 from playlake.sources.table import BatchMark, Table
+from playlake.streaming.runner import append_compacting
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ THROUGHPUT_SCHEMA = """
 """
 
 _EVENTS = "events"
-_LAST_REPORT_SECONDS = 30
+_LAST_REPORT_SECONDS = 120
 
 
 class Throughput(NamedTuple):
@@ -79,14 +80,17 @@ def recording_batches(spark: SparkSession, table: Table | None = None) -> Iterat
     try:
         yield
     finally:
-        recorder.wait_for_last_reports()
-        spark.streams.removeListener(recorder)
+        try:
+            recorder.wait_for_last_reports()
+        finally:
+            spark.streams.removeListener(recorder)
 
 
 class _BatchRecorder(StreamingQueryListener):
     def __init__(self, table: Table | None) -> None:
         self._table = table
         self._ended: dict[UUID, threading.Event] = {}
+        self._failure: Exception | None = None
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         self._ended[event.runId] = threading.Event()
@@ -97,7 +101,11 @@ class _BatchRecorder(StreamingQueryListener):
             logger.info("wrote %d events, dropped %d records", batch.written_rows, batch.dropped_rows)
             if self._table:
                 mark = BatchMark(str(progress.id), batch.batch_id)
-                self._table.append(throughput_report(self._table.spark, [progress]), mark)
+                try:
+                    append_compacting(self._table, throughput_report(self._table.spark, [progress]), mark)
+                except Exception as failure:
+                    # Spark would only log what a listener raises.
+                    self._failure = failure
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         self._ended.setdefault(event.runId, threading.Event()).set()
@@ -105,4 +113,7 @@ class _BatchRecorder(StreamingQueryListener):
     def wait_for_last_reports(self) -> None:
         """Spark delivers reports in the background, and a stream's end comes after its last one."""
         for ended in list(self._ended.values()):
-            ended.wait(_LAST_REPORT_SECONDS)
+            if not ended.wait(_LAST_REPORT_SECONDS):
+                raise TimeoutError("a stream has not reported its end, so the figures may lack batches")
+        if self._failure:
+            raise self._failure

@@ -1,22 +1,31 @@
 """Streams that remember one row per player: the latest state, and the last score for alerts."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlake.functions.columns import any_of
 from playlake.operators.event_time import timed_events
 from playlake.operators.parsing import parse_events
 from playlake.operators.scores import score_jumps
 from playlake.schema import POSITION
+from playlake.session import parallelism
 from playlake.sources.log import Log
-from playlake.sources.scratch import cached
+from playlake.sources.scratch import brief_copy
 from playlake.sources.table import BatchMark, Table
+from playlake.sources.upserts import BUCKET, merge, player_table, upsert, with_bucket
 from playlake.streaming.runner import NONSTOP, Trigger, append_compacting, start_batches
 
 # Of two states of a player, the one that is greater by these columns is the later.
 _STATE_ORDER = ("last_time", "current_score", "zone_name")
 _STATE_SCHEMA = "player_id STRING, last_time TIMESTAMP, current_score INT, zone_name STRING, outcome STRING"
 
+# A backlog is judged in steps of about this many events per task, each with a mark of its own.
+_STEP_EVENTS_PER_TASK = 2_000_000
+_MARKS_PER_BATCH = 2**32
+
 _LAST_OFFSETS = "last_offsets"
 _SCORE_KEY = ["player_id", "log_partition"]
 _LAST_SCORE_SCHEMA = "player_id STRING, log_partition BIGINT, log_offset BIGINT, current_score INT"
@@ -27,9 +36,9 @@ _ALERT_SCHEMA = (
 
 def seed_player_state(events: DataFrame, table_path: str) -> Table:
     """Start the state table from lake events. Seeding it again does nothing."""
-    table = _state_table(events, table_path)
+    table = player_table(events.sparkSession, table_path, _STATE_SCHEMA)
     seeds = _latest_states(events).select("player_id", "state.*", F.lit("unchanged").alias("outcome"))
-    table.append(seeds, BatchMark("seed", 0))
+    table.append(with_bucket(seeds, table), BatchMark("seed", 0))
     return table
 
 
@@ -42,30 +51,28 @@ def start_player_state(
     ``unchanged``.
     """
     events = parse_events(log.stream()).select("player_id", "timestamp_text", "current_score", "zone_name")
-    table = _state_table(events, table_path)
-    outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
+    table = player_table(events.sparkSession, table_path, _STATE_SCHEMA)
 
     def write(batch: DataFrame, mark: BatchMark) -> None:
-        with cached(_latest_states(batch)) as news:
-            changes = (
-                table.read(narrow=lambda rows: rows.join(news, "player_id", "left_semi"))
-                .select("player_id", F.struct(*_STATE_ORDER).alias("old_state"), "outcome")
-                .join(news, "player_id", "right")
-                .where("old_state IS NULL OR state > old_state")
-                .select("player_id", "state.*", outcome.alias("outcome"))
-            )
-            append_compacting(table, changes, mark)
+        merge(table, with_bucket(_latest_states(batch), table), _with_newer_states, mark)
 
     return start_batches(events, write, checkpoint, trigger)
 
 
 def start_score_alerts(
-    log: Log, table_path: str, state_path: str, checkpoint: str, trigger: Trigger = NONSTOP
+    log: Log,
+    table_path: str,
+    state_path: str,
+    checkpoint: str,
+    trigger: Trigger = NONSTOP,
+    *,
+    step_events: int | None = None,
 ) -> StreamingQuery:
     """Append an alert for each event whose score does not follow from the previous one and its rings.
 
     The table at ``state_path`` holds each player's last score per partition. It joins a batch as one more
     row before the player's events, so even a player who fills the batch is checked by many tasks at once.
+    A backlog is judged in consecutive offset ranges of about ``step_events``, and a failure costs only one.
     """
     events = (
         parse_events(log.stream(in_order=True), keep=POSITION)
@@ -73,25 +80,48 @@ def start_score_alerts(
         .select("player_id", *POSITION, "current_score", "rings_collected")
     )
     alerts = Table(events.sparkSession, table_path).create(_ALERT_SCHEMA)
-    last_scores = Table(events.sparkSession, state_path).create(_LAST_SCORE_SCHEMA, keys=_SCORE_KEY)
+    last_scores = player_table(events.sparkSession, state_path, _LAST_SCORE_SCHEMA)
+    step_events = step_events or _STEP_EVENTS_PER_TASK * parallelism(events.sparkSession)
 
-    def write(batch: DataFrame, mark: BatchMark) -> None:
-        head = last_scores.head()
-        if head.holds(mark):
+    def judge(step: DataFrame, mark: BatchMark, ranges: dict[int, range]) -> None:
+        progress = last_scores.resume()
+        if progress.holds(mark):
             return
-        with cached(batch), cached(_last_scores(batch)) as news:
-            reached = _advance(dict(head.notes.get(_LAST_OFFSETS, [])), batch)
-            stored = last_scores.read(head, narrow=lambda rows: rows.join(news, _SCORE_KEY, "left_semi"))
-            with cached(stored):
-                alerts.append(score_jumps(batch.unionByName(stored, allowMissingColumns=True)), mark)
-            # The state is written last, so a repeated batch never finds itself in it.
-            append_compacting(last_scores, news, mark, notes={_LAST_OFFSETS: sorted(reached.items())})
+        reached = _advance(dict(progress.notes.get(_LAST_OFFSETS, [])), ranges)
+        news = with_bucket(_last_scores(step), last_scores)
+        stored = last_scores.read(last_scores.parts_of(news)).join(news, _SCORE_KEY, "left_semi").drop(BUCKET)
+        append_compacting(alerts, score_jumps(step.unionByName(stored, allowMissingColumns=True)), mark)
+        # The state is written last, so a repeated step never finds itself in it.
+        upsert(last_scores, news, mark, {_LAST_OFFSETS: sorted(reached.items())}, keys=_SCORE_KEY)
+
+    def write(batch: DataFrame, mark: BatchMark) -> None:
+        with brief_copy(batch) as waiting:
+            offsets = F.min("log_offset"), F.max("log_offset") + 1, F.count("*")
+            spans = waiting.groupBy("log_partition").agg(*offsets).collect()
+            for number, ranges in enumerate(_offset_steps(spans, step_events)):
+                in_step = any_of(
+                    (F.col("log_partition") == partition) & F.col("log_offset").between(span[0], span[-1])
+                    for partition, span in ranges.items()
+                )
+                step_mark = BatchMark(mark.writer, mark.batch_id * _MARKS_PER_BATCH + number)
+                judge(waiting.where(in_step), step_mark, ranges)
 
     return start_batches(events, write, checkpoint, trigger)
 
 
-def _state_table(events: DataFrame, path: str) -> Table:
-    return Table(events.sparkSession, path).create(_STATE_SCHEMA, keys=["player_id"])
+def _with_newer_states(stored: DataFrame, news: DataFrame) -> DataFrame:
+    is_newer = F.isnull("old_state") | (F.col("state") > F.col("old_state"))
+    outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
+    changes = {
+        "state": F.when(is_newer, F.col("state")).otherwise(F.col("old_state")),
+        "outcome": F.when(is_newer, outcome).otherwise(F.col("outcome")),
+    }
+    return (
+        stored.select("player_id", BUCKET, F.struct(*_STATE_ORDER).alias("old_state"), "outcome")
+        .join(news, ["player_id", BUCKET], "full")
+        .withColumns(changes)
+        .select("player_id", "state.*", "outcome", BUCKET)
+    )
 
 
 def _latest_states(events: DataFrame) -> DataFrame:
@@ -99,13 +129,25 @@ def _latest_states(events: DataFrame) -> DataFrame:
     return timed.groupBy("player_id").agg(F.max(F.struct(*_STATE_ORDER)).alias("state"))
 
 
-def _advance(last_offsets: dict[int, int], batch: DataFrame) -> dict[int, int]:
-    """The last offset of each partition after ``batch``. Going back would make wrong alerts, so it fails."""
-    spans = batch.groupBy("log_partition").agg(F.min("log_offset"), F.max("log_offset")).collect()
-    for partition, first, _ in spans:
-        if partition in last_offsets and first <= last_offsets[partition]:
-            raise ValueError(f"offset {first} of partition {partition} came after {last_offsets[partition]}")
-    return last_offsets | {partition: last for partition, _, last in spans}
+def _offset_steps(spans: list[Row], step_events: int) -> list[dict[int, range]]:
+    """Cuts each partition's span of offsets into as many equal ranges as the events need steps."""
+    steps = math.ceil(sum(count for *_, count in spans) / step_events)
+    return [
+        {
+            partition: offsets
+            for partition, low, high, _ in spans
+            if (offsets := range(low + (high - low) * step // steps, low + (high - low) * (step + 1) // steps))
+        }
+        for step in range(steps)
+    ]
+
+
+def _advance(last_offsets: dict[int, int], ranges: dict[int, range]) -> dict[int, int]:
+    """The last offset of each partition after a step. Going back would make wrong alerts, so it fails."""
+    for partition, span in ranges.items():
+        if partition in last_offsets and span[0] <= last_offsets[partition]:
+            raise ValueError(f"offset {span[0]} of partition {partition} came after {last_offsets[partition]}")
+    return last_offsets | {partition: span[-1] for partition, span in ranges.items()}
 
 
 def _last_scores(events: DataFrame) -> DataFrame:

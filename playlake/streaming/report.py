@@ -11,7 +11,8 @@ from playlake.operators.reports import LINE_KEY
 from playlake.sources.log import Log
 from playlake.sources.scratch import cached
 from playlake.sources.table import BatchMark, Table, table_for
-from playlake.streaming.runner import NONSTOP, Trigger, append_compacting, start_stateful
+from playlake.streaming import runner
+from playlake.streaming.runner import NONSTOP, Trigger, start_stateful
 
 
 def start_live_report(
@@ -21,26 +22,36 @@ def start_live_report(
 
     A batch ranks only the lines on show and the groups that it changed. But a negative score can push a
     leader behind players who are neither, so the table at ``state_path`` keeps all amounts for that case.
+    Batches add their changes to it, and now and then it is reduced to the newest.
     """
     amounts = reports.running_amounts(parse_events(log.stream()))
     report = Table(amounts.sparkSession, table_path).create(reports.REPORT_SCHEMA)
-    all_amounts = table_for(amounts, state_path, keys=LINE_KEY)
+    all_amounts = table_for(amounts.withColumn("batch_id", F.lit(0).cast("bigint")), state_path)
 
     def publish(table: Table, changed: DataFrame, mark: BatchMark) -> None:
         with cached(_beside_shown(changed, table)) as lines:
-            append_compacting(all_amounts, lines.where("is_changed").select(*changed.columns), mark)
+            _record(all_amounts, lines.where("is_changed").select(*changed.columns), mark)
             fallen_leaders = lines.where(reports.is_player_line() & (F.col("amount") < F.col("shown_amount")))
-            candidates = lines.select(*changed.columns) if fallen_leaders.isEmpty() else all_amounts.read()
+            candidates = lines.select(*changed.columns) if fallen_leaders.isEmpty() else _newest(all_amounts)
             table.replace(reports.report_lines(candidates), mark)
 
     return start_stateful(amounts, report, checkpoint, trigger, write=publish)
 
 
+def _record(all_amounts: Table, changed: DataFrame, mark: BatchMark) -> None:
+    all_amounts.append(changed.withColumn("batch_id", F.lit(mark.batch_id).cast("bigint")), mark)
+    if (mark.batch_id + 1) % runner.COMPACT_EVERY == 0:
+        all_amounts.replace(_newest(all_amounts).withColumn("batch_id", F.lit(mark.batch_id).cast("bigint")))
+
+
+def _newest(all_amounts: Table) -> DataFrame:
+    return all_amounts.read().groupBy(*LINE_KEY).agg(F.max_by("amount", "batch_id").alias("amount"))
+
+
 def _beside_shown(changed: DataFrame, report: Table) -> DataFrame:
     """Each group that has changed or is on show, with its current ``amount`` and its ``shown_amount``."""
-    head = report.head()
-    if head.folders:
-        shown = report.read(head)
+    if report.resume().writes:
+        shown = report.read()
     else:
         shown = literal_rows(report.spark, [(reports.TOTAL.name, 1, None, 0)], reports.REPORT_SCHEMA)
     is_new = F.isnull("place")

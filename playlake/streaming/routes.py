@@ -1,7 +1,8 @@
 """The two routes from requests to storage, as chains of stages.
 
 Give a route to ``run_until_stopped`` or ``catch_up``. Each stage keeps its own checkpoint below
-``checkpoints``, so a restart neither loses nor doubles an event between them.
+``checkpoints``, so a restart neither loses nor doubles an event between them. With ``coerce`` a route converts
+scalars of the wrong type and forwards the converted event, instead of rejecting the request.
 """
 
 from functools import partial
@@ -13,29 +14,40 @@ from playlake.operators.validation import accepted_entries
 from playlake.sources.files import line_table
 from playlake.sources.log import Log
 from playlake.sources.table import BatchMark
-from playlake.streaming.archive import start_drain, stream_buffer
+from playlake.streaming.archive import clearing, start_drain, stream_buffer
 from playlake.streaming.ingest import start_lake_writer
 from playlake.streaming.runner import Stage, start_appending, start_batches
 
 
-def log_route(requests: DataFrame, log: Log, lake_path: str, checkpoints: str) -> list[Stage]:
+def log_route(
+    requests: DataFrame, log: Log, lake_path: str, checkpoints: str, *, coerce: bool = False, by_day: bool = False
+) -> list[Stage]:
     """Validate a stream of requests, publish the accepted ones to the log, and stream that into the lake."""
 
     def publish(batch: DataFrame, mark: BatchMark) -> None:
-        publish_requests(batch, log, mark)
+        publish_requests(batch, log, mark, coerce)
 
     log.create()
     return [
         partial(start_batches, requests, publish, f"{checkpoints}/edge"),
-        partial(start_lake_writer, log, lake_path, f"{checkpoints}/lake"),
+        partial(start_lake_writer, log, lake_path, f"{checkpoints}/lake", by_day=by_day),
     ]
 
 
-def buffer_route(requests: DataFrame, buffer_path: str, archive_path: str, checkpoints: str) -> list[Stage]:
+def buffer_route(
+    requests: DataFrame,
+    buffer_path: str,
+    archive_path: str,
+    checkpoints: str,
+    *,
+    coerce: bool = False,
+    clear: bool = False,
+) -> list[Stage]:
     """Validate a stream of requests, queue the accepted ones in the buffer, and drain it to the archive."""
     spark = requests.sparkSession
-    entries = accepted_entries(requests).selectExpr("entry_text AS line_text")
+    entries = accepted_entries(requests, coerce).selectExpr("entry_text AS line_text")
+    drain = partial(start_drain, clear=clearing(spark, buffer_path) if clear else None)
     return [
         partial(start_appending, entries, line_table(spark, buffer_path), f"{checkpoints}/edge"),
-        partial(start_drain, stream_buffer(spark, buffer_path), archive_path, f"{checkpoints}/drain"),
+        partial(drain, stream_buffer(spark, buffer_path), archive_path, f"{checkpoints}/drain"),
     ]

@@ -4,14 +4,15 @@ import signal
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.jobs.compaction import compact
+from playlake.jobs.compaction import TARGET_FILE_BYTES, compact
 from playlake.session import default_settings, parallelism
 from playlake.sources.scratch import cached
-from playlake.sources.table import BatchMark, Notes, Table
+from playlake.sources.table import BatchMark, Table
 
 Trigger = Mapping[str, str | bool]
 
@@ -24,9 +25,11 @@ NONSTOP: Trigger = {"processingTime": "0 seconds"}
 # Process all that has arrived, then stop.
 CATCH_UP: Trigger = {"availableNow": True}
 
-# Live tables and state tables are compacted after this many batches.
+# A stream compacts the tables that it appends to after this many batches.
 COMPACT_EVERY = 50
 
+_COMPACTED_AT = "compacted_at"
+
 # Keep streaming state on disk rather than on the heap, checkpoint only what changed, and do not look
 # each key up a second time just to count the rows.
 _STATE_SETTINGS = {
@@ -68,7 +71,7 @@ def start_batches(
 
 def start_appending(stream: DataFrame, table: Table, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     """Append a stream without state to a table."""
-    return start_batches(stream, table.append, checkpoint, trigger)
+    return start_batches(stream, partial(append_compacting, table), checkpoint, trigger)
 
 
 def start_splitting(
@@ -82,16 +85,25 @@ def start_splitting(
     def write(batch: DataFrame, mark: BatchMark) -> None:
         with cached(batch):
             for table, condition in outputs.items():
-                table.append(batch.where(condition).selectExpr(*table.head().schema.names), mark)
+                append_compacting(table, batch.where(condition).selectExpr(*table.layout.schema.names), mark)
 
     return start_batches(stream, write, checkpoint, trigger)
 
 
-def append_compacting(table: Table, rows: DataFrame, mark: BatchMark, notes: Notes | None = None) -> None:
-    """Append a batch, and now and then compact the table so that reading it stays cheap."""
-    table.append(rows, mark, notes)
-    if (mark.batch_id + 1) % COMPACT_EVERY == 0:
-        compact(table)
+def append_compacting(
+    table: Table,
+    rows: DataFrame,
+    mark: BatchMark,
+    compact_every: int | None = None,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> None:
+    """Append a batch, and now and then compact the table, so that its small files do not pile up."""
+    table.append(rows, mark)
+    progress = table.resume()
+    batches_since = progress.writes - progress.notes.get(_COMPACTED_AT, 0)
+    if not table.layout.append_only and batches_since >= (compact_every or COMPACT_EVERY):
+        compact(table, target_file_bytes)
+        table.annotate({_COMPACTED_AT: table.resume().writes})
 
 
 def start_stateful(
@@ -105,7 +117,7 @@ def start_stateful(
     """Write the changes of a stream that keeps state in Spark to a table."""
 
     def write_changes(batch: DataFrame, mark: BatchMark) -> None:
-        if table.head().holds(mark):
+        if table.resume().holds(mark):
             # The table has this batch, but Spark's state advances only if the batch is computed.
             batch.write.save(format="noop", mode="append")
         else:

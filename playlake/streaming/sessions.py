@@ -9,11 +9,11 @@ from playlake.operators.parsing import parse_events
 from playlake.operators.sessions import SESSION_GAP_SECONDS, activity_spans, number_sessions, session_totals
 from playlake.sources.log import Log
 from playlake.sources.scratch import cached
-from playlake.sources.table import DELETED, BatchMark, Table
-from playlake.streaming.lookback import overlapping, touched_ranges
-from playlake.streaming.runner import NONSTOP, Trigger, append_compacting, start_batches
+from playlake.sources.table import BatchMark, Table
+from playlake.streaming.lookback import days_near
+from playlake.streaming.runner import NONSTOP, Trigger, start_batches
 
-_KEY = ("player_id", "started_at")
+_LONGEST = "longest_seconds"
 _SCHEMA = """
     player_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, event_count BIGINT, total_rings BIGINT,
     ended_date DATE
@@ -31,55 +31,33 @@ def start_player_sessions(
     """Keep a table of all sessions current, open ones included.
 
     Spark's session windows would either drop late events or emit every session again with each batch.
-    Here a batch is merged with the stored sessions of its own players and hours, and only those that
-    change are written.
+    Here a batch is merged with the stored sessions of its own players, and only the days on which those
+    can have ended are read and rewritten.
     """
     used = ("player_id", "timestamp_text", "rings_collected", "current_score")
     events = parse_events(log.stream()).select(*used)
-    sessions = Table(events.sparkSession, table_path).create(_SCHEMA, keys=_KEY, partition_by="ended_date")
+    sessions = Table(events.sparkSession, table_path).create(_SCHEMA, partition_by="ended_date")
 
     def write(batch: DataFrame, mark: BatchMark) -> None:
-        with cached(activity_spans(batch, gap_seconds).drop("best_score")) as spans:
-            stored = sessions.read(narrow=lambda rows: _within_reach(rows, spans, gap_seconds))
-            with cached(stored):
-                pieces = spans.withColumn("is_new", F.lit(True)).unionByName(
-                    stored.select(*spans.columns, F.lit(False).alias("is_new"))
-                )
-                append_compacting(sessions, _changes(number_sessions(pieces, gap_seconds)), mark)
-
-    return start_batches(events, write, checkpoint, trigger)
+        progress = sessions.resume()
+        if progress.holds(mark):
+            return
+        longest = progress.notes.get(_LONGEST, 0)
 
+        def noted(written: DataFrame) -> dict[str, int]:
+            seconds = F.unix_seconds("ended_at") - F.unix_seconds("started_at") + 1
+            return {_LONGEST: max(longest, written.agg(F.max(seconds)).first()[0] or 0)}
 
-def _within_reach(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """A span is shorter than the gap, so twice the gap around its start covers all it can reach."""
-    ranges = touched_ranges(spans, "started_at", 2 * gap_seconds)
-    nearby = stored.where(overlapping(ranges, "started_at", "ended_at", "ended_date"))
-    return nearby.join(spans, "player_id", "left_semi")
+        with cached(activity_spans(batch, gap_seconds).drop("best_score")) as spans:
+            # A span is shorter than the gap, so a session within its reach starts at most two gaps after it.
+            days = days_near(sessions, spans, "started_at", gap_seconds, 2 * gap_seconds + longest)
+            sessions.replace_parts(_merged(sessions.read(days), spans, gap_seconds), days, mark, noted)
 
+    return start_batches(events, write, checkpoint, trigger)
 
-def _changes(pieces: DataFrame) -> DataFrame:
-    """The sessions that gained events, and a removal for each stored session that one of them swallowed.
 
-    A session's stored pieces lie a gap apart, so their list is short. A removal takes the end of the
-    merged session, so that any look-back that finds the old row finds its removal too.
-    """
-    start, key_start = F.col("started_at"), F.col("key_start")
-    return (
-        pieces.groupBy("player_id", "session_no")
-        .agg(
-            *session_totals(),
-            F.bool_or("is_new").alias("changed"),
-            F.collect_list(F.when(~F.col("is_new"), start)).alias("stored_starts"),
-        )
-        .where("changed")
-        .withColumn("key_start", F.explode(F.array_union(F.array(start), "stored_starts")))
-        .select(
-            "player_id",
-            key_start.alias("started_at"),
-            "ended_at",
-            "event_count",
-            "total_rings",
-            clock.utc_date("ended_at").alias("ended_date"),
-            (key_start != start).alias(DELETED),
-        )
-    )
+def _merged(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
+    pieces = spans.unionByName(stored.join(spans, "player_id", "left_semi").drop("ended_date"))
+    merged = number_sessions(pieces, gap_seconds).groupBy("player_id", "session_no").agg(*session_totals())
+    merged = merged.drop("session_no").withColumn("ended_date", clock.utc_date("ended_at"))
+    return stored.join(spans, "player_id", "left_anti").unionByName(merged)

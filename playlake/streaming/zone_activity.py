@@ -9,13 +9,16 @@ from playlake.operators.parsing import parse_events
 from playlake.sources.log import Log
 from playlake.sources.scratch import cached
 from playlake.sources.table import BatchMark, Table
-from playlake.streaming.lookback import touched_ranges, within
+from playlake.sources.upserts import upsert
+from playlake.streaming.lookback import stored_near
 from playlake.streaming.runner import NONSTOP, Trigger, append_compacting, start_batches
 
 WINDOW_SECONDS = 10 * clock.MINUTE
 SLIDE_SECONDS = 5 * clock.MINUTE
 
-_ACTIVITY_SCHEMA = "window_start TIMESTAMP, zone_name STRING, event_count BIGINT, player_count BIGINT"
+_ACTIVITY_SCHEMA = """
+    window_start TIMESTAMP, zone_name STRING, event_count BIGINT, player_count BIGINT, window_date DATE
+"""
 _PRESENCE_SCHEMA = "slot TIMESTAMP, zone_name STRING, player_id STRING, event_count BIGINT, slot_date DATE"
 
 
@@ -29,15 +32,15 @@ def start_zone_activity(
     """
     events = parse_events(log.stream(), keep=["logged_at"]).select("logged_at", "zone_name", "player_id")
     spark = events.sparkSession
-    activity = Table(spark, table_path).create(_ACTIVITY_SCHEMA, keys=["window_start", "zone_name"])
+    activity = Table(spark, table_path).create(_ACTIVITY_SCHEMA, partition_by="window_date")
     presence = Table(spark, state_path).create(_PRESENCE_SCHEMA, partition_by="slot_date")
 
     def write(batch: DataFrame, mark: BatchMark) -> None:
-        if presence.head().holds(mark):
+        if presence.resume().holds(mark):
             return
         with cached(_presence_in(batch)) as news:
-            stored = presence.read(narrow=lambda rows: _sharing_a_window(rows, news))
-            append_compacting(activity, _touched_windows(news, stored), mark)
+            stored = stored_near(presence, news, "slot", WINDOW_SECONDS, WINDOW_SECONDS)
+            upsert(activity, _touched_windows(news, stored), mark, keys=["window_start", "zone_name"])
             # The state is written last, so a repeated batch never finds itself in it.
             append_compacting(presence, news, mark)
 
@@ -52,10 +55,6 @@ def _presence_in(events: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_a_window(stored: DataFrame, news: DataFrame) -> DataFrame:
-    return stored.where(within(touched_ranges(news, "slot", WINDOW_SECONDS), "slot", "slot_date"))
-
-
 def _touched_windows(news: DataFrame, stored: DataFrame) -> DataFrame:
     window = F.window("slot", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
     return (
@@ -69,4 +68,5 @@ def _touched_windows(news: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .where("touched")
         .drop("touched")
+        .withColumn("window_date", clock.utc_date("window_start"))
     )

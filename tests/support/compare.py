@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playlake.sources.dataset import TABLE_SCHEMAS
 
@@ -34,6 +34,13 @@ def assert_matches(result: DataFrame, data_dir: str, sql: str) -> None:
     assert bag(result) == bag(expected)
 
 
+def as_it_lies(spark: SparkSession, path: str, *columns: str) -> Counter:
+    """The rows that plain Spark and DuckDB, knowing nothing but the path, both read there."""
+    rows = bag(spark.read.parquet(path).select(*columns or "*"))
+    assert bag(duckdb.sql(f"SELECT {', '.join(columns or '*')} FROM '{path}/**/*.parquet'").fetchall()) == rows
+    return rows
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

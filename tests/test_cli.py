@@ -46,7 +46,8 @@ def test_from_requests_to_the_printed_report(run, read, capsys):
 def test_from_requests_through_the_archive_to_the_lake(run, read):
     for _ in range(2):
         run("enqueue --requests @requests --buffer @buffer --run-id monday")
-    run("drain --buffer @buffer --archive @archive --checkpoint @drained --once")
+    run("drain --buffer @buffer --archive @archive --checkpoint @drained --once --clear")
+    assert read("buffer").isEmpty()
     run("load-archive --archive @archive --lake @lake --checkpoint @loaded --once")
     assert bag(read("lake")) == bag(EVENTS)
 
@@ -57,12 +58,18 @@ def test_taking_over_a_lake_and_keeping_it_up(run, read, capsys):
     run('ingest --log @records --lake @lake --checkpoint @marks --start {"0":2} --once')
     run("backfill --log @records --lake @lake")
     run("compact --table @lake")
-    capsys.readouterr()
-    run("files --table @lake")
-    assert len(json.loads(capsys.readouterr().out)["current"]) == 1
+    assert capsys.readouterr().out.endswith(" 1 after\n")
     assert bag(read("lake")) == bag([*EVENTS, EVENTS[-1]])
 
 
+def test_a_lake_by_day_is_caught_up_and_expired(run, read, capsys):
+    run("adopt --lake @events --table @lake --by-day")
+    run("refresh-days --log @records --lake @lake --table @reports")
+    run("expire --lake @lake --table @totals --cutoff 2026-03-06")
+    assert capsys.readouterr().out.startswith("Total events: 6\n")
+    assert (read("lake").count(), read("reports").count()) == (0, 6)
+
+
 @pytest.mark.parametrize(
     ("line", "rows"),
     [
@@ -100,9 +107,11 @@ def test_an_export_is_event_json(spark, run, tmp_path):
 
 
 def test_a_query_is_shown_or_stored(spark, run, small_dir, tmp_path, capsys):
-    run(f"query --name total_events --data {small_dir} --out @total")
-    run(f"query --name total_events --data {small_dir}")
-    assert f"|{spark.read.parquet(str(tmp_path / 'total')).first().total_events}" in capsys.readouterr().out
+    run(f"query --name player_rankings --data {small_dir} --out @ranks")
+    run(f"query --name player_rankings --data {small_dir}")
+    printed = [json.loads(line).values() for line in capsys.readouterr().out.split("\n")[:-1]]
+    assert len(printed) > 20
+    assert bag(printed) == bag(spark.read.parquet(str(tmp_path / "ranks")))
 
 
 @pytest.mark.parametrize("command", [*streams.COMMANDS, *batches.COMMANDS], ids=lambda command: command.name)

@@ -11,6 +11,7 @@ from playlake.jobs import edge, maintenance, replay, reporting, totals
 from playlake.jobs.compaction import compact
 from playlake.plans.edge import queries as edge_queries
 from playlake.plans.log import queries as log_queries
+from playlake.schema import LAKE_COLUMNS
 from playlake.sources.dataset import Dataset
 from playlake.sources.files import read_lines
 from playlake.sources.lake import lake_table, read_lake
@@ -18,7 +19,7 @@ from playlake.sources.log import FileLog
 from playlake.sources.table import BatchMark, Table
 from tests.support import rules
 from tests.support.build import deliver, frame, lake_row, log_record, payload, rows_of
-from tests.support.compare import bag, plan_of
+from tests.support.compare import as_it_lies, bag, plan_of
 
 DAY = 86_400
 THREE_DAYS = [lake_row(), lake_row(), lake_row("bob", DAY), lake_row("cy", "no clock")]
@@ -59,18 +60,19 @@ def test_a_published_day_is_read_alone_and_by_other_engines(spark, tmp_path):
 
     assert "PartitionFilters: [isnotnull(event_date" in plan_of(one_day)
     assert [row.player_id for row in one_day.collect()] == ["bob"]
-    assert len(list(tmp_path.glob("*/event_date=*"))) == 3
+    assert len(list(tmp_path.glob("event_date=*"))) == 3
     outside = duckdb.sql(f"SELECT count(*), count(event_time) FROM '{tmp_path}/**/*.parquet'")
     assert outside.fetchall() == [(4, 3)]
 
 
 def test_publishing_again_rewrites_only_changed_days(spark, tmp_path):
-    before = maintenance.publish_by_day(frame(spark, "lake_events", THREE_DAYS), str(tmp_path)).paths()
+    before = maintenance.publish_by_day(frame(spark, "lake_events", THREE_DAYS), str(tmp_path)).read()
     grown = [*THREE_DAYS, lake_row("late", 5), lake_row("lost", None)]
     table = maintenance.publish_by_day(frame(spark, "lake_events", grown), str(tmp_path))
 
-    assert bag(table.read().drop("event_time", "event_date")) == bag(grown)
-    assert [path.rpartition("=")[2] for path in set(before) & set(table.paths())] == ["2026-03-06"]
+    assert as_it_lies(spark, table.path, *LAKE_COLUMNS) == bag(grown)
+    kept = set(before.inputFiles()) & set(table.read().inputFiles())
+    assert [path.split("/")[-2] for path in kept] == ["event_date=2026-03-06"]
 
 
 def test_days_at_both_ends_of_the_calendar_are_published_and_replaced(spark, tmp_path):
@@ -91,29 +93,29 @@ def scattered(spark, small_dir, tmp_path):
 def test_compaction_keeps_the_rows_and_then_has_nothing_to_do(scattered):
     rows = bag(scattered.read())
     assert compact(scattered)[:2] == (32, 1)
-    compacted = scattered.head()
+    compacted = scattered.resume()
     assert compact(scattered)[:2] == (1, 1)
-    assert scattered.head() == compacted
+    assert scattered.resume() == compacted
     assert bag(scattered.read()) == rows
 
 
 def test_compaction_aims_at_the_target_and_leaves_large_files_alone(spark, scattered):
     done = compact(scattered, target_file_bytes=50_000)
     assert done.files_after == -(-done.bytes_before // 50_000)
-    large = scattered.head().folders
+    large = set(scattered.read().inputFiles())
     for _ in range(2):
         scattered.append(frame(spark, "lake_events", THREE_DAYS))
     compact(scattered, target_file_bytes=20_000)
-    assert scattered.head().folders[:-1] == large
+    assert len(large ^ set(scattered.read().inputFiles())) == 1
 
 
 def test_a_failed_compaction_leaves_the_table_intact(scattered, monkeypatch):
-    before, stored_rows = scattered.head(), scattered.stored_rows
+    before, read_paths = scattered.resume(), scattered.read_paths
     poison = "IF(rings_collected = 42, raise_error('lost'), true)"
-    monkeypatch.setattr(scattered, "stored_rows", lambda *args: stored_rows(*args).where(poison))
+    monkeypatch.setattr(scattered, "read_paths", lambda *args: read_paths(*args).where(poison))
     with pytest.raises(PySparkException):
         compact(scattered)
-    assert scattered.head() == before
+    assert scattered.resume() == before
 
 
 def test_compaction_keeps_the_days_apart(spark, tmp_path):
@@ -188,7 +190,7 @@ def test_totals_take_each_log_record_once(spark, tmp_path):
         lake = frame(spark, "lake_events", [lake_row()] * 2)
         table = totals.store_totals(lake, {0: 2}, str(tmp_path / "totals"))
         totals.refresh_totals(log, table)
-        return bag(table.read())
+        return bag(table.read().drop("bucket"))
 
     assert refreshed() == refreshed() == bag([("ann", 3, 1, 3, 30)])
     later = [log_record(7, payload()), log_record(0, payload("bob", ringsCollected=None), partition=1)]

@@ -12,7 +12,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, SimpleDataSourc
 from playlake.functions.frames import literal_rows
 from playlake.schema import LOG_SCHEMA
 from playlake.sources.lake import read_lake
-from playlake.sources.log import KafkaLog, open_log, to_kafka_columns
+from playlake.sources.log import KafkaLog, consecutive_ranges, open_log, to_kafka_columns
 from playlake.streaming.ingest import start_lake_writer
 from playlake.streaming.runner import catch_up
 from tests.support.build import at, lake_row, log_record, payload
@@ -67,6 +67,18 @@ def test_each_players_messages_are_sent_in_order(spark):
     assert to_kafka_columns(messages, ["n"]).collect() == [("ann", "early"), ("ann", "late")]
 
 
+def test_a_large_publication_goes_in_bounded_ranges_that_keep_a_hot_key_in_order(spark, small_slices):
+    messages = spark.range(100).selectExpr("'shared' AS msg_key", "99 - id AS msg_value", "99 - id AS n")
+    sent = [to_kafka_columns(part, ["n"]).collect() for part in consecutive_ranges(messages, ["n"], 40)]
+    assert list(map(len, sent)) == [40, 40, 20]
+    assert [row.value for part in sent for row in part] == list(range(100))
+
+
+def test_start_offsets_name_all_partitions_of_a_wider_topic(spark):
+    options = open_log(spark, "kafka://broker:9092/plays", partitions=9).source_options({0: 5, 7: 9})
+    assert list(json.loads(options["startingOffsets"])["plays"].values()) == [5, -2, -2, -2, -2, -2, -2, 9, -2]
+
+
 def test_kafka_is_read_from_the_earliest_offsets_past_lost_ones(spark):
     log = open_log(spark, "kafka://one:9092,two:9092/plays", {"maxOffsetsPerTrigger": 5})
     assert log.source_options() == {

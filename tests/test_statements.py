@@ -33,6 +33,6 @@ def test_on_empty_tables(spark, empty_dir, name):
     assert_matches(all_queries()[name](spark, empty_dir), empty_dir, statement(STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", sorted(all_queries().keys() - STATEMENTS.keys() - {"report_during_ingest"}))
+@pytest.mark.parametrize("name", sorted(all_queries().keys() - STATEMENTS.keys()))
 def test_other_queries_are_empty_on_empty_tables(spark, empty_dir, name):
     assert all_queries()[name](spark, empty_dir).collect() == []

@@ -14,7 +14,7 @@ from playlake.functions import clock
 from playlake.plans.edge import queries
 from playlake.sources.files import read_lines
 from playlake.sources.table import Table
-from playlake.streaming.archive import start_archive_loader, start_drain, stream_buffer
+from playlake.streaming.archive import clearing, start_archive_loader, start_drain, stream_buffer
 from playlake.streaming.runner import catch_up, every, run_until_stopped
 from tests.support.build import payload, rows_of
 from tests.support.compare import bag
@@ -36,7 +36,8 @@ def test_the_drain_takes_the_backlog_at_start_and_the_rest_on_shutdown(spark, si
     drain = partial(start_drain, stream_buffer(spark, str(buffer)), site / "new/archive", site / "checkpoint")
 
     def archived() -> bytes:
-        return b"".join(path.read_bytes() for path in sorted(site.folder.glob("new/archive/commit=*/part-*")))
+        files = sorted(site.folder.glob("new/archive/part-*"), key=os.path.getmtime)
+        return b"".join(path.read_bytes() for path in files)
 
     with ThreadPoolExecutor() as pool:
         running = pool.submit(run_until_stopped, [drain], HOURLY, stop)
@@ -48,9 +49,9 @@ def test_the_drain_takes_the_backlog_at_start_and_the_rest_on_shutdown(spark, si
         running.result()
     assert archived() == "é\né\nz\n".encode()
 
-    drained = Table(spark, site / "new/archive").head()
+    drained = Table(spark, site / "new/archive").resume()
     catch_up(drain)
-    assert Table(spark, site / "new/archive").head() == drained
+    assert Table(spark, site / "new/archive").resume() == drained
 
 
 def test_the_drain_logs_what_it_moved_and_writes_nothing_for_an_empty_cycle(spark, site, caplog):
@@ -62,7 +63,7 @@ def test_the_drain_logs_what_it_moved_and_writes_nothing_for_an_empty_cycle(spar
             (buffer / name).write_text(text, encoding="utf-8")
             catch_up(drain)
     assert caplog.messages == ["drained 512 events, 1.5 KB"]
-    assert Table(spark, site / "archive").head().number == 1
+    assert Table(spark, site / "archive").resume().writes == 1
 
 
 def test_a_failed_drain_cycle_loses_nothing(spark, site):
@@ -77,6 +78,27 @@ def test_a_failed_drain_cycle_loses_nothing(spark, site):
     assert bag(read_lines(spark, site / "archive")) == bag([("a",), ("b",)])
 
 
+def test_clearing_takes_only_archived_files_and_survives_a_failure(spark, site):
+    buffer = site.folder / "the buffer"
+    buffer.mkdir()
+    drain = partial(start_drain, stream_buffer(spark, str(buffer)), site / "archive", site / "checkpoint")
+    clear = clearing(spark, str(buffer))
+
+    def push_and_fail_halfway(files: list[str]) -> None:
+        (buffer / "c").write_text("c\n")
+        clear(files[:1])
+        raise OSError("power cut")
+
+    for name in "ab":
+        (buffer / name).write_text(f"{name}\n")
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        catch_up(partial(drain, clear=push_and_fail_halfway))
+    assert len(list(buffer.iterdir())) == 2 and (buffer / "c").exists()
+    catch_up(partial(drain, clear=clear))
+    assert list(buffer.iterdir()) == []
+    assert bag(read_lines(spark, site / "archive")) == bag([("a",), ("b",), ("c",)])
+
+
 def test_the_loader_reads_only_new_archive_files(spark, site):
     archive = site.folder / "archive"
     archive.mkdir()

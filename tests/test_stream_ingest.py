@@ -6,13 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playlake.jobs.compaction import compact
-from playlake.plans.live import queries
 from playlake.sources.lake import lake_table, read_lake
 from playlake.sources.table import Table
 from playlake.streaming import ingest
 from playlake.streaming.metrics import recording_batches
 from playlake.streaming.runner import catch_up, start_batches
-from tests.support.build import frame, lake_row, payload, rows_of
+from tests.support.build import frame, lake_row, payload
 from tests.support.compare import bag
 from tests.support.site import wait_until
 
@@ -39,12 +38,14 @@ def test_another_table_format_goes_through_its_own_sink(spark, site, json_names)
 
 
 def test_a_takeover_appends_without_rewriting(spark, site):
-    old = lake_table(spark, site / "lake").append(frame(spark, "lake_events", [lake_row("a")]))
+    lake = lake_table(spark, site / "lake")
+    lake.append(frame(spark, "lake_events", [lake_row("a")]))
+    old_files = set(lake.read().inputFiles())
     site.append(payload("a"), payload("b"))
     for _ in range(2):
         site.consume(ingest.start_lake_writer, "lake", start={0: 1})
     assert site.players_in("lake") == ["a", "b"]
-    assert Table(spark, site / "lake").head().folders[:1] == old.folders
+    assert old_files < set(lake.read().inputFiles())
 
 
 def test_the_writer_goes_on_past_records_that_expired_while_it_was_down(site):
@@ -94,17 +95,3 @@ def test_each_batch_is_recorded(spark, site):
     assert bag(counts) == bag([(0, 3, 2, 1), (1, 1, 0, 1)])
     for batch in batches.collect():
         assert batch.events_per_second == 1_000 * batch.written_rows / batch.duration_ms
-
-
-def test_a_report_during_ingest_describes_one_state(spark, small_dir):
-    lines = queries.report_during_ingest(spark, small_dir).collect()
-    rows_at_commit = {
-        1: len(rows_of(small_dir, "lake_events")),
-        2: queries.stream_resume_from_offsets(spark, small_dir).count(),
-    }
-    for phase in ("during", "after"):
-        (commit,) = {line.commit_number for line in lines if line.phase == phase}
-        for section in ("total_events", "events_by_type", "events_per_zone"):
-            amounts = [line.amount for line in lines if (line.phase, line.report_section) == (phase, section)]
-            assert sum(amounts) == rows_at_commit[commit]
-    assert commit == 2

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from playlake.functions import clock
 from playlake.sources.log import FileLog
-from playlake.sources.table import Table
+from playlake.sources.table import Table, table_for
 from playlake.streaming import ingest, lookback
 from playlake.streaming.players import start_score_alerts
 from playlake.streaming.report import start_live_report
@@ -39,29 +39,35 @@ def test_a_leader_who_falls_makes_room_for_a_player_without_new_events(spark, si
     assert leaders_after({"a": -90, "b": -90}) == "lcdefghijk"
 
 
-def test_a_look_back_covers_every_instant_in_few_ranges(spark):
-    times = spark.range(-100, 100).selectExpr("timestamp_seconds(id * id * id * 50) AS time")
-    ranges = lookback.touched_ranges(times, "time", 600)
-    assert len(ranges) == 32
-    for time in (n**3 * 50 for n in range(-100, 100)):
-        assert any(low <= time - 600 and time + 600 <= high for low, high in ranges)
+def test_a_look_back_reads_only_the_days_and_hours_near_a_batch(spark, site):
+    hours = spark.range(0, 96).selectExpr("timestamp_seconds(id * 3600 + 1800) AS time", "id AS hour")
+    dated = hours.withColumn("day", clock.utc_date("time"))
+    table = table_for(dated, site / "history", partition_by="day")
+    table.append(dated)
+    # One time just after the second midnight, and clocks that are scattered over centuries.
+    batch = spark.range(-200, 200).selectExpr("timestamp_seconds(86460 + id * 99999999) AS time")
+    near = lookback.stored_near(table, batch, "time", before=600, after=3_600)
+    assert sorted(row.hour for row in near.collect()) == [23, 24, 25]
+    assert len(near.inputFiles()) == 2
 
 
-def test_a_look_back_covers_clocks_that_are_scattered_over_centuries(spark):
-    times = spark.range(-9_000, 9_000).selectExpr("timestamp_seconds(id * 999999) AS time")
-    dated = times.withColumn("day", clock.utc_date("time"))
-    ranges = lookback.touched_ranges(times, "time", 0)
-    assert len(ranges) <= 32
-    assert dated.where(lookback.within(ranges, "time", "day")).count() == 18_000
+def test_a_clock_in_1970_leaves_the_sessions_of_other_days_unread(spark, site):
+    site.append(payload())
+    site.consume(start_player_sessions, "sessions")
+    (stored,) = site.folder.glob("sessions/*/*.parquet")
+    stored.write_text("Made-up damage, which fails any job that reads this file.")
+    site.append(payload(timestamp="1970-01-01T00:00:05Z"))
+    site.consume(start_player_sessions, "sessions")
+    assert Table(spark, site / "sessions").read(["ended_date=1970-01-01"]).count() == 1
 
 
-def test_a_backlog_is_taken_in_bounded_batches_but_alerts_never_part_its_files(spark, site):
+def test_a_backlog_is_taken_in_bounded_batches_and_judged_in_offset_order(spark, site):
     site.log = FileLog(spark, site / "log", options={"maxBytesPerTrigger": 1})
     for offset, score in [(2, 99), (0, 10), (1, 20)]:
         deliver(site.folder / "log", "event_log", [log_record(offset, payload(currentScore=score))])
     catch_up(partial(ingest.start_lake_writer, site.log, site / "lake", site / "lake checkpoint"))
-    site.consume(start_score_alerts, "alerts", "scores")
-    assert Table(spark, site / "lake").head().number == 3
+    site.consume(start_score_alerts, "alerts", "scores", step_events=1)
+    assert Table(spark, site / "lake").resume().writes == Table(spark, site / "scores").resume().writes == 3
     assert bag(Table(spark, site / "alerts").read()) == bag([(0, 2, "ann", 99, 30)])
 
 

@@ -65,3 +65,13 @@ def test_each_accepted_request_reaches_the_archive(spark, awkward_dir):
     assert bag(summary(line.line_text) for line in lines) == bag(
         summary(body) for body in bodies if not rules.rejection_reasons(body)
     )
+
+
+@pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
+def test_lenient_routes_forward_the_converted_events(spark, request, data):
+    data_dir, expected = request.getfixturevalue(data), []
+    for body in (row["body"] for row in rows_of(data_dir, "edge_requests")):
+        if event := rules.coerced_row(body):
+            narrow = [None if isinstance(value, int) and value >= 2**31 else value for value in event]
+            expected += [("lake", *narrow, 0), ("archive", *event, len(rules.unknown_fields(body)))]
+    assert bag(queries.lenient_ingest_routes(spark, data_dir)) == bag(expected)

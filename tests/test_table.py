@@ -1,9 +1,13 @@
 """Writes to a table are whole, happen once, and fit its schema."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import date
+from itertools import count
+from pathlib import Path
 
-import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -14,9 +18,11 @@ from playlake.schema import JSON_NAMES
 from playlake.sources.enforcement import SchemaMismatch
 from playlake.sources.files import line_table
 from playlake.sources.lake import lake_table, read_lake
-from playlake.sources.table import DELETED, BatchMark, Table, WriteConflict, write_new_table
+from playlake.sources.storage import Storage
+from playlake.sources.table import BatchMark, Table, WriteConflict, write_new_table
+from playlake.sources.upserts import upsert
 from tests.support.build import deliver, frame, lake_row
-from tests.support.compare import bag
+from tests.support.compare import as_it_lies, bag
 
 ROWS = [lake_row(), lake_row(), lake_row("", None, zone=None, rings=None, score=2**31 - 1)]
 
@@ -52,12 +58,11 @@ def test_a_new_table_refuses_a_path_that_has_rows(events, tmp_path):
     assert bag(table.read()) == bag(ROWS)
 
 
-def test_a_read_keeps_its_snapshot(lake, events):
-    first = lake.append(events)
+def test_a_read_does_not_see_later_appends(lake, events):
+    lake.append(events)
     snapshot = lake.read()
     lake.append(events)
-    compact(lake)
-    assert bag(snapshot) == bag(lake.read(first)) == bag(ROWS)
+    assert bag(snapshot) == bag(ROWS)
     assert bag(lake.read()) == bag(ROWS * 2)
 
 
@@ -70,11 +75,11 @@ def test_a_marked_batch_is_taken_once_even_after_compaction(lake, events):
 
 
 def test_a_failed_write_leaves_nothing(spark, tmp_path):
-    table = Table(spark, str(tmp_path)).create("id BIGINT")
+    table = Table(spark, str(tmp_path / "table")).create("id BIGINT")
     with pytest.raises(PySparkException):
         table.append(spark.range(0, 1_000, 1, 4).where("IF(id = 999, raise_error('lost'), true)"))
     assert table.read().count() == 0
-    assert list(tmp_path.glob("commit=*/*.parquet")) == []
+    assert list(tmp_path.rglob("*.parquet")) == []
 
 
 def test_tasks_that_die_halfway_and_run_again_double_nothing(spark, tmp_path):
@@ -90,36 +95,58 @@ def test_tasks_that_die_halfway_and_run_again_double_nothing(spark, tmp_path):
 
 def test_files_that_streams_read_are_never_rewritten(spark, tmp_path):
     archive = line_table(spark, str(tmp_path))
-    before = archive.append(spark.range(0, 4, 1, 4).selectExpr("string(id) AS line_text"))
+    archive.append(spark.range(0, 4, 1, 4).selectExpr("string(id) AS line_text"))
     with pytest.raises(ValueError, match="read as a stream"):
         compact(archive)
-    assert archive.head() == before
-
-
-def test_a_keyed_table_is_merged_whole_only_once_it_has_doubled(spark, tmp_path):
-    table = Table(spark, str(tmp_path)).create("id BIGINT, v INT", keys=["id"])
-
-    def upsert_and_compact(keys: int, value: int) -> list[str]:
-        table.append(spark.range(0, keys, 1, 1).selectExpr("id", f"{value} AS v"))
-        compact(table, target_file_bytes=50_000)
-        return table.head().folders
-
-    (base,) = upsert_and_compact(20_000, 1)
-    upsert_and_compact(10, 2)
-    assert upsert_and_compact(5, 3)[:-1] == [base]
-    assert bag(table.read().groupBy("v").count()) == bag([(1, 19_990), (2, 5), (3, 5)])
-    assert len(upsert_and_compact(30_000, 4)) == 1
-    assert bag(table.read().groupBy("v").count()) == bag([(4, 30_000)])
-
+    assert len(archive.read().inputFiles()) == 4
 
-def test_writers_that_race_all_get_their_commit(spark, tmp_path):
-    def append(number: int) -> int:
-        return Table(spark, str(tmp_path)).create("id BIGINT").append(spark.range(number, number + 1)).number
 
+def test_threads_that_race_all_get_their_batch_in(spark, tmp_path):
+    Table(spark, str(tmp_path)).create("id BIGINT")
     with ThreadPoolExecutor(6) as pool:
-        numbers = list(pool.map(append, range(12)))
-    assert sorted(numbers) == list(range(1, 13))
-    assert bag(Table(spark, str(tmp_path)).read()) == bag((number,) for number in range(12))
+        list(pool.map(lambda n: Table(spark, str(tmp_path)).append(spark.range(n, n + 1)), range(12)))
+    assert Table(spark, str(tmp_path)).resume().writes == 12
+    assert as_it_lies(spark, str(tmp_path)) == bag((number,) for number in range(12))
+
+
+def test_an_append_neither_lists_the_table_nor_adds_to_its_bookkeeping(lake, events, monkeypatch):
+    listed, visible_names = [], Storage.visible_names
+    monkeypatch.setattr(Storage, "visible_names", lambda *args: listed.append(args[1]) or visible_names(*args))
+    sizes = []
+    for batch_id in range(3):
+        lake.append(events, BatchMark("writer", batch_id))
+        sizes.append({path.name: path.stat().st_size for path in Path(f"{lake.path}.work").iterdir()})
+    assert lake.path not in listed
+    assert sizes[0] == sizes[-1]
+
+
+@pytest.mark.parametrize("job", ["append", "replace_parts", "compact"])
+def test_a_write_that_dies_at_any_move_is_finished_or_undone(spark, tmp_path, monkeypatch, job):
+    schema, move = "part INT, text STRING", Storage.move
+    large = (1, "".join(map(str, range(3_000))))
+    old, new = [large, (1, "a"), (1, "b"), (2, "c"), (2, "d")], [(1, "e"), (3, "f")]
+    expected = {"append": old + new, "replace_parts": old[3:] + new, "compact": old}[job]
+
+    def write(table: Table) -> None:
+        if job == "compact":
+            compact(table, target_file_bytes=8_000)
+        else:
+            getattr(table, job)(literal_rows(spark, new, schema), mark=BatchMark("writer", 0))
+
+    for fatal_move in count():
+        table = Table(spark, str(tmp_path / str(fatal_move))).create(schema, partition_by="part")
+        for number, (part, text) in enumerate(old):
+            Path(table.path, f"part={part}").mkdir(exist_ok=True)
+            pq.write_table(pa.table({"text": [text]}), f"{table.path}/part={part}/{number}.parquet")
+        moves = iter([move] * fatal_move)
+        with monkeypatch.context() as patch, suppress(StopIteration):
+            patch.setattr(Storage, "move", lambda *args, moves=moves: next(moves)(*args))
+            write(table)
+            break
+        write(table)
+        assert as_it_lies(spark, table.path, "part", "text") == bag(expected)
+    assert fatal_move > 2
+    assert as_it_lies(spark, table.path, "part", "text") == bag(expected)
 
 
 @pytest.mark.parametrize(
@@ -132,10 +159,11 @@ def test_writers_that_race_all_get_their_commit(spark, tmp_path):
     ],
 )
 def test_a_batch_that_does_not_fit_is_refused_whole(lake, events, columns, named_column):
-    before = lake.append(events)
+    lake.append(events)
+    before = lake.resume()
     with pytest.raises(SchemaMismatch, match=named_column):
         lake.append(events.selectExpr(*columns))
-    assert lake.head() == before
+    assert lake.resume() == before
     assert bag(lake.read()) == bag(ROWS)
 
 
@@ -144,30 +172,28 @@ def test_columns_match_by_name_and_optional_ones_may_be_absent(lake, events):
     assert bag(lake.read()) == bag((*row[:4], None, *row[5:]) for row in ROWS)
 
 
-def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
-    table = Table(spark, str(tmp_path)).create("k STRING, v INT", keys=["k"])
-    changes = f"k STRING, v INT, {DELETED} BOOLEAN"
-    table.append(literal_rows(spark, [("a", 1, False), ("b", 1, False), (None, 1, False)], changes))
-    table.append(literal_rows(spark, [("b", 1, True), (None, 2, False)], changes))
-    assert bag(table.read()) == bag([("a", 1), (None, 2)])
-
-    # An upsert that lands while older rows are being rewritten must still win.
-    before = table.head()
-    table.append(literal_rows(spark, [("a", 3, False)], changes))
-    table.rewrite(before.folders, table.stored_rows(before, before.folders))
-    assert bag(table.read()) == bag([("a", 3), (None, 2)])
+def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
+    schema = "part INT, k STRING, v INT"
+    table = Table(spark, str(tmp_path)).create(schema, partition_by="part")
+    upsert(table, literal_rows(spark, [(1, "a", 1), (1, None, 1), (2, "b", 1)], schema), keys=["k"])
+    untouched = table.read(["part=2"]).inputFiles()
+    upsert(table, literal_rows(spark, [(1, None, 2), (3, "c", 2)], schema), keys=["k"])
+    rows = as_it_lies(spark, table.path, "k", "v")
+    assert rows == bag([("a", 1), (None, 2), ("b", 1), ("c", 2)])
+    assert table.read(["part=2"]).inputFiles() == untouched
 
 
-def test_two_rewrites_of_the_same_files_cannot_both_commit(lake, events):
-    before = lake.append(events)
-    lake.rewrite(before.folders, lake.stored_rows(before, before.folders))
+def test_a_rewrite_is_refused_if_rows_were_added_meanwhile(lake, events):
+    lake.append(events)
+    before, rows = lake.resume(), lake.read()
+    lake.append(events)
     with pytest.raises(WriteConflict, match="another job"):
-        lake.rewrite(before.folders, lake.stored_rows(before, before.folders))
-    assert bag(lake.read()) == bag(ROWS)
+        lake.replace_files({"": None}, rows, before)
+    assert bag(lake.read()) == bag(ROWS * 2)
 
 
 def test_of_two_writes_that_build_on_the_same_notes_one_is_refused(lake, events):
-    before = lake.head()
+    before = lake.resume()
     lake.append(events, notes={"next": 3}, based_on=before)
     with pytest.raises(WriteConflict):
         lake.append(events, notes={"next": 3}, based_on=before)
@@ -178,19 +204,16 @@ def test_days_are_replaced_one_by_one(spark, tmp_path):
     monday, tuesday, schema = date(2026, 3, 2), date(2026, 3, 3), "day DATE, v INT"
     table = Table(spark, str(tmp_path)).create(schema, partition_by="day")
     table.append(literal_rows(spark, [(monday, 1), (tuesday, 1), (None, 1)], schema))
-    table.replace_partitions(literal_rows(spark, [(tuesday, 2)], schema), emptied=[None])
-    assert bag(table.read()) == bag([(monday, 1), (tuesday, 2)])
+    table.replace_parts(literal_rows(spark, [(tuesday, 2)], schema), table.parts_of(table.read().where("day IS NULL")))
+    assert as_it_lies(spark, table.path, "day", "v") == bag([(monday, 1), (tuesday, 2)])
 
 
-def test_another_engine_reads_the_current_paths(lake, events):
+def test_other_engines_read_a_compacted_table_as_it_lies(spark, lake, events):
     lake.append(events)
     lake.append(events)
-    compact(lake)
-    files = [f"{path}/*.parquet" for path in lake.paths()]
-    outside = duckdb.sql(f"FROM read_parquet({files}, hive_partitioning = false)")
-    assert bag(outside.fetchall()) == bag(ROWS * 2)
-    assert len(lake.retired_paths()) == 3
-    assert not set(lake.retired_paths()) & set(lake.paths())
+    assert compact(lake).files_after == len(list(Path(lake.path).rglob("*.parquet"))) == 1
+    assert as_it_lies(spark, lake.path) == bag(ROWS * 2)
+    assert bag(spark.read.parquet(lake.retired_path, recursiveFileLookup=True)) == bag(ROWS * 2)
 
 
 def test_a_foreign_lake_may_use_the_json_names(spark, events, tmp_path):
