@@ -46,8 +46,8 @@ _PAIRS_PER_MERGE = 2**19
 class PitmanYorSettings:
     """The priors of the context restaurants and their parent, the sweeps, and the training text per block."""
 
-    discount: float = 0.9
-    strength: float = 10.0
+    discount: float = 0.75
+    strength: float = 1.0
     parent_discount: float = 0.7
     parent_strength: float = 10.0
     burn_in: int = 2
