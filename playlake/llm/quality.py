@@ -68,7 +68,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 8192, dimensions: int = 48, neighbours: int = 15
+    docs: DataFrame, labels: DataFrame, max_examples: int = 8192, dimensions: int = 48, neighbours: int = 5
 ) -> QualityModel:
     """Learn from the ``text`` of those ``docs`` to which ``labels`` (``doc_id``, ``label``) gives 0 or 1.
 
