@@ -87,7 +87,9 @@ class LanguageModel:
         copies = steps.store(loads.groupBy("block").agg(F.ceil(F.sum("tokens") / task_tokens).alias("copies")))
         blocks = self.blocks.join(copies, "block").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
         parcels = texts.mapInArrow(partial(_token_parcels, side=self.side), PARCEL_SCHEMA)
-        parcels = parcels.join(copies, "block").withColumn("copy", F.pmod(F.xxhash64("tags"), "copies"))
+        # A task that runs again may cut its parcels differently, but sends the same tokens to the same copy.
+        parcels = parcels.withColumn("sender", F.spark_partition_id()).join(copies, "block")
+        parcels = parcels.withColumn("copy", F.pmod("sender", "copies"))
         blocks, parcels = blocks.drop("copies"), parcels.drop("copies")
         cells = blocks.groupBy("block", "copy").cogroup(parcels.groupBy("block", "copy"))
         return cells.applyInArrow(partial(_score_block, smoothing=self.smoothing), from_arrow_schema(_BLOCK_RESULT))
