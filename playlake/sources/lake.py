@@ -27,7 +27,8 @@ def read_lake(spark: SparkSession, path: str, table_format: str = "parquet") ->
     like the JSON fields.
     """
     table = Table(spark, path)
-    rows = _whole_batches(table) if table.exists() else spark.read.load(path, table_format)
+    is_ours = table.exists() and not table.layout.taken_over
+    rows = _whole_batches(table) if is_ours else spark.read.load(path, table_format)
     return rows.withColumnsRenamed({field.json_name: field.column for field in FIELDS})
 
 

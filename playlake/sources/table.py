@@ -43,12 +43,13 @@ class BatchMark(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """What never changes about a table."""
+    """A table's columns and folders. Others may go on writing to one that was ``taken_over``."""
 
     schema_json: dict
     file_format: str = "parquet"
     partition_by: str | None = None
     append_only: bool = False
+    taken_over: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -100,8 +101,12 @@ class Table:
         return self
 
     def take_over(self) -> Self:
-        """Make a table of the Parquet files that lie at the path, unless they are one. No file is touched."""
-        if self.exists():
+        """Make a table of the Parquet files that lie at the path, unless they are one. No file is touched.
+
+        The columns are looked up each time, as the files' own writer may have added some.
+        """
+        self.resume()
+        if self.exists() and not self.layout.taken_over:
             return self
         if not (names := self._storage.visible_names(self.path)):
             raise FileNotFoundError(f"there is no table at {self.path}")
@@ -112,7 +117,7 @@ class Table:
         # As text, the values of the dividing column lead back to the very same folder names.
         with default_settings(self.spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
             schema = self.spark.read.parquet(self.path, mergeSchema=True).schema
-        self._begin(Layout(schema.jsonValue(), partition_by=column if divided else None))
+        self._begin(Layout(schema.jsonValue(), partition_by=column if divided else None, taken_over=True))
         return self
 
     @cached_property
@@ -242,6 +247,7 @@ class Table:
     def _begin(self, layout: Layout) -> None:
         self._storage.make_folder(self.path)
         self._storage.write_text(f"{self._work}/layout.json", json.dumps(layout._asdict()))
+        self.layout = layout
 
     def _saved(self) -> tuple[Progress, Move | None]:
         if not self._storage.exists(path := f"{self._work}/progress.json"):

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.jobs.compaction import TARGET_FILE_BYTES, compact
+from playlake.jobs.maintenance import fit_for
 from playlake.session import default_settings, parallelism
 from playlake.sources.scratch import cached
 from playlake.sources.table import BatchMark, Table
@@ -85,7 +86,8 @@ def start_splitting(
     def write(batch: DataFrame, mark: BatchMark) -> None:
         with cached(batch):
             for table, condition in outputs.items():
-                append_compacting(table, batch.where(condition).selectExpr(*table.layout.schema.names), mark)
+                rows = fit_for(table, batch.where(condition))
+                append_compacting(table, rows.selectExpr(*table.layout.schema.names), mark)
 
     return start_batches(stream, write, checkpoint, trigger)
 

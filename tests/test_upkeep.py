@@ -47,6 +47,15 @@ def test_a_plain_parquet_folder_is_compacted_where_it_lies(spark, tmp_path):
     assert as_it_lies(spark, path) == bag(EVENTS)
 
 
+def test_compacting_a_plain_folder_keeps_its_subfolders_and_columns_added_later(spark, site):
+    rows = spark.range(0, 4, 1, 2).selectExpr("id", "if(id % 2 = 0, '01', 'a b+c/d') AS area")
+    for written in (rows, rows.selectExpr("*", "7 AS level")):
+        written.write.parquet(site / "plain", mode="append", partitionBy="area")
+        assert compact(Table(spark, site / "plain")).files_after == 2
+    expected = [(*row, level) for row in rows.collect() for level in (None, 7)]
+    assert bag(spark.read.parquet(site / "plain").select("id", "area", "level")) == bag(expected)
+
+
 def test_a_folder_with_its_own_list_of_files_is_not_compacted(spark, tmp_path):
     path = deliver(tmp_path / "lake", "lake_events", EVENTS)
     Path(path, "_spark_metadata").mkdir()
