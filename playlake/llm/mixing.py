@@ -200,6 +200,7 @@ def _pieces(sizes: DataFrame, quotas: DataFrame, settings: MixSettings) -> DataF
         .withColumn("block", F.expr(f"explode(sequence(start DIV {width}, (start + size - 1) DIV {width}))"))
         .withColumn("first_word", F.expr(f"greatest(block * {width} - start, 0)"))
         .withColumn("n_words", F.expr(f"least((block + 1) * {width} - start, size) - first_word"))
-        .join(chosen, ["origin", "block"])
+        # Spark would judge the chosen blocks by the few quotas they come from, and broadcast them.
+        .join(chosen.hint("merge"), ["origin", "block"])
         .select("row_id", "shard", "epoch", "size", "first_word", "n_words")
     )

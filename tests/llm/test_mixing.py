@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -77,7 +78,12 @@ def test_the_mixed_texts_hold_the_words_taken(mix, rows):
         assert words_of(part.text) == originals[part.doc_id][part.first_word : part.first_word + part.n_words]
     assert sum(part.n_words for part in parts if part.shard == 0) == 100 * 16
     assert sum(part.n_words for part in parts) == mix.usage().groupBy().sum("taken").first()[0]
-    assert "Python" not in plan_of(mix.documents())
+
+
+def test_the_blocks_are_neither_broadcast_nor_handed_to_python(mix):
+    plan = plan_of(mix.usage())
+    assert re.search(r"SortMergeJoin \[origin#\d+, block#", plan)
+    assert not re.search("Python|Arrow|Pandas", plan)
 
 
 def test_only_the_seed_changes_the_choice(spark, mix, rows):
