@@ -7,7 +7,7 @@ was written: the empty text for a string, the exact spelling for a number, ``tru
 ``null``, compact JSON with every number as sent for a container, and SQL null for a missing member.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,19 +39,37 @@ _OPTIONS = {
 }
 
 
-def read_values(text: Column, names: Iterable[str]) -> Column:
-    """The named members of the first JSON value: strings decoded, anything else as JSON; the last repeat wins."""
-    return F.from_json(_with_short_names(text), _shape(names), _OPTIONS)
+def read_typed(text: Column, types: Mapping[str, str]) -> Column:
+    """The named members of the first JSON value in the given SQL types; the last repeat of a name wins."""
+    return F.from_json(_with_short_names(text), _shape(types), _OPTIONS)
 
 
-def read_tokens(text: Column, names: Sequence[str]) -> Column:
-    """The tokens of the named members of the first JSON value."""
+def failed(typed: Column) -> Column:
+    """Whether ``read_typed`` met broken JSON, or a value that it could not convert."""
+    return typed[_ERROR].isNotNull()
 
-    def tokens(marked: Column) -> Column:
-        return F.struct(*(token_of(_as_sent(marked[f":{name}"])).alias(name) for name in names))
 
-    shape = _shape(f":{name}" for name in names)
-    return _let(F.from_json(_marked(_with_short_names(text)), shape, _OPTIONS), tokens)
+def may_be_no_string(value: Column) -> Column:
+    """Whether a member that ``read_typed`` gave as text may have been a number, a boolean or a container."""
+    # Plain comparisons spare the pattern for names, dates and UUIDs, which is nearly everything.
+    signs_fit = ~value.contains("-") | value.startswith("-") | value.contains("E-")
+    like_number = (value < ":") & signs_fit & value.rlike(r"\A-?[\d.]++(?:E-?\d++)?+\z")
+    return like_number | is_container(value) | value.isin("true", "false", '"Infinity"', '"-Infinity"')
+
+
+def read_exactly(text: Column, names: Sequence[str]) -> Column:
+    """Whether the first JSON value ``is_object``, and the ``values`` and ``tokens`` of its named members."""
+
+    def views(marked: Column) -> Column:
+        members = {name: marked[f":{name}"] for name in names}
+        return F.struct(
+            starts_with_object(text, marked).alias("is_object"),
+            F.struct(*(_decoded(member).alias(name) for name, member in members.items())).alias("values"),
+            F.struct(*(token_of(_as_sent(member)).alias(name) for name, member in members.items())).alias("tokens"),
+        )
+
+    shape = _shape({f":{name}": "STRING" for name in names})
+    return _let(F.from_json(_marked(_with_short_names(text)), shape, _OPTIONS), views)
 
 
 def token_of(value_text: Column) -> Column:
@@ -60,8 +78,8 @@ def token_of(value_text: Column) -> Column:
 
 
 def starts_with_object(text: Column, values: Column) -> Column:
-    """Whether the first JSON value of ``text`` is a complete object, given its ``read_values``."""
-    return text.isNotNull() & text.rlike(rf"\A[{_BLANK}]*+\{{") & values[_ERROR].isNull()
+    """Whether the first JSON value of ``text`` is a complete object that ``read_typed`` could convert."""
+    return text.isNotNull() & (text.startswith("{") | text.rlike(rf"\A[{_BLANK}]*+\{{")) & ~failed(values)
 
 
 def ends_with_first_object(text: Column) -> Column:
@@ -72,7 +90,7 @@ def ends_with_first_object(text: Column) -> Column:
     """
     closes_once = text.rlike(rf"\A[^{_CLOSE}]*+{_CLOSE}[{_BLANK}]*+\z")
     shortened = F.regexp_replace(text, rf"[^{_BLANK}][{_BLANK}]*+\z", "")
-    return closes_once | ~starts_with_object(shortened, read_values(shortened, ["any"]))
+    return closes_once | ~_let(read_typed(shortened, {}), lambda read: starts_with_object(shortened, read))
 
 
 def without_blanks(text: Column) -> Column:
@@ -159,8 +177,8 @@ def quoted(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def _shape(names: Iterable[str]) -> str:
-    return ", ".join(f"`{name}` STRING" for name in (*names, _ERROR))
+def _shape(types: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in {**types, _ERROR: "STRING"}.items())
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -189,6 +207,11 @@ def _as_sent(marked: Column) -> Column:
     )
 
 
+def _decoded(marked: Column) -> Column:
+    """Like ``_as_sent``, but a string loses its quotes and escapes, and null is SQL null."""
+    return F.when(marked.startswith(":"), F.substr(marked, F.lit(2))).when(marked != "null:", _as_sent(marked))
+
+
 def _member(name: Column, place: Column, text: Column) -> Column:
     return F.struct(name.alias("name"), place.alias("place"), text.alias("text"))
 

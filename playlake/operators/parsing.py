@@ -89,7 +89,7 @@ def _lake_columns(counter_type: str) -> list[Column]:
 
 
 def _opened_events(records: DataFrame, column: str) -> DataFrame:
-    return payloads.opened(records, column).where(_is_event())
+    return payloads.opened(records, column, spot_plain=False).where(_is_event())
 
 
 def _counter(field: Field) -> Column:
@@ -97,9 +97,6 @@ def _counter(field: Field) -> Column:
 
 
 def _text(field: Field) -> Column:
-    """Numbers, nested ones too, keep the spelling of the token, where the decoded value has 1.5 for 1.50."""
-    token = payloads.token(field)
-    as_sent = F.when(json_text.is_number(token) | json_text.is_container(token), token).otherwise(payloads.value(field))
-    text = payloads.plain_or(field, as_sent)
+    text = payloads.plain_or(field, payloads.value(field))
     # An event never lacks a required field; saying so in the type spares a table its null check.
     return F.coalesce(text, F.lit("")) if field in REQUIRED_IN_LAKE else text

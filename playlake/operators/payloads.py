@@ -1,9 +1,11 @@
 """Reads the fields of event JSON, for the edge's validation and the lake's parse alike.
 
-Nearly every payload is *plain*: the eight fields in order, compact, without escapes and with small
-counters. One pattern match proves it valid under every rule, and counting its quotes finds each of its
-fields. Any other payload is *odd* and is parsed once. Only if one of the eight names is followed by an
-unusual value is it parsed again, for the token view of :mod:`playlake.functions.json_text`.
+A payload is parsed once, in the fields' own types. Only if a value leaves doubt about how it was written is it
+read again, in the two exact views of :mod:`playlake.functions.json_text`.
+
+The edge has more to check, so it first sets apart the *plain* payloads from the *odd* ones: the eight fields in
+order, compact, without escapes and with small counters. One pattern match proves such a payload valid under
+every rule, and counting its quotes finds each of its fields.
 
 The expressions here refer to working columns with fixed names, so each needs building only once.
 """
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import json_text
-from playlake.functions.columns import built_once
+from playlake.functions.columns import any_of, built_once
 from playlake.functions.frames import computed_once
 from playlake.schema import FIELDS, JSON_NAMES, Field
 
@@ -21,8 +23,8 @@ IS_PLAIN = "_is_plain"
 ODD_TEXT = "_odd_text"
 MEMBERS = "_members"
 _TEXT = "_text"
-_VALUES = "_values"
-_TOKENS = "_tokens"
+_TYPED = "_typed"
+_EXACT = "_exact"
 
 # Java matches a list of single characters much faster than a range of them.
 _CONTROL_CHARACTERS = "".join(rf"\x{code:02x}" for code in range(0x20))
@@ -36,36 +38,31 @@ _PLAIN_STRING = rf'"[^"\\{_CONTROL_CHARACTERS}]*+"'
 _PLAIN_COUNTER = "(?:0|[1-9][0-9]{0,8}+)"
 _PLAIN_FORM = rf"\A\{{{_plain_members(_PLAIN_STRING, _PLAIN_COUNTER)}\}}\z"
 
-# Finds what may hide a field's type from its decoded value: an escape that could spell part of a name, or one of
-# the eight names before anything but a string or a small counter.
-_TEXT_NAMES, _COUNTER_NAMES = (
-    "|".join(field.json_name for field in FIELDS if field.is_counter == counters) for counters in (False, True)
-)
-_DOUBTFUL = rf'"(?:(?:{_TEXT_NAMES})"(?!: ?")|(?:{_COUNTER_NAMES})"(?!: ?{_PLAIN_COUNTER}[,\x7d]))'
-_LETTER_ESCAPE = r"\\u00[4-7]"
-
 # How every plain payload splits at its quotes.
 _PLAIN_PIECES = _plain_members('""', "0").split('"')
 
 
-def opened(rows: DataFrame, column: str) -> DataFrame:
+def opened(rows: DataFrame, column: str, spot_plain: bool = True) -> DataFrame:
     """Add the working columns for the payloads in ``column``, which holds text or UTF-8 bytes.
 
-    Bytes that are no UTF-8 are read as replacement characters, so that none reach a text column.
+    Bytes that are no UTF-8 are read as replacement characters, so that none reach a text column. Without
+    ``spot_plain`` all payloads are treated as odd, which is cheaper if they only have to be parsed.
     """
     text = F.col(_TEXT)
     told_apart = (
         rows.withColumn(_TEXT, F.make_valid_utf8(F.col(column).cast("string")))
-        .withColumn(IS_PLAIN, text.rlike(_PLAIN_FORM).eqNullSafe(True))
+        .withColumn(IS_PLAIN, text.rlike(_PLAIN_FORM).eqNullSafe(True) if spot_plain else F.lit(False))
         .withColumn(ODD_TEXT, F.when(~F.col(IS_PLAIN), text))
+        .withColumn(_TYPED, _typed_view())
     )
-    return computed_once(told_apart, {IS_PLAIN: F.col(IS_PLAIN), **_json_views()})
+    return computed_once(told_apart, {IS_PLAIN: F.col(IS_PLAIN), _TYPED: F.col(_TYPED), _EXACT: _exact_views()})
 
 
 @built_once
 def is_object() -> Column:
     """Whether the payload's first JSON value is a complete object."""
-    return F.col(IS_PLAIN) | json_text.starts_with_object(F.col(ODD_TEXT), F.col(_VALUES))
+    converted = json_text.starts_with_object(F.col(ODD_TEXT), F.col(_TYPED))
+    return F.col(IS_PLAIN) | F.coalesce(F.col(_EXACT)["is_object"], converted)
 
 
 @built_once
@@ -77,14 +74,16 @@ def is_only_object() -> Column:
 @built_once
 def token(field: Field) -> Column:
     """How an odd payload writes the field."""
-    usual = value(field) if field.is_counter else F.left(value(field), F.lit(0))
-    return F.coalesce(F.col(_TOKENS)[field.json_name], usual)
+    typed = _typed_text(field)
+    return F.when(F.isnull(_EXACT), typed if field.is_counter else F.left(typed, F.lit(0))).otherwise(
+        F.col(_EXACT)["tokens"][field.json_name]
+    )
 
 
 @built_once
 def value(field: Field) -> Column:
-    """The decoded field of an odd payload."""
-    return F.col(_VALUES)[field.json_name]
+    """The field of an odd payload: a string decoded, anything else as JSON with its numbers as sent."""
+    return F.when(F.isnull(_EXACT), _typed_text(field)).otherwise(F.col(_EXACT)["values"][field.json_name])
 
 
 def plain_or(field: Field, if_odd: Column) -> Column:
@@ -107,12 +106,26 @@ def _plain_piece(index: int) -> Column:
     return F.substring_index(F.substring_index(_TEXT, '"', -from_end), '"', 1)
 
 
+def _typed_text(field: Field) -> Column:
+    return F.col(_TYPED)[field.json_name].cast("string")
+
+
 @built_once
-def _json_views() -> dict[str, Column]:
-    text = F.col(ODD_TEXT)
-    is_doubtful = text.rlike(_DOUBTFUL) | (text.contains("\\") & text.rlike(_LETTER_ESCAPE))
-    tokens = F.when(is_doubtful, json_text.read_tokens(text, JSON_NAMES))
-    return {_VALUES: json_text.read_values(text, JSON_NAMES), _TOKENS: tokens}
+def _typed_view() -> Column:
+    types = {field.json_name: "BIGINT" if field.is_counter else "STRING" for field in FIELDS}
+    return json_text.read_typed(F.col(ODD_TEXT), types)
+
+
+@built_once
+def _exact_views() -> Column:
+    """Null unless a value could not be converted, may not have been a string, or may have been a null."""
+    text, typed = F.col(ODD_TEXT), F.col(_TYPED)
+    is_doubtful = (
+        json_text.failed(typed)
+        | any_of(json_text.may_be_no_string(typed[field.json_name]) for field in FIELDS if not field.is_counter)
+        | (any_of(typed[name].isNull() for name in JSON_NAMES) & text.contains("null"))
+    )
+    return F.when(is_doubtful, json_text.read_exactly(text, JSON_NAMES))
 
 
 @built_once

@@ -222,4 +222,5 @@ def test_a_filter_on_parsed_columns_does_not_repeat_the_parse(spark, small_dir):
     events = parsing.parse_events(spark.read.parquet(f"{small_dir}/event_log.parquet"))
     filtered = events.where(" AND ".join(f"{column} IS NOT NULL" for column in LAKE_COLUMNS))
     assert plan_of(filtered).count("from_json(") == plan_of(events).count("from_json(") == 2
-    assert plan_of(filtered).count(r'\A\{"playerId"') == 1
+    entries = validation.accepted_entries(spark.read.parquet(f"{small_dir}/edge_requests.parquet"))
+    assert plan_of(entries).count(r'\A\{"playerId"') == 1
