@@ -58,14 +58,14 @@ def may_be_no_string(value: Column) -> Column:
 
 
 def read_exactly(text: Column, names: Sequence[str]) -> Column:
-    """Whether the first JSON value ``is_object``, and the ``values`` and ``tokens`` of its named members."""
+    """Whether the first JSON value ``is_object``, and arrays of its named members' ``values`` and ``tokens``."""
 
     def views(marked: Column) -> Column:
-        members = {name: marked[f":{name}"] for name in names}
+        members = F.array(*(marked[f":{name}"] for name in names))
         return F.struct(
             starts_with_object(text, marked).alias("is_object"),
-            F.struct(*(_decoded(member).alias(name) for name, member in members.items())).alias("values"),
-            F.struct(*(token_of(_as_sent(member)).alias(name) for name, member in members.items())).alias("tokens"),
+            F.transform(members, _decoded).alias("values"),
+            F.transform(members, lambda member: token_of(_as_sent(member))).alias("tokens"),
         )
 
     shape = _shape({f":{name}": "STRING" for name in names})
@@ -160,10 +160,11 @@ def may_repeat_names(text: Column) -> Column:
     return _may_exceed_parser(text) | _let(F.map_keys(F.from_json(text, _ALL_MEMBERS, _OPTIONS)), _has_repeats)
 
 
-def _may_exceed_parser(text: Column) -> Column:
-    """Whether ``text`` might hold a name too long for Spark to read, or a value too deep for it to write out."""
-    openers = F.length(F.regexp_replace(text, r"[^\[\x7b]++", ""))
-    return (F.length(text) > _DEEPEST_OUTPUT) & ((openers >= _DEEPEST_OUTPUT) | (_with_short_names(text) != text))
+def count_names(text: Column) -> Column:
+    """The number of distinct names in the object that ``text`` starts with."""
+    parsed = F.map_keys(F.from_json(text, _ALL_MEMBERS, _OPTIONS))
+    names = F.when(_may_exceed_parser(text), _split_members(text)["name"]).otherwise(parsed)
+    return F.array_size(F.array_distinct(names))
 
 
 def write_object(member_array: Column) -> Column:
@@ -186,6 +187,12 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _may_exceed_parser(text: Column) -> Column:
+    """Whether ``text`` might hold a name too long for Spark to read, or a value too deep for it to write out."""
+    openers = F.length(F.regexp_replace(text, r"[^\[\x7b]++", ""))
+    return (F.length(text) > _DEEPEST_OUTPUT) & ((openers >= _DEEPEST_OUTPUT) | (_with_short_names(text) != text))
+
+
 def _with_short_names(text: Column) -> Column:
     """Empties the valid names that are too long for the parser. No caller asks for such a member."""
     long_name = rf'"{_STRING_CHARACTER}{{{_LONGEST_NAME // 4},}}+"(?=[{_BLANK}]*+:)'

@@ -14,7 +14,9 @@ from playlake.sources.table import BatchMark, table_for
 
 def publish_requests(requests: DataFrame, log: Log, mark: BatchMark | None = None, coerce: bool = False) -> None:
     """Publish the accepted events keyed by player, each player's in order of arrival."""
-    messages = accepted_entries(requests, coerce).selectExpr(
+    # A sort reads its input twice to find its ranges. Sorting first keeps validation out of that, and the log's
+    # own sort then needs no shuffle.
+    messages = accepted_entries(requests.orderBy("received_at", "request_id"), coerce).selectExpr(
         "player_id AS msg_key",
         "entry_text AS msg_value",
         "received_at AS logged_at",

@@ -44,9 +44,10 @@ def parse_wide_events(records: DataFrame, column: str = "msg_value", keep: Seque
 
 def with_event_fields(lines: DataFrame, column: str, fields: Sequence[Field]) -> DataFrame:
     """Add some lake columns to lines of event JSON, and ``field_count``, the distinct names of each."""
-    return payloads.with_members(payloads.opened(lines, column), where=payloads.is_object()).select(
+    names = json_text.count_names(F.col(payloads.ODD_TEXT))
+    return payloads.opened(lines, column).select(
         *(_lake_column(field, "int") for field in fields),
-        F.when(F.col(payloads.IS_PLAIN), len(FIELDS)).otherwise(F.array_size(payloads.MEMBERS)).alias("field_count"),
+        F.when(F.col(payloads.IS_PLAIN), len(FIELDS)).otherwise(names).alias("field_count"),
         *lines.columns,
     )
 

@@ -76,14 +76,14 @@ def token(field: Field) -> Column:
     """How an odd payload writes the field."""
     typed = _typed_text(field)
     return F.when(F.isnull(_EXACT), typed if field.is_counter else F.left(typed, F.lit(0))).otherwise(
-        F.col(_EXACT)["tokens"][field.json_name]
+        F.col(_EXACT)["tokens"][FIELDS.index(field)]
     )
 
 
 @built_once
 def value(field: Field) -> Column:
     """The field of an odd payload: a string decoded, anything else as JSON with its numbers as sent."""
-    return F.when(F.isnull(_EXACT), _typed_text(field)).otherwise(F.col(_EXACT)["values"][field.json_name])
+    return F.when(F.isnull(_EXACT), _typed_text(field)).otherwise(F.col(_EXACT)["values"][FIELDS.index(field)])
 
 
 def plain_or(field: Field, if_odd: Column) -> Column:

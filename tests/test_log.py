@@ -9,11 +9,12 @@ from playlake.jobs.edge import publish_requests
 from playlake.operators.log_health import offset_gaps
 from playlake.plans.edge import queries
 from playlake.session import default_settings
+from playlake.sources.dataset import Dataset
 from playlake.sources.log import FileLog, open_log
-from playlake.sources.table import BatchMark
+from playlake.sources.table import BatchMark, Table
 from tests.support import rules
 from tests.support.build import at, deliver, frame, log_record, payload, rows_of
-from tests.support.compare import bag
+from tests.support.compare import bag, plan_of
 
 
 def assert_is_keyed_log(records: list) -> None:
@@ -79,6 +80,14 @@ def test_later_batches_continue_the_offsets_and_keys_spread_evenly(spark, tmp_pa
     assert min(Counter(record.log_partition for record in records).values()) > 500
 
 
+def test_a_publication_shuffles_once_and_validates_afterwards(spark, small_dir, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Table, "append", lambda table, rows, *args, **options: plans.append(plan_of(rows)))
+    publish_requests(Dataset(spark, small_dir).requests, FileLog(spark, str(tmp_path)))
+    after_shuffle, before_shuffle = plans[0].split("Exchange")
+    assert "from_json" in after_shuffle and "from_json" not in before_shuffle
+
+
 def test_a_hot_player_keeps_their_order_over_many_tasks_and_seven_partitions(spark, tmp_path):
     rows = [(n, at(-n), payload("shared" if n % 2 else f"player {n}")) for n in range(600)]
     log = open_log(spark, str(tmp_path), partitions=7)
