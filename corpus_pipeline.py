@@ -1,6 +1,7 @@
 """Turns the documents of a corpus folder into a training mix, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given, further
+ones included. Every stage reads whole texts of any length, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +17,45 @@ from playlake.llm.quality import PASS_MARK, fit_quality_model
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the corpus's labelled examples vote down, and those without words."""
+    """Drop the documents that the corpus's labelled examples vote down.
+
+    Null and blank texts go, a score exactly at the pass mark stays, and repeated rows share their fate.
+    """
     corpus = Corpus(spark, sf_dir)
     model = fit_quality_model(corpus.read("documents"), corpus.quality_labels())
     return docs.where(model.score("text") >= PASS_MARK)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each source's boilerplate lines. Copies count once here, as the next stage is to keep one of them."""
+    """Cut each source's boilerplate lines and count ``n_chars`` again. Every row stays, null texts as they are.
+
+    Copies count once here, as the next stage is to keep one of them. Null sources form one source.
+    """
     return _with_fresh_lengths(remove_boilerplate(docs, count_copies_once=True, count_as=None))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id.
+
+    Of repeated rows one stays, a null id counts as the largest, and texts without words link with nothing.
+    """
     return drop_near_copies(docs, width=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item, or all of a shorter one.
+
+    Each row is judged by its own text, whatever its id; null and empty texts stay.
+    """
     return drop_contaminated(docs, Corpus(spark, sf_dir).read("benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources weigh 5, 2, 1 in turn, and deal them to shards."""
+    """Repeat or leave out documents until the sources weigh 5, 2, 1 in turn, and deal them to shards.
+
+    Texts without words are left out, null sources come last, and repeated rows are separate documents. The
+    columns of ``Mix.documents`` are added.
+    """
     return _with_fresh_lengths(Mix(docs, cyclic_weights(5, 2, 1)).documents())
 
 
@@ -52,10 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written to the shared folder and read again.
-
-    Nulls, repeated rows and further columns pass as each operator describes, and no documents give no mix.
-    """
+    """Apply all stages to the documents. Each result is written to the shared folder and read again."""
     docs = Corpus(spark, sf_dir).read("documents")
     for _, stage in STAGES:
         docs = keep(stage(spark, docs, sf_dir))
