@@ -9,6 +9,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,7 +78,7 @@ def find_slices(
         # As a literal, a long array would be spelled out many times over in every description of the plan.
         cuts=spark.createDataFrame(found, search.schema).select("cuts").scalar(),
         cut_count=facts["cut_count"],
-        is_hot=_key_hash(keys).isin(facts["hot_keys"]),
+        is_hot=_names_one_of(found["cuts"][0].values, keys) & _key_hash(keys).isin(facts["hot_keys"]),
         has_large_tie=facts["has_large_tie"],
     )
 
@@ -107,5 +108,12 @@ def _cuts_in(sample: DataFrame, keys: Sequence[str], order: Sequence[str], step:
     )
 
 
+def _names_one_of(cuts: pa.StructArray, keys: Sequence[str]) -> Column:
+    """Whether a text in the first key is that of some cut. Unlike a test of hashes, this reaches a Parquet scan."""
+    if not keys or not pa.types.is_string(cuts.field(0).type):
+        return F.lit(True)
+    return F.isnull(keys[0]) | F.col(keys[0]).isin(cuts.field(0).unique().drop_null().to_pylist())
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)

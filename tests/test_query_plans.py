@@ -53,6 +53,12 @@ def test_the_search_for_gaps_reads_no_payload_and_orders_few_rows(spark, small_d
     assert log_health.unbroken_runs(records).count() < 5_000
 
 
+def test_the_hot_players_names_reach_the_scan_for_their_summaries(spark, small_dir, small_slices):
+    assert "PushedFilters: [Or(IsNull(player_id),In(player_id" in plan_of(
+        all_queries()["running_score"](spark, small_dir)
+    )
+
+
 def test_an_offset_range_reaches_the_scan(spark, small_dir):
     plan = plan_of(Dataset(spark, small_dir).log.read(end={1: 50}))
     assert re.search(r"PushedFilters: \[.*EqualTo\(log_partition,1\), LessThan\(log_offset", plan)
