@@ -1,3 +1,3 @@
 """Game event ingestion, lake upkeep and analytics on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

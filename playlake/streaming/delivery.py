@@ -1,7 +1,6 @@
 """Matches the request stream with the log stream to find accepted events that were not logged in time."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.functions import clock

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from playlake.jobs.compaction import compact
 from playlake.sources.lake import lake_table, read_lake
 from playlake.sources.table import Table
-from playlake.streaming import ingest
+from playlake.streaming import ingest, metrics
 from playlake.streaming.metrics import recording_batches
 from playlake.streaming.runner import catch_up, start_batches
 from tests.support.build import frame, lake_row, payload
@@ -95,3 +95,10 @@ def test_each_batch_is_recorded(spark, site):
     assert bag(counts) == bag([(0, 3, 2, 1), (1, 1, 0, 1)])
     for batch in batches.collect():
         assert batch.events_per_second == 1_000 * batch.written_rows / batch.duration_ms
+
+
+def test_figures_that_may_lack_batches_are_an_error(spark, site, monkeypatch):
+    monkeypatch.setattr(metrics, "_LAST_REPORT_SECONDS", 0.01)
+    with pytest.raises(TimeoutError), recording_batches(spark):
+        still_running = ingest.start_lake_writer(site.log, site / "lake", site / "checkpoint")
+    still_running.stop()
