@@ -12,15 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playlake.llm.bigram_grid import PARCEL_CHUNK_BYTES, PARCEL_SCHEMA, Dishes, Tokens, opened, unpack
+from playlake.llm.arrays import equal_runs, runs_within
+from playlake.llm.bigram_grid import PARCEL_CHUNK_BYTES, PARCEL_SCHEMA, Dishes, Tokens, opened, pack, unpack
 from playlake.llm.frames import Keyed, Steps, keep
 from playlake.llm.words import text_chunks
+from playlake.session import parallelism
 
 _SUMS = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
 _SUM_SCHEMA = pa.schema({"row_id": pa.int64()} | _SUMS)
 
-# A block returns sums per text, and the tokens that it has to leave to the vocabulary.
-_BLOCK_RESULT = pa.schema([*_SUM_SCHEMA, ("context", pa.int64()), ("word", pa.int64())])
+# A block answers each sending task with one parcel of sums per text. It also returns a row for each token that
+# it has to leave to the vocabulary.
+_BLOCK_RESULT = pa.schema(
+    {"sender": pa.int32(), "sums": pa.binary(), "row_id": pa.int64(), "context": pa.int64(), "word": pa.int64()}
+)
+
+_SUM_BYTES_AT_ONCE = 2**24
 
 
 class Smoothing(NamedTuple):
@@ -77,7 +84,8 @@ class LanguageModel:
         keyed = Keyed(docs)
         with Steps() as steps:
             results = steps.store(self._ask_blocks(keyed.select("text"), task_tokens, steps))
-            parts = results.where("word IS NULL").select(*_SUM_SCHEMA.names)
+            answers = results.where("sums IS NOT NULL").repartitionById(parallelism(docs.sparkSession), "sender")
+            parts = answers.select("sums").mapInArrow(_added_up, from_arrow_schema(_SUM_SCHEMA))
             parts = parts.unionByName(self._ask_vocabulary(results.where("word IS NOT NULL")))
             sums = keep(parts.groupBy("row_id").agg(*(F.sum(name).alias(name) for name in _SUMS)))
         return keyed.attach(sums.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))
@@ -122,28 +130,56 @@ def _token_parcels(batches: Iterator[pa.RecordBatch], *, side: int) -> Iterator[
         yield tokens.parcels(np.arange(len(tokens.blocks)), np.repeat(chunk["row_id"].to_numpy(), tokens.counts))
 
 
-def _score_block(blocks: pa.Table, parcels: pa.Table, *, smoothing: Smoothing) -> pa.Table:
-    samples = len(smoothing.unknown)
-    no_model = [np.empty(0, np.int64)] * (len(Dishes._fields) + 4)
-    *matrix, tables, totals, levels, codes = unpack(blocks["model"][0].as_py()) if len(blocks) else no_model
-    dishes = Dishes(*matrix)
-    totals, unigram = totals.reshape(-1, 1 + samples), levels.view(np.float64)[codes].reshape(-1, samples)
-    seated = np.append(dishes.customers - smoothing.discount * tables / samples, 0)
-    context_rows, word_columns = pd.Index(dishes.contexts), pd.Index(dishes.words)
-    entries = pd.Index(dishes.rows * len(dishes.words) + dishes.columns)
+class _Block:
+    """One of the model's blocks, unpacked for look-ups. A block that got no training pair has no row."""
+
+    def __init__(self, rows: pa.Table, smoothing: Smoothing) -> None:
+        samples = len(smoothing.unknown)
+        no_model = [np.empty(0, np.int64)] * (len(Dishes._fields) + 4)
+        *matrix, tables, totals, levels, codes = unpack(rows["model"][0].as_py()) if len(rows) else no_model
+        dishes = Dishes(*matrix)
+        self.totals = totals.reshape(-1, 1 + samples)
+        self.unigram = levels.view(np.float64)[codes].reshape(-1, samples)
+        self.contexts, self.words = pd.Index(dishes.contexts), pd.Index(dishes.words)
+        self._entries = pd.Index(dishes.rows * len(dishes.words) + dishes.columns)
+        # A pair without a dish is found at -1, which is the zero at the end.
+        self._seated = np.append(dishes.customers - smoothing.discount * tables / samples, 0)
 
+    def seated(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return self._seated[self._entries.get_indexer(rows * len(self.words) + columns)]
+
+
+def _score_block(blocks: pa.Table, parcels: pa.Table, *, smoothing: Smoothing) -> pa.Table:
+    block, parcels = _Block(blocks, smoothing), parcels.sort_by("sender")
     results = [_BLOCK_RESULT.empty_table()]
-    for contexts, words, row_ids in opened(parcels):
-        rows, columns = context_rows.get_indexer(contexts), word_columns.get_indexer(words)
-        here = (rows >= 0) & (columns >= 0)
-        rows, columns = rows[here], columns[here]
-        # A pair without a dish is found at -1, where ``seated`` ends with a zero.
-        found = entries.get_indexer(rows * len(dishes.words) + columns)
-        results.append(pa.table(smoothing.summed(row_ids[here], seated[found], totals[rows], unigram[columns])))
-        results.append(pa.table({"row_id": row_ids[~here], "context": contexts[~here], "word": words[~here]}))
+    for run in equal_runs(parcels["sender"].to_numpy()):
+        for contexts, words, row_ids in opened(parcels[run]):
+            rows, columns = block.contexts.get_indexer(contexts), block.words.get_indexer(words)
+            here = (rows >= 0) & (columns >= 0)
+            rows, columns = rows[here], columns[here]
+            sums = smoothing.summed(
+                row_ids[here], block.seated(rows, columns), block.totals[rows], block.unigram[columns]
+            )
+            results.append(pa.table({"sender": parcels["sender"][run][:1], "sums": [pack(*sums.values())]}))
+            results.append(pa.table({"row_id": row_ids[~here], "context": contexts[~here], "word": words[~here]}))
     return pa.concat_tables(results, promote_options="default").combine_chunks()
 
 
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All blocks' sums for a text come back to one task, where they become one row."""
+
+    def table_of(packed: bytes) -> pa.Table:
+        columns = zip(unpack(packed), _SUM_SCHEMA.types, strict=True)
+        return pa.table([pa.array(numbers).view(kind) for numbers, kind in columns], schema=_SUM_SCHEMA)
+
+    for batch in batches:
+        parcels = batch["sums"].to_pylist()
+        for run in runs_within(np.array(list(map(len, parcels))), _SUM_BYTES_AT_ONCE):
+            by_text = pa.concat_tables(map(table_of, parcels[run])).group_by("row_id", use_threads=False)
+            totals = by_text.aggregate([(name, "sum") for name in _SUMS])
+            yield from totals.rename_columns(_SUM_SCHEMA.names).to_batches()
+
+
 def _score_unseen(batches: Iterator[pa.RecordBatch], *, smoothing: Smoothing) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         totals, unigram = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("totals", "unigram"))
