@@ -165,12 +165,14 @@ def votes(finder: Finder, found: Column, before: Column, checked: Column) -> Col
     def announced(cues: str) -> Column:
         return before.rlike(rf"(?iU)\b(?:{cues})\b(?:\W+\w+){{0,2}}\W*$")
 
+    # No list is complete, so being absent from one speaks against a span only if nothing announces it.
+    unlisted = ~matches(finder.listed) & ~announced(finder.cues) & F.lit(finder.kind != "email")
     cast = {
         "regex_form": F.when(matches(finder.form), 1),
         "regex_check": F.when(checked, 1).when(~checked, -1),
         "regex_monotony": F.when(matches(r"^(?:(\S++) \1\b|\W*+([0-9])(?:\W*+\2)++$)"), -1),
         "gazetteer_listed": F.when(matches(finder.listed), 1),
-        "gazetteer_unlisted": F.when(~matches(finder.listed) & F.lit(finder.kind != "email"), -1),
+        "gazetteer_unlisted": F.when(unlisted, -1),
         "context_cue": F.when(announced(finder.cues), 1),
         "context_counter_cue": F.when(announced("|".join(_COUNTER_CUES)), -1),
     }

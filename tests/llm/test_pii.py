@@ -71,8 +71,11 @@ def test_base_spans_are_those_of_the_plain_patterns(spark):
         assert [(span.kind, span.start, span.end) for span in row.spans if span.base] == expected, row.text[:200]
 
 
-def test_votes_add_spans_and_leave_clean_texts_alone(spark):
-    found = find_personal_data(documents(spark, enumerate([*REDACTED, *CLEAN]))).documents
+@pytest.mark.parametrize("lopsided", [False, True])
+def test_votes_add_spans_and_leave_clean_texts_alone(spark, lopsided):
+    """Where junk far outnumbers personal data, the labelers that say no must not learn to overrule the rest."""
+    junk_and_keys = [CLEAN[2]] * 3_000 + [text for text in REDACTED if text.startswith("token")] * 200
+    found = find_personal_data(documents(spark, enumerate([*REDACTED, *CLEAN, *junk_and_keys * lopsided]))).documents
     masked = dict(found.select("text", redact(F.col("text"), F.col("spans"))).collect())
     assert masked == REDACTED | {text: text for text in CLEAN}
 
