@@ -26,7 +26,7 @@ _STATE_SCHEMA = "player_id STRING, last_time TIMESTAMP, current_score INT, zone_
 _STEP_EVENTS_PER_TASK = 2_000_000
 _MARKS_PER_BATCH = 2**32
 
-_LAST_OFFSETS = "last_offsets"
+_LAST_OFFSETS, _STEP_EVENTS = "last_offsets", "step_events"
 _SCORE_KEY = ["player_id", "log_partition"]
 _LAST_SCORE_SCHEMA = "player_id STRING, log_partition BIGINT, log_offset BIGINT, current_score INT"
 _ALERT_SCHEMA = (
@@ -73,6 +73,7 @@ def start_score_alerts(
     The table at ``state_path`` holds each player's last score per partition. It joins a batch as one more
     row before the player's events, so even a player who fills the batch is checked by many tasks at once.
     A backlog is judged in consecutive offset ranges of about ``step_events``, and a failure costs only one.
+    The first run fixes that size, so that a repeated batch is cut in the same places.
     """
     events = (
         parse_events(log.stream(in_order=True), keep=POSITION)
@@ -81,7 +82,9 @@ def start_score_alerts(
     )
     alerts = Table(events.sparkSession, table_path).create(_ALERT_SCHEMA)
     last_scores = player_table(events.sparkSession, state_path, _LAST_SCORE_SCHEMA)
-    step_events = step_events or _STEP_EVENTS_PER_TASK * parallelism(events.sparkSession)
+    if _STEP_EVENTS not in last_scores.resume().notes:
+        last_scores.annotate({_STEP_EVENTS: step_events or _STEP_EVENTS_PER_TASK * parallelism(events.sparkSession)})
+    step_events = last_scores.resume().notes[_STEP_EVENTS]
 
     def judge(step: DataFrame, mark: BatchMark, ranges: dict[int, range]) -> None:
         progress = last_scores.resume()
