@@ -9,10 +9,13 @@ import pyarrow as pa
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a one-to-one map of 64-bit integers that looks random."""
-    bits = values.view(np.uint64)
-    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-    return (bits ^ (bits >> 31)).view(np.int64)
+    bits = values.view(np.uint64) >> 30
+    bits ^= values.view(np.uint64)
+    bits *= 0xBF58476D1CE4E5B9
+    bits ^= bits >> 27
+    bits *= 0x94D049BB133111EB
+    bits ^= bits >> 31
+    return bits.view(np.int64)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

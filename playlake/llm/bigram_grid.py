@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 
@@ -20,12 +21,15 @@ PARCEL_CHUNK_BYTES = 4 * CHUNK_BYTES
 # The context of a text's first word, and its last token. No lower-cased word can be mistaken for it.
 _BOUNDARY = b"B"
 
+# A block has far fewer words than pairs. Hash tables of words start this small, to stay in the cache, and grow.
+_USUAL_WORDS = 2**14
+
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Arrays of 64-bit numbers as one value. Storing like bytes together lets small numbers compress well."""
     sizes = np.array([len(arrays), *(array.size for array in arrays)])
     numbers = np.concatenate([sizes, *(array.ravel().view(np.int64) for array in arrays)])
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.ravel(), 1)
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
@@ -39,6 +43,14 @@ def pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return scramble(contexts) + words
 
 
+def distinct_pairs(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each pair, equal where pairs are, and for each number the place of one such pair."""
+    codes, distinct = pd.factorize(pair_hashes(contexts, words))
+    examples = np.empty(len(distinct), np.int64)
+    examples[codes] = np.arange(len(codes))
+    return codes, examples
+
+
 class Tokens:
     """The tokens of a batch of texts: each word and one end per text, with its context and block."""
 
@@ -84,8 +96,8 @@ class Dishes(NamedTuple):
 
     @classmethod
     def of(cls, contexts: np.ndarray, words: np.ndarray, customers: np.ndarray) -> Self:
-        contexts, rows = np.unique(contexts, return_inverse=True)
-        words, columns = np.unique(words, return_inverse=True)
+        rows, contexts = pd.factorize(contexts, sort=True, size_hint=_USUAL_WORDS)
+        columns, words = pd.factorize(words, sort=True, size_hint=_USUAL_WORDS)
         order = np.argsort(rows * len(words) + columns)
         return cls(contexts, words, rows[order], columns[order], customers[order])
 

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from playlake.llm.bigram_grid import (
     PARCEL_SCHEMA,
     Dishes,
     Tokens,
+    distinct_pairs,
     opened,
     pack,
     pair_hashes,
@@ -193,28 +193,27 @@ def _counted_parcels(batches: Iterator[pa.RecordBatch], *, side: int) -> Iterato
     """Each distinct pair of a chunk once, tagged with its count."""
     for chunk in text_chunks(batches, PARCEL_CHUNK_BYTES):
         tokens = Tokens(chunk["text"], side)
-        codes, distinct = pd.factorize(pair_hashes(tokens.contexts, tokens.words))
-        examples = np.empty(len(distinct), np.int64)
-        examples[codes] = np.arange(len(codes))
+        codes, examples = distinct_pairs(tokens.contexts, tokens.words)
         yield tokens.parcels(examples, np.bincount(codes))
 
 
 def _count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Two rows for the task's block: all its dishes, and the ``repeated`` ones, whose seating is open."""
 
-    def merged(parts: list[pa.Table]) -> pa.Table:
-        by_pair = pa.concat_tables(parts).group_by(["context", "word"], use_threads=False)
-        return by_pair.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+    def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        contexts, words, counts = map(np.concatenate, zip(*parts, strict=True))
+        codes, examples = distinct_pairs(contexts, words)
+        return contexts[examples], words[examples], np.bincount(codes, counts).astype(np.int64)
 
-    parts: list[pa.Table] = []
+    parts: list[tuple[np.ndarray, ...]] = []
     for parcels in batches:
         block = parcels["block"][0].as_py()
         for pairs in opened(parcels):
-            parts.append(pa.table(list(pairs), ["context", "word", "count"]))
-            if sum(map(len, parts[1:])) > _PAIRS_PER_MERGE:
+            parts.append(pairs)
+            if sum(len(counts) for *_, counts in parts[1:]) > _PAIRS_PER_MERGE:
                 parts = [merged(parts)]
     if parts:
-        dishes = Dishes.of(*(column.to_numpy() for column in merged(parts).columns))
+        dishes = Dishes.of(*merged(parts))
         slots = _slots(dishes, np.ones_like(dishes.customers), dishes.customers)
         yield _block_row(block, False, pack(*dishes), slots)
         dishes = dishes.only(dishes.customers > 1)

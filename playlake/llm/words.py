@@ -57,18 +57,24 @@ class Words:
     def hashes(self) -> np.ndarray:
         """One hash per word, made from all its bytes, eight at a time."""
         lengths = self.ends - self.starts
-        limb_counts = (lengths + 7) >> 3
-        words, limbs = unrolled(limb_counts)
-        bytes_left = lengths[words] - 8 * limbs
-        eight_bytes_at = np.ndarray(len(self.data) - 7, "<i8", self.data, strides=(1,))
-        values = eight_bytes_at[self.starts[words] + 8 * limbs] & _LOW_BYTES[np.minimum(bytes_left, 8)]
-        return np.diff(offsets_of(scramble(scramble(values) + bytes_left))[offsets_of(limb_counts)])
+        hashes = self._limb_hashes(self.starts, lengths)
+        long = np.flatnonzero(lengths > 8)
+        further_limbs = (lengths[long] - 1) >> 3
+        owners, limbs = unrolled(further_limbs)
+        words, skipped = long[owners], 8 * (limbs + 1)
+        sums = offsets_of(self._limb_hashes(self.starts[words] + skipped, lengths[words] - skipped))
+        hashes[long] += np.diff(sums[offsets_of(further_limbs)])
+        return hashes
 
     def spellings(self) -> pa.Array:
         """The bytes of each word, with the spaces that follow it."""
         bounds = pa.py_buffer(np.append(self.starts, len(self.data)))
         return pa.Array.from_buffers(pa.large_binary(), len(self.starts), [None, bounds, pa.py_buffer(self.data)])
 
+    def _limb_hashes(self, positions: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        eight_bytes_at = np.ndarray(len(self.data) - 7, "<i8", self.data, strides=(1,))
+        return scramble(scramble(eight_bytes_at[positions] & _LOW_BYTES.take(bytes_left, mode="clip")) + bytes_left)
+
 
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """The hash of the ``width`` words from each position on, as far as that many follow."""
