@@ -9,8 +9,9 @@ is used three times before any overlap is counted:
 3. A row is sent to a tile only if the other block has a row of a size that it could link with.
 
 A line or passage that many documents share therefore costs nothing, and documents with equal sets are one
-row. A large group of near copies is cut into many blocks; counting its links takes work in the square of
-its size, spread over as many tiles, but the result stays one row per document.
+row. A large group of near copies is cut into many blocks. Counting its links takes work in the square of
+its size, spread over as many tiles. Where only the groups are wanted, a few tiles per block connect its core,
+and the tiles within that core, which could add nothing, are left out; the work then follows the size.
 """
 
 from collections.abc import Iterator
@@ -43,29 +44,31 @@ _FINE_BLOCKS = 32
 _SET_SCHEMA = "row_id long, doc_id long, size long, digest binary, shingles array<long>"
 
 
-def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = True) -> DataFrame:
     """``docs`` with ``n_shingles``, ``component_id`` and ``n_links``, which replace columns of those names.
 
     A document's set holds the distinct runs of ``width`` blank-separated words of its ``text``, with A-Z
     lower-cased; a shorter text is one shingle. Shingles are compared by 64-bit hashes. Two documents link
     if the Jaccard similarity of their sets is at least ``threshold``, ties included. ``n_links`` counts a
     document's partners, and ``component_id`` is the smallest ``doc_id`` that links lead to from it.
+    Without ``count_links`` there is no ``n_links``, and the same groups cost far less where one is huge.
 
     A null or blank text has an empty set and links with nothing. Repeated rows are copies of each other. A
     null ``doc_id`` counts as the largest. Texts of any length are read whole; no rows give no rows.
     """
     keyed = Keyed(docs)
-    groups = _groups(keyed, width, threshold)
-    return keyed.attach(groups.selectExpr("row_id", "n_shingles", "leader.doc_id AS component_id", "n_links"))
+    groups = _groups(keyed, width, threshold, count_links)
+    groups = groups.selectExpr("row_id", "n_shingles", "leader.doc_id AS component_id", "n_links")
+    return keyed.attach(groups if count_links else groups.drop("n_links"))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Exactly one unchanged row of each group of ``jaccard_groups``: one with the smallest ``doc_id``."""
     keyed = Keyed(docs)
-    return keyed.without(_groups(keyed, width, threshold).where("row_id <> leader.row_id"))
+    return keyed.without(_groups(keyed, width, threshold, count_links=False).where("row_id <> leader.row_id"))
 
 
-def _groups(docs: Keyed, width: int, threshold: float) -> DataFrame:
+def _groups(docs: Keyed, width: int, threshold: float, count_links: bool) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(10**6)
@@ -81,7 +84,7 @@ def _groups(docs: Keyed, width: int, threshold: float) -> DataFrame:
             )
         )
         matrix = steps.store(members.drop("doc_id", "digest").join(sets.select("row_id", "copies"), "row_id"))
-        links = steps.store(_multiply(matrix, _tile_plan(matrix, exact, steps), exact))
+        links = steps.store(_links(matrix, exact, count_links, steps))
         grouped = members.join(steps.store(_group_sets(sets, links, steps)), "digest")
         alone = sizes.where("NOT may_link").withColumns({"leader": itself, "n_links": F.lit(0)})
         columns = ["row_id", "size AS n_shingles", "leader", "n_links"]
@@ -125,23 +128,74 @@ def _rare_entries(matrix: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _tile_plan(matrix: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
-    """``row_id``, its ``family`` and each ``other`` family that it has to meet.
+def _links(matrix: DataFrame, threshold: Fraction, count_links: bool, steps: Steps) -> DataFrame:
+    """All links or, without ``count_links``, as many as it takes to connect the same rows."""
+    placed = _placed_entries(matrix, threshold, steps)
+    crowded = placed.where(F.col("family.blocks") > _FINE_BLOCKS).drop("shingle")
+    if count_links or not crowded.count():
+        return _multiply(matrix, _tile_plan(placed, threshold), threshold)
+    crowded = steps.store(crowded.distinct())
+    roots = _roots(_links_within_blocks(matrix, crowded, threshold), steps)
+    plan = _tile_plan(steps.store(_split_by_core(placed, crowded, roots)), threshold)
+    further = _multiply(matrix, plan.where("family.core IS NULL OR NOT family.core <=> other.core"), threshold)
+    return further.unionByName(roots.selectExpr("node", "root AS parent", "0L AS n_links"))
+
+
+def _family_measures() -> list[Column]:
+    """Aggregates for a family of rows: their number, the ``crowd``, and that of the ``blocks`` they fill."""
+    rows = F.count("*")
+    fine = F.least(rows / _FINE_BLOCK_ROWS, F.lit(_FINE_BLOCKS))
+    blocks = F.ceil(F.greatest(rows / _BLOCK_ROWS, F.sum("size") / _BLOCK_SHINGLES, fine))
+    return [rows.alias("crowd"), blocks.alias("blocks")]
+
+
+def _placed_entries(matrix: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
+    """The rare entries, each with the ``family`` of its row.
 
     A family is named by a shingle and cut into ``blocks``. A row joins that of its rare shingles which is
     rare for the most rows, so near copies gather in a few families however many they are.
     """
     rare = steps.store(_rare_entries(matrix, threshold))
-    rows = F.count("*")
-    fine = F.least(rows / _FINE_BLOCK_ROWS, F.lit(_FINE_BLOCKS))
-    blocks = F.ceil(F.greatest(rows / _BLOCK_ROWS, F.sum("size") / _BLOCK_SHINGLES, fine))
-    crowds = rare.groupBy("shingle").agg(rows.alias("crowd"), blocks.alias("blocks")).where("crowd > 1")
+    crowds = rare.groupBy("shingle").agg(*_family_measures()).where("crowd > 1")
     family = F.max(F.struct("crowd", "shingle", "blocks")).over(Window.partitionBy("row_id"))
     placed = rare.join(splittable(crowds, "shingle"), "shingle")
-    placed = steps.store(placed.select("row_id", "size", "shingle", family.alias("family")))
+    return steps.store(placed.select("row_id", "size", "shingle", family.alias("family")))
+
+
+def _links_within_blocks(matrix: DataFrame, crowded: DataFrame, threshold: Fraction) -> DataFrame:
+    """Deal the ``crowded`` rows to blocks three times, and multiply each block with itself.
+
+    Two deals within each family overlap enough to connect its near copies; one of all rows joins families.
+    """
+    _, all_blocks = crowded.agg(*_family_measures()).first()
 
+    def block(deal: int, family: Column, blocks: Column) -> Column:
+        return F.xxhash64(F.lit(deal), family, F.pmod(F.xxhash64(F.lit(deal), "row_id"), blocks))
+
+    own = F.col("family.shingle"), F.col("family.blocks")
+    deals = F.array(block(0, *own), block(1, *own), block(2, F.lit(0), F.lit(all_blocks)))
+    dealt = matrix.join(crowded.drop("size"), "row_id").withColumn("first", F.explode(deals))
+    return _link_tiles(dealt.withColumns({"second": F.col("first"), "is_second": F.lit(False)}), threshold)
+
+
+def _split_by_core(placed: DataFrame, crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """``placed``, with each crowded family cut into one for each ``core`` and one for the rest.
+
+    A core is at least a block of rows that are known to be connected, named by their root.
+    """
+    cores = roots.groupBy("root").count().where(F.col("count") >= _BLOCK_ROWS)
+    members = roots.join(splittable(cores, "root"), "root").selectExpr("node AS row_id", "root AS core")
+    crowded = crowded.join(members, "row_id", "left").withColumn("shingle", F.xxhash64("family.shingle", "core"))
+    parts = splittable(crowded.groupBy("shingle").agg(*_family_measures()), "shingle")
+    moved = crowded.join(parts, "shingle").selectExpr("row_id", "struct(crowd, shingle, blocks, core) AS part")
+    uncut = F.col("family").withField("core", F.lit(None).cast("long"))
+    return placed.join(moved, "row_id", "left").withColumn("family", F.coalesce("part", uncut)).drop("part")
+
+
+def _tile_plan(placed: DataFrame, threshold: Fraction) -> DataFrame:
+    """``row_id``, its ``family`` and each ``other`` family that it has to meet."""
     present = placed.groupBy("shingle", F.col("family").alias("other")).agg(
-        rows.alias("present"), F.min("size").alias("smallest"), F.max("size").alias("largest")
+        F.count("*").alias("present"), F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
     return (
         placed.join(present, "shingle")
@@ -157,20 +211,30 @@ def _multiply(matrix: DataFrame, plan: DataFrame, threshold: Fraction) -> DataFr
     own_number = F.pmod(F.xxhash64("row_id"), F.col("family.blocks"))
     own = F.struct(F.col("family.shingle").alias("family"), own_number.alias("number"))
     other = F.struct(F.col("other.shingle").alias("family"), "number")
-    return (
+    dealt = (
         matrix.join(plan, "row_id")
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
         .withColumns({"first": F.least(own, other), "second": F.greatest(own, other), "is_second": own > other})
-        .select("first", "second", "is_second", "row_id", "size", "copies", "shingles")
-        .repartition(parallelism(matrix.sparkSession), "first", "second")
+    )
+    return _link_tiles(dealt, threshold)
+
+
+def _link_tiles(dealt: DataFrame, threshold: Fraction) -> DataFrame:
+    return (
+        dealt.select("first", "second", "is_second", "row_id", "size", "copies", "shingles")
+        .repartition(parallelism(dealt.sparkSession), "first", "second")
         .groupBy("first", "second")
         .applyInArrow(lambda blocks, tile: link_tile(blocks, tile, threshold), LINK_SCHEMA)
     )
 
 
+def _roots(links: DataFrame, steps: Steps) -> DataFrame:
+    return component_roots(links.where("parent < node").select("node", "parent"), steps)
+
+
 def _group_sets(sets: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
     """For each ``digest`` the ``leader`` of its component and the links of each of its documents."""
-    roots = component_roots(links.where("parent < node").select("node", "parent"), steps)
+    roots = _roots(links, steps)
     totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     sets = sets.withColumnRenamed("row_id", "node").join(roots, "node", "left")
     sets = sets.withColumn("root", F.coalesce("root", "node"))

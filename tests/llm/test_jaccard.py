@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from playlake.functions.frames import literal_rows
+from playlake.llm import jaccard
 from playlake.llm.components import component_roots
 from playlake.llm.frames import Steps
 from playlake.llm.jaccard import drop_near_copies, jaccard_groups
@@ -65,6 +66,37 @@ def test_groups_and_link_counts_are_exact(spark, corpus, width, threshold):
     assert_extras_kept(rows)
 
 
+@pytest.fixture
+def rows_in_tiles(monkeypatch) -> list[int]:
+    """Makes a few dozen near copies a huge group, and records how many rows each product sends to its tiles."""
+    counts, link_tiles = [], jaccard._link_tiles
+
+    def counting(dealt, threshold):
+        counts.append(dealt.count())
+        return link_tiles(dealt, threshold)
+
+    monkeypatch.setattr(jaccard, "_BLOCK_ROWS", 16)
+    monkeypatch.setattr(jaccard, "_FINE_BLOCKS", 1)
+    monkeypatch.setattr(jaccard, "_link_tiles", counting)
+    return counts
+
+
+def test_groups_stay_exact_when_the_tiles_within_a_core_are_left_out(spark, corpus, rows_in_tiles):
+    groups = jaccard_groups(documents(spark, corpus), count_links=False)
+    found = groups.select("doc_id", "n_shingles", "component_id")
+    assert bag(found) == bag(row[:3] for row in brute_force(corpus, 5, "0.8"))
+    assert len(rows_in_tiles) == 2 and "n_links" not in groups.columns
+
+
+def test_a_huge_group_of_near_copies_costs_a_few_tiles_per_row(spark, rows_in_tiles):
+    """Multiplying all tiles of these 100 blocks would send each row 100 times."""
+    chance = random.Random(6)
+    popular = prose(chance, 120)
+    rows = [*((number, edited(chance, popular, 1) + f" n{number}") for number in range(1_600)), (-1, "other")]
+    assert sorted(row.doc_id for row in drop_near_copies(documents(spark, rows)).collect()) == [-1, 0]
+    assert sum(rows_in_tiles) < 8 * len(rows)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     text = prose(random.Random(3), 100)
     rows = [(5, text), (5, text), (None, text), (9, f"{text} more"), (1, "other"), (2, None), (3, None)]
