@@ -132,7 +132,8 @@ def _apportioned(targets: DataFrame, settings: MixSettings) -> DataFrame:
     competing = targets.where("target > 0")
     sources, total = competing.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(1.0))).first()
     blocks = math.floor(total / settings.block_words + 0.5)
-    shards = F.sequence(F.lit(0).cast("long"), F.lit(max(blocks - 1, 0) // settings.shard_blocks))
+    last_shard = max(blocks - 1, 0) // settings.shard_blocks
+    lanes = min(parallelism(targets.sparkSession), last_shard + 1)
     house = F.least((F.col("shard") + 1) * settings.shard_blocks, F.lit(blocks))
 
     def share_of(count: Column) -> Column:
@@ -144,7 +145,10 @@ def _apportioned(targets: DataFrame, settings: MixSettings) -> DataFrame:
     undecided = house - F.sum(F.when(F.col("seat") == F.col("sure"), F.col("sure"))).over(in_shard)
     place = F.row_number().over(in_shard.orderBy(quotient.desc_nulls_last(), "source_no"))
     return (
-        competing.withColumn("shard", F.explode(shards))
+        # The few rows of targets would make one task list every shard's quotients.
+        competing.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
+        .repartition(lanes, "lane", "origin")
+        .withColumn("shard", F.expr(f"explode(sequence(lane, {last_shard}, {lanes}))"))
         .withColumns({"sure": share_of(house - sources), "possible": share_of(house + sources)})
         .withColumn("seat", F.explode(F.sequence("sure", "possible")))
         .withColumn("wins", quotient.isNotNull() & (place <= undecided))
