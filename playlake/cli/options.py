@@ -13,6 +13,7 @@ from playlake.plans.catalog import all_queries
 from playlake.sources.lake import read_lake
 from playlake.sources.log import DEFAULT_PARTITIONS, Log, open_log
 from playlake.sources.table import BatchMark
+from playlake.streaming.archive import ANY_AGE_DAYS
 
 
 def offsets(text: str) -> dict[int, int]:
@@ -35,6 +36,7 @@ OPTIONS = {
     "end": {"help": "offset to stop before in each partition, as JSON", "type": offsets, "default": None},
     "forget-after": {"help": "how long to remember an event, as in '3 days'", "default": None},
     "format": {"help": "format of the lake, such as delta", "default": "parquet"},
+    "history": {"help": "compacted NDJSON folder that takes over the loaded files' lines", "default": None},
     "interval": {"help": "seconds from one batch to the next", "type": float, "default": 0},
     "json-names": {"help": "with --format: keep the JSON names", "action": "store_true", "default": False},
     "lake": {"help": "lake table"},
@@ -47,6 +49,7 @@ OPTIONS = {
     "out": {"help": "Parquet folder for the result; else all its rows are printed", "default": None},
     "partitions": {"help": "number of partitions of the log", "type": int, "default": DEFAULT_PARTITIONS},
     "quarantine": {"help": "table for what is set aside"},
+    "remember-days": {"help": "ignore and forget files of a greater age", "type": int, "default": ANY_AGE_DAYS},
     "requests": {"help": "Parquet folder of requests (request_id, received_at, body)"},
     "run-id": {"help": "name of this run; a retry under the same name adds nothing twice", "default": None},
     "start": {"help": 'first offset in each partition, as in {"0": 120}', "type": offsets, "default": None},

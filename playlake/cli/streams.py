@@ -62,7 +62,8 @@ def _drain(spark: SparkSession, args: Namespace) -> None:
 
 def _load_archive(spark: SparkSession, args: Namespace) -> None:
     """Load new archive files into the lake."""
-    _run(args, partial(start_archive_loader, spark, args.archive, args.lake, args.checkpoint))
+    options = {"history_path": args.history, "remember_days": args.remember_days}
+    _run(args, partial(start_archive_loader, spark, args.archive, args.lake, args.checkpoint, **options))
 
 
 def _live_traffic(spark: SparkSession, args: Namespace) -> None:
@@ -111,7 +112,7 @@ COMMANDS = (
     Command("log-route", _log_route, "requests", *LOG, "lake", *STREAM, "metrics", "coerce", "by-day"),
     Command("buffer-route", _buffer_route, "requests", *DRAIN, "coerce", interval=DRAIN_SECONDS),
     Command("drain", _drain, *DRAIN, interval=DRAIN_SECONDS),
-    Command("load-archive", _load_archive, "archive", "lake", *STREAM),
+    Command("load-archive", _load_archive, "archive", "lake", *STREAM, "history", "remember-days"),
     _log_consumer("live-report", start_live_report, "table", "state"),
     _log_consumer("live-windows", aggregates.start_player_windows, "table"),
     _log_consumer("live-sessions", start_player_sessions, "table"),

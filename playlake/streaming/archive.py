@@ -12,21 +12,21 @@ from pyspark.sql.streaming import StreamingQuery
 from playlake.jobs.maintenance import fit_for
 from playlake.operators.parsing import parse_events
 from playlake.operators.traffic import DRAIN_SECONDS, drain_volume
-from playlake.sources.files import line_table, stream_lines
+from playlake.sources.files import LINE_SCHEMA, line_table, stream_lines
 from playlake.sources.lake import lake_table
 from playlake.sources.storage import Storage
 from playlake.sources.table import BatchMark, Table
-from playlake.streaming.runner import CATCH_UP, Trigger, every, start_appending, start_batches
+from playlake.streaming.runner import CATCH_UP, Trigger, append_compacting, every, start_appending, start_batches
 
 logger = logging.getLogger(__name__)
 
 DRAIN_CYCLE = every(DRAIN_SECONDS)
 
-# Removes the given files from a buffer.
+# Removes the given files from a buffer or an archive.
 Clear = Callable[[list[str]], None]
 
 # Spark would skip a file that arrives with a time stamp over a week old, as a restored archive file does.
-_ANY_AGE = "36500d"
+ANY_AGE_DAYS = 36_500
 
 
 def stream_buffer(spark: SparkSession, buffer_path: str) -> DataFrame:
@@ -71,7 +71,7 @@ def start_drain(
             archive.append(as_lines(entries.observe(moved, *drain_volume())), mark)
             logger.info("drained %d events, %.1f KB", moved.get["event_count"], moved.get["byte_count"] / 1024)
         if clear:
-            clear([file for (file,) in entries.select("file_path").distinct().collect()])
+            clear(_files_of(entries))
 
     return start_batches(buffer if clear else buffer.select("entry_text"), drain, checkpoint, trigger)
 
@@ -83,9 +83,41 @@ def as_lines(entries: DataFrame) -> DataFrame:
 
 
 def start_archive_loader(
-    spark: SparkSession, archive_path: str, lake_path: str, checkpoint: str, trigger: Trigger = CATCH_UP
+    spark: SparkSession,
+    archive_path: str,
+    lake_path: str,
+    checkpoint: str,
+    trigger: Trigger = CATCH_UP,
+    *,
+    history_path: str | None = None,
+    remember_days: int = ANY_AGE_DAYS,
 ) -> StreamingQuery:
-    """Append the events of all archive files that no earlier run has loaded. Broken lines are skipped."""
-    events = parse_events(stream_lines(spark, archive_path, maxFileAge=_ANY_AGE), "line_text")
-    lake = lake_table(spark, lake_path)
-    return start_appending(fit_for(lake, events), lake, checkpoint, trigger)
+    """Append the events of all archive files that no earlier run has loaded. Broken lines are skipped.
+
+    With a ``history_path``, every line, broken or not, moves on to that NDJSON folder, which is compacted as it
+    grows, and the loaded files are retired. The archive then holds only what waits, so listing it stays cheap.
+
+    The name of a loaded file is remembered for ``remember_days``. A file that arrives with a time stamp so much
+    older than the newest is not loaded and stays where it is.
+    """
+    lake, options = lake_table(spark, lake_path), {"maxFileAge": f"{remember_days}d"}
+
+    def events_of(lines: DataFrame) -> DataFrame:
+        return fit_for(lake, parse_events(lines, "line_text"))
+
+    if history_path is None:
+        return start_appending(events_of(stream_lines(spark, archive_path, **options)), lake, checkpoint, trigger)
+    history = Table(spark, history_path).create(LINE_SCHEMA, file_format="text")
+    clear = clearing(spark, archive_path)
+
+    def load(batch: DataFrame, mark: BatchMark) -> None:
+        append_compacting(lake, events_of(batch), mark)
+        append_compacting(history, batch.select("line_text"), mark)
+        clear(_files_of(batch))
+
+    waiting = stream_lines(spark, archive_path, ignoreMissingFiles="true", **options)
+    return start_batches(waiting.select("line_text", "_metadata.file_path"), load, checkpoint, trigger)
+
+
+def _files_of(batch: DataFrame) -> list[str]:
+    return [file for (file,) in batch.select("file_path").distinct().collect()]

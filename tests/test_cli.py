@@ -50,6 +50,9 @@ def test_from_requests_through_the_archive_to_the_lake(run, read):
     assert read("buffer").isEmpty()
     run("load-archive --archive @archive --lake @lake --checkpoint @loaded --once")
     assert bag(read("lake")) == bag(EVENTS)
+    run("load-archive --archive @archive --lake @copy --checkpoint @moved --once --history @history --remember-days 7")
+    assert bag(read("copy")) == bag(EVENTS)
+    assert (read("archive").count(), read("history").count()) == (0, len(EVENTS))
 
 
 def test_taking_over_a_lake_and_keeping_it_up(run, read, capsys):

@@ -13,7 +13,9 @@ from pyspark.errors import StreamingQueryException
 from playlake.functions import clock
 from playlake.plans.edge import queries
 from playlake.sources.files import read_lines
+from playlake.sources.storage import Storage
 from playlake.sources.table import Table
+from playlake.streaming import runner
 from playlake.streaming.archive import clearing, start_archive_loader, start_drain, stream_buffer
 from playlake.streaming.runner import catch_up, every, run_until_stopped
 from tests.support.build import payload, rows_of
@@ -118,3 +120,54 @@ def test_the_loader_takes_a_restored_file_however_old_it_is(spark, site):
         os.utime(archive / player, (0, time.time() - age_days * clock.DAY))
         start_archive_loader(spark, str(archive), site / "lake", site / "checkpoint").awaitTermination()
     assert site.players_in("lake") == ["new", "restored"]
+
+
+def test_with_a_history_the_archive_stays_empty_and_every_line_is_kept_in_few_files(spark, site, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
+    archive = site.folder / "archive"
+    archive.mkdir()
+    places = (spark, str(archive), site / "lake", site / "checkpoint")
+    lines = []
+    for player in "abcd":
+        # Made-up damage: a cut-off line and an empty one.
+        lines += [payload(player), payload("x")[:40], ""]
+        (archive / player).write_text("\n".join(lines[-3:]) + "\n")
+        catch_up(partial(start_archive_loader, *places, history_path=site / "history"))
+        assert list(archive.iterdir()) == []
+    assert site.players_in("lake") == list("abcd")
+    assert bag(spark.read.text(site / "history")) == bag(zip(lines))
+    assert len(list(site.folder.glob("history/part-*"))) == 1
+
+
+def test_a_loader_that_fails_while_retiring_files_doubles_nothing(spark, site, monkeypatch):
+    archive, move = site.folder / "archive", Storage.move
+    archive.mkdir()
+    places = (spark, str(archive), site / "lake", site / "checkpoint")
+    loader = partial(start_archive_loader, *places, history_path=site / "history")
+
+    def fail_after_the_first(storage: Storage, source: str, target: str) -> None:
+        move(storage, source, target)
+        if "archive.work" in target:
+            raise OSError("power cut")
+
+    for player in "ab":
+        (archive / player).write_text(payload(player))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Storage, "move", fail_after_the_first)
+        catch_up(loader)
+    assert len(list(archive.iterdir())) == 1
+    catch_up(loader)
+    assert list(archive.iterdir()) == []
+    assert site.players_in("lake") == ["a", "b"]
+    assert bag(read_lines(spark, site / "history")) == bag([(payload("a"),), (payload("b"),)])
+
+
+def test_a_file_older_than_the_loader_remembers_stays_in_the_archive(spark, site):
+    archive = site.folder / "archive"
+    archive.mkdir()
+    places = (spark, str(archive), site / "lake", site / "checkpoint")
+    for player, age_days in [("new", 0), ("restored", 30)]:
+        (archive / player).write_text(payload(player))
+        os.utime(archive / player, (0, time.time() - age_days * clock.DAY))
+        catch_up(partial(start_archive_loader, *places, history_path=site / "history", remember_days=7))
+    assert (site.players_in("lake"), list(archive.iterdir())) == (["new"], [archive / "restored"])
