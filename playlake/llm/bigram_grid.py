@@ -67,7 +67,8 @@ class Tokens:
 
         The pairs travel as text, which compresses to less than their hashes would.
         """
-        order = np.argsort(self.blocks[tokens], kind="stable")
+        # NumPy sorts numbers of up to 16 bits in linear time.
+        order = np.argsort(self.blocks[tokens].astype(np.min_scalar_type(self.blocks.max())), kind="stable")
         tokens, tags = tokens[order], tags[order]
         spellings, rows = self._words.spellings(), []
         for run in equal_runs(self.blocks[tokens]):

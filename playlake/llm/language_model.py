@@ -45,7 +45,7 @@ class Smoothing(NamedTuple):
         Every token of a text is the context of exactly one, so the unigram figures come from the contexts.
         """
         counts = totals[:, 0]
-        new_table = ((self.strength + self.discount * totals[:, 1:]) * unigram).mean(axis=1)
+        new_table = np.einsum("ij,ij->i", (self.strength + self.discount * totals)[:, 1:], unigram) / len(self.unknown)
         values = {
             "n_tokens": np.ones_like(row_ids),
             "n_known": (counts > 0).astype(np.int64),
@@ -157,9 +157,8 @@ def _score_block(blocks: pa.Table, parcels: pa.Table, *, smoothing: Smoothing) -
             rows, columns = block.contexts.get_indexer(contexts), block.words.get_indexer(words)
             here = (rows >= 0) & (columns >= 0)
             rows, columns = rows[here], columns[here]
-            sums = smoothing.summed(
-                row_ids[here], block.seated(rows, columns), block.totals[rows], block.unigram[columns]
-            )
+            totals, unigram = block.totals.take(rows, axis=0), block.unigram.take(columns, axis=0)
+            sums = smoothing.summed(row_ids[here], block.seated(rows, columns), totals, unigram)
             results.append(pa.table({"sender": parcels["sender"][run][:1], "sums": [pack(*sums.values())]}))
             results.append(pa.table({"row_id": row_ids[~here], "context": contexts[~here], "word": words[~here]}))
     return pa.concat_tables(results, promote_options="default").combine_chunks()

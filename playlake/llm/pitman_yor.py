@@ -2,22 +2,26 @@
 
 Each context word has a Chinese restaurant whose customers are the tokens that follow it. Every table there
 is a customer of the one parent restaurant, whose own base is uniform over the known words and an unknown one.
-A sweep has two halves: one row per word seats the parent and draws the weights of new tables, and with those
-each block of the grid seats its dishes and reports their tables back. Nothing but totals is collected.
+A sweep has two halves: each shard of the vocabulary seats its words in the parent and draws the weights of new
+tables, and with those each block of the grid seats its dishes and reports their tables back. Nothing but totals
+is collected.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from playlake.llm import seating
-from playlake.llm.arrays import list_array, struct_array
+from playlake.llm.arrays import list_array
 from playlake.llm.bigram_grid import (
     PARCEL_CHUNK_BYTES,
     PARCEL_SCHEMA,
@@ -31,15 +35,24 @@ from playlake.llm.bigram_grid import (
 )
 from playlake.llm.frames import Steps, keep
 from playlake.llm.language_model import LanguageModel, Smoothing
+from playlake.llm.vocabulary_shards import Shard, Slots, slot_parcels, tally
 from playlake.llm.words import text_chunks
 from playlake.session import parallelism
 
-# A block has one slot for each of its contexts and each of its words, to trade numbers with the vocabulary.
-_BLOCK_SCHEMA = """block int, repeated boolean, dishes binary,
-    slots array<struct<word: long, is_context: boolean, tables: long, customers: long>>"""
-_WORD_SCHEMA = "word long, opened long, served long, parent_tables long, appetite double, share double"
+# A row fills one of the binary columns: with what its block or shard keeps, or with a parcel for the other side.
+_ADDRESS = {"block": pa.int32(), "shard": pa.int32(), "slot": pa.int64()}
+_BLOCK_ROWS = pa.schema(_ADDRESS | dict.fromkeys(["dishes", "seating", "census", "report"], pa.binary()))
+_SHARD_ROWS = pa.schema(
+    _ADDRESS
+    | dict.fromkeys(["words", "answer"], pa.binary())
+    | dict.fromkeys(["size", "tokens", "seen_once", "customers", "tables"], pa.int64())
+    | {"shares": pa.float64()}
+)
+_MODEL_ROWS = pa.schema({"block": pa.int32(), "model": pa.binary()})
+_VOCABULARY_SCHEMA = "word long, totals array<double>, unigram array<double>"
 
 _PAIRS_PER_MERGE = 2**19
+_BLOCKS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -62,16 +75,37 @@ class PitmanYorSettings:
             raise ValueError("strengths and the number of samples must be positive")
 
 
-@dataclass(frozen=True)
-class _Parent:
-    """The parent restaurant after a sweep. ``words`` lacks those seen once, which leave nothing to draw."""
+class _Census(NamedTuple):
+    """The distinct words of the training texts, their tokens, and the words that occur only once."""
+
+    size: int
+    tokens: int
+    seen_once: int
+
+
+class _Parent(NamedTuple):
+    """The totals of the parent restaurant after a sweep."""
 
-    words: DataFrame
     customers: int
     tables: int
     all_shares: float
 
 
+class _ParentRule(NamedTuple):
+    """The parent's predictive rule: in each sample, the weight of a word's new table and that of ``everyone``."""
+
+    discount: float
+    unseated: np.ndarray
+    everyone: np.ndarray
+
+    def figures(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        """A row of ``totals`` and of ``unigram`` for each of the shard's words, and a last for those seen once."""
+        samples = shard.samples.reshape(len(self.everyone), 3, len(shard.words))
+        opened, served, in_parent = np.pad(samples, [(0, 0), (0, 0), (0, 1)], constant_values=1).transpose(1, 2, 0)
+        unigram = (served - self.discount * in_parent + self.unseated) / self.everyone
+        return np.column_stack([np.append(shard.counts, 1), opened]), unigram
+
+
 def fit_language_model(docs: DataFrame, settings: PitmanYorSettings = PitmanYorSettings()) -> LanguageModel:
     """Learn from every token of every ``text``; the seatings of the last ``samples`` sweeps are kept.
 
@@ -79,114 +113,83 @@ def fit_language_model(docs: DataFrame, settings: PitmanYorSettings = PitmanYorS
     are ignored. Without any rows the model knows only the unknown word, whose probability is then 1.
     """
     texts = docs.select("text")
-    blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / settings.block_bytes
-    side = math.ceil(math.sqrt(max(blocks, parallelism(docs.sparkSession))))
+    (text_bytes,) = _sums(texts.select(F.octet_length("text").alias("bytes")), "bytes")
+    side = math.ceil(math.sqrt(max(text_bytes / settings.block_bytes, parallelism(docs.sparkSession))))
     with Steps() as steps:
         parcels = texts.mapInArrow(partial(_counted_parcels, side=side), PARCEL_SCHEMA)
-        counted = steps.store(parcels.repartitionById(side**2, "block").mapInArrow(_count_block, _BLOCK_SCHEMA))
-        whole, repeated = counted.where("NOT repeated"), counted.where("repeated")
-        vocabulary = steps.store(_by_word(_tallies(whole)))
-        size, tokens, seen_once = vocabulary.agg(
-            F.count("*"), F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") == 1)
-        ).first()
-
-        # Each dish starts at one table, as in Kneser-Ney smoothing, and blocks report only the further ones.
-        parents: list[_Parent] = []
-        for sweep in range(settings.burn_in + settings.samples + 1):
-            if parents:
-                seated = steps.store(_seat_contexts(repeated, parents[-1], side, sweep, settings))
-                steps.discard(repeated)
-                repeated = seated
-            tallies = _by_word(vocabulary.where("count > 1").unionByName(_tallies(repeated)))
-            tables_before = parents[-1].tables if parents else size
-            parents.append(_seat_parent(tallies, tables_before, size, seen_once, sweep, settings, steps))
-            if len(parents) > settings.samples:
-                steps.discard(parents.pop(0).words)
-
-        vocabulary, unknown = _with_samples(vocabulary, parents, size, settings)
-        for parent in parents:
-            steps.discard(parent.words)
-        numbers = F.when(F.col("is_context"), F.col("totals")).otherwise(F.col("unigram"))
+        parcels = parcels.repartitionById(side**2, "block")
+        counted = steps.store(parcels.mapInArrow(partial(_count_block, side=side), from_arrow_schema(_BLOCK_ROWS)))
+        slots = _filled(counted, "census")
+        shards = steps.store(_grouped(slots, "shard", side).applyInArrow(_count_shard, from_arrow_schema(_SHARD_ROWS)))
+        census = _Census(*_sums(shards, *_Census._fields))
+        seated, shards, parents = _sweeps(_filled(counted, "seating", "report"), shards, census, side, settings, steps)
+
+        customers, tables, _ = np.transpose(parents[-settings.samples :])
+        unseated = (settings.parent_strength + settings.parent_discount * tables) / (census.size + 1)
+        rule = _ParentRule(settings.parent_discount, unseated, settings.parent_strength + customers)
+        words = _filled(shards, "words")
+        vocabulary = keep(words.mapInArrow(partial(_vocabulary_rows, rule=rule), _VOCABULARY_SCHEMA))
+        answers = _meet("shard", side, words, slots, partial(_answer_census, rule=rule), _SHARD_ROWS)
+        blocks = _filled(counted, "dishes").unionByName(_filled(seated, "seating"), allowMissingColumns=True)
         finish = partial(_finish_block, samples=settings.samples)
-        both = whole.unionByName(repeated)
-        finished = keep(_with_answers(both, whole, vocabulary, numbers, side, finish, "block int, model binary"))
-    smoothing = Smoothing(settings.discount, settings.strength, unknown, tokens, size)
+        finished = keep(_meet("block", side, blocks, _filled(answers, "answer"), finish, _MODEL_ROWS))
+    unknown = tuple((rule.unseated / rule.everyone).tolist())
+    smoothing = Smoothing(settings.discount, settings.strength, unknown, census.tokens, census.size)
     return LanguageModel(finished, vocabulary, side, smoothing)
 
 
-def _tallies(blocks: DataFrame) -> DataFrame:
-    """Parts of each word's ``count``, the tables ``opened`` in its restaurant, and those it is ``served`` at."""
-    slots = blocks.select(F.inline("slots")).where("tables > 0")
-    return slots.selectExpr(
-        "word",
-        "if(is_context, customers, 0) AS count",
-        "if(is_context, tables, 0) AS opened",
-        "if(is_context, 0, tables) AS served",
-    )
-
-
-def _by_word(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("count", "opened", "served")))
-
-
-def _with_answers(
-    blocks: DataFrame, asking: DataFrame, words: DataFrame, answer: Column, side: int, work: partial, schema: str
-) -> DataFrame:
-    """Run ``work`` on each block together with an ``answer`` from ``words`` for each slot of ``asking``."""
-    slots = asking.select(F.col("block").alias("asker"), F.posexplode("slots").alias("slot", "of"))
-    answers = slots.select("asker", "slot", "of.word", "of.is_context").join(words, "word")
-    answers = answers.select("asker", "slot", answer.alias("answer")).repartitionById(side**2, "asker")
-    blocks = blocks.drop("slots").repartitionById(side**2, "block")
-    return blocks.groupBy(F.col("block")).cogroup(answers.groupBy("asker")).applyInArrow(work, schema)
-
-
-def _seat_parent(
-    tallies: DataFrame,
-    tables_before: int,
-    size: int,
-    seen_once: int,
-    sweep: int,
-    settings: PitmanYorSettings,
-    steps: Steps,
-) -> _Parent:
+def _sweeps(
+    blocks: DataFrame, shards: DataFrame, census: _Census, side: int, settings: PitmanYorSettings, steps: Steps
+) -> tuple[DataFrame, DataFrame, list[_Parent]]:
+    """The blocks and shards after the last sweep, and the parent after each.
+
+    Each dish starts at one table, as in Kneser-Ney smoothing, and blocks report only the further ones.
+    """
+
+    def advanced(rows: DataFrame, successor: DataFrame) -> DataFrame:
+        stored = steps.store(successor)
+        steps.discard(rows)
+        return stored
+
+    parents: list[_Parent] = []
+    for sweep in range(settings.burn_in + settings.samples + 1):
+        if parents:
+            seat = partial(_seat_block, all_shares=parents[-1].all_shares, side=side, sweep=sweep, settings=settings)
+            answers = _filled(shards, "answer")
+            blocks = advanced(blocks, _meet("block", side, _filled(blocks, "seating"), answers, seat, _BLOCK_ROWS))
+        new_table = _parent_appetite(parents[-1].tables if parents else census.size, sweep, settings)
+        new_table /= census.size + 1
+        seat = partial(_seat_shard, new_table=new_table, sweep=sweep, settings=settings)
+        reports = _filled(blocks, "report")
+        shards = advanced(shards, _meet("shard", side, _filled(shards, "words"), reports, seat, _SHARD_ROWS))
+        customers, tables, shares = _sums(shards, "customers", "tables", "shares")
+        other_shares = census.seen_once * (1 - settings.parent_discount + new_table) + new_table
+        parents.append(_Parent(customers + census.seen_once, tables + census.seen_once, shares + other_shares))
+    return blocks, shards, parents
+
+
+def _parent_appetite(tables: int, sweep: int, settings: PitmanYorSettings) -> float:
     key = seating.keyed(np.zeros(1, np.int64), settings.seed, sweep)
-    priors = settings.parent_discount, settings.parent_strength
-    new_table = float(seating.draw_appetites(np.array([tables_before]), *priors, key)[0]) / (size + 1)
-    draw = partial(_draw_words, new_table=new_table, sweep=sweep, settings=settings)
-    words = steps.store(tallies.drop("count").mapInArrow(draw, _WORD_SCHEMA))
-    sums = words.agg(F.sum("served"), F.sum("parent_tables"), F.sum("share")).first()
-    customers, tables, shares = (total or 0 for total in sums)
-    other_shares = seen_once * (1 - settings.parent_discount + new_table) + new_table
-    return _Parent(words, customers + seen_once, tables + seen_once, shares + other_shares)
-
-
-def _seat_contexts(
-    blocks: DataFrame, parent: _Parent, side: int, sweep: int, settings: PitmanYorSettings
-) -> DataFrame:
-    weight = F.when(F.col("is_context"), F.col("appetite")).otherwise(F.col("share") / parent.all_shares)
-    draw = partial(_seat_block, sweep=sweep, settings=settings)
-    return _with_answers(blocks, blocks, parent.words, weight, side, draw, _BLOCK_SCHEMA)
-
-
-def _with_samples(
-    vocabulary: DataFrame, parents: list[_Parent], size: int, settings: PitmanYorSettings
-) -> tuple[DataFrame, tuple[float, ...]]:
-    """The vocabulary as ``LanguageModel`` keeps it, and the probability of an unknown word in each sample."""
-    vocabulary = vocabulary.select("word", "count")
-    totals, unigram, unknown = [F.col("count")], [], []
-    for number, parent in enumerate(parents):
-        sample = F.struct("opened", "served", "parent_tables").alias(f"sample{number}")
-        vocabulary = vocabulary.join(parent.words.select("word", sample), "word", "left")
-        tables, served, parent_tables = (
-            F.coalesce(f"sample{number}.{name}", F.lit(1)) for name in ("opened", "served", "parent_tables")
-        )
-        unseated = (settings.parent_strength + settings.parent_discount * parent.tables) / (size + 1)
-        everyone = settings.parent_strength + parent.customers
-        totals.append(tables)
-        unigram.append((served - settings.parent_discount * parent_tables + unseated) / everyone)
-        unknown.append(unseated / everyone)
-    columns = F.array(*totals).cast("array<double>").alias("totals"), F.array(*unigram).alias("unigram")
-    return keep(vocabulary.select("word", *columns)), tuple(unknown)
+    return float(seating.draw_appetites(np.array([tables]), settings.parent_discount, settings.parent_strength, key)[0])
+
+
+def _sums(rows: DataFrame, *columns: str) -> list:
+    return [total or 0 for total in rows.agg(*map(F.sum, columns)).first()]
+
+
+def _filled(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.select(*_ADDRESS, *columns).dropna("all", subset=list(columns))
+
+
+def _grouped(rows: DataFrame, key: str, side: int) -> GroupedData:
+    """Blocks or shards, dealt evenly to a number of tasks that grows with the grid."""
+    tasks = max(parallelism(rows.sparkSession), math.ceil(side**2 / _BLOCKS_PER_TASK))
+    return rows.repartitionById(tasks, key).groupBy(key)
+
+
+def _meet(key: str, side: int, kept: DataFrame, parcels: DataFrame, work: Callable, schema: pa.Schema) -> DataFrame:
+    """Run ``work`` on what each block or shard has ``kept``, together with the ``parcels`` addressed to it."""
+    return _grouped(kept, key, side).cogroup(_grouped(parcels, key, side)).applyInArrow(work, from_arrow_schema(schema))
 
 
 def _counted_parcels(batches: Iterator[pa.RecordBatch], *, side: int) -> Iterator[pa.RecordBatch]:
@@ -197,8 +200,8 @@ def _counted_parcels(batches: Iterator[pa.RecordBatch], *, side: int) -> Iterato
         yield tokens.parcels(examples, np.bincount(codes))
 
 
-def _count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two rows for the task's block: all its dishes, and the ``repeated`` ones, whose seating is open."""
+def _count_block(batches: Iterator[pa.RecordBatch], *, side: int) -> Iterator[pa.RecordBatch]:
+    """The ``dishes`` of the task's block with their ``census``, and the ``seating`` of those that are repeated."""
 
     def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
         contexts, words, counts = map(np.concatenate, zip(*parts, strict=True))
@@ -210,63 +213,106 @@ def _count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = parcels["block"][0].as_py()
         for pairs in opened(parcels):
             parts.append(pairs)
-            if sum(len(counts) for *_, counts in parts[1:]) > _PAIRS_PER_MERGE:
+            if sum(len(counts) for *_, counts in parts[1:]) > max(_PAIRS_PER_MERGE, len(parts[0][0])):
                 parts = [merged(parts)]
     if parts:
         dishes = Dishes.of(*merged(parts))
-        slots = _slots(dishes, np.ones_like(dishes.customers), dishes.customers)
-        yield _block_row(block, False, pack(*dishes), slots)
-        dishes = dishes.only(dishes.customers > 1)
-        none = np.zeros_like(dishes.customers)
-        yield _block_row(block, True, pack(*dishes, none), _slots(dishes, none, none))
+        census = slot_parcels(block, dishes, np.ones_like(dishes.customers), dishes.customers, side, "census")
+        yield pa.RecordBatch.from_pylist([{"block": block, "dishes": pack(*dishes)}, *census], _BLOCK_ROWS)
+        repeated = dishes.only(dishes.customers > 1)
+        none = np.zeros_like(repeated.customers)
+        yield from _seating_rows(block, repeated, none + 1, none, side).to_batches()
+
+
+def _count_shard(census: pa.Table) -> pa.Table:
+    shard = Shard.of(Slots.each_in(census["census"]))
+    once = len(shard.seen_once)
+    totals = _Census(len(shard.words) + once, int(shard.counts.sum()) + once, once)
+    return pa.Table.from_pylist([_shard_row(census, shard) | totals._asdict()], _SHARD_ROWS)
 
 
-def _draw_words(
-    batches: Iterator[pa.RecordBatch], *, new_table: float, sweep: int, settings: PitmanYorSettings
-) -> Iterator[pa.RecordBatch]:
+def _seat_shard(
+    kept: pa.Table, reports: pa.Table, *, new_table: float, sweep: int, settings: PitmanYorSettings
+) -> pa.Table:
     """Seat each word in the parent, then draw its share of the parent and the appetite of its own restaurant."""
-    for batch in batches:
-        words, tables, served = (batch[name].to_numpy() for name in ("word", "opened", "served"))
-        keys = [seating.keyed(words, settings.seed, sweep, draw) for draw in range(3)]
-        in_parent = seating.draw_tables(served, np.full(len(words), new_table), settings.parent_discount, keys[0])
-        shares = seating.draw_gamma(served - settings.parent_discount * in_parent + new_table, keys[1])
-        appetites = seating.draw_appetites(tables, settings.discount, settings.strength, keys[2])
-        drawn = {"parent_tables": in_parent, "appetite": appetites, "share": shares}
-        yield pa.record_batch({"word": words, "opened": tables, "served": served} | drawn)
-
-
-def _seat_block(blocks: pa.Table, answers: pa.Table, *, sweep: int, settings: PitmanYorSettings) -> pa.Table:
-    *matrix, kept_tables = unpack(blocks["dishes"][0].as_py())
+    shard, runs = Shard(*_unpacked(kept, "words")), Slots.each_in(reports["report"])
+    opened, served = tally(shard.words, runs)[1:] + (shard.opened, shard.served)
+    keys = [seating.keyed(shard.words, settings.seed, sweep, draw) for draw in range(3)]
+    in_parent = seating.draw_tables(served, np.full(len(served), new_table), settings.parent_discount, keys[0])
+    shares = seating.draw_gamma(served - settings.parent_discount * in_parent + new_table, keys[1])
+    appetites = seating.draw_appetites(opened, settings.discount, settings.strength, keys[2])
+    if sweep > settings.burn_in:
+        shard = shard._replace(samples=np.concatenate([shard.samples, opened, served, in_parent]))
+    weights = np.stack([shares, appetites])
+    answers = [pack(weights[slots.is_context, np.searchsorted(shard.words, slots.words)]) for slots in runs]
+    totals = {"customers": served.sum(), "tables": in_parent.sum(), "shares": shares.sum()}
+    return pa.Table.from_pylist([_shard_row(kept, shard) | totals, *_replies(reports, answers)], _SHARD_ROWS)
+
+
+def _seat_block(
+    kept: pa.Table, answers: pa.Table, *, all_shares: float, side: int, sweep: int, settings: PitmanYorSettings
+) -> pa.Table:
+    *matrix, kept_tables = _unpacked(kept, "seating")
     dishes = Dishes(*matrix)
-    appetites, shares = np.split(answers.sort_by("slot")["answer"].to_numpy(), [len(dishes.contexts)])
+    by_slot = np.concatenate([[], *(weights.view(np.float64) for (weights,) in _in_slot_order(answers))])
+    appetites, shares = np.split(by_slot, [len(dishes.contexts)])
+    weights = appetites[dishes.rows] * (shares / all_shares)[dishes.columns]
     pairs = pair_hashes(dishes.contexts[dishes.rows], dishes.words[dishes.columns])
-    weights, keys = appetites[dishes.rows] * shares[dishes.columns], seating.keyed(pairs, settings.seed, sweep)
+    keys = seating.keyed(pairs, settings.seed, sweep)
     tables = seating.draw_tables(dishes.customers, weights, settings.discount, keys)
-    packed = pack(*dishes, kept_tables + tables * (sweep > settings.burn_in))
-    slots = _slots(dishes, tables - 1, np.zeros_like(tables))
-    return pa.Table.from_batches([_block_row(blocks["block"][0].as_py(), True, packed, slots)])
+    kept_tables = kept_tables + tables * (sweep > settings.burn_in)
+    return _seating_rows(kept["block"][0].as_py(), dishes, tables, kept_tables, side)
+
+
+def _vocabulary_rows(batches: Iterator[pa.RecordBatch], *, rule: _ParentRule) -> Iterator[pa.RecordBatch]:
+    def lists(matrix: np.ndarray) -> pa.Array:
+        return list_array(np.full(len(matrix), matrix.shape[1]), matrix.astype(np.float64).ravel())
+
+    for shard in (Shard(*unpack(packed.as_py())) for batch in batches for packed in batch["words"]):
+        words = np.concatenate([shard.words, shard.seen_once])
+        places = np.minimum(np.arange(len(words)), len(shard.words))
+        totals, unigram = rule.figures(shard)
+        yield pa.record_batch({"word": words, "totals": lists(totals[places]), "unigram": lists(unigram[places])})
+
 
+def _answer_census(kept: pa.Table, census: pa.Table, *, rule: _ParentRule) -> pa.Table:
+    """The totals of each block's contexts and the unigram probabilities of its words."""
+    shard, answers = Shard(*_unpacked(kept, "words")), []
+    words, (totals, unigram) = pd.Index(shard.words), rule.figures(shard)
+    for slots in Slots.each_in(census["census"]):
+        # A word seen once is found at -1, which is the last row.
+        of_contexts, of_words = np.split(words.get_indexer(slots.words), [slots.is_context.sum()])
+        answers.append(pack(totals[of_contexts], unigram[of_words]))
+    return pa.Table.from_pylist(_replies(census, answers), _SHARD_ROWS)
 
-def _finish_block(blocks: pa.Table, answers: pa.Table, *, samples: int) -> pa.Table:
+
+def _finish_block(kept: pa.Table, answers: pa.Table, *, samples: int) -> pa.Table:
     """A block as ``LanguageModel`` keeps it."""
-    matrix, (*_, kept_tables) = map(unpack, blocks.sort_by("repeated")["dishes"].to_pylist())
-    dishes = Dishes(*matrix)
+    dishes = Dishes(*_unpacked(kept, "dishes"))
     tables = np.full_like(dishes.customers, samples)
-    tables[dishes.customers > 1] = kept_tables
-    numbers = answers.sort_by("slot")["answer"].combine_chunks().flatten().to_numpy()
-    totals, unigram = np.split(numbers, [len(dishes.contexts) * (1 + samples)])
-    levels, codes = np.unique(unigram, return_inverse=True)
-    model = pack(*dishes, tables, totals.astype(np.int64), levels, codes)
-    return pa.table({"block": blocks["block"][:1], "model": [model]})
+    tables[dishes.customers > 1] = _unpacked(kept, "seating")[-1]
+    totals, unigram = map(np.concatenate, zip(*_in_slot_order(answers), strict=True))
+    codes, levels = pd.factorize(unigram, sort=True)
+    return pa.table({"block": kept["block"][:1], "model": [pack(*dishes, tables, totals, levels, codes)]})
+
+
+def _seating_rows(block: int, dishes: Dishes, tables: np.ndarray, kept_tables: np.ndarray, side: int) -> pa.Table:
+    reports = slot_parcels(block, dishes, tables - 1, np.zeros_like(tables), side, "report")
+    return pa.Table.from_pylist([{"block": block, "seating": pack(*dishes, kept_tables)}, *reports], _BLOCK_ROWS)
+
+
+def _shard_row(received: pa.Table, shard: Shard) -> dict:
+    return {"shard": received["shard"][0].as_py(), "words": pack(*shard)}
+
+
+def _replies(parcels: pa.Table, answers: list[bytes]) -> list[dict]:
+    senders = parcels.select(["block", "slot"]).to_pylist()
+    return [sender | {"answer": answer} for sender, answer in zip(senders, answers, strict=True)]
 
 
-def _slots(dishes: Dishes, tables: np.ndarray, customers: np.ndarray) -> pa.StructArray:
-    words = np.concatenate([dishes.contexts, dishes.words])
-    is_context = np.arange(len(words)) < len(dishes.contexts)
-    sums = {"tables": dishes.sums(tables), "customers": dishes.sums(customers)}
-    return struct_array(word=words, is_context=is_context, **sums)
+def _in_slot_order(answers: pa.Table) -> Iterator[list[np.ndarray]]:
+    return map(unpack, answers.sort_by("slot")["answer"].to_pylist())
 
 
-def _block_row(block: int, repeated: bool, dishes: bytes, slots: pa.StructArray) -> pa.RecordBatch:
-    row = {"block": pa.array([block], pa.int32()), "repeated": [repeated], "dishes": [dishes]}
-    return pa.record_batch(row | {"slots": list_array([len(slots)], slots)})
+def _unpacked(kept: pa.Table, column: str) -> list[np.ndarray]:
+    return unpack(kept[column].drop_null()[0].as_py())
