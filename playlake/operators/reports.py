report_drilldown: count each player's subtotals in one task

Symptom: report_drilldown shuffled 164 MB to summarize a lake of 21 MB.
Evidence: The distinct player count under the cube shuffled every player again for each of the eight subtotal levels: 2,161,554 rows, 131 MB.
Fix: Partition the per-player sums by player before multiplying them, so each task counts its own players and only the counts are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 252 -> 228 s, shuffle 1.88 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 445 -> 147 MB; at 6 GB of input CPU 1426 -> 519 s, shuffle 9.99 -> 3.32 GB, spill 7.06 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 1107 -> 268 MB; with hot keys, at 1 GB of input CPU 225 -> 232 s, shuffle 1.75 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 411 -> 147 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.frames import literal_rows
 from playlake.functions.ordering import Ordered, numbered
+from playlake.session import shuffle_partitions
 from playlake.sources.scratch import materialize
 
 TOP_PLACES = 10
@@ -128,20 +129,29 @@ def drilldown(events: DataFrame) -> DataFrame:
     """The report's measures for every combination of event type, zone and character, with all subtotals.
 
     ``rolled_up`` adds 4, 2 and 1 for those three columns where they are summed over. Events are reduced
-    to one row per player and combination before the cube multiplies them by eight.
+    to one row per player and combination, and those are dealt by player before they are multiplied by
+    eight. Each task then counts its own players, and the tasks' counts add up.
     """
+    keys = ["rolled_up", *_DIMENSIONS]
+    sums = [F.sum(name).alias(name) for name in ("event_count", "total_rings", "total_score")]
+    unless_summed_over = {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in zip(_DIMENSIONS, (4, 2, 1), strict=True)
+    }
+    # Without a shuffle between them, a task holds both partial and final sums, so it gets half the usual share.
+    tasks = 2 * shuffle_partitions(events.sparkSession)
     return (
         events.groupBy(*_DIMENSIONS, "player_id")
         .agg(*measures())
-        .cube(*_DIMENSIONS)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("event_count").alias("event_count"),
-            F.count_distinct("player_id").alias("player_count"),
-            F.sum("total_rings").alias("total_rings"),
-            F.sum("total_score").alias("total_score"),
-        )
-        .select("rolled_up", *_DIMENSIONS, "event_count", "player_count", "total_rings", "total_score")
+        .repartition(tasks, "player_id")
+        # After ``cube``, Spark would forget how the rows are dealt and shuffle all eight copies.
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .withColumns(unless_summed_over)
+        .groupBy(*keys, "player_id")
+        .agg(*sums)
+        .groupBy(*keys)
+        .agg(*sums, F.count("player_id").alias("player_count"))
+        .select(*keys, "event_count", "player_count", "total_rings", "total_score")
     )
 
 

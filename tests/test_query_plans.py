@@ -32,6 +32,13 @@ def test_the_whole_report_takes_one_scan_and_one_shuffle_of_the_lake(spark, smal
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+def test_the_drilldown_shuffles_no_player_once_the_rows_are_multiplied(spark, small_dir):
+    after, before = re.split("Expand|Generate", plan_of(reports.drilldown(Dataset(spark, small_dir).lake)))
+    assert not re.search("Exchange .*player_id", after)
+    # A hot player's events are summed before they meet in one task.
+    assert "partial_count" in before.rpartition("Exchange")[2]
+
+
 @pytest.mark.parametrize(
     ("name", "operator"),
     [

@@ -1,12 +1,14 @@
-"""The order of report rows, clock findings, and the settings of a job's session."""
+"""The order of report rows, subtotals, clock findings, and the settings of a job's session."""
 
 import pytest
 from pyspark.sql import SparkSession
 
 from playlake.operators.delays import wrong_clocks
 from playlake.plans.reports import queries
+from playlake.plans.statements import statement
 from playlake.session import build_session
-from tests.support.build import frame, log_record, payload
+from tests.support.build import frame, lake_row, log_record, payload, write_dataset
+from tests.support.compare import assert_matches, bag
 
 HOUR = 3_600
 
@@ -28,6 +30,20 @@ def test_rows_come_by_descending_amount_with_nulls_last(spark, small_dir, query)
     assert amounts[: len(known)] == sorted(known, reverse=True)
 
 
+def test_subtotals_count_a_player_once_and_a_missing_id_never(spark, tmp_path):
+    rows = [
+        *[lake_row("ann")] * 3,
+        lake_row("ann", zone="Cave", rings=-5),
+        lake_row("ann", zone=None, character=None, kind=None, rings=None, score=None),
+        lake_row("", zone=""),
+        *[lake_row(None, zone="Void")] * 2,
+    ]
+    data_dir = write_dataset(tmp_path, {"lake_events": rows})
+    cells = queries.report_drilldown(spark, data_dir)
+    assert bag(cells.where("rolled_up = 7")) == bag([(7, None, None, None, 8, 2, 1, 70)])
+    assert_matches(cells, data_dir, statement("reports/report_drilldown"))
+
+
 def test_one_late_upload_does_not_prove_a_wrong_clock(spark):
     device_and_log_times = {
         "timely": [(0, 1), (2, 3)],
