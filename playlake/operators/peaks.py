player_peak_activity: shuffle events once unless their hour is hot

Symptom: player_peak_activity shuffled 130 MB for a lake of 21 MB.
Evidence: Summing per player and millisecond cost a shuffle of 59 MB that still carried 1,749,946 of 1,793,024 rows, and the hourly window then moved them again for 62 MB.
Fix: Send events straight to their player's hour, and sum per millisecond first only in the hours that the library's hot-key search finds, so a flood still cannot fill one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 312 -> 205 s, shuffle 1.57 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.29 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 235 -> 38 MB; at 6 GB of input CPU 960 -> 532 s, shuffle 10.06 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.73 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 738 -> 168 MB; with hot keys, at 1 GB of input CPU 277 -> 224 s, shuffle 1.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.29 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 235 -> 38 MB.

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from playlake.functions import clock
 from playlake.functions.columns import first_at_peak
+from playlake.functions.slicing import find_slices
 from playlake.operators.event_time import timed_events
+from playlake.session import shuffle_partitions
 
 _MINUTE_MS = clock.MINUTE * 1_000
 _HOUR_MS = clock.HOUR * 1_000
+_PLAYER_HOUR = ("player_id", "hour_no")
 
 
 def concurrent_players(events: DataFrame) -> DataFrame:
@@ -46,25 +49,28 @@ def concurrent_players(events: DataFrame) -> DataFrame:
 def player_peak_activity(events: DataFrame) -> DataFrame:
     """Each player's most events and most rings in a trailing minute, to spot clients that outrun play.
 
-    Events are summed per millisecond and windowed by the hour, with the last minute of each hour lent
-    to the next, so no window holds more than 3.7 million rows. A trailing sum is the difference of two
-    running sums, which takes linear time where a sliding frame would not.
+    Events are windowed by the hour, with the last minute of each hour lent to the next. Those of a hot
+    hour are summed per millisecond first, so a flood puts no more than 3.7 million rows into its window;
+    all others are shuffled only once. A trailing sum is the difference of two running sums, which takes
+    linear time where a sliding frame would not.
+
+    ``events`` is read more than once, to find the hot hours: materialize it first if it is costly.
     """
-    in_hour = Window.partitionBy("player_id", "hour_no").orderBy("ms")
+    in_hour = Window.partitionBy(*_PLAYER_HOUR).orderBy("ms")
 
     def trailing(name: str) -> Column:
         until_now = F.sum(name).over(in_hour.rangeBetween(Window.unboundedPreceding, Window.currentRow))
         run_out = F.sum(name).over(in_hour.rangeBetween(Window.unboundedPreceding, -_MINUTE_MS))
         return until_now - F.zeroifnull(run_out)
 
-    own_hour, last_hour = F.floor(F.col("ms") / _HOUR_MS), F.floor((F.col("ms") + _MINUTE_MS) / _HOUR_MS)
+    rows = _player_hours(events)
+    if hot_hours := find_slices(events, _PLAYER_HOUR, ["ms"], _player_hours):
+        rows = _summed_where(rows, hot_hours.is_hot)
     return (
-        timed_events(events)
-        .groupBy("player_id", F.unix_millis("event_time").alias("ms"))
-        .agg(F.count("*").alias("events"), F.zeroifnull(F.sum("rings_collected")).alias("rings"))
-        .withColumn("hour_no", F.explode(F.sequence(own_hour, last_hour)))
+        # These rows compress so well that Spark, left to itself, would give each task too many to sort.
+        rows.repartition(shuffle_partitions(events.sparkSession), *_PLAYER_HOUR)
         .withColumns({"minute_events": trailing("events"), "minute_rings": trailing("rings")})
-        .where(F.col("hour_no") == own_hour)
+        .where(F.col("hour_no") == _hour_of(F.col("ms")))
         .groupBy("player_id")
         .agg(
             F.max("minute_events").alias("peak_events"),
@@ -74,6 +80,28 @@ def player_peak_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def _hour_of(ms: Column) -> Column:
+    return F.floor(ms / _HOUR_MS)
+
+
+def _player_hours(events: DataFrame) -> DataFrame:
+    """Each timed event once for every hour in which a trailing minute can hold it."""
+    ms = F.unix_millis("event_time")
+    return timed_events(events).select(
+        "player_id",
+        F.explode(F.sequence(_hour_of(ms), _hour_of(ms + _MINUTE_MS))).alias("hour_no"),
+        ms.alias("ms"),
+        F.lit(1).alias("events"),
+        F.zeroifnull("rings_collected").alias("rings"),
+    )
+
+
+def _summed_where(rows: DataFrame, is_hot: Column) -> DataFrame:
+    """Reduce the hot ones among ``_player_hours`` to one row per millisecond."""
+    sums = [F.sum(name).alias(name) for name in ("events", "rings")]
+    return rows.where(~is_hot).unionByName(rows.where(is_hot).groupBy(*_PLAYER_HOUR, "ms").agg(*sums))
+
+
 def _player_minutes(events: DataFrame) -> DataFrame:
     """Per player and clock minute, their first event in it and when those of the minute before run out."""
     ms = F.unix_millis("event_time")

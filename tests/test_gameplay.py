@@ -79,3 +79,18 @@ def test_a_trailing_minute_crosses_the_hour_and_leaves_out_its_first_instant(lak
     crowd = peaks.concurrent_players(lake([lake_row("ann", -30), lake_row("bob", later)]))
     alone = peaks.player_peak_activity(lake([lake_row("ann", -30), lake_row("ann", later)]))
     assert crowd.first().peak_players == alone.first().peak_events == together
+
+
+@pytest.mark.parametrize("copies", [2, 200])
+def test_peaks_count_copies_and_missing_values_in_quiet_and_hot_hours(lake, small_slices, copies):
+    rows = [
+        *[lake_row("ann", -1, rings=MOST_RINGS), lake_row(None, 5, rings=None)] * copies,
+        lake_row("ann", 10, rings=-3),
+        lake_row("ann", "never"),
+        lake_row("", 0, rings=7),
+        lake_row("", 0, rings=-9),
+        lake_row("bob", None),
+    ]
+    assert bag(peaks.player_peak_activity(lake(rows))) == bag(
+        [("ann", copies + 1, at(10), copies * MOST_RINGS), (None, copies, at(5), 0), ("", 2, at(0), -2)]
+    )

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from playlake.operators import log_health, reports
+from playlake.operators import log_health, peaks, reports
 from playlake.plans.catalog import all_queries, queries_of
 from playlake.sources.dataset import Dataset
+from tests.support.build import frame, lake_row
 from tests.support.compare import plan_of
 
 
@@ -39,6 +40,19 @@ def test_the_drilldown_shuffles_no_player_once_the_rows_are_multiplied(spark, sm
     assert "partial_count" in before.rpartition("Exchange")[2]
 
 
+@pytest.mark.parametrize(
+    ("flood", "shuffle_keys"),
+    [
+        (0, ["player_id", "player_id hour_no"]),
+        (200, ["player_id", "player_id hour_no", "player_id hour_no ms"]),
+    ],
+)
+def test_peak_activity_shuffles_events_a_second_time_only_for_a_flood(spark, small_slices, flood, shuffle_keys):
+    rows = [lake_row(f"player {number}") for number in range(30)] + [lake_row("script")] * flood
+    plan = plan_of(peaks.player_peak_activity(frame(spark, "lake_events", rows)))
+    assert [" ".join(re.findall(r"(\w+)#", keys)) for keys in re.findall("Exchange .*", plan)] == shuffle_keys
+
+
 @pytest.mark.parametrize(
     ("name", "operator"),
     [
