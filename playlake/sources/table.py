stream_delivery_match: look back once, and only where rows are stored

Symptom: stream_delivery_match went over each batch again and again to look up earlier rows, even when none were stored.
Evidence: Requests and records were looked up in separate branches, each with its own scan and key join, and 37 MB were shuffled for joins against empty tables and never read.
Fix: Look both up in one pass, and let Spark drop the lookup and the upsert's anti join when the table has none of the days in question.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 500 -> 458 s, shuffle 1.22 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.09 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1384 -> 1190 s, shuffle 7.32 -> 4.57 GB, spill 1.67 -> 1.67 GB, read 26.24 -> 12.54 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 531 -> 440 s, shuffle 1.22 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.09 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -80,6 +80,10 @@ class Table:
     def exists(self) -> bool:
         return self._storage.exists(f"{self._work}/layout.json")
 
+    def is_new(self) -> bool:
+        """For the writer: whether nothing has been stored yet, so that there is nothing to look up."""
+        return not self.resume().writes and not self._storage.visible_names(self.path)
+
     def create(
         self,
         schema: StructType | str,
@@ -130,7 +134,10 @@ class Table:
         """The rows in the files that are there now; with ``parts``, no other folder is even listed."""
         if parts is None:
             return self.read_paths([self.path])
-        return self.read_paths(list(filter(self._storage.exists, (f"{self.path}/{part}" for part in parts))))
+        paths = list(filter(self._storage.exists, (f"{self.path}/{part}" for part in parts)))
+        rows = self.read_paths(paths)
+        # Spark does not see that a scan of no files is empty, and would compute all that is joined to it.
+        return rows if paths else rows.limit(0)
 
     def read_paths(self, paths: list[str], base: str | None = None) -> DataFrame:
         """The rows in some of the table's files or folders."""

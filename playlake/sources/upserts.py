@@ -38,7 +38,8 @@ def merge(
     """Replace the parts that ``news`` fall into by ``combine`` of their stored rows and the news."""
     if not table.resume().holds(mark):
         with cached(news):
-            table.replace_parts(combine(table.read(table.parts_of(news)), news), mark=mark, notes=notes)
+            stored = table.read([] if table.is_new() else table.parts_of(news))
+            table.replace_parts(combine(stored, news), mark=mark, notes=notes)
 
 
 def upsert(

@@ -1,6 +1,7 @@
 """Matches the request stream with the log stream to find accepted events that were not logged in time."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.functions import clock
@@ -53,6 +54,5 @@ def _affected(history: Table, batch: DataFrame, within_seconds: int) -> DataFram
     """The stored requests whose verdict the batch can change, and the records that any verdict needs."""
     # A request at the end of an hour may match a record up to the limit beyond it.
     near = stored_near(history, batch, "seen_at", within_seconds, clock.HOUR + within_seconds)
-    requests = in_hours_near(near.where("request_id IS NOT NULL"), batch, "seen_at", within_seconds, 0)
-    both = requests.unionByName(near.where("request_id IS NULL"))
+    both = in_hours_near(near, batch, "seen_at", within_seconds, 0, exempt=F.isnull("request_id"))
     return both.join(batch.select(*DELIVERY_KEY).distinct(), list(DELIVERY_KEY), "left_semi")

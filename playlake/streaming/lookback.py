@@ -4,7 +4,7 @@ Some live tables must take in events of any lateness, and are too large to be mi
 store for ever. They are their own state instead: a batch reads back only the days and hours it touches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import clock
@@ -13,6 +13,8 @@ from playlake.sources.table import Table
 
 def days_near(table: Table, rows: DataFrame, instant: str, before: int, after: int) -> list[str]:
     """The table's days from ``before`` seconds ahead of any ``instant`` in ``rows`` to ``after`` seconds past it."""
+    if table.is_new():
+        return []
     days = _periods_near(rows, instant, before, after, clock.DAY)
     return table.parts_of(days.select(clock.utc_date("period").alias(table.layout.partition_by)))
 
@@ -23,10 +25,15 @@ def stored_near(table: Table, rows: DataFrame, instant: str, before: int, after:
     return in_hours_near(stored, rows, instant, before, after)
 
 
-def in_hours_near(stored: DataFrame, rows: DataFrame, instant: str, before: int, after: int) -> DataFrame:
-    """Those of ``stored`` whose ``instant`` lies in an hour that is so near to one in ``rows``."""
+def in_hours_near(
+    stored: DataFrame, rows: DataFrame, instant: str, before: int, after: int, *, exempt: Column | None = None
+) -> DataFrame:
+    """Those of ``stored`` whose ``instant`` lies in an hour that is so near to one in ``rows``, and all ``exempt``."""
     hours = _periods_near(rows, instant, before, after, clock.HOUR)
-    return stored.join(hours, clock.period_start(instant, clock.HOUR) == F.col("period"), "left_semi")
+    same_hour = clock.period_start(instant, clock.HOUR) == F.col("period")
+    if exempt is None:
+        return stored.join(hours, same_hour, "left_semi")
+    return stored.join(hours, same_hour, "left").where(F.isnotnull("period") | exempt).drop("period")
 
 
 def _periods_near(rows: DataFrame, instant: str, before: int, after: int, seconds: int) -> DataFrame:

@@ -6,15 +6,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playlake.functions import clock
+from playlake.operators.reconciliation import DELIVERY_SECONDS, sightings
+from playlake.sources.dataset import Dataset
 from playlake.sources.log import FileLog
 from playlake.sources.table import Table, table_for
-from playlake.streaming import ingest, lookback
+from playlake.streaming import delivery, ingest, lookback
 from playlake.streaming.players import start_score_alerts
 from playlake.streaming.report import start_live_report
 from playlake.streaming.runner import catch_up
 from playlake.streaming.sessions import start_player_sessions
-from tests.support.build import at, deliver, log_record, payload
-from tests.support.compare import bag
+from tests.support.build import at, deliver, frame, log_record, payload, requests_of, write_dataset
+from tests.support.compare import bag, plan_of
 
 
 def test_a_late_event_connects_two_sessions_across_midnight(spark, site):
@@ -51,6 +53,50 @@ def test_a_look_back_reads_only_the_days_and_hours_near_a_batch(spark, site):
     assert len(near.inputFiles()) == 2
 
 
+def test_a_look_back_into_a_new_table_does_not_compute_the_batch(spark, site):
+    table = Table(spark, site / "history").create("time TIMESTAMP, day DATE", partition_by="day")
+    batch = spark.range(1).selectExpr("CAST(raise_error('the batch was computed') AS TIMESTAMP) AS time")
+    near = lookback.stored_near(table, batch, "time", before=60, after=60)
+    assert "Exchange" not in plan_of(near)
+    assert (near.dtypes, near.collect()) == (table.read().dtypes, [])
+
+
+@pytest.mark.parametrize(("logged", "passes"), [(30, 1), (3 * clock.DAY, 0)])
+def test_a_delivery_batch_meets_the_stored_rows_once_and_only_if_some_are_near(spark, site, logged, passes):
+    def seen(bodies, records):
+        both = sightings(requests_of(spark, bodies), frame(spark, "event_log", records))
+        return both.withColumn("seen_date", clock.utc_date("seen_at"))
+
+    stored, batch = seen([payload()], []), seen([], [log_record(0, payload(), time=logged)])
+    history = table_for(stored, site / "history", partition_by="seen_date")
+    history.append(stored)
+    affected = delivery._affected(history, batch, DELIVERY_SECONDS)
+    plan = plan_of(affected)
+    assert plan.count("FileScan") == plan.count("Exchange hashpartitioning(player_id") == passes
+    assert affected.count() == passes
+
+
+def test_later_batches_revise_just_their_own_verdicts_despite_copies_and_nulls(spark, site):
+    data, edge = Dataset(spark, str(site.folder)), clock.HOUR - 1
+
+    def verdicts_after(requests, records):
+        write_dataset(site.folder, {"edge_requests": requests, "event_log": records})
+        places = (site / name for name in ("verdicts", "history", "checkpoint"))
+        catch_up(partial(delivery.start_delivery_match, data.stream("edge_requests"), data.log, *places))
+        return bag(Table(spark, site / "verdicts").read().select("request_id", "first_logged_at"))
+
+    # The first two are logged in the hour after their own. A batch from noon looks back as far as the
+    # second request, but not as far as its record.
+    requests = [(1, at(edge), payload()), (2, at(edge + clock.HOUR), payload())]
+    records = [log_record(0, payload(), time=edge + 2), log_record(1, payload(), time=edge + clock.HOUR + 2)]
+    odd = [*[(3, at(100), payload())] * 2, (4, None, payload()), (5, at(100), None)]
+    settled = [(1, at(edge + 2)), (2, at(edge + clock.HOUR + 2)), (4, None)]
+    assert verdicts_after([], []) == bag([])
+    assert verdicts_after(requests + odd, records) == bag(settled + [(3, None)] * 2)
+    late = [*[log_record(2, payload(), time=160)] * 2, log_record(3, None)]
+    assert verdicts_after([], late) == bag(settled + [(3, at(160))] * 2)
+
+
 def test_a_clock_in_1970_leaves_the_sessions_of_other_days_unread(spark, site):
     site.append(payload())
     site.consume(start_player_sessions, "sessions")
